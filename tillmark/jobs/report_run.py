@@ -89,7 +89,7 @@ class ReportRun:
             for key, rows in self._count(staged, slices).items():
                 self.summary.slices[key].staged_rows = rows
                 if not rows:
-                    logger.warning("%s has no sales in %s; its published rows stay", key.country, f"{key.month:%Y-%m}")
+                    logger.warning("%s is empty, so its published rows stay", key)
         with self._timed("publish"):
             for months in batched(sorted({key.month for key in slices}), self.settings.months_per_commit):
                 commit = [key for key in slices if key.month in months]
@@ -124,7 +124,7 @@ class ReportRun:
                 self._fail(key, f"{result.staged_rows} rows were staged but the table holds {rows}")
 
     def _fail(self, key: Slice, reason: str) -> None:
-        logger.error("%s failed for %s: %s", key.country, f"{key.month:%Y-%m}", reason)
+        logger.error("%s failed: %s", key, reason)
         result = self.summary.slices[key]
         result.status, result.error = Status.FAILED, reason
 

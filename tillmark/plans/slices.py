@@ -25,6 +25,9 @@ class Slice(NamedTuple):
     month: date
     country: str
 
+    def __str__(self) -> str:
+        return f"{self.country} {self.month:%Y-%m}"
+
 
 def check_length(period: Period) -> None:
     if len(period) > MAX_REPORT_MONTHS:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillmark.functions.columns import all_of, any_of
 from tillmark.session import session_setting
+from tillmark.workspace import path_exists
 
 
 class WriteMode(Enum):
@@ -66,7 +67,7 @@ class Table:
             arguments["location"] = self.location
         columns = schema.toNullable().toDDL()
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) {' '.join(clauses)}", arguments)
-        if self.location and self.partition_by:
+        if self.partition_by and self.location and path_exists(self.spark, self.location):
             self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
@@ -171,8 +172,8 @@ class Table:
         arguments["name"] = self.name
         if self.location:
             # The catalog only forgets a partition outside its own folder, so empty it first.
-            data = f"SELECT * EXCEPT ({', '.join(self.partition_by)}) FROM IDENTIFIER(:name) WHERE false"
-            self.spark.sql(f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({spec}) {data}", arguments)
+            nulls = ", ".join("NULL" for _ in self.read().drop(*self.partition_by).columns)
+            self.spark.sql(f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({spec}) SELECT {nulls} LIMIT 0", arguments)
         self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS PARTITION ({spec})", arguments)
 
 

@@ -23,6 +23,7 @@ _DIALECTS = {
         "multiLine": "true",
         "lineSep": "\n",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "enforceSchema": "false",

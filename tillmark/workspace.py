@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -31,8 +32,7 @@ class ScratchFolder:
     def __init__(self, spark: SparkSession) -> None:
         self.name = f"tillmark_{uuid.uuid4().hex}"
         self.path = f"{shared_folder(spark).rstrip('/')}/{self.name}"
-        self._folder = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._file_system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._file_system, self._folder = _resolve(spark, self.path)
         self._file_system.mkdirs(self._folder)
         self._file_system.deleteOnExit(self._folder)
 
@@ -60,3 +60,14 @@ def scratch_database(spark: SparkSession) -> str:
     folder = ScratchFolder(spark)
     spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :path", {"name": folder.name, "path": folder.path})
     return folder.name
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    file_system, resolved = _resolve(spark, path)
+    return file_system.exists(resolved)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path and the Hadoop file system that serves it, be that HDFS, an object store or a local disk."""
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
