@@ -7,11 +7,11 @@ from tillmark.households import channels, lifecycle, value
 from tillmark.households import sql as households_sql
 from tillmark.jobs import reports
 from tillmark.jobs import sql as jobs_sql
-from tillmark.monitoring import inventory, metrics, statements
+from tillmark.monitoring import inventory, metrics, restatements, statements
 from tillmark.monitoring import sql as monitoring_sql
 from tillmark.plans import enrichment, kpis, retention, slices
 from tillmark.plans import sql as plans_sql
-from tillmark.quality import cards, exclusions, feeds, keys
+from tillmark.quality import cards, exclusions, feeds, keys, revisions
 from tillmark.quality import sql as quality_sql
 from tillmark.session import session_setting
 from tillmark.stores import closures, network, trading
@@ -43,11 +43,14 @@ STATEMENTS = {
     statements.query_top_stages: monitoring_sql.QUERY_TOP_STAGES,
     metrics.metric_summary_recent: monitoring_sql.METRIC_SUMMARY_RECENT,
     metrics.metric_summary_by_run: monitoring_sql.METRIC_SUMMARY_BY_RUN,
+    restatements.slice_restatement_costs: monitoring_sql.SLICE_RESTATEMENT_COSTS,
     source_load_with_quarantine: warehouse_sql.SOURCE_LOAD_WITH_QUARANTINE,
     receipts.receipt_totals_table: warehouse_sql.RECEIPT_TOTALS_TABLE,
     headers.delete_header_rows: warehouse_sql.DELETE_HEADER_ROWS,
     headers.header_upsert: warehouse_sql.HEADER_UPSERT,
     presence.household_month_merge: warehouse_sql.HOUSEHOLD_MONTH_MERGE,
+    presence.presence_table_retention: warehouse_sql.PRESENCE_TABLE_RETENTION,
+    revisions.kpi_revisions: quality_sql.KPI_REVISIONS,
     exclusions.exclusion_waterfall: quality_sql.EXCLUSION_WATERFALL,
     exclusions.spain_rule_comparison: quality_sql.SPAIN_RULE_COMPARISON,
     keys.source_key_audit: quality_sql.SOURCE_KEY_AUDIT,

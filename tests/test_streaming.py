@@ -15,6 +15,7 @@ from tillmark.streaming.report import maintain_report
 from tillmark.streaming.site_sales import maintain_site_sales, site_sales_table
 from tillmark.streaming.snapshots import Snapshot
 from tillmark.streaming.spells import track_spells
+from tillmark.warehouse.headers import header_table
 
 
 class Feeds:
@@ -59,13 +60,13 @@ def test_site_sales_take_in_late_lines_once(spark, feeds, database):
     )
 
 
-def test_a_resend_is_dropped_years_later_and_a_correction_is_kept(spark, feeds, tmp_path):
-    output = str(tmp_path / "versions")
-    job = append_new_versions(feeds.stream("receipt_headers"), output)
+def test_a_resend_is_dropped_years_later_and_a_correction_is_kept(spark, feeds, database):
+    table = header_table(spark, f"{database}.versions")
+    job = append_new_versions(feeds.stream("receipt_headers"), table)
     feeds.deliver(job, receipt_headers=[header("2021-01-05", customer=None)] * 2)
     feeds.deliver(job, receipt_headers=[header("2021-01-05", customer=text, loaded_at="2025-01-01") for text in (None, "")])
     feeds.repeat_last_batch(job)
-    assert_rows(spark.read.parquet(output).select("cust_id"), [(None,), ("",)])
+    assert_rows(table.read().select("cust_id"), [(None,), ("",)])
 
 
 def test_lines_wait_for_a_lagging_header_feed_and_are_then_forgotten(spark, feeds, database):

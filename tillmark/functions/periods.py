@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # No analysis reads the clock, so each can be repeated later with the same result.
 AS_OF = datetime(2025, 4, 15, 6)
 
+# The day of the past run that is replayed by default, to show what late receipts change.
+EARLIER_RUN = date(2025, 2, 2)
+
 # Length of each of the two back-to-back windows that retention compares.
 WINDOW_MONTHS = 12
 

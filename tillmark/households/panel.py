@@ -11,7 +11,7 @@ from tillmark.operators.receipts import priced, with_complete_key
 from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import RECEIPT_KEY
 from tillmark.sources.tables import Table
-from tillmark.workspace import scratch_database
+from tillmark.workspace import materialize, scratch_database
 
 
 def in_panel(share: float, panel: str) -> Column:
@@ -30,7 +30,8 @@ def panel_purchases(sources: Sources, share: float = 0.1, panel: str = "loyalty"
         .where(F.col("household").isNotNull() & in_panel(share, panel))
         .selectExpr(*RECEIPT_KEY, "household", "activity_type", "explode(sequence(1, copies)) AS copy")
     )
-    return priced(sources.lines.join(members.drop("copy"), RECEIPT_KEY))
+    # Once stored, the members have a known size, which spares the lines a shuffle when the panel is small.
+    return priced(sources.lines.join(materialize(members.drop("copy")), RECEIPT_KEY))
 
 
 def household_panel_sample(spark: SparkSession, data_dir: str, share: float = 0.1, database: str | None = None) -> DataFrame:

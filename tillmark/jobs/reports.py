@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.functions.periods import AS_OF, Period
+from tillmark.functions.periods import AS_OF, EARLIER_RUN, Period
 from tillmark.jobs.report_run import ReportRun, read_report
 from tillmark.jobs.settings import Settings, load_settings
 from tillmark.plans.profiles import CHANNEL_RULES
@@ -41,14 +41,21 @@ def publish_report(spark: SparkSession, settings: Settings, sources: Sources | N
     return read_report(run.table)
 
 
-def scheduled_report_refresh(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
-    """The scheduled run: restate the last three complete months for every enabled country."""
+def refresh_report(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+    """One run, which by default restates the last three complete months for every enabled country."""
     return publish_report(spark, folder_settings(spark, data_dir, **settings))
 
 
+def scheduled_report_refresh(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+    """A schedule's first two runs: one creates and fills the table, the next restates the same months."""
+    scheduled = folder_settings(spark, data_dir, **settings)
+    publish_report(spark, scheduled)
+    return publish_report(spark, scheduled)
+
+
 def monthly_report(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
     """Publish the last complete month only."""
-    return scheduled_report_refresh(spark, data_dir, last_n_months=1, **settings)
+    return refresh_report(spark, data_dir, last_n_months=1, **settings)
 
 
 def italy_monthly_report(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
@@ -76,11 +83,11 @@ def report_added_country(spark: SparkSession, data_dir: str, country: str = "POL
 def report_backfill(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
     """Rebuild an explicit range of months; by default the longest one allowed, up to last month."""
     longest = Period.before(AS_OF, MAX_REPORT_MONTHS)
-    return scheduled_report_refresh(spark, data_dir, **{"start_month": longest.first, "end_month": longest.last, **settings})
+    return refresh_report(spark, data_dir, **{"start_month": longest.first, "end_month": longest.last, **settings})
 
 
 def report_restate_late_rows(
-    spark: SparkSession, data_dir: str, earlier_runs: Sequence[date] = (date(2025, 2, 2),), **settings: Any
+    spark: SparkSession, data_dir: str, earlier_runs: Sequence[date] = (EARLIER_RUN,), **settings: Any
 ) -> DataFrame:
     """The table as the schedule leaves it: replay earlier runs on what had arrived by then, then run today's.
 

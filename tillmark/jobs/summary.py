@@ -7,7 +7,9 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from enum import StrEnum
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmark.functions.periods import Period
 from tillmark.plans.slices import Slice
@@ -87,15 +89,16 @@ class RunSummary:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per slice, to keep as a run log."""
-        failed, status = self.failed_months, self.status.value
-        return spark.createDataFrame(
-            [
-                (month, country, result.status.value, result.published_rows, month not in failed, status)
-                for (month, country), result in self.slices.items()
-            ],
-            "report_month date, country_key string, status string, published_rows long,"
-            " month_ok boolean, run_status string",
-        )
+        failed_months = self.failed_months
+        columns = {
+            "report_month": [key.month for key in self.slices],
+            "country_key": [key.country for key in self.slices],
+            "status": [result.status.value for result in self.slices.values()],
+            "published_rows": [result.published_rows for result in self.slices.values()],
+            "month_ok": [key.month not in failed_months for key in self.slices],
+        }
+        schema = "report_month date, country_key string, status string, published_rows long, month_ok boolean"
+        return spark.createDataFrame(pa.table(columns), schema).withColumn("run_status", F.lit(self.status.value))
 
     def _months_with(self, status: Status) -> list[date]:
         return sorted({key.month for key, result in self.slices.items() if result.status is status})

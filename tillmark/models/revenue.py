@@ -16,7 +16,7 @@ from tillmark.functions.columns import named
 from tillmark.functions.numbers import weighted_sum
 from tillmark.functions.periods import AS_OF, Period, date_literal, month_start, months_apart
 from tillmark.operators.receipts import priced
-from tillmark.operators.sites import site_stores
+from tillmark.operators.sites import site_chains
 from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import SITE_KEY
 from tillmark.workspace import materialize
@@ -33,8 +33,8 @@ def banner_months(sources: Sources, period: Period) -> DataFrame:
         priced(sources.lines.where(period.contains()))
         .groupBy(*SITE_KEY, "sale_month")
         .agg(*named(revenue="sum(eur)"))
-        .join(site_stores(sources).where("chain_type_desc IS NOT NULL"), SITE_KEY)
-        .groupBy("country_key", *named(banner="chain_type_desc"), "sale_month")
+        .join(site_chains(sources), SITE_KEY)
+        .groupBy(*BANNER_KEY, "sale_month")
         .agg(weighted_sum("revenue", "matches").cast("double").alias("revenue"))
     )
 

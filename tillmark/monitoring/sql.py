@@ -1,5 +1,7 @@
 """The monitoring results in plain DuckDB SQL, for the tests to compare with."""
 
+from tillmark.plans.sql import RUN_SLICE_PLAN
+
 _NOW = "TIMESTAMP '2025-04-15 06:00:00'"
 _AGE = f"(epoch_us({_NOW}) - epoch_us(creation_time)) // 3600000000 AS age_hours"
 _FIGURES = """
@@ -65,3 +67,10 @@ GROUP BY name, kind
 METRIC_SUMMARY_BY_RUN = f"""
 SELECT run_id, name, kind, {_FIGURES} FROM metric_log WHERE value IS NOT NULL GROUP BY run_id, name, kind
 """
+
+SLICE_RESTATEMENT_COSTS = f"""
+WITH slices AS (SELECT *, 1 / count(*) OVER (PARTITION BY run_id) AS share FROM ({RUN_SLICE_PLAN}) WHERE error IS NULL)
+SELECT report_month, country_key, count(DISTINCT run_id) AS runs, max(requested_at) AS last_requested_at,
+    coalesce(sum(share * query_log.seconds), 0) AS seconds, coalesce(sum(share * bytes), 0) / 2 ** 30 AS gib_processed
+FROM slices JOIN run_requests USING (run_id) LEFT JOIN query_log USING (run_id) GROUP BY ALL
+"""

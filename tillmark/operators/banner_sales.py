@@ -19,7 +19,7 @@ from tillmark.functions.numbers import weighted_sum
 from tillmark.functions.periods import month_of
 from tillmark.functions.retail import euros, is_online
 from tillmark.operators.receipts import with_complete_key
-from tillmark.operators.sites import site_banners
+from tillmark.operators.sites import with_banners
 from tillmark.sources.schemas import RECEIPT_KEY, SITE_KEY
 
 LEVEL_KEY = ["country_key", "is_total", "banner"]
@@ -119,8 +119,8 @@ def _receipt_groups(receipts: DataFrame, headers: DataFrame, needs_header: Colum
 
 def _site_levels(stores: DataFrame) -> DataFrame:
     """How often a site's in-store sale and its online sale count for each banner and for the total."""
-    matches = named(store_matches="sum(IF(online, 0, matches))", online_matches="sum(IF(online, matches, 0))")
-    return with_country_total(site_banners(stores), SITE_KEY, matches)
+    matches = named(store_matches="count_if(NOT online)", online_matches="count_if(online)")
+    return with_country_total(with_banners(stores), SITE_KEY, matches)
 
 
 def _sums() -> list[Column]:

@@ -17,7 +17,7 @@ from tillmark.functions.periods import month_of
 from tillmark.functions.retail import NO_CARD, is_online
 from tillmark.operators.joins import lookup
 from tillmark.operators.receipts import receipt_totals, with_complete_key
-from tillmark.operators.sites import site_banners, site_stores
+from tillmark.operators.sites import site_matches, site_stores, with_banners
 from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import RECEIPT_KEY, SITE_KEY
 
@@ -76,13 +76,12 @@ def visits(sources: Sources, dates: Column | None = None) -> DataFrame:
 
 def store_visits(sources: Sources, dates: Column | None = None) -> DataFrame:
     """``visits`` once for each ``store_key`` that their site belongs to."""
-    stores = site_stores(sources).select(*SITE_KEY, "store_key").distinct()
-    return lookup(visits(sources, dates), stores, SITE_KEY)
+    return lookup(visits(sources, dates), site_matches(site_stores(sources), "store_key"), SITE_KEY)
 
 
 def banner_visits(sources: Sources, dates: Column | None = None) -> DataFrame:
     """``visits`` once for each non-null ``banner`` that they count under."""
-    banners = site_banners(site_stores(sources)).where("banner IS NOT NULL").drop("matches")
+    banners = site_matches(with_banners(site_stores(sources)), "online", "banner").where("banner IS NOT NULL")
     return lookup(visits(sources, dates), banners, [*SITE_KEY, "online"])
 
 

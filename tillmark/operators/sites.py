@@ -1,7 +1,7 @@
 """From selling points to their stores and banners.
 
-Sites and stores may be listed twice, and revenue counts once per match. Repeats are carried as a
-number of ``matches`` rather than as rows, so they never multiply a large table.
+Sites and stores may be listed twice, and revenue counts once per match. Repeats are turned into a
+number of ``matches`` before they meet a large table, so they never multiply its rows.
 """
 
 from __future__ import annotations
@@ -16,24 +16,22 @@ from tillmark.sources.schemas import SITE_KEY, STORE_KEY
 
 
 def site_stores(sources: Sources) -> DataFrame:
-    """Each site's main stores with their chain. Sites without a known store drop."""
-    return (
-        sources.sites.withColumnRenamed("main_site_key", "store_key")
-        .join(sources.stores, STORE_KEY)
-        .groupBy(*SITE_KEY, "store_key", "chain_type_key", "chain_type_desc")
-        .agg(*named(matches="count(*)"))
-    )
-
-
-def site_matches(stores: DataFrame) -> DataFrame:
-    """``site_stores`` reduced to one row per site."""
-    return stores.groupBy(*SITE_KEY).agg(*named(matches="sum(matches)"))
-
-
-def site_banners(stores: DataFrame) -> DataFrame:
-    """The banners under which each site of ``site_stores`` sells, ``online`` and not."""
-    return (
-        stores.selectExpr("*", "explode(array(false, true)) AS online")
-        .groupBy(*SITE_KEY, "online", banner(F.col("online")).alias("banner"))
-        .agg(*named(matches="sum(matches)"))
-    )
+    """One row per match of a site with its main store. Sites without a known store drop."""
+    return sources.sites.withColumnRenamed("main_site_key", "store_key").join(sources.stores, STORE_KEY)
+
+
+def with_banners(stores: DataFrame) -> DataFrame:
+    """Each row of ``site_stores`` twice: with the ``banner`` of its ``online`` sales and of its others."""
+    channels = stores.selectExpr("*", "explode(array(false, true)) AS online")
+    return channels.withColumn("banner", banner(F.col("online")))
+
+
+def site_matches(stores: DataFrame, *attributes: str) -> DataFrame:
+    """``site_stores`` reduced to one row per site and ``attributes``, with the number of ``matches``."""
+    return stores.groupBy(*SITE_KEY, *attributes).agg(*named(matches="count(*)"))
+
+
+def site_chains(sources: Sources, *attributes: str) -> DataFrame:
+    """``site_matches`` by chain name, as ``banner``, for stores that have one."""
+    named_stores = site_stores(sources).where("chain_type_desc IS NOT NULL")
+    return site_matches(named_stores.withColumnRenamed("chain_type_desc", "banner"), "banner", *attributes)

@@ -22,14 +22,11 @@ def enrich_sales(sources: Sources, rules: Rules, dates: Column | None = None) ->
     Rules are applied to each table before the large join. Both sides reach that join straight from
     a shuffle, which lets adaptive execution split the partition of an outsized receipt.
     """
-    stores = (
-        site_stores(sources)
-        .where(rules.keeps_store)
-        .selectExpr(*SITE_KEY, "store_key", "chain_type_desc", "explode(sequence(1, matches)) AS copy")
-        .drop("copy")
+    lines = rules.scope(sources.lines, dates).withColumns(
+        {"flagged": F.expr("card_flag <=> '1'"), "is_promo": F.expr("promo_flag <=> '1'")}
     )
     return (
-        lookup(rules.scope(sources.lines, dates), stores, SITE_KEY)
+        lookup(lines, site_stores(sources).where(rules.keeps_store), SITE_KEY)
         .join(_labelled_headers(sources, rules, dates), RECEIPT_KEY, "left")
         .where(F.expr("online IS NOT NULL") | ~rules.needs_header)
         .withColumn("by_card", rules.by_card)
@@ -42,9 +39,9 @@ def enrich_sales(sources: Sources, rules: Rules, dates: Column | None = None) ->
                 banner=banner(F.col("online")),
                 eur=euros().cast("double"),
                 sal_unit_qty="sal_unit_qty",
-                is_cardholder="IF(by_card, card_flag <=> '1', household IS NOT NULL)",
+                is_cardholder="IF(by_card, flagged, household IS NOT NULL)",
                 household="household",
-                is_promo="promo_flag <=> '1'",
+                is_promo="is_promo",
                 has_header="online IS NOT NULL",
             ),
         )

@@ -19,7 +19,7 @@ from tillmark.operators.banner_sales import LEVEL_KEY, with_country_total
 from tillmark.operators.households import HOUSEHOLD_KEY, card_accounts
 from tillmark.operators.joins import lookup
 from tillmark.operators.receipts import with_complete_key
-from tillmark.operators.sites import site_banners, site_stores
+from tillmark.operators.sites import site_matches, site_stores, with_banners
 from tillmark.plans.profiles import Rules
 from tillmark.plans.slices import MAX_REPORT_MONTHS, check_length
 from tillmark.sources.readers import Sources
@@ -41,11 +41,11 @@ def reported_visits(sources: Sources, rules: Rules, dates: Column | None = None)
         .withColumns({"by_card": rules.by_card, "online": is_online()})
         .where(f"NOT by_card OR card_key <> '{NO_CARD}'")
         .selectExpr(*RECEIPT_KEY, "online", "IF(by_card, card_key, cust_id) AS shopper")
-        .distinct()
     )
-    sold = with_complete_key(rules.scope(sources.lines, dates)).selectExpr(*RECEIPT_KEY).distinct()
-    banners = site_banners(site_stores(sources).where(rules.keeps_store)).drop("matches")
-    return lookup(sold.join(headers, RECEIPT_KEY), banners, [*SITE_KEY, "online"])
+    banners = site_matches(with_banners(site_stores(sources).where(rules.keeps_store)), "online", "banner")
+    labelled = lookup(headers, banners, [*SITE_KEY, "online"]).selectExpr(*RECEIPT_KEY, "banner", "shopper")
+    sold = with_complete_key(rules.scope(sources.lines, dates)).selectExpr(*RECEIPT_KEY)
+    return sold.distinct().join(labelled.distinct(), RECEIPT_KEY)
 
 
 def with_household(shoppers: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
@@ -87,6 +87,7 @@ def retention_counts(presence: DataFrame, period: Period) -> DataFrame:
     An empty class is null. Sales to a null household belong to no class, but turn an empty ``gained``
     or ``lost`` into 0 when they fall in that class's window.
     """
+    check_length(period)
     households = with_country_total(presence, HOUSEHOLD_KEY, named(month_bits="bit_or(month_bits)"))
     windows = (
         households.selectExpr("*", f"explode(sequence(0, {len(period) - 1})) AS age")

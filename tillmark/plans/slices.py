@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
 from tillmark.functions.periods import Period, months_apart
-from tillmark.plans.profiles import BUILT_IN_PROFILES
+from tillmark.plans.profiles import BUILT_IN_PROFILES, CountryProfile
 from tillmark.sources.readers import read_table
 
 # The longest range of one run. With the 23 earlier months that retention reads, it fits in 64 bits.
@@ -44,19 +44,20 @@ def resolve_period(start: str | None, end: str | None, last_n_months: int | None
     return period
 
 
-def plan_slices(requests: DataFrame, supported: Sequence[str]) -> DataFrame:
+def plan_slices(requests: DataFrame, profiles: Sequence[CountryProfile] = BUILT_IN_PROFILES) -> DataFrame:
     """``resolve_period`` for a table of run requests.
 
     A valid request gives one row per month and distinct country. A rejected one gives a single row
     with its ``error`` and does not hold up the others.
     """
+    supported = [profile.code for profile in profiles]
     parsed = requests.select(
         "*",
         *named(
             explicit="coalesce(start_month <> '' AND end_month <> '', false)",
             start_date=_strict_date("start_month"),
             end_date=_strict_date("end_month"),
-            unsupported=F.exists("countries", lambda code: code.isNull() | ~code.isin(list(supported))),
+            unsupported=F.exists("countries", lambda code: code.isNull() | ~code.isin(supported)),
         ),
     )
     explicit_length = months_apart("start_date", "end_date") + 1
@@ -80,6 +81,7 @@ def plan_slices(requests: DataFrame, supported: Sequence[str]) -> DataFrame:
         .withColumn("age", F.expr("explode_outer(IF(error IS NULL, sequence(0, months - 1), NULL))"))
         .selectExpr(
             "run_id",
+            "requested_at",
             "add_months(last_month, -age) AS report_month",
             "explode_outer(IF(error IS NULL, array_distinct(countries), NULL)) AS country_key",
             "error",
@@ -89,7 +91,7 @@ def plan_slices(requests: DataFrame, supported: Sequence[str]) -> DataFrame:
 
 def run_slice_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate all run requests and expand each valid one into its slices."""
-    return plan_slices(read_table(spark, data_dir, "run_requests"), [profile.code for profile in BUILT_IN_PROFILES])
+    return plan_slices(read_table(spark, data_dir, "run_requests")).drop("requested_at")
 
 
 def _parse_date(text: str) -> date:

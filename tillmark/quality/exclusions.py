@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
-from tillmark.functions.numbers import weighted, weighted_sum
+from tillmark.functions.numbers import weighted_sum
 from tillmark.functions.periods import month_of
 from tillmark.operators.joins import lookup
 from tillmark.operators.receipts import receipt_totals, with_complete_key
@@ -44,19 +44,25 @@ def compare_online_rules(sources: Sources, **variants: CountryProfile) -> DataFr
     rules = Rules([first])
     by_first, by_second = first.keeps_order(), second.keeps_order()
     kept_by = F.when(by_first & by_second, "both").when(by_first, first_name).when(by_second, second_name)
-    headers = (
-        with_complete_key(sources.headers)
-        .where(rules.covers & first.keeps_brand())
+    headers = with_complete_key(sources.headers).where(rules.covers & first.keeps_brand())
+    versions = (
+        lookup(headers, site_matches(site_stores(sources).where(rules.keeps_store)), SITE_KEY)
         .groupBy(*RECEIPT_KEY, "cust_id", kept_by.otherwise("neither").alias("kept_by"))
-        .agg(*named(copies="count(*)"))
+        .agg(*named(copies="sum(matches)"))
     )
-    receipts = receipt_totals(with_complete_key(sources.lines).where(rules.covers)).join(headers, RECEIPT_KEY)
     version = f"row_number() OVER (PARTITION BY {', '.join(RECEIPT_KEY)}, kept_by ORDER BY cust_id)"
     return (
-        lookup(receipts, site_matches(site_stores(sources).where(rules.keeps_store)), SITE_KEY)
-        .select("kept_by", "cust_id", *named(sale_month=month_of(), version=version, eur=weighted("revenue", "copies * matches")))
+        receipt_totals(with_complete_key(sources.lines).where(rules.covers))
+        .join(versions, RECEIPT_KEY)
+        .select("*", *named(sale_month=month_of(), version=version))
         .groupBy("sale_month", "kept_by")
-        .agg(*named(revenue="double(sum(eur))", transactions="count_if(version = 1)", households="count(DISTINCT cust_id)"))
+        .agg(
+            *named(
+                revenue=weighted_sum("revenue", "copies").cast("double"),
+                transactions="count_if(version = 1)",
+                households="count(DISTINCT cust_id)",
+            )
+        )
     )
 
 

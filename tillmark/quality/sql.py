@@ -1,6 +1,7 @@
 """The quality checks in plain DuckDB SQL, for the tests to compare with."""
 
 from tillmark.operators.sql import COMPLETE, IDENTIFIED_HEADERS, LINES, RECEIPT, SITE_STORES
+from tillmark.plans.sql import sales_sql
 
 
 def _key_audit(table: str, key: str, others: str) -> str:
@@ -155,3 +156,28 @@ SELECT country_key, site_key, date_key, amount::DOUBLE AS revenue, usual::DOUBLE
     if(amount > usual, 'high', 'low') AS direction
 FROM compared WHERE history_days >= 4 AND usual > 0 AND (amount > 3 * usual OR 3 * amount < usual)
 """
+
+_MONTHLY_FIGURES = f"""
+    sum(eur)::DOUBLE AS revenue, (sum(eur) FILTER (is_cardholder))::DOUBLE AS cardholder_revenue,
+    (sum(eur) FILTER (is_promo))::DOUBLE AS promo_revenue,
+    count(DISTINCT ({RECEIPT})) FILTER (has_header) AS transactions,
+    count(DISTINCT ({RECEIPT})) FILTER (has_header AND is_cardholder) AS cardholder_transactions,
+    count(DISTINCT household) AS households
+"""
+
+KPI_REVISIONS = f"""
+WITH sales AS (
+    SELECT *, false AS is_now FROM ({sales_sql(loaded_before="2025-02-02")})
+    UNION ALL SELECT *, true FROM ({sales_sql()})
+),
+figures AS (
+    SELECT is_now, sale_month, country_key, grouping(banner) = 1 AS is_total, banner, {_MONTHLY_FIGURES}
+    FROM sales WHERE sale_month BETWEEN DATE '2024-11-01' AND DATE '2025-01-01'
+    GROUP BY is_now, sale_month, country_key, ROLLUP (banner)
+)
+SELECT sale_month, country_key, is_total, banner, name AS figure,
+    sum(if(is_now, 0, value)) AS value_then, sum(if(is_now, value, 0)) AS value_now,
+    (value_now - value_then) / nullif(abs(value_then), 0) AS relative_change
+FROM (UNPIVOT figures ON COLUMNS(* EXCLUDE (is_now, sale_month, country_key, is_total, banner)))
+GROUP BY sale_month, country_key, is_total, banner, name HAVING value_then <> value_now
+"""

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillmark.functions.columns import all_of, any_of
 from tillmark.session import session_setting
-from tillmark.workspace import path_exists
+from tillmark.workspace import cached, path_exists
 
 
 class WriteMode(Enum):
@@ -87,6 +87,14 @@ class Table:
         """Add rows to the existing table, matching columns by name."""
         self._insert(rows, overwrite=False)
 
+    def append_new(self, rows: DataFrame) -> None:
+        """Add, once each, the rows that the existing table lacks. Only their partitions are read."""
+        touched = self._partitions_of(rows)
+        if touched:
+            stored = self._read_partitions(touched).withColumn("_stored", F.lit(True))
+            both = rows.withColumn("_stored", F.lit(False)).unionByName(stored)
+            self.append(both.groupBy(*rows.columns).agg(F.bool_or("_stored").alias("_stored")).where("NOT _stored"))
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``. All others stay, so no rows change nothing."""
         self._require_partitions()
@@ -94,10 +102,18 @@ class Table:
             self._insert(rows, overwrite=True)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(their stored rows, changes)``."""
-        touched = self._partitions_of(changes)
-        if touched:
-            self.replace_partitions(combine(self.read().where(_in_partitions(touched, self.partition_by)), changes))
+        """Rewrite the partitions that ``changes`` touch as ``combine(their stored rows, changes)``.
+
+        The first merge creates the table, with the columns of ``changes``.
+        """
+        if not self.exists():
+            self.create(changes.schema)
+            self.replace_partitions(combine(changes.limit(0), changes))
+            return
+        with cached(changes):
+            touched = self._partitions_of(changes)
+            if touched:
+                self.replace_partitions(combine(self._read_partitions(touched), changes))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows``, replacing stored rows with the same keys. The keys must fix the partition."""
@@ -113,20 +129,19 @@ class Table:
 
         Rows for which it is unknown stay. Partitions left without rows are dropped.
         """
-        stored = self.read()
-        touched = self._partitions_of(stored.where(condition))
+        touched = self._partitions_of(self.read().where(condition))
         if not touched:
             return 0
-        stored = stored.where(_in_partitions(touched, self.partition_by))
         stays = ~condition.eqNullSafe(True)
         counts = (
-            stored.groupBy(*self.partition_by)
+            self._read_partitions(touched)
+            .groupBy(*self.partition_by)
             .agg(F.count_if(stays).alias("kept"), F.count_if(condition).alias("deleted"))
             .collect()
         )
         thinned = [partition for partition in counts if partition.kept]
         if thinned:
-            self.replace_partitions(stored.where(_in_partitions(thinned, self.partition_by) & stays))
+            self.replace_partitions(self._read_partitions(thinned).where(stays))
         for partition in counts:
             if not partition.kept:
                 self._drop_partition(partition)
@@ -155,6 +170,9 @@ class Table:
         self._require_partitions()
         return rows.select(*self.partition_by).distinct().collect()
 
+    def _read_partitions(self, partitions: Sequence[Row]) -> DataFrame:
+        return self.read().where(_in_partitions(partitions, self.partition_by))
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         if self.partition_by and self.small_partitions:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)

@@ -11,7 +11,7 @@ from tillmark.functions.periods import month_index
 from tillmark.operators.banner_sales import banner_sales, receipt_measures
 from tillmark.operators.ranking import top_k
 from tillmark.operators.receipts import priced
-from tillmark.operators.sites import site_stores
+from tillmark.operators.sites import site_chains, site_matches, site_stores
 from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import SITE_KEY, STORE_KEY
 
@@ -19,19 +19,13 @@ from tillmark.sources.schemas import SITE_KEY, STORE_KEY
 def best_stores(sources: Sources, k: int = 3) -> DataFrame:
     """The ``k`` stores with most revenue per month, country and chain name."""
     league = ["sale_month", "country_key", "banner"]
-    banners = (
-        site_stores(sources)
-        .where("chain_type_desc IS NOT NULL")
-        .groupBy(*SITE_KEY, "store_key", *named(banner="chain_type_desc"))
-        .agg(*named(matches="sum(matches)"))
-    )
     stores = (
         _site_months(
             sources,
             card_revenue="sum(IF(card_flag = '1', eur, 0))",
             transactions="count(DISTINCT date_key, trx_key, trx_type, rec_src)",
         )
-        .join(banners, SITE_KEY)
+        .join(site_chains(sources, "store_key"), SITE_KEY)
         .groupBy(*league, "store_key")
         .agg(
             *named(
@@ -99,7 +93,7 @@ def comparable_store_growth(sources: Sources) -> DataFrame:
     thirteen_months = "OVER (PARTITION BY country_key, store_key ORDER BY month RANGE 12 PRECEDING)"
     return (
         _site_months(sources)
-        .join(site_stores(sources), SITE_KEY)
+        .join(site_matches(site_stores(sources), "store_key"), SITE_KEY)
         .groupBy(*STORE_KEY, "sale_month")
         .agg(weighted_sum("revenue", "matches").alias("revenue"))
         .withColumn("month", month_index("sale_month"))

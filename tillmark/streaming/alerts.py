@@ -11,7 +11,6 @@ from tillmark.monitoring.statements import DEFAULT_LIMITS, CostLimits, cost_coun
 from tillmark.sources.readers import Sources
 from tillmark.sources.tables import Table
 from tillmark.streaming.feeds import replay
-from tillmark.streaming.snapshots import upserting
 from tillmark.workspace import scratch_database
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
@@ -41,7 +40,7 @@ def raise_alerts(
         .selectExpr(f"{_EPOCH} + unix_seconds(window.start) * INTERVAL 1 SECOND AS window_start", "* EXCEPT (window)")
         .withColumn("alert_year", F.year("window_start"))
     )
-    return alerts.writeStream.outputMode("update").foreachBatch(upserting(table, ["window_start"]))
+    return alerts.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, ["window_start"]))
 
 
 def stream_costly_query_alerts(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:

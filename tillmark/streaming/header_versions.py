@@ -5,27 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillmark.functions.periods import month_of
 from tillmark.operators.receipts import with_complete_key
-from tillmark.session import session_setting
 from tillmark.sources.readers import Sources
+from tillmark.sources.tables import Table
 from tillmark.streaming.feeds import replay
-from tillmark.workspace import ScratchFolder
+from tillmark.warehouse.headers import header_table
+from tillmark.workspace import scratch_database
 
-ROCKSDB_STATE = (
-    "spark.sql.streaming.stateStore.providerClass",
-    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-)
 
+def append_new_versions(headers: DataFrame, table: Table) -> DataStreamWriter:
+    """Append to a ``header_table`` the headers that differ from all earlier ones in more than ``loaded_at``.
 
-def append_new_versions(headers: DataFrame, output: str) -> DataStreamWriter:
-    """Append to ``output`` the headers that differ from all earlier ones in more than ``loaded_at``."""
-    versions = with_complete_key(headers).drop("loaded_at").dropDuplicates()
-    return versions.writeStream.format("parquet").option("path", output)
+    A copy may follow years later, so no watermark could bound a state store. The output is the memory
+    instead: each batch is checked against the months that it touches, which also makes a repeated or
+    half-written batch add only what is missing.
+    """
+    versions = with_complete_key(headers).drop("loaded_at").withColumn("sale_month", month_of())
+    table.create(versions.schema)
+    return versions.writeStream.foreachBatch(lambda batch, _: table.append_new(batch))
 
 
-def stream_header_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_header_dedup(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Stream all headers, dropping copies and resends but keeping corrections."""
-    output = output or ScratchFolder(spark) / "header_versions"
-    with session_setting(spark, *ROCKSDB_STATE):
-        replay(Sources.in_folder(spark, data_dir), ["receipt_headers"], lambda headers: append_new_versions(headers, output))
-    return spark.read.parquet(output)
+    table = header_table(spark, f"{database or scratch_database(spark)}.header_versions")
+    replay(Sources.in_folder(spark, data_dir), ["receipt_headers"], lambda headers: append_new_versions(headers, table))
+    return table.read().drop("sale_month")

@@ -19,8 +19,8 @@ from tillmark.operators.receipts import priced, with_complete_key
 from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import RECEIPT_KEY
 from tillmark.streaming.feeds import replay
-from tillmark.streaming.snapshots import Snapshot, cached
-from tillmark.workspace import scratch_database
+from tillmark.streaming.snapshots import Snapshot
+from tillmark.workspace import cached, scratch_database
 
 TOLERANCE_HOURS = 168
 

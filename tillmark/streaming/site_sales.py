@@ -12,7 +12,6 @@ from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import SITE_KEY
 from tillmark.sources.tables import Table
 from tillmark.streaming.feeds import replay
-from tillmark.streaming.snapshots import upserting
 from tillmark.workspace import scratch_database
 
 SITE_DAY = ["date_key", *SITE_KEY]
@@ -25,7 +24,8 @@ def site_sales_table(spark: SparkSession, name: str) -> Table:
 def maintain_site_sales(lines: DataFrame, table: Table) -> DataStreamWriter:
     """Upsert the site days that each batch changes.
 
-    Lines come months late, so there is no watermark. The state is one row per site and day.
+    Lines come months late, so there is no watermark. The state is one row per site and day, and since
+    batches emit whole totals, upserting one twice is harmless.
     """
     totals = (
         priced(lines.where(not_null(*SITE_DAY)))
@@ -41,7 +41,7 @@ def maintain_site_sales(lines: DataFrame, table: Table) -> DataStreamWriter:
         )
         .withColumn("sale_year", F.year("date_key"))
     )
-    return totals.writeStream.outputMode("update").foreachBatch(upserting(table, SITE_DAY))
+    return totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, SITE_DAY))
 
 
 def stream_daily_site_sales(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:

@@ -1,9 +1,8 @@
-"""Ways for ``foreachBatch`` to keep a table current, such that repeating a batch does no harm."""
+"""State for ``foreachBatch`` that survives a failed or repeated batch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,25 +42,3 @@ class Snapshot:
 
     def _slot(self, batch_id: int) -> Table:
         return Table(self.spark, f"{self.name}_{'odd' if batch_id % 2 else 'even'}")
-
-
-def upserting(table: Table, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A sink for aggregations in update mode. They emit whole totals, so upserting twice is harmless."""
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            if table.exists():
-                table.upsert(changed, keys)
-            else:
-                table.save(changed)
-
-    return write
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in the executors' cache while a block uses them several times."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -1,0 +1,27 @@
+"""Copies of the receipt tables that are bucketed alike, so that joining them takes no shuffle of the lines.
+
+Every report run and most analyses group and join by receipt key. Paying for that shuffle once, at load
+time, pays off from the second job on.
+"""
+
+from __future__ import annotations
+
+from tillmark.sources.readers import Sources
+from tillmark.sources.schemas import RECEIPT_KEY
+
+
+def bucket_receipts(sources: Sources, database: str, buckets: int | None = None) -> Sources:
+    """Store all lines and headers in ``database``, bucketed by receipt key, and return sources that read them.
+
+    A bucket is read by one task, so size ``buckets`` like shuffle partitions, which is the default. Rows
+    are sorted by date, which lets a scan skip the row groups outside its months. A receipt's lines all
+    land in one bucket: where a single receipt holds a large share of them, use the plain tables.
+    """
+    spark = sources.spark
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for feed in ("receipt_lines", "receipt_headers"):
+        name = f"{database}.bucketed_{feed}"
+        writer = sources.read(feed).repartition(buckets, *RECEIPT_KEY).write
+        writer.bucketBy(buckets, *RECEIPT_KEY).sortBy("date_key").saveAsTable(name, "parquet", "overwrite")
+        sources = sources.replacing(**{feed: spark.table(name)})
+    return sources

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.columns import named
+from tillmark.functions.periods import AS_OF, Period, date_literal, months_apart
 from tillmark.operators.households import HOUSEHOLD_KEY, visits
+from tillmark.plans.retention import retention_counts
 from tillmark.sources.readers import Sources
 from tillmark.sources.tables import Table
 from tillmark.warehouse.batches import arrival_batches
@@ -26,13 +30,22 @@ def merge_visits(table: Table, new_visits: DataFrame) -> None:
         *HOUSEHOLD_KEY,
         "sale_month",
         "shiftleft(1, day(date_key) - 1) AS day_bits",
+        "1L AS visit_days",
         "date_key AS first_date",
         "date_key AS last_date",
     )
-    if table.exists():
-        table.merge(changes, lambda stored, arrived: _by_month(stored.drop("visit_days").unionByName(arrived)))
-    else:
-        table.save(_by_month(changes))
+    table.merge(changes, lambda stored, arrived: _by_month(stored.unionByName(arrived)))
+
+
+def retention_from_months(household_months: DataFrame, period: Period) -> DataFrame:
+    """Each country's active, retained, gained and lost households per month, from the presence table alone."""
+    presence = (
+        household_months.where(period.with_history().contains("sale_month"))
+        .withColumn("age", months_apart("sale_month", date_literal(period.last)))
+        .selectExpr(*HOUSEHOLD_KEY, "string(NULL) AS banner", "shiftleft(1L, age) AS month_bits")
+    )
+    counts = retention_counts(presence, period).where("is_total")
+    return counts.select("report_month", "country_key", "households", "retained", "gained", "lost").fillna(0)
 
 
 def household_month_merge(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -45,6 +58,13 @@ def household_month_merge(spark: SparkSession, data_dir: str, database: str | No
     return table.read().select(*HOUSEHOLD_KEY, "sale_month", "visit_days", "first_date", "last_date")
 
 
+def presence_table_retention(spark: SparkSession, data_dir: str, as_of: date = AS_OF, months: int = 12) -> DataFrame:
+    """Load a presence table and read every country's retention over the last complete ``months`` from it."""
+    table = presence_table(spark, f"{scratch_database(spark)}.household_months")
+    merge_visits(table, visits(Sources.in_folder(spark, data_dir)))
+    return retention_from_months(table.read(), Period.before(as_of, months))
+
+
 def _by_month(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*HOUSEHOLD_KEY, "sale_month").agg(
         *named(

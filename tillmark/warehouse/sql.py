@@ -42,3 +42,19 @@ SELECT country_key, household, sale_month, count(DISTINCT date_key) AS visit_day
     min(date_key) AS first_date, max(date_key) AS last_date
 FROM {VISITS} GROUP BY ALL
 """
+
+PRESENCE_TABLE_RETENTION = f"""
+WITH months AS (SELECT unnest(range(DATE '2024-04-01', DATE '2025-04-01', INTERVAL 1 MONTH))::DATE AS report_month),
+aged AS (
+    SELECT *, date_diff('month', sale_month, report_month) AS months_ago
+    FROM {VISITS} JOIN months ON sale_month <= report_month
+)
+SELECT report_month, country_key, count(*) FILTER (newest = 0) AS households,
+    count(*) FILTER (newest < 12 AND oldest >= 12) AS retained,
+    count(*) FILTER (oldest < 12) AS gained, count(*) FILTER (newest >= 12) AS lost
+FROM (
+    SELECT report_month, country_key, household, min(months_ago) AS newest, max(months_ago) AS oldest
+    FROM aged WHERE months_ago < 24 GROUP BY ALL
+)
+GROUP BY ALL
+"""
