@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import not_null
 
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 250_000
 MAX_HOT_KEYS = 10_000
 _BYTES_PER_FIELD = 16
 
