@@ -86,8 +86,8 @@ def plan_of(result: DataFrame) -> str:
 
 
 def _receipt(day: str | None, ticket: str | None) -> Record:
-    key = {"date_key": day, "country_key": "ESP", "site_key": "S1", "trx_key": ticket, "trx_type": "S", "rec_src": "POS"}
-    return key | {"loaded_at": day or "2025-01-01"}
+    place = {"date_key": day, "country_key": "ESP", "site_key": "S1"}
+    return place | {"trx_key": ticket, "trx_type": "S", "rec_src": "POS", "loaded_at": day or "2025-01-01"}
 
 
 def _typed(value: Any, kind: pa.DataType) -> Any:

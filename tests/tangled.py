@@ -12,7 +12,7 @@ from typing import Any
 
 from tests.support import Record
 
-_BOUNDARY_DAYS = ["2020-03-31", "2023-03-31", "2023-04-01", "2024-02-29", "2024-03-31", "2024-04-01", "2025-03-31", "2025-04-01"]
+_BOUNDARY_DAYS = "2020-03-31 2023-03-31 2023-04-01 2024-02-29 2024-03-31 2024-04-01 2025-03-31 2025-04-01".split()
 _CHAINS = ["Hyper", "Super", "super", "SUPECO", "E-commerce", "", "Ｚona", "🛒", None]
 _NOW = datetime(2025, 4, 15, 6)
 
@@ -26,7 +26,8 @@ def _dimensions(chance: random.Random) -> dict[str, list]:
     pick = chance.choice
     cards = [(f"C{number}", pick([f"A{chance.randrange(25)}"] * 8 + ["", None])) for number in [*range(40), *range(8)]]
     cards += [("-1", "A1"), ("-1", None), (None, "A2"), ("", "A3"), *cards[10:14]]
-    sites, stores = [(None, "S0", "T0"), ("ITA", None, "T0")], [(None, "T0", "HYP", "Hyper"), ("ESP", None, "HYP", "Hyper")]
+    sites = [(None, "S0", "T0"), ("ITA", None, "T0")]
+    stores = [(None, "T0", "HYP", "Hyper"), ("ESP", None, "HYP", "Hyper")]
     for country in ("ITA", "ESP", "POL", ""):
         stores += [(country, f"T{number}", "HYP", chain) for number, chain in enumerate(_CHAINS)]
         stores += [(country, f"T{chance.randrange(10)}", pick(["HYP", "CAC", None]), pick(_CHAINS)) for _ in range(6)]
@@ -97,10 +98,12 @@ def _receipts(chance: random.Random) -> dict[str, list]:
 def _logs(chance: random.Random) -> dict[str, list]:
     pick = chance.choice
     run_ids = [f"{chance.getrandbits(32):08x}" for _ in range(200)]
-    ends = [None, None, "", "2022-03-31", "2022-02-01", "2025-03-01", "2025-03-20", "2023-02-30", "2025-3-1", "2025-03-01\n", "0000-01-01"]
+    ends = [None, None, "", "2022-03-31", "2022-02-01", "2025-03-01", "2025-03-20"]
+    ends += ["2023-02-30", "2025-3-1", "2025-03-01\n", "0000-01-01"]
+    lengths = [None, 0, 3, -1, 37, 38, 2**31 - 1]
     countries = [["ITA", "ESP"], ["ITA", "ESP"], ["ESP", "ESP"], [], None, ["ITA", None], [" ITA"]]
     requests = [
-        (run_id, pick([_NOW, datetime(2024, 1, 31, 23, 59)]), pick(ends), pick(ends), pick([None, 0, 3, -1, 37, 38, 2**31 - 1]), pick(countries))
+        (run_id, pick([_NOW, datetime(2024, 1, 31, 23, 59)]), pick(ends), pick(ends), pick(lengths), pick(countries))
         for run_id in run_ids
     ]
 
@@ -129,9 +132,23 @@ def _logs(chance: random.Random) -> dict[str, list]:
         for job in range(60)
     ]
     times = [None, 0, 5, 10, 15, 20]
-    stages = [(job, stage, pick(["scan", None]), pick(times), pick(times)) for job in range(5, 70) for stage in range(job % 9)]
+    stages = [
+        (job, stage, pick(["scan", None]), pick(times), pick(times)) for job in range(5, 70) for stage in range(job % 9)
+    ]
     metrics = [
-        (seq, pick([*run_ids[:2], None]), pick(["a", "a", "A", "b", "", f"rare{seq % 7}"]), pick(["series", "series", "counter", "gauge"]), pick([None, 0.5, 1.0, float(seq)]))
+        (
+            seq,
+            pick([*run_ids[:2], None]),
+            pick(["a", "a", "A", "b", "", f"rare{seq % 7}"]),
+            pick(["series", "series", "counter", "gauge"]),
+            pick([None, 0.5, 1.0, float(seq)]),
+        )
         for seq in chance.sample(range(-1000, 1000), 2000)
     ]
-    return {"run_requests": requests, "table_inventory": inventory, "query_log": statements, "stage_log": stages, "metric_log": metrics}
+    return {
+        "run_requests": requests,
+        "table_inventory": inventory,
+        "query_log": statements,
+        "stage_log": stages,
+        "metric_log": metrics,
+    }

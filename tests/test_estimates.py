@@ -54,7 +54,8 @@ def test_sketches_stay_accurate_and_small_far_beyond_their_size(spark, folder_of
     assert latest[2:] == pytest.approx((100_000, 250_000, 150_000), abs=0.03 * 500_000)
     sketches = site_month_sketches(sources)
     assert sketches.selectExpr("max(length(sketch))").first()[0] < 17_000
-    assert sorted(row.year_households for row in rolling_households(sketches).collect()) == pytest.approx([250_000, 350_000], rel=0.05)
+    yearly = sorted(row.year_households for row in rolling_households(sketches).collect())
+    assert yearly == pytest.approx([250_000, 350_000], rel=0.05)
 
 
 def test_basket_quantiles(spark, data_dir):
@@ -65,7 +66,8 @@ def test_basket_quantiles(spark, data_dir):
         baskets, *quantiles = estimates[key]
         assert baskets == len(values) and quantiles == sorted(quantiles)
         for share, estimate in zip((0.25, 0.5, 0.75, 0.99), quantiles, strict=True):
-            lowest, highest = max(1, math.floor((share - 0.005) * baskets)), min(baskets, math.ceil((share + 0.005) * baskets))
+            lowest = max(1, math.floor((share - 0.005) * baskets))
+            highest = min(baskets, math.ceil((share + 0.005) * baskets))
             assert float(values[lowest - 1]) <= estimate <= float(values[highest - 1])
 
 

@@ -73,14 +73,16 @@ def test_a_long_chain_and_a_hub_are_resolved_by_distributed_contraction(spark, f
     order = random.Random(0).sample(range(120), 120)
     chain = [(f"C{card}", f"A{step}") for step, pair in enumerate(pairwise(order)) for card in pair]
     hub = [header("2025-01-05", customer="shared", card_key=f"H{card}") for card in range(60)]
-    folder = folder_of(cards=[*chain, ("Ｚ", "same"), ("🛒", "same"), ("same", "other"), ("-1", "A0")], receipt_headers=hub)
+    odd = [("Ｚ", "same"), ("🛒", "same"), ("same", "other"), ("-1", "A0")]
+    folder = folder_of(cards=chain + odd, receipt_headers=hub)
     assert_rows(resolve_identities(Sources.in_folder(spark, folder), edges_per_task=20), identities_by_flooding(folder))
 
 
 def test_site_chains_of_any_length(spark, folder_of):
     chain = [("ESP", f"S{step}", f"S{step - 1}") for step in range(1, 151)]
     odd = [("ESP", "S0", "S0"), ("ESP", "X", "Y"), ("ESP", "Y", "X"), ("ESP", "Z", "unknown"), ("ITA", "S1", "S0")]
-    sold = [line("2025-01-05", site_key=site) for site in ("S0", "S150", "X", "Z")] + [line("2025-01-05", country_key="ITA")]
+    sold = [line("2025-01-05", site_key=site) for site in ("S0", "S150", "X", "Z")]
+    sold.append(line("2025-01-05", country_key="ITA"))
     folder = folder_of(receipt_lines=sold, sites=chain + odd, stores=[("ESP", "S0", "HYP", "Hyper")] * 2)
     assert_rows(
         site_chain_rollup(spark, folder).select("site_key", "store_key", "hops"),
@@ -92,7 +94,8 @@ def test_long_run_shares_solve_the_walk_exactly(spark, data_dir):
     journeys = sql_rows(
         data_dir,
         f"""SELECT country_key, list(site ORDER BY date_key) FROM (
-            SELECT country_key, household, date_key, min(site_key) AS site FROM {VISITS} WHERE site_key IS NOT NULL GROUP BY ALL
+            SELECT country_key, household, date_key, min(site_key) AS site
+            FROM {VISITS} WHERE site_key IS NOT NULL GROUP BY ALL
         ) GROUP BY country_key, household""",
     )
     expected = []
@@ -110,14 +113,16 @@ def test_long_run_shares_solve_the_walk_exactly(spark, data_dir):
 
 
 def test_the_walk_is_the_same_when_a_graph_is_too_large_for_a_task(spark):
-    edges = spark.createDataFrame([("g", "a", "b", 3), ("g", "a", "c", 1), ("g", "b", "b", 1), ("g", "b", "c", 1)], EDGES)
-    nodes = spark.createDataFrame([("g", "a"), ("g", "b"), ("g", "c"), ("g", "alone"), ("h", "a")], "graph string, node string")
+    moves = [("g", "a", "b", 3), ("g", "a", "c", 1), ("g", "b", "b", 1), ("g", "b", "c", 1)]
+    edges = spark.createDataFrame(moves, EDGES)
+    nodes = spark.createDataFrame([("g", "a"), ("g", "b"), ("g", "c"), ("g", "alone"), ("h", "a")], ["graph", "node"])
     in_one_task = stationary_shares(nodes, edges, damping=0.5, tolerance=0.1).collect()
     assert_rows(stationary_shares(nodes, edges, damping=0.5, tolerance=0.1, edges_per_task=0), in_one_task)
 
 
 def test_catchments_are_about_as_modular_as_greedy_merging(spark, data_dir):
-    footprints = f"SELECT country_key, list(DISTINCT site_key) FROM {VISITS} WHERE site_key IS NOT NULL GROUP BY country_key, household"
+    footprints = f"""SELECT country_key, list(DISTINCT site_key) FROM {VISITS}
+        WHERE site_key IS NOT NULL GROUP BY country_key, household"""
     weights, strengths = defaultdict(Counter), Counter()
     for country, sites in sql_rows(data_dir, footprints):
         for pair in combinations(sorted(sites), 2):
@@ -146,4 +151,5 @@ def test_overlaps_are_exact_across_tiles():
     item_sets = [chance.sample(range(2500), 30) for _ in range(200)]
     cells = pd.concat(overlap_cells(pd.Series([np.array(items) for items in item_sets])))
     expected = Counter(pair for items in item_sets for pair in combinations_with_replacement(sorted(items), 2))
-    assert sorted(cells.itertuples(index=False, name=None)) == sorted((*pair, count) for pair, count in expected.items())
+    assert len(cells) == len(expected)
+    assert cells.set_index(["item_a", "item_b"])["members"].to_dict() == expected

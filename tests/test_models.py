@@ -53,7 +53,8 @@ def test_loss_scores_rank_well_are_calibrated_and_ignore_the_future(spark, sampl
 def test_spend_forecasts_beat_repeating_last_year(spark, sample_dir, outcomes):
     scored = with_outcomes(household_spend_forecast(spark, sample_dir), outcomes)
     assert (scored.predicted_revenue >= 0).all()
-    assert (scored.predicted_revenue - scored.next_revenue).abs().mean() < (scored.past_revenue - scored.next_revenue).abs().mean()
+    errors = scored[["predicted_revenue", "past_revenue"]].sub(scored.next_revenue, axis=0).abs().mean()
+    assert errors.predicted_revenue < errors.past_revenue
 
 
 def test_household_models_cope_without_any_history(spark, folder_of):
@@ -68,7 +69,8 @@ def test_segments_are_compact(spark, sample_dir):
     assert_rows(result.drop("segment"), sql_rows(sample_dir, SHOPPING_HABITS))
 
     habits = result.toPandas()
-    points = np.column_stack([np.log(habits.visit_days), np.log1p(habits.daily_spend), habits.promo_share, habits.online_share])
+    shares = habits[["promo_share", "online_share"]]
+    points = np.column_stack([np.log(habits.visit_days), np.log1p(habits.daily_spend), shares])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(habits.segment) == set(range(5))
     centres = np.array([points[habits.segment == segment].mean(axis=0) for segment in range(5)])
@@ -99,7 +101,8 @@ def test_revenue_forecasts_recover_an_exact_trend_and_season(spark):
     past, horizon = Period(date(2021, 10, 1), date(2024, 9, 1)), Period(date(2024, 10, 1), date(2025, 3, 1))
     history = [("ITA", "Hyper", month, truth(month)) for month in past.months] + [("POL", "Refunds", past.last, -3.0)]
     monthly = spark.createDataFrame(history, "country_key string, banner string, sale_month date, revenue double")
-    expected = [row for month in horizon.months for row in (("ITA", "Hyper", month, truth(month)), ("POL", "Refunds", month, 0))]
+    expected = [("ITA", "Hyper", month, truth(month)) for month in horizon.months]
+    expected += [("POL", "Refunds", month, 0) for month in horizon.months]
     assert_rows(forecast_revenue(monthly, horizon), expected)
 
 
@@ -110,12 +113,14 @@ def test_uplift_finds_a_known_effect_that_a_plain_comparison_gets_wrong(spark):
     stayed = chance.random(30_000) < 0.8 / (1 + np.exp(1.5 * fickle)) + 0.2 * responsive * treated
     observed = pd.DataFrame({"fickle": fickle, "responsive": responsive, "treated": treated, "stayed": stayed})
     households = spark.createDataFrame(
-        [("ITA", "indifferent", 0.0, 0.0), ("ITA", "responsive", 0.0, 1.0)], ["country_key", "household", "fickle", "responsive"]
+        [("ITA", "indifferent", 0.0, 0.0), ("ITA", "responsive", 0.0, 1.0)],
+        ["country_key", "household", "fickle", "responsive"],
     )
     scores = estimate_uplift(spark.createDataFrame(observed), households, ["fickle", "responsive"])
 
     assert stayed[treated].mean() < stayed[~treated].mean()
-    assert dict(scores.select("household", "uplift").collect()) == pytest.approx({"indifferent": 0, "responsive": 0.2}, abs=0.04)
+    uplift = dict(scores.select("household", "uplift").collect())
+    assert uplift == pytest.approx({"indifferent": 0, "responsive": 0.2}, abs=0.04)
 
 
 def test_uplift_scores_every_active_household(spark, sample_dir):

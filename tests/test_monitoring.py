@@ -11,7 +11,8 @@ NOON = datetime(2025, 1, 1, 12)
 
 
 def test_orphan_cleanup_follows_its_parameters_and_keeps_all_other_tables(spark, folder_of, tmp_path):
-    tables = [("tmp_b", "2025-01-01 08:30"), ("tmp_a", "2025-01-01 08:30"), ("tmp_new", "2025-01-01 10:00"), ("report", "2020-01-01")]
+    early = "2025-01-01 08:30"
+    tables = [("tmp_b", early), ("tmp_a", early), ("tmp_new", "2025-01-01 10:00"), ("report", "2020-01-01")]
     folder, output = folder_of(table_inventory=tables), str(tmp_path / "inventory")
 
     struck = staging_cleanup_orphans(spark, folder, NOON, pattern="tmp%", max_age_hours=2, limit=1, output=output)
@@ -37,7 +38,9 @@ def test_counts_of_an_empty_inventory_are_zero(spark, folder_of):
 
 def test_each_run_gets_one_json_record(spark, folder_of, tmp_path):
     log = [(1, "r1", "rows", "series", 2.0), (2, "r1", "rows", "series", 4.0), (3, "r1", "retries", "counter", 1.0)]
-    metric_summary_by_run(spark, folder_of(metric_log=[*log, (4, "r2", "rows", "series", None)]), str(tmp_path / "runs"))
-    records = [json.loads(text) for path in (tmp_path / "runs").glob("*.json") for text in path.read_text().splitlines()]
-    rows = {"name": "rows", "kind": "series", "value_count": 2, "value_sum": 6, "value_mean": 3, "value_min": 2, "value_max": 4}
+    folder, output = folder_of(metric_log=[*log, (4, "r2", "rows", "series", None)]), tmp_path / "runs"
+    metric_summary_by_run(spark, folder, str(output))
+    records = [json.loads(text) for path in output.glob("*.json") for text in path.read_text().splitlines()]
+    figures = {"value_count": 2, "value_sum": 6, "value_mean": 3, "value_min": 2, "value_max": 4}
+    rows = {"name": "rows", "kind": "series", **figures}
     assert records == [{"run_id": "r1", "metrics": [{"name": "retries", "kind": "counter", "value_sum": 1}, rows]}]

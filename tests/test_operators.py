@@ -50,8 +50,9 @@ def test_lookups_equal_a_plain_join(spark, facts, dimension, how):
 
 def test_salting_spreads_identical_rows_over_tasks(spark, facts, dimension):
     with session_setting(spark, THRESHOLD, "-1"), session_setting(spark, "spark.sql.adaptive.enabled", "false"):
-        joined = salted_join(facts, dimension, ["key"], rows_per_task=50).select("key", F.spark_partition_id()).collect()
-    per_task = Counter(task for key, task in joined if key == "hot")
+        joined = salted_join(facts, dimension, ["key"], rows_per_task=50)
+        placed = joined.select("key", F.spark_partition_id()).collect()
+    per_task = Counter(task for key, task in placed if key == "hot")
     assert max(per_task.values()) <= per_task.total() / 2
 
 
@@ -89,9 +90,10 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
 
 
 def test_the_report_reads_only_what_it_needs_and_stays_in_the_jvm(spark, sample_dir):
+    report = loyalty_report(Sources.in_folder(spark, sample_dir), Rules(), Period.before(date(2025, 4, 1), 37))
     with session_setting(spark, "spark.sql.maxMetadataStringLength", "5000"):
-        plan = plan_of(loyalty_report(Sources.in_folder(spark, sample_dir), Rules(), Period.before(date(2025, 4, 1), 37)))
-    scans = re.findall(r"Location: [^\n]*receipt_(?:lines|headers)[^\n]*\nPushedFilters: ([^\n]*)\nReadSchema: ([^\n]*)", plan)
+        plan = plan_of(report)
+    scans = re.findall(r"Location: .*receipt_(?:lines|headers).*\nPushedFilters: (.*)\nReadSchema: (.*)", plan)
 
     assert len(scans) == 4
     for filters, columns in scans:

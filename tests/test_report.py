@@ -77,7 +77,8 @@ def test_exclusions_are_values_and_never_sql(spark, folder_of):
 def test_the_oldest_month_of_the_longest_range_equals_its_own_run(spark, tangled_dir):
     sources = Sources.in_folder(spark, tangled_dir)
     longest = Period(date(2022, 3, 1), date(2025, 3, 1))
-    shuffled = sources.replacing(receipt_lines=sources.lines.repartition(5), receipt_headers=sources.headers.repartition(3))
+    lines, headers = sources.lines.repartition(5), sources.headers.repartition(3)
+    shuffled = sources.replacing(receipt_lines=lines, receipt_headers=headers)
     alone = loyalty_report(shuffled, Rules(), Period(longest.first, longest.first)).collect()
     assert alone
     assert_rows(loyalty_report(sources, Rules(), longest).where(F.col("Mois") == longest.first), alone)

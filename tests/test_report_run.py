@@ -30,7 +30,8 @@ def settings(folder_of, database):
         receipt_headers=[header(day, country_key=country) for day, country in SALES],
         **ONE_STORE,
     )
-    return Settings(folder, destination=f"{database}.report", last_n_months=2, run_date=date(2025, 4, 2), retry_seconds=0)
+    destination = f"{database}.report"
+    return Settings(folder, destination=destination, last_n_months=2, run_date=date(2025, 4, 2), retry_seconds=0)
 
 
 def tables_in(spark, database):
@@ -71,7 +72,12 @@ def test_slices_are_replaced_whole_and_an_empty_one_keeps_its_rows(spark, settin
 
     assert_rows(
         run.table.read().where("Enseigne <> 'Total Group'").select("Mois", "Country", "Enseigne", "CA_Tous_Clients"),
-        [(FEBRUARY, "IT", "Hyper", 10), (FEBRUARY, "SP", "Hyper", 10), (MARCH, "IT", "E-commerce", 7), (MARCH, "SP", "Hyper", 10)],
+        [
+            (FEBRUARY, "IT", "Hyper", 10),
+            (FEBRUARY, "SP", "Hyper", 10),
+            (MARCH, "IT", "E-commerce", 7),
+            (MARCH, "SP", "Hyper", 10),
+        ],
     )
     spain = summary.slices[Slice(MARCH, "ESP")]
     assert (summary.status, spain.staged_rows, spain.published_rows) == (Status.SUCCESS, 0, 2)
@@ -98,7 +104,9 @@ def test_a_slice_that_cannot_be_written_fails_alone(spark, settings, database, m
 
 
 def test_a_country_that_cannot_be_computed_does_not_hold_up_the_other(spark, settings, database):
-    unreadable_cards = spark.range(1).selectExpr("string(id) AS card_key", "string(raise_error('bad block')) AS account_key")
+    unreadable_cards = spark.range(1).selectExpr(
+        "string(id) AS card_key", "string(raise_error('bad block')) AS account_key"
+    )
     sources = settings.sources(spark).replacing(cards=unreadable_cards)
     with pytest.raises(IncompleteReportError, match="partial_success"):
         publish_report(spark, replace(settings, last_n_months=1, max_attempts=1), sources)
@@ -140,8 +148,20 @@ def test_a_signal_stops_the_run_and_a_restart_completes_it(spark, settings, data
     assert len(published_slices(ReportRun(spark, settings))) == 4
 
 
+def test_a_stop_request_cancels_a_long_computation(spark, settings, database):
+    class Endless(ReportRun):
+        def compute(self, slices):
+            self.request_stop()
+            return spark.range(10**13).selectExpr("max(xxhash64(id)) AS never")
+
+    summary = Endless(spark, settings).run()
+    assert (summary.status, summary.failed_months) == (Status.UNFINISHED, [])
+    assert tables_in(spark, database) == ["report"]
+
+
 def test_stale_staging_tables_leave_the_catalog_but_their_files_stay(spark, settings, database, tmp_path):
-    stale, in_use = "temp_data_ita_202001_job_dead_20200201060000000000", "temp_data_ita_202001_job_live_29990201060000000000"
+    stale = "temp_data_ita_202001_job_dead_20200201060000000000"
+    in_use = "temp_data_ita_202001_job_live_29990201060000000000"
     not_ours = "temp_data_ita_202001_job_else_20200201060000000000"
     for name in (stale, in_use):
         Table(spark, f"{database}.{name}", location=str(tmp_path / name)).save(spark.range(1))
@@ -172,10 +192,14 @@ def test_a_bad_request_is_rejected_before_anything_is_created(spark, settings, d
 @pytest.mark.parametrize(
     ("name", "text"),
     [
-        ("run.toml", 'last_n_months = 6\nstart_month = 2024-01-01\nmax_attempts = 2\n[country_rules.POL]\nlabel = "PL"'),
+        (
+            "run.toml",
+            'last_n_months = 6\nstart_month = 2024-01-01\nmax_attempts = 2\n[country_rules.POL]\nlabel = "PL"',
+        ),
         (
             "run.json",
-            '{"last_n_months": 6, "start_month": "2024-01-01", "max_attempts": 2, "country_rules": {"POL": {"label": "PL"}}}',
+            '{"last_n_months": 6, "start_month": "2024-01-01", "max_attempts": 2,'
+            ' "country_rules": {"POL": {"label": "PL"}}}',
         ),
     ],
 )
@@ -198,4 +222,4 @@ def test_later_layers_of_settings_win(tmp_path, name, text):
 
 def test_the_example_settings_spell_out_the_defaults():
     example = load_settings(str(Path(__file__).parent.parent / "settings.example.toml"), environment={})
-    assert [json.dumps(vars(profile)) for profile in example.rules()] == [json.dumps(vars(p)) for p in Settings().rules()]
+    assert json.dumps(list(example.rules()), default=vars) == json.dumps(list(Settings().rules()), default=vars)

@@ -64,7 +64,8 @@ def test_a_resend_is_dropped_years_later_and_a_correction_is_kept(spark, feeds,
     table = header_table(spark, f"{database}.versions")
     job = append_new_versions(feeds.stream("receipt_headers"), table)
     feeds.deliver(job, receipt_headers=[header("2021-01-05", customer=None)] * 2)
-    feeds.deliver(job, receipt_headers=[header("2021-01-05", customer=text, loaded_at="2025-01-01") for text in (None, "")])
+    resent = [header("2021-01-05", customer=text, loaded_at="2025-01-01") for text in (None, "")]
+    feeds.deliver(job, receipt_headers=resent)
     feeds.repeat_last_batch(job)
     assert_rows(table.read().select("cust_id"), [(None,), ("",)])
 
@@ -74,10 +75,11 @@ def test_lines_wait_for_a_lagging_header_feed_and_are_then_forgotten(spark, feed
     job = match_receipts(feeds.stream("receipt_lines"), feeds.stream("receipt_headers"), days)
 
     def january():
-        return days.read().where("date_key = DATE '2025-01-01'").drop("date_key", "country_key").selectExpr("string(struct(*))")
+        return [row[2:] for row in days.read().where("date_key = DATE '2025-01-01'").collect()]
 
-    feeds.deliver(job, receipt_lines=[line("2025-01-01", "in time", 1), line("2025-01-01", "too late", 2), line("2025-03-01")])
-    assert_rows(january(), [("{0, 2, 0.00000000, 3.00000000}",)])
+    sold = [line("2025-01-01", "in time", 1), line("2025-01-01", "too late", 2), line("2025-03-01")]
+    feeds.deliver(job, receipt_lines=sold)
+    assert january() == [(0, 2, 0, 3)]
     late_headers = [
         *[header("2025-01-01", "in time", loaded_at="2025-01-08")] * 2,
         header("2025-01-01", "too late", loaded_at="2025-01-08 00:00:00.000001"),
@@ -85,14 +87,15 @@ def test_lines_wait_for_a_lagging_header_feed_and_are_then_forgotten(spark, feed
     ]
     feeds.deliver(job, receipt_headers=late_headers)
     feeds.repeat_last_batch(job)
-    assert_rows(january(), [("{1, 1, 1.00000000, 2.00000000}",)])
+    assert january() == [(1, 1, 1, 2)]
     assert_rows(spark.table(f"{days.name}_open").select("date_key"), [(date(2025, 3, 1),), (date(2025, 3, 2),)])
 
 
 def test_a_late_visit_joins_two_spells(spark, feeds, folder_of, database):
     spells = Snapshot(spark, f"{database}.spells")
     job = track_spells(feeds.stream("receipt_headers"), Sources.in_folder(spark, folder_of()), spells)
-    feeds.deliver(job, receipt_headers=[header("2024-01-01"), header("2024-06-29"), header("2024-01-01", customer="K2")])
+    neighbour = header("2024-01-01", customer="K2")
+    feeds.deliver(job, receipt_headers=[header("2024-01-01"), header("2024-06-29"), neighbour])
     assert spells.read().count() == 3
     feeds.deliver(job, receipt_headers=[header("2024-03-31"), header("2024-01-01")])
     feeds.repeat_last_batch(job)
@@ -115,7 +118,8 @@ def test_an_alert_is_stored_once_as_its_hour_fills_up(spark, feeds, database):
 
 
 def test_an_old_line_restates_retention_in_its_own_country_only(spark, feeds, folder_of, database):
-    sources = Sources.in_folder(spark, folder_of(receipt_headers=[header("2025-03-05"), header("2023-06-01")], **ONE_STORE))
+    headers = [header("2025-03-05"), header("2023-06-01")]
+    sources = Sources.in_folder(spark, folder_of(receipt_headers=headers, **ONE_STORE))
     table = Settings(destination=f"{database}.report").report_table(spark)
     job = maintain_report(feeds.stream("receipt_lines"), sources, Rules(), Period.before(date(2025, 4, 1), 2), table)
 

@@ -58,7 +58,8 @@ def test_replacing_and_upserting_touch_only_their_partitions(spark, table, rows)
     table.replace_partitions(rows())
     table.upsert(rows((None, None, 30), (MARCH, "c", 5)), ["month", "name"])
 
-    assert_rows(contents(table), [(JANUARY, "a", 1), (FEBRUARY, "z", 9), (None, None, 30), (None, "b", 4), (MARCH, "c", 5)])
+    expected = [(JANUARY, "a", 1), (FEBRUARY, "z", 9), (None, None, 30), (None, "b", 4), (MARCH, "c", 5)]
+    assert_rows(contents(table), expected)
     assert files_of(table, JANUARY) == january
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"
 
@@ -80,8 +81,8 @@ def test_a_table_at_a_location_is_found_again_by_a_new_catalog(spark, database,
     table.create(rows().schema)
     table.append(rows((JANUARY, "a", 1)))
     spark.sql(f"DROP TABLE {table.name}")
-    table.create(rows().schema)
-    assert_rows(contents(table), [(JANUARY, "a", 1)])
+    table.upsert(rows((JANUARY, "b", 2)), ["month", "name"])
+    assert_rows(contents(table), [(JANUARY, "a", 1), (JANUARY, "b", 2)])
 
 
 def test_a_table_with_another_layout_is_not_adopted(spark, database, rows):
@@ -94,7 +95,9 @@ def test_sources_come_from_files_or_the_catalog_in_any_letter_case(spark, databa
     cards = spark.createDataFrame([("x", "A1", "C1")], "extra string, ACCOUNT_KEY string, Card_Key string")
     cards.write.orc(str(tmp_path / "cards.orc"))
     cards.write.saveAsTable(f"{database}.cards")
-    for sources in (Sources.in_folder(spark, str(tmp_path), "orc"), Sources(spark, {"cards": f"{database}.cards"}, "table")):
+    in_files = Sources.in_folder(spark, str(tmp_path), "orc")
+    in_catalog = Sources(spark, {"cards": f"{database}.cards"}, "table")
+    for sources in (in_files, in_catalog):
         sources.check("cards")
         assert_rows(sources.cards, [("C1", "A1")])
         with pytest.raises(SourceError, match="sites"):
@@ -160,12 +163,13 @@ def test_a_late_visit_updates_its_own_month_only(spark, database):
 @pytest.mark.parametrize("file_format", TEXT_FORMATS)
 def test_any_text_survives_an_export(spark, folder_of, tmp_path, file_format):
     # Made up for the test: every character that means something to a CSV or JSON parser.
-    pieces = ['"', '""', ",", "\\", "\\N", "\n", "\r", "\r\n", " ", "\t", "#", "'", "\0", "﻿", " ", "🛒", "007", "null"]
+    pieces = ['"', '""', ",", "\\", "\\N", "\n", "\r", "\r\n", " ", "\t", "#", "'", "\0"]
+    pieces += ["\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}", "🛒", "007", "null"]
     chance = random.Random(0)
     texts = [None, "", "x" * 50_000, *pieces, *("".join(chance.choices(pieces, k=4)) for _ in range(2000))]
+    moment = "2025-03-30 02:30:00.000001"
     headers = [
-        header("2025-03-30", customer=text, business_service=chance.choice(texts), loaded_at="2025-03-30 02:30:00.000001")
-        for text in texts
+        header("2025-03-30", customer=text, business_service=chance.choice(texts), loaded_at=moment) for text in texts
     ]
     original = read_table(spark, folder_of(receipt_headers=headers), "receipt_headers")
     export_text(original, str(tmp_path / "export"), file_format)

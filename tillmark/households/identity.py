@@ -23,15 +23,15 @@ def resolve_identities(sources: Sources, edges_per_task: int = EDGES_PER_TASK) -
     """
     accounts = sources.cards.selectExpr("'account' AS id_type", "account_key AS id_value", "card_key")
     customers = sources.headers.selectExpr("'customer' AS id_type", "cust_id AS id_value", "card_key")
-    links = materialize(accounts.unionByName(customers).where(f"id_value IS NOT NULL AND card_key <> '{NO_CARD}'").distinct())
+    is_link = f"id_value IS NOT NULL AND card_key <> '{NO_CARD}'"
+    links = materialize(accounts.unionByName(customers).where(is_link).distinct())
     anchors = links.groupBy(*ID).agg(*named(node="min(card_key)"))
     card_ties = lookup(links, anchors, ID).selectExpr("node", "card_key AS other")
     labels = materialize(connected_components(card_ties, edges_per_task))
 
     cards = links.selectExpr("'card' AS id_type", "card_key AS id_value", "card_key AS node").distinct()
-    ids = materialize(
-        lookup(anchors.unionByName(cards), labels, ["node"], "left").selectExpr(*ID, "node", "coalesce(label, node) AS label")
-    )
+    labelled = lookup(anchors.unionByName(cards), labels, ["node"], "left")
+    ids = materialize(labelled.selectExpr(*ID, "node", "coalesce(label, node) AS label"))
     identities = ids.groupBy("label").agg(*named(identity_key="min(node)", identity_size="count(*)"))
     return lookup(ids, identities, ["label"]).select(*ID, "identity_key", "identity_size")
 

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
 from tillmark.functions.numbers import ratio
-from tillmark.functions.periods import AS_OF, WINDOW_MONTHS, Period, before, date_literal, month_index, month_of, months_apart
+from tillmark.functions.periods import (
+    AS_OF,
+    WINDOW_MONTHS,
+    Period,
+    before,
+    date_literal,
+    month_index,
+    month_of,
+    months_apart,
+)
 from tillmark.operators.households import HOUSEHOLD_KEY, purchases, visits
 from tillmark.operators.ranking import percentile, with_positions
 from tillmark.sources.readers import Sources
@@ -135,7 +144,14 @@ def rolling_year(sources: Sources) -> DataFrame:
             f"coalesce(lead(sale_month) {in_order} > expiry, true) AS leaves",
         )
         .groupBy("country_key", "sale_month")
-        .agg(*named(entering="count_if(enters)", leaving="count_if(leaves)", receipts="sum(receipts)", sold="sum(revenue)"))
+        .agg(
+            *named(
+                entering="count_if(enters)",
+                leaving="count_if(leaves)",
+                receipts="sum(receipts)",
+                sold="sum(revenue)",
+            )
+        )
         .withColumn("month", month_index("sale_month"))
     )
 
@@ -144,13 +160,16 @@ def rolling_year(sources: Sources) -> DataFrame:
 
     last_year = f"{WINDOW_MONTHS - 1} PRECEDING"
     before_last_year = f"BETWEEN UNBOUNDED PRECEDING AND {WINDOW_MONTHS} PRECEDING"
-    return changes.selectExpr(
+    years = changes.selectExpr(
         "country_key",
         "sale_month AS end_month",
         f"{total('entering', 'UNBOUNDED PRECEDING')} - coalesce({total('leaving', before_last_year)}, 0) AS households",
         f"{total('receipts', last_year)} AS transactions",
         f"double({total('sold', last_year)}) AS revenue",
-    ).withColumns({"frequency": ratio("transactions", "households"), "average_basket": ratio("revenue", "transactions")})
+    )
+    return years.withColumns(
+        {"frequency": ratio("transactions", "households"), "average_basket": ratio("revenue", "transactions")}
+    )
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +188,7 @@ def household_survival_curve(spark: SparkSession, data_dir: str, as_of: date = A
 
 
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of the days between shopping days, to judge when silence means loss."""
+    """The spread of the days between shopping days, to tell when silence means loss."""
     return visit_intervals(Sources.in_folder(spark, data_dir))
 
 

@@ -34,7 +34,9 @@ def panel_purchases(sources: Sources, share: float = 0.1, panel: str = "loyalty"
     return priced(sources.lines.join(materialize(members.drop("copy")), RECEIPT_KEY))
 
 
-def household_panel_sample(spark: SparkSession, data_dir: str, share: float = 0.1, database: str | None = None) -> DataFrame:
+def household_panel_sample(
+    spark: SparkSession, data_dir: str, share: float = 0.1, database: str | None = None
+) -> DataFrame:
     """Store the panel's purchases as a table, and return one row of totals per panel household."""
     table = Table(spark, f"{database or scratch_database(spark)}.panel_purchases")
     table.save(panel_purchases(Sources.in_folder(spark, data_dir), share))

@@ -26,11 +26,12 @@ FROM cells JOIN sizes USING (country_key, cohort_month)
 
 HOUSEHOLD_LIFECYCLE_MONTHLY = f"""
 SELECT country_key, sale_month, count(*) AS active_households, count(*) FILTER (away IS NULL) AS new_households,
-    count(*) FILTER (away = 1) AS continuing_households, count(*) FILTER (away BETWEEN 2 AND 12) AS returning_households,
+    count(*) FILTER (away = 1) AS continuing_households,
+    count(*) FILTER (away BETWEEN 2 AND 12) AS returning_households,
     count(*) FILTER (away > 12) AS won_back_households
 FROM (
-    SELECT *, date_diff('month', lag(sale_month) OVER (PARTITION BY country_key, household ORDER BY sale_month), sale_month)
-        AS away
+    SELECT *, lag(sale_month) OVER (PARTITION BY country_key, household ORDER BY sale_month) AS earlier_month,
+        date_diff('month', earlier_month, sale_month) AS away
     FROM (SELECT DISTINCT country_key, household, sale_month FROM {VISITS})
 )
 GROUP BY ALL
@@ -54,7 +55,8 @@ SELECT *, product(1 - lost / at_risk) OVER (PARTITION BY country_key ORDER BY te
 
 REPURCHASE_INTERVALS = f"""
 SELECT country_key, sale_month, count(*) AS intervals, avg(gap) AS mean_days,
-    list_sort(list(gap))[(count(*) + 1) // 2] AS median_days, list_sort(list(gap))[(count(*) * 9 + 9) // 10] AS p90_days,
+    list_sort(list(gap))[(count(*) + 1) // 2] AS median_days,
+    list_sort(list(gap))[(count(*) * 9 + 9) // 10] AS p90_days,
     count(*) FILTER (gap > 365) AS over_year
 FROM (
     SELECT *, (date_key - lag(date_key) OVER (PARTITION BY country_key, household ORDER BY date_key))::INT AS gap
@@ -87,7 +89,10 @@ WINDOW country AS (PARTITION BY country_key)
 HOUSEHOLD_SPEND_DECILES = f"""
 WITH placed AS (
     SELECT *, (1 + 10 * (row_number() OVER (one_year ORDER BY spend DESC) - 1) // count(*) OVER one_year)::INT AS decile
-    FROM (SELECT country_key, year(date_key)::INT AS sale_year, household, sum(eur) AS spend FROM {PURCHASES} GROUP BY ALL)
+    FROM (
+        SELECT country_key, year(date_key)::INT AS sale_year, household, sum(eur) AS spend
+        FROM {PURCHASES} GROUP BY ALL
+    )
     WINDOW one_year AS (PARTITION BY country_key, sale_year)
 )
 SELECT country_key, sale_year, decile, count(*) AS households, sum(spend)::DOUBLE AS revenue,

@@ -74,18 +74,17 @@ def spend_deciles(sources: Sources) -> DataFrame:
         return f"(({decile}) * total + 9) DIV 10"
 
     in_year = "PARTITION BY country_key, sale_year"
+    down_to_here = f"sum(revenue) OVER ({in_year} ORDER BY decile)"
     return (
         with_positions_spread(histogram, country_year, "spend", "count")
         .selectExpr("*", "total - below - count AS run_start", "total - below AS run_end")
         .selectExpr("*", "explode(sequence(1 + 10 * run_start DIV total, 1 + 10 * (run_end - 1) DIV total)) AS decile")
-        .selectExpr(
-            "*",
-            f"least(run_end, {households_up_to('decile')}) - greatest(run_start, {households_up_to('decile - 1')}) AS members",
-        )
+        .selectExpr("*", f"{households_up_to('decile - 1')} AS decile_start")
+        .selectExpr("*", f"least(run_end, {households_up_to('decile')}) - greatest(run_start, decile_start) AS members")
         .where("members > 0")
         .groupBy(*country_year, *named(decile="int(decile)"))
         .agg(*named(households="sum(members)", revenue=weighted_sum("spend", "members"), min_spend="min(spend)"))
-        .withColumn("cumulative_share", ratio(f"sum(revenue) OVER ({in_year} ORDER BY decile)", f"sum(revenue) OVER ({in_year})"))
+        .withColumn("cumulative_share", ratio(down_to_here, f"sum(revenue) OVER ({in_year})"))
         .select(*country_year, "decile", "households", *doubles("revenue", "min_spend"), "cumulative_share")
     )
 

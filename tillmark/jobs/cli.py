@@ -59,7 +59,8 @@ def _parser() -> argparse.ArgumentParser:
 @contextmanager
 def _stoppable(run: ReportRun) -> Iterator[None]:
     """Turn SIGTERM, SIGINT and the run's timeout into a stop request."""
-    previous = {number: signal.signal(number, lambda *_: run.request_stop()) for number in (signal.SIGTERM, signal.SIGINT)}
+    signals = (signal.SIGTERM, signal.SIGINT)
+    previous = {number: signal.signal(number, lambda *_: run.request_stop()) for number in signals}
     timer = threading.Timer(run.settings.timeout_seconds or threading.TIMEOUT_MAX, run.request_stop)
     timer.start()
     try:

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import batched
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from tillmark.jobs.summary import RunSummary, Status
 from tillmark.plans.profiles import Rules
 from tillmark.plans.report import REPORT_SCHEMA, loyalty_report
 from tillmark.plans.slices import Slice
+from tillmark.session import cancelled_by
 from tillmark.sources.readers import Sources
 from tillmark.sources.tables import Table
 
@@ -54,7 +56,7 @@ class ReportRun:
         self._stop = threading.Event()
 
     def request_stop(self) -> None:
-        """Let the write in progress finish and start no further slice. Safe from any thread."""
+        """Abandon any computing, let a write in progress finish, and start no further slice. Thread-safe."""
         self._stop.set()
 
     def run(self) -> RunSummary:
@@ -84,7 +86,7 @@ class ReportRun:
             self.summary.slices[key].status = Status.SUCCESS
 
     def _restate(self, slices: Sequence[Slice], staging: Staging) -> None:
-        with self._timed("stage"):
+        with self._timed("stage"), cancelled_by(self._stop, self.spark):
             staged = staging.stage(self.compute(slices), f"{slices[0].country}_{slices[0].month:%Y%m}")
             for key, rows in self._count(staged, slices).items():
                 self.summary.slices[key].staged_rows = rows
@@ -95,7 +97,9 @@ class ReportRun:
                 commit = [key for key in slices if key.month in months]
                 self._isolate_failures(commit, lambda part: self.publish(part, staged))
 
-    def _isolate_failures(self, slices: Sequence[Slice], step: Callable[[Sequence[Slice]], None], attempt: int = 1) -> None:
+    def _isolate_failures(
+        self, slices: Sequence[Slice], step: Callable[[Sequence[Slice]], None], attempt: int = 1
+    ) -> None:
         """Do ``step`` for all slices at once. If it fails, halve them until the culprits stand alone."""
         if not slices or self._stop.is_set():
             return
@@ -103,13 +107,16 @@ class ReportRun:
             step(slices)
             return
         except Exception as error:
+            if self._stop.is_set():
+                return
             logger.warning("Attempt %d for %d slice(s) from %s failed: %s", attempt, len(slices), slices[0], error)
             reason = f"{type(error).__name__}: {error}".splitlines()[0]
+            may_pass = not isinstance(error, AnalysisException)
         if len(slices) > 1:
             middle = len(slices) // 2
             self._isolate_failures(slices[:middle], step)
             self._isolate_failures(slices[middle:], step)
-        elif attempt < self.settings.max_attempts:
+        elif may_pass and attempt < self.settings.max_attempts:
             self.summary.retries += 1
             self._stop.wait(self.settings.retry_seconds * 2 ** (attempt - 1))
             self._isolate_failures(slices, step, attempt + 1)

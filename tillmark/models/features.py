@@ -43,7 +43,11 @@ def yearly_snapshots(sources: Sources, cutoff: date, years: int) -> Sequence[Dat
         .groupBy(*HOUSEHOLD_KEY, "date_key")
         .agg(*named(**{name: f"sum({name})" for name in ("revenue", "line_count", "promo_lines", "online_lines")}))
         .selectExpr("*", f"explode(array({', '.join(cutoffs)})) AS cutoff")
-        .selectExpr("*", "datediff(cutoff, date_key) AS age", f"floor(months_between(date_key, cutoff) / {WINDOW_MONTHS}) AS year")
+        .selectExpr(
+            "*",
+            "datediff(cutoff, date_key) AS age",
+            f"floor(months_between(date_key, cutoff) / {WINDOW_MONTHS}) AS year",
+        )
         .where("year BETWEEN -2 AND 0")
     )
     earlier, past, following = (f"FILTER (WHERE year = {year})" for year in (-2, -1, 0))

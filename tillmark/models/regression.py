@@ -49,5 +49,7 @@ def probability(model: PipelineModel) -> Column:
 def _fit(regression: Estimator, rows: DataFrame, features: Iterable[str], label: str, weight: Column) -> PipelineModel:
     features = list(features)
     examples = rows.select(*features, *named(label=f"double({label})", weight=weight))
-    prior = rows.sparkSession.range(0, 2, numPartitions=1).selectExpr(*["0D"] * len(features), "double(id)", f"{_PRIOR_WEIGHT}D")
-    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), regression]).fit(examples.union(prior))
+    both_outcomes = rows.sparkSession.range(0, 2, numPartitions=1)
+    prior = both_outcomes.selectExpr(*["0D"] * len(features), "double(id)", f"{_PRIOR_WEIGHT}D")
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    return Pipeline(stages=[assembler, regression]).fit(examples.union(prior))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
-from tillmark.functions.numbers import weighted_sum
+from tillmark.functions.numbers import ratio, weighted_sum
 from tillmark.functions.periods import AS_OF, Period, date_literal, month_start, months_apart
 from tillmark.operators.receipts import priced
 from tillmark.operators.sites import site_chains
@@ -42,7 +42,8 @@ def banner_months(sources: Sources, period: Period) -> DataFrame:
 def forecast_revenue(monthly: DataFrame, horizon: Period) -> DataFrame:
     """Forecast ``horizon`` for the banners that sold in the month before it, from earlier ``banner_months`` only."""
     start = date_literal(horizon.first)
-    history = monthly.withColumn("step", months_apart(start, "sale_month")).where(f"step BETWEEN -{HISTORY_MONTHS} AND -1")
+    steps = monthly.withColumn("step", months_apart(start, "sale_month"))
+    history = steps.where(f"step BETWEEN -{HISTORY_MONTHS} AND -1")
     weight = f"pow({SHARE_DECAY}, -step)"
     banners = (
         history.groupBy(*BANNER_KEY)
@@ -54,12 +55,18 @@ def forecast_revenue(monthly: DataFrame, horizon: Period) -> DataFrame:
         banners.join(_country_curves(history), "country_key", "left")
         .selectExpr("*", f"explode(sequence(opened, {len(horizon) - 1})) AS step")
         .withColumn("curve", F.expr("exp(coalesce(levels[pmod(step, 12)], level, 0) + coalesce(growth, 0) * step)"))
-        .selectExpr(*BANNER_KEY, f"add_months({start}, step) AS forecast_month", f"curve * earned / {expected} AS predicted_revenue")
+        .selectExpr(
+            *BANNER_KEY,
+            f"add_months({start}, step) AS forecast_month",
+            f"curve * earned / {expected} AS predicted_revenue",
+        )
         .where(f"forecast_month >= {start}")
     )
 
 
-def banner_revenue_forecast(spark: SparkSession, data_dir: str, first_month: date | None = None, months: int = 6) -> DataFrame:
+def banner_revenue_forecast(
+    spark: SparkSession, data_dir: str, first_month: date | None = None, months: int = 6
+) -> DataFrame:
     """Forecasts beside the actual revenue so far; by default a backtest of the last complete months."""
     first_month = first_month or month_start(AS_OF, -months)
     horizon = Period(month_start(first_month), month_start(first_month, months - 1))
@@ -86,8 +93,16 @@ def _country_curves(history: DataFrame) -> DataFrame:
         .where("revenue > 0")
         .withColumn("size", F.expr("log(revenue + avg(revenue) OVER (PARTITION BY step))"))
         .groupBy("country_key", *named(season="pmod(step, 12)"))
-        .agg(*named(size="avg(size)", step="avg(step)", covariation="regr_sxy(size, step)", variation="regr_sxx(size, step)"))
-        .withColumn("growth", F.expr(f"coalesce(try_divide(sum(covariation) {in_country}, sum(variation) {in_country}), 0)"))
+        .agg(
+            *named(
+                size="avg(size)",
+                step="avg(step)",
+                covariation="regr_sxy(size, step)",
+                variation="regr_sxx(size, step)",
+            )
+        )
+        .withColumn("growth", ratio(f"sum(covariation) {in_country}", f"sum(variation) {in_country}"))
+        .fillna(0, ["growth"])
         .withColumn("level", F.expr("size - growth * step"))
         .groupBy("country_key", "growth")
         .agg(*named(levels="map_from_entries(collect_list(struct(season, level)))", level="avg(level)"))

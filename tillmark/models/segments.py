@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tillmark.functions.columns import named
 from tillmark.functions.periods import AS_OF, Period
 from tillmark.operators.households import HOUSEHOLD_KEY, purchases
 from tillmark.sources.readers import Sources
-from tillmark.workspace import materialize
+from tillmark.workspace import cached, materialize
 
 
 def shopping_habits(sources: Sources, as_of: date) -> DataFrame:
@@ -33,18 +34,21 @@ def shopping_habits(sources: Sources, as_of: date) -> DataFrame:
     )
 
 
-def segment(habits: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Add a k-means ``segment`` to ``shopping_habits``, over standardised features with the skewed ones as logarithms."""
+def segment(habits: DataFrame, segments: int = 5, seeds: Sequence[int] = (1, 2)) -> DataFrame:
+    """Add a k-means ``segment`` to ``shopping_habits``. Features are standardised, skewed ones as logarithms.
+
+    K-means can settle on a poor split, so it starts once per seed and the tightest result is kept.
+    """
     habits = materialize(habits)
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))
-    points = habits.selectExpr("*", "log(visit_days) AS log_visits", "log1p(daily_spend) AS log_spend")
-    stages = [
-        VectorAssembler(inputCols=["log_visits", "log_spend", "promo_share", "online_share"], outputCol="point"),
-        StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment"),
-    ]
-    return Pipeline(stages=stages).fit(points).transform(points).select(*habits.columns, "segment")
+    point = array_to_vector(F.expr("array(log(visit_days), log1p(daily_spend), promo_share, online_share)"))
+    points = habits.withColumn("point", point)
+    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
+    with cached(scaler.transform(points)) as scaled:
+        models = [KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(scaled) for seed in seeds]
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(scaled).select(*habits.columns, "segment")
 
 
 def household_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -33,10 +33,12 @@ def forecast_spend(history: DataFrame, active: DataFrame, refits: int = 3) -> Da
     each refit weighs a household by the inverse of its last error.
     """
     stay = 1 - probability(train_loss_model(history))
-    history, active = (rows.withColumn("stay", stay).select("*", *named(**SPEND_FEATURES)) for rows in (history, active))
+    history = history.withColumn("stay", stay).select("*", *named(**SPEND_FEATURES))
+    active = active.withColumn("stay", stay).select("*", *named(**SPEND_FEATURES))
     error = F.expr("abs(past_revenue) + 50")
     for _ in range(1 + refits):
-        forecast = linear_score(fit_linear(history, SPEND_FEATURES, "next_revenue", 1 / error, ridge=1e-3, intercept=False))
+        model = fit_linear(history, SPEND_FEATURES, "next_revenue", 1 / error, ridge=1e-3, intercept=False)
+        forecast = linear_score(model)
         error = F.greatest(F.abs(forecast - F.col("next_revenue")), F.lit(1.0))
     return active.select(*HOUSEHOLD_KEY, "past_revenue", F.greatest(forecast, F.lit(0.0)).alias("predicted_revenue"))
 

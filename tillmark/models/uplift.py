@@ -52,7 +52,9 @@ def estimate_uplift(observed: DataFrame, households: DataFrame, features: Iterab
     ).withColumn("uplift", F.expr("stay_with_promo - stay_without_promo"))
 
 
-def promo_retention_uplift(spark: SparkSession, data_dir: str, as_of: date = AS_OF, min_promo_share: float = 0.2) -> DataFrame:
+def promo_retention_uplift(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, min_promo_share: float = 0.2
+) -> DataFrame:
     """Score the currently active households, so that offers go where they change the outcome.
 
     A household counts as taking promotions in a year if they make up ``min_promo_share`` of its lines.

@@ -90,7 +90,9 @@ def staging_cleanup_orphans(
     return strike_off(inventory, orphaned_tables(inventory, now, pattern, max_age_hours, limit), output)
 
 
-def staging_cleanup_by_run(spark: SparkSession, data_dir: str, now: datetime = AS_OF, output: str | None = None) -> DataFrame:
+def staging_cleanup_by_run(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
     """End-of-run cleanup for every run: strike its own staging tables off the inventory."""
     inventory = read_table(spark, data_dir, "table_inventory")
     return strike_off(inventory, tables_of_runs(inventory, read_table(spark, data_dir, "run_requests"), now), output)

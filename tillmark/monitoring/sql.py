@@ -11,7 +11,8 @@ _FIGURES = """
 """
 
 FLAGGED_STATEMENTS = """(
-    SELECT *, coalesce(bytes, 0) AS bytes_processed, seconds >= 420 AS is_slow, bytes_processed >= 21474836480 AS is_large
+    SELECT *, coalesce(bytes, 0) AS bytes_processed,
+        seconds >= 420 AS is_slow, bytes_processed >= 21474836480 AS is_large
     FROM query_log
 )"""
 

@@ -53,18 +53,18 @@ def follow_parents(parents: DataFrame, goals: DataFrame) -> DataFrame:
     arrives proves that the rest are cycles or dead ends.
     """
     goals = goals.selectExpr("graph", "node AS other", "true AS arrived").distinct()
-    chains = materialize(parents.join(goals, ["graph", "other"], "left").selectExpr("*", "1L AS hops").fillna(False, ["arrived"]))
-    arrived = 0
-    while (progress := chains.selectExpr("count_if(arrived) AS arrived", "count_if(NOT arrived) AS open").first()).open:
-        if progress.arrived == arrived:
-            break
-        arrived = progress.arrived
+    first_steps = parents.join(goals, ["graph", "other"], "left").fillna(False, ["arrived"])
+    chains = materialize(first_steps.selectExpr("*", "1L AS hops"))
+    arrived_before = 0
+    while True:
+        arrived, under_way = chains.selectExpr("count_if(arrived)", "count_if(NOT arrived)").first()
+        if not under_way or arrived == arrived_before:
+            return chains.where("arrived").selectExpr("graph", "node", "other AS goal", "hops")
         onward = chains.selectExpr("graph", "node AS other", "other AS further", "arrived AS arrives", "hops AS more")
         extended = lookup(chains.where("NOT arrived"), onward, ["graph", "other"]).selectExpr(
             "graph", "node", "further AS other", "arrives AS arrived", "hops + more AS hops"
         )
-        chains = materialize(chains.where("arrived").unionByName(extended))
-    return chains.where("arrived").selectExpr("graph", "node", "other AS goal", "hops")
+        chains, arrived_before = materialize(chains.where("arrived").unionByName(extended)), arrived
 
 
 def stationary_shares(
@@ -142,7 +142,9 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, within: Sequence[s
 
 
 def _simple(edges: DataFrame) -> DataFrame:
-    return edges.where("node <> other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct()
+    """Each undirected edge once, without loops."""
+    ordered = edges.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+    return ordered.where("node <> other").distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def uses_cards(customer_id_countries: Sequence[str] = CUSTOMER_ID_COUNTRIES) ->
 
 def card_accounts(cards: DataFrame) -> DataFrame:
     """One row per real card and account, possibly null, with the ``card_copies`` that list it."""
-    return cards.where(f"card_key <> '{NO_CARD}'").groupBy("card_key", "account_key").agg(*named(card_copies="count(*)"))
+    real_cards = cards.where(f"card_key <> '{NO_CARD}'")
+    return real_cards.groupBy("card_key", "account_key").agg(*named(card_copies="count(*)"))
 
 
 def with_card_copies(headers: DataFrame, cards: DataFrame, by_card: Column) -> DataFrame:
@@ -58,7 +59,10 @@ def header_households(headers: DataFrame, cards: DataFrame) -> DataFrame:
         }
     )
     return lookup(shoppers, card_accounts(cards), ["card_key"], "left").selectExpr(
-        *RECEIPT_KEY, "activity_type", "coalesce(account_key, cust_id) AS household", "coalesce(card_copies, 1) AS copies"
+        *RECEIPT_KEY,
+        "activity_type",
+        "coalesce(account_key, cust_id) AS household",
+        "coalesce(card_copies, 1) AS copies",
     )
 
 

@@ -35,7 +35,8 @@ def overlap_cells(item_sets: pd.Series) -> Iterator[pd.DataFrame]:
         for left in range(top, len(items), _TILE):
             product = np.triu(transposed @ tile(left), top - left)
             a, b = product.nonzero()
-            yield pd.DataFrame({"item_a": items[top + a], "item_b": items[left + b], "members": product[a, b].astype("int64")})
+            members = product[a, b].astype("int64")
+            yield pd.DataFrame({"item_a": items[top + a], "item_b": items[left + b], "members": members})
 
 
 def component_labels(edges: pd.DataFrame) -> pd.DataFrame:

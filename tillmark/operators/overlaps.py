@@ -23,7 +23,10 @@ def shared_members(rows: DataFrame, group: list[str], member: str, item: str) ->
     is one matrix row like any other.
     """
     item_sets = (
-        rows.where(not_null(*group, member, item)).groupBy(*group, member).agg(F.collect_set(item).alias("item_set")).drop(member)
+        rows.where(not_null(*group, member, item))
+        .groupBy(*group, member)
+        .agg(F.collect_set(item).alias("item_set"))
+        .drop(member)
     )
 
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -33,4 +36,5 @@ def shared_members(rows: DataFrame, group: list[str], member: str, item: str) ->
                     yield cells.assign(**dict(zip(group, key, strict=True)))
 
     schema = rows.select(*named(item_a=item, item_b=item, members="0L"), *group).schema
-    return item_sets.mapInPandas(multiply, schema).groupBy(*group, "item_a", "item_b").agg(*named(members="sum(members)"))
+    partial_sums = item_sets.mapInPandas(multiply, schema)
+    return partial_sums.groupBy(*group, "item_a", "item_b").agg(*named(members="sum(members)"))

@@ -51,7 +51,8 @@ def with_positions_spread(histogram: DataFrame, group: Sequence[str], value: str
     sizes = bucketed.groupBy(*keys).agg(*named(_size=f"sum({count})"))
     offsets = with_positions(sizes, group, "_bucket", "_size").selectExpr(*keys, "below AS _offset", "total")
     within_bucket = with_positions(bucketed, keys, value, count).drop("total")
-    return lookup(within_bucket, offsets, keys).withColumn("below", F.expr("below + _offset")).drop("_bucket", "_offset")
+    positioned = lookup(within_bucket, offsets, keys).withColumn("below", F.expr("below + _offset"))
+    return positioned.drop("_bucket", "_offset")
 
 
 def percentile(value: str, count: str, percent: int) -> Column:

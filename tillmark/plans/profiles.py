@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import StrEnum
@@ -47,6 +48,8 @@ class CountryProfile:
     excluded_online_orders: Sequence[Mapping[str, str]] = ()
 
     def __post_init__(self) -> None:
+        if not re.fullmatch(r"\w+", self.code, re.ASCII):
+            raise ValueError(f"A country code holds letters, digits and underscores only, not {self.code!r}")
         object.__setattr__(self, "identity", Identity(self.identity))
         for values in (self.excluded_chain_keys, self.excluded_chains, self.excluded_brands):
             if isinstance(values, str):

@@ -50,7 +50,9 @@ def _presence_sql(first: str, last: str) -> str:
     """
 
 
-def report_sql(first: str, last: str, rules: Sequence[str] = (ITALY_RULE, SPAIN_RULE), loaded_before: str = "infinity") -> str:
+def report_sql(
+    first: str, last: str, rules: Sequence[str] = (ITALY_RULE, SPAIN_RULE), loaded_before: str = "infinity"
+) -> str:
     """The report for the months from ``first`` to ``last``."""
     return f"""
     WITH sales AS MATERIALIZED ({sales_sql(rules, loaded_before)}),

@@ -40,7 +40,8 @@ def flag_mismatches(sources: Sources) -> DataFrame:
 def heavily_used_cards(headers: DataFrame, min_sites: int = 5, min_daily_receipts: int = 5) -> DataFrame:
     """The months in which a card was shown at many sites, or on many receipts in one day."""
     card_month = ["card_key", "sale_month"]
-    site_days = (
+    by_day, by_site = [*card_month, "date_key"], [*card_month, *SITE_KEY]
+    receipts = (
         with_complete_key(headers)
         .where(f"card_key <> '{NO_CARD}'")
         .select("card_key", *RECEIPT_KEY)
@@ -48,7 +49,7 @@ def heavily_used_cards(headers: DataFrame, min_sites: int = 5, min_daily_receipt
         .withColumn("sale_month", month_of())
     )
     return (
-        site_days.groupingSets([[*card_month, "date_key"], [*card_month, *SITE_KEY]], *card_month, "date_key", *SITE_KEY)
+        receipts.groupingSets([by_day, by_site], *by_day, *SITE_KEY)
         .count()
         .groupBy(*card_month)
         .agg(

@@ -83,7 +83,10 @@ def _first_failure(**tests: Column) -> Column:
 
 def _by_header_reason(sources: Sources, rules: Rules) -> DataFrame:
     """Lines and revenue per site and month, each line having ``headers`` headers of ``header_reason``."""
-    failure = _first_failure(brand=rules.each(CountryProfile.keeps_brand), ecommerce=rules.each(CountryProfile.keeps_order))
+    failure = _first_failure(
+        brand=rules.each(CountryProfile.keeps_brand),
+        ecommerce=rules.each(CountryProfile.keeps_order),
+    )
     counts = {
         "brand": "count_if(failure = 'brand')",
         "ecommerce": "count_if(failure = 'ecommerce')",

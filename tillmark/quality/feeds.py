@@ -32,7 +32,11 @@ def rate_outliers(lines: DataFrame, tolerance_percent: int = 10) -> DataFrame:
         .withColumn("usual_rate", usual)
         .where(f"abs(euro_rate - usual_rate) * 100 > abs(usual_rate) * {tolerance_percent:d}")
         .selectExpr(
-            *site_month, "euro_rate", "usual_rate", "line_count", "double(amount * (euro_rate - usual_rate)) AS revenue_error"
+            *site_month,
+            "euro_rate",
+            "usual_rate",
+            "line_count",
+            "double(amount * (euro_rate - usual_rate)) AS revenue_error",
         )
     )
 
@@ -92,7 +96,10 @@ def revenue_anomalies(lines: DataFrame, weeks: int = 8, min_history: int = 4, fa
     """Site days whose revenue is more than ``factor`` times off the median of that weekday's last ``weeks``."""
     same_weekday = f"""PARTITION BY country_key, site_key, dayofweek(date_key) ORDER BY unix_date(date_key)
         RANGE BETWEEN {7 * weeks:d} PRECEDING AND 1 PRECEDING"""
-    direction = f"CASE WHEN revenue > baseline * {factor:d} THEN 'high' WHEN revenue * {factor:d} < baseline THEN 'low' END"
+    direction = f"""CASE
+        WHEN revenue > baseline * {factor:d} THEN 'high'
+        WHEN revenue * {factor:d} < baseline THEN 'low'
+    END"""
     return (
         priced(lines.where(not_null(*SITE_KEY, "date_key")))
         .groupBy(*SITE_KEY, "date_key")

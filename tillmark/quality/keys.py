@@ -26,7 +26,7 @@ def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     A key conflicts when its rows differ in anything but their time of arrival.
     """
     versions = rows.groupBy(*(name for name in rows.columns if name != "loaded_at")).count()
-    keys = versions.groupBy(*key).agg(*named(rows="sum(count)", versions="count(*)")).withColumn("complete", not_null(*key))
+    keys = versions.groupBy(*key).agg(*named(rows="sum(count)", versions="count(*)", complete=not_null(*key)))
     return keys.agg(
         *named(
             row_count="sum(rows)",
@@ -96,7 +96,8 @@ def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the four tables that lines join to have complete and unique keys."""
     sources = Sources.in_folder(spark, data_dir)
     audits = [
-        audit_key(sources.read(table), key).select(F.lit(table).alias("source"), "*") for table, key in JOIN_KEYS.items()
+        audit_key(sources.read(table), key).select(F.lit(table).alias("source"), "*")
+        for table, key in JOIN_KEYS.items()
     ]
     return reduce(DataFrame.unionByName, audits)
 

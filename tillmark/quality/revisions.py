@@ -39,7 +39,7 @@ def changed_figures(then: DataFrame, now: DataFrame) -> DataFrame:
 
 
 def kpi_revisions(spark: SparkSession, data_dir: str, run_date: date = EARLIER_RUN, months: int = 3) -> DataFrame:
-    """The monthly KPIs of an earlier run that would come out differently today, to judge whether to backfill."""
+    """The monthly KPIs of an earlier run that would come out differently today, to decide whether to backfill."""
     sources, rules, in_run = Sources.in_folder(spark, data_dir), Rules(), Period.before(run_date, months).contains()
     then = monthly_kpis(sources.loaded_before(run_date), rules, in_run)
     return changed_figures(then, monthly_kpis(sources, rules, in_run))

@@ -11,7 +11,9 @@ def _key_audit(table: str, key: str, others: str) -> str:
         (SELECT count(*) FROM {table} WHERE NOT ({complete})) AS null_key_rows,
         count(*) AS distinct_keys, count(*) FILTER (copies > 1) AS repeated_keys,
         count(*) FILTER (versions > 1) AS conflicting_keys, coalesce(max(copies), 0) AS max_rows_per_key
-    FROM (SELECT count(*) AS copies, count(DISTINCT [{others}]) AS versions FROM {table} WHERE {complete} GROUP BY {key})
+    FROM (
+        SELECT count(*) AS copies, count(DISTINCT [{others}]) AS versions FROM {table} WHERE {complete} GROUP BY {key}
+    )
     """
 
 
@@ -32,7 +34,8 @@ WITH sides AS (
     WHERE {COMPLETE} GROUP BY ALL
 )
 SELECT {RECEIPT},
-    CASE WHEN header_count = 0 THEN 'no_header' WHEN line_count = 0 THEN 'no_lines' ELSE 'repeated_header' END AS problem,
+    CASE WHEN header_count = 0 THEN 'no_header' WHEN line_count = 0 THEN 'no_lines'
+        ELSE 'repeated_header' END AS problem,
     line_count, header_count, revenue
 FROM sides WHERE header_count <> 1 OR line_count = 0
 """
@@ -109,7 +112,8 @@ FROM shown GROUP BY ALL HAVING site_count >= 5 OR max_daily_receipts >= 5
 
 EURO_RATE_OUTLIERS = f"""
 WITH rated AS (
-    FROM {LINES} WHERE country_key IS NOT NULL AND site_key IS NOT NULL AND date_key IS NOT NULL AND euro_rate IS NOT NULL
+    FROM {LINES}
+    WHERE country_key IS NOT NULL AND site_key IS NOT NULL AND date_key IS NOT NULL AND euro_rate IS NOT NULL
 ),
 usual AS (
     SELECT country_key, site_key, sale_month, list_sort(list(euro_rate))[(count(*) + 1) // 2] AS usual_rate

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -39,3 +41,23 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
+
+
+@contextmanager
+def cancelled_by(stop: threading.Event, spark: SparkSession) -> Iterator[None]:
+    """Cancel the Spark jobs that a block starts once ``stop`` is set, which makes the block raise."""
+    context, tag, finished = spark.sparkContext, uuid.uuid4().hex, threading.Event()
+
+    def watch() -> None:
+        # An adaptive query is a series of jobs, so a single cancellation could fall between two of them.
+        while not finished.wait(0.5):
+            if stop.is_set():
+                context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    finally:
+        finished.set()
+        context.removeJobTag(tag)

@@ -23,7 +23,8 @@ def basket_quantiles(lines: DataFrame, percents: Sequence[int] = (25, 50, 75, 99
         receipt_totals(with_complete_key(lines))
         .groupBy("country_key", *named(sale_month=month_of(), carded="any_card"))
         .agg(*named(baskets="count(*)", quantiles=quantiles))
-        .selectExpr("* EXCEPT (quantiles)", *(f"quantiles[{index}] AS p{percent:d}" for index, percent in enumerate(percents)))
+        .selectExpr("*", *(f"quantiles[{index}] AS p{percent:d}" for index, percent in enumerate(percents)))
+        .drop("quantiles")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmark.functions.columns import all_of, any_of
+from tillmark.functions.columns import any_of
 from tillmark.session import session_setting
 from tillmark.workspace import cached, path_exists
 
@@ -108,8 +108,9 @@ class Table:
         """
         if not self.exists():
             self.create(changes.schema)
-            self.replace_partitions(combine(changes.limit(0), changes))
-            return
+            if self.read().isEmpty():
+                self.replace_partitions(combine(changes.limit(0), changes))
+                return
         with cached(changes):
             touched = self._partitions_of(changes)
             if touched:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
 from tillmark.functions.periods import AS_OF, Period, before
@@ -35,7 +34,8 @@ def closure_transfers(sources: Sources, closed_before: date, days: int = 90) ->
         .groupBy(*HOUSEHOLD_KEY, "store_key", *named(span=span_of("date_key")))
         .agg(*named(first_visit="min(date_key)", last_visit="max(date_key)"))
     )
-    closures = spans.groupBy(*STORE_KEY).agg(*named(last_date="max(last_visit)")).where(before(closed_before, "last_date"))
+    last_visits = spans.groupBy(*STORE_KEY).agg(*named(last_date="max(last_visit)"))
+    closures = last_visits.where(before(closed_before, "last_date"))
     base = (
         lookup(spans, closures, STORE_KEY)
         .where(f"last_visit > last_date - {days:d}")

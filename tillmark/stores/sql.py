@@ -7,7 +7,8 @@ STORE_LINES = f"(FROM {LINES} JOIN {SITE_STORES} USING (country_key, site_key) W
 STORE_LEAGUE_TABLE = f"""
 SELECT sale_month, country_key, banner, row_number() OVER (league ORDER BY amount DESC, store_key)::INT AS store_rank,
     store_key, amount::DOUBLE AS revenue, transactions, revenue / nullif(transactions, 0) AS average_basket,
-    carded::DOUBLE / nullif(revenue, 0) AS card_share, revenue / nullif(sum(amount) OVER league, 0)::DOUBLE AS banner_share
+    carded::DOUBLE / nullif(revenue, 0) AS card_share,
+    revenue / nullif(sum(amount) OVER league, 0)::DOUBLE AS banner_share
 FROM (
     SELECT sale_month, country_key, chain_type_desc AS banner, store_key, sum(eur) AS amount,
         sum(if(card_flag = '1', eur, 0)) AS carded, count(DISTINCT ({RECEIPT})) FILTER ({COMPLETE}) AS transactions

@@ -66,7 +66,7 @@ def against_last_year(sources: Sources) -> DataFrame:
     by_month = "PARTITION BY country_key, banner ORDER BY month"
     return (
         sales.where("banner IS NOT NULL")
-        .select("country_key", "banner", "sale_month", *named(month=month_index("sale_month"), revenue="coalesce(revenue, 0)"))
+        .withColumns({"month": month_index("sale_month"), "revenue": F.expr("coalesce(revenue, 0)")})
         .selectExpr(
             "*",
             f"max(revenue) OVER ({by_month} RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING) AS prior_revenue",
@@ -97,7 +97,11 @@ def comparable_store_growth(sources: Sources) -> DataFrame:
         .groupBy(*STORE_KEY, "sale_month")
         .agg(weighted_sum("revenue", "matches").alias("revenue"))
         .withColumn("month", month_index("sale_month"))
-        .selectExpr("*", f"count(*) {thirteen_months} = 13 AS comparable", f"first(revenue) {thirteen_months} AS year_ago")
+        .selectExpr(
+            "*",
+            f"count(*) {thirteen_months} = 13 AS comparable",
+            f"first(revenue) {thirteen_months} AS year_ago",
+        )
         .groupBy("country_key", "sale_month")
         .agg(
             *named(
@@ -109,7 +113,7 @@ def comparable_store_growth(sources: Sources) -> DataFrame:
         )
         .where("comparable_stores > 0")
         .withColumn("growth", ratio("revenue - prior_revenue", "prior_revenue"))
-        .select("country_key", "sale_month", "trading_stores", "comparable_stores", *doubles("revenue", "prior_revenue", "growth"))
+        .withColumns({"revenue": F.expr("double(revenue)"), "prior_revenue": F.expr("double(prior_revenue)")})
     )
 
 

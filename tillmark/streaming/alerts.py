@@ -21,7 +21,11 @@ def alert_table(spark: SparkSession, name: str) -> Table:
 
 
 def raise_alerts(
-    statements: DataFrame, table: Table, min_costly: int = 2, limits: CostLimits = DEFAULT_LIMITS, lateness: str = "1 day"
+    statements: DataFrame,
+    table: Table,
+    min_costly: int = 2,
+    limits: CostLimits = DEFAULT_LIMITS,
+    lateness: str = "1 day",
 ) -> DataStreamWriter:
     """Keep one row for each hour, starting at any quarter, that has at least ``min_costly`` costly statements.
 
@@ -40,11 +44,13 @@ def raise_alerts(
         .selectExpr(f"{_EPOCH} + unix_seconds(window.start) * INTERVAL 1 SECOND AS window_start", "* EXCEPT (window)")
         .withColumn("alert_year", F.year("window_start"))
     )
-    return alerts.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, ["window_start"]))
+    writer = alerts.writeStream.outputMode("update")
+    return writer.foreachBatch(lambda changed, _: table.upsert(changed, ["window_start"]))
 
 
 def stream_costly_query_alerts(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Stream the statement log and return every alert raised."""
     table = alert_table(spark, f"{database or scratch_database(spark)}.costly_query_alerts")
-    replay(Sources.in_folder(spark, data_dir), ["query_log"], lambda statements: raise_alerts(statements, table), "finished_at")
+    sources = Sources.in_folder(spark, data_dir)
+    replay(sources, ["query_log"], lambda statements: raise_alerts(statements, table), "finished_at")
     return table.read().drop("alert_year")

@@ -28,7 +28,9 @@ _ARRIVAL = [*RECEIPT_KEY, "loaded_at"]
 _DAY = ["date_key", "country_key"]
 
 
-def match_receipts(lines: DataFrame, headers: DataFrame, days: Snapshot, hours: int = TOLERANCE_HOURS) -> DataStreamWriter:
+def match_receipts(
+    lines: DataFrame, headers: DataFrame, days: Snapshot, hours: int = TOLERANCE_HOURS
+) -> DataStreamWriter:
     """Keep in ``days`` the matched and unmatched lines and revenue per day and country.
 
     A line is matched by a header loaded at most ``hours`` before or after it, and counts as unmatched
@@ -53,12 +55,14 @@ def stream_receipt_matching(spark: SparkSession, data_dir: str, database: str |
     days = Snapshot(spark, f"{database or scratch_database(spark)}.receipt_matching")
     feeds = ["receipt_lines", "receipt_headers"]
     replay(Sources.in_folder(spark, data_dir), feeds, lambda lines, headers: match_receipts(lines, headers, days))
-    return days.read().select(*_DAY, "matched_lines", "unmatched_lines", *doubles("matched_revenue", "unmatched_revenue"))
+    revenues = doubles("matched_revenue", "unmatched_revenue")
+    return days.read().select(*_DAY, "matched_lines", "unmatched_lines", *revenues)
 
 
 def _matched(carried: DataFrame, batch: DataFrame, hours: int) -> DataFrame:
     tolerance = f"INTERVAL {hours:d} HOURS"
-    nearby = f"PARTITION BY {', '.join(RECEIPT_KEY)} ORDER BY loaded_at RANGE BETWEEN {tolerance} PRECEDING AND {tolerance} FOLLOWING"
+    nearby = f"""PARTITION BY {", ".join(RECEIPT_KEY)} ORDER BY loaded_at
+        RANGE BETWEEN {tolerance} PRECEDING AND {tolerance} FOLLOWING"""
     return (
         carried.selectExpr("*", "true AS carried")
         .unionByName(batch.selectExpr("*", "false AS carried"))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillmark.functions.columns import any_of, named
-from tillmark.functions.periods import Period, month_of
+from tillmark.functions.periods import Period
 from tillmark.jobs.report_run import read_report
 from tillmark.jobs.reports import folder_settings
 from tillmark.operators.banner_sales import combine_receipts, receipt_measures
@@ -36,16 +37,13 @@ def maintain_report(lines: DataFrame, sources: Sources, rules: Rules, period: Pe
     presence_state = Snapshot(table.spark, f"{table.name}_presence")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.groupBy("country_key").agg(F.collect_set(month_of()).alias("months")).collect()
-        months = [month for country in touched for month in country.months] or [period.last]
-        headers = sources.headers.where(Period(min(months), max(months)).contains())
+        spans = batch.groupBy("country_key").agg(*named(first="min(date_key)", last="max(date_key)")).collect()
+        headers = sources.headers.where(_within({span.country_key: Period(span.first, span.last) for span in spans}))
         seen = household_presence(sources.replacing(receipt_lines=batch, receipt_headers=headers), rules, period)
         presence = presence_state.fold(batch_id, seen, _combine_presence)
         receipts = receipt_state.fold(batch_id, receipt_measures(batch.where(period.contains())), combine_receipts)
-        affected = any_of(
-            (F.col("country_key") == code) & Period(max(min(months), period.first), period.last).contains()
-            for code, months in touched
-        )
+
+        affected = _within({span.country_key: Period(max(span.first, period.first), period.last) for span in spans})
         sold = receipts.where(affected)
         if not sold.isEmpty():
             kpis = sales_kpis(sold, sources, rules, affected)
@@ -62,5 +60,10 @@ def stream_report_refresh(spark: SparkSession, data_dir: str, **settings: Any) -
     return read_report(table)
 
 
+def _within(periods: Mapping[str, Period]) -> Column:
+    """Whether a receipt lies in the period given for its country."""
+    return any_of((F.col("country_key") == code) & period.contains() for code, period in periods.items())
+
+
 def _combine_presence(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*HOUSEHOLD_KEY, "banner").agg(*named(month_bits="bit_or(month_bits)"))

@@ -22,7 +22,8 @@ def split_into_spells(days: DataFrame, lapse_days: int = LAPSE_DAYS) -> DataFram
     repeated one.
     """
     starts = f"filter(sequence(1, size(dates)), i -> i = 1 OR datediff(dates[i - 1], dates[i - 2]) > {lapse_days:d})"
-    spells = "transform(starts, (start, n) -> slice(dates, start, coalesce(get(starts, n + 1), size(dates) + 1) - start))"
+    next_start = "coalesce(get(starts, n + 1), size(dates) + 1)"
+    spells = f"transform(starts, (start, n) -> slice(dates, start, {next_start} - start))"
     return (
         days.groupBy(*HOUSEHOLD_KEY)
         .agg(*named(dates="sort_array(collect_set(date_key))"))
@@ -38,14 +39,17 @@ def split_into_spells(days: DataFrame, lapse_days: int = LAPSE_DAYS) -> DataFram
     )
 
 
-def track_spells(headers: DataFrame, sources: Sources, spells: Snapshot, lapse_days: int = LAPSE_DAYS) -> DataStreamWriter:
+def track_spells(
+    headers: DataFrame, sources: Sources, spells: Snapshot, lapse_days: int = LAPSE_DAYS
+) -> DataStreamWriter:
     """Rework the spells of the households in each batch. A late visit may extend a spell or join two."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         arrived = visits(sources.replacing(receipt_headers=batch)).select(*HOUSEHOLD_KEY, "date_key")
         touched = arrived.select(*HOUSEHOLD_KEY).distinct()
         stored = spells.previous(batch_id, like=split_into_spells(arrived))
-        known = stored.join(touched, HOUSEHOLD_KEY, "left_semi").selectExpr(*HOUSEHOLD_KEY, "explode(dates) AS date_key")
+        affected = stored.join(touched, HOUSEHOLD_KEY, "left_semi")
+        known = affected.selectExpr(*HOUSEHOLD_KEY, "explode(dates) AS date_key")
         reworked = split_into_spells(known.unionByName(arrived), lapse_days)
         spells.store(batch_id, stored.join(touched, HOUSEHOLD_KEY, "left_anti").unionByName(reworked))
 

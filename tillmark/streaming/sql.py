@@ -8,7 +8,8 @@ CURRENT_REPORT = report_sql("2025-01-01", "2025-03-01")
 
 DAILY_SITE_SALES = f"""
 SELECT date_key, country_key, site_key, count(*) AS line_count, sum(eur)::DOUBLE AS revenue,
-    sum(if(card_flag = '1', eur, 0))::DOUBLE AS card_revenue, sum(if(promo_flag = '1', eur, 0))::DOUBLE AS promo_revenue,
+    sum(if(card_flag = '1', eur, 0))::DOUBLE AS card_revenue,
+    sum(if(promo_flag = '1', eur, 0))::DOUBLE AS promo_revenue,
     max(loaded_at) AS last_loaded_at
 FROM {LINES} WHERE date_key IS NOT NULL AND country_key IS NOT NULL AND site_key IS NOT NULL GROUP BY ALL
 """
@@ -18,7 +19,7 @@ HEADER_VERSIONS = f"SELECT DISTINCT * EXCLUDE (loaded_at) FROM receipt_headers W
 RECEIPT_MATCHING = f"""
 WITH judged AS (
     SELECT date_key, country_key, eur, coalesce(
-        len(list_filter(header_times, lambda moment: abs(epoch_us(moment) - epoch_us(loaded_at)) <= 168 * 3600000000)) > 0,
+        list_min([abs(epoch_us(moment) - epoch_us(loaded_at)) FOR moment IN header_times]) <= 168 * 3600000000,
         false) AS found
     FROM {LINES}
         LEFT JOIN (SELECT {RECEIPT}, list(DISTINCT loaded_at) AS header_times FROM receipt_headers GROUP BY ALL)
@@ -36,7 +37,9 @@ WITH gaps AS (
     FROM (SELECT DISTINCT country_key, household, date_key FROM {VISITS})
 )
 SELECT country_key, household, min(date_key) AS spell_start, max(date_key) AS spell_end, count(*) AS visit_days
-FROM (SELECT *, count(*) FILTER (gap > 90) OVER (PARTITION BY country_key, household ORDER BY date_key) AS spell FROM gaps)
+FROM (
+    SELECT *, count(*) FILTER (gap > 90) OVER (PARTITION BY country_key, household ORDER BY date_key) AS spell FROM gaps
+)
 GROUP BY country_key, household, spell
 """
 

@@ -17,7 +17,7 @@ def arrival_batches(rows: DataFrame, merge_from: date = MERGE_FROM) -> tuple[Dat
     recent = rows.where(f"loaded_at >= {timestamp_literal(merge_from)}")
     months = sorted(row[0] for row in recent.select(month_of("loaded_at")).distinct().collect())
     batches = [
-        recent.where(f"loaded_at >= {timestamp_literal(month)} AND loaded_at < {timestamp_literal(month_start(month, 1))}")
-        for month in months
+        recent.where(f"loaded_at >= {timestamp_literal(start)} AND loaded_at < {timestamp_literal(end)}")
+        for start, end in ((month, month_start(month, 1)) for month in months)
     ]
     return rows.where(f"loaded_at < {timestamp_literal(merge_from)}"), batches

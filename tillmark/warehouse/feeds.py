@@ -45,7 +45,8 @@ def load_feeds(sources: Sources, database: str) -> DataFrame:
         quarantine = Table(sources.spark, f"{database}.{feed}_quarantine")
         load_feed(sources.read(feed), feed, table, quarantine)
         for rows in (table.read().withColumn("outcome", F.lit(LOADED)), quarantine.read()):
-            stored.append(rows.select(*named(source=F.lit(feed), outcome="outcome", sale_month=month_of()), "country_key"))
+            labelled = rows.withColumns({"source": F.lit(feed), "sale_month": month_of()})
+            stored.append(labelled.select("source", "outcome", "sale_month", "country_key"))
     everything = reduce(DataFrame.unionByName, stored)
     return everything.groupBy(*everything.columns).agg(*named(row_count="count(*)"))
 
