@@ -10,9 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A sum has Spark's widest decimal type, and arithmetic on that type gives up decimal places.
-# These two leave enough headroom to keep all eight, also when multiplied with each other.
-AMOUNT = "DECIMAL(26, 8)"
-WEIGHT = "DECIMAL(11, 0)"
+# This one leaves the headroom to keep all eight through a subtraction or a percentage.
+AMOUNT = "DECIMAL(33, 8)"
 
 
 def exact_sum(amount: str) -> Column:
@@ -46,4 +45,5 @@ def doubles(*names: str) -> list[Column]:
 
 
 def _product(amount: str, copies: str) -> str:
-    return f"CAST({amount} AS {AMOUNT}) * CAST({copies} AS {WEIGHT})"
+    """Most rows stand for themselves. For the rest, both factors are narrowed so that the product is exact."""
+    return f"IF({copies} = 1, {amount}, CAST({amount} AS DECIMAL(26, 8)) * CAST({copies} AS DECIMAL(11, 0)))"

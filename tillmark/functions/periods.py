@@ -33,10 +33,10 @@ class Period:
     last: date
 
     def __post_init__(self) -> None:
-        if self.first > self.last:
-            raise ValueError(f"The period starts on {self.first}, after its end on {self.last}")
         object.__setattr__(self, "first", month_start(self.first))
         object.__setattr__(self, "last", month_start(self.last))
+        if self.first > self.last:
+            raise ValueError(f"The period starts in {self.first:%Y-%m}, after its end in {self.last:%Y-%m}")
 
     @classmethod
     def before(cls, day: date, months: int = WINDOW_MONTHS) -> Period:

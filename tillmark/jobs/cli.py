@@ -32,7 +32,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("tillmark").setLevel(options.pop("log_level"))
     try:
         settings = load_settings(options.pop("settings"), **options)
-        run = ReportRun(spark or build_session(), settings)
+        run = ReportRun(spark or build_session(settings=settings.spark_settings), settings)
     except (OSError, ValueError) as error:
         logger.error("Nothing was published: %s", error)
         return REJECTED

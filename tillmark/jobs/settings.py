@@ -43,6 +43,7 @@ class Settings:
         max_attempts, retry_seconds: How often a failing slice is tried, and the first pause, which doubles.
         timeout_seconds: The run stops itself after this long.
         stale_staging_hours: Age at which another run's staging table counts as left behind.
+        spark_settings: Session settings that the command line adds to, or changes from, the recommended ones.
     """
 
     source_dir: str | None = None
@@ -63,6 +64,7 @@ class Settings:
     retry_seconds: float = 1.0
     timeout_seconds: float | None = None
     stale_staging_hours: float = 24.0
+    spark_settings: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if "." not in self.destination:
@@ -113,6 +115,7 @@ _FROM_TEXT: Mapping[str, Callable[[str], Any]] = {
     "retry_seconds": float,
     "timeout_seconds": float,
     "stale_staging_hours": float,
+    "spark_settings": json.loads,
 }
 
 

@@ -37,7 +37,10 @@ def check_length(period: Period) -> None:
 def resolve_period(start: str | None, end: str | None, last_n_months: int | None, run_date: date) -> Period:
     """The months of one run: an explicit range if both ends are given, else the last complete ones."""
     if start and end:
-        period = Period(_parse_date(start), _parse_date(end))
+        first_day, last_day = _parse_date(start), _parse_date(end)
+        if first_day > last_day:
+            raise ValueError(f"The range starts on {start}, after its end on {end}")
+        period = Period(first_day, last_day)
     else:
         period = Period.before(run_date, last_n_months or 1)
     check_length(period)

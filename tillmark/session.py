@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Skips the sorts of a join once every partition of its smaller side is known to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One report run generates more classes than the default cache holds, so each run would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,7 +28,8 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(app_name: str = "tillmark", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -74,13 +74,16 @@ def _matched(carried: DataFrame, batch: DataFrame, hours: int) -> DataFrame:
 
 def _daily_changes(matched: DataFrame) -> DataFrame:
     """Carried lines are already counted as unmatched, so a match takes them out of that count."""
-    unmatched = "(int(NOT matched) - int(carried))"
+
+    def unmatched(measure: str) -> str:
+        return f"IF(matched, 0, {measure}) - IF(carried, {measure}, 0)"
+
     return matched.where("lines > 0").selectExpr(
         *_DAY,
         "IF(matched, lines, 0) AS matched_lines",
-        f"{unmatched} * lines AS unmatched_lines",
+        f"{unmatched('lines')} AS unmatched_lines",
         "IF(matched, revenue, 0) AS matched_revenue",
-        f"{unmatched} * revenue AS unmatched_revenue",
+        f"{unmatched('revenue')} AS unmatched_revenue",
     )
 
 
