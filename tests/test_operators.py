@@ -4,6 +4,7 @@ import random
 import re
 from bisect import bisect_left
 from collections import Counter
+from contextlib import ExitStack
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -18,6 +19,7 @@ from tillmark.monitoring.metrics import metric_summary_recent
 from tillmark.operators.households import purchases
 from tillmark.operators.joins import fits_broadcast, lookup, salted_join
 from tillmark.operators.ranking import with_positions_spread
+from tillmark.plans.enrichment import enrich_sales
 from tillmark.quality.keys import unpaired_receipts
 from tillmark.session import session_setting
 from tillmark.warehouse.buckets import bucket_receipts
@@ -110,6 +112,24 @@ def test_lines_are_shuffled_once_and_only_as_receipt_totals(spark, sample_dir):
     assert sum("isEmpty#" in columns or "revenue#" in columns for columns in shuffled) == 1
 
 
+def test_the_line_level_join_splits_an_outsized_receipt(spark, tangled_dir):
+    sources = Sources.in_folder(spark, tangled_dir)
+    in_several_files = sources.replacing(receipt_lines=materialize(sources.lines.repartition(8)))
+    scaled_down = {
+        THRESHOLD: "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    enriched = enrich_sales(in_several_files, Rules())
+    with ExitStack() as stack:
+        for key, value in scaled_down.items():
+            stack.enter_context(session_setting(spark, key, value))
+        enriched.collect()
+    assert "skew=true" in plan_of(enriched)
+
+
 def test_bucketed_lines_give_the_same_report_without_being_shuffled(spark, tangled_dir, database):
     plain, period = Sources.in_folder(spark, tangled_dir), Period.before(date(2025, 4, 1), 3)
     bucketed = bucket_receipts(plain, database)

@@ -148,6 +148,13 @@ def test_a_signal_stops_the_run_and_a_restart_completes_it(spark, settings, data
     assert len(published_slices(ReportRun(spark, settings))) == 4
 
 
+def test_the_command_line_finds_its_table_again_after_the_catalog_is_gone(spark, settings):
+    assert main([*arguments_for(settings), "--countries", "ITA", "--last-n-months", "1"], spark) == 0
+    spark.sql(f"DROP TABLE {settings.destination}")
+    assert main([*arguments_for(settings), "--countries", "ESP", "--last-n-months", "1"], spark) == 0
+    assert published_slices(ReportRun(spark, settings)) == {(MARCH, "IT"), (MARCH, "SP")}
+
+
 def test_a_stop_request_cancels_a_long_computation(spark, settings, database):
     class Endless(ReportRun):
         def compute(self, slices):
@@ -209,7 +216,7 @@ def test_later_layers_of_settings_win(tmp_path, name, text):
         "TILLMARK_SETTINGS": str(tmp_path / name),
         "TILLMARK_LAST_N_MONTHS": "9",
         "TILLMARK_COUNTRIES": "POL, ITA",
-        "TILLMARK_COUNTRY_RULES": '{"POL": {"excluded_chains": ["Cash"]}}',
+        "TILLMARK_COUNTRY_RULES": '{"POL": {"excluded_chains": ["Cash"]}, "FRA": null}',
         "TILLMARK_RUN_DATE": "2020-01-01",
     }
     settings = load_settings(environment=environment, run_date="2025-01-15")

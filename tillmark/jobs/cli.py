@@ -12,7 +12,7 @@ import signal
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
 
@@ -32,7 +32,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("tillmark").setLevel(options.pop("log_level"))
     try:
         settings = load_settings(options.pop("settings"), **options)
-        run = ReportRun(spark or build_session(settings=settings.spark_settings), settings)
+        spark = spark or build_session(settings=settings.spark_settings)
+        run = ReportRun(spark, _with_lasting_destination(settings, spark))
     except (OSError, ValueError) as error:
         logger.error("Nothing was published: %s", error)
         return REJECTED
@@ -56,6 +57,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _with_lasting_destination(settings: Settings, spark: SparkSession) -> Settings:
+    """Without a metastore the catalog ends with the process, and the next run can find the table by path only."""
+    in_session_catalog = settings.destination.count(".") == 1
+    forgetful = in_session_catalog and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if settings.destination_path or not forgetful:
+        return settings
+    return replace(settings, destination_path=f"{spark.conf.get('spark.sql.warehouse.dir')}/{settings.destination}")
+
+
 @contextmanager
 def _stoppable(run: ReportRun) -> Iterator[None]:
     """Turn SIGTERM, SIGINT and the run's timeout into a stop request."""

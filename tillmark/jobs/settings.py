@@ -32,7 +32,7 @@ class Settings:
         source_tables: Location of single input tables by name; takes precedence over ``source_dir``.
         source_format: A file format, or 'table' when the locations are catalog names.
         destination: The report table, as ``database.table``.
-        destination_path: Where its files live. Needed when the catalog does not outlive the run.
+        destination_path: Where its files live, if not in Spark's warehouse folder.
         countries: Source codes of the countries to report.
         country_rules: ``CountryProfile`` fields by country code. They amend a built-in profile or
             register a new country.
@@ -81,8 +81,8 @@ class Settings:
     def rules(self) -> Rules:
         registered = {profile.code: profile for profile in BUILT_IN_PROFILES}
         for code, changes in self.country_rules.items():
-            _reject_unknown(changes, CountryProfile, f"rules for {code}")
-            registered[code] = replace(registered.get(code, CountryProfile(code)), **changes)
+            _reject_unknown(changes or {}, CountryProfile, f"rules for {code}")
+            registered[code] = replace(registered.get(code, CountryProfile(code)), **(changes or {}))
         return Rules(select_profiles(self.countries, registered.values()))
 
     def sources(self, spark: SparkSession) -> Sources:

@@ -61,14 +61,16 @@ def stream_receipt_matching(spark: SparkSession, data_dir: str, database: str |
 
 def _matched(carried: DataFrame, batch: DataFrame, hours: int) -> DataFrame:
     tolerance = f"INTERVAL {hours:d} HOURS"
-    nearby = f"""PARTITION BY {", ".join(RECEIPT_KEY)} ORDER BY loaded_at
-        RANGE BETWEEN {tolerance} PRECEDING AND {tolerance} FOLLOWING"""
+    last_header = f"""max(IF(has_header, loaded_at, NULL)) OVER (
+        PARTITION BY {", ".join(RECEIPT_KEY)} ORDER BY loaded_at
+        RANGE BETWEEN UNBOUNDED PRECEDING AND {tolerance} FOLLOWING
+    )"""
     return (
         carried.selectExpr("*", "true AS carried")
         .unionByName(batch.selectExpr("*", "false AS carried"))
         .groupBy(*_ARRIVAL, "carried")
         .agg(*named(has_header="bool_or(has_header)", lines="sum(lines)", revenue=exact_sum("revenue")))
-        .selectExpr("*", f"bool_or(has_header) OVER ({nearby}) AS matched")
+        .selectExpr("*", f"coalesce({last_header} >= loaded_at - {tolerance}, false) AS matched")
     )
 
 
