@@ -10,9 +10,12 @@ from tillmark.functions.columns import named
 from tillmark.monitoring.statements import DEFAULT_LIMITS, CostLimits, cost_counts, with_cost_flags
 from tillmark.sources.readers import Sources
 from tillmark.sources.tables import Table
-from tillmark.streaming.feeds import replay
+from tillmark.streaming.feeds import replay, state_partitions
 from tillmark.workspace import scratch_database
 
+# The state is a hundred windows per day of allowed lateness, however many statements there are.
+STATE_PARTITIONS = 2
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 
@@ -52,5 +55,6 @@ def stream_costly_query_alerts(spark: SparkSession, data_dir: str, database: str
     """Stream the statement log and return every alert raised."""
     table = alert_table(spark, f"{database or scratch_database(spark)}.costly_query_alerts")
     sources = Sources.in_folder(spark, data_dir)
-    replay(sources, ["query_log"], lambda statements: raise_alerts(statements, table), "finished_at")
+    with state_partitions(spark, STATE_PARTITIONS):
+        replay(sources, ["query_log"], lambda statements: raise_alerts(statements, table), "finished_at")
     return table.read().drop("alert_year")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 from itertools import pairwise
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillmark.functions.periods import timestamp_literal
+from tillmark.session import session_setting
 from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import SCHEMAS
 from tillmark.workspace import ScratchFolder
@@ -22,6 +24,15 @@ def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
 
 
+def state_partitions(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Give the streaming aggregations that first start in a block this many state stores.
+
+    By default they get one per shuffle partition, and every batch writes files for each. A cluster sized
+    for the receipts has thousands, far more than a state bounded by sites and days needs.
+    """
+    return session_setting(spark, "spark.sql.shuffle.partitions", str(partitions))
+
+
 def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
     """Resume a job from its checkpoint, process all that has arrived since, and stop it."""
     query = job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -11,10 +11,11 @@ from tillmark.operators.receipts import priced
 from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import SITE_KEY
 from tillmark.sources.tables import Table
-from tillmark.streaming.feeds import replay
+from tillmark.streaming.feeds import replay, state_partitions
 from tillmark.workspace import scratch_database
 
 SITE_DAY = ["date_key", *SITE_KEY]
+STATE_PARTITIONS = 8
 
 
 def site_sales_table(spark: SparkSession, name: str) -> Table:
@@ -47,5 +48,6 @@ def maintain_site_sales(lines: DataFrame, table: Table) -> DataStreamWriter:
 def stream_daily_site_sales(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Stream all lines into daily totals per site, late ones included."""
     table = site_sales_table(spark, f"{database or scratch_database(spark)}.daily_site_sales")
-    replay(Sources.in_folder(spark, data_dir), ["receipt_lines"], lambda lines: maintain_site_sales(lines, table))
+    with state_partitions(spark, STATE_PARTITIONS):
+        replay(Sources.in_folder(spark, data_dir), ["receipt_lines"], lambda lines: maintain_site_sales(lines, table))
     return table.read().drop("sale_year")
