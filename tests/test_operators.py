@@ -13,7 +13,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, line, plan_of
 from tillmark import Period, Rules, Sources, loyalty_report
 from tillmark.monitoring.metrics import metric_summary_recent
 from tillmark.operators.households import purchases
@@ -105,6 +105,16 @@ def test_the_report_reads_only_what_it_needs_and_stays_in_the_jvm(spark, sample_
     assert not re.search(r"Python|Pandas|Cartesian|NestedLoop|count\(distinct", plan)
 
 
+def test_partitioned_sources_are_pruned(spark, folder_of, tmp_path):
+    sources = Sources.in_folder(spark, folder_of(receipt_lines=[line("2019-01-05"), line("2025-03-05")]))
+    sources.lines.write.partitionBy("date_key", "country_key").parquet(str(tmp_path / "lines"))
+    partitioned = sources.replacing(receipt_lines=str(tmp_path / "lines"))
+    partitioned.check("receipt_lines")
+    plan = plan_of(loyalty_report(partitioned, Rules(), Period.before(date(2025, 4, 1), 1)))
+    filters = re.findall(r"PartitionFilters: (.*)", plan)
+    assert len(filters) == 2 and all("< 2025-04-01" in text and "ITA" in text for text in filters)
+
+
 def test_lines_are_shuffled_once_and_only_as_receipt_totals(spark, sample_dir):
     plan = plan_of(purchases(Sources.in_folder(spark, sample_dir)).select("household", "revenue"))
     shuffled = re.findall(r"\) Exchange\nInput [^\n]*", plan)

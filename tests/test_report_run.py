@@ -17,6 +17,7 @@ from tillmark.jobs.reports import IncompleteReportError, publish_report
 from tillmark.jobs.summary import Status
 from tillmark.plans.report import REPORT_SCHEMA
 from tillmark.plans.slices import Slice
+from tillmark.sources.tables import WriteMode
 from tillmark.workspace import shared_folder
 
 FEBRUARY, MARCH = date(2025, 2, 1), date(2025, 3, 1)
@@ -114,7 +115,7 @@ def test_a_country_that_cannot_be_computed_does_not_hold_up_the_other(spark, set
     assert tables_in(spark, database) == ["report"]
 
 
-def test_a_passing_fault_is_retried(spark, settings):
+def test_a_passing_fault_is_retried_and_the_run_is_logged(spark, settings, database):
     faults = [OSError("throttled")] * 2
 
     class Flaky(ReportRun):
@@ -123,9 +124,10 @@ def test_a_passing_fault_is_retried(spark, settings):
                 raise faults.pop()
             super().publish(slices, staged)
 
-    summary = Flaky(spark, replace(settings, countries=["ESP"], last_n_months=1)).run()
+    log = f"{database}.runs"
+    summary = Flaky(spark, replace(settings, countries=["ESP"], last_n_months=1, run_id="r1", run_log=log)).run()
     assert (summary.status, summary.retries) == (Status.SUCCESS, 2)
-    assert_rows(summary.to_frame(spark), [(MARCH, "ESP", "success", 2, True, "success")])
+    assert_rows(spark.table(log), [("r1", MARCH, "ESP", "success", 2, 2, None, True, "success")])
 
 
 def test_a_signal_stops_the_run_and_a_restart_completes_it(spark, settings, database, monkeypatch, capsys):
@@ -171,7 +173,7 @@ def test_stale_staging_tables_leave_the_catalog_but_their_files_stay(spark, sett
     in_use = "temp_data_ita_202001_job_live_29990201060000000000"
     not_ours = "temp_data_ita_202001_job_else_20200201060000000000"
     for name in (stale, in_use):
-        Table(spark, f"{database}.{name}", location=str(tmp_path / name)).save(spark.range(1))
+        Table(spark, f"{database}.{name}", location=str(tmp_path / name)).save(spark.range(1), WriteMode.REFUSE)
     Table(spark, f"{database}.{not_ours}").save(spark.range(1))
 
     assert ReportRun(spark, replace(settings, countries=[])).run().stale_tables_dropped == 1

@@ -41,7 +41,8 @@ def files_of(table, month):
     return {path for path in table.read().inputFiles() if f"month={month}" in path}
 
 
-def test_write_modes(table, rows):
+def test_write_modes(spark, database, rows):
+    table = Table(spark, f"{database}.amounts", partition_by=["month"])
     table.save(rows((JANUARY, "old", 1)))
     table.save(rows((FEBRUARY, "a", 2)))
     table.save(rows((FEBRUARY, "b", 3)), WriteMode.APPEND)
@@ -51,8 +52,15 @@ def test_write_modes(table, rows):
     assert_rows(contents(table), [(FEBRUARY, "a", 2), (FEBRUARY, "b", 3), (MARCH, "c", 4)])
 
 
+def test_a_folder_given_as_a_location_is_never_emptied(spark, database, tmp_path, rows):
+    (tmp_path / "notes.txt").write_text("not part of the table")
+    with pytest.raises(ValueError, match="would empty"):
+        Table(spark, f"{database}.amounts", location=str(tmp_path)).save(rows((JANUARY, "a", 1)))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_replacing_and_upserting_touch_only_their_partitions(spark, table, rows):
-    table.save(rows((JANUARY, "a", 1), (FEBRUARY, "a", 2), (None, None, 3), (None, "b", 4)))
+    table.save(rows((JANUARY, "a", 1), (FEBRUARY, "a", 2), (None, None, 3), (None, "b", 4)), WriteMode.REFUSE)
     january = files_of(table, JANUARY)
     table.replace_partitions(rows((FEBRUARY, "z", 9)))
     table.replace_partitions(rows())
@@ -65,7 +73,8 @@ def test_replacing_and_upserting_touch_only_their_partitions(spark, table, rows)
 
 
 def test_delete_keeps_unknown_rows_and_drops_emptied_partitions(spark, table, rows):
-    table.save(rows((JANUARY, "a", 1), (FEBRUARY, "b", 9), (FEBRUARY, "c", None), (MARCH, "d", 9), (None, "e", 9)))
+    stored = rows((JANUARY, "a", 1), (FEBRUARY, "b", 9), (FEBRUARY, "c", None), (MARCH, "d", 9), (None, "e", 9))
+    table.save(stored, WriteMode.REFUSE)
     january, march = files_of(table, JANUARY), files_of(table, MARCH)
 
     assert table.delete(F.col("amount") > 5) == 3

@@ -28,7 +28,7 @@ from tillmark.plans.report import REPORT_SCHEMA, loyalty_report
 from tillmark.plans.slices import Slice
 from tillmark.session import cancelled_by
 from tillmark.sources.readers import Sources
-from tillmark.sources.tables import Table
+from tillmark.sources.tables import Table, WriteMode
 
 logger = logging.getLogger(__name__)
 
@@ -70,6 +70,8 @@ class ReportRun:
             with self._timed("recount"):
                 self._recount()
         logger.info("Run summary: %s", self.summary.to_json())
+        if self.settings.run_log:
+            Table(self.spark, self.settings.run_log).save(self.summary.to_frame(self.spark), WriteMode.APPEND)
         return self.summary
 
     def compute(self, slices: Sequence[Slice]) -> DataFrame:

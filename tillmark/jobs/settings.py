@@ -39,6 +39,7 @@ class Settings:
         start_month, end_month: An explicit range as yyyy-MM-dd, used only when both are given.
         last_n_months: Otherwise, how many complete months before ``run_date`` to restate.
         run_date: Today (UTC) unless given.
+        run_log: A table to which each run appends the outcome and row counts of its slices.
         months_per_commit: Months published by one write. A stop request is honoured between writes.
         max_attempts, retry_seconds: How often a failing slice is tried, and the first pause, which doubles.
         timeout_seconds: The run stops itself after this long.
@@ -59,6 +60,7 @@ class Settings:
     last_n_months: int = 3
     run_date: date | None = None
     run_id: str | None = None
+    run_log: str | None = None
     months_per_commit: int = 12
     max_attempts: int = 5
     retry_seconds: float = 1.0

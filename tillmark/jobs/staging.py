@@ -55,11 +55,8 @@ class Staging:
         listed = self._spark.sql("SHOW TABLES IN IDENTIFIER(:name) LIKE 'temp_data_*_job_*'", {"name": self._database})
         if listed.isEmpty():
             return []
-        inventory = listed.selectExpr(
-            "tableName AS table_id",
-            "to_timestamp_ntz(nullif(regexp_extract(tableName, '_(2[0-9]{13})[0-9]{6}$'), ''), 'yyyyMMddHHmmss')"
-            " AS creation_time",
-        )
+        created = "try_to_timestamp(regexp_extract(tableName, '_([0-9]{14})[0-9]{6}$'), 'yyyyMMddHHmmss')"
+        inventory = listed.selectExpr("tableName AS table_id", f"CAST({created} AS TIMESTAMP_NTZ) AS creation_time")
         stale = [
             row.table_id
             for row in orphaned_tables(inventory, _now(), max_age_hours=max_age_hours).collect()

@@ -9,7 +9,6 @@ from enum import StrEnum
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillmark.functions.periods import Period
 from tillmark.plans.slices import Slice
@@ -24,6 +23,20 @@ class Status(StrEnum):
 
 EXIT_CODES = {Status.SUCCESS: 0, Status.PARTIAL_SUCCESS: 1, Status.UNFINISHED: 130}
 
+_RUN_LOG_SCHEMA = pa.schema(
+    {
+        "run_id": pa.string(),
+        "report_month": pa.date32(),
+        "country_key": pa.string(),
+        "status": pa.string(),
+        "staged_rows": pa.int64(),
+        "published_rows": pa.int64(),
+        "error": pa.string(),
+        "month_ok": pa.bool_(),
+        "run_status": pa.string(),
+    }
+)
+
 
 @dataclass
 class SliceResult:
@@ -89,16 +102,19 @@ class RunSummary:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per slice, to keep as a run log."""
-        failed_months = self.failed_months
-        columns = {
-            "report_month": [key.month for key in self.slices],
-            "country_key": [key.country for key in self.slices],
-            "status": [result.status.value for result in self.slices.values()],
-            "published_rows": [result.published_rows for result in self.slices.values()],
-            "month_ok": [key.month not in failed_months for key in self.slices],
-        }
-        schema = "report_month date, country_key string, status string, published_rows long, month_ok boolean"
-        return spark.createDataFrame(pa.table(columns), schema).withColumn("run_status", F.lit(self.status.value))
+        failed_months, run_status = self.failed_months, self.status
+        records = [
+            {
+                "run_id": self.run_id,
+                "report_month": key.month,
+                "country_key": key.country,
+                **asdict(result),
+                "month_ok": key.month not in failed_months,
+                "run_status": run_status,
+            }
+            for key, result in self.slices.items()
+        ]
+        return spark.createDataFrame(pa.Table.from_pylist(records, _RUN_LOG_SCHEMA))
 
     def _months_with(self, status: Status) -> list[date]:
         return sorted({key.month for key, result in self.slices.items() if result.status is status})

@@ -1,7 +1,9 @@
 """Catalog tables that jobs create, fill, restate, merge into and delete from.
 
-Changes rewrite only the partitions that they touch. With plain files a write is atomic for no more
-than one partition, so every operation except ``append`` can be repeated with the same result.
+Changes rewrite only the partitions that they touch, and every operation except ``append`` can be
+repeated with the same result. New partitions are swapped in after all tasks have succeeded, so a lost
+executor does no harm. With plain files the swap itself is not atomic: if the application dies during it,
+the partitions of that write must be rebuilt from their source.
 """
 
 from __future__ import annotations
@@ -77,6 +79,8 @@ class Table:
 
     def save(self, rows: DataFrame, mode: WriteMode = WriteMode.REPLACE) -> None:
         """Store a result as the table, creating it from the result if absent."""
+        if self.location and mode is WriteMode.REPLACE:
+            raise ValueError(f"Replacing {self.name} would empty {self.location}, whatever else that folder holds")
         self._create_database()
         writer = self._arranged(rows).write.format(self.file_format).mode(mode.value)
         if self.location:

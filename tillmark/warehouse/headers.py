@@ -30,7 +30,10 @@ def current_headers(headers: DataFrame) -> DataFrame:
 
 
 def upsert_headers(table: Table, batch: DataFrame) -> None:
-    """Insert a batch's new receipts and update the known ones. Repeating a batch changes nothing."""
+    """Insert a batch's new receipts and update the known ones. Repeating a batch changes nothing.
+
+    Headers with an incomplete key are skipped; the caller decides where to keep them.
+    """
     changes = with_complete_key(batch).withColumn("sale_month", month_of())
     table.merge(changes, lambda stored, arrived: current_headers(stored.unionByName(arrived)))
 
