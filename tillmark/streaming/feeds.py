@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
+from datetime import date, datetime
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -47,26 +47,25 @@ def replay(
     tables: Sequence[str],
     job: Callable[..., DataStreamWriter],
     time_column: str = "loaded_at",
-    deliveries: int = DELIVERIES,
+    cuts: Sequence[date] = (),
 ) -> None:
     """Feed stored tables to ``job``, one stream each, in the order in which their rows arrived.
 
-    History is cut into ``deliveries`` equal spans of time. The job is stopped after each delivery and
-    resumed from its checkpoint for the next, as a scheduled incremental job is.
+    History is divided into deliveries at the ascending ``cuts``, or else into equal spans of time. The job
+    is stopped after each delivery and resumed from its checkpoint for the next, as a scheduled one is.
     """
     folder = ScratchFolder(sources.spark)
     stored = {table: sources.read(table) for table in tables}
-    for span in _time_spans(list(stored.values()), time_column, deliveries):
+    moments = [timestamp_literal(cut) for cut in cuts or _even_cuts(stored.values(), time_column)]
+    starts = ["true", *(f"{time_column} >= {moment}" for moment in moments)]
+    ends = [*(f"{time_column} < {moment}" for moment in moments), "true"]
+    for start, end in zip(starts, ends, strict=True):
         for table, rows in stored.items():
-            rows.where(span).write.parquet(folder / table, mode="append")
+            rows.where(f"{start} AND {end}").write.parquet(folder / table, mode="append")
         catch_up(job(*(read_feed(sources.spark, folder / table, table) for table in tables)), folder / "checkpoint")
 
 
-def _time_spans(tables: Sequence[DataFrame], column: str, spans: int) -> list[str]:
+def _even_cuts(tables: Iterable[DataFrame], column: str) -> list[datetime]:
     times = reduce(DataFrame.union, (rows.select(column) for rows in tables))
     first, last = times.selectExpr(f"min({column})", f"max({column})").first()
-    if first is None or spans == 1:
-        return ["true"]
-    cuts = [timestamp_literal(first + (last - first) * step / spans) for step in range(1, spans)]
-    middle = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
-    return [f"{column} < {cuts[0]}", *middle, f"{column} >= {cuts[-1]}"]
+    return [first + (last - first) * step / DELIVERIES for step in range(1, DELIVERIES)] if first else []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,10 +54,12 @@ def maintain_report(lines: DataFrame, sources: Sources, rules: Rules, period: Pe
 
 
 def stream_report_refresh(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
-    """Stream all lines into the last three months of the report. Keyword arguments are ``Settings``."""
+    """Stream all lines into the report, one delivery per reported month. Keyword arguments are ``Settings``."""
     run = folder_settings(spark, data_dir, **settings)
-    sources, rules, table = run.sources(spark), run.rules(), run.report_table(spark)
-    replay(sources, ["receipt_lines"], lambda lines: maintain_report(lines, sources, rules, run.period(), table))
+    sources, rules, period, table = run.sources(spark), run.rules(), run.period(), run.report_table(spark)
+    sources.check(*rules.tables)
+    job = partial(maintain_report, sources=sources, rules=rules, period=period, table=table)
+    replay(sources, ["receipt_lines"], job, cuts=period.months[1:])
     return read_report(table)
 
 
