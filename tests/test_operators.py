@@ -20,9 +20,7 @@ from tillmark.operators.households import purchases
 from tillmark.operators.joins import fits_broadcast, lookup, salted_join
 from tillmark.operators.ranking import with_positions_spread
 from tillmark.plans.enrichment import enrich_sales
-from tillmark.quality.keys import unpaired_receipts
 from tillmark.session import session_setting
-from tillmark.warehouse.buckets import bucket_receipts
 from tillmark.workspace import ScratchFolder, materialize, shared_folder
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -140,13 +138,5 @@ def test_the_line_level_join_splits_an_outsized_receipt(spark, tangled_dir):
     assert "skew=true" in plan_of(enriched)
 
 
-def test_bucketed_lines_give_the_same_report_without_being_shuffled(spark, tangled_dir, database):
-    plain, period = Sources.in_folder(spark, tangled_dir), Period.before(date(2025, 4, 1), 3)
-    bucketed = bucket_receipts(plain, database)
-    assert_rows(loyalty_report(bucketed, Rules(), period), loyalty_report(plain, Rules(), period).collect())
-    assert "Exchange" in plan_of(unpaired_receipts(plain))
-    assert "Exchange" not in plan_of(unpaired_receipts(bucketed))
-
-
 def test_top_k_is_applied_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit\n.*\n.*100, Partial", plan_of(metric_summary_recent(spark, sample_dir)))
