@@ -5,6 +5,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from contextlib import ExitStack
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -13,10 +14,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, line, plan_of
+from tests.support import assert_rows, header, line, plan_of
 from tillmark import Period, Rules, Sources, loyalty_report
 from tillmark.monitoring.metrics import metric_summary_recent
-from tillmark.operators.households import purchases
+from tillmark.operators.households import purchases, visits
 from tillmark.operators.joins import fits_broadcast, lookup, salted_join
 from tillmark.operators.ranking import with_positions_spread
 from tillmark.plans.enrichment import enrich_sales
@@ -75,6 +76,13 @@ def test_spread_positions_equal_those_of_a_full_sort(spark):
     )
 
 
+def test_sources_say_where_the_customer_id_is_the_household(spark, folder_of):
+    polish = header("2025-03-05", country_key="POL", card_key="C1")
+    sources = Sources.in_folder(spark, folder_of(receipt_headers=[polish], cards=[("C1", "A1")]))
+    assert_rows(visits(sources).select("household"), [("A1",)])
+    assert_rows(visits(replace(sources, customer_id_countries=["POL"])).select("household"), [("K1",)])
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())

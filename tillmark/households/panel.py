@@ -26,7 +26,7 @@ def in_panel(share: float, panel: str) -> Column:
 def panel_purchases(sources: Sources, share: float = 0.1, panel: str = "loyalty") -> DataFrame:
     """Every line that the panel's households bought, once per matching header and card row."""
     members = (
-        header_households(with_complete_key(sources.headers), sources.cards)
+        header_households(with_complete_key(sources.headers), sources)
         .where(F.col("household").isNotNull() & in_panel(share, panel))
         .selectExpr(*RECEIPT_KEY, "household", "activity_type", "explode(sequence(1, copies)) AS copy")
     )

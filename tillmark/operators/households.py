@@ -6,8 +6,6 @@ as the header's customer id. Households are always compared within one country.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +20,11 @@ from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import RECEIPT_KEY, SITE_KEY
 
 HOUSEHOLD_KEY = ["country_key", "household"]
-CUSTOMER_ID_COUNTRIES = ("ESP",)
 
 
-def uses_cards(customer_id_countries: Sequence[str] = CUSTOMER_ID_COUNTRIES) -> Column:
+def uses_cards(sources: Sources) -> Column:
     """Whether a row's country knows its households by loyalty card."""
-    return ~F.col("country_key").isin(list(customer_id_countries))
+    return ~F.col("country_key").isin(list(sources.customer_id_countries))
 
 
 def card_accounts(cards: DataFrame) -> DataFrame:
@@ -46,19 +43,19 @@ def with_card_copies(headers: DataFrame, cards: DataFrame, by_card: Column) -> D
     return lookup(probes, repeated, ["card_key"], "left").withColumn("copies", F.expr("coalesce(copies, 1)"))
 
 
-def header_households(headers: DataFrame, cards: DataFrame) -> DataFrame:
+def header_households(headers: DataFrame, sources: Sources) -> DataFrame:
     """Each header once per ``household`` that it names, or once with null if it names none.
 
     ``copies`` is the number of rows in the card table that tie the header to the household.
     """
-    by_card = uses_cards()
+    by_card = uses_cards(sources)
     shoppers = headers.withColumns(
         {
             "card_key": F.when(by_card, F.expr(f"nullif(card_key, '{NO_CARD}')")),
             "cust_id": F.when(~by_card, F.col("cust_id")),
         }
     )
-    return lookup(shoppers, card_accounts(cards), ["card_key"], "left").selectExpr(
+    return lookup(shoppers, card_accounts(sources.cards), ["card_key"], "left").selectExpr(
         *RECEIPT_KEY,
         "activity_type",
         "coalesce(account_key, cust_id) AS household",
@@ -74,7 +71,7 @@ def visits(sources: Sources, dates: Column | None = None) -> DataFrame:
     headers = sources.headers.where(not_null("country_key", "date_key"))
     if dates is not None:
         headers = headers.where(dates)
-    identified = header_households(headers, sources.cards).where("household IS NOT NULL")
+    identified = header_households(headers, sources).where("household IS NOT NULL")
     return identified.withColumns({"sale_month": month_of(), "online": is_online()})
 
 
@@ -110,7 +107,6 @@ def purchases(sources: Sources, dates: Column | None = None) -> DataFrame:
         .select(
             *HOUSEHOLD_KEY,
             "date_key",
-            "site_key",
             *named(
                 sale_month=month_of(),
                 line_count="line_count * copies",

@@ -18,7 +18,7 @@ from tillmark.sources.schemas import RECEIPT_KEY, SITE_KEY
 def flag_mismatches(sources: Sources) -> DataFrame:
     """Per site, the receipts whose lines carry the card flag without a household on the header, or the reverse."""
     headers = (
-        header_households(with_complete_key(sources.headers), sources.cards)
+        header_households(with_complete_key(sources.headers), sources)
         .groupBy(*RECEIPT_KEY)
         .agg(*named(identified="bool_or(household IS NOT NULL)"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
@@ -22,11 +22,14 @@ class Sources:
 
     A location is a DataFrame, a path to files in ``source_format`` (Parquet, ORC or another
     format that stores its schema), or a catalog name when ``source_format`` is ``"table"``.
+    ``customer_id_countries`` tells the analyses where a header's customer id is the household;
+    the report takes that from its country profiles instead.
     """
 
     spark: SparkSession
     locations: Mapping[str, str | DataFrame]
     source_format: str = "parquet"
+    customer_id_countries: Sequence[str] = ("ESP",)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, source_format: str = "parquet") -> Sources:
