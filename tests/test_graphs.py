@@ -75,7 +75,7 @@ def test_a_long_chain_and_a_hub_are_resolved_by_distributed_contraction(spark, f
     hub = [header("2025-01-05", customer="shared", card_key=f"H{card}") for card in range(60)]
     odd = [("Ｚ", "same"), ("🛒", "same"), ("same", "other"), ("-1", "A0")]
     folder = folder_of(cards=chain + odd, receipt_headers=hub)
-    assert_rows(resolve_identities(Sources.in_folder(spark, folder), edges_per_task=20), identities_by_flooding(folder))
+    assert_rows(resolve_identities(Sources.in_folder(spark, folder)), identities_by_flooding(folder))
 
 
 def test_site_chains_of_any_length(spark, folder_of):

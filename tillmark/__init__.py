@@ -1,5 +1,9 @@
 """Retail loyalty analytics on Apache Spark: from till receipts to KPIs and household retention."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from tillmark.functions.periods import Period
 from tillmark.jobs.report_run import ReportRun
 from tillmark.jobs.settings import Settings, load_settings
@@ -9,6 +13,9 @@ from tillmark.session import build_session
 from tillmark.sources.readers import Sources
 from tillmark.sources.tables import Table
 
+# Tasks receive the package's code with each job, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "ITALY",
     "SPAIN",

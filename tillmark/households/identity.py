@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.columns import named
 from tillmark.functions.retail import NO_CARD
-from tillmark.operators.graphs import EDGES_PER_TASK, connected_components
+from tillmark.operators.graphs import connected_components
 from tillmark.operators.joins import lookup
 from tillmark.sources.readers import Sources
 from tillmark.workspace import materialize
@@ -14,7 +14,7 @@ from tillmark.workspace import materialize
 ID = ["id_type", "id_value"]
 
 
-def resolve_identities(sources: Sources, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def resolve_identities(sources: Sources) -> DataFrame:
     """Each linked id with its identity: the smallest card that any chain of links leads to.
 
     A card is linked to its accounts and to the customer ids on its receipts. Since every link has a card
@@ -27,7 +27,7 @@ def resolve_identities(sources: Sources, edges_per_task: int = EDGES_PER_TASK) -
     links = materialize(accounts.unionByName(customers).where(is_link).distinct())
     anchors = links.groupBy(*ID).agg(*named(node="min(card_key)"))
     card_ties = lookup(links, anchors, ID).selectExpr("node", "card_key AS other")
-    labels = materialize(connected_components(card_ties, edges_per_task))
+    labels = connected_components(card_ties)
 
     cards = links.selectExpr("'card' AS id_type", "card_key AS id_value", "card_key AS node").distinct()
     labelled = lookup(anchors.unionByName(cards), labels, ["node"], "left")

@@ -9,40 +9,40 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
 from tillmark.operators.joins import lookup
-from tillmark.operators.kernels import component_labels, expected_visits, modular_labels
-from tillmark.workspace import materialize
+from tillmark.operators.kernels import expected_visits, modular_labels
+from tillmark.workspace import Intermediates, materialize
 
 EDGES_PER_TASK = 500_000
 NODES_PER_TASK = 1_500
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` with an edge to another the same ``label`` as all nodes connected to it.
 
     Each pass contracts every node into whichever of itself and its neighbours has the lowest hash, with
-    a new hash per pass. That removes a constant share of the nodes in expectation, so the number of
-    passes is logarithmic even for one long chain.
+    a new hash per pass, until no edge is left. That removes a constant share of the nodes in expectation,
+    so the number of passes is logarithmic even for one long chain. In every second pass a node may not
+    choose itself, which folds all spokes of a hub at once.
     """
-    contractions = []
-    for seed in count():
-        edges = materialize(_simple(edges))
-        if edges.count() <= edges_per_task:
-            break
-        neighbours = _both_ways(edges).selectExpr("node", "explode(array(node, other)) AS label")
-        lowest = materialize(neighbours.groupBy("node").agg(*named(label=f"min_by(label, xxhash64({seed}, label))")))
-        edges = _relabel(_relabel(edges, "node", lowest), "other", lowest)
-        contractions.append(lowest)
-    labels = edges.groupBy().applyInPandas(component_labels, edges.toDF("node", "label").schema)
-    for contraction in reversed(contractions):
-        labels = _relabel(contraction, "label", materialize(labels))
-    return labels
+    with Intermediates() as scratch:
+        edges, contractions = scratch.store(_simple(edges)), []
+        while not edges.isEmpty():
+            seed = len(contractions)
+            choice = "other" if seed % 2 else "explode(array(node, other))"
+            choices = _both_ways(edges).selectExpr("node", f"{choice} AS label")
+            lowest = scratch.store(choices.groupBy("node").agg(*named(label=f"min_by(label, xxhash64({seed}, label))")))
+            edges = scratch.store(_simple(_relabel(_relabel(edges, "node", lowest), "other", lowest)), replacing=edges)
+            contractions.append(lowest)
+        labels = contractions.pop() if contractions else edges.toDF("node", "label")
+        for contraction in reversed(contractions):
+            labels = _relabel(contraction, "label", labels)
+        return materialize(labels.select("node", "label"))
 
 
 def follow_parents(parents: DataFrame, goals: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def _mutual_favourites(ties: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Replace the nodes in ``column`` by their ``label``, where they have one."""
     renamed = labels.selectExpr(*within, f"node AS {column}", "label AS _label")
-    joined = lookup(rows, renamed, [*within, column], "left")
+    joined = rows.join(renamed, [*within, column], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 

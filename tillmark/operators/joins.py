@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.columns import not_null
+from tillmark.functions.columns import named, not_null
 
 ROWS_PER_TASK = 250_000
 MAX_HOT_KEYS = 10_000
@@ -41,6 +41,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return joined if how == "inner" else joined.unionByName(facts.where(~has_key), allowMissingColumns=True)
 
 
+def group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """Aggregates per key, to be joined back to rows among which a key may be hot.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle.
+    Grouping by the keys' hash as well has the totals shuffled once more, which meets that condition.
+    """
+    return rows.groupBy(*keys, F.xxhash64(*keys).alias("_hash")).agg(*named(**aggregates)).drop("_hash")
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,

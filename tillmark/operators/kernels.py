@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-
-# Tasks receive this module's code with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TILE = 1024
 _MIN_GAIN = 1e-12
@@ -39,17 +34,6 @@ def overlap_cells(item_sets: pd.Series) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"item_a": items[top + a], "item_b": items[left + b], "members": members})
 
 
-def component_labels(edges: pd.DataFrame) -> pd.DataFrame:
-    """Label each end of the edges (``node``, ``other``) with one node of its component."""
-    nodes, a, b = _numbered(edges)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "label": nodes[root]})
-
-
 def expected_visits(edges: pd.DataFrame, steps: int) -> pd.DataFrame:
     """Iterate ``visits = 1 + inflow`` over edges (``node``, ``other``, ``chance``)."""
     nodes, source, target = _numbered(edges)

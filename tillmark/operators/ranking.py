@@ -55,6 +55,25 @@ def with_positions_spread(histogram: DataFrame, group: Sequence[str], value: str
     return positioned.drop("_bucket", "_offset")
 
 
+def with_running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str) -> DataFrame:
+    """Add ``before``, the summed ``amount`` of the earlier rows of the group, whose keys must not be null.
+
+    Rows are sorted into ranges of equal size, which are summed in parallel. At most one group runs on
+    into each range, so the totals carried over are no more than the shuffle partitions.
+    """
+    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    keys = [*group, "_range"]
+    earlier_ranges = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranged.groupBy(*keys)
+        .agg(F.sum(F.sum(amount)).over(earlier_ranges).alias("_carried"))
+        .where("_carried IS NOT NULL")
+    )
+    so_far = F.sum(amount).over(Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    before = so_far - F.col(amount) + F.coalesce("_carried", F.lit(0))
+    return ranged.join(F.broadcast(carried), keys, "left").select(*rows.columns, before.alias("before"))
+
+
 def percentile(value: str, count: str, percent: int) -> Column:
     """Aggregate over ``with_positions``: the least value that ``percent``% of observations don't exceed."""
     return F.expr(f"min(CASE WHEN (below + {count}) * 100 >= total * {percent:d} THEN {value} END)")

@@ -10,7 +10,10 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.session import is_single_machine, session_setting
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillmark-"))
     return context.getCheckpointDir()
@@ -38,6 +41,11 @@ class ScratchFolder:
         self._file_system.mkdirs(self._folder)
         self._file_system.deleteOnExit(self._folder)
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelt out, for libraries that do not know the cluster's default."""
+        return self._file_system.makeQualified(self._folder).toUri().toString()
+
     def __truediv__(self, child: str) -> str:
         return f"{self.path}/{child}"
 
@@ -52,9 +60,38 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives lost executors and gives the planner a true size.
     """
-    path = ScratchFolder(rows.sparkSession) / "rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, ScratchFolder(rows.sparkSession))
+
+
+class Intermediates:
+    """Materialized tables that are removed when they are released, or else at the end of a ``with`` block."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, ScratchFolder] = {}
+
+    def __enter__(self) -> Intermediates:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Materialize ``rows``, then release the table that they supersede."""
+        folder = ScratchFolder(rows.sparkSession)
+        try:
+            stored = _store(rows, folder)
+        except Exception:
+            folder.remove()
+            raise
+        self._folders[stored] = folder
+        self.release(replacing)
+        return stored
+
+    def release(self, *tables: DataFrame | None) -> None:
+        """Remove those of the tables that were stored here. Nothing may read them afterwards."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).remove()
 
 
 @contextmanager
@@ -78,6 +115,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def _store(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    spark = rows.sparkSession
+    # Shuffle files would otherwise fill the executors' disks until the next garbage collection.
+    with session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(folder / "rows", compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder / "rows")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """A path and the Hadoop file system that serves it, be that HDFS, an object store or a local disk."""
     resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
