@@ -8,12 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.llm.corpus import document_texts, in_fold, read_documents, single_spaced
+from tillmark.functions.columns import named
+from tillmark.llm.corpus import document_texts, in_fold, read_documents, read_embeddings, single_spaced
+from tillmark.llm.embedding_dedup import embedding_duplicates
 from tillmark.llm.exact_dedup import exact_duplicates
 from tillmark.llm.language import identify_languages, train_language_model
+from tillmark.llm.lm_scoring import score_documents, train_suffix_model
 from tillmark.llm.mixing import cycled_weights, mix_sources
 from tillmark.llm.packing import pack_documents
+from tillmark.llm.pii import find_personal_data
+from tillmark.llm.pii_rules import KINDS
 from tillmark.llm.simhash import simhash_groups
+from tillmark.llm.substring_dedup import remove_repeated_passages
 from tillmark.llm.token_store import write_token_store
 from tillmark.llm.tokens import Vocabulary
 from tillmark.workspace import ScratchFolder
@@ -31,6 +37,20 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None
     return pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of the base spans, and all spans as ``kind:start:end``."""
+    docs = read_documents(spark, data_dir)
+    counts = {f"n_{kind.name}": f"count_if(kind = '{kind.name}')" for kind in KINDS if kind.base}
+
+    def listed(condition: str) -> str:
+        in_order = f"sort_array(collect_list(if({condition}, struct(kind_number, start, end, kind), NULL)))"
+        return f"array_join(transform({in_order}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    spans = docs.select("doc_id").dropna().distinct().join(find_personal_data(docs), "doc_id", "left")
+    digests = {"base_sha256": f"sha2({listed('base')}, 256)", "spans": listed("kind IS NOT NULL")}
+    return spans.groupBy("doc_id").agg(*named(**counts, **digests))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model that has not seen the fifth of them that is ``held_out``."""
     docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
@@ -59,6 +79,27 @@ def stored_token_ids(
     return fetched.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, and its group of near duplicates."""
+    return embedding_duplicates(read_embeddings(spark, data_dir))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that an earlier one has, and the spans removed as ``start:end``."""
+    spans = "array_join(transform(removed, span -> concat_ws(':', span.start, span.end)), ',') AS removed_spans"
+    return remove_repeated_passages(read_documents(spark, data_dir)).selectExpr("doc_id", "text", "removed_words", spans)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model that has not seen the seventh of them that is ``held_out``."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 7)
+    model = train_suffix_model(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group of near duplicates."""
     groups = simhash_groups(read_documents(spark, data_dir))
