@@ -44,9 +44,10 @@ _MOD_97 = """aggregate(
 class Kind:
     """Candidates match ``pattern`` in texts that pass the cheap test ``hint``.
 
-    ``well_formed`` is SQL that may be null for "cannot tell". ``known`` and ``impersonal`` are gazetteers
-    of values, and ``cues`` are words that announce one. A well-formed match of a ``base`` kind is always
-    reported and an ill-formed one never; for other kinds the classifier decides.
+    ``well_formed`` is a strict test in SQL, null if it cannot tell, and ``typical`` a loose one of the layout.
+    ``known`` and ``impersonal`` are gazetteers of values, and ``cues`` are words that announce one. A
+    well-formed match of a ``base`` kind is always reported and an ill-formed one never; for other kinds the
+    classifier decides.
     """
 
     name: str
@@ -54,6 +55,7 @@ class Kind:
     cues: str
     hint: str = "has_digit"
     well_formed: str = "NULL"
+    typical: str = "false"
     known: str | None = None
     impersonal: str | None = None
     base: bool = False
@@ -101,7 +103,7 @@ KINDS = (
         r"(?<![\w.+-])[\w.+-]++(?: ?[\[(]at[\])] ?| at )[\w-]++(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]++)++",
         _MAIL_CUES,
         hint="contains(text, ' dot ') OR contains(text, '[at]') OR contains(text, '(at)')",
-        well_formed="if(contains(value, '[at]') OR contains(value, '(at)'), true, NULL)",
+        typical="contains(value, '[at]') OR contains(value, '(at)')",
         known=r"\W(?:com|edu|gov|net|org)$",
     ),
     Kind(
@@ -109,7 +111,7 @@ KINDS = (
         r"(?<![\w:])(?:(?:\p{XDigit}{1,4}:){7}\p{XDigit}{1,4}|(?:\p{XDigit}{2}:){5}\p{XDigit}{2}"
         r"|(?:\p{XDigit}{1,4}:){2,6}(?::\p{XDigit}{1,4}){1,5})(?![\w:])",
         "address|device|host|ip|ipv6|mac",
-        well_formed="true",
+        typical="true",
         impersonal="(?i)^(?:00:00:00|ff:ff:ff)",
     ),
     Kind(
@@ -125,7 +127,8 @@ KINDS = (
         r"(?<![0-9])(?:\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}"
         r"|0[1-9](?:[ .][0-9]{2}){4})(?![0-9])",
         _PHONE_CUES,
-        well_formed="NOT startswith(digits, '1')",
+        well_formed="if(startswith(digits, '1'), false, NULL)",
+        typical="true",
         impersonal=r"^\(?8(?:00|33|44|55|66|77|88)",
     ),
     Kind(
@@ -139,7 +142,8 @@ KINDS = (
         "ssn",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
         "security|social|ssn",
-        well_formed="NOT value RLIKE '^(000|666|9)|-00-|0000$'",
+        well_formed="if(value RLIKE '^(000|666|9)|-00-|0000$', false, NULL)",
+        typical="true",
         impersonal=_ONE_DIGIT_REPEATED,
     ),
     Kind(
@@ -196,9 +200,10 @@ def _glued_vote(_: Kind) -> Column:
 
 LABELERS = (
     Labeler("format", 0.9, _format_vote),
+    Labeler("layout", 0.75, lambda kind: F.when(F.expr(kind.typical), 1)),
     Labeler("known_value", 0.75, lambda kind: _matches("value", kind.known, 1)),
     Labeler("impersonal_value", 0.92, lambda kind: _matches("value", kind.impersonal, -1)),
     Labeler("cue", 0.8, lambda kind: _matches("before", _announced_by(kind.cues), 1)),
     Labeler("counter_cue", 0.92, lambda _: _matches("before", _announced_by(_COUNTER_CUES), -1)),
-    Labeler("glued", 0.7, _glued_vote),
+    Labeler("glued", 0.85, _glued_vote),
 )
