@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import string
 import struct
+from codecs import charmap_decode
 from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -22,12 +23,12 @@ from tillmark.llm.arrays import binary_array, bytes_of
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 600_000
-# The last byte but one of each white space character beyond ASCII, in UTF-8.
-_WIDE_SPACE_MARKS = (0xC2, 0x9A, 0x80, 0x81)
+_REMEMBERED_WORDS = 1_000_000
+# In UTF-8, each white space character beyond ASCII has one of these as its last byte but one.
+_MARKS_WIDE_SPACE = np.isin(np.arange(256), (0xC2, 0x9A, 0x80, 0x81))
 # Byte-level vocabularies spell the unprintable bytes as the characters from U+0100 on.
 _UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = [0x100 + _UNPRINTABLE_BYTES.index(byte) if byte in _UNPRINTABLE_BYTES else byte for byte in range(256)]
+_BYTE_SPELLING = "".join(map(chr, range(256))).translate({byte: 0x100 + n for n, byte in enumerate(_UNPRINTABLE_BYTES)})
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,8 @@ class Vocabulary:
 class Encoder:
     """Encodes texts within one task, to exactly the ids that the tokenizer gives for each whole text.
 
-    No token of a byte-level vocabulary reaches across a blank that follows a visible character. With
-    such a vocabulary each distinct word is therefore encoded once and then recalled, which is several
-    times faster.
+    No token of a byte-level vocabulary runs on from a visible character into white space. With such a
+    vocabulary each distinct word is therefore encoded once and then recalled, which is several times faster.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -75,21 +75,21 @@ class Encoder:
         if not 0 < len(self._known) <= _REMEMBERED_WORDS:
             self._known = {"": _as_bytes([self._end_id])}
         words, text_ends = _cut_into_words(texts)
-        coded, recall = words.dictionary_encode(), self._known.get
-        distinct = [recall(word) or self._learn(word) for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        coded = words.dictionary_encode()
+        spellings = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        recalled = list(map(self._known.get, spellings))
+        distinct = [ids or self._learn(word) for word, ids in zip(spellings, recalled, strict=True)]
         ids, offsets = bytes_of(pa.array(distinct, pa.large_binary()).take(coded.indices))
         return binary_array(ids, offsets[np.r_[0, text_ends]])
 
     def _learn(self, word: str) -> bytes:
         """Encode a new word. A plain run of letters needs no splitting and goes straight to the merges."""
-        stem = word.rstrip(string.punctuation)
-        if not stem.removeprefix(" ").isalpha():
-            ids = _as_bytes(self._ids(word))
-        elif stem == word:
-            spelled = word.encode().decode("latin-1").translate(_BYTE_SPELLING)
-            ids = _as_bytes([token.id for token in self._merge(spelled)])
+        if word.removeprefix(" ").isalpha():
+            ids = _as_bytes([token.id for token in self._merge(charmap_decode(word.encode(), None, _BYTE_SPELLING)[0])])
+        elif cut := _inner_cut(word):
+            ids = b"".join([self._known.get(part) or self._learn(part) for part in (word[:cut], word[cut:])])
         else:
-            ids = b"".join([self._known.get(part) or self._learn(part) for part in (stem, word[len(stem) :])])
+            ids = _as_bytes(self._ids(word))
         self._known[word] = ids
         return ids
 
@@ -98,19 +98,27 @@ class Encoder:
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts as words with their leading blanks and an empty word after each text, and where each text ends."""
+    """The texts as words with their leading space and an empty word after each text, and where each text ends."""
     data, offsets = bytes_of(texts)
-    blanks = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last, last_but_one = data[blanks - 1], data[blanks - 2]
-    after_visible = (last > ord(" ")) & ((last < 0x80) | ~np.isin(last_but_one, _WIDE_SPACE_MARKS))
     is_cut = np.zeros(len(data), bool)
-    is_cut[blanks[after_visible]] = is_cut[offsets[:-1][np.diff(offsets) > 0]] = True
+    is_cut[2:] = ((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) & (data[1:-1] > ord(" "))
+    after_wide = np.flatnonzero(is_cut[1:] & (data[:-1] >= 0x80)) + 1
+    is_cut[after_wide] = ~_MARKS_WIDE_SPACE[data[after_wide - 2]]
+    is_cut[offsets[:-1][np.diff(offsets) > 0]] = True
     cuts = np.flatnonzero(is_cut)
     words_up_to = np.searchsorted(cuts, offsets[1:])
     cuts = np.r_[np.insert(cuts, words_up_to, offsets[1:]), len(data)]
     return binary_array(data, cuts).view(pa.large_string()), words_up_to + np.arange(1, len(offsets))
 
 
+def _inner_cut(word: str) -> int:
+    """Where letters part from a line break before them or from punctuation after them; 0 if they do not."""
+    if word[0] == "\n":
+        return int(word[1:2].isalpha())
+    stem = word.rstrip(string.punctuation)
+    return len(stem) if stem.removeprefix(" ").isalpha() else 0
+
+
 def _as_bytes(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
