@@ -62,13 +62,17 @@ def embedding_duplicates(embeddings: DataFrame, min_cosine: float = 0.95, indexi
             _search(distinct.where(F.size("embedding") == length), vectors, min_cosine, indexing, scratch)
             for length, vectors in distinct.groupBy(F.size("embedding")).count().where("count > 1").collect()
         ]
-        found = scratch.store(reduce(DataFrame.union, searches, rows.sparkSession.createDataFrame([], _FOUND_SCHEMA).limit(0)))
+        nothing = rows.sparkSession.createDataFrame([], _FOUND_SCHEMA).limit(0)
+        found = scratch.store(reduce(DataFrame.union, searches, nothing))
         outcomes = (
             distinct.join(found.groupBy("node").agg(*named(links="sum(links)")), "node", "left")
             .join(smallest_reachable(found), "node", "left")
-            .selectExpr("embedding", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(component_id, node) AS component_id")
+            .selectExpr(
+                "embedding", "copies - 1 + coalesce(links, 0) AS n_links", "nvl(component_id, node) AS component_id"
+            )
         )
-        unlinked = rows.where(f"({_IS_USABLE}) IS NOT TRUE").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+        unusable = rows.where(f"({_IS_USABLE}) IS NOT TRUE")
+        unlinked = unusable.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
         result = usable.join(outcomes, "embedding").drop("embedding").unionByName(unlinked)
         return materialize(result.selectExpr("*", "vec_id = component_id AS kept"))
 
@@ -76,12 +80,15 @@ def embedding_duplicates(embeddings: DataFrame, min_cosine: float = 0.95, indexi
 def _search(vectors: DataFrame, count: int, min_cosine: float, indexing: Indexing, scratch: Intermediates) -> DataFrame:
     """Per tile and linked ``node``, the vectors it ``links`` with there and an ``other`` node of its component."""
     drawn = vectors.where(F.pmod(F.xxhash64("node"), F.lit(count)) < indexing.sample_size)
-    sample = _unit_vectors(drawn.orderBy(F.xxhash64("node")).limit(indexing.sample_size).toArrow()["embedding"].combine_chunks())
+    in_fixed_order = drawn.orderBy(F.xxhash64("node")).limit(indexing.sample_size)
+    sample = _unit_vectors(in_fixed_order.toArrow()["embedding"].combine_chunks())
     quantizer = Quantizer.fit(sample, min(math.isqrt(count), len(sample) // 4 + 1), indexing.subspace_width)
     encode = partial(_encode_partition, quantizer, quantizer.sufficient_probes(sample, min_cosine, indexing.recall))
-    index = scratch.store(map_batches(vectors, encode, f"{vectors.schema.toDDL()}, lists array<int>, codes binary, error float"))
+    schema = f"{vectors.schema.toDDL()}, lists array<int>, codes binary, error float"
+    index = scratch.store(map_batches(vectors, encode, schema))
     visits = index.selectExpr("*", "explode(lists) AS bucket").withColumn("active", F.expr("bucket = lists[0]"))
-    return compare_tiles(into_tiles(visits, indexing.block_size), partial(_link_tile, quantizer, min_cosine), _FOUND_SCHEMA)
+    link = partial(_link_tile, quantizer, min_cosine)
+    return compare_tiles(into_tiles(visits, indexing.block_size), link, _FOUND_SCHEMA)
 
 
 def _encode_partition(quantizer: Quantizer, probes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -94,7 +101,9 @@ def _encode_partition(quantizer: Quantizer, probes: int, batches: Iterator[pa.Re
         yield *batch.columns, probed, binary_array(codes.ravel(), rows * codes.shape[1]), errors
 
 
-def _link_tile(quantizer: Quantizer, min_cosine: float, tile: pa.RecordBatch, members: slice, queries: slice) -> Columns:
+def _link_tile(
+    quantizer: Quantizer, min_cosine: float, tile: pa.RecordBatch, members: slice, queries: slice
+) -> Columns:
     nodes, copies, errors = (tile[name].to_numpy() for name in ("node", "copies", "error"))
     vectors, codes = _unit_vectors(tile["embedding"]), bytes_of(tile["codes"])[0].reshape(len(tile), -1)
     distances = quantizer.squared_distances(tile["bucket"][0].as_py(), codes[members], vectors[queries])

@@ -110,7 +110,8 @@ def _number_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         first_hash = hashes[0] if first_hash is None else first_hash
         ends = (first_hash, hashes[-1])
         at_an_end = np.flatnonzero(opens_run & np.isin(hashes, ends))
-        border = [run for run in border if run[0] in ends] + [(hashes[n], names[n], values[n].as_py()) for n in at_an_end]
+        border = [run for run in border if run[0] in ends]
+        border += [(hashes[row], names[row], values[row].as_py()) for row in at_an_end]
         last_name, last_value = names[-1], values[-1].as_py()
     if border:
         nulls = pa.nulls(len(border))

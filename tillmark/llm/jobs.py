@@ -87,7 +87,8 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that an earlier one has, and the spans removed as ``start:end``."""
     spans = "array_join(transform(removed, span -> concat_ws(':', span.start, span.end)), ',') AS removed_spans"
-    return remove_repeated_passages(read_documents(spark, data_dir)).selectExpr("doc_id", "text", "removed_words", spans)
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir))
+    return cleaned.selectExpr("doc_id", "text", "removed_words", spans)
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,7 +180,11 @@ def _proximal_weights(z: np.ndarray, n: np.ndarray, training: Training) -> np.nd
 
 
 def _train_shard(
-    model: LanguageModel, training: Training, z_start: np.ndarray, n_start: np.ndarray, batches: Iterator[pa.RecordBatch]
+    model: LanguageModel,
+    training: Training,
+    z_start: np.ndarray,
+    n_start: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
     z, n = z_start.copy(), n_start.copy()
     for batch in text_slices(batches):

@@ -92,7 +92,8 @@ def score_documents(docs: DataFrame, model: SuffixModel) -> DataFrame:
         )
         log_total = math.log10(model.tokens + model.distinct + 1)
         base_score = F.expr("log_counts + coalesce(rare_log_counts, 0)") - F.col("n_tokens") * log_total
-        scores = named(n_known="known + coalesce(rare_known, 0)", base_score=base_score, score=base_score + F.col("gain"))
+        n_known = "known + coalesce(rare_known, 0)"
+        scores = named(n_known=n_known, base_score=base_score, score=base_score + F.col("gain"))
         return materialize(scored.join(rare, "doc_id", "left").select("doc_id", "n_tokens", *scores))
 
 

@@ -58,7 +58,7 @@ def mix_sources(
         )
         tilts = _solve_dual(histogram, _with_targets(sources, budget, max_copies), max_copies, scratch)
         rated = scratch.store(
-            sized.join(tilts, "stratum").select(*sized.columns, "source_size", "target", _rate(max_copies).alias("rate"))
+            sized.join(tilts.drop("low", "high", "solved"), "stratum").withColumn("rate", _rate(max_copies))
         )
         mixed = _round_to_copies(rated, seed)
         return materialize(mixed.select("doc_id", "source", "size", "source_size", "target", "rate", "copies"))
@@ -132,7 +132,7 @@ def _solve_dual(histogram: DataFrame, sources: DataFrame, max_copies: int, scrat
             )
             .withColumn(
                 "tilt",
-                F.expr("CASE WHEN solved THEN tilt WHEN newton BETWEEN low AND high THEN newton ELSE (low + high) / 2 END"),
+                F.expr("if(solved, tilt, if(newton BETWEEN low AND high, newton, (low + high) / 2))"),
             )
         )
         state = scratch.store(stepped.drop("newton").unionByName(state.where("solved")), replacing=state)

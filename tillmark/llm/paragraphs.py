@@ -75,7 +75,8 @@ def paragraph_clusters(texts: DataFrame, min_words: int, similarity: Similarity
         raise ValueError("A paragraph must be at least as long as a shingle")
     sign = partial(_sign_partition, min_words, similarity)
     with Intermediates() as scratch:
-        signed = scratch.store(map_batches(texts, sign, "doc_id long, first long, words long, digest binary, bands array<long>"))
+        schema = "doc_id long, first long, words long, digest binary, bands array<long>"
+        signed = scratch.store(map_batches(texts, sign, schema))
         distinct = scratch.store(
             signed.groupBy("digest")
             .agg(*named(copies="count(*)", earliest="min(struct(doc_id, first, words, bands))"))
@@ -143,7 +144,8 @@ def _links_to_leaders(members: DataFrame, shingles: DataFrame, threshold: float)
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             sets = zip(_sets(batch["shingles"]), _sets(batch["leader_shingles"]), strict=True)
-            alike = [_is_alike(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b), threshold) for a, b in sets]
+            sizes = np.array([(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)) for a, b in sets])
+            alike = _is_alike(*sizes.T, threshold)
             yield batch["node"].filter(alike), batch["leader"].filter(alike)
 
     pairs = members.where("node <> leader").select("node", "leader").distinct()
@@ -151,7 +153,9 @@ def _links_to_leaders(members: DataFrame, shingles: DataFrame, threshold: float)
     return map_batches(both, verify, LINK_SCHEMA)
 
 
-def _remaining_links(members: DataFrame, to_leaders: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
+def _remaining_links(
+    members: DataFrame, to_leaders: DataFrame, shingles: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Links between members that do not already hang from the same leader."""
     families = to_leaders.groupBy("node").agg(*named(family="min(other)"))
     followers = (

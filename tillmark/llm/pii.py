@@ -56,7 +56,8 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     is_base = F.col("kind_number").isin([number for number, kind in enumerate(KINDS) if kind.base])
     scored = candidates.withColumns({"base": is_base, "score": fit_span_model(candidates).score()})
     accepted = scored.where(F.when(F.col("base"), F.col("format") > 0).otherwise(F.col("score") >= min_score))
-    earlier = "PARTITION BY doc_id ORDER BY start, end DESC, kind_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = """PARTITION BY doc_id ORDER BY start, end DESC, kind_number
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     kind_name = F.lit([kind.name for kind in KINDS])[F.col("kind_number")]
     return (
         accepted.withColumn("covered_to", F.expr(f"coalesce(max(end) OVER ({earlier}), 0)"))
@@ -75,7 +76,8 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
                 || '[' || upper(span.kind) || ']',
             'reached', span.end)),
         state -> state.done || substring(text, int(state.reached + 1)))"""
-    return document_texts(docs).join(listed, "doc_id", "left").selectExpr("doc_id", f"coalesce({rewritten}, text) AS text")
+    with_spans = document_texts(docs).join(listed, "doc_id", "left")
+    return with_spans.selectExpr("doc_id", f"coalesce({rewritten}, text) AS text")
 
 
 def candidate_spans(docs: DataFrame) -> DataFrame:

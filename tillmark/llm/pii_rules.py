@@ -22,7 +22,9 @@ _GIVEN_NAMES = (
     "Robert|Sabine|Sarah|Sophie|Stefan|Susan|Thomas|Ursula|William|Wolfgang"
 )
 # Words that make a capitalised phrase the name of a thing rather than of a person.
-_INSTITUTION_WORDS = "Airport|Avenue|Bank|College|Company|Foundation|Hospital|Inc|Institute|License|Road|Street|University"
+_INSTITUTION_WORDS = (
+    "Airport|Avenue|Bank|College|Company|Foundation|Hospital|Inc|Institute|License|Road|Street|University"
+)
 # The leading digits of the large card networks.
 _CARD_ISSUERS = "^(?:2[2-7]|3[04-8]|4|5[1-5]|6[025])"
 _ONE_DIGIT_REPEATED = r"^\D*+(\d)(?:\D*+\1)*+$"

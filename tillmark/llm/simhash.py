@@ -43,7 +43,8 @@ class Ring:
             raise ValueError("The distance must be between 0 and 5 bits")
         count = 2 * max_distance + 1
         self.max_distance = max_distance
-        self.segments = [(1 << end) - (1 << start) for start, end in pairwise(64 * n // count for n in range(count + 1))]
+        bounds = (64 * segment // count for segment in range(count + 1))
+        self.segments = [(1 << end) - (1 << start) for start, end in pairwise(bounds)]
         self.budgets = [length * max_distance // count for length in range(1, max(count, 2))]
         self.probes = [
             (start, sum(segment for step, segment in enumerate(self.chain(start)) if step not in differing))

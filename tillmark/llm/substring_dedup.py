@@ -75,7 +75,8 @@ def _colliding_windows(texts: DataFrame, paragraphs: DataFrame, width: int, scra
             chosen = collides & (kept_before[starts + width] > kept_before[starts])
             owners, starts = owners[chosen], starts[chosen]
             first = starts - starts_of(lengths)[owners]
-            yield some["doc_id"].take(owners), first, minhashes[chosen], run_hashes(hashes, width)[starts].view(np.int64)
+            contents = run_hashes(hashes, width)[starts].view(np.int64)
+            yield some["doc_id"].take(owners), first, minhashes[chosen], contents
 
     signed = scratch.store(map_batches(texts, sign, "doc_id long, minhash long"))
     spread = group_totals(signed, ["minhash"], is_shared="min(doc_id) < max(doc_id)").where("is_shared")

@@ -61,7 +61,9 @@ def longer_keys(symbols: np.ndarray, ending: np.ndarray, size: int, depth: int)
     return contexts, np.where((contexts != UNLISTED) & (ending != UNLISTED), contexts * size + ending, UNLISTED)
 
 
-def grow_levels(symbol_counts: np.ndarray, root_chances: np.ndarray, tables: Sequence[Runs], tokens: int) -> list[Level]:
+def grow_levels(
+    symbol_counts: np.ndarray, root_chances: np.ndarray, tables: Sequence[Runs], tokens: int
+) -> list[Level]:
     """Smooth the distribution after each context, and keep the contexts that differ enough from their parents.
 
     Listed symbols get their discounted share, and the rest goes to all others in the proportions of the
