@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, combinations_with_replacement, pairwise
+from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -11,10 +13,12 @@ import pytest
 from tests.support import assert_rows, header, line, sql_rows
 from tillmark import Sources
 from tillmark.households.identity import household_identity_resolution, resolve_identities
-from tillmark.operators.graphs import modular_groups, stationary_shares
+from tillmark.operators import graphs
+from tillmark.operators.graphs import connected_components, modular_groups, stationary_shares
 from tillmark.operators.kernels import overlap_cells
 from tillmark.operators.sql import VISITS
 from tillmark.stores.network import site_catchment_groups, site_chain_rollup, site_long_run_share
+from tillmark.workspace import materialize, shared_folder
 
 EDGES = "graph string, node string, other string, weight long"
 
@@ -78,6 +82,17 @@ def test_a_long_chain_and_a_hub_are_resolved_by_distributed_contraction(spark, f
     assert_rows(resolve_identities(Sources.in_folder(spark, folder)), identities_by_flooding(folder))
 
 
+@pytest.mark.parametrize(("other", "most_passes"), [("id + 1", 20), ("0L", 3)])
+def test_a_chain_or_a_star_takes_few_passes_and_leaves_only_its_result(spark, other, most_passes):
+    folders = set(Path(shared_folder(spark)).iterdir())
+    with patch.object(graphs, "_both_ways", wraps=graphs._both_ways) as passes:
+        edges = spark.range(1, 2000, numPartitions=2).selectExpr("id AS node", f"{other} AS other")
+        labels = connected_components(edges)
+    assert_rows(labels.groupBy("label").count().drop("label"), [(2000,)])
+    assert passes.call_count <= most_passes
+    assert len(set(Path(shared_folder(spark)).iterdir()) - folders) == 1
+
+
 def test_site_chains_of_any_length(spark, folder_of):
     chain = [("ESP", f"S{step}", f"S{step - 1}") for step in range(1, 151)]
     odd = [("ESP", "S0", "S0"), ("ESP", "X", "Y"), ("ESP", "Y", "X"), ("ESP", "Z", "unknown"), ("ITA", "S1", "S0")]
@@ -112,12 +127,13 @@ def test_long_run_shares_solve_the_walk_exactly(spark, data_dir):
     assert_rows(site_long_run_share(spark, data_dir), expected)
 
 
-def test_the_walk_is_the_same_when_a_graph_is_too_large_for_a_task(spark):
+def test_the_walk_handles_loops_dead_ends_and_lone_nodes(spark):
     moves = [("g", "a", "b", 3), ("g", "a", "c", 1), ("g", "b", "b", 1), ("g", "b", "c", 1)]
-    edges = spark.createDataFrame(moves, EDGES)
     nodes = spark.createDataFrame([("g", "a"), ("g", "b"), ("g", "c"), ("g", "alone"), ("h", "a")], ["graph", "node"])
-    in_one_task = stationary_shares(nodes, edges, damping=0.5, tolerance=0.1).collect()
-    assert_rows(stationary_shares(nodes, edges, damping=0.5, tolerance=0.1, edges_per_task=0), in_one_task)
+    assert_rows(
+        stationary_shares(nodes, spark.createDataFrame(moves, EDGES), damping=0.5),
+        [("g", "a", 12 / 65), ("g", "b", 22 / 65), ("g", "c", 19 / 65), ("g", "alone", 12 / 65), ("h", "a", 1)],
+    )
 
 
 def test_catchments_are_about_as_modular_as_greedy_merging(spark, data_dir):
@@ -137,13 +153,16 @@ def test_catchments_are_about_as_modular_as_greedy_merging(spark, data_dir):
         assert modularity(ties, group_of) >= modularity(ties, greedy_grouping(ties)) - 0.01
 
 
-@pytest.mark.parametrize("nodes_per_task", [0, 4])
-def test_groups_are_found_when_a_graph_is_too_large_for_a_task(spark, nodes_per_task):
+def test_triangles_stay_apart_and_a_hub_absorbs_its_spokes_at_once(spark):
     triangles = [("g", a, b, 5) for corners in ("abc", "xyz") for a, b in combinations(corners, 2)]
+    star = [("h", "0", str(spoke), 1) for spoke in range(1, 500)]
     groups = defaultdict(set)
-    for row in modular_groups(spark.createDataFrame([*triangles, ("g", "c", "x", 1)], EDGES), nodes_per_task).collect():
-        groups[row.label].add(row.node)
-    assert sorted(map(sorted, groups.values())) == [list("abc"), list("xyz")]
+    with patch.object(graphs, "_best_moves", wraps=graphs._best_moves) as passes:
+        edges = materialize(spark.createDataFrame([*triangles, ("g", "c", "x", 1), *star], EDGES))
+        for row in modular_groups(edges).collect():
+            groups[row.label].add(row.node)
+    assert sorted(map(sorted, groups.values())) == [sorted(map(str, range(500))), list("abc"), list("xyz")]
+    assert passes.call_count <= 6
 
 
 def test_overlaps_are_exact_across_tiles():

@@ -1,25 +1,23 @@
 """Graph algorithms on edge tables with the columns ``node`` and ``other``.
 
-Each works with joins and aggregations, writing every pass to shared storage. Where passes are many
-and cheap, a graph that is measured to be small is finished inside a task instead. A ``graph`` column
-keeps several separate graphs in one table.
+Each is one algorithm of joins and aggregations at every size. A pass is written to shared storage and
+removed when the next has replaced it. A ``graph`` column keeps several separate graphs in one table.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
-from tillmark.operators.joins import lookup
-from tillmark.operators.kernels import expected_visits, modular_labels
+from tillmark.operators.joins import group_totals, lookup
 from tillmark.workspace import Intermediates, materialize
 
-EDGES_PER_TASK = 500_000
-NODES_PER_TASK = 1_500
+_STEPS_PER_PASS = 12
+_NODE = ["graph", "node"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,83 +52,122 @@ def follow_parents(parents: DataFrame, goals: DataFrame) -> DataFrame:
     """
     goals = goals.selectExpr("graph", "node AS other", "true AS arrived").distinct()
     first_steps = parents.join(goals, ["graph", "other"], "left").fillna(False, ["arrived"])
-    chains = materialize(first_steps.selectExpr("*", "1L AS hops"))
-    arrived_before = 0
-    while True:
-        arrived, under_way = chains.selectExpr("count_if(arrived)", "count_if(NOT arrived)").first()
-        if not under_way or arrived == arrived_before:
-            return chains.where("arrived").selectExpr("graph", "node", "other AS goal", "hops")
-        onward = chains.selectExpr("graph", "node AS other", "other AS further", "arrived AS arrives", "hops AS more")
-        extended = lookup(chains.where("NOT arrived"), onward, ["graph", "other"]).selectExpr(
-            "graph", "node", "further AS other", "arrives AS arrived", "hops + more AS hops"
-        )
-        chains, arrived_before = materialize(chains.where("arrived").unionByName(extended)), arrived
-
-
-def stationary_shares(
-    nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-13, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+    with Intermediates() as scratch:
+        chains, arrived_before = scratch.store(first_steps.selectExpr("*", "1L AS hops")), 0
+        while True:
+            arrived, under_way = chains.selectExpr("count_if(arrived)", "count_if(NOT arrived)").first()
+            if not under_way or arrived == arrived_before:
+                return materialize(chains.where("arrived").selectExpr("graph", "node", "other AS goal", "hops"))
+            onward = chains.selectExpr("graph", "node AS other", "other AS next", "arrived AS arrives", "hops AS more")
+            extended = lookup(chains.where("NOT arrived"), onward, ["graph", "other"]).selectExpr(
+                "graph", "node", "next AS other", "arrives AS arrived", "hops + more AS hops"
+            )
+            chains = scratch.store(chains.where("arrived").unionByName(extended), replacing=chains)
+            arrived_before = arrived
+
+
+def stationary_shares(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-9) -> DataFrame:
     """Add to ``nodes`` the long-run ``share`` of time that a random walker in their graph spends there.
 
     With probability ``damping`` the walker follows an edge, chosen by ``weight``. Otherwise, or at a dead
     end, it jumps to any node of the graph. Shares are proportional to the expected visits when one walk
-    starts at every node and ends at its first jump, which is what gets iterated.
+    starts at every node and ends at its first jump. Arrivals from other nodes are iterated until a pass
+    changes none by more than the fraction ``tolerance``. Stays at a node are summed in closed form, which
+    saves most steps where walkers tend to stay.
     """
-    steps = math.ceil(math.log(tolerance) / math.log(damping))
-    chance = damping * F.expr("weight / sum(weight) OVER (PARTITION BY graph, node)")
-    moves = edges.select("graph", "node", "other", chance.alias("chance"))
-    walked = nodes.selectExpr("graph", "node", "1D AS visits")
-    if _largest_graph(edges, "count(*)") <= edges_per_task:
-        walked = moves.groupBy("graph").applyInPandas(lambda graph: expected_visits(graph, steps), walked.schema)
-    else:
-        moves = materialize(moves)
-        for _ in range(steps):
-            inflow = lookup(moves, walked, ["graph", "node"], "left").groupBy("graph", *named(node="other"))
-            walked = materialize(inflow.agg(*named(visits="1 + sum(coalesce(visits, 1) * chance)")))
-    return (
-        nodes.join(walked, ["graph", "node"], "left")
-        .fillna(1, ["visits"])
-        .withColumn("share", F.expr("visits / sum(visits) OVER (PARTITION BY graph)"))
-        .drop("visits")
+    stays = group_totals(edges, _NODE, outflow="sum(weight)", loop="sum(IF(node = other, weight, 0))").selectExpr(
+        *_NODE, "outflow", f"outflow / (outflow - {damping!r}D * loop) AS stay"
     )
-
-
-def modular_groups(edges: DataFrame, nodes_per_task: int = NODES_PER_TASK) -> DataFrame:
+    chance = F.expr("stay * weight / outflow") * damping
+    with Intermediates() as scratch:
+        leaving = edges.where("node <> other").join(stays, _NODE)
+        moves = scratch.store(leaving.select(*_NODE, "other", chance.alias("chance")))
+        arrivals = starts = scratch.store(nodes.selectExpr(*_NODE, "1D AS arrivals"))
+        while True:
+            before = arrivals
+            for _ in range(_STEPS_PER_PASS):
+                moved = arrivals.join(moves, _NODE)
+                inflow = moved.selectExpr("graph", "other AS node", "arrivals * chance AS arrivals")
+                arrivals = inflow.union(starts).groupBy(*_NODE).agg(*named(arrivals="sum(arrivals)"))
+            arrivals = scratch.store(arrivals)
+            growth = arrivals.join(before.withColumnRenamed("arrivals", "before"), _NODE)
+            if growth.where(F.col("arrivals") > F.col("before") * (1 + tolerance)).isEmpty():
+                break
+            scratch.release(None if before is starts else before)
+        visited = arrivals.join(stays, _NODE, "left").selectExpr(*_NODE, "arrivals * coalesce(stay, 1) AS visits")
+        shares = visited.join(group_totals(visited, ["graph"], total="sum(visits)"), "graph")
+        return materialize(nodes.join(shares.selectExpr(*_NODE, "visits / total AS share"), _NODE))
+
+
+def modular_groups(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
     """Group the nodes of undirected graphs with a ``weight`` per edge so that modularity is high.
 
-    Returns each node's ``strength`` and a ``label`` that it shares with its group. While a graph is too
-    large for a task, each pass merges all pairs of groups that are each other's most rewarding partner.
+    Returns each node's ``strength`` and a ``label`` that it shares with its group. Passes take turns in
+    moving single nodes to better groups and in doing the same with whole groups, on the graph coarsened to
+    them. They end when two in a row have raised the graphs' modularity by less than ``min_gain``.
     """
     ties = _both_ways(edges)
-    groups = ties.groupBy("graph", "node").agg(*named(strength="sum(weight)")).withColumn("label", F.col("node"))
-    while _largest_graph(ties, "count(DISTINCT node)") > nodes_per_task:
-        merges = materialize(_mutual_favourites(ties))
-        if merges.isEmpty():
-            return groups
-        groups = materialize(_relabel(groups, "label", merges, ["graph"]))
-        ties = _relabel(_relabel(ties, "node", merges, ["graph"]), "other", merges, ["graph"])
-        ties = materialize(ties.groupBy("graph", "node", "other").agg(*named(weight="sum(weight)")))
-    schema = ties.selectExpr("graph", "node", "other AS label").schema
-    final = ties.groupBy("graph").applyInPandas(modular_labels, schema).toDF("graph", "label", "final_label")
-    return groups.join(final, ["graph", "label"]).selectExpr("graph", "node", "strength", "final_label AS label")
-
-
-def _mutual_favourites(ties: DataFrame) -> DataFrame:
-    """The pairs of groups that would each gain most modularity from the other, as a relabelling."""
-    strengths = ties.groupBy("graph", "node").agg(*named(strength="double(sum(weight))"))
-    totals = strengths.groupBy("graph").agg(*named(total="sum(strength)"))
-    rated = lookup(ties.where("node <> other"), strengths, ["graph", "node"])
-    rated = lookup(rated, strengths.toDF("graph", "other", "other_strength"), ["graph", "other"])
+    strengths = ties.groupBy(*_NODE).agg(*named(strength="sum(weight)"))
+    totals = group_totals(ties, ["graph"], total="double(sum(weight))")
+    with Intermediates() as scratch:
+        groups, last_gain = scratch.store(strengths.join(totals, "graph").selectExpr("*", "node AS label")), min_gain
+        for mover, moves_of in cycle([("node", _safe_moves), ("label", _safe_merges)]):
+            moves = moves_of(ties, groups).withColumnRenamed("node", mover)
+            moved = groups.select(*_NODE, "strength", "total", "label").join(moves, ["graph", mover], "left")
+            relabelled = moved.withColumn("label", F.coalesce("target", "label")).drop("target")
+            groups = scratch.store(relabelled, replacing=groups)
+            gain = groups.selectExpr("coalesce(sum(gain_per_strength * strength), 0)").first()[0]
+            if gain + last_gain < min_gain:
+                return materialize(groups.select(*_NODE, "strength", "label"))
+            last_gain = gain
+
+
+def _safe_merges(ties: DataFrame, groups: DataFrame) -> DataFrame:
+    coarse_ties = _relabel(_relabel(ties, "node", groups, ["graph"]), "other", groups, ["graph"])
+    coarse = groups.groupBy("graph", "label", "total").agg(*named(strength="sum(strength)"))
+    return _safe_moves(coarse_ties, coarse.selectExpr("*", "label AS node"))
+
+
+def _safe_moves(ties: DataFrame, groups: DataFrame) -> DataFrame:
+    """Moves of nodes to the ``target`` group that gains most, such that modularity rises if all are made at once.
+
+    In one pass a group only gives or only takes nodes, whichever its best move asks for. Any number may
+    follow that one, as long as a gain exceeds what it could lose to the better moves of its two groups.
+    """
+    by_gain = "PARTITION BY graph, party ORDER BY gain DESC, node"
+    better = f"OVER ({by_gain} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        lookup(rated, totals, ["graph"])
-        .withColumn("gain", F.expr("weight - strength * other_strength / total"))
-        .where("gain > 0")
-        .groupBy("graph", "node")
-        .agg(*named(other="max_by(other, struct(gain, xxhash64(least(node, other), greatest(node, other))))"))
-        .groupBy("graph", *named(node="greatest(node, other)", label="least(node, other)"))
-        .count()
-        .where("count = 2")
-        .drop("count")
+        _best_moves(ties, groups)
+        .selectExpr("*", "inline(array((label AS party, false AS takes), (target AS party, true AS takes)))")
+        .selectExpr("*", f"first(takes) OVER ({by_gain}) AS party_takes")
+        .where("takes = party_takes")
+        .selectExpr("*", f"coalesce(sum(strength) {better}, 0) AS ahead")
+        .groupBy(*_NODE, "target", "gain", "strength", "total")
+        .agg(*named(is_safe="count(*) = 2 AND gain > strength / total * sum(ahead)"))
+        .where("is_safe")
+        .selectExpr(*_NODE, "target", "2 * gain / total / strength AS gain_per_strength")
+    )
+
+
+def _best_moves(ties: DataFrame, groups: DataFrame) -> DataFrame:
+    size = "sum(strength) OVER (PARTITION BY graph, label) AS size"
+    sized = groups.selectExpr(*_NODE, "label", "strength", "total", size)
+    neighbours = sized.selectExpr("graph", "node AS other", "label AS target", "size AS target_size")
+    return (
+        ties.where("node <> other")
+        .join(neighbours, ["graph", "other"])
+        .groupBy(*_NODE, "target", "target_size")
+        .agg(*named(weight="sum(weight)"))
+        .join(sized, _NODE)
+        .groupBy(*sized.columns)
+        .agg(
+            *named(
+                best="max(IF(target <> label, (weight - strength / total * target_size AS pull, target), NULL))",
+                own_pull="sum(IF(target = label, weight, 0)) - strength / total * (size - strength)",
+            )
+        )
+        .selectExpr(*_NODE, "label", "strength", "total", "best.target", "best.pull - own_pull AS gain")
+        .where("gain > 1e-9 * strength")
     )
 
 
@@ -149,7 +186,3 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.withColumns({"node": F.col("other"), "other": F.col("node")}))
-
-
-def _largest_graph(edges: DataFrame, size: str) -> int:
-    return edges.groupBy("graph").agg(*named(size=size)).selectExpr("coalesce(max(size), 0)").first()[0]

@@ -8,7 +8,6 @@ import numpy as np
 import pandas as pd
 
 _TILE = 1024
-_MIN_GAIN = 1e-12
 
 
 def overlap_cells(item_sets: pd.Series) -> Iterator[pd.DataFrame]:
@@ -32,52 +31,3 @@ def overlap_cells(item_sets: pd.Series) -> Iterator[pd.DataFrame]:
             a, b = product.nonzero()
             members = product[a, b].astype("int64")
             yield pd.DataFrame({"item_a": items[top + a], "item_b": items[left + b], "members": members})
-
-
-def expected_visits(edges: pd.DataFrame, steps: int) -> pd.DataFrame:
-    """Iterate ``visits = 1 + inflow`` over edges (``node``, ``other``, ``chance``)."""
-    nodes, source, target = _numbered(edges)
-    chance = edges["chance"].to_numpy()
-    visits = np.ones(len(nodes))
-    for _ in range(steps):
-        visits = 1 + np.bincount(target, visits[source] * chance, len(nodes))
-    return pd.DataFrame({"graph": edges["graph"].iloc[0], "node": nodes, "visits": visits})
-
-
-def modular_labels(edges: pd.DataFrame) -> pd.DataFrame:
-    """Group the nodes of a symmetric weighted graph: merge greedily by modularity, then move single nodes."""
-    nodes, a, b = _numbered(edges)
-    weights = np.zeros((len(nodes), len(nodes)))
-    weights[a, b] = edges["weight"] / edges["weight"].sum()
-    surplus = weights - np.outer(weights.sum(axis=0), weights.sum(axis=0))
-    np.fill_diagonal(surplus, 0)
-    labels = _move_nodes(surplus, _merge_groups(surplus))
-    return pd.DataFrame({"graph": edges["graph"].iloc[0], "node": nodes, "label": nodes[labels]})
-
-
-def _merge_groups(surplus: np.ndarray) -> np.ndarray:
-    labels = np.arange(len(surplus))
-    gains = surplus.copy()
-    while gains.max() > _MIN_GAIN:
-        kept, merged = np.unravel_index(gains.argmax(), gains.shape)
-        labels[labels == merged] = kept
-        gains[kept, :] = gains[:, kept] = gains[kept] + gains[merged]
-        gains[merged, :] = gains[:, merged] = gains[kept, kept] = 0
-    return labels
-
-
-def _move_nodes(surplus: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    moved = True
-    while moved:
-        moved = False
-        for node, ties in enumerate(surplus):
-            pull = np.bincount(labels, ties, len(labels))
-            if pull.max() > pull[labels[node]] + _MIN_GAIN:
-                labels[node], moved = pull.argmax(), True
-    return labels
-
-
-def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The nodes in sorted order, which makes results independent of row order, and the edges' ends as positions."""
-    ends, nodes = pd.factorize(np.concatenate([edges["node"], edges["other"]]), sort=True)
-    return nodes, *np.split(ends, 2)
