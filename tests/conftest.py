@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests.support import write_tables
 from tests.tangled import tangled_tables
-from tillmark.session import build_session
+from tillmark.session import build_session, session_setting
 from tillmark.workspace import scratch_database
 
 
@@ -34,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic set of tables, large enough to train and check models on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -56,3 +59,19 @@ def folder_of(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
 @pytest.fixture
 def database(spark: SparkSession) -> str:
     return scratch_database(spark)
+
+
+@pytest.fixture
+def skew_in_small(spark: SparkSession) -> Iterator[None]:
+    """Makes Spark shuffle and split a few rows as it would very many."""
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    with ExitStack() as stack:
+        for key, value in scaled_down.items():
+            stack.enter_context(session_setting(spark, key, value))
+        yield

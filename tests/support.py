@@ -5,7 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -14,7 +15,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillmark.sources.schemas import SCHEMAS
@@ -85,6 +86,26 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextlib.contextmanager
+def shuffles_at_most(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Fail if a stage that runs within the block writes more rows than that to a shuffle."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+
+    def next_job() -> int:
+        context.setJobGroup(group, "Marks a place in the series of jobs")
+        spark.range(1).collect()
+        context._jsc.clearJobGroup()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return max(tracker.getJobIdsForGroup(group))
+
+    first = next_job()
+    yield
+    stages = {stage for job in range(first, next_job()) for stage in tracker.getJobInfo(job).stageIds}
+    most = max(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    assert 0 < most <= rows, f"A stage shuffled {most} rows"
+
+
 def _receipt(day: str | None, ticket: str | None) -> Record:
     place = {"date_key": day, "country_key": "ESP", "site_key": "S1"}
     return place | {"trx_key": ticket, "trx_type": "S", "rec_src": "POS", "loaded_at": day or "2025-01-01"}

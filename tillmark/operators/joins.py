@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named, not_null
+from tillmark.workspace import materialize
 
 ROWS_PER_TASK = 250_000
 MAX_HOT_KEYS = 10_000
@@ -30,15 +31,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join that broadcasts the dimension if it fits, and salts hot keys if not.
-
-    Facts with a null key match nothing, so they never enter the shuffle.
-    """
+    """Inner or left join that broadcasts the dimension if it fits, and salts hot keys if not."""
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    has_key = not_null(*keys)
-    joined = salted_join(facts.where(has_key), dimension, keys, how)
-    return joined if how == "inner" else joined.unionByName(facts.where(~has_key), allowMissingColumns=True)
+    return salted_join(facts.where(not_null(*keys)) if how == "inner" else facts, dimension, keys, how)
+
+
+def split_by_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share their keys with a row of ``batch``, nulls included, and those that cannot.
+
+    Hashes of the batch's keys are broadcast, so no stored row is shuffled. A batch that is too large for
+    that is taken to concern all stored rows.
+    """
+    wanted = batch.select(F.xxhash64(*keys).alias("_key_hash")).distinct()
+    if not fits_broadcast(wanted):
+        return stored, stored.limit(0)
+    same_hash = F.xxhash64(*keys) == F.col("_key_hash")
+    return tuple(stored.join(F.broadcast(wanted), same_hash, how) for how in ("left_semi", "left_anti"))
 
 
 def group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -59,19 +68,16 @@ def salted_join(
 ) -> DataFrame:
     """Inner or left shuffle join that spreads each hot key of ``facts`` over several tasks.
 
-    A first pass over the key columns finds the most frequent keys. Their facts are split by the
-    partition they come from, which separates even identical rows and is the same on a retry, and
-    their dimension rows are copied to each part. Every other key joins in the ordinary way.
+    A first pass over the key columns finds the frequent keys, null among them. Their facts are split by
+    the partition they come from, which separates even identical rows and is the same on a retry, and
+    their dimension rows are copied to each part. Every other key joins in the ordinary way. Parts grow
+    beyond ``rows_per_task`` as far as needed to leave at most ``MAX_HOT_KEYS`` keys with several.
     """
     key_hash = F.xxhash64(*keys)
-    hot_keys = (
-        facts.groupBy(key_hash.alias("_hot_key"))
-        .count()
-        .where(F.col("count") > rows_per_task)
-        .orderBy(F.desc("count"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-        .select("_hot_key", F.ceil(F.col("count") / rows_per_task).alias("_parts"))
-    )
+    frequent = materialize(facts.groupBy(key_hash.alias("_hot_key")).count().where(F.col("count") > rows_per_task))
+    part_rows = max(rows_per_task, frequent.selectExpr("coalesce(sum(count), 0)").first()[0] / MAX_HOT_KEYS)
+    parts = F.ceil(F.col("count") / part_rows)
+    hot_keys = frequent.where(parts > 1).select("_hot_key", parts.alias("_parts"))
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         with_parts = rows.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
