@@ -19,7 +19,7 @@ _NOW = datetime(2025, 4, 15, 6)
 
 def tangled_tables(seed: int) -> dict[str, list]:
     chance = random.Random(seed)
-    return _dimensions(chance) | _receipts(chance) | _logs(chance)
+    return _dimensions(chance) | _receipts(chance) | _logs(chance) | _offers(chance)
 
 
 def _dimensions(chance: random.Random) -> dict[str, list]:
@@ -152,3 +152,14 @@ def _logs(chance: random.Random) -> dict[str, list]:
         "stage_log": stages,
         "metric_log": metrics,
     }
+
+
+def _offers(chance: random.Random) -> dict[str, list]:
+    households = [("ITA", f"A{number}") for number in range(30)] + [("ESP", f"K{number}") for number in range(40)]
+    households += [("POL", "A1"), ("POL", ""), ("ita", "A1")]
+    assignments = [
+        (date(year, 4, 1), *household, chance.choice([True, True, False, False, None]))
+        for year in range(2021, 2026)
+        for household in households
+    ]
+    return {"offer_assignments": assignments + assignments[::7]}

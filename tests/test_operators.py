@@ -4,7 +4,6 @@ import random
 import re
 from bisect import bisect_left
 from collections import Counter
-from contextlib import ExitStack
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -14,14 +13,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, header, line, plan_of
+from tests.support import ONE_STORE, assert_rows, header, line, plan_of
 from tillmark import Period, Rules, Sources, loyalty_report
 from tillmark.monitoring.metrics import metric_summary_recent
 from tillmark.operators.households import purchases, visits
-from tillmark.operators.joins import fits_broadcast, lookup, salted_join
-from tillmark.operators.ranking import with_positions_spread
+from tillmark.operators.joins import fits_broadcast, group_totals, lookup, salted_join
+from tillmark.operators.ranking import with_positions_spread, with_running_total
 from tillmark.plans.enrichment import enrich_sales
 from tillmark.session import session_setting
+from tillmark.sources.readers import RECEIPT_TABLES
+from tillmark.warehouse.feeds import load_feeds
 from tillmark.workspace import ScratchFolder, materialize, shared_folder
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -97,15 +98,23 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_the_report_reads_only_what_it_needs_and_stays_in_the_jvm(spark, sample_dir):
-    report = loyalty_report(Sources.in_folder(spark, sample_dir), Rules(), Period.before(date(2025, 4, 1), 37))
+@pytest.mark.parametrize(("months", "first_days"), [(3, ["2023-02-01", "2025-01-01"]), (37, ["2020-04-01"])])
+def test_the_report_reads_only_what_it_needs_and_stays_in_the_jvm(spark, sample_dir, months, first_days):
+    plans = []
+
+    def store(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
     with session_setting(spark, "spark.sql.maxMetadataStringLength", "5000"):
-        plan = plan_of(report)
+        period = Period.before(date(2025, 4, 1), months)
+        report = loyalty_report(Sources.in_folder(spark, sample_dir), Rules(), period, store)
+        plan = "".join([*plans, plan_of(report)])
     scans = re.findall(r"Location: .*receipt_(?:lines|headers).*\nPushedFilters: (.*)\nReadSchema: (.*)", plan)
 
-    assert len(scans) == 4
+    starts = [re.search(r"GreaterThanOrEqual\(date_key,(.*?)\)", filters)[1] for filters, _ in scans]
+    assert sorted(starts) == sorted(first_days * 2)
     for filters, columns in scans:
-        assert re.search(r"GreaterThanOrEqual\(date_key,(2020-04|2022-03)-01\)", filters)
         assert "LessThan(date_key,2025-04-01)" in filters and "In(country_key" in filters
         assert "loaded_at" not in columns and "business_service" not in columns
     assert not re.search(r"Python|Pandas|Cartesian|NestedLoop|count\(distinct", plan)
@@ -121,6 +130,38 @@ def test_partitioned_sources_are_pruned(spark, folder_of, tmp_path):
     assert len(filters) == 2 and all("< 2025-04-01" in text and "ITA" in text for text in filters)
 
 
+def test_a_report_over_loaded_feeds_prunes_every_scan_of_them(spark, folder_of, database):
+    days = ["2019-01-05", "2025-03-05"]
+    folder = folder_of(receipt_lines=map(line, days), receipt_headers=map(header, days), **ONE_STORE)
+    sources, march = Sources.in_folder(spark, folder), Period.before(date(2025, 4, 1), 1)
+    load_feeds(sources, database)
+    loaded = sources.replacing(**{feed: spark.table(f"{database}.{feed}") for feed in RECEIPT_TABLES})
+    report = loyalty_report(loaded.loaded_before(date(2025, 4, 1)), Rules(), march)
+
+    filters = re.findall(r"PartitionFilters: (.*)", plan_of(report))
+    assert len(filters) == 4 and all("sale_month" in text and "ITA" in text for text in filters)
+    assert_rows(report, loyalty_report(sources, Rules(), march).collect())
+
+
+def test_headers_are_scanned_once_in_a_join_with_cards_too_large_to_broadcast(spark, tangled_dir):
+    with session_setting(spark, THRESHOLD, "-1"), session_setting(spark, "spark.sql.maxMetadataStringLength", "5000"):
+        plan = plan_of(visits(Sources.in_folder(spark, tangled_dir)))
+    assert len(re.findall("Location: .*receipt_headers", plan)) == 1
+
+
+def test_running_totals_carry_over_between_ranges(spark, skew_in_small):
+    rows = spark.range(300).selectExpr("IF(id % 10 = 0, id % 3, 7) AS g", "id", "id % 4 AS amount")
+    expected = rows.selectExpr("*", "sum(amount) OVER (PARTITION BY g ORDER BY id) - amount")
+    assert_rows(with_running_total(rows, ["g"], ["id"], "amount"), expected.collect())
+
+
+def test_the_join_back_to_group_totals_splits_a_hot_key(spark, skew_in_small):
+    rows = spark.range(0, 3000, numPartitions=4).selectExpr("IF(id % 10 = 0, id, 0) AS key", "id")
+    joined = rows.join(group_totals(rows, ["key"], first="min(id)"), "key")
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
 def test_lines_are_shuffled_once_and_only_as_receipt_totals(spark, sample_dir):
     plan = plan_of(purchases(Sources.in_folder(spark, sample_dir)).select("household", "revenue"))
     shuffled = re.findall(r"\) Exchange\nInput [^\n]*", plan)
@@ -128,21 +169,11 @@ def test_lines_are_shuffled_once_and_only_as_receipt_totals(spark, sample_dir):
     assert sum("isEmpty#" in columns or "revenue#" in columns for columns in shuffled) == 1
 
 
-def test_the_line_level_join_splits_an_outsized_receipt(spark, tangled_dir):
+def test_the_line_level_join_splits_an_outsized_receipt(spark, tangled_dir, skew_in_small):
     sources = Sources.in_folder(spark, tangled_dir)
     in_several_files = sources.replacing(receipt_lines=materialize(sources.lines.repartition(8)))
-    scaled_down = {
-        THRESHOLD: "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-    }
     enriched = enrich_sales(in_several_files, Rules())
-    with ExitStack() as stack:
-        for key, value in scaled_down.items():
-            stack.enter_context(session_setting(spark, key, value))
-        enriched.collect()
+    enriched.collect()
     assert "skew=true" in plan_of(enriched)
 
 

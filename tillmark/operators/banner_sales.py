@@ -12,6 +12,8 @@ repeating lines, the plan counts the matches:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 
 from tillmark.functions.columns import named
@@ -41,13 +43,13 @@ _HEADER_COUNTS = {
 
 
 def receipt_measures(lines: DataFrame) -> DataFrame:
-    """Revenue and quantities per receipt. A sum with nothing to add is null."""
-    return combine_receipts(lines.withColumn("eur", euros()).select(*RECEIPT_KEY, *named(**_LINE_MEASURES)))
-
+    """Revenue and quantities per receipt. A sum with nothing to add is null.
 
-def combine_receipts(parts: DataFrame) -> DataFrame:
-    """Add up ``receipt_measures`` that were computed over separate batches of lines."""
-    return parts.groupBy(*RECEIPT_KEY).agg(*_sums())
+    A caller that has counted a receipt with earlier lines clears ``is_new``, and likewise ``is_newly_flagged``.
+    """
+    measured = lines.withColumn("eur", euros()).select(*RECEIPT_KEY, *named(**_LINE_MEASURES))
+    totals = measured.groupBy(*RECEIPT_KEY).agg(*named(**{name: f"sum({name})" for name in _LINE_MEASURES}))
+    return totals.selectExpr("*", "true AS is_new", "flagged_lines > 0 AS is_newly_flagged")
 
 
 def with_country_total(rows: DataFrame, keys: list[str], measures: list[Column]) -> DataFrame:
@@ -59,23 +61,56 @@ def with_country_total(rows: DataFrame, keys: list[str], measures: list[Column])
     return levels.agg(*named(is_total="grouping(banner) = 1"), *measures)
 
 
-def banner_sales(
-    receipts: DataFrame, headers: DataFrame, stores: DataFrame, *, by_card: Column, needs_header: Column
-) -> DataFrame:
-    """Sales per ``sale_month``, country and banner, plus each country's total.
+def receipt_groups(receipts: DataFrame, headers: DataFrame, needs_header: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Add up the receipts of each site and month whose headers match equally often.
 
     Args:
         receipts: ``receipt_measures`` of the lines to count.
         headers: The headers to count, each standing for ``copies`` matches.
+        needs_header: Countries that drop lines without a header. In the others such lines add
+            revenue and articles, but no transaction.
+        by: Columns of the headers, or ``online``, that divide the groups further. A receipt whose
+            headers differ in them shows up in each of their groups, but is counted in one only.
+    """
+    keyed = with_complete_key(headers).withColumn("online", is_online())
+    counts = keyed.groupBy(*RECEIPT_KEY, *by).agg(*named(**_HEADER_COUNTS))
+    counted = ""
+    if by:
+        receipt, counted = f"PARTITION BY {', '.join(RECEIPT_KEY)}", "FILTER (WHERE coalesce(version, 1) = 1)"
+        totals = [f"sum({name}) OVER ({receipt}) AS {name}" for name in _HEADER_COUNTS]
+        version = f"row_number() OVER ({receipt} ORDER BY {', '.join(by)}) AS version"
+        counts = counts.selectExpr(*RECEIPT_KEY, *by, version, *totals)
+    matched = receipts.join(counts, RECEIPT_KEY, "left")
+    return (
+        matched.where(matched.store_headers.isNotNull() | ~needs_header)
+        .groupBy(month_of().alias("sale_month"), *SITE_KEY, *_HEADER_COUNTS, *by)
+        .agg(
+            *named(
+                **{name: f"sum({name}) {counted}" for name in _LINE_MEASURES},
+                receipts=f"count_if(store_headers IS NOT NULL AND is_new) {counted}",
+                flagged_receipts=f"count_if(store_headers IS NOT NULL AND is_newly_flagged) {counted}",
+            )
+        )
+    )
+
+
+def combine_groups(parts: DataFrame) -> DataFrame:
+    """Add up ``receipt_groups`` that were divided further, or computed over separate batches of lines."""
+    sums = {name: f"sum({name})" for name in (*_LINE_MEASURES, "receipts", "flagged_receipts")}
+    return parts.groupBy("sale_month", *SITE_KEY, *_HEADER_COUNTS).agg(*named(**sums))
+
+
+def banner_sales(groups: DataFrame, stores: DataFrame, by_card: Column) -> DataFrame:
+    """Sales per ``sale_month``, country and banner, plus each country's total.
+
+    Args:
+        groups: The ``receipt_groups`` to count.
         stores: The ``site_stores`` to count.
         by_card: Countries in which a cardholder's line is one with the card flag. In the others
             it is one whose header has a customer id.
-        needs_header: Countries that drop lines without a header. In the others such lines add
-            revenue and articles, but no transaction.
     """
     credited = (
-        _receipt_groups(receipts, headers, needs_header)
-        .join(_site_levels(stores), SITE_KEY)
+        groups.join(_site_levels(stores), SITE_KEY)
         .withColumn("by_card", by_card)
         .selectExpr(
             "*",
@@ -99,29 +134,7 @@ def banner_sales(
     )
 
 
-def _receipt_groups(receipts: DataFrame, headers: DataFrame, needs_header: Column) -> DataFrame:
-    header_counts = (
-        with_complete_key(headers).withColumn("online", is_online()).groupBy(*RECEIPT_KEY).agg(*named(**_HEADER_COUNTS))
-    )
-    matched = receipts.join(header_counts, RECEIPT_KEY, "left")
-    return (
-        matched.where(matched.store_headers.isNotNull() | ~needs_header)
-        .groupBy(month_of().alias("sale_month"), *SITE_KEY, *_HEADER_COUNTS)
-        .agg(
-            *_sums(),
-            *named(
-                receipts="count(store_headers)",
-                flagged_receipts="count_if(store_headers IS NOT NULL AND flagged_lines > 0)",
-            ),
-        )
-    )
-
-
 def _site_levels(stores: DataFrame) -> DataFrame:
     """How often a site's in-store sale and its online sale count for each banner and for the total."""
     matches = named(store_matches="count_if(NOT online)", online_matches="count_if(online)")
     return with_country_total(with_banners(stores), SITE_KEY, matches)
-
-
-def _sums() -> list[Column]:
-    return named(**{name: f"sum({name})" for name in _LINE_MEASURES})

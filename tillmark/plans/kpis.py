@@ -7,27 +7,46 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
 from tillmark.functions.numbers import doubles, ratio, whole_units
-from tillmark.functions.periods import month_of
-from tillmark.operators.banner_sales import LEVEL_KEY, banner_sales, receipt_measures, with_country_total
+from tillmark.operators.banner_sales import (
+    LEVEL_KEY,
+    banner_sales,
+    combine_groups,
+    receipt_groups,
+    receipt_measures,
+    with_country_total,
+)
 from tillmark.operators.households import with_card_copies
 from tillmark.operators.sites import site_stores
 from tillmark.plans.profiles import Rules
-from tillmark.plans.retention import SHOPPER_KEY, reported_visits, with_household
+from tillmark.plans.retention import SHOPPER_KEY, at_banners, with_household, with_shopper
 from tillmark.sources.readers import Sources
+from tillmark.workspace import materialize
 
 
-def sales_kpis(receipts: DataFrame, sources: Sources, rules: Rules, dates: Column | None = None) -> DataFrame:
-    """Revenue, transactions and quantities per month, banner and country total.
-
-    ``receipts`` are the ``receipt_measures`` of the lines within ``dates``.
-    """
+def reported_headers(sources: Sources, rules: Rules, dates: Column | None) -> DataFrame:
+    """The headers that the rules keep, with the ``copies`` that their match with the cards makes of them."""
     headers = rules.scope(sources.headers, dates).where(rules.keeps_header)
     if rules.reads_cards:
-        headers = with_card_copies(headers, sources.cards, rules.by_card)
-    else:
-        headers = headers.withColumn("copies", F.lit(1))
-    stores = site_stores(sources).where(rules.keeps_store)
-    return banner_sales(receipts, headers, stores, by_card=rules.by_card, needs_header=rules.needs_header)
+        return with_card_copies(headers, sources.cards, rules.by_card)
+    return headers.withColumn("copies", F.lit(1))
+
+
+def site_months(sources: Sources, rules: Rules, dates: Column | None) -> DataFrame:
+    """The ``receipt_groups`` of the reported sales within ``dates``."""
+    receipts = receipt_measures(rules.scope(sources.lines, dates))
+    return receipt_groups(receipts, reported_headers(sources, rules, dates), rules.needs_header)
+
+
+def shopper_months(sources: Sources, rules: Rules, dates: Column | None) -> DataFrame:
+    """``site_months`` divided by shopper, so that one join of lines to headers serves sales and households alike."""
+    receipts = receipt_measures(rules.scope(sources.lines, dates))
+    headers = with_shopper(reported_headers(sources, rules, dates), rules)
+    return receipt_groups(receipts, headers, rules.needs_header, by=["online", "shopper", "is_visit"])
+
+
+def sales_kpis(groups: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
+    """Revenue, transactions and quantities per month, banner and country total, from ``site_months``."""
+    return banner_sales(groups, site_stores(sources).where(rules.keeps_store), rules.by_card)
 
 
 def with_household_counts(kpis: DataFrame, counts: DataFrame) -> DataFrame:
@@ -46,8 +65,9 @@ def with_household_counts(kpis: DataFrame, counts: DataFrame) -> DataFrame:
 
 def monthly_kpis(sources: Sources, rules: Rules, dates: Column | None = None) -> DataFrame:
     """``sales_kpis`` with the number of distinct ``households``, for any number of months."""
-    kpis = sales_kpis(receipt_measures(rules.scope(sources.lines, dates)), sources, rules, dates)
-    shoppers = reported_visits(sources, rules, dates).select(month_of().alias("report_month"), *SHOPPER_KEY).distinct()
+    groups = materialize(shopper_months(sources.pruned(rules.codes), rules, dates))
+    kpis = sales_kpis(combine_groups(groups), sources, rules)
+    shoppers = at_banners(groups, sources, rules).selectExpr("sale_month AS report_month", *SHOPPER_KEY).distinct()
     counts = with_country_total(
         with_household(shoppers, sources, rules),
         ["report_month", "country_key"],

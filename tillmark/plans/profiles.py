@@ -119,6 +119,10 @@ class Rules:
     def __iter__(self) -> Iterator[CountryProfile]:
         return iter(self._profiles)
 
+    @property
+    def codes(self) -> list[str]:
+        return [profile.code for profile in self]
+
     @property
     def reads_cards(self) -> bool:
         return any(profile.identity is Identity.CARD for profile in self)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from tillmark.functions.columns import named
 from tillmark.functions.numbers import ratio, whole_units
-from tillmark.functions.periods import Period
+from tillmark.functions.periods import WINDOW_MONTHS, Period
 from tillmark.functions.retail import TOTAL_BANNER
-from tillmark.operators.banner_sales import receipt_measures
-from tillmark.plans.kpis import sales_kpis, with_household_counts
+from tillmark.operators.banner_sales import combine_groups
+from tillmark.plans.kpis import sales_kpis, shopper_months, site_months, with_household_counts
 from tillmark.plans.profiles import Rules
-from tillmark.plans.retention import household_presence, retention_counts
+from tillmark.plans.retention import at_banners, household_presence, presence_of, retention_counts
 from tillmark.sources.readers import Sources
+from tillmark.workspace import materialize
 
 # The report's columns, under the names and in the order that its readers expect.
 _COLUMNS = (
@@ -44,11 +47,25 @@ _COLUMNS = (
 REPORT_SCHEMA = StructType([StructField(name, kind, True, {"comment": text}) for name, kind, text in _COLUMNS])
 
 
-def loyalty_report(sources: Sources, rules: Rules, period: Period) -> DataFrame:
-    """The report for every country of ``rules`` and every month of ``period``, as one plan."""
-    in_period = period.contains()
-    kpis = sales_kpis(receipt_measures(rules.scope(sources.lines, in_period)), sources, rules, in_period)
-    return assemble_report(kpis, retention_counts(household_presence(sources, rules, period), period), rules)
+def loyalty_report(
+    sources: Sources, rules: Rules, period: Period, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """The report for every country of ``rules`` and every month of ``period``.
+
+    Retention needs two years of receipts, but only their keys. A few months' sales are therefore read on
+    their own. For a year or more the two would overlap too much, so lines and headers are joined once, and
+    ``store`` keeps the reduced result for both uses.
+    """
+    history = period.with_history()
+    if len(period) < WINDOW_MONTHS:
+        groups = site_months(sources.pruned(rules.codes, period), rules, period.contains())
+        presence = household_presence(sources, rules, period)
+    else:
+        shared = store(shopper_months(sources.pruned(rules.codes, history), rules, history.contains()))
+        groups = combine_groups(shared.where(period.contains("sale_month")))
+        visits = at_banners(shared, sources, rules).withColumnRenamed("sale_month", "date_key")
+        presence = presence_of(visits, sources, rules, period)
+    return assemble_report(sales_kpis(groups, sources, rules), retention_counts(presence, period), rules)
 
 
 def assemble_report(kpis: DataFrame, retention: DataFrame, rules: Rules) -> DataFrame:

@@ -26,24 +26,38 @@ from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import RECEIPT_KEY, SITE_KEY
 
 SHOPPER_KEY = ["country_key", "banner", "shopper"]
+TALLIES = {
+    "households": "known AND in_month",
+    "retained": "known AND in_current AND in_previous",
+    "gained": "known AND in_current AND NOT in_previous",
+    "lost": "known AND in_previous AND NOT in_current",
+    "unknown_current": "NOT known AND in_current",
+    "unknown_previous": "NOT known AND in_previous",
+}
 _WINDOW_BITS = (1 << WINDOW_MONTHS) - 1
 
 
-def reported_visits(sources: Sources, rules: Rules, dates: Column | None = None) -> DataFrame:
-    """Reported receipts that have lines, with their ``banner`` and ``shopper``.
+def with_shopper(headers: DataFrame, rules: Rules) -> DataFrame:
+    """Add ``online``, the ``shopper``, and whether the header ``is_visit`` of one.
 
-    The shopper is the card shown or the customer id, as the country has it. Receipts without a card
-    drop, while those without a customer id stay, with a null shopper.
+    The shopper is the card shown or the customer id, as the country has it. A receipt without a card
+    is no visit, while one without a customer id is, of a null shopper.
     """
-    headers = (
-        with_complete_key(rules.scope(sources.headers, dates))
-        .where(rules.keeps_header)
-        .withColumns({"by_card": rules.by_card, "online": is_online()})
-        .where(f"NOT by_card OR card_key <> '{NO_CARD}'")
-        .selectExpr(*RECEIPT_KEY, "online", "IF(by_card, card_key, cust_id) AS shopper")
+    return headers.withColumns({"by_card": rules.by_card, "online": is_online()}).selectExpr(
+        "*", "IF(by_card, card_key, cust_id) AS shopper", f"NOT by_card OR card_key <> '{NO_CARD}' AS is_visit"
     )
+
+
+def at_banners(rows: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
+    """The visits among rows ``with_shopper``, once for each reported ``banner`` that they count under."""
     banners = site_matches(with_banners(site_stores(sources).where(rules.keeps_store)), "online", "banner")
-    labelled = lookup(headers, banners, [*SITE_KEY, "online"]).selectExpr(*RECEIPT_KEY, "banner", "shopper")
+    return lookup(rows.where("is_visit"), banners, [*SITE_KEY, "online"])
+
+
+def reported_visits(sources: Sources, rules: Rules, dates: Column | None = None) -> DataFrame:
+    """Reported receipts that have lines, with their ``banner`` and ``shopper``."""
+    headers = with_shopper(with_complete_key(rules.scope(sources.headers, dates)).where(rules.keeps_header), rules)
+    labelled = at_banners(headers, sources, rules).selectExpr(*RECEIPT_KEY, "banner", "shopper")
     sold = with_complete_key(rules.scope(sources.lines, dates)).selectExpr(*RECEIPT_KEY)
     return sold.distinct().join(labelled.distinct(), RECEIPT_KEY)
 
@@ -70,10 +84,16 @@ def household_presence(sources: Sources, rules: Rules, period: Period) -> DataFr
     Bit ``n`` of ``month_bits`` is the month ``n`` before the period's last. A household has a row for
     each of its cards, and presence from separate batches of lines can simply be unioned.
     """
+    history = period.with_history()
+    visits = reported_visits(sources.pruned(rules.codes, history), rules, history.contains())
+    return presence_of(visits, sources, rules, period)
+
+
+def presence_of(visits: DataFrame, sources: Sources, rules: Rules, period: Period) -> DataFrame:
+    """``household_presence`` from rows that have a shopper, a banner and any ``date_key`` of the month."""
     check_length(period)
     shoppers = (
-        reported_visits(sources, rules, period.with_history().contains())
-        .withColumn("age", months_apart("date_key", date_literal(period.last)))
+        visits.withColumn("age", months_apart("date_key", date_literal(period.last)))
         .groupBy(*SHOPPER_KEY)
         .agg(*named(month_bits="bit_or(shiftleft(1L, age))"))
     )
@@ -87,6 +107,11 @@ def retention_counts(presence: DataFrame, period: Period) -> DataFrame:
     An empty class is null. Sales to a null household belong to no class, but turn an empty ``gained``
     or ``lost`` into 0 when they fall in that class's window.
     """
+    return settle_tallies(retention_tallies(presence, period))
+
+
+def retention_tallies(presence: DataFrame, period: Period) -> DataFrame:
+    """The ``TALLIES`` behind ``retention_counts``, which add up over disjoint sets of households."""
     check_length(period)
     households = with_country_total(presence, HOUSEHOLD_KEY, named(month_bits="bit_or(month_bits)"))
     windows = (
@@ -101,17 +126,23 @@ def retention_counts(presence: DataFrame, period: Period) -> DataFrame:
         )
         .where("in_current OR in_previous")
     )
-    counts = windows.groupBy("age", *LEVEL_KEY).agg(
-        *named(
-            households="count_if(known AND in_month)",
-            retained="sum(CASE WHEN known AND in_current AND in_previous THEN 1 END)",
-            gained="sum(CASE WHEN in_current AND NOT (known AND in_previous) THEN int(known) END)",
-            lost="sum(CASE WHEN in_previous AND NOT (known AND in_current) THEN int(known) END)",
-        )
-    )
+    tallies = {name: f"count_if({test})" for name, test in TALLIES.items()}
+    counts = windows.groupBy("age", *LEVEL_KEY).agg(*named(**tallies))
     return counts.selectExpr(f"add_months({date_literal(period.last)}, -age) AS report_month", "* EXCEPT (age)")
 
 
+def settle_tallies(tallies: DataFrame) -> DataFrame:
+    """Turn ``retention_tallies`` into ``retention_counts``."""
+    return tallies.selectExpr(
+        "report_month",
+        *LEVEL_KEY,
+        "households",
+        "nullif(retained, 0) AS retained",
+        "IF(gained + unknown_current > 0, gained, NULL) AS gained",
+        "IF(lost + unknown_previous > 0, lost, NULL) AS lost",
+    )
+
+
 def retention_history(sources: Sources, rules: Rules, period: Period) -> DataFrame:
     """Retention of known households for every banner that has one in either window."""
     presence = household_presence(sources, rules, period).where("household IS NOT NULL")
@@ -137,8 +168,9 @@ def retention_status(sources: Sources, rules: Rules, as_of: date) -> DataFrame:
     def status(first: str, last: str) -> str:
         return f"CASE WHEN {first} >= {boundary} THEN 'gained' WHEN {last} < {boundary} THEN 'lost' ELSE 'retained' END"
 
+    windows = Period.before(as_of, 2 * WINDOW_MONTHS)
     shoppers = (
-        reported_visits(sources, rules, Period.before(as_of, 2 * WINDOW_MONTHS).contains())
+        reported_visits(sources.pruned(rules.codes, windows), rules, windows.contains())
         .groupBy(*SHOPPER_KEY)
         .agg(*named(first_date="min(date_key)", last_date="max(date_key)"))
     )

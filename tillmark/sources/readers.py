@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillmark.functions.periods import timestamp_literal
+from tillmark.functions.periods import Period, timestamp_literal
 from tillmark.sources.schemas import SCHEMAS, SourceError, check_schema
 
 CATALOG = "table"
+RECEIPT_TABLES = ("receipt_lines", "receipt_headers")
 
 
 @dataclass(frozen=True, eq=False)
 class Sources:
-    """The input tables by name. Each is opened only when a job asks for it.
+    """The input tables by name. Each is opened and checked when a job first asks for it.
 
     A location is a DataFrame, a path to files in ``source_format`` (Parquet, ORC or another
     format that stores its schema), or a catalog name when ``source_format`` is ``"table"``.
@@ -30,6 +32,7 @@ class Sources:
     locations: Mapping[str, str | DataFrame]
     source_format: str = "parquet"
     customer_id_countries: Sequence[str] = ("ESP",)
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, source_format: str = "parquet") -> Sources:
@@ -38,33 +41,34 @@ class Sources:
 
     def replacing(self, **locations: str | DataFrame) -> Sources:
         """The same sources with some tables taken from elsewhere."""
-        return replace(self, locations={**self.locations, **locations})
+        changed = replace(self, locations={**self.locations, **locations})
+        changed._opened.update({table: rows for table, rows in self._opened.items() if table not in locations})
+        return changed
 
     def loaded_before(self, moment: date) -> Sources:
         """The sources as a run at ``moment`` saw them, without the receipts that arrived later."""
         arrived = f"loaded_at < {timestamp_literal(moment)}"
-        return self.replacing(receipt_lines=self.lines.where(arrived), receipt_headers=self.headers.where(arrived))
+        return self.replacing(**{table: self._open(table).where(arrived) for table in RECEIPT_TABLES})
+
+    def pruned(self, countries: Sequence[str], period: Period | None = None) -> Sources:
+        """The sources without the partitions of other countries and months, if the receipts are stored in any."""
+        filters = {"sale_country": F.col("sale_country").isin(list(countries))}
+        if period:
+            filters["sale_month"] = period.contains("sale_month")
+        narrowed = {}
+        for table in RECEIPT_TABLES:
+            for column in sorted(filters.keys() & set(self._open(table).columns)):
+                narrowed[table] = narrowed.get(table, self._open(table)).where(filters[column])
+        return self.replacing(**narrowed) if narrowed else self
 
     def read(self, table: str) -> DataFrame:
-        """One table under its declared schema."""
-        location = self._location(table)
-        if isinstance(location, str) and self.source_format != CATALOG:
-            stored = self.spark.read.schema(SCHEMAS[table]).load(location, self.source_format)
-        else:
-            stored = self._as_stored(table)
-        return stored.selectExpr(*SCHEMAS[table].names)
+        """One table under its declared schema. Raises ``SourceError`` unless it exists with these columns."""
+        return self._open(table).selectExpr(*SCHEMAS[table].names)
 
     def check(self, *tables: str) -> None:
-        """Raise ``SourceError`` unless the tables exist with their declared columns.
-
-        Jobs that publish call this first, since a column missing from a file reads as null.
-        """
+        """Raise now what ``read`` would raise, for jobs that write one table before they read another."""
         for table in tables:
-            try:
-                actual = self._as_stored(table).schema
-            except AnalysisException as error:
-                raise SourceError(f"{table} cannot be read: {error.getMessage()}") from error
-            check_schema(table, actual)
+            self._open(table)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -86,13 +90,20 @@ class Sources:
     def stores(self) -> DataFrame:
         return self.read("stores")
 
-    def _location(self, table: str) -> str | DataFrame:
-        if table not in self.locations:
-            raise SourceError(f"{table} has no location")
-        return self.locations[table]
+    def _open(self, table: str) -> DataFrame:
+        if table not in self._opened:
+            try:
+                stored = self._as_stored(table)
+            except AnalysisException as error:
+                raise SourceError(f"{table} cannot be read: {error.getMessage()}") from error
+            check_schema(table, stored.schema)
+            self._opened[table] = stored
+        return self._opened[table]
 
     def _as_stored(self, table: str) -> DataFrame:
-        location = self._location(table)
+        if table not in self.locations:
+            raise SourceError(f"{table} has no location")
+        location = self.locations[table]
         if isinstance(location, DataFrame):
             return location
         if self.source_format == CATALOG:

@@ -77,6 +77,7 @@ SCHEMAS = {
     ),
     "stage_log": _schema(job_id=_LONG, stage_id=_LONG, stage_name=_TEXT, start_ms=_LONG, end_ms=_LONG),
     "metric_log": _schema(seq=_LONG, run_id=_TEXT, name=_TEXT, kind=_TEXT, value=DoubleType()),
+    "offer_assignments": _schema(campaign_date=DateType(), country_key=_TEXT, household=_TEXT, offered=BooleanType()),
 }
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.columns import named, not_null
 from tillmark.functions.numbers import doubles, exact_sum, ratio, weighted_sum
 from tillmark.functions.periods import month_index
-from tillmark.operators.banner_sales import banner_sales, receipt_measures
+from tillmark.operators.banner_sales import banner_sales, receipt_groups, receipt_measures
 from tillmark.operators.ranking import top_k
 from tillmark.operators.receipts import priced
 from tillmark.operators.sites import site_chains, site_matches, site_stores
@@ -56,13 +56,9 @@ def best_stores(sources: Sources, k: int = 3) -> DataFrame:
 
 def against_last_year(sources: Sources) -> DataFrame:
     """Each banner's monthly and year-to-date revenue beside that of a year earlier, with no exclusions."""
-    sales = banner_sales(
-        receipt_measures(sources.lines.where(not_null("date_key"))),
-        sources.headers.withColumn("copies", F.lit(1)),
-        site_stores(sources),
-        by_card=F.lit(True),
-        needs_header=F.lit(False),
-    )
+    receipts = receipt_measures(sources.lines.where(not_null("date_key")))
+    groups = receipt_groups(receipts, sources.headers.withColumn("copies", F.lit(1)), needs_header=F.lit(False))
+    sales = banner_sales(groups, site_stores(sources), by_card=F.lit(True))
     by_month = "PARTITION BY country_key, banner ORDER BY month"
     return (
         sales.where("banner IS NOT NULL")
