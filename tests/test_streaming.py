@@ -5,17 +5,20 @@ from itertools import count
 
 import pytest
 
-from tests.support import ONE_STORE, assert_rows, header, line, write_table
-from tillmark import Period, Rules, Settings, Sources
+from tests.support import ONE_STORE, assert_matches_sql, assert_rows, header, line, shuffles_at_most, write_table
+from tillmark import Period, Rules, Settings, Sources, Table
+from tillmark.streaming import feeds as feeds_module
 from tillmark.streaming.alerts import alert_table, raise_alerts
 from tillmark.streaming.feeds import catch_up, read_feed
 from tillmark.streaming.header_versions import append_new_versions
-from tillmark.streaming.matching import match_receipts
+from tillmark.streaming.matching import match_receipts, with_matches
 from tillmark.streaming.report import maintain_report
 from tillmark.streaming.site_sales import maintain_site_sales, site_sales_table
-from tillmark.streaming.snapshots import Snapshot
-from tillmark.streaming.spells import track_spells
+from tillmark.streaming.snapshots import Journal, Snapshot
+from tillmark.streaming.spells import spell_journal, stream_household_spells, track_spells
+from tillmark.streaming.sql import HOUSEHOLD_SPELLS
 from tillmark.warehouse.headers import header_table
+from tillmark.workspace import materialize
 
 
 class Feeds:
@@ -31,7 +34,7 @@ class Feeds:
     def deliver(self, job, **tables):
         for table, rows in tables.items():
             write_table(self.folder / table / f"{next(self.numbers)}.parquet", table, rows)
-        catch_up(job, str(self.folder / "checkpoint"))
+        return catch_up(job, str(self.folder / "checkpoint"))
 
     def repeat_last_batch(self, job):
         """Resume as after a crash between writing the last batch and recording it as done."""
@@ -92,7 +95,7 @@ def test_lines_wait_for_a_lagging_header_feed_and_are_then_forgotten(spark, feed
 
 
 def test_a_late_visit_joins_two_spells(spark, feeds, folder_of, database):
-    spells = Snapshot(spark, f"{database}.spells")
+    spells = spell_journal(spark, f"{database}.spells")
     job = track_spells(feeds.stream("receipt_headers"), Sources.in_folder(spark, folder_of()), spells)
     neighbour = header("2024-01-01", customer="K2")
     feeds.deliver(job, receipt_headers=[header("2024-01-01"), header("2024-06-29"), neighbour])
@@ -115,6 +118,7 @@ def test_an_alert_is_stored_once_as_its_hour_fills_up(spark, feeds, database):
     feeds.deliver(job, query_log=[{**slow("02:59"), "seconds": 1.0}])
     feeds.repeat_last_batch(job)
     assert_rows(table.read().select("window_start", "statements", "costly_count"), [(datetime(2025, 3, 30, 2), 3, 2)])
+    assert feeds.deliver(job, query_log=[slow("02:00") | {"finished_at": "2025-03-01"}]) == 4
 
 
 def test_an_old_line_restates_retention_in_its_own_country_only(spark, feeds, folder_of, database):
@@ -134,3 +138,67 @@ def test_an_old_line_restates_retention_in_its_own_country_only(spark, feeds, fo
     feeds.repeat_last_batch(job)
     assert_rows(spain(), [(20, 1, 1, None)])
     assert italian_files and italian_files <= set(table.read().inputFiles())
+
+
+def test_a_small_batch_neither_shuffles_nor_rewrites_a_large_state(spark, tmp_path, folder_of, database):
+    headers = [header("2025-03-05", str(number), f"K{number}") for number in range(1000)]
+    sources = Sources.in_folder(spark, folder_of(receipt_headers=headers[:20], **ONE_STORE))
+    report, period = Settings(destination=f"{database}.report").report_table(spark), Period.before(date(2025, 4, 1), 1)
+    spells, versions = spell_journal(spark, f"{database}.spells"), header_table(spark, f"{database}.versions")
+    lines = [line("2025-03-05", str(number)) for number in range(1000)]
+    jobs = {
+        "spells_batches": ("receipt_headers", headers, lambda stream: track_spells(stream, sources, spells)),
+        "versions": ("receipt_headers", headers, lambda stream: append_new_versions(stream, versions)),
+        "report_receipts_batches": (
+            "receipt_lines",
+            lines,
+            lambda stream: maintain_report(stream, sources, Rules(), period, report),
+        ),
+    }
+    for state, (table, rows, start) in jobs.items():
+        (tmp_path / state).mkdir()
+        feeds = Feeds(spark, tmp_path / state)
+        job = start(feeds.stream(table))
+        feeds.deliver(job, **{table: rows})
+        files = set(Table(spark, f"{database}.{state}").read().inputFiles())
+        with shuffles_at_most(spark, 50):
+            feeds.deliver(job, **{table: [rows[0], rows[1] | {"trx_key": "new"}]})
+        assert files and files < set(Table(spark, f"{database}.{state}").read().inputFiles())
+
+
+def test_a_journal_stays_right_through_compactions_repeats_and_empty_batches(spark, database):
+    def add_up(parts):
+        return parts.groupBy("key").sum("amount").toDF("key", "amount")
+
+    journal = Journal(spark, f"{database}.totals", keys=["key"], span=2)
+    for batch_id, keys in [(0, "abc"), (1, "a"), (2, "ab"), (2, "ab"), (3, "d"), (4, "a"), (5, "")]:
+        changes = spark.range(1).selectExpr(f"explode(regexp_extract_all('{keys}', '.', 0)) AS key", "1L AS amount")
+        journal.update(batch_id, changes, add_up)
+    assert_rows(journal.read(), [("a", 4), ("b", 2), ("c", 1), ("d", 1)])
+    assert spark.sql(f"SHOW PARTITIONS {database}.totals_batches").count() == 4
+
+
+def test_a_stopped_stream_resumes_from_its_folder_under_a_new_catalog(spark, tangled_dir, tmp_path, monkeypatch):
+    def killed_after_one_delivery(job, checkpoint):
+        catch_up(job, checkpoint)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(feeds_module, "catch_up", killed_after_one_delivery)
+        stream_household_spells(spark, tangled_dir, folder=str(tmp_path))
+    for _ in ("resumed", "with nothing left to do"):
+        spells = stream_household_spells(spark, tangled_dir, folder=str(tmp_path))
+        assert_matches_sql(spells, tangled_dir, HOUSEHOLD_SPELLS)
+
+
+def test_the_lines_of_a_hot_receipt_are_matched_in_several_tasks(spark, skew_in_small):
+    key = "DATE '2025-01-01' AS date_key, 'ITA' AS country_key, 'S1' AS site_key, 'S' AS trx_type, 'POS' AS rec_src"
+    arrivals = spark.range(0, 3000, numPartitions=4).selectExpr(
+        *key.split(", "),
+        "IF(id % 50 = 7, string(id), 'hot') AS trx_key",
+        "TIMESTAMP_NTZ '2025-01-01' + id * INTERVAL 1 HOUR AS loaded_at",
+        "id IN (500, 2000) AS has_header",
+    )
+    matched = with_matches(materialize(arrivals), 168).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sum(row.matched for row in matched) == 2 * (168 + 1 + 168 - 7)
+    assert len({row.task for row in matched if row.trx_key == "hot"}) > 1

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmark.functions.columns import any_of
+from tillmark.operators.joins import split_by_keys
 from tillmark.session import session_setting
 from tillmark.workspace import cached, path_exists
 
@@ -89,26 +90,40 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the existing table, matching columns by name."""
-        self._insert(rows, overwrite=False)
+        self._insert(self._arranged(rows), overwrite=False)
 
     def append_new(self, rows: DataFrame) -> None:
-        """Add, once each, the rows that the existing table lacks. Only their partitions are read."""
-        touched = self._partitions_of(rows)
-        if touched:
-            stored = self._read_partitions(touched).withColumn("_stored", F.lit(True))
-            both = rows.withColumn("_stored", F.lit(False)).unionByName(stored)
-            self.append(both.groupBy(*rows.columns).agg(F.bool_or("_stored").alias("_stored")).where("NOT _stored"))
+        """Add, once each, the rows that the existing table lacks.
+
+        Only their partitions are read, and only the stored rows that may equal one of them are shuffled.
+        """
+        with cached(rows):
+            touched = self._partitions_of(rows)
+            if touched:
+                stored, _ = split_by_keys(self._read_partitions(touched), rows, rows.columns)
+                both = rows.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
+                self.append(both.groupBy(*rows.columns).agg(F.bool_or("_stored").alias("_stored")).where("NOT _stored"))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``. All others stay, so no rows change nothing."""
-        self._require_partitions()
-        with session_setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            self._insert(rows, overwrite=True)
+        self._overwrite(self._arranged(rows))
+
+    def rewrite(self, affected: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that occur in ``affected`` by what ``transform`` makes of their rows.
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        It must leave each row in its partition. Files follow its tasks, as the rows are not shuffled again.
+        """
+        touched = self._partitions_of(affected)
+        if touched:
+            self._overwrite(transform(self._read_partitions(touched)))
+
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], keys: Sequence[str] = ()
+    ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(their stored rows, changes)``.
 
-        The first merge creates the table, with the columns of ``changes``.
+        If a change only concerns the rows that share its ``keys``, the others bypass ``combine`` and are
+        copied without a shuffle. The first merge creates the table, with the columns of ``changes``.
         """
         if not self.exists():
             self.create(changes.schema)
@@ -117,7 +132,10 @@ class Table:
                 return
         with cached(changes):
             touched = self._partitions_of(changes)
-            if touched:
+            if touched and keys:
+                concerned, others = split_by_keys(self._read_partitions(touched), changes, keys)
+                self._overwrite(others.unionByName(self._arranged(combine(concerned, changes))))
+            elif touched:
                 self.replace_partitions(combine(self._read_partitions(touched), changes))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -127,7 +145,7 @@ class Table:
             same_key = F.expr(" AND ".join(f"stored.{key} <=> changes.{key}" for key in keys))
             return stored.alias("stored").join(changes.alias("changes"), same_key, "left_anti").unionByName(changes)
 
-        self.merge(rows, newest)
+        self.merge(rows, newest, () if self.small_partitions else keys)
 
     def delete(self, condition: Column) -> int:
         """Delete the rows for which ``condition`` is true, and return their number.
@@ -185,9 +203,14 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        self._require_partitions()
+        with session_setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            self._insert(rows, overwrite=True)
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         in_table_order = rows.selectExpr(*(f"`{name}`" for name in self.spark.table(self.name).columns))
-        self._arranged(in_table_order).write.insertInto(self.name, overwrite)
+        in_table_order.write.insertInto(self.name, overwrite)
 
     def _drop_partition(self, partition: Row) -> None:
         spec = ", ".join(f"{column} = :value_{index}" for index, column in enumerate(self.partition_by))

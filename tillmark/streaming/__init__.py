@@ -4,5 +4,7 @@ Each job takes streaming DataFrames and returns a ``DataStreamWriter``, to which
 checkpoint location and a trigger. Repeating a batch after a failure gives the same tables.
 
 The functions that take a data folder replay its stored tables through a job and return the final
-result. They write to the ``database`` that they are given, or else to a new one in scratch space.
+result. They write to the ``database`` that they are given, or else to a new one in scratch space. Given a
+``folder``, they keep their checkpoint, state and output there, and a later call resumes where they stopped,
+also in another process.
 """

@@ -10,7 +10,7 @@ from tillmark.functions.columns import named
 from tillmark.monitoring.statements import DEFAULT_LIMITS, CostLimits, cost_counts, with_cost_flags
 from tillmark.sources.readers import Sources
 from tillmark.sources.tables import Table
-from tillmark.streaming.feeds import replay, state_partitions
+from tillmark.streaming.feeds import kept_in, replay, state_partitions
 from tillmark.workspace import scratch_database
 
 # The state is a hundred windows per day of allowed lateness, however many statements there are.
@@ -19,8 +19,8 @@ STATE_PARTITIONS = 2
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 
-def alert_table(spark: SparkSession, name: str) -> Table:
-    return Table(spark, name, partition_by=("alert_year",), sort_by=("window_start",), small_partitions=True)
+def alert_table(spark: SparkSession, name: str, location: str | None = None) -> Table:
+    return Table(spark, name, ("alert_year",), sort_by=("window_start",), location=location, small_partitions=True)
 
 
 def raise_alerts(
@@ -33,7 +33,8 @@ def raise_alerts(
     """Keep one row for each hour, starting at any quarter, that has at least ``min_costly`` costly statements.
 
     An alert appears as soon as its hour reaches the threshold and is updated in place after that. The
-    watermark only bounds the state: statements may be out of order by up to ``lateness``.
+    watermark only bounds the state: statements may be out of order by up to ``lateness``. ``catch_up``
+    reports what comes later than that.
     """
     # A watermark needs an instant. Counting from the epoch keeps the session's time zone out of it.
     instant = f"timestamp_seconds(CAST(finished_at - {_EPOCH} AS DECIMAL(18, 6)))"
@@ -47,14 +48,17 @@ def raise_alerts(
         .selectExpr(f"{_EPOCH} + unix_seconds(window.start) * INTERVAL 1 SECOND AS window_start", "* EXCEPT (window)")
         .withColumn("alert_year", F.year("window_start"))
     )
+    table.create(alerts.schema)
     writer = alerts.writeStream.outputMode("update")
     return writer.foreachBatch(lambda changed, _: table.upsert(changed, ["window_start"]))
 
 
-def stream_costly_query_alerts(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def stream_costly_query_alerts(
+    spark: SparkSession, data_dir: str, database: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Stream the statement log and return every alert raised."""
-    table = alert_table(spark, f"{database or scratch_database(spark)}.costly_query_alerts")
+    table = alert_table(spark, f"{database or scratch_database(spark)}.costly_query_alerts", kept_in(folder, "alerts"))
     sources = Sources.in_folder(spark, data_dir)
     with state_partitions(spark, STATE_PARTITIONS):
-        replay(sources, ["query_log"], lambda statements: raise_alerts(statements, table), "finished_at")
+        replay(sources, ["query_log"], lambda statements: raise_alerts(statements, table), folder, "finished_at")
     return table.read().drop("alert_year")

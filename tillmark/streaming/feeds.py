@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
 from datetime import date, datetime
@@ -14,10 +15,17 @@ from tillmark.functions.periods import timestamp_literal
 from tillmark.session import session_setting
 from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import SCHEMAS
-from tillmark.workspace import ScratchFolder
+from tillmark.workspace import ScratchFolder, path_exists
 
 DELIVERIES = 3
 
+logger = logging.getLogger(__name__)
+
+
+def kept_in(folder: str | None, table: str) -> str | None:
+    """The location of a job's table within its folder, if it has one."""
+    return folder and f"{folder}/tables/{table}"
+
 
 def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream under the declared schema of ``table``."""
@@ -33,19 +41,27 @@ def state_partitions(spark: SparkSession, partitions: int) -> AbstractContextMan
     return session_setting(spark, "spark.sql.shuffle.partitions", str(partitions))
 
 
-def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
-    """Resume a job from its checkpoint, process all that has arrived since, and stop it."""
+def catch_up(job: DataStreamWriter, checkpoint: str) -> int:
+    """Resume a job from its checkpoint, process all that has arrived since, and stop it.
+
+    Returns, and warns of, the number of updates that its watermark dropped because their rows came too late.
+    """
     query = job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    if dropped:
+        logger.warning("The job at %s dropped %d update(s) that came after its watermark", checkpoint, dropped)
+    return dropped
 
 
 def replay(
     sources: Sources,
     tables: Sequence[str],
     job: Callable[..., DataStreamWriter],
+    folder: str | None = None,
     time_column: str = "loaded_at",
     cuts: Sequence[date] = (),
 ) -> None:
@@ -53,16 +69,18 @@ def replay(
 
     History is divided into deliveries at the ascending ``cuts``, or else into equal spans of time. The job
     is stopped after each delivery and resumed from its checkpoint for the next, as a scheduled one is.
+    Deliveries and checkpoint lie in ``folder``, by default scratch space; none is made twice.
     """
-    folder = ScratchFolder(sources.spark)
-    stored = {table: sources.read(table) for table in tables}
+    spark, stored = sources.spark, {table: sources.read(table) for table in tables}
+    folder = folder or ScratchFolder(spark).path
     moments = [timestamp_literal(cut) for cut in cuts or _even_cuts(stored.values(), time_column)]
     starts = ["true", *(f"{time_column} >= {moment}" for moment in moments)]
     ends = [*(f"{time_column} < {moment}" for moment in moments), "true"]
-    for start, end in zip(starts, ends, strict=True):
+    for delivery, (start, end) in enumerate(zip(starts, ends, strict=True)):
         for table, rows in stored.items():
-            rows.where(f"{start} AND {end}").write.parquet(folder / table, mode="append")
-        catch_up(job(*(read_feed(sources.spark, folder / table, table) for table in tables)), folder / "checkpoint")
+            if not path_exists(spark, f"{folder}/{table}/{delivery}/_SUCCESS"):
+                rows.where(f"{start} AND {end}").write.parquet(f"{folder}/{table}/{delivery}", mode="append")
+        catch_up(job(*(read_feed(spark, f"{folder}/{table}/*", table) for table in tables)), f"{folder}/checkpoint")
 
 
 def _even_cuts(tables: Iterable[DataFrame], column: str) -> list[datetime]:

@@ -9,7 +9,7 @@ from tillmark.functions.periods import month_of
 from tillmark.operators.receipts import with_complete_key
 from tillmark.sources.readers import Sources
 from tillmark.sources.tables import Table
-from tillmark.streaming.feeds import replay
+from tillmark.streaming.feeds import kept_in, replay
 from tillmark.warehouse.headers import header_table
 from tillmark.workspace import scratch_database
 
@@ -26,8 +26,11 @@ def append_new_versions(headers: DataFrame, table: Table) -> DataStreamWriter:
     return versions.writeStream.foreachBatch(lambda batch, _: table.append_new(batch))
 
 
-def stream_header_dedup(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def stream_header_dedup(
+    spark: SparkSession, data_dir: str, database: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Stream all headers, dropping copies and resends but keeping corrections."""
-    table = header_table(spark, f"{database or scratch_database(spark)}.header_versions")
-    replay(Sources.in_folder(spark, data_dir), ["receipt_headers"], lambda headers: append_new_versions(headers, table))
+    table = header_table(spark, f"{database or scratch_database(spark)}.header_versions", kept_in(folder, "versions"))
+    sources = Sources.in_folder(spark, data_dir)
+    replay(sources, ["receipt_headers"], lambda headers: append_new_versions(headers, table), folder)
     return table.read().drop("sale_month")

@@ -15,12 +15,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillmark.functions.columns import named, not_null
 from tillmark.functions.numbers import AMOUNT, doubles, exact_sum
 from tillmark.functions.periods import timestamp_literal
+from tillmark.operators.joins import group_totals
 from tillmark.operators.receipts import priced, with_complete_key
 from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import RECEIPT_KEY
-from tillmark.streaming.feeds import replay
+from tillmark.streaming.feeds import kept_in, replay
 from tillmark.streaming.snapshots import Snapshot
-from tillmark.workspace import cached, scratch_database
+from tillmark.workspace import Intermediates, scratch_database
 
 TOLERANCE_HOURS = 168
 
@@ -36,41 +37,61 @@ def match_receipts(
     A line is matched by a header loaded at most ``hours`` before or after it, and counts as unmatched
     until then. Each feed must come in order of ``loaded_at``, but one may lag behind the other.
     """
-    open_rows = Snapshot(days.spark, f"{days.name}_open")
+    open_rows = Snapshot(days.spark, f"{days.name}_open", days.location and f"{days.location}_open")
     sales = priced(lines.where(not_null(*_DAY))).selectExpr(
         *_ARRIVAL, "false AS has_header", "1L AS lines", f"CAST(eur AS {AMOUNT}) AS revenue"
     )
     arrivals = sales.union(with_complete_key(headers).selectExpr(*_ARRIVAL, "true", "0L", "0"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(_matched(open_rows.previous(batch_id, batch), batch, hours)) as matched:
+        with Intermediates() as scratch:
+            reduced = scratch.store(_reduced(open_rows.previous(batch_id, batch), batch))
+            matched = scratch.store(with_matches(reduced, hours), replacing=reduced)
             days.fold(batch_id, _daily_changes(matched), _daily_totals)
             open_rows.store(batch_id, _still_open(matched, hours))
 
     return arrivals.writeStream.foreachBatch(process)
 
 
-def stream_receipt_matching(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def stream_receipt_matching(
+    spark: SparkSession, data_dir: str, database: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Stream both feeds and report, per day and country, the sales with and without a header within a week."""
-    days = Snapshot(spark, f"{database or scratch_database(spark)}.receipt_matching")
-    feeds = ["receipt_lines", "receipt_headers"]
-    replay(Sources.in_folder(spark, data_dir), feeds, lambda lines, headers: match_receipts(lines, headers, days))
+    days = Snapshot(spark, f"{database or scratch_database(spark)}.receipt_matching", kept_in(folder, "days"))
+    sources, feeds = Sources.in_folder(spark, data_dir), ["receipt_lines", "receipt_headers"]
+    replay(sources, feeds, lambda lines, headers: match_receipts(lines, headers, days), folder)
     revenues = doubles("matched_revenue", "unmatched_revenue")
     return days.read().select(*_DAY, "matched_lines", "unmatched_lines", *revenues)
 
 
-def _matched(carried: DataFrame, batch: DataFrame, hours: int) -> DataFrame:
-    tolerance = f"INTERVAL {hours:d} HOURS"
-    last_header = f"""max(IF(has_header, loaded_at, NULL)) OVER (
-        PARTITION BY {", ".join(RECEIPT_KEY)} ORDER BY loaded_at
-        RANGE BETWEEN UNBOUNDED PRECEDING AND {tolerance} FOLLOWING
-    )"""
+def with_matches(arrivals: DataFrame, hours: int) -> DataFrame:
+    """Add whether each arrival is ``matched`` by one of its receipt that ``has_header``.
+
+    Time is cut into spans as long as the tolerance. For a line, only the last header up to the end of its
+    span and the first of the next span matter. Headers are reduced to these two, so the join has one row on
+    that side and can spread a receipt's lines over any number of tasks.
+    """
+    tolerance, keys = f"INTERVAL {hours:d} HOURS", [*RECEIPT_KEY, "span"]
+    span = f"(loaded_at - TIMESTAMP_NTZ '0001-01-01') DIV {tolerance} AS span"
+    keyed = with_complete_key(arrivals).selectExpr("*", span)
+    offered = keyed.where("has_header").selectExpr("*", "explode(array(-1, 0, 1)) AS shift")
+    nearest = group_totals(
+        offered.selectExpr(*_ARRIVAL, "span + shift AS span", "shift"),
+        keys,
+        last_header="max(loaded_at) FILTER (WHERE shift >= 0)",
+        next_header="min(loaded_at) FILTER (WHERE shift < 0)",
+    )
+    in_reach = f"last_header >= loaded_at - {tolerance} OR next_header <= loaded_at + {tolerance}"
+    judged = keyed.join(nearest, keys, "left").selectExpr(*arrivals.columns, f"({in_reach}) IS TRUE AS matched")
+    return judged.union(arrivals.where(~not_null(*RECEIPT_KEY)).selectExpr("*", "false"))
+
+
+def _reduced(carried: DataFrame, batch: DataFrame) -> DataFrame:
     return (
         carried.selectExpr("*", "true AS carried")
         .unionByName(batch.selectExpr("*", "false AS carried"))
         .groupBy(*_ARRIVAL, "carried")
         .agg(*named(has_header="bool_or(has_header)", lines="sum(lines)", revenue=exact_sum("revenue")))
-        .selectExpr("*", f"coalesce({last_header} >= loaded_at - {tolerance}, false) AS matched")
     )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from datetime import date
 from functools import partial
 from typing import Any
 
@@ -11,62 +13,114 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillmark.functions.columns import any_of, named
-from tillmark.functions.periods import Period
+from tillmark.functions.periods import Period, date_literal, month_start
 from tillmark.jobs.report_run import read_report
 from tillmark.jobs.reports import folder_settings
-from tillmark.operators.banner_sales import combine_receipts, receipt_measures
+from tillmark.operators.banner_sales import LEVEL_KEY, combine_groups, receipt_groups, receipt_measures
 from tillmark.operators.households import HOUSEHOLD_KEY
-from tillmark.plans.kpis import sales_kpis
+from tillmark.operators.receipts import with_complete_key
+from tillmark.plans.kpis import reported_headers, sales_kpis
 from tillmark.plans.profiles import Rules
 from tillmark.plans.report import REPORT_SCHEMA, assemble_report
-from tillmark.plans.retention import household_presence, retention_counts
+from tillmark.plans.retention import TALLIES, presence_of, reported_visits, retention_tallies, settle_tallies
 from tillmark.sources.readers import Sources
+from tillmark.sources.schemas import RECEIPT_KEY
 from tillmark.sources.tables import Table
-from tillmark.streaming.feeds import replay
-from tillmark.streaming.snapshots import Snapshot
+from tillmark.streaming.feeds import kept_in, replay
+from tillmark.streaming.snapshots import Journal, Snapshot
+from tillmark.workspace import Intermediates
 
 
-def maintain_report(lines: DataFrame, sources: Sources, rules: Rules, period: Period, table: Table) -> DataStreamWriter:
+class _ReportState:
+    """What the report needs to remember of earlier lines.
+
+    The large parts, which receipts have been counted and each household's months, are journals. The
+    report itself is read from two sums that the sites and banners bound, to which a batch adds its effect.
+    """
+
+    def __init__(self, table: Table, folder: str | None) -> None:
+        def place(part: str) -> tuple[SparkSession, str, str | None]:
+            return table.spark, f"{table.name}_{part}", kept_in(folder, part)
+
+        self._receipts = Journal(*place("receipts"), keys=RECEIPT_KEY)
+        self._presence = Journal(*place("presence"), keys=HOUSEHOLD_KEY)
+        self._groups = Snapshot(*place("groups"))
+        self._tallies = Snapshot(*place("tallies"))
+
+    def add_sales(self, batch_id: int, receipts: DataFrame, headers: DataFrame, rules: Rules) -> DataFrame:
+        """Take in a batch's ``receipt_measures``, and return the ``receipt_groups`` of all lines so far."""
+        seen = with_complete_key(receipts).selectExpr(*RECEIPT_KEY, "is_newly_flagged AS flagged")
+        known = self._receipts.update(
+            batch_id, seen, lambda parts: parts.groupBy(*RECEIPT_KEY).agg(*named(flagged="bool_or(flagged)"))
+        )
+        counted_once = receipts.join(known, RECEIPT_KEY, "left").withColumns(
+            {
+                "is_new": F.expr("flagged IS NULL"),
+                "is_newly_flagged": F.expr("is_newly_flagged AND flagged IS NOT TRUE"),
+            }
+        )
+        return self._groups.fold(batch_id, receipt_groups(counted_once, headers, rules.needs_header), combine_groups)
+
+    def add_presence(self, batch_id: int, seen: DataFrame, period: Period) -> DataFrame:
+        """Take in a batch's ``household_presence``, and return the ``retention_tallies`` of all lines so far."""
+        before = self._presence.update(
+            batch_id,
+            seen,
+            lambda parts: parts.groupBy(*HOUSEHOLD_KEY, "banner").agg(*named(month_bits="bit_or(month_bits)")),
+        )
+        withdrawn = retention_tallies(before, period).withColumns({name: -F.col(name) for name in TALLIES})
+        changes = retention_tallies(before.unionByName(seen), period).unionByName(withdrawn)
+        sums = named(**{name: f"sum({name})" for name in TALLIES})
+        return self._tallies.fold(batch_id, changes, lambda parts: parts.groupBy("report_month", *LEVEL_KEY).agg(*sums))
+
+
+def maintain_report(
+    lines: DataFrame, sources: Sources, rules: Rules, period: Period, table: Table, folder: str | None = None
+) -> DataStreamWriter:
     """After each batch of lines, replace the slices of ``period`` that it affects.
 
-    Earlier lines are never read again. The job keeps the totals of the period's receipts and each
-    household's months of presence, which is all that the report needs. A line affects its own month and,
-    through retention, the later months of its country. The other tables are read from ``sources``.
+    Earlier lines are never read again, and headers only for the days of the batch. A line affects its own
+    month and, through retention, the later months of its country. The other tables are read from
+    ``sources``. The job's state is kept in ``folder``, or else beside the table.
     """
     table.create(REPORT_SCHEMA)
-    receipt_state = Snapshot(table.spark, f"{table.name}_receipts")
-    presence_state = Snapshot(table.spark, f"{table.name}_presence")
+    state = _ReportState(table, folder)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spans = batch.groupBy("country_key").agg(*named(first="min(date_key)", last="max(date_key)")).collect()
-        headers = sources.headers.where(_within({span.country_key: Period(span.first, span.last) for span in spans}))
-        seen = household_presence(sources.replacing(receipt_lines=batch, receipt_headers=headers), rules, period)
-        presence = presence_state.fold(batch_id, seen, _combine_presence)
-        receipts = receipt_state.fold(batch_id, receipt_measures(batch.where(period.contains())), combine_receipts)
-
-        affected = _within({span.country_key: Period(max(span.first, period.first), period.last) for span in spans})
-        sold = receipts.where(affected)
-        if not sold.isEmpty():
-            kpis = sales_kpis(sold, sources, rules, affected)
-            table.replace_partitions(assemble_report(kpis, retention_counts(presence, period), rules))
+        days = dict(batch.groupBy("country_key").agg(F.collect_set("date_key")).collect())
+        arrived, on_these_days = sources.replacing(receipt_lines=batch), _on_days(days)
+        if days:
+            arrived = arrived.pruned(list(days), Period(min(map(min, days.values())), max(map(max, days.values()))))
+        with Intermediates() as scratch:
+            seen = scratch.store(presence_of(reported_visits(arrived, rules, on_these_days), arrived, rules, period))
+            tallies = state.add_presence(batch_id, seen, period)
+            receipts = scratch.store(receipt_measures(batch.where(period.contains())))
+            headers = reported_headers(arrived, rules, on_these_days & period.contains())
+            groups = state.add_sales(batch_id, receipts, headers, rules)
+        affected = any_of(
+            (F.col("country_key") == code) & (F.col("sale_month") >= month_start(min(dates)))
+            for code, dates in days.items()
+        )
+        kpis = sales_kpis(groups.where(affected), sources, rules)
+        table.replace_partitions(assemble_report(kpis, settle_tallies(tallies), rules))
 
     return rules.scope(lines, period.with_history().contains()).writeStream.foreachBatch(process)
 
 
-def stream_report_refresh(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+def stream_report_refresh(spark: SparkSession, data_dir: str, folder: str | None = None, **settings: Any) -> DataFrame:
     """Stream all lines into the report, one delivery per reported month. Keyword arguments are ``Settings``."""
     run = folder_settings(spark, data_dir, **settings)
+    run = replace(run, destination_path=run.destination_path or kept_in(folder, "report"))
     sources, rules, period, table = run.sources(spark), run.rules(), run.period(), run.report_table(spark)
     sources.check(*rules.tables)
-    job = partial(maintain_report, sources=sources, rules=rules, period=period, table=table)
-    replay(sources, ["receipt_lines"], job, cuts=period.months[1:])
+    job = partial(maintain_report, sources=sources, rules=rules, period=period, table=table, folder=folder)
+    replay(sources, ["receipt_lines"], job, folder, cuts=period.months[1:])
     return read_report(table)
 
 
-def _within(periods: Mapping[str, Period]) -> Column:
-    """Whether a receipt lies in the period given for its country."""
-    return any_of((F.col("country_key") == code) & period.contains() for code, period in periods.items())
-
-
-def _combine_presence(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*HOUSEHOLD_KEY, "banner").agg(*named(month_bits="bit_or(month_bits)"))
+def _on_days(days: Mapping[str, Sequence[date]]) -> Column:
+    """Whether a receipt is of one of the days given for its country."""
+    return any_of(
+        (F.col("country_key") == code) & F.expr(f"date_key IN ({', '.join(map(date_literal, dates))})")
+        for code, dates in days.items()
+    )

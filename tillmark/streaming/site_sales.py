@@ -11,15 +11,15 @@ from tillmark.operators.receipts import priced
 from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import SITE_KEY
 from tillmark.sources.tables import Table
-from tillmark.streaming.feeds import replay, state_partitions
+from tillmark.streaming.feeds import kept_in, replay, state_partitions
 from tillmark.workspace import scratch_database
 
 SITE_DAY = ["date_key", *SITE_KEY]
 STATE_PARTITIONS = 8
 
 
-def site_sales_table(spark: SparkSession, name: str) -> Table:
-    return Table(spark, name, partition_by=("sale_year",), sort_by=SITE_DAY, small_partitions=True)
+def site_sales_table(spark: SparkSession, name: str, location: str | None = None) -> Table:
+    return Table(spark, name, partition_by=("sale_year",), location=location)
 
 
 def maintain_site_sales(lines: DataFrame, table: Table) -> DataStreamWriter:
@@ -42,12 +42,16 @@ def maintain_site_sales(lines: DataFrame, table: Table) -> DataStreamWriter:
         )
         .withColumn("sale_year", F.year("date_key"))
     )
+    table.create(totals.schema)
     return totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, SITE_DAY))
 
 
-def stream_daily_site_sales(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def stream_daily_site_sales(
+    spark: SparkSession, data_dir: str, database: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Stream all lines into daily totals per site, late ones included."""
-    table = site_sales_table(spark, f"{database or scratch_database(spark)}.daily_site_sales")
+    name = f"{database or scratch_database(spark)}.daily_site_sales"
+    table, sources = site_sales_table(spark, name, kept_in(folder, "sales")), Sources.in_folder(spark, data_dir)
     with state_partitions(spark, STATE_PARTITIONS):
-        replay(Sources.in_folder(spark, data_dir), ["receipt_lines"], lambda lines: maintain_site_sales(lines, table))
+        replay(sources, ["receipt_lines"], lambda lines: maintain_site_sales(lines, table), folder)
     return table.read().drop("sale_year")

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillmark.functions.columns import named
 from tillmark.operators.households import HOUSEHOLD_KEY, visits
 from tillmark.sources.readers import Sources
-from tillmark.streaming.feeds import replay
-from tillmark.streaming.snapshots import Snapshot
-from tillmark.workspace import scratch_database
+from tillmark.streaming.feeds import kept_in, replay
+from tillmark.streaming.snapshots import Journal
+from tillmark.workspace import cached, scratch_database
 
 LAPSE_DAYS = 90
 
@@ -39,26 +39,31 @@ def split_into_spells(days: DataFrame, lapse_days: int = LAPSE_DAYS) -> DataFram
     )
 
 
+def spell_journal(spark: SparkSession, name: str, location: str | None = None) -> Journal:
+    return Journal(spark, name, location, keys=HOUSEHOLD_KEY)
+
+
 def track_spells(
-    headers: DataFrame, sources: Sources, spells: Snapshot, lapse_days: int = LAPSE_DAYS
+    headers: DataFrame, sources: Sources, spells: Journal, lapse_days: int = LAPSE_DAYS
 ) -> DataStreamWriter:
-    """Rework the spells of the households in each batch. A late visit may extend a spell or join two."""
+    """Rework the spells of the households in each batch, and no others. A late visit may extend a spell or join two."""
+
+    def rework(parts: DataFrame) -> DataFrame:
+        return split_into_spells(parts.selectExpr(*HOUSEHOLD_KEY, "explode(dates) AS date_key"), lapse_days)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrived = visits(sources.replacing(receipt_headers=batch)).select(*HOUSEHOLD_KEY, "date_key")
-        touched = arrived.select(*HOUSEHOLD_KEY).distinct()
-        stored = spells.previous(batch_id, like=split_into_spells(arrived))
-        affected = stored.join(touched, HOUSEHOLD_KEY, "left_semi")
-        known = affected.selectExpr(*HOUSEHOLD_KEY, "explode(dates) AS date_key")
-        reworked = split_into_spells(known.unionByName(arrived), lapse_days)
-        spells.store(batch_id, stored.join(touched, HOUSEHOLD_KEY, "left_anti").unionByName(reworked))
+        with cached(split_into_spells(visits(sources.replacing(receipt_headers=batch)), lapse_days)) as arrived:
+            spells.update(batch_id, arrived, rework)
 
     return headers.writeStream.foreachBatch(process)
 
 
-def stream_household_spells(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+def stream_household_spells(
+    spark: SparkSession, data_dir: str, database: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Stream all headers into spells, so that lapses and comebacks show as they happen."""
     sources = Sources.in_folder(spark, data_dir)
-    spells = Snapshot(spark, f"{database or scratch_database(spark)}.household_spells")
-    replay(sources, ["receipt_headers"], lambda headers: track_spells(headers, sources, spells))
+    sources.check("cards")
+    spells = spell_journal(spark, f"{database or scratch_database(spark)}.household_spells", kept_in(folder, "spells"))
+    replay(sources, ["receipt_headers"], lambda headers: track_spells(headers, sources, spells), folder)
     return spells.read().drop("dates")

@@ -19,8 +19,8 @@ from tillmark.workspace import scratch_database
 PURGE_CONDITION = "date_key < DATE '2021-01-01' OR (year(date_key) = 2024 AND lower(business_brand) = 'supeco')"
 
 
-def header_table(spark: SparkSession, name: str) -> Table:
-    return Table(spark, name, partition_by=("sale_month",), description="Receipt headers by month of sale")
+def header_table(spark: SparkSession, name: str, location: str | None = None) -> Table:
+    return Table(spark, name, ("sale_month",), description="Receipt headers by month of sale", location=location)
 
 
 def current_headers(headers: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def upsert_headers(table: Table, batch: DataFrame) -> None:
     Headers with an incomplete key are skipped; the caller decides where to keep them.
     """
     changes = with_complete_key(batch).withColumn("sale_month", month_of())
-    table.merge(changes, lambda stored, arrived: current_headers(stored.unionByName(arrived)))
+    table.merge(changes, lambda stored, arrived: current_headers(stored.unionByName(arrived)), RECEIPT_KEY)
 
 
 def header_upsert(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
