@@ -3,21 +3,24 @@
 import json
 import os
 import signal
+import threading
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import ONE_STORE, assert_rows, header, line
 from tillmark import ReportRun, Settings, Table, load_settings
+from tillmark.jobs import staging
 from tillmark.jobs.cli import main
 from tillmark.jobs.report_run import read_report
-from tillmark.jobs.reports import IncompleteReportError, publish_report
+from tillmark.jobs.reports import IncompleteReportError, publish_report, scheduled_report_refresh
+from tillmark.jobs.staging import Cleanup
 from tillmark.jobs.summary import Status
 from tillmark.plans.report import REPORT_SCHEMA
 from tillmark.plans.slices import Slice
-from tillmark.sources.tables import WriteMode
 from tillmark.workspace import shared_folder
 
 FEBRUARY, MARCH = date(2025, 2, 1), date(2025, 3, 1)
@@ -168,17 +171,77 @@ def test_a_stop_request_cancels_a_long_computation(spark, settings, database):
     assert tables_in(spark, database) == ["report"]
 
 
-def test_stale_staging_tables_leave_the_catalog_but_their_files_stay(spark, settings, database, tmp_path):
-    stale = "temp_data_ita_202001_job_dead_20200201060000000000"
+def test_the_timeout_applies_without_the_command_line(spark, settings, monkeypatch):
+    monkeypatch.setattr(ReportRun, "compute", lambda *_: spark.range(10**13).selectExpr("max(xxhash64(id)) AS never"))
+    with pytest.raises(IncompleteReportError, match="unfinished"):
+        scheduled_report_refresh(spark, settings.source_dir, timeout_seconds=1)
+
+
+def test_a_file_and_the_environment_decide_and_a_failing_cleanup_stops_nothing(
+    spark, settings, tmp_path, monkeypatch, caplog
+):
+    (tmp_path / "run.toml").write_text(f'destination = "{settings.destination}"\nrun_date = 2020-01-01')
+    monkeypatch.setenv("TILLMARK_SETTINGS", str(tmp_path / "run.toml"))
+    monkeypatch.setenv("TILLMARK_RUN_DATE", "2025-03-10")
+    monkeypatch.setattr(Cleanup, "list_tables", lambda _: 1 / 0)
+    scheduled_report_refresh(spark, settings.source_dir)
+    assert published_slices(ReportRun(spark, settings)) == {(FEBRUARY, "IT"), (FEBRUARY, "SP")}
+    assert "cannot be listed" in caplog.text
+
+
+def test_a_hanging_cleanup_is_not_waited_for_and_can_be_skipped(spark, settings, monkeypatch):
+    released, idle = threading.Event(), replace(settings, countries=[], cleanup_wait_seconds=0.1)
+    monkeypatch.setattr(Cleanup, "list_tables", lambda _: released.wait() and [])
+    summaries = [ReportRun(spark, replace(idle, skip_cleanup=skip)).run() for skip in (False, True)]
+    released.set()
+    assert [(summary.exit_code, summary.cleanup.status) for summary in summaries] == [(0, "partial"), (0, "skipped")]
+
+
+def test_a_lasting_fault_costs_a_few_passes_over_history_per_country(spark, settings):
+    passes = []
+
+    class CorruptHistory(ReportRun):
+        def compute(self, slices):
+            passes.append(len(slices))
+            raise OSError("bad block")
+
+    summary = CorruptHistory(spark, replace(settings, last_n_months=37)).run()
+    assert passes == [74] + [37] * 2 * settings.max_attempts
+    assert len(summary.failed_months) == 37
+
+
+def test_all_stale_staging_tables_leave_the_catalog_and_their_files_are_reported(spark, settings, database, tmp_path):
+    stale = [f"temp_data_ita_202001_job_dead{number:02}_20200201060000000000" for number in range(25)]
     in_use = "temp_data_ita_202001_job_live_29990201060000000000"
     not_ours = "temp_data_ita_202001_job_else_20200201060000000000"
-    for name in (stale, in_use):
-        Table(spark, f"{database}.{name}", location=str(tmp_path / name)).save(spark.range(1), WriteMode.REFUSE)
+    for name in (*stale, in_use):
+        (tmp_path / name).mkdir()
+        Table(spark, f"{database}.{name}", location=str(tmp_path / name)).create(spark.range(1).schema)
     Table(spark, f"{database}.{not_ours}").save(spark.range(1))
 
-    assert ReportRun(spark, replace(settings, countries=[])).run().stale_tables_dropped == 1
+    cleanup = json.loads(ReportRun(spark, replace(settings, countries=[])).run().to_json())["cleanup"]
+    assert (cleanup["status"], len(cleanup["dropped_tables"])) == ("done", 25)
+    assert [Path(urlparse(uri).path) for uri in cleanup["left_over_folders"]] == [tmp_path / name for name in stale]
     assert tables_in(spark, database) == ["report", not_ours, in_use]
-    assert (tmp_path / stale).exists()
+    assert all((tmp_path / name).exists() for name in stale)
+
+
+def test_staged_slices_expire_with_their_files_without_a_report_run(spark, settings, database, capsys):
+    run = ReportRun(spark, replace(settings, last_n_months=1, now=datetime(2025, 4, 2), run_id="r1"))
+    italy, spain = run.stage_only({Slice(MARCH, "ESP"): datetime(2025, 5, 1)}).values()
+    assert spark.catalog.getTable(spain.name).description == "ESP 2025-03, staged by run r1"
+
+    for now, dropped in (("2025-04-03", []), ("2025-04-03 00:00:01", [italy.name]), ("2025-04-03 00:00:01", [])):
+        assert main([*arguments_for(settings), "--expire", "--now", now], spark) == 0
+        outcome = json.loads(capsys.readouterr().out)
+        assert outcome == {"status": "done", "dropped_tables": dropped, "left_over_folders": []}
+    assert (Path(italy.location).exists(), spain.read().count(), len(tables_in(spark, database))) == (False, 2, 1)
+
+
+def test_a_failure_to_set_the_expiry_only_warns(spark, settings, monkeypatch, caplog):
+    monkeypatch.setattr(staging, "set_expiry", lambda *_: 1 / 0)
+    assert publish_report(spark, replace(settings, countries=["ESP"], last_n_months=1)).count() == 2
+    assert "has no expiry" in caplog.text
 
 
 @pytest.mark.parametrize(

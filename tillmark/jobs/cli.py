@@ -1,24 +1,26 @@
 """The command line of the report job.
 
 It prints a JSON run summary. The exit status is 0 on success, 1 if a month failed, 2 if the run was
-rejected before it began, and 130 if it was stopped by a signal or its timeout.
+rejected before it began, and 130 if it was stopped by a signal or its timeout. With --expire it
+runs no report but drops the staging tables that have expired, and exits with 1 if any could not go.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 import signal
-import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import fields, replace
+from dataclasses import asdict, fields, replace
 
 from pyspark.sql import SparkSession
 
 from tillmark.jobs.report_run import ReportRun
 from tillmark.jobs.settings import Settings, load_settings
-from tillmark.session import build_session
+from tillmark.jobs.staging import Cleanup, CleanupStatus
+from tillmark.session import build_session, is_single_machine
 
 REJECTED = 2
 
@@ -30,9 +32,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillmark").setLevel(options.pop("log_level"))
+    only_expire = options.pop("expire")
     try:
         settings = load_settings(options.pop("settings"), **options)
         spark = spark or build_session(settings=settings.spark_settings)
+        if only_expire:
+            return _expire(spark, settings)
         run = ReportRun(spark, _with_lasting_destination(settings, spark))
     except (OSError, ValueError) as error:
         logger.error("Nothing was published: %s", error)
@@ -43,6 +48,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return summary.exit_code
 
 
+def _expire(spark: SparkSession, settings: Settings) -> int:
+    result = Cleanup(spark, settings.database).drop_expired(settings.clock())
+    print(json.dumps(asdict(result)))
+    return int(result.status is not CleanupStatus.DONE)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tillmark",
@@ -52,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--settings", metavar="FILE", help="TOML, JSON or YAML file")
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+    parser.add_argument("--expire", action="store_true", help="only drop the expired staging tables")
     for setting in fields(Settings):
         parser.add_argument(f"--{setting.name.replace('_', '-')}", metavar="VALUE", default=argparse.SUPPRESS)
     return parser
@@ -63,19 +75,19 @@ def _with_lasting_destination(settings: Settings, spark: SparkSession) -> Settin
     forgetful = in_session_catalog and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
     if settings.destination_path or not forgetful:
         return settings
-    return replace(settings, destination_path=f"{spark.conf.get('spark.sql.warehouse.dir')}/{settings.destination}")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not is_single_machine(spark):
+        raise ValueError(f"{warehouse} may be local to this machine; give a destination_path that executors share")
+    return replace(settings, destination_path=f"{warehouse}/{settings.destination}")
 
 
 @contextmanager
 def _stoppable(run: ReportRun) -> Iterator[None]:
-    """Turn SIGTERM, SIGINT and the run's timeout into a stop request."""
+    """Turn SIGTERM and SIGINT into a stop request."""
     signals = (signal.SIGTERM, signal.SIGINT)
     previous = {number: signal.signal(number, lambda *_: run.request_stop()) for number in signals}
-    timer = threading.Timer(run.settings.timeout_seconds or threading.TIMEOUT_MAX, run.request_stop)
-    timer.start()
     try:
         yield
     finally:
-        timer.cancel()
         for number, handler in previous.items():
             signal.signal(number, handler)

@@ -10,9 +10,10 @@ import logging
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from itertools import batched
+from datetime import datetime, timedelta
+from itertools import batched, groupby
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.columns import any_of
 from tillmark.functions.periods import Period, date_literal
 from tillmark.jobs.settings import Settings
-from tillmark.jobs.staging import Staging
+from tillmark.jobs.staging import Cleanup, Staging
 from tillmark.jobs.summary import RunSummary, Status
 from tillmark.plans.profiles import Rules
 from tillmark.plans.report import REPORT_SCHEMA, loyalty_report
@@ -29,6 +30,7 @@ from tillmark.plans.slices import Slice
 from tillmark.session import cancelled_by
 from tillmark.sources.readers import Sources
 from tillmark.sources.tables import Table, WriteMode
+from tillmark.workspace import Intermediates
 
 logger = logging.getLogger(__name__)
 
@@ -49,10 +51,12 @@ class ReportRun:
         self.settings = settings
         self.rules = settings.rules()
         run_id = settings.run_id or uuid.uuid4().hex[:8]
-        self.summary = RunSummary(run_id, settings.period(), [profile.code for profile in self.rules])
+        self.summary = RunSummary(run_id, settings.period(), self.rules.codes)
         self.sources = sources or settings.sources(spark)
         self.sources.check(*self.rules.tables)
         self.table = settings.report_table(spark)
+        self.cleanup = Cleanup(spark, settings.database)
+        self._scratch = Intermediates()
         self._stop = threading.Event()
 
     def request_stop(self) -> None:
@@ -61,12 +65,14 @@ class ReportRun:
 
     def run(self) -> RunSummary:
         """Publish every slice that can be published, and account for all of them."""
-        database = self.table.name.rpartition(".")[0]
-        with self._timed("total"):
+        with self._timed("total"), self._within_timeout():
             self.table.create(REPORT_SCHEMA)
-            with Staging(self.spark, database, self.summary.run_id) as staging:
-                self.summary.stale_tables_dropped = len(staging.drop_stale(self.settings.stale_staging_hours))
-                self._isolate_failures(list(self.summary.slices), lambda slices: self._restate(slices, staging))
+            if not self.settings.skip_cleanup:
+                stale_before = self.settings.clock() - timedelta(hours=self.settings.stale_staging_hours)
+                self.summary.cleanup = self.cleanup.drop_stale(stale_before, self.settings.cleanup_wait_seconds)
+            with self._staging() as staging:
+                slices = list(self.summary.slices)
+                self._isolate_failures(slices, lambda part: self._restate(part, staging), _by_country)
             with self._timed("recount"):
                 self._recount()
         logger.info("Run summary: %s", self.summary.to_json())
@@ -74,12 +80,26 @@ class ReportRun:
             Table(self.spark, self.settings.run_log).save(self.summary.to_frame(self.spark), WriteMode.APPEND)
         return self.summary
 
+    def stage_only(self, expiries: Mapping[Slice, datetime] | None = None) -> dict[Slice, Table]:
+        """Stage each slice in a table of its own, for review, and publish nothing.
+
+        The tables stay until they expire, after the staging lifetime unless ``expiries`` has a time for
+        them, or until the application ends.
+        """
+        slices, staging = list(self.summary.slices), self._staging()
+        with self._scratch:
+            report = self._scratch.store(self.compute(slices))
+            return {
+                key: staging.stage(report.where(self._rows_of([key])), _label(key), str(key), (expiries or {}).get(key))
+                for key in slices
+            }
+
     def compute(self, slices: Sequence[Slice]) -> DataFrame:
         """The report rows of ``slices``. They share one plan, so history is read once for all of them."""
         months = [key.month for key in slices]
         countries = {key.country for key in slices}
         rules = Rules(profile for profile in self.rules if profile.code in countries)
-        return loyalty_report(self.sources, rules, Period(min(months), max(months)))
+        return loyalty_report(self.sources, rules, Period(min(months), max(months)), self._scratch.store)
 
     def publish(self, slices: Sequence[Slice], staged: DataFrame) -> None:
         """Replace ``slices`` with their staged rows. A slice without rows keeps what it had."""
@@ -88,8 +108,8 @@ class ReportRun:
             self.summary.slices[key].status = Status.SUCCESS
 
     def _restate(self, slices: Sequence[Slice], staging: Staging) -> None:
-        with self._timed("stage"), cancelled_by(self._stop, self.spark):
-            staged = staging.stage(self.compute(slices), f"{slices[0].country}_{slices[0].month:%Y%m}")
+        with self._timed("stage"), cancelled_by(self._stop, self.spark), self._scratch:
+            staged = staging.stage(self.compute(slices), _label(slices[0]), f"{slices[0]} to {slices[-1]}").read()
             for key, rows in self._count(staged, slices).items():
                 self.summary.slices[key].staged_rows = rows
                 if not rows:
@@ -97,12 +117,16 @@ class ReportRun:
         with self._timed("publish"):
             for months in batched(sorted({key.month for key in slices}), self.settings.months_per_commit):
                 commit = [key for key in slices if key.month in months]
-                self._isolate_failures(commit, lambda part: self.publish(part, staged))
+                self._isolate_failures(commit, lambda part: self.publish(part, staged), _halves)
 
     def _isolate_failures(
-        self, slices: Sequence[Slice], step: Callable[[Sequence[Slice]], None], attempt: int = 1
+        self,
+        slices: Sequence[Slice],
+        step: Callable[[Sequence[Slice]], None],
+        split: Callable[[Sequence[Slice]], list[Sequence[Slice]]],
+        attempt: int = 1,
     ) -> None:
-        """Do ``step`` for all slices at once. If it fails, halve them until the culprits stand alone."""
+        """Do ``step`` for all slices at once. If it fails, ``split`` them, and retry what splits no further."""
         if not slices or self._stop.is_set():
             return
         try:
@@ -114,16 +138,29 @@ class ReportRun:
             logger.warning("Attempt %d for %d slice(s) from %s failed: %s", attempt, len(slices), slices[0], error)
             reason = f"{type(error).__name__}: {error}".splitlines()[0]
             may_pass = not isinstance(error, AnalysisException)
-        if len(slices) > 1:
-            middle = len(slices) // 2
-            self._isolate_failures(slices[:middle], step)
-            self._isolate_failures(slices[middle:], step)
+        if len(parts := split(slices)) > 1:
+            for part in parts:
+                self._isolate_failures(part, step, split)
         elif may_pass and attempt < self.settings.max_attempts:
             self.summary.retries += 1
             self._stop.wait(self.settings.retry_seconds * 2 ** (attempt - 1))
-            self._isolate_failures(slices, step, attempt + 1)
+            self._isolate_failures(slices, step, split, attempt + 1)
         else:
-            self._fail(slices[0], reason)
+            for key in slices:
+                self._fail(key, reason)
+
+    def _staging(self) -> Staging:
+        lifetime = timedelta(hours=self.settings.staging_lifetime_hours)
+        return Staging(self.spark, self.settings.database, self.summary.run_id, self.settings.clock, lifetime)
+
+    @contextmanager
+    def _within_timeout(self) -> Iterator[None]:
+        timer = threading.Timer(self.settings.timeout_seconds or threading.TIMEOUT_MAX, self.request_stop)
+        timer.start()
+        try:
+            yield
+        finally:
+            timer.cancel()
 
     def _recount(self) -> None:
         for key, rows in self._count(self.table.read(), list(self.summary.slices)).items():
@@ -157,3 +194,16 @@ class ReportRun:
             yield
         finally:
             self.summary.seconds[step] = self.summary.seconds.get(step, 0) + time.monotonic() - started
+
+
+def _label(key: Slice) -> str:
+    return f"{key.country}_{key.month:%Y%m}"
+
+
+def _by_country(slices: Sequence[Slice]) -> list[Sequence[Slice]]:
+    """A country's months share their history, so computing fewer of them would cost as much and fail alike."""
+    return [list(months) for _, months in groupby(slices, lambda key: key.country)]
+
+
+def _halves(slices: Sequence[Slice]) -> list[Sequence[Slice]]:
+    return list(batched(slices, (len(slices) + 1) // 2))

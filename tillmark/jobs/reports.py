@@ -1,7 +1,8 @@
 """The usual report runs over a folder of input tables. Each returns the report table as published.
 
-Keyword arguments are ``Settings``. Without a ``destination``, a run publishes to a new table in
-scratch space that lasts as long as the Spark application.
+Keyword arguments are ``Settings`` and override a settings file and the environment. If none of them
+names a ``destination``, a run publishes to a new table in scratch space that lasts as long as the Spark
+application.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.functions.periods import AS_OF, EARLIER_RUN, Period
+from tillmark.functions.periods import AS_OF, EARLIER_RUN
 from tillmark.jobs.report_run import ReportRun, read_report
 from tillmark.jobs.settings import Settings, load_settings
 from tillmark.plans.profiles import CHANNEL_RULES
@@ -21,6 +22,8 @@ from tillmark.plans.slices import MAX_REPORT_MONTHS
 from tillmark.sources.readers import Sources
 from tillmark.workspace import scratch_database
 
+_NO_DESTINATION = "."
+
 
 class IncompleteReportError(RuntimeError):
     """A run left slices unpublished. The message is its JSON summary."""
@@ -28,8 +31,10 @@ class IncompleteReportError(RuntimeError):
 
 def folder_settings(spark: SparkSession, data_dir: str, **settings: Any) -> Settings:
     """``load_settings`` for a run over ``data_dir``, by default as of ``AS_OF`` into a scratch table."""
-    destination = settings.pop("destination", None) or f"{scratch_database(spark)}.monthly_report"
-    return load_settings(source_dir=data_dir, destination=destination, **{"run_date": AS_OF, **settings})
+    loaded = load_settings(defaults={"destination": _NO_DESTINATION}, source_dir=data_dir, **settings)
+    if loaded.destination == _NO_DESTINATION:
+        loaded = replace(loaded, destination=f"{scratch_database(spark)}.monthly_report")
+    return loaded if loaded.run_date or loaded.now else replace(loaded, run_date=AS_OF.date())
 
 
 def publish_report(spark: SparkSession, settings: Settings, sources: Sources | None = None) -> DataFrame:
@@ -82,8 +87,7 @@ def report_added_country(spark: SparkSession, data_dir: str, country: str = "POL
 
 def report_backfill(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
     """Rebuild an explicit range of months; by default the longest one allowed, up to last month."""
-    longest = Period.before(AS_OF, MAX_REPORT_MONTHS)
-    return refresh_report(spark, data_dir, **{"start_month": longest.first, "end_month": longest.last, **settings})
+    return refresh_report(spark, data_dir, **{"last_n_months": MAX_REPORT_MONTHS, **settings})
 
 
 def report_restate_late_rows(

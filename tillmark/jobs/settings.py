@@ -38,12 +38,16 @@ class Settings:
             register a new country.
         start_month, end_month: An explicit range as yyyy-MM-dd, used only when both are given.
         last_n_months: Otherwise, how many complete months before ``run_date`` to restate.
-        run_date: Today (UTC) unless given.
+        run_date: The day of ``now`` unless given.
+        now: The time (UTC) by which staging tables are dated and judged; that of the clock unless given.
         run_log: A table to which each run appends the outcome and row counts of its slices.
         months_per_commit: Months published by one write. A stop request is honoured between writes.
         max_attempts, retry_seconds: How often a failing slice is tried, and the first pause, which doubles.
         timeout_seconds: The run stops itself after this long.
         stale_staging_hours: Age at which another run's staging table counts as left behind.
+        skip_cleanup: Leave such tables alone at the start of the run.
+        cleanup_wait_seconds: How long the run waits for their removal before it goes ahead.
+        staging_lifetime_hours: Age at which a staging table expires.
         spark_settings: Session settings that the command line adds to, or changes from, the recommended ones.
     """
 
@@ -59,13 +63,17 @@ class Settings:
     end_month: str | None = None
     last_n_months: int = 3
     run_date: date | None = None
+    now: datetime | None = None
     run_id: str | None = None
     run_log: str | None = None
     months_per_commit: int = 12
     max_attempts: int = 5
     retry_seconds: float = 1.0
     timeout_seconds: float | None = None
-    stale_staging_hours: float = 24.0
+    stale_staging_hours: float = 1.0
+    skip_cleanup: bool = False
+    cleanup_wait_seconds: float = 25.0
+    staging_lifetime_hours: float = 24.0
     spark_settings: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -76,8 +84,17 @@ class Settings:
         if min(self.months_per_commit, self.max_attempts) < 1:
             raise ValueError("months_per_commit and max_attempts must be at least 1")
 
+    @property
+    def database(self) -> str:
+        return self.destination.rpartition(".")[0]
+
+    def clock(self) -> datetime:
+        """The present in UTC, without a zone."""
+        moment = self.now or datetime.now(UTC)
+        return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
     def period(self) -> Period:
-        run_date = self.run_date or datetime.now(UTC).date()
+        run_date = self.run_date or self.clock().date()
         return resolve_period(self.start_month, self.end_month, self.last_n_months, run_date)
 
     def rules(self) -> Rules:
@@ -112,17 +129,26 @@ _FROM_TEXT: Mapping[str, Callable[[str], Any]] = {
     "country_rules": json.loads,
     "last_n_months": int,
     "run_date": date.fromisoformat,
+    "now": datetime.fromisoformat,
     "months_per_commit": int,
     "max_attempts": int,
     "retry_seconds": float,
     "timeout_seconds": float,
     "stale_staging_hours": float,
+    "skip_cleanup": lambda text: bool(json.loads(text.lower())),
+    "cleanup_wait_seconds": float,
+    "staging_lifetime_hours": float,
     "spark_settings": json.loads,
 }
 
 
-def load_settings(path: str | None = None, environment: Mapping[str, str] = os.environ, **overrides: Any) -> Settings:
-    """Layer a TOML, JSON or YAML file, ``TILLMARK_<SETTING>`` variables and ``overrides`` over the defaults.
+def load_settings(
+    path: str | None = None,
+    environment: Mapping[str, str] = os.environ,
+    defaults: Mapping[str, Any] | None = None,
+    **overrides: Any,
+) -> Settings:
+    """Layer a TOML, JSON or YAML file, ``TILLMARK_<SETTING>`` variables and ``overrides`` over the ``defaults``.
 
     Without ``path``, the file is the one that ``TILLMARK_SETTINGS`` names, if any. Mappings merge key
     by key, so a later layer can change one exclusion list without repeating the others.
@@ -131,7 +157,7 @@ def load_settings(path: str | None = None, environment: Mapping[str, str] = os.e
     variables = {setting.name: ENVIRONMENT_PREFIX + setting.name.upper() for setting in fields(Settings)}
     from_environment = {name: environment[variable] for name, variable in variables.items() if variable in environment}
     values: dict[str, Any] = {}
-    for layer in (_read_file(Path(path)) if path else {}, from_environment, overrides):
+    for layer in (defaults or {}, _read_file(Path(path)) if path else {}, from_environment, overrides):
         _reject_unknown(layer, Settings, "settings")
         values = _merged(values, {name: _typed(name, value) for name, value in layer.items()})
     return Settings(**values)
@@ -151,7 +177,7 @@ def _read_file(path: Path) -> dict[str, Any]:
 
 
 def _typed(name: str, value: Any) -> Any:
-    if isinstance(value, date):
+    if isinstance(value, date) and name != "now":
         value = value.strftime("%Y-%m-%d")
     if not isinstance(value, str):
         return value

@@ -1,75 +1,163 @@
-"""Tables that hold computed slices until they are published."""
+"""Tables that hold computed slices until they are published, and the removal of those left behind.
+
+Staging tables are listed in the report's database as ``temp_data_<label>_job_<run id>_<creation time>``,
+each with a description and an expiry. Their files lie in scratch folders. An application only ever
+removes the folders that it made itself; those of another are reported as left over when their table goes.
+"""
 
 from __future__ import annotations
 
 import logging
-from datetime import UTC, datetime
+import re
+import threading
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from datetime import datetime, timedelta
+from enum import StrEnum
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.monitoring.inventory import orphaned_tables
-from tillmark.sources.tables import Table, WriteMode
+from tillmark.sources.tables import Table
 from tillmark.workspace import ScratchFolder
 
 logger = logging.getLogger(__name__)
 
+_NAME = re.compile(r"temp_data_\w+_job_\w+_([0-9]{20})")
+_STAMP = "%Y%m%d%H%M%S%f"
+_EXPIRY_PROPERTY = "tillmark.expires_at"
 
-class Staging:
-    """One run's staging tables, dropped with their files when its ``with`` block ends for any reason.
+# The folders that this application has staged to and not yet removed, by the name of their table.
+_own_folders: dict[str, ScratchFolder] = {}
 
-    They are listed in the report's database as ``temp_data_<label>_job_<run id>_<creation time>``.
-    Their files lie in a scratch folder of this run, so no other run can publish them.
-    """
 
-    def __init__(self, spark: SparkSession, database: str, run_id: str) -> None:
-        self._spark = spark
-        self._database = database
-        self._run_id = run_id
+class Staging:
+    """One run's staging tables. Used in a ``with`` block, it drops them and their files when that ends."""
+
+    def __init__(
+        self, spark: SparkSession, database: str, run_id: str, clock: Callable[[], datetime], lifetime: timedelta
+    ) -> None:
+        self._spark, self._database, self._run_id = spark, database, run_id
+        self._clock, self._lifetime = clock, lifetime
         self._tables: list[str] = []
 
     def __enter__(self) -> Self:
-        self._folder = ScratchFolder(self._spark)
         return self
 
     def __exit__(self, *exception: object) -> None:
-        try:
-            for name in self._tables:
-                self._drop(name)
-        finally:
-            self._folder.remove()
-
-    def stage(self, rows: DataFrame, label: str) -> DataFrame:
-        """Compute ``rows`` into a new staging table and return its contents."""
-        name = f"temp_data_{label}_job_{self._run_id}_{_now():%Y%m%d%H%M%S%f}"
+        for name in self._tables:
+            _drop(self._spark, name)
+
+    def stage(self, rows: DataFrame, label: str, contents: str, expires_at: datetime | None = None) -> Table:
+        """Compute ``rows`` into a new staging table, which expires after the lifetime unless a time is given."""
+        now = self._clock()
+        # Keeps the names apart if the clock stands still.
+        stamp = now + timedelta(microseconds=len(self._tables))
+        name = f"{self._database}.temp_data_{label}_job_{self._run_id}_{stamp:{_STAMP}}".lower()
+        folder = _own_folders[name] = ScratchFolder(self._spark)
         self._tables.append(name)
-        table = Table(self._spark, f"{self._database}.{name}", location=self._folder / name)
-        table.save(rows, WriteMode.REFUSE)
-        return table.read()
-
-    def drop_stale(self, max_age_hours: float) -> list[str]:
-        """Take staging tables that killed runs left behind out of the database, and return their names.
-
-        Only catalog entries go. Another run's files are left to the shared folder's retention policy.
-        """
-        listed = self._spark.sql("SHOW TABLES IN IDENTIFIER(:name) LIKE 'temp_data_*_job_*'", {"name": self._database})
-        if listed.isEmpty():
-            return []
-        created = "try_to_timestamp(regexp_extract(tableName, '_([0-9]{14})[0-9]{6}$'), 'yyyyMMddHHmmss')"
-        inventory = listed.selectExpr("tableName AS table_id", f"CAST({created} AS TIMESTAMP_NTZ) AS creation_time")
-        stale = [
-            row.table_id
-            for row in orphaned_tables(inventory, _now(), max_age_hours=max_age_hours).collect()
-            if self._spark.catalog.getTable(f"{self._database}.{row.table_id}").tableType == "EXTERNAL"
-        ]
-        for name in stale:
-            logger.warning("Dropping the stale staging table %s", name)
-            self._drop(name)
-        return stale
-
-    def _drop(self, name: str) -> None:
-        self._spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": f"{self._database}.{name}"})
-
-
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
+        description = f"{contents}, staged by run {self._run_id}"
+        table = Table(self._spark, name, description=description, location=folder / "rows")
+        table.create(rows.schema)
+        try:
+            set_expiry(self._spark, name, expires_at or now + self._lifetime)
+        except Exception as error:
+            logger.warning("%s has no expiry: %s", name, error)
+        table.append(rows)
+        return table
+
+
+class CleanupStatus(StrEnum):
+    SKIPPED = "skipped"
+    DONE = "done"
+    PARTIAL = "partial"
+    FAILED = "failed"
+
+
+@dataclass
+class CleanupResult:
+    """``left_over_folders`` held the dropped tables of other applications, and are for their owner to remove."""
+
+    status: CleanupStatus = CleanupStatus.SKIPPED
+    dropped_tables: list[str] = field(default_factory=list)
+    left_over_folders: list[str] = field(default_factory=list)
+
+
+class Cleanup:
+    """Removes staging tables from a database, however many there are. Whatever goes wrong only warns."""
+
+    def __init__(self, spark: SparkSession, database: str) -> None:
+        self.spark, self.database = spark, database
+
+    def drop_stale(self, created_before: datetime, wait_seconds: float | None = None) -> CleanupResult:
+        """Drop the tables that are older than a live run's can be. After ``wait_seconds`` this goes on unwatched."""
+        cutoff = f"{created_before:{_STAMP}}"
+        progress = CleanupResult(CleanupStatus.PARTIAL)
+
+        def is_stale(name: str) -> bool:
+            return name[-len(cutoff) :] < cutoff
+
+        worker = threading.Thread(target=self._sweep, args=(is_stale, progress), daemon=True)
+        worker.start()
+        worker.join(wait_seconds)
+        if worker.is_alive():
+            logger.warning("The cleanup of %s is still running after %s seconds", self.database, wait_seconds)
+        return CleanupResult(progress.status, list(progress.dropped_tables), list(progress.left_over_folders))
+
+    def drop_expired(self, now: datetime) -> CleanupResult:
+        """Drop the tables whose stored expiry has passed. This needs nothing but the catalog."""
+        result = CleanupResult()
+        self._sweep(lambda name: (expiry_of(self.spark, name) or now) < now, result)
+        return result
+
+    def list_tables(self) -> list[str]:
+        """The full names of the database's tables that are named like staging tables."""
+        listed = self.spark.sql("SHOW TABLES IN IDENTIFIER(:name) LIKE 'temp_data_*'", {"name": self.database})
+        names = sorted(row.tableName for row in listed.collect() if _NAME.fullmatch(row.tableName))
+        return [f"{self.database}.{name}".lower() for name in names]
+
+    def remove(self, name: str, result: CleanupResult) -> None:
+        """Drop one table, unless the catalog manages its files, which shows that staging did not make it."""
+        described = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+        details = {row.col_name: row.data_type for row in described}
+        if details["Type"] == "EXTERNAL":
+            if not _drop(self.spark, name):
+                logger.warning("Dropped %s; its files remain at %s", name, details["Location"])
+                result.left_over_folders.append(details["Location"])
+            result.dropped_tables.append(name)
+
+    def _sweep(self, is_due: Callable[[str], bool], result: CleanupResult) -> None:
+        status, names = CleanupStatus.DONE, []
+        try:
+            names = self.list_tables()
+        except Exception as error:
+            logger.warning("The staging tables of %s cannot be listed: %s", self.database, error)
+            status = CleanupStatus.FAILED
+        for name in names:
+            try:
+                if is_due(name):
+                    self.remove(name, result)
+            except Exception as error:
+                logger.warning("%s cannot be removed: %s", name, error)
+                status = CleanupStatus.PARTIAL
+        result.status = status
+
+
+def set_expiry(spark: SparkSession, name: str, moment: datetime) -> None:
+    properties = f"'{_EXPIRY_PROPERTY}' = '{moment.isoformat()}'"
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({properties})", {"name": name})
+
+
+def expiry_of(spark: SparkSession, name: str) -> datetime | None:
+    stored = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": name}).collect()).get(_EXPIRY_PROPERTY)
+    return datetime.fromisoformat(stored) if stored else None
+
+
+def _drop(spark: SparkSession, name: str) -> bool:
+    """Take a table out of the catalog. Returns whether its files were this application's, and so went with it."""
+    try:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+    finally:
+        if folder := _own_folders.pop(name, None):
+            folder.remove()
+    return folder is not None

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.periods import Period
+from tillmark.jobs.staging import CleanupResult
 from tillmark.plans.slices import Slice
 
 
@@ -60,7 +61,7 @@ class RunSummary:
     slices: dict[Slice, SliceResult] = field(init=False)
     seconds: dict[str, float] = field(default_factory=dict)
     retries: int = 0
-    stale_tables_dropped: int = 0
+    cleanup: CleanupResult = field(default_factory=CleanupResult)
 
     def __post_init__(self) -> None:
         self.slices = {Slice(month, code): SliceResult() for code in self.countries for month in self.period.months}
@@ -95,7 +96,7 @@ class RunSummary:
             "failed_months": self.failed_months,
             "seconds": {step: round(seconds, 2) for step, seconds in self.seconds.items()},
             "retries": self.retries,
-            "stale_tables_dropped": self.stale_tables_dropped,
+            "cleanup": asdict(self.cleanup),
             "slices": [key._asdict() | asdict(result) for key, result in sorted(self.slices.items())],
         }
         return json.dumps(record, default=str)
