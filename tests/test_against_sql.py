@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import assert_matches_sql
-from tillmark.households import channels, lifecycle, value
+from tillmark.households import channels, lifecycle, offers, value
 from tillmark.households import sql as households_sql
 from tillmark.jobs import reports
 from tillmark.jobs import sql as jobs_sql
@@ -18,7 +18,7 @@ from tillmark.stores import closures, network, trading
 from tillmark.stores import sql as stores_sql
 from tillmark.streaming import alerts, header_versions, matching, report, site_sales, spells
 from tillmark.streaming import sql as streaming_sql
-from tillmark.warehouse import headers, presence, receipts
+from tillmark.warehouse import erasure, headers, presence, receipts
 from tillmark.warehouse import sql as warehouse_sql
 from tillmark.warehouse.feeds import source_load_with_quarantine
 
@@ -48,6 +48,7 @@ STATEMENTS = {
     receipts.receipt_totals_table: warehouse_sql.RECEIPT_TOTALS_TABLE,
     headers.delete_header_rows: warehouse_sql.DELETE_HEADER_ROWS,
     headers.header_upsert: warehouse_sql.HEADER_UPSERT,
+    erasure.inactive_household_erasure: warehouse_sql.ERASED_HEADERS,
     presence.household_month_merge: warehouse_sql.HOUSEHOLD_MONTH_MERGE,
     presence.presence_table_retention: warehouse_sql.PRESENCE_TABLE_RETENTION,
     revisions.kpi_revisions: quality_sql.KPI_REVISIONS,
@@ -75,6 +76,7 @@ STATEMENTS = {
     channels.banner_overlap: households_sql.BANNER_OVERLAP,
     channels.household_home_store: households_sql.HOUSEHOLD_HOME_STORE,
     channels.ecommerce_adoption_spend: households_sql.ECOMMERCE_ADOPTION_SPEND,
+    offers.offer_campaign_results: households_sql.OFFER_CAMPAIGN_RESULTS,
     trading.store_league_table: stores_sql.STORE_LEAGUE_TABLE,
     trading.banner_year_on_year: stores_sql.BANNER_YEAR_ON_YEAR,
     trading.like_for_like_growth: stores_sql.LIKE_FOR_LIKE_GROWTH,

@@ -5,19 +5,30 @@ from datetime import date
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, header, line
-from tillmark import Sources, Table
+from tests.support import assert_matches_sql, assert_rows, header, line, shuffles_at_most, sql_rows
+from tillmark import Period, Rules, Sources, Table, loyalty_report
+from tillmark.jobs.sql import SCHEDULED_REPORT_REFRESH
 from tillmark.sources.readers import read_table
 from tillmark.sources.schemas import SCHEMAS, SourceError
 from tillmark.sources.tables import WriteMode
 from tillmark.sources.text_files import TEXT_FORMATS, export_text, load_text
+from tillmark.streaming.header_versions import stream_header_dedup
+from tillmark.streaming.matching import stream_receipt_matching
+from tillmark.streaming.site_sales import stream_daily_site_sales
+from tillmark.streaming.spells import stream_household_spells
+from tillmark.warehouse import compaction
+from tillmark.warehouse.compaction import CompactionError, FileLimits, compact, data_files, line_table_compaction
+from tillmark.warehouse.erasure import DEFAULT_CUTOFF, erase_inactive, inactive_household_erasure
 from tillmark.warehouse.feeds import load_feeds
-from tillmark.warehouse.headers import header_table, header_upsert, upsert_headers
-from tillmark.warehouse.presence import merge_visits, presence_table
+from tillmark.warehouse.headers import delete_header_rows, header_table, header_upsert, upsert_headers
+from tillmark.warehouse.presence import household_month_merge, merge_visits, presence_table
+from tillmark.warehouse.receipts import receipt_totals_table
+from tillmark.warehouse.sql import LINE_PARTITIONS, PROTECTED_CARDS
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
 
@@ -200,3 +211,93 @@ def test_malformed_records_are_set_aside(spark, tmp_path, file_format, good, bad
     loaded = load_text(spark, str(tmp_path / "export"), file_format, SCHEMAS["table_inventory"], quarantine)
     assert_rows(loaded.select("table_id"), [("fine",)])
     assert_rows(spark.read.parquet(quarantine).select("raw_record"), [(record,) for record in bad])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        receipt_totals_table,
+        header_upsert,
+        household_month_merge,
+        delete_header_rows,
+        inactive_household_erasure,
+        line_table_compaction,
+        stream_daily_site_sales,
+        stream_header_dedup,
+        stream_receipt_matching,
+        stream_household_spells,
+    ],
+)
+def test_a_missing_column_fails_a_job_before_it_writes(spark, folder_of, database, job):
+    folder = folder_of(receipt_lines=[line("2025-01-05")], receipt_headers=[header("2025-01-05")])
+    for name, column in (("receipt_lines", "euro_rate"), ("receipt_headers", "cust_id")):
+        pq.write_table(pq.read_table(f"{folder}/{name}.parquet").drop_columns(column), f"{folder}/{name}.parquet")
+    with pytest.raises(SourceError, match="is missing"):
+        job(spark, folder, database=database)
+    assert spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary").isEmpty()
+
+
+def test_an_upsert_shuffles_only_the_receipts_of_its_batch(spark, folder_of, database):
+    stored = [header("2025-01-05", str(number)) for number in range(1000)] + [header("2025-02-05")]
+    batch = [header("2025-01-05", ticket, "new", loaded_at="2025-03-01") for ticket in ("7", "unknown")]
+    table = header_table(spark, f"{database}.headers")
+    upsert_headers(table, read_table(spark, folder_of(receipt_headers=stored), "receipt_headers"))
+    february = files_of(table, FEBRUARY)
+    with shuffles_at_most(spark, 10):
+        upsert_headers(table, read_table(spark, folder_of(receipt_headers=batch), "receipt_headers"))
+    assert_rows(table.read().groupBy("cust_id").count(), [("K1", 1000), ("new", 2)])
+    assert february and files_of(table, FEBRUARY) == february
+
+
+def test_erasure_leaves_no_id_in_the_files_keeps_the_report_and_can_be_repeated(spark, tangled_dir, database):
+    erased = inactive_household_erasure(spark, tangled_dir, database=database)
+    headers, cards = header_table(spark, f"{database}.header_history"), Table(spark, f"{database}.card_history")
+    assert_matches_sql(cards.read(), tangled_dir, f"FROM cards WHERE card_key IN ({PROTECTED_CARDS})")
+    stored = Sources.in_folder(spark, tangled_dir).replacing(receipt_headers=erased, cards=cards.read())
+    assert_matches_sql(loyalty_report(stored, Rules(), Period(JANUARY, MARCH)), tangled_dir, SCHEDULED_REPORT_REFRESH)
+
+    folder = Path(urlparse(spark.catalog.getDatabase(database).locationUri).path)
+    files = set(folder.rglob("*.parquet"))
+    readable = {(card,) for file in files for card in pq.ParquetFile(file).read()["card_key"].drop_null().to_pylist()}
+    assert readable <= set(sql_rows(tangled_dir, PROTECTED_CARDS))
+    erase_inactive(headers, cards, DEFAULT_CUTOFF)
+    assert set(folder.rglob("*.parquet")) == files
+
+
+def test_an_idle_card_is_protected_by_its_relatives_only(spark, folder_of):
+    shown = [("2023-02-01", "used"), ("2023-02-01", "-1"), (None, "undated")]
+    shown += [("2023-01-31", "relative"), ("2023-01-31", "idle")]
+    cards = [("used", "A"), ("relative", "A"), ("-1", "B"), ("idle", "B"), ("used", None), ("undated", None)]
+    folder = folder_of(receipt_headers=[header(day, card, card, card_key=card) for day, card in shown], cards=cards)
+    assert_rows(
+        inactive_household_erasure(spark, folder).select("trx_key", "card_key", "cust_id"),
+        [("used",) * 3, ("-1",) * 3, ("relative", "relative", None), ("idle", None, None), ("undated", None, None)],
+    )
+
+
+def test_compaction_merges_small_files_splits_large_ones_and_changes_no_row(spark, folder_of, database):
+    quarters = ["2025-01-06", "2025-04-01", "2025-07-01"]
+    countries = ["ITA", "ita", "", None]
+    lines = [line("2025-01-05", country_key=code, loaded_at=day) for code in countries for day in quarters]
+    lines += [line(None)] * 9 + [line("2025-02-05")] * 5
+    folder, limits = folder_of(receipt_lines=lines), FileLimits(target_rows=4, max_rows=6)
+    result = line_table_compaction(spark, folder, limits, database)
+
+    assert_matches_sql(result.drop("files_before", "files_after"), folder, LINE_PARTITIONS)
+    assert_rows(result.select("line_count", "files_before", "files_after"), [(3, 3, 1)] * 4 + [(9, 1, 3), (5, 1, 1)])
+    table = Table(spark, f"{database}.line_history", partition_by=("sale_month", "country_part"))
+    assert_matches_sql(table.read().drop(*table.partition_by), folder, "FROM receipt_lines")
+    files = data_files(table).collect()
+    compact(table, limits)
+    assert_rows(data_files(table), files)
+
+
+def test_a_compaction_that_loses_rows_leaves_the_old_files(spark, database, rows, monkeypatch):
+    table = Table(spark, f"{database}.amounts", partition_by=["month"])
+    for amount in (1, 2):
+        table.save(rows((JANUARY, "a", amount)), WriteMode.APPEND)
+    files, lookup = files_of(table, JANUARY), compaction.lookup
+    monkeypatch.setattr(compaction, "lookup", lambda *arguments: lookup(*arguments).where("amount = 1"))
+    with pytest.raises(CompactionError, match="off by 1"):
+        compact(table)
+    assert len(files) == 2 and files_of(table, JANUARY) == files

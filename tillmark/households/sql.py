@@ -179,3 +179,23 @@ SELECT country_key, household, count(DISTINCT ({RECEIPT})) AS receipts, sum(eur)
     min(date_key) AS first_date, max(date_key) AS last_date
 FROM {PURCHASES} GROUP BY ALL
 """
+
+OFFER_CAMPAIGN_RESULTS = f"""
+WITH outcomes AS (
+    SELECT campaign_date, country_key, offered, max(coalesce(in_year = 0, false)::DOUBLE) AS stay,
+        sum(if(in_year = 0, eur, 0))::DOUBLE AS revenue, sum(if(in_year = -1, eur, 0))::DOUBLE AS prior_revenue
+    FROM (
+        SELECT *, floor(date_diff('month', campaign_date, date_key) / 12) AS in_year
+        FROM (SELECT DISTINCT * FROM offer_assignments WHERE offered IS NOT NULL AND campaign_date <= DATE '2024-04-01')
+        LEFT JOIN {PURCHASES} USING (country_key, household)
+    ) GROUP BY campaign_date, country_key, household, offered
+)
+SELECT campaign_date, country_key, measure,
+    count(*) FILTER (offered) AS offered_households, count(*) FILTER (NOT offered) AS control_households,
+    avg(value) FILTER (offered) AS offered_mean, avg(value) FILTER (NOT offered) AS control_mean,
+    offered_mean - control_mean AS lift,
+    sqrt(var_samp(value) FILTER (offered) / offered_households
+        + var_samp(value) FILTER (NOT offered) / control_households) AS standard_error
+FROM (UNPIVOT outcomes ON stay, revenue, prior_revenue INTO NAME measure VALUE value)
+GROUP BY campaign_date, country_key, measure
+"""

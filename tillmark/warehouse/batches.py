@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmark.functions.periods import AS_OF, month_of, month_start, timestamp_literal
 
@@ -14,10 +15,15 @@ MERGE_FROM = date(AS_OF.year, 1, 1)
 
 def arrival_batches(rows: DataFrame, merge_from: date = MERGE_FROM) -> tuple[DataFrame, list[DataFrame]]:
     """The rows loaded before ``merge_from``, and the others by calendar month of ``loaded_at``."""
-    recent = rows.where(f"loaded_at >= {timestamp_literal(merge_from)}")
-    months = sorted(row[0] for row in recent.select(month_of("loaded_at")).distinct().collect())
-    batches = [
-        recent.where(f"loaded_at >= {timestamp_literal(start)} AND loaded_at < {timestamp_literal(end)}")
-        for start, end in ((month, month_start(month, 1)) for month in months)
+    is_recent = F.expr(f"loaded_at >= {timestamp_literal(merge_from)}")
+    return rows.where(~is_recent), batches_by(rows.where(is_recent), months=1)
+
+
+def batches_by(rows: DataFrame, months: int) -> list[DataFrame]:
+    """The rows by calendar periods of ``loaded_at`` that are ``months`` long, such as 3 for quarters, in order."""
+    loaded = [row[0] for row in rows.select(month_of("loaded_at")).distinct().collect()]
+    starts = sorted({month_start(month, -((month.month - 1) % months)) for month in loaded})
+    return [
+        rows.where(f"loaded_at >= {timestamp_literal(start)} AND loaded_at < {timestamp_literal(end)}")
+        for start, end in ((start, month_start(start, months)) for start in starts)
     ]
-    return rows.where(f"loaded_at < {timestamp_literal(merge_from)}"), batches

@@ -58,3 +58,22 @@ FROM (
 )
 GROUP BY ALL
 """
+
+PROTECTED_CARDS = """
+WITH active AS (SELECT card_key FROM receipt_headers WHERE date_key >= DATE '2023-02-01' AND card_key <> '-1')
+SELECT '-1' AS card_key UNION FROM active UNION SELECT card_key FROM cards
+WHERE account_key IN (SELECT account_key FROM cards WHERE card_key IN (FROM active))
+"""
+
+ERASED_HEADERS = f"""
+SELECT * REPLACE (
+    if(card_key IN ({PROTECTED_CARDS}), card_key, NULL) AS card_key,
+    if(cust_id IN (SELECT cust_id FROM receipt_headers WHERE date_key >= DATE '2023-02-01'), cust_id, NULL) AS cust_id
+) FROM receipt_headers
+"""
+
+LINE_PARTITIONS = f"""
+SELECT sale_month, country_key, count(DISTINCT date_trunc('quarter', loaded_at)) AS batches, count(*) AS line_count,
+    sum(eur)::DOUBLE AS revenue
+FROM {LINES} GROUP BY ALL
+"""
