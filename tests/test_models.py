@@ -5,11 +5,13 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, header, line, sql_rows
-from tillmark import Period
+from tests.support import ONE_STORE, assert_rows, header, line, sql_rows
+from tillmark import Period, Sources
+from tillmark.models.features import yearly_snapshots
 from tillmark.models.loss import household_loss_model
 from tillmark.models.revenue import banner_revenue_forecast, forecast_revenue
 from tillmark.models.segments import household_segments
@@ -50,11 +52,21 @@ def test_loss_scores_rank_well_are_calibrated_and_ignore_the_future(spark, sampl
     assert_rows(household_loss_model(spark, cut_off(sample_dir, date(2024, 4, 1), tmp_path)), result.collect())
 
 
-def test_spend_forecasts_beat_repeating_last_year(spark, sample_dir, outcomes):
-    scored = with_outcomes(household_spend_forecast(spark, sample_dir), outcomes)
+def test_spend_forecasts_beat_repeating_last_year_and_ignore_the_future(spark, sample_dir, outcomes, tmp_path):
+    result = household_spend_forecast(spark, sample_dir)
+    scored = with_outcomes(result, outcomes)
     assert (scored.predicted_revenue >= 0).all()
     errors = scored[["predicted_revenue", "past_revenue"]].sub(scored.next_revenue, axis=0).abs().mean()
     assert errors.predicted_revenue < errors.past_revenue
+    assert_rows(household_spend_forecast(spark, cut_off(sample_dir, date(2024, 4, 1), tmp_path)), result.collect())
+
+
+def test_household_models_learn_from_every_year_whose_outcome_is_on_record(spark, folder_of):
+    days = ["2000-01-01", *(f"{year}-03-31" for year in range(2018, 2026))]
+    sources = Sources.in_folder(spark, folder_of(receipt_lines=map(line, days), receipt_headers=map(header, days)))
+    history, active = yearly_snapshots(sources, date(2024, 4, 1))
+    assert_rows(history.select("years_back", "short_record", "next_visit_days"), [(n, n // 6, 1) for n in range(1, 7)])
+    assert_rows(active.select("recency_days", "next_visit_days"), [(1, 0)])
 
 
 def test_household_models_cope_without_any_history(spark, folder_of):
@@ -106,21 +118,56 @@ def test_revenue_forecasts_recover_an_exact_trend_and_season(spark):
     assert_rows(forecast_revenue(monthly, horizon), expected)
 
 
+def test_all_history_reaches_the_revenue_forecast_but_a_stray_date_does_not_bend_it(spark, folder_of):
+    def forecast(*extra):
+        steady = [line(month.isoformat(), amount=1000) for month in Period(date(2020, 4, 1), date(2024, 9, 1)).months]
+        folder = folder_of(receipt_lines=[*steady, *extra], **ONE_STORE)
+        return banner_revenue_forecast(spark, folder, date(2024, 10, 1), months=1).first().predicted_revenue
+
+    assert forecast(line("2000-01-01", amount=1)) == pytest.approx(1000, rel=0.002)
+    assert forecast(line("2020-04-01", amount=50_000)) != pytest.approx(1000, rel=0.01)
+
+
 def test_uplift_finds_a_known_effect_that_a_plain_comparison_gets_wrong(spark):
     chance = np.random.default_rng(0)
     fickle, responsive = chance.normal(size=30_000), chance.integers(2, size=30_000).astype(float)
     treated = chance.random(30_000) < 1 / (1 + np.exp(-1.2 * fickle))
     stayed = chance.random(30_000) < 0.8 / (1 + np.exp(1.5 * fickle)) + 0.2 * responsive * treated
-    observed = pd.DataFrame({"fickle": fickle, "responsive": responsive, "treated": treated, "stayed": stayed})
+    observed = {"fickle": fickle, "responsive": responsive, "promo_share": 1.0 * treated, "stayed": stayed}
     households = spark.createDataFrame(
         [("ITA", "indifferent", 0.0, 0.0), ("ITA", "responsive", 0.0, 1.0)],
         ["country_key", "household", "fickle", "responsive"],
     )
-    scores = estimate_uplift(spark.createDataFrame(observed), households, ["fickle", "responsive"])
+    scores = estimate_uplift(spark.createDataFrame(pa.table(observed)), households, ["fickle", "responsive"])
 
     assert stayed[treated].mean() < stayed[~treated].mean()
-    uplift = dict(scores.select("household", "uplift").collect())
-    assert uplift == pytest.approx({"indifferent": 0, "responsive": 0.2}, abs=0.04)
+    full_dose = dict(scores.selectExpr("household", "uplift / promo_propensity").collect())
+    assert full_dose == pytest.approx({"indifferent": 0, "responsive": 0.2}, abs=0.04)
+
+
+@pytest.mark.parametrize("rate", [0.1, 0.16, 0.3])
+def test_promotions_dealt_at_random_show_no_uplift(spark, sample_dir, tmp_path, rate):
+    folder = cut_off(sample_dir, date(2030, 1, 1), tmp_path)
+    lines = pq.read_table(f"{folder}/receipt_lines.parquet")
+    flags = np.where(np.random.default_rng(0).random(len(lines)) < rate, "1", "0")
+    reflagged = lines.drop_columns("promo_flag").append_column("promo_flag", [flags])
+    pq.write_table(reflagged, f"{folder}/receipt_lines.parquet")
+    assert promo_retention_uplift(spark, folder).selectExpr("avg(uplift)").first()[0] == pytest.approx(0, abs=0.02)
+
+
+def test_an_effect_planted_in_receipts_is_recovered(spark, folder_of):
+    chance, lines, headers, effects = np.random.default_rng(0), [], [], []
+    for name in map(str, range(12_000)):
+        # Small baskets are the likelier both to be on promotion and to be the last.
+        size = chance.integers(1, 6)
+        flags = chance.random(size) < 0.6 - 0.08 * size
+        stays = chance.random() < 0.1 * size + 0.4 * flags.mean()
+        for day in ["2024-01-10", "2025-01-10"][: 1 + stays]:
+            headers.append(header(day, name, name))
+            lines += [line(day, name, promo_flag=str(int(flag))) for flag in flags]
+        effects += [0.4 * (0.6 - 0.08 * size)] * int(stays)
+    scores = promo_retention_uplift(spark, folder_of(receipt_lines=lines, receipt_headers=headers))
+    assert scores.selectExpr("avg(uplift)").first()[0] == pytest.approx(np.mean(effects), abs=0.02)
 
 
 def test_uplift_scores_every_active_household(spark, sample_dir):

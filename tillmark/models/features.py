@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
-from tillmark.functions.periods import AS_OF, WINDOW_MONTHS, Period, date_literal, month_start
+from tillmark.functions.periods import AS_OF, WINDOW_MONTHS, Period, before, date_literal, month_start
 from tillmark.operators.households import HOUSEHOLD_KEY, purchases
 from tillmark.sources.readers import Sources
 from tillmark.workspace import materialize
@@ -24,36 +24,35 @@ FEATURES = {
     "log_recent_visits": "log1p(recent_visit_days)",
     "log_earlier_visits": "log1p(earlier_visit_days)",
     "tenure": "tenure_days / 730",
+    "log_lines": "log(line_count)",
     "log_daily_spend": "log1p(greatest(past_revenue, 0) / visit_days)",
     "promo_share": "promo_lines / line_count",
     "online_share": "online_lines / line_count",
+    "short_record": "double(is_first_year)",
 }
 
 
-def yearly_snapshots(sources: Sources, cutoff: date, years: int) -> Sequence[DataFrame]:
-    """The households active in the 12 months before ``cutoff``, and likewise on earlier anniversaries.
+def yearly_snapshots(sources: Sources, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The history to learn from, and the households active in the 12 months before ``cutoff``.
 
-    Returns ``years`` tables, oldest first, computed in one pass. ``FEATURES`` look back two years, and
-    the columns ``next_*`` one year ahead. Nothing dated from the month of ``cutoff`` on is read, so the
-    last table has no outcomes and none can leak into a model.
+    The history has the same for every earlier anniversary after which a year's sales are on record.
+    ``FEATURES`` look back two years, or one where the record starts, and the columns ``next_*`` one year
+    ahead. Nothing dated from the month of ``cutoff`` on is read, so no outcome can leak into a model.
     """
-    cutoffs = [date_literal(month_start(cutoff, -WINDOW_MONTHS * back)) for back in reversed(range(years))]
+    last = date_literal(month_start(cutoff))
     days = (
-        purchases(sources, Period.before(cutoff, WINDOW_MONTHS * (years + 1)).contains())
+        purchases(sources, before(month_start(cutoff)))
         .groupBy(*HOUSEHOLD_KEY, "date_key")
         .agg(*named(**{name: f"sum({name})" for name in ("revenue", "line_count", "promo_lines", "online_lines")}))
-        .selectExpr("*", f"explode(array({', '.join(cutoffs)})) AS cutoff")
-        .selectExpr(
-            "*",
-            "datediff(cutoff, date_key) AS age",
-            f"floor(months_between(date_key, cutoff) / {WINDOW_MONTHS}) AS year",
-        )
-        .where("year BETWEEN -2 AND 0")
+        .selectExpr("*", "explode(array(-2, -1, 0)) AS year")
+        .withColumn("years_back", F.expr(f"int(year - floor(months_between(date_key, {last}) / {WINDOW_MONTHS}))"))
+        .withColumn("age", F.expr(f"datediff(add_months({last}, -{WINDOW_MONTHS} * years_back), date_key)"))
+        .where("years_back >= 0")
     )
     earlier, past, following = (f"FILTER (WHERE year = {year})" for year in (-2, -1, 0))
     recent = "FILTER (WHERE age BETWEEN 1 AND 91)"
     snapshots = materialize(
-        days.groupBy(*HOUSEHOLD_KEY, "cutoff")
+        days.groupBy(*HOUSEHOLD_KEY, "years_back")
         .agg(
             *named(
                 recency_days=f"min(age) {past}",
@@ -69,10 +68,11 @@ def yearly_snapshots(sources: Sources, cutoff: date, years: int) -> Sequence[Dat
                 online_lines=f"sum(online_lines) {past}",
                 next_visit_days=f"count(*) {following}",
                 next_revenue=f"coalesce(double(sum(revenue) {following}), 0)",
-                next_promo_share=f"sum(promo_lines) {following} / sum(line_count) {following}",
             )
         )
         .where("visit_days > 0")
-        .select("*", *named(**FEATURES))
     )
-    return [snapshots.where(f"cutoff = {day}") for day in cutoffs]
+    on_record = [row.years_back for row in snapshots.select("years_back").distinct().collect()]
+    years_back = F.col("years_back")
+    described = snapshots.withColumn("is_first_year", ~(years_back + 1).isin(on_record)).select("*", *named(**FEATURES))
+    return described.where((years_back - 1).isin(on_record)), described.where(years_back == 0)

@@ -15,7 +15,7 @@ from tillmark.workspace import ScratchFolder
 
 
 def train_loss_model(history: DataFrame) -> PipelineModel:
-    """Learn from a snapshot whose following year is known."""
+    """Learn from snapshots whose following year is known."""
     return fit_logistic(history, FEATURES, "next_visit_days = 0")
 
 
@@ -28,8 +28,8 @@ def score_loss(households: DataFrame, model_path: str) -> DataFrame:
 def household_loss_model(
     spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF, model_path: str | None = None
 ) -> DataFrame:
-    """Train on the households active a year before ``cutoff``, save the model, and score those active at it."""
-    history, active = yearly_snapshots(Sources.in_folder(spark, data_dir), cutoff, years=2)
+    """Train on all years before ``cutoff``, save the model, and score the households active at it."""
+    history, active = yearly_snapshots(Sources.in_folder(spark, data_dir), cutoff)
     model_path = model_path or ScratchFolder(spark) / "loss_model"
     train_loss_model(history).save(model_path)
     return score_loss(active, model_path)

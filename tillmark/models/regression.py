@@ -2,6 +2,7 @@
 
 Both are convex, so their results do not depend on how the rows are partitioned. Each is fitted with two
 extra rows of negligible weight, which keep it defined when the history is empty or has one outcome only.
+A feature that never varies in the history teaches nothing and gets no weight.
 """
 
 from __future__ import annotations
@@ -48,7 +49,9 @@ def probability(model: PipelineModel) -> Column:
 
 def _fit(regression: Estimator, rows: DataFrame, features: Iterable[str], label: str, weight: Column) -> PipelineModel:
     features = list(features)
-    examples = rows.select(*features, *named(label=f"double({label})", weight=weight))
+    varies = rows.selectExpr(*(f"min({name}) < max({name})" for name in features)).first()
+    informative = {name: name if varying else "0D" for name, varying in zip(features, varies, strict=True)}
+    examples = rows.select(*named(**informative), *named(label=f"double({label})", weight=weight))
     both_outcomes = rows.sparkSession.range(0, 2, numPartitions=1)
     prior = both_outcomes.selectExpr(*["0D"] * len(features), "double(id)", f"{_PRIOR_WEIGHT}D")
     assembler = VectorAssembler(inputCols=features, outputCol="features")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
 from tillmark.functions.numbers import ratio, weighted_sum
-from tillmark.functions.periods import AS_OF, Period, date_literal, month_start, months_apart
+from tillmark.functions.periods import AS_OF, Period, before, date_literal, month_start, months_apart
 from tillmark.operators.receipts import priced
 from tillmark.operators.sites import site_chains
 from tillmark.sources.readers import Sources
@@ -22,15 +22,18 @@ from tillmark.sources.schemas import SITE_KEY
 from tillmark.workspace import materialize
 
 BANNER_KEY = ["country_key", "banner"]
-HISTORY_MONTHS = 48
-# The weight of a month in a banner's share, relative to the month after it.
+# The weight of a month relative to the month after it, in a banner's share and in its country's curve.
+# All history counts, but a stray sale dated decades back cannot bend the trend.
 SHARE_DECAY = 0.8
+CURVE_DECAY = 0.97
+# A banner that sold nothing for longer than this is taken to have opened anew.
+REOPENING_MONTHS = 24
 
 
-def banner_months(sources: Sources, period: Period) -> DataFrame:
-    """Revenue per country, chain name and ``sale_month``."""
+def banner_months(sources: Sources, end: date) -> DataFrame:
+    """Revenue per country, chain name and ``sale_month``, of all sales before ``end``."""
     return (
-        priced(sources.lines.where(period.contains()))
+        priced(sources.lines.where(before(end)))
         .groupBy(*SITE_KEY, "sale_month")
         .agg(*named(revenue="sum(eur)"))
         .join(site_chains(sources), SITE_KEY)
@@ -43,11 +46,13 @@ def forecast_revenue(monthly: DataFrame, horizon: Period) -> DataFrame:
     """Forecast ``horizon`` for the banners that sold in the month before it, from earlier ``banner_months`` only."""
     start = date_literal(horizon.first)
     steps = monthly.withColumn("step", months_apart(start, "sale_month"))
-    history = steps.where(f"step BETWEEN -{HISTORY_MONTHS} AND -1")
+    history = steps.where("step < 0")
+    pause = "step - lag(step) OVER (PARTITION BY country_key, banner ORDER BY step)"
     weight = f"pow({SHARE_DECAY}, -step)"
     banners = (
-        history.groupBy(*BANNER_KEY)
-        .agg(*named(opened="min(step)", last_sale="max(step)", earned=f"greatest(sum(revenue * {weight}), 0)"))
+        history.selectExpr("*", f"IF({pause} <= {REOPENING_MONTHS}, NULL, step) AS opening")
+        .groupBy(*BANNER_KEY)
+        .agg(*named(opened="max(opening)", last_sale="max(step)", earned=f"greatest(sum(revenue * {weight}), 0)"))
         .where("last_sale = -1")
     )
     expected = f"sum(IF(step BETWEEN opened AND -1, curve * {weight}, 0)) OVER (PARTITION BY country_key, banner)"
@@ -70,8 +75,7 @@ def banner_revenue_forecast(
     """Forecasts beside the actual revenue so far; by default a backtest of the last complete months."""
     first_month = first_month or month_start(AS_OF, -months)
     horizon = Period(month_start(first_month), month_start(first_month, months - 1))
-    span = Period(month_start(first_month, -HISTORY_MONTHS), horizon.last)
-    monthly = materialize(banner_months(Sources.in_folder(spark, data_dir), span))
+    monthly = materialize(banner_months(Sources.in_folder(spark, data_dir), horizon.end))
     key = [*BANNER_KEY, "forecast_month"]
     return (
         forecast_revenue(monthly, horizon)
@@ -86,19 +90,25 @@ def _country_curves(history: DataFrame) -> DataFrame:
     Growth is measured within calendar months, so the seasons do not bias it. The group's average is
     added to each country's revenue, which makes a small country lean on the group's pattern.
     """
+
+    def mean(value: str) -> str:
+        return f"sum(weight * {value}) / sum(weight)"
+
     in_country = "OVER (PARTITION BY country_key)"
     return (
         history.groupBy("country_key", "step")
         .agg(*named(revenue="sum(revenue)"))
         .where("revenue > 0")
         .withColumn("size", F.expr("log(revenue + avg(revenue) OVER (PARTITION BY step))"))
+        .withColumn("weight", F.pow(F.lit(CURVE_DECAY), -F.col("step")))
+        .where("weight > 0")
         .groupBy("country_key", *named(season="pmod(step, 12)"))
         .agg(
             *named(
-                size="avg(size)",
-                step="avg(step)",
-                covariation="regr_sxy(size, step)",
-                variation="regr_sxx(size, step)",
+                size=mean("size"),
+                step=mean("step"),
+                covariation=f"sum(weight * size * step) - sum(weight * size) * {mean('step')}",
+                variation=f"IF(count(*) > 1, sum(weight * step * step) - sum(weight * step) * {mean('step')}, 0)",
             )
         )
         .withColumn("growth", ratio(f"sum(covariation) {in_country}", f"sum(variation) {in_country}"))

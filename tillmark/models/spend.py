@@ -45,4 +45,4 @@ def forecast_spend(history: DataFrame, active: DataFrame, refits: int = 3) -> Da
 
 def household_spend_forecast(spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF) -> DataFrame:
     """The spend of each household active at ``cutoff`` over the year after, to value retention efforts."""
-    return forecast_spend(*yearly_snapshots(Sources.in_folder(spark, data_dir), cutoff, years=2))
+    return forecast_spend(*yearly_snapshots(Sources.in_folder(spark, data_dir), cutoff))

@@ -1,10 +1,14 @@
 """How much buying on promotion changes a household's chance of staying.
 
 Promotions are not handed out at random, so comparing buyers with non-buyers would mostly show who likes
-promotions. This is a doubly robust learner (Kennedy, 2023) over three consecutive years: the first
-describes the household, the second shows whether it took promotions, and the third whether it stayed.
-The estimate is causal only as far as the first year's behaviour explains who takes promotions, so a
-campaign should confirm it with a randomised holdout.
+promotions. This is an R-learner (Nie and Wager, 2021). A household's dose is the share of its lines in a
+year that were on promotion. The dose, and whether it bought again in the next year, are both predicted from
+everything else about that year, its volume and recency included. The effect is then the slope between the
+two surprises. A share has no threshold that households with few lines would cross by chance, so flags that
+are dealt at random show no effect.
+
+The estimate is causal only as far as the features explain who takes promotions. Where offers were
+randomised, ``households.offers`` reads the answer from the trial itself.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
@@ -21,45 +25,41 @@ from tillmark.models.features import FEATURES, yearly_snapshots
 from tillmark.models.regression import fit_linear, fit_logistic, linear_score, probability
 from tillmark.operators.households import HOUSEHOLD_KEY
 from tillmark.sources.readers import Sources
-from tillmark.workspace import materialize
 
-# Propensities are held this far from 0 and 1, so that no single household dominates the estimate.
-PROPENSITY_MARGIN = 0.05
+CONFOUNDERS = [name for name in FEATURES if name != "promo_share"]
+# Differences between households' effects are far noisier than their mean. They are shrunk as if this many
+# further households had shown none.
+_PRIOR_HOUSEHOLDS = 3_000
+_SMALLEST_SURPRISE = 1e-6
 
 
-def estimate_uplift(observed: DataFrame, households: DataFrame, features: Iterable[str] = FEATURES) -> DataFrame:
-    """Learn from ``observed`` rows with the booleans ``treated`` and ``stayed``, and score ``households``.
+def estimate_uplift(observed: DataFrame, households: DataFrame, features: Iterable[str] = CONFOUNDERS) -> DataFrame:
+    """Learn from ``observed`` rows with a ``promo_share`` and the boolean ``stayed``, and score ``households``.
 
-    Returns each household's ``promo_propensity``, its ``stay_without_promo`` and ``stay_with_promo``
-    chances, and their difference, the ``uplift``.
+    Returns each household's ``promo_propensity``, the share that it is expected to buy on promotion. Its
+    chances are ``stay_with_promo`` at that share and ``stay_without_promo`` at none; ``uplift`` is their difference.
     """
-    propensity = probability(fit_logistic(observed, features, "treated"))
-    if_treated = probability(fit_logistic(observed.where("treated"), features, "stayed"))
-    if_untreated = probability(fit_logistic(observed.where("NOT treated"), features, "stayed"))
-    held = F.least(F.greatest(propensity, F.lit(PROPENSITY_MARGIN)), F.lit(1 - PROPENSITY_MARGIN))
-    scored = observed.select("*", *named(propensity=held, if_treated=if_treated, if_untreated=if_untreated))
-    corrected_effect = """if_treated - if_untreated + IF(
-        treated, (int(stayed) - if_treated) / propensity, (if_untreated - int(stayed)) / (1 - propensity)
-    )"""
-    effect = linear_score(fit_linear(scored, features, corrected_effect, F.lit(1.0), ridge=0.1))
+    propensity = _within_unit(linear_score(fit_linear(observed, features, "promo_share", F.lit(1.0), ridge=1e-4)))
+    stay = probability(fit_logistic(observed, features, "stayed"))
+    surprises = observed.withColumns(
+        {"extra_dose": F.col("promo_share") - propensity, "extra_stay": F.col("stayed").cast("double") - stay}
+    ).where(F.abs("extra_dose") > _SMALLEST_SURPRISE)
+    # Spark divides a ridge penalty by the spread of the target, so that spread is multiplied in.
+    spread = "sqrt(try_divide(sum(extra_stay * extra_stay), sum(extra_dose * extra_dose)))"
+    ridge = surprises.selectExpr(f"{spread} * try_divide({_PRIOR_HOUSEHOLDS}, count(*))").first()[0] or 1.0
+    slope = linear_score(fit_linear(surprises, features, "extra_stay / extra_dose", F.pow("extra_dose", 2), ridge))
     return households.select(
         *HOUSEHOLD_KEY,
-        *named(
-            promo_propensity=propensity,
-            stay_without_promo=if_untreated,
-            stay_with_promo=F.least(F.greatest(if_untreated + effect, F.lit(0.0)), F.lit(1.0)),
-        ),
+        propensity.alias("promo_propensity"),
+        *named(stay_without_promo=_within_unit(stay - slope * propensity), stay_with_promo=stay),
     ).withColumn("uplift", F.expr("stay_with_promo - stay_without_promo"))
 
 
-def promo_retention_uplift(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, min_promo_share: float = 0.2
-) -> DataFrame:
-    """Score the currently active households, so that offers go where they change the outcome.
+def promo_retention_uplift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Learn from all earlier years and score the active households, so that offers go where they change the outcome."""
+    history, active = yearly_snapshots(Sources.in_folder(spark, data_dir), as_of)
+    return estimate_uplift(history.withColumn("stayed", F.expr("next_visit_days > 0")), active)
 
-    A household counts as taking promotions in a year if they make up ``min_promo_share`` of its lines.
-    """
-    before, during, active = yearly_snapshots(Sources.in_folder(spark, data_dir), as_of, years=3)
-    outcomes = during.selectExpr(*HOUSEHOLD_KEY, "next_visit_days > 0 AS stayed")
-    observed = before.withColumn("treated", F.col("next_promo_share") >= min_promo_share).join(outcomes, HOUSEHOLD_KEY)
-    return estimate_uplift(materialize(observed.select(*FEATURES, "treated", "stayed")), active)
+
+def _within_unit(value: Column) -> Column:
+    return F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))
