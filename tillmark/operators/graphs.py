@@ -72,8 +72,8 @@ def stationary_shares(nodes: DataFrame, edges: DataFrame, damping: float, tolera
     With probability ``damping`` the walker follows an edge, chosen by ``weight``. Otherwise, or at a dead
     end, it jumps to any node of the graph. Shares are proportional to the expected visits when one walk
     starts at every node and ends at its first jump. Arrivals from other nodes are iterated until a pass
-    changes none by more than the fraction ``tolerance``. Stays at a node are summed in closed form, which
-    saves most steps where walkers tend to stay.
+    changes none by more than the fraction ``tolerance``. Two things save most steps: stays at a node are
+    summed in closed form, and each pass starts from arrivals scaled so that as many walks end as begin.
     """
     stays = group_totals(edges, _NODE, outflow="sum(weight)", loop="sum(IF(node = other, weight, 0))").selectExpr(
         *_NODE, "outflow", f"outflow / (outflow - {damping!r}D * loop) AS stay"
@@ -82,18 +82,20 @@ def stationary_shares(nodes: DataFrame, edges: DataFrame, damping: float, tolera
     with Intermediates() as scratch:
         leaving = edges.where("node <> other").join(stays, _NODE)
         moves = scratch.store(leaving.select(*_NODE, "other", chance.alias("chance")))
-        arrivals = starts = scratch.store(nodes.selectExpr(*_NODE, "1D AS arrivals"))
+        ending = F.coalesce(F.col("stay") * (1 - damping), F.lit(1.0))
+        starts = nodes.join(stays, _NODE, "left").select(*_NODE, *named(arrivals="1D", ending=ending))
+        arrivals = starts = scratch.store(starts)
         while True:
-            before = arrivals
+            stored, scales = arrivals, group_totals(arrivals, ["graph"], scale="count(*) / sum(arrivals * ending)")
+            arrivals = before = stored.join(scales, "graph").selectExpr(*_NODE, "arrivals * scale AS arrivals")
             for _ in range(_STEPS_PER_PASS):
-                moved = arrivals.join(moves, _NODE)
-                inflow = moved.selectExpr("graph", "other AS node", "arrivals * chance AS arrivals")
-                arrivals = inflow.union(starts).groupBy(*_NODE).agg(*named(arrivals="sum(arrivals)"))
+                inflow = arrivals.join(moves, _NODE).selectExpr("graph", "other", "arrivals * chance", "0D")
+                arrivals = starts.union(inflow).groupBy(*_NODE).sum("arrivals", "ending").toDF(*starts.columns)
             arrivals = scratch.store(arrivals)
-            growth = arrivals.join(before.withColumnRenamed("arrivals", "before"), _NODE)
-            if growth.where(F.col("arrivals") > F.col("before") * (1 + tolerance)).isEmpty():
+            change = arrivals.join(before.withColumnRenamed("arrivals", "before"), _NODE)
+            if change.where(F.expr("abs(arrivals / before - 1)") > tolerance).isEmpty():
                 break
-            scratch.release(None if before is starts else before)
+            scratch.release(None if stored is starts else stored)
         visited = arrivals.join(stays, _NODE, "left").selectExpr(*_NODE, "arrivals * coalesce(stay, 1) AS visits")
         shares = visited.join(group_totals(visited, ["graph"], total="sum(visits)"), "graph")
         return materialize(nodes.join(shares.selectExpr(*_NODE, "visits / total AS share"), _NODE))
