@@ -16,7 +16,7 @@ from tillmark.functions.columns import named
 from tillmark.operators.joins import group_totals, lookup
 from tillmark.workspace import Intermediates, materialize
 
-_STEPS_PER_PASS = 12
+_STEPS_PER_PASS = 6
 _NODE = ["graph", "node"]
 
 
