@@ -53,3 +53,12 @@ def test_wide_ids_are_kept_and_a_used_folder_is_refused(spark, tmp_path):
     assert write_token_store(docs, vocabulary, str(tmp_path)).get(0).tolist() == [70_000]
     with pytest.raises(FileExistsError):
         write_token_store(docs, vocabulary, str(tmp_path))
+
+
+def test_the_manifest_lists_the_shards_that_were_really_written(spark, tmp_path, monkeypatch):
+    docs = texts_frame(spark, ["a", "b c", "d e f"])
+    by_range = type(docs).repartitionByRange
+    monkeypatch.setattr(type(docs), "repartitionByRange", lambda rows, _, key: by_range(rows, 3, key))
+    store = write_token_store(docs, Vocabulary.load(2), str(tmp_path))
+    assert store.shard_tokens == [2, 3, 4]
+    assert_rows(store.fetch(docs).select("doc_id", "start"), [(0, 0), (1, 2), (2, 5)])

@@ -138,7 +138,9 @@ def write_token_store(
         )
         for part in set(range(parts)) - {row.part for row in indexed.collect()}:
             _write_index_part(location, part, pd.DataFrame(columns=places.columns, dtype="int64"))
-    manifest = {"id_type": id_type, "index_parts": parts, "shard_tokens": [sizes.get(n, 0) for n in range(shards)]}
+    # Spark need not make exactly as many ranges as were asked for.
+    shard_tokens = [sizes.get(shard, 0) for shard in range(max(sizes, default=0) + 1)]
+    manifest = {"id_type": id_type, "index_parts": parts, "shard_tokens": shard_tokens}
     with _writing(location, _MANIFEST) as file:
         file.write(json.dumps(manifest).encode())
     return TokenStore.open(location)
