@@ -223,9 +223,13 @@ def _fit_temperature(sample: DataFrame, model: LanguageModel) -> float:
 
 
 def _sum_by_position(entries: DataFrame, length: int) -> np.ndarray:
-    """Sum sparse vectors on the cluster; returns one dense vector for each column besides ``position``."""
+    """Sum sparse vectors on the cluster; returns one dense vector for each column besides ``position``.
+
+    Every task shuffles a vector of its own. Storing the sums frees those files before the next pass writes more.
+    """
     names = [name for name in entries.columns if name != "position"]
-    sums = entries.groupBy("position").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+    with Intermediates() as scratch:
+        sums = scratch.store(entries.groupBy("position").agg(*(F.sum(name).alias(name) for name in names))).toArrow()
     dense = np.zeros((len(names), length))
     dense[:, sums["position"].to_numpy()] = [sums[name].to_numpy() for name in names]
     return dense
