@@ -1,6 +1,10 @@
 """Every query whose result SQL can state, compared with that statement on DuckDB."""
 
+import tomllib
+from pathlib import Path
+
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support import assert_matches_sql
 from tillmark.households import channels, lifecycle, offers, value
@@ -22,6 +26,8 @@ from tillmark.warehouse import erasure, headers, presence, receipts
 from tillmark.warehouse import sql as warehouse_sql
 from tillmark.warehouse.feeds import source_load_with_quarantine
 
+PUBLISHED_COLUMNS = tomllib.loads(Path(__file__).with_name("published_columns.toml").read_text())
+
 STATEMENTS = {
     reports.italy_monthly_report: jobs_sql.ITALY_MONTHLY_REPORT,
     reports.spain_monthly_report: jobs_sql.SPAIN_MONTHLY_REPORT,
@@ -93,7 +99,14 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_result_matches_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+    result = query(spark, data_dir)
+    assert_matches_sql(result, data_dir, STATEMENTS[query])
+    if columns := PUBLISHED_COLUMNS.get(query.__name__):
+        assert result.schema.simpleString() == StructType.fromDDL(columns).simpleString()
+
+
+def test_all_published_columns_belong_to_a_tested_query():
+    assert set(PUBLISHED_COLUMNS) <= {query.__name__ for query in STATEMENTS}
 
 
 @pytest.mark.parametrize(
