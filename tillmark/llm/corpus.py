@@ -9,6 +9,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 # White space other than a single blank, which is by far the most common and needs no replacing.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
+MAX_FILTER_WORDS = 1 << 21
+_IDS_PER_WORD = 4
+_IDS_THAT_FILL_A_WORD = 32
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -35,10 +39,23 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text"))
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``doc_id`` is not in ``unwanted``."""
+def without_documents(docs: DataFrame, unwanted: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose ``doc_id`` is null or not in ``unwanted``.
+
+    A Bloom filter of at most ``max_filter_words`` 64-bit words clears most rows where they are read, so only
+    the texts of the rest are shuffled for the exact test. Ids that would saturate it are joined without it.
+    """
     ids = unwanted.select(F.col("doc_id").alias("unwanted_id"))
-    return docs.join(ids, docs["doc_id"] == ids["unwanted_id"], "left_anti")
+    is_unwanted, count = docs["doc_id"] == ids["unwanted_id"], ids.count()
+    if count > max_filter_words * _IDS_THAT_FILL_A_WORD:
+        return docs.join(ids, is_unwanted, "left_anti")
+    words = min(count // _IDS_PER_WORD + 1, max_filter_words)
+    word, bits = _filter_bits(ids["unwanted_id"], words)
+    bloom = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    word, bits = _filter_bits(docs["doc_id"], words)
+    is_suspect = (bloom["word"] == word) & (bloom["bits"].bitwiseAND(bits) == bits)
+    cleared, suspects = (docs.join(bloom, is_suspect, how) for how in ("left_anti", "left_semi"))
+    return cleared.union(suspects.join(ids, is_unwanted, "left_anti"))
 
 
 def single_spaced(text: str) -> Column:
@@ -53,3 +70,13 @@ def word_count(text: str) -> Column:
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a document is in one of ``folds`` stable parts of the corpus. A row without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _filter_bits(doc_id: Column, words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that an id falls into, and the three bits that it sets there."""
+    word, *positions = (F.xxhash64(doc_id.cast("long"), F.lit(draw)) for draw in range(4))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
+        for position in positions
+    )
+    return F.pmod(word, F.lit(words)), first.bitwiseOR(second).bitwiseOR(third)
