@@ -52,3 +52,17 @@ def test_empty_tables_and_repeated_rows(spark):
     rows = spark.createDataFrame([(1, [1.0]), (1, [1.0]), (None, [1.0])], "vec_id long, embedding array<double>")
     assert_rows(embedding_duplicates(rows), [(1, 0, 1, True)])
     assert_rows(embedding_duplicates(rows.limit(0)), [])
+
+
+def test_recall_holds_for_unsampled_vectors_when_the_table_dwarfs_the_sample(spark):
+    chance = np.random.default_rng(0)
+    originals, towards = unit(chance.normal(size=(8000, 64))), chance.normal(size=(8000, 64))
+    sideways = unit(towards - originals * (originals * towards).sum(axis=1, keepdims=True))
+    vectors = np.vstack([originals, 0.9501 * originals + math.sqrt(1 - 0.9501**2) * sideways]).astype(np.float32)
+    result = embedding_duplicates(spark.createDataFrame(table_of(list(vectors))), 0.95, Indexing(sample_size=400))
+    found = np.array([row.n_links for row in sorted(result.collect())])
+
+    exact = unit(vectors.astype(np.float64))
+    true = np.concatenate([(part @ exact.T >= 0.95).sum(axis=1) - 1 for part in np.array_split(exact, 16)])
+    assert (found <= true).all() and true.sum() == len(vectors)
+    assert int(found.sum()) / len(vectors) >= 0.997

@@ -30,14 +30,17 @@ _FOUND_SCHEMA = "node long, other long, links long"
 # Room for the rounding of single-precision table lookups.
 _SLACK = 1e-3
 _PRODUCTS_AT_A_TIME = 1_000_000
+_TRAINING_PER_LIST = 40
+_HELD_OUT = 4_000
 
 
 @dataclass(frozen=True)
 class Indexing:
-    """The quantiser is fitted on at most ``sample_size`` vectors; all vectors are then indexed and searched.
+    """The quantiser is fitted on a sample; all vectors are then indexed and searched.
 
-    There are as many lists as the square root of the vectors, as far as the sample supports. ``recall`` is
-    the share of links right at the threshold that the probes must find. A task compares about
+    There are about as many lists as the square root of the vectors, and the sample grows beyond
+    ``sample_size`` as far as needed to give each list 40. ``recall`` is the share of links right at the
+    threshold that the probes must find among vectors outside the sample. A task compares about
     ``block_size`` vectors with as many at a time.
     """
 
@@ -79,11 +82,10 @@ def embedding_duplicates(embeddings: DataFrame, min_cosine: float = 0.95, indexi
 
 def _search(vectors: DataFrame, count: int, min_cosine: float, indexing: Indexing, scratch: Intermediates) -> DataFrame:
     """Per tile and linked ``node``, the vectors it ``links`` with there and an ``other`` node of its component."""
-    drawn = vectors.where(F.pmod(F.xxhash64("node"), F.lit(count)) < indexing.sample_size)
-    in_fixed_order = drawn.orderBy(F.xxhash64("node")).limit(indexing.sample_size)
-    sample = _unit_vectors(in_fixed_order.toArrow()["embedding"].combine_chunks())
-    quantizer = Quantizer.fit(sample, min(math.isqrt(count), len(sample) // 4 + 1), indexing.subspace_width)
-    encode = partial(_encode_partition, quantizer, quantizer.sufficient_probes(sample, min_cosine, indexing.recall))
+    training, held_out = _samples(vectors, count, max(indexing.sample_size, _TRAINING_PER_LIST * math.isqrt(count)))
+    lists = max(1, min(math.isqrt(count), len(training) // _TRAINING_PER_LIST))
+    quantizer = Quantizer.fit(training, lists, indexing.subspace_width)
+    encode = partial(_encode_partition, quantizer, quantizer.sufficient_probes(held_out, min_cosine, indexing.recall))
     schema = f"{vectors.schema.toDDL()}, lists array<int>, codes binary, error float"
     index = scratch.store(map_batches(vectors, encode, schema))
     visits = index.selectExpr("*", "explode(lists) AS bucket").withColumn("active", F.expr("bucket = lists[0]"))
@@ -91,6 +93,16 @@ def _search(vectors: DataFrame, count: int, min_cosine: float, indexing: Indexin
     return compare_tiles(into_tiles(visits, indexing.block_size), link, _FOUND_SCHEMA)
 
 
+def _samples(vectors: DataFrame, count: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """About ``size`` unit vectors to fit the quantiser on, if there are that many, and others to calibrate it on."""
+    drawn = vectors.where(F.pmod(F.xxhash64("node"), F.lit(count)) < size + _HELD_OUT)
+    in_fixed_order = drawn.orderBy(F.xxhash64("node")).limit(size + _HELD_OUT)
+    chunks = filter(len, in_fixed_order.toArrow()["embedding"].chunks)
+    sample = np.concatenate([_unit_vectors(chunk).astype(np.float32) for chunk in chunks])
+    held_out = min(_HELD_OUT, math.ceil(len(sample) / 5))
+    return sample[held_out:], sample[:held_out]
+
+
 def _encode_partition(quantizer: Quantizer, probes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         vectors = _unit_vectors(batch["embedding"])

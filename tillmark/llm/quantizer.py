@@ -55,7 +55,8 @@ class Quantizer:
         """How many lists each vector must probe to meet the share ``recall`` of partners at exactly that cosine.
 
         Trial partners are made by turning sample vectors towards others. A pair meets if either side probes
-        the other's list; pairs that are more alike do so all the more often.
+        the other's list; pairs that are more alike do so all the more often. The sample must have had no part
+        in the fit: training vectors lie unusually near their centroids and need fewer probes than the rest.
         """
         random = np.random.default_rng(0)
         vectors, towards = sample[random.integers(len(sample), size=(2, _TRIAL_PAIRS))]
