@@ -90,3 +90,16 @@ def test_contexts_are_as_long_as_the_source_remembers(spark):
     natural, shuffled = score_documents(unseen, model).sort("doc_id").collect()
     assert shuffled.score < shuffled.base_score == pytest.approx(natural.base_score)
     assert natural.base_score < natural.score
+
+
+def test_runs_too_rare_to_be_held_by_the_tasks_still_count(spark):
+    chance = random.Random(0)
+    texts = [" ".join(chance.choices("abcd", k=100)) for _ in range(20)]
+    texts += [f"{chance.choice('abcd')} p{n} q{n} r{n} a" for n in range(30) for _ in range(2 + n % 8)] + [""] * 4
+    docs, tree = texts_frame(spark, texts), PlainTree(texts)
+    model = train_suffix_model(docs, min_share=0.05)
+    scores = score_documents(docs, model)
+
+    figures = scores.selectExpr("doc_id", "n_tokens", "n_known", f"{model.tokens}", "base_score", "score")
+    assert_rows(figures, [(doc_id, *tree.figures(text)) for doc_id, text in enumerate(texts)])
+    assert max(len(level.keys) for level in model.levels) <= 20 < model.rare_gains.count()

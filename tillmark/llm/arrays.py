@@ -38,10 +38,15 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """``split_words`` with a 64-bit hash in place of each word."""
     words, counts = split_words(texts)
+    return hashes_of(words), counts
+
+
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
     coded = words.cast(pa.large_binary()).dictionary_encode()
     distinct = coded.dictionary.to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[coded.indices.to_numpy()], counts
+    return hashes[coded.indices.to_numpy()]
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:

@@ -1,14 +1,15 @@
 """Scoring documents with a probabilistic suffix tree learnt from a corpus.
 
 The root is the add-one distribution of all training words. It grows with the corpus and stays a table.
-Below it, a run of words is listed if it makes up a given share of the tokens. Runs are counted exactly,
-depth by depth, and that share bounds the tree, which therefore goes to every task. So do the frequent
-words, which leaves only rare ones to be joined with the vocabulary.
+Below it, a run of words is listed if it occurs thrice, whatever the size of the corpus. Runs are counted
+depth by depth, and the tree is pruned and kept as a table too. The most frequent words and parts of the
+tree go to every task, which leaves only the rare ones to be joined.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,26 +18,31 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
-from tillmark.llm.arrays import Columns, map_batches, split_words, starts_of, text_slices
+from tillmark.llm.arrays import Columns, hashes_of, map_batches, split_words, starts_of, text_slices, word_hashes
 from tillmark.llm.corpus import document_texts
-from tillmark.llm.suffix_tree import END, UNLISTED, Level, Runs, context_gains, grow_levels, longer_keys
+from tillmark.llm.key_sets import KeyFilter, pair_keys, recurring_keys
+from tillmark.llm.suffix_tree import Level, context_gains, fit_gains
 from tillmark.workspace import Intermediates, materialize
 
-# No word is empty, and the empty string sorts first, which makes it symbol number END.
+# No word is empty, and the empty string sorts first, which makes it symbol number _END.
 _END_WORD = ""
+_END = 0
+_RARE = -1
 _MIN_COUNT = 3
 _SLICES_COUNTED_TOGETHER = 8
+_SLICES_PACKED_TOGETHER = 2
 
 
 @dataclass(frozen=True)
 class SuffixModel:
     """``vocabulary`` has the ``count`` of each of the ``distinct`` values of ``word`` among ``tokens`` in all.
 
-    ``symbols`` are the frequent words, over which the ``levels`` of the tree are defined.
+    Every task holds the frequent words, ``symbols``, and the frequent gains of the tree, ``levels``. All
+    other gains are in ``rare_gains``, and ``in_tree`` lets the keys of both kinds pass.
     """
 
     vocabulary: DataFrame
@@ -45,14 +51,16 @@ class SuffixModel:
     symbols: pa.Array
     symbol_counts: np.ndarray
     levels: list[Level]
+    rare_gains: DataFrame
+    in_tree: KeyFilter
 
 
 def train_suffix_model(docs: DataFrame, max_depth: int = 3, min_share: float = 1e-6) -> SuffixModel:
     """Learn from all of ``docs``, with contexts of up to ``max_depth`` words.
 
     Tokens are words, with A-Z in lower case, and one end per document, so an empty text is one token. A run
-    is listed if it occurs thrice and makes up ``min_share`` of the tokens, which allows at most
-    ``1 / min_share`` runs per depth.
+    is listed if it occurs thrice. ``min_share`` has no effect on scores: it bounds what each task holds, to
+    the words with that share of the tokens and ``1 / min_share`` gains per depth.
     """
     texts = document_texts(docs).select("text")
     vocabulary = materialize(_total(map_batches(texts, _count_words, "word string, count long"), "word"))
@@ -62,16 +70,20 @@ def train_suffix_model(docs: DataFrame, max_depth: int = 3, min_share: float = 1
     symbols, symbol_counts = pa.array([_END_WORD]), np.zeros(1, np.int64)
     if tokens:
         symbols, symbol_counts = frequent["word"].combine_chunks(), frequent["count"].to_numpy()
-    tables: list[Runs] = []
-    while len(tables) < max_depth:
-        counts = map_batches(texts, partial(_count_runs, symbols, tuple(tables)), "key long, count long")
-        runs = _total(counts, "key").where(is_frequent).toArrow().sort_by("key")
-        if not len(runs):
-            break
-        shorter = len(tables[-1].keys) if tables else len(symbols)
-        tables.append(Runs(shorter, runs["key"].to_numpy(), runs["count"].to_numpy()))
-    levels = grow_levels(symbol_counts, (symbol_counts + 1) / (tokens + distinct + 1), tables, tokens)
-    return SuffixModel(vocabulary, tokens, distinct, symbols, symbol_counts, levels)
+    with Intermediates() as scratch:
+        recurring = vocabulary.where(F.col("count") >= _MIN_COUNT)
+        words = scratch.store(map_batches(recurring, _keyed, "key long, count long"))
+        tables = [words]
+        while len(tables) <= max_depth and not tables[-1].isEmpty():
+            candidates = partial(_candidate_runs, len(tables), KeyFilter.of(tables[-1]))
+            tables.append(scratch.store(recurring_keys(texts, candidates, ["context", "suffix"], _MIN_COUNT, tokens)))
+        root = words.withColumn("chance", (F.col("count") + 1) / (tokens + distinct + 1))
+        gains = materialize(fit_gains(root, tables[1:], tokens, scratch))
+    is_held = _is_held(gains, min_share)
+    levels = [_level(gains.where(is_held & (F.col("depth") == depth))) for depth in range(1, len(tables))]
+    return SuffixModel(
+        vocabulary, tokens, distinct, symbols, symbol_counts, levels, gains.where(~is_held), KeyFilter.of(gains)
+    )
 
 
 def score_documents(docs: DataFrame, model: SuffixModel) -> DataFrame:
@@ -80,8 +92,8 @@ def score_documents(docs: DataFrame, model: SuffixModel) -> DataFrame:
     ``score`` predicts each token from the longest state that precedes it, and ``base_score`` from the root
     alone. All unseen words count as one symbol, so both are finite even for a model trained on nothing.
     """
-    score = partial(_score_partition, model.symbols, model.symbol_counts, model.levels)
-    schema = "doc_id long, n_tokens long, known long, log_counts double, gain double, rare array<string>"
+    score = partial(_score_partition, model.symbols, model.symbol_counts, model.levels, model.in_tree)
+    schema = "doc_id long, n_tokens long, known long, log_counts double, gain double, rare array<string>, keys array<long>"
     with Intermediates() as scratch:
         scored = scratch.store(map_batches(document_texts(docs), score, schema))
         rare = (
@@ -90,11 +102,19 @@ def score_documents(docs: DataFrame, model: SuffixModel) -> DataFrame:
             .groupBy("doc_id")
             .agg(*named(rare_known="count(*)", rare_log_counts="sum(log10(count + 1))"))
         )
+        joined_gains = (
+            scored.selectExpr("doc_id", "explode(keys) AS key")
+            .join(model.rare_gains, "key")
+            .groupBy("doc_id")
+            .agg(*named(rare_gain="sum(gain)"))
+        )
         log_total = math.log10(model.tokens + model.distinct + 1)
         base_score = F.expr("log_counts + coalesce(rare_log_counts, 0)") - F.col("n_tokens") * log_total
         n_known = "known + coalesce(rare_known, 0)"
-        scores = named(n_known=n_known, base_score=base_score, score=base_score + F.col("gain"))
-        return materialize(scored.join(rare, "doc_id", "left").select("doc_id", "n_tokens", *scores))
+        gain = F.expr("gain + coalesce(rare_gain, 0)")
+        scores = named(n_known=n_known, base_score=base_score, score=base_score + gain)
+        whole = scored.join(rare, "doc_id", "left").join(joined_gains, "doc_id", "left")
+        return materialize(whole.select("doc_id", "n_tokens", *scores))
 
 
 def _total(counts: DataFrame, key: str) -> DataFrame:
@@ -108,41 +128,71 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield [_END_WORD], [sum(map(len, slices))]
 
 
-def _count_runs(symbols: pa.Array, tables: Sequence[Runs], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Count the runs one deeper than ``tables``. Only one whose context and suffix are frequent can be so itself."""
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        yield hashes_of(batch["word"]).view(np.int64), batch["count"]
+
+
+def _candidate_runs(depth: int, shorter: KeyFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The context and suffix of runs at ``depth``. Only if both are listed, in ``shorter``, can a run be so itself."""
 
     def candidates(texts: pa.RecordBatch) -> np.ndarray:
-        words, lengths = split_words(texts["text"])
-        ending = sequence = _with_ends(_numbered(words, symbols), lengths)
-        for depth, runs in enumerate(tables, 1):
-            ending = runs.find(longer_keys(sequence, ending, runs.shorter, depth)[1])
-        _, keys = longer_keys(sequence, ending, len(tables[-1].keys) if tables else len(symbols), len(tables) + 1)
-        return keys[keys != UNLISTED]
+        ending, history = _sequence(*word_hashes(texts["text"]))
+        for _ in range(1, depth):
+            ending = pair_keys(np.roll(ending, 1), ending)
+        listed = shorter.may_hold(ending)
+        positions = np.flatnonzero((history >= depth) & listed & np.roll(listed, 1))
+        return np.column_stack([ending[positions - 1], ending[positions]])
 
-    for keys in batched(map(candidates, text_slices(batches)), _SLICES_COUNTED_TOGETHER):
-        yield np.unique(np.concatenate(keys), return_counts=True)
+    return map(np.concatenate, batched(map(candidates, text_slices(batches)), _SLICES_PACKED_TOGETHER))
+
+
+def _is_held(gains: DataFrame, min_share: float) -> Column:
+    """Whether a gain is among the most frequent of its depth, of which there are at most ``1 / min_share``."""
+    held, highest_left_out = Counter(), {}
+    for depth, count, size in sorted(gains.groupBy("depth", "count").agg(F.count("*")).collect(), reverse=True):
+        held[depth] += size
+        if held[depth] * min_share > 1:
+            highest_left_out.setdefault(depth, count)
+    bounds = [highest_left_out.get(depth, 0) for depth in range(max(held, default=0) + 1)]
+    return F.col("count") > F.get(F.lit(bounds), "depth")
+
+
+def _level(gains: DataFrame) -> Level:
+    return Level(*(column.to_numpy() for column in gains.select("key", "gain", "is_state").toArrow().sort_by("key")))
 
 
 def _score_partition(
-    symbols: pa.Array, symbol_counts: np.ndarray, levels: Sequence[Level], batches: Iterator[pa.RecordBatch]
+    symbols: pa.Array,
+    symbol_counts: np.ndarray,
+    levels: Sequence[Level],
+    in_tree: KeyFilter,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
-    # The extra entry is the one that UNLISTED selects.
+    # The extra entry is the one that _RARE selects.
     counts = np.r_[symbol_counts, 0]
     is_known, log_counts = np.sign(counts), np.log10(counts + 1)
     for texts in text_slices(batches):
         words, lengths = split_words(texts["text"])
         numbers = _numbered(words, symbols)
-        sequence = _with_ends(numbers, lengths)
-        per_token = (is_known[sequence], log_counts[sequence], context_gains(sequence, levels))
-        sums = [np.add.reduceat(values, starts_of(lengths + 1) + 1) for values in per_token]
-        rare = np.flatnonzero(numbers == UNLISTED)
+        sequence, starts = _with_ends(numbers, lengths, _END), starts_of(lengths + 1) + 1
+        gains, positions, keys = context_gains(*_sequence(hashes_of(words), lengths), levels, in_tree)
+        sums = [np.add.reduceat(values, starts) for values in (is_known[sequence], log_counts[sequence], gains)]
+        rare = np.flatnonzero(numbers == _RARE)
         rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, np.r_[0, np.cumsum(lengths)]), words.take(rare))
-        yield texts["doc_id"], lengths + 1, *sums, rare_words
+        rare_keys = pa.ListArray.from_arrays(np.r_[np.searchsorted(positions, starts), len(keys)], keys)
+        yield texts["doc_id"], lengths + 1, *sums, rare_words, rare_keys
 
 
 def _numbered(words: pa.Array, symbols: pa.Array) -> np.ndarray:
-    return pc.index_in(words, value_set=symbols).fill_null(UNLISTED).to_numpy().astype(np.int64)
+    return pc.index_in(words, value_set=symbols).fill_null(_RARE).to_numpy().astype(np.int64)
+
+
+def _sequence(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of consecutive texts' words and ends, and how far each is from the end before it."""
+    keys = _with_ends(hashes, lengths, hashes_of(pa.array([_END_WORD]))[0]).view(np.int64)
+    return keys, np.arange(len(keys)) - np.r_[0, np.repeat(starts_of(lengths + 1), lengths + 1)]
 
 
-def _with_ends(numbers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return np.insert(numbers, np.r_[0, np.cumsum(lengths)], END)
+def _with_ends(values: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
+    return np.insert(values, np.r_[0, np.cumsum(lengths)], end)

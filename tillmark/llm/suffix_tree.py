@@ -1,8 +1,12 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), held as one table per depth.
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), fitted and held in tables.
 
-The table of depth ``k`` lists the frequent runs of ``k + 1`` symbols. A run is known by two runs of the
-depth before: its context, which lacks the last symbol, and its suffix, which lacks the first. One symbol
-ends each text and also stands before its first word.
+Depth ``k`` lists runs of ``k + 1`` symbols. A run's key is a 64-bit hash of two runs of the depth before:
+its context, which lacks the last symbol, and its suffix, which lacks the first. One symbol ends each text
+and also stands before its first word.
+
+The fitted tree is a set of gains, which add up to log10 of a symbol's probability in the longest state
+before it over that in the root. A state has a gain, under the complement of its key, for whatever follows
+it. A run listed after a state has one more, under its own key.
 """
 
 from __future__ import annotations
@@ -10,96 +14,101 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-END = 0
-UNLISTED = -1
+from tillmark.functions.columns import named
+from tillmark.llm.key_sets import KeyFilter, pair_keys
+from tillmark.workspace import Intermediates
 
 _DISCOUNT = 0.75
 
 
-@dataclass(frozen=True)
-class Runs:
-    """Sorted ``keys``, each ``context * shorter + suffix`` with ``shorter`` runs a depth before, and their counts."""
-
-    shorter: int
-    keys: np.ndarray
-    counts: np.ndarray
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The position of each key in the table, or ``UNLISTED``."""
-        found, asked = np.full(len(keys), UNLISTED), np.flatnonzero(keys != UNLISTED)
-        nearest = np.minimum(np.searchsorted(self.keys, keys[asked]), len(self.keys) - 1)
-        found[asked] = np.where(self.keys[nearest] == keys[asked], nearest, UNLISTED)
-        return found
-
-
 @dataclass(frozen=True)
 class Level:
-    """What the states of one depth add to the log10 probability that their parents give a symbol.
-
-    ``run_gain`` is for a symbol listed after the state, and ``escape_gain`` for any other. Both are 0 for
-    a context that ``is_state`` does not mark.
-    """
+    """The ``gains`` of one depth that every task holds, by sorted ``keys``. ``is_state`` marks those of states."""
 
-    runs: Runs
+    keys: np.ndarray
+    gains: np.ndarray
     is_state: np.ndarray
-    run_gain: np.ndarray
-    escape_gain: np.ndarray
-
 
-def longer_keys(symbols: np.ndarray, ending: np.ndarray, size: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The context of ``depth`` symbols before each position, and the key of the run that it forms with it.
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of those ``keys`` that are held, and their gains."""
+        order = keys.argsort()
+        places = np.searchsorted(self.keys, keys[order])
+        order, places = order[places < len(self.keys)], places[places < len(self.keys)]
+        held = self.keys[places] == keys[order]
+        return order[held], self.gains[places[held]]
 
-    ``ending`` gives the run, out of ``size``, of ``depth`` symbols that ends at each position. No context
-    reaches back into the text before.
-    """
-    contexts = np.r_[UNLISTED, ending[:-1]]
-    if depth > 1:
-        contexts[1:][symbols[:-1] == END] = UNLISTED
-    return contexts, np.where((contexts != UNLISTED) & (ending != UNLISTED), contexts * size + ending, UNLISTED)
 
-
-def grow_levels(
-    symbol_counts: np.ndarray, root_chances: np.ndarray, tables: Sequence[Runs], tokens: int
-) -> list[Level]:
+def fit_gains(root: DataFrame, tables: Sequence[DataFrame], tokens: int, scratch: Intermediates) -> DataFrame:
     """Smooth the distribution after each context, and keep the contexts that differ enough from their parents.
 
     Listed symbols get their discounted share, and the rest goes to all others in the proportions of the
     parent. A context passes if its count times its Kullback-Leibler divergence from the parent exceeds what
     its listed symbols cost by the Bayesian information criterion. All suffixes of a state are states too.
+
+    ``root`` has the ``key``, ``count`` and ``chance`` of words, and ``tables`` the listed runs of each depth.
+    The result has each ``gain`` with its ``depth``, ``key``, ``is_state`` and the ``count`` of its state or run.
     """
-    fitted, context_counts, parent_chances = [], symbol_counts, root_chances
+    fitted, shorter = [], root.selectExpr("*", "0L AS suffix")
     for runs in tables:
-        contexts, suffixes = np.divmod(runs.keys, runs.shorter)
-        chances, inherited = (runs.counts - _DISCOUNT) / context_counts[contexts], parent_chances[suffixes]
-        run_gain = np.log(chances / inherited)
-        listed, mass, inherited_mass, divergence = (
-            np.bincount(contexts, values, runs.shorter) for values in (None, chances, inherited, chances * run_gain)
+        shorter = scratch.store(
+            runs.join(shorter.selectExpr("key AS suffix", "chance AS inherited"), "suffix")
+            .join(shorter.selectExpr("key AS context", "count AS total", "suffix AS parent"), "context")
+            .selectExpr("*", f"(count - {_DISCOUNT}D) / total AS chance"),
+            replacing=runs,
         )
-        escape_gain = np.log((1 - mass) / (1 - inherited_mass))
-        passes = context_counts * (divergence + (1 - mass) * escape_gain) > listed * math.log(tokens) / 2
-        fitted.append((runs, passes, run_gain / math.log(10), escape_gain / math.log(10)))
-        context_counts, parent_chances = runs.counts, chances
-    levels: list[Level] = []
-    for runs, is_state, run_gain, escape_gain in reversed(fitted):
-        contexts, suffixes = np.divmod(runs.keys, runs.shorter)
-        if levels:
-            is_state[suffixes[levels[0].is_state]] = True
-        levels.insert(0, Level(runs, is_state, run_gain * is_state[contexts], escape_gain * is_state))
-    return levels
-
-
-def context_gains(symbols: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
-    """For each position, log10 of its probability in the longest state before it over that in the root.
-
-    The gains of the states on the way down the tree add up to exactly this.
+        fitted.append(shorter)
+    escape = "ln((1 - sum(chance)) / (1 - sum(inherited)))"
+    divergence = f"sum(chance * ln(chance / inherited)) + (1 - sum(chance)) * {escape}"
+    measures = named(escape=escape, divergence=divergence, listed="count(*)")
+    gains = [root.selectExpr("0 AS depth", "key", "0D AS gain", "false AS is_state", "count").limit(0)]
+    parents = root.selectExpr("key AS context", "true AS is_parent").limit(0)
+    for depth, runs in reversed(list(enumerate(fitted, 1))):
+        states = scratch.store(
+            runs.groupBy("context", "total", "parent")
+            .agg(*measures)
+            .join(parents, "context", "left")
+            .where(f"is_parent OR total * divergence > listed * {math.log(tokens) / 2!r}D")
+            .select("context", "total", "parent", "escape")
+        )
+        listed = runs.join(states.select("context", "escape"), "context")
+        gains.append(states.selectExpr(f"{depth}", "~context", "escape / ln(10)", "true", "total"))
+        beyond_escape = "(ln(chance / inherited) - escape) / ln(10)"
+        gains.append(listed.selectExpr(f"{depth}", "key", beyond_escape, "false", "count"))
+        parents = states.selectExpr("parent AS context", "true AS is_parent").distinct()
+    return reduce(DataFrame.union, gains)
+
+
+def context_gains(
+    symbols: np.ndarray, history: np.ndarray, levels: Sequence[Level], in_tree: KeyFilter
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sum of the held gains at each position, and the positions and keys at which the tree may have others.
+
+    ``history`` is the number of symbols before each position that a context may reach back over.
     """
     gains, ending = np.zeros(len(symbols)), symbols
+    open_positions, open_keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+
+    def add(level: Level, positions: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        possible = in_tree.may_hold(keys)
+        positions, keys = positions[possible], keys[possible]
+        held, values = level.find(keys)
+        gains[positions[held]] += values
+        open_positions.append(np.delete(positions, held))
+        open_keys.append(np.delete(keys, held))
+        return positions
+
+    in_state = np.arange(len(symbols))
     for depth, level in enumerate(levels, 1):
-        contexts, keys = longer_keys(symbols, ending, level.runs.shorter, depth)
-        ending = level.runs.find(keys)
-        escaping = np.where(contexts != UNLISTED, level.escape_gain[contexts], 0)
-        gains += np.where(ending != UNLISTED, level.run_gain[ending], escaping)
-    return gains
+        contexts = np.roll(ending, 1)
+        ending = pair_keys(contexts, ending)
+        in_state = in_state[history[in_state] >= depth]
+        in_state = add(level, in_state, ~contexts[in_state])
+        add(level, in_state, ending[in_state])
+    positions = np.concatenate(open_positions)
+    order = positions.argsort(kind="stable")
+    return gains, positions[order], np.concatenate(open_keys)[order]
