@@ -3,7 +3,7 @@
 import random
 import re
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 
@@ -17,10 +17,15 @@ def remaining_words(texts, width):
     shingles, holders, removed = {}, defaultdict(list), defaultdict(set)
     for doc_id, text in texts.items():
         first = 0
-        for words in map(words_of, text.split("\n")):
-            if len(words) >= width:
-                shingles[doc_id, first, len(words)] = {tuple(words[n : n + 5]) for n in range(len(words) - 4)}
-            first += len(words)
+        for _, group in groupby(map(words_of, text.split("\n")), lambda words: len(words) >= width):
+            lines, paragraphs = list(filter(None, group)), []
+            if sum(map(len, lines)) >= width > len(lines[0]):
+                paragraphs.append((first, sum(lines, [])))
+            for words in lines:
+                paragraphs.append((first, words))
+                first += len(words)
+            for start, words in paragraphs:
+                shingles[doc_id, start, len(words)] = {tuple(words[n : n + 5]) for n in range(max(1, len(words) - 4))}
     for paragraph, own in shingles.items():
         for shingle in own:
             holders[shingle].append(paragraph)
@@ -29,6 +34,10 @@ def remaining_words(texts, width):
     for (doc_id, first, length), earliest in smallest_linked(shingles, alike).items():
         if earliest[0] < doc_id:
             removed[doc_id].update(range(first, first + length))
+    for matched in removed.values():
+        for _, group in groupby(enumerate(sorted(matched)), lambda pair: pair[1] - pair[0]):
+            if len(run := [position for _, position in group]) < width:
+                matched.difference_update(run)
 
     first_seen, remaining = {}, {}
     for doc_id in sorted(texts):
@@ -68,6 +77,18 @@ def test_a_large_family_of_variants_and_passages_within_paragraphs(spark, many_t
     assert [left[n] for n in range(6)] == [*texts[:2], texts[2].replace(passage, ""), texts[3], "", texts[5]]
 
 
+def test_edited_passages_of_short_lines_go_and_shorter_runs_stay(spark):
+    # The prose and its edits are made up for the test.
+    chance = random.Random(0)
+    alike, uneven = ([prose(chance, n) for n in lengths] for lengths in [(30, 2, 30), (40, 8, 2, 40)])
+    retouched, own = f"{alike[0]} x\n\n{alike[1]}\n{alike[2]} y", prose(chance, 45)
+    one_line_unlike = "\n".join([uneven[0], edited(chance, uneven[1], 1), *uneven[2:]])
+    too_short = f"{alike[0]}\n{prose(chance, 40)}\n{alike[2]}"
+    texts = ["\n".join(alike), "\n".join(uneven), too_short, f"{own}\n{retouched}", one_line_unlike, "", "a b"]
+    result = remove_repeated_passages(texts_frame(spark, texts, partitions=7))
+    assert [row.text for row in sorted(result.collect())] == [*texts[:3], f"{own}\n", "", "", "a b"]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95, 1.0])
 def test_bands_reach_the_recall_within_the_budget(threshold):
     bands, rows = Similarity(threshold=threshold).banding()

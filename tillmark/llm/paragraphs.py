@@ -31,6 +31,7 @@ from tillmark.llm.arrays import (
     text_slices,
     word_hashes,
 )
+from tillmark.llm.key_sets import KeyFilter, recurring_keys
 from tillmark.llm.tiles import LINK_SCHEMA, compare_tiles, into_tiles, spanning_links
 from tillmark.operators.graphs import connected_components
 from tillmark.operators.joins import group_totals
@@ -68,8 +69,10 @@ class Similarity:
 def paragraph_clusters(texts: DataFrame, min_words: int, similarity: Similarity = Similarity()) -> DataFrame:
     """Each paragraph of ``document_texts`` that is equal or alike to another, with the ``cluster`` it is in.
 
-    A paragraph is a line of at least ``min_words`` words, given by its ``doc_id``, the number of its
-    ``first`` word in the document and its ``words``. Case of A-Z and spacing make no difference.
+    A paragraph is a line with any words, given by its ``doc_id``, the number of its ``first`` word in the
+    document and its ``words``. One shorter than a shingle can only be equal to another. A whole stretch of
+    lines that each fall short of ``min_words`` is a paragraph as well if it has that many, since one edit can
+    make a short line unlike its original. Case of A-Z and spacing make no difference.
     """
     if min_words < similarity.shingle_words:
         raise ValueError("A paragraph must be at least as long as a shingle")
@@ -82,7 +85,7 @@ def paragraph_clusters(texts: DataFrame, min_words: int, similarity: Similarity
             .agg(*named(copies="count(*)", earliest="min(struct(doc_id, first, words, bands))"))
             .selectExpr("digest", "copies", "earliest.*", _NODE)
         )
-        members = scratch.store(_collisions(distinct))
+        members = scratch.store(_collisions(distinct, similarity, scratch))
         shingles = scratch.store(_shingle_sets(texts, distinct.join(members, "node", "left_semi"), similarity))
         to_leaders = scratch.store(_links_to_leaders(members, shingles, similarity.threshold))
         labels = connected_components(to_leaders.union(_remaining_links(members, to_leaders, shingles, similarity)))
@@ -97,29 +100,54 @@ def _sign_partition(min_words: int, similarity: Similarity, batches: Iterator[pa
     for texts in text_slices(batches):
         lines = pc.split_pattern(texts["text"], "\n")
         hashes, lengths = word_hashes(lines.flatten())
-        long_enough = np.flatnonzero(lengths >= min_words)
-        owners = pc.list_parent_indices(lines).to_numpy()[long_enough]
-        starts, words = starts_of(lengths)[long_enough], lengths[long_enough]
+        owners, starts, words = _paragraphs(pc.list_parent_indices(lines).to_numpy(), lengths, min_words)
         text_starts = starts_of(lengths)[starts_of(pc.list_value_length(lines).to_numpy())]
-        counts = words - similarity.shingle_words + 1
-        shingles = (run_hashes(hashes, similarity.shingle_words)[positions_in(starts, counts)] >> 32).astype(np.uint32)
-        keys = np.empty((len(starts), bands), np.uint64)
+        has_shingle = words >= similarity.shingle_words
+        counts = words[has_shingle] - similarity.shingle_words + 1
+        positions = positions_in(starts[has_shingle], counts)
+        shingles = (run_hashes(hashes, similarity.shingle_words)[positions] >> 32).astype(np.uint32)
+        keys = np.empty((len(counts), bands), np.uint64)
         for band, factors in enumerate(multipliers):
-            key = np.full(len(starts), band, np.uint64)
+            key = np.full(len(counts), band, np.uint64)
             for factor in factors:
                 key = scramble(key) + np.minimum.reduceat(shingles * factor, starts_of(counts))
             keys[:, band] = key
         digests = [xxhash.xxh3_128_digest(hashes[start : start + n]) for start, n in zip(starts, words, strict=True)]
-        banded = pa.ListArray.from_arrays(np.arange(len(starts) + 1) * bands, keys.ravel().view(np.int64))
+        banded = pa.ListArray.from_arrays(np.r_[0, np.cumsum(has_shingle)] * bands, keys.ravel().view(np.int64))
         yield texts["doc_id"].take(owners), starts - text_starts[owners], words, digests, banded
 
 
-def _collisions(distinct: DataFrame) -> DataFrame:
+def _paragraphs(owners: np.ndarray, lengths: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the start and the words of each paragraph, from the text and the length of each line."""
+    owners, lengths = owners[lengths > 0], lengths[lengths > 0]
+    starts, is_long = starts_of(lengths), lengths >= min_words
+    openers = np.flatnonzero((np.diff(owners, prepend=-1) != 0) | is_long | np.roll(is_long, 1))
+    totals = np.diff(starts[openers], append=lengths.sum())
+    is_stretch = ~is_long[openers] & (totals >= min_words)
+    openers = openers[is_stretch]
+    return np.r_[owners, owners[openers]], np.r_[starts, starts[openers]], np.r_[lengths, totals[is_stretch]]
+
+
+def _collisions(distinct: DataFrame, similarity: Similarity, scratch: Intermediates) -> DataFrame:
     """The members of each ``bucket`` that has several, its ``size`` and its ``leader``.
 
-    A bucket is renamed after its members, so that those that recur in several bands are kept once.
+    A bucket is renamed after its members, so that those that recur in several bands are kept once. Most
+    band keys occur only once, so they are counted in bulk before any becomes a row.
     """
-    entries = distinct.selectExpr("node", "explode(bands) AS band")
+
+    def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (batch["bands"].flatten().to_numpy()[:, None] for batch in batches)
+
+    def suspects(shared: KeyFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            keys = batch["bands"].flatten().to_numpy()
+            passes = shared.may_hold(keys)
+            yield batch["node"].take(pc.list_parent_indices(batch["bands"]).filter(passes)), keys[passes]
+
+    expected = distinct.count() * similarity.banding()[0]
+    recurring = scratch.store(recurring_keys(distinct.select("bands"), band_keys, ["band"], 2, expected).select("key"))
+    spell_out = partial(suspects, KeyFilter.of(recurring))
+    entries = scratch.store(map_batches(distinct.select("node", "bands"), spell_out, "node long, band long"), recurring)
     buckets = group_totals(entries, ["band"], size="count(*)", leader="min(node)", bucket="bit_xor(xxhash64(node))")
     return entries.join(buckets.where("size > 1"), "band").drop("band").distinct()
 

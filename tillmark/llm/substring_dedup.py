@@ -36,14 +36,15 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Each document's remaining ``text``, its ``removed_words`` and the ``removed`` spans in code points.
 
-    A line of at least ``min_words`` words goes if its cluster has a member in a document with a smaller id.
-    So does any run of that many words that such a document has verbatim, but for spacing and the case of
-    A-Z. Shorter repeats, repeats within one document and the white space around a removal all stay. A null
-    text comes back empty.
+    A paragraph is matched if its cluster has a member in a document with a smaller id, and adjacent matched
+    paragraphs go if together they have at least ``min_words`` words. So does any run of that many words that
+    such a document has verbatim, but for spacing and the case of A-Z. Shorter repeats, repeats within one
+    document and the white space around a removal all stay. A null text comes back empty.
     """
     texts = document_texts(docs)
     with Intermediates() as scratch:
-        paragraphs = scratch.store(_later_copies(paragraph_clusters(texts, min_words, similarity), "cluster"))
+        matched = _later_copies(paragraph_clusters(texts, min_words, similarity), "cluster")
+        paragraphs = scratch.store(_long_runs(matched, min_words))
         windows = scratch.store(_colliding_windows(texts, paragraphs, min_words, scratch))
         pasted = _later_copies(windows, "minhash", "content").withColumn("words", F.lit(min_words).cast("long"))
         cuts = materialize(paragraphs.unionByName(pasted).groupBy("doc_id").agg(*named(cuts=_CUTS)))
@@ -55,6 +56,19 @@ def _later_copies(stretches: DataFrame, *identity: str) -> DataFrame:
     return stretches.join(spread, list(identity)).where("doc_id > earliest").drop(*identity, "earliest", "latest")
 
 
+def _long_runs(paragraphs: DataFrame, min_words: int) -> DataFrame:
+    """Merge the paragraphs of a document that touch or overlap, and keep the runs of at least ``min_words`` words."""
+    so_far = "PARTITION BY doc_id ORDER BY first, words ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return (
+        paragraphs.selectExpr("*", f"first > max(first + words) OVER ({so_far} 1 PRECEDING) AS after_gap")
+        .selectExpr("*", f"count_if(after_gap) OVER ({so_far} CURRENT ROW) AS run")
+        .groupBy("doc_id", "run")
+        .agg(*named(start="min(first)", end="max(first + words)"))
+        .selectExpr("doc_id", "start AS first", "end - start AS words")
+        .where(F.col("words") >= min_words)
+    )
+
+
 def _colliding_windows(texts: DataFrame, paragraphs: DataFrame, width: int, scratch: Intermediates) -> DataFrame:
     """The windows whose MinHash is found in several documents, unless they lie within removed paragraphs."""
 
