@@ -88,6 +88,14 @@ def test_context_and_gazetteers_decide_on_further_kinds(spark):
     assert redacted == {n: expected or text for n, (text, expected) in enumerate(cases.items())}
 
 
+def test_every_spelling_of_a_mailbox_is_a_candidate(spark):
+    # The addresses are made up for the test.
+    ats, dots = [" at ", " [at] ", "(at)", " [at) ", "(at]"], [".", " dot ", " [dot] ", "(dot)"]
+    texts = [f"jane{at}example{dot}com" for at in ats for dot in dots]
+    spans = candidate_spans(texts_frame(spark, texts)).select("doc_id", "start", "end")
+    assert_rows(spans, [(doc_id, 0, len(text)) for doc_id, text in enumerate(texts)])
+
+
 def test_no_python_runs_on_the_executors(spark, odd_corpus):
     assert not re.search("Python|Pandas|Arrow", plan_of(candidate_spans(read_documents(spark, odd_corpus))))
 

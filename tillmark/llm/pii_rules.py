@@ -104,7 +104,7 @@ KINDS = (
         "mailbox",
         r"(?<![\w.+-])[\w.+-]++(?: ?[\[(]at[\])] ?| at )[\w-]++(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]++)++",
         _MAIL_CUES,
-        hint="contains(text, ' dot ') OR contains(text, '[at]') OR contains(text, '(at)')",
+        hint="contains(text, ' at ') OR contains(text, '[at') OR contains(text, '(at')",
         typical="contains(value, '[at]') OR contains(value, '(at)')",
         known=r"\W(?:com|edu|gov|net|org)$",
     ),
