@@ -7,5 +7,7 @@ Operators take a DataFrame with an integer ``doc_id`` and a ``text``. They all t
 - An empty table gives an empty result with the usual columns.
 - Operators that relate documents to each other need to tell them apart. They leave out rows without
   an id and take rows that share an id as one document (see ``corpus.one_row_per_id``). Language
-  identification and packing take every row as it comes.
+  identification, packing, token counts and manifests take every row as it comes.
+
+The prefix trie reads turns of conversations instead of documents.
 """

@@ -5,6 +5,9 @@ Results that are bulky, such as token ids, are reported by their checksums.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from tillmark.llm.pii import find_personal_data
 from tillmark.llm.pii_rules import KINDS
 from tillmark.llm.simhash import simhash_groups
 from tillmark.llm.substring_dedup import remove_repeated_passages
+from tillmark.llm.token_counts import WholeTokens, count_tokens
 from tillmark.llm.token_store import write_token_store
 from tillmark.llm.tokens import Vocabulary
 from tillmark.workspace import ScratchFolder
@@ -29,6 +33,7 @@ STORE_END_ID = 2
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_COPIES = 2
+COUNTING_VOCABULARY = "word_bpe_49k.json"
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -112,3 +117,9 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     digests = document_texts(docs).select("doc_id", F.sha2(single_spaced("text"), 256).alias("text_sha256"))
     return exact_duplicates(docs).join(digests, "doc_id")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a context of 2,048."""
+    file = Path(tokenizer_path) if tokenizer_path else Path(os.environ["TOKENIZER_DIR"], COUNTING_VOCABULARY)
+    return count_tokens(read_documents(spark, data_dir), WholeTokens.prove(file.read_text(encoding="utf-8")))
