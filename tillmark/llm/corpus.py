@@ -22,6 +22,10 @@ def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/embeddings.parquet")
 
 
+def read_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/conversations.parquet")
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows that have an id, each id once. Of rows that share one, the last in the order of their JSON stays.
 
