@@ -75,3 +75,10 @@ def skew_in_small(spark: SparkSession) -> Iterator[None]:
         for key, value in scaled_down.items():
             stack.enter_context(session_setting(spark, key, value))
         yield
+
+
+@pytest.fixture
+def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Makes every table too large to broadcast."""
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield

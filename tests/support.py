@@ -87,9 +87,9 @@ def plan_of(result: DataFrame) -> str:
 
 
 @contextlib.contextmanager
-def shuffles_at_most(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Fail if a stage that runs within the block writes more rows than that to a shuffle."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
+def stages_run(spark: SparkSession) -> Iterator[list[Any]]:
+    """Gives a list that holds, once the block has ended, Spark's figures of every stage that ran within it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
 
     def next_job() -> int:
@@ -100,12 +100,41 @@ def shuffles_at_most(spark: SparkSession, rows: int) -> Iterator[None]:
         return max(tracker.getJobIdsForGroup(group))
 
     first = next_job()
-    yield
-    stages = {stage for job in range(first, next_job()) for stage in tracker.getJobInfo(job).stageIds}
-    most = max(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    yield stages
+    for job in range(first + 1, next_job()):
+        # Late in a session Spark forgets skipped stages at once. The job's own count shows that no other is lost.
+        known = map(store.lastStageAttempt, filter(tracker.getStageInfo, tracker.getJobInfo(job).stageIds))
+        completed = [stage for stage in known if stage.status().name() == "COMPLETE"]
+        assert len(completed) >= store.job(job).numCompletedStages(), f"A stage of job {job} is no longer known"
+        stages += completed
+
+
+@contextlib.contextmanager
+def shuffles_at_most(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Fail if a stage that runs within the block writes more rows than that to a shuffle."""
+    with stages_run(spark) as stages:
+        yield
+    most = max(stage.shuffleWriteRecords() for stage in stages)
     assert 0 < most <= rows, f"A stage shuffled {most} rows"
 
 
+def most_rows_in_a_task(spark: SparkSession, stages: Iterable[Any]) -> int:
+    """The most rows that a task of the ``stages_run`` read from a shuffle."""
+    store, rows = spark.sparkContext._jsc.sc().statusStore(), [0]
+    for stage in (stage for stage in stages if stage.shuffleReadRecords()):
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        rows += [tasks.apply(n).taskMetrics().get().shuffleReadMetrics().recordsRead() for n in range(tasks.size())]
+    return max(rows)
+
+
+class Killed(BaseException):
+    """Stands for the death of the process: no handler of the library catches it."""
+
+
+def die(*_: Any) -> None:
+    raise Killed
+
+
 def _receipt(day: str | None, ticket: str | None) -> Record:
     place = {"date_key": day, "country_key": "ESP", "site_key": "S1"}
     return place | {"trx_key": ticket, "trx_type": "S", "rec_src": "POS", "loaded_at": day or "2025-01-01"}
