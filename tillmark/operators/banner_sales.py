@@ -15,13 +15,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
 from tillmark.functions.numbers import weighted_sum
 from tillmark.functions.periods import month_of
 from tillmark.functions.retail import euros, is_online
+from tillmark.operators.headers import join_versions
 from tillmark.operators.receipts import with_complete_key
 from tillmark.operators.sites import with_banners
+from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import RECEIPT_KEY, SITE_KEY
 
 LEVEL_KEY = ["country_key", "is_total", "banner"]
@@ -35,10 +38,10 @@ _LINE_MEASURES = {
     "flagged_lines": "IF(card_flag = '1', 1, 0)",
 }
 _HEADER_COUNTS = {
-    "store_headers": "sum(IF(online, 0, copies))",
-    "online_headers": "sum(IF(online, copies, 0))",
-    "store_customers": "sum(IF(NOT online AND cust_id IS NOT NULL, copies, 0))",
-    "online_customers": "sum(IF(online AND cust_id IS NOT NULL, copies, 0))",
+    "store_headers": "IF(online, 0, copies)",
+    "online_headers": "IF(online, copies, 0)",
+    "store_customers": "IF(NOT online AND cust_id IS NOT NULL, copies, 0)",
+    "online_customers": "IF(online AND cust_id IS NOT NULL, copies, 0)",
 }
 
 
@@ -61,7 +64,7 @@ def with_country_total(rows: DataFrame, keys: list[str], measures: list[Column])
     return levels.agg(*named(is_total="grouping(banner) = 1"), *measures)
 
 
-def receipt_groups(receipts: DataFrame, headers: DataFrame, needs_header: Column, by: Sequence[str] = ()) -> DataFrame:
+def receipt_groups(receipts: DataFrame, headers: DataFrame, needs_header: Column) -> DataFrame:
     """Add up the receipts of each site and month whose headers match equally often.
 
     Args:
@@ -69,29 +72,23 @@ def receipt_groups(receipts: DataFrame, headers: DataFrame, needs_header: Column
         headers: The headers to count, each standing for ``copies`` matches.
         needs_header: Countries that drop lines without a header. In the others such lines add
             revenue and articles, but no transaction.
-        by: Columns of the headers, or ``online``, that divide the groups further. A receipt whose
-            headers differ in them shows up in each of their groups, but is counted in one only.
     """
     keyed = with_complete_key(headers).withColumn("online", is_online())
-    counts = keyed.groupBy(*RECEIPT_KEY, *by).agg(*named(**_HEADER_COUNTS))
-    counted = ""
-    if by:
-        receipt, counted = f"PARTITION BY {', '.join(RECEIPT_KEY)}", "FILTER (WHERE coalesce(version, 1) = 1)"
-        totals = [f"sum({name}) OVER ({receipt}) AS {name}" for name in _HEADER_COUNTS]
-        version = f"row_number() OVER ({receipt} ORDER BY {', '.join(by)}) AS version"
-        counts = counts.selectExpr(*RECEIPT_KEY, *by, version, *totals)
-    matched = receipts.join(counts, RECEIPT_KEY, "left")
-    return (
-        matched.where(matched.store_headers.isNotNull() | ~needs_header)
-        .groupBy(month_of().alias("sale_month"), *SITE_KEY, *_HEADER_COUNTS, *by)
-        .agg(
-            *named(
-                **{name: f"sum({name}) {counted}" for name in _LINE_MEASURES},
-                receipts=f"count_if(store_headers IS NOT NULL AND is_new) {counted}",
-                flagged_receipts=f"count_if(store_headers IS NOT NULL AND is_newly_flagged) {counted}",
-            )
-        )
-    )
+    counts = keyed.groupBy(*RECEIPT_KEY).agg(*named(**{name: f"sum({each})" for name, each in _HEADER_COUNTS.items()}))
+    return combine_groups(_as_groups(receipts.join(counts, RECEIPT_KEY, "left"), needs_header))
+
+
+def receipt_versions(
+    receipts: DataFrame, headers: DataFrame, sources: Sources, needs_header: Column, by: Sequence[str]
+) -> DataFrame:
+    """Each receipt as one of the ``receipt_groups``, once for every value that its headers have ``by`` some columns.
+
+    These may include ``online``. Only the row that ``is_first`` of its receipt counts towards the sales.
+    """
+    keyed = with_complete_key(headers).withColumn("online", is_online())
+    matched = join_versions(receipts, keyed, sources, by, _HEADER_COUNTS, "left")
+    counted = matched.withColumns({name: F.col(f"all_{name}") for name in _HEADER_COUNTS})
+    return _as_groups(counted, needs_header, *by, "is_first IS NOT FALSE AS is_first")
 
 
 def combine_groups(parts: DataFrame) -> DataFrame:
@@ -134,6 +131,23 @@ def banner_sales(groups: DataFrame, stores: DataFrame, by_card: Column) -> DataF
     )
 
 
+def _as_groups(matched: DataFrame, needs_header: Column, *more: str) -> DataFrame:
+    """Each receipt that counts, with its header counts, as a group of its own."""
+    return (
+        matched.where(F.col("store_headers").isNotNull() | ~needs_header)
+        .withColumn("sale_month", month_of())
+        .selectExpr(
+            "sale_month",
+            *SITE_KEY,
+            *_HEADER_COUNTS,
+            *_LINE_MEASURES,
+            "bigint(store_headers IS NOT NULL AND is_new) AS receipts",
+            "bigint(store_headers IS NOT NULL AND is_newly_flagged) AS flagged_receipts",
+            *more,
+        )
+    )
+
+
 def _site_levels(stores: DataFrame) -> DataFrame:
     """How often a site's in-store sale and its online sale count for each banner and for the total."""
     matches = named(store_matches="count_if(NOT online)", online_matches="count_if(online)")

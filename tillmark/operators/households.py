@@ -13,11 +13,12 @@ from tillmark.functions.columns import named, not_null
 from tillmark.functions.numbers import weighted
 from tillmark.functions.periods import month_of
 from tillmark.functions.retail import NO_CARD, is_online
+from tillmark.operators.headers import join_versions
 from tillmark.operators.joins import lookup
 from tillmark.operators.receipts import receipt_totals, with_complete_key
-from tillmark.operators.sites import site_matches, site_stores, with_banners
+from tillmark.operators.sites import join_banners, join_sites, site_matches, site_stores, with_banners
 from tillmark.sources.readers import Sources
-from tillmark.sources.schemas import RECEIPT_KEY, SITE_KEY
+from tillmark.sources.schemas import RECEIPT_KEY
 
 HOUSEHOLD_KEY = ["country_key", "household"]
 
@@ -33,14 +34,24 @@ def card_accounts(cards: DataFrame) -> DataFrame:
     return real_cards.groupBy("card_key", "account_key").agg(*named(card_copies="count(*)"))
 
 
-def with_card_copies(headers: DataFrame, cards: DataFrame, by_card: Column) -> DataFrame:
+def join_cards(headers: DataFrame, cards: DataFrame, sources: Sources) -> DataFrame:
+    """Left join on ``card_key`` of rows that derive from the headers to rows that are no more than the cards.
+
+    The sources' statistics choose the plan, so that the join itself measures nothing.
+    """
+    fits = sources.statistics("cards").fits_broadcast
+    return lookup(headers, cards, ["card_key"], "left", fits, sources.statistics("receipt_headers"))
+
+
+def with_card_copies(headers: DataFrame, sources: Sources, by_card: Column) -> DataFrame:
     """Add ``copies``: the rows that a left join to cards would make of each ``by_card`` header.
 
     Only cards listed more than once can change that, and they are usually few enough to broadcast.
     """
-    repeated = cards.groupBy("card_key").agg(*named(copies="count(*)")).where("copies > 1")
+    repeated, origin = sources.statistics("cards").repeated(["card_key"]), sources.statistics("receipt_headers")
     probes = headers.withColumn("card_key", F.when(by_card, F.col("card_key")))
-    return lookup(probes, repeated, ["card_key"], "left").withColumn("copies", F.expr("coalesce(copies, 1)"))
+    joined = lookup(probes, repeated.rows, ["card_key"], "left", repeated.fits_broadcast, origin)
+    return joined.withColumn("copies", F.expr("coalesce(copies, 1)"))
 
 
 def header_households(headers: DataFrame, sources: Sources) -> DataFrame:
@@ -55,7 +66,7 @@ def header_households(headers: DataFrame, sources: Sources) -> DataFrame:
             "cust_id": F.when(~by_card, F.col("cust_id")),
         }
     )
-    return lookup(shoppers, card_accounts(sources.cards), ["card_key"], "left").selectExpr(
+    return join_cards(shoppers, card_accounts(sources.cards), sources).selectExpr(
         *RECEIPT_KEY,
         "activity_type",
         "coalesce(account_key, cust_id) AS household",
@@ -77,13 +88,13 @@ def visits(sources: Sources, dates: Column | None = None) -> DataFrame:
 
 def store_visits(sources: Sources, dates: Column | None = None) -> DataFrame:
     """``visits`` once for each ``store_key`` that their site belongs to."""
-    return lookup(visits(sources, dates), site_matches(site_stores(sources), "store_key"), SITE_KEY)
+    return join_sites(visits(sources, dates), site_matches(site_stores(sources), "store_key"), sources)
 
 
 def banner_visits(sources: Sources, dates: Column | None = None) -> DataFrame:
     """``visits`` once for each non-null ``banner`` that they count under."""
     banners = site_matches(with_banners(site_stores(sources)), "online", "banner").where("banner IS NOT NULL")
-    return lookup(visits(sources, dates), banners, [*SITE_KEY, "online"])
+    return join_banners(visits(sources, dates), banners, sources)
 
 
 def purchases(sources: Sources, dates: Column | None = None) -> DataFrame:
@@ -96,26 +107,18 @@ def purchases(sources: Sources, dates: Column | None = None) -> DataFrame:
     lines = with_complete_key(sources.lines)
     if dates is not None:
         lines = lines.where(dates)
-    buyers = (
-        with_complete_key(visits(sources, dates))
-        .groupBy(*RECEIPT_KEY, "household")
-        .agg(*named(copies="sum(copies)", online_copies="sum(IF(online, copies, 0))"))
-    )
-    return (
-        receipt_totals(lines)
-        .join(buyers, RECEIPT_KEY)
-        .select(
-            *HOUSEHOLD_KEY,
-            "date_key",
-            *named(
-                sale_month=month_of(),
-                line_count="line_count * copies",
-                promo_lines="promo_lines * copies",
-                online_lines="line_count * online_copies",
-                revenue=weighted("revenue", "copies"),
-                promo_revenue=weighted("promo_revenue", "copies"),
-                online_revenue=weighted("revenue", "online_copies"),
-                first_of_receipt=f"row_number() OVER (PARTITION BY {', '.join(RECEIPT_KEY)} ORDER BY household) = 1",
-            ),
-        )
+    buyers, copies = with_complete_key(visits(sources, dates)), {"copies": "copies", "online": "IF(online, copies, 0)"}
+    return join_versions(receipt_totals(lines), buyers, sources, ["household"], copies).select(
+        *HOUSEHOLD_KEY,
+        "date_key",
+        *named(
+            sale_month=month_of(),
+            line_count="line_count * copies",
+            promo_lines="promo_lines * copies",
+            online_lines="line_count * online",
+            revenue=weighted("revenue", "copies"),
+            promo_revenue=weighted("promo_revenue", "copies"),
+            online_revenue=weighted("revenue", "online"),
+            first_of_receipt="is_first",
+        ),
     )

@@ -2,52 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named, not_null
-from tillmark.workspace import materialize
+from tillmark.sources.statistics import ROWS_PER_TASK, Statistics
 
-ROWS_PER_TASK = 250_000
-MAX_HOT_KEYS = 10_000
-_BYTES_PER_FIELD = 16
+_MAX_FILTER_WORDS = 1 << 21
+_KEYS_PER_FILTER_WORD = 4
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``. They are measured if need be."""
+    return Statistics(lambda: rows).fits_broadcast()
 
-    The planner's estimate settles it when that is small enough. The estimate is far too high
-    after joins and aggregations, so otherwise the rows are measured.
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    fits: Callable[[], bool] | None = None,
+    origin: Statistics | None = None,
+) -> DataFrame:
+    """Inner or left join that broadcasts the dimension if it fits, and salts hot keys if not.
+
+    Neither side is measured if the caller can tell whether the dimension ``fits``, and has the statistics of
+    the table that is the ``origin`` of the facts and their keys.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if limit <= 0:
-        return False
-    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
-        return True
-    row_bytes = " + ".join(f"coalesce(octet_length(string(`{name}`)), 0) + {_BYTES_PER_FIELD}" for name in rows.columns)
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
-
-
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join that broadcasts the dimension if it fits, and salts hot keys if not."""
-    if fits_broadcast(dimension):
+    if fits() if fits else fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(facts.where(not_null(*keys)) if how == "inner" else facts, dimension, keys, how)
+    probes = facts.where(not_null(*keys)) if how == "inner" else facts
+    return salted_join(probes, dimension, keys, how, hot_keys=origin and origin.hot_keys(keys))
 
 
 def split_by_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that may share their keys with a row of ``batch``, nulls included, and those that cannot.
+    """The stored rows whose keys, nulls included, hash like those of a row of ``batch``, and all the others.
 
-    Hashes of the batch's keys are broadcast, so no stored row is shuffled. A batch that is too large for
-    that is taken to concern all stored rows.
+    The result is the same for a batch of any size. If its hashes fit a broadcast, no stored row is shuffled. If
+    not, those that ``screen_by_keys`` cannot rule out are shuffled for the exact test.
     """
     wanted = batch.select(F.xxhash64(*keys).alias("_key_hash")).distinct()
-    if not fits_broadcast(wanted):
-        return stored, stored.limit(0)
     same_hash = F.xxhash64(*keys) == F.col("_key_hash")
-    return tuple(stored.join(F.broadcast(wanted), same_hash, how) for how in ("left_semi", "left_anti"))
+    if fits_broadcast(wanted):
+        return _split(stored, F.broadcast(wanted), same_hash)
+    suspects, cleared = screen_by_keys(stored, batch, keys)
+    concerned, unconcerned = _split(suspects, wanted, same_hash)
+    return concerned, cleared.union(unconcerned)
+
+
+def screen_by_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their keys with a row of ``batch``, and those that cannot. None is shuffled.
+
+    The test is a Bloom filter of bounded size. The more keys a batch has beyond eight million, the more rows pass.
+    """
+    words = min(batch.count() // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+    word = f"pmod(shiftright({key_hash}, 18), {words:d})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (0, 6, 12))
+    bloom = batch.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+    return _split(rows, F.broadcast(bloom), F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0"))
 
 
 def group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -65,24 +82,29 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    hot_keys: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Inner or left shuffle join that spreads each hot key of ``facts`` over several tasks.
 
-    A first pass over the key columns finds the frequent keys, null among them. Their facts are split by
-    the partition they come from, which separates even identical rows and is the same on a retry, and
-    their dimension rows are copied to each part. Every other key joins in the ordinary way. Parts grow
-    beyond ``rows_per_task`` as far as needed to leave at most ``MAX_HOT_KEYS`` keys with several.
+    Unless ``Statistics.hot_keys`` are given, a first pass over the key columns finds them. Their facts are split
+    by the partition they come from, which separates even identical rows and is the same on a retry, and their
+    dimension rows are copied to each part. Facts with a null key match nothing and are always spread. Every
+    other key joins in the ordinary way.
     """
-    key_hash = F.xxhash64(*keys)
-    frequent = materialize(facts.groupBy(key_hash.alias("_hot_key")).count().where(F.col("count") > rows_per_task))
-    part_rows = max(rows_per_task, frequent.selectExpr("coalesce(sum(count), 0)").first()[0] / MAX_HOT_KEYS)
-    parts = F.ceil(F.col("count") / part_rows)
-    hot_keys = frequent.where(parts > 1).select("_hot_key", parts.alias("_parts"))
-
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        with_parts = rows.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
-        return with_parts.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_parts")
-
-    split = salted(facts, "spark_partition_id() % coalesce(_parts, 1)")
-    copied = salted(dimension, "explode(sequence(0, coalesce(_parts, 1) - 1))")
+    if hot_keys is None:
+        hot_keys = Statistics(lambda: facts, rows_per_task).hot_keys(keys)
+    listed = pa.table([list(hot_keys), list(hot_keys.values())], pa.schema({"_hot_key": "int64", "_parts": "int32"}))
+    parts = F.broadcast(facts.sparkSession.createDataFrame(listed))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        with_parts = rows.join(parts, F.xxhash64(*keys) == F.col("_hot_key"), "left")
+        return with_parts.withColumn("_salt", salt).drop("_hot_key", "_parts")
+
+    part = F.expr("spark_partition_id() % coalesce(_parts, 1)")
+    split = salted(facts, F.when(not_null(*keys), part).otherwise(F.spark_partition_id()))
+    copied = salted(dimension, F.expr("explode(sequence(0, coalesce(_parts, 1) - 1))"))
     return split.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _split(rows: DataFrame, by: DataFrame, is_match: Column) -> tuple[DataFrame, DataFrame]:
+    return rows.join(by, is_match, "left_semi"), rows.join(by, is_match, "left_anti")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
 from tillmark.functions.retail import banner
+from tillmark.operators.joins import lookup
 from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import SITE_KEY, STORE_KEY
 
@@ -20,6 +21,17 @@ def site_stores(sources: Sources) -> DataFrame:
     return sources.sites.withColumnRenamed("main_site_key", "store_key").join(sources.stores, STORE_KEY)
 
 
+def join_sites(headers: DataFrame, sites: DataFrame, sources: Sources) -> DataFrame:
+    """Inner join by site of rows that derive from the headers, whose statistics name the hot sites."""
+    return lookup(headers, sites, SITE_KEY, origin=sources.statistics("receipt_headers"))
+
+
+def join_banners(headers: DataFrame, banners: DataFrame, sources: Sources) -> DataFrame:
+    """``join_sites`` in which both sides must also agree on being ``online``."""
+    joined = join_sites(headers, banners.withColumnRenamed("online", "_online"), sources)
+    return joined.where("online = _online").drop("_online")
+
+
 def with_banners(stores: DataFrame) -> DataFrame:
     """Each row of ``site_stores`` twice: with the ``banner`` of its ``online`` sales and of its others."""
     channels = stores.selectExpr("*", "explode(array(false, true)) AS online")

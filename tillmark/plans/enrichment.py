@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.columns import named
 from tillmark.functions.periods import month_of
 from tillmark.functions.retail import NO_CARD, banner, euros, is_online
+from tillmark.operators.households import join_cards
 from tillmark.operators.joins import lookup
 from tillmark.operators.receipts import with_complete_key
 from tillmark.operators.sites import site_stores
@@ -22,6 +23,7 @@ def enrich_sales(sources: Sources, rules: Rules, dates: Column | None = None) ->
     Rules are applied to each table before the large join. Both sides reach that join straight from
     a shuffle, which lets adaptive execution split the partition of an outsized receipt.
     """
+    sources.check(*rules.tables)
     lines = rules.scope(sources.lines, dates).withColumns(
         {"flagged": F.expr("card_flag <=> '1'"), "is_promo": F.expr("promo_flag <=> '1'")}
     )
@@ -63,7 +65,7 @@ def _labelled_headers(sources: Sources, rules: Rules, dates: Column | None) -> D
     )
     if rules.reads_cards:
         household = F.expr(f"IF(card_key <> '{NO_CARD}', account_key, household)")
-        headers = lookup(headers, sources.cards, ["card_key"], "left").withColumn("household", household)
+        headers = join_cards(headers, sources.cards, sources).withColumn("household", household)
     return headers.select(*RECEIPT_KEY, "online", "household")
 
 

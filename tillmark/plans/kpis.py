@@ -13,6 +13,7 @@ from tillmark.operators.banner_sales import (
     combine_groups,
     receipt_groups,
     receipt_measures,
+    receipt_versions,
     with_country_total,
 )
 from tillmark.operators.households import with_card_copies
@@ -27,7 +28,7 @@ def reported_headers(sources: Sources, rules: Rules, dates: Column | None) -> Da
     """The headers that the rules keep, with the ``copies`` that their match with the cards makes of them."""
     headers = rules.scope(sources.headers, dates).where(rules.keeps_header)
     if rules.reads_cards:
-        return with_card_copies(headers, sources.cards, rules.by_card)
+        return with_card_copies(headers, sources, rules.by_card)
     return headers.withColumn("copies", F.lit(1))
 
 
@@ -37,11 +38,11 @@ def site_months(sources: Sources, rules: Rules, dates: Column | None) -> DataFra
     return receipt_groups(receipts, reported_headers(sources, rules, dates), rules.needs_header)
 
 
-def shopper_months(sources: Sources, rules: Rules, dates: Column | None) -> DataFrame:
-    """``site_months`` divided by shopper, so that one join of lines to headers serves sales and households alike."""
+def shopper_receipts(sources: Sources, rules: Rules, dates: Column | None) -> DataFrame:
+    """The ``receipt_versions`` by shopper, so that one join of lines to headers serves sales and households alike."""
     receipts = receipt_measures(rules.scope(sources.lines, dates))
     headers = with_shopper(reported_headers(sources, rules, dates), rules)
-    return receipt_groups(receipts, headers, rules.needs_header, by=["online", "shopper", "is_visit"])
+    return receipt_versions(receipts, headers, sources, rules.needs_header, by=["online", "shopper", "is_visit"])
 
 
 def sales_kpis(groups: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
@@ -65,9 +66,10 @@ def with_household_counts(kpis: DataFrame, counts: DataFrame) -> DataFrame:
 
 def monthly_kpis(sources: Sources, rules: Rules, dates: Column | None = None) -> DataFrame:
     """``sales_kpis`` with the number of distinct ``households``, for any number of months."""
-    groups = materialize(shopper_months(sources.pruned(rules.codes), rules, dates))
-    kpis = sales_kpis(combine_groups(groups), sources, rules)
-    shoppers = at_banners(groups, sources, rules).selectExpr("sale_month AS report_month", *SHOPPER_KEY).distinct()
+    sources.check(*rules.tables)
+    receipts = materialize(shopper_receipts(sources.pruned(rules.codes), rules, dates))
+    kpis = sales_kpis(combine_groups(receipts.where("is_first")), sources, rules)
+    shoppers = at_banners(receipts, sources, rules).selectExpr("sale_month AS report_month", *SHOPPER_KEY).distinct()
     counts = with_country_total(
         with_household(shoppers, sources, rules),
         ["report_month", "country_key"],

@@ -16,14 +16,14 @@ from tillmark.functions.numbers import ratio
 from tillmark.functions.periods import AS_OF, WINDOW_MONTHS, Period, date_literal, months_apart
 from tillmark.functions.retail import NO_CARD, TOTAL_BANNER, is_online
 from tillmark.operators.banner_sales import LEVEL_KEY, with_country_total
+from tillmark.operators.headers import join_headers
 from tillmark.operators.households import HOUSEHOLD_KEY, card_accounts
-from tillmark.operators.joins import lookup
 from tillmark.operators.receipts import with_complete_key
-from tillmark.operators.sites import site_matches, site_stores, with_banners
+from tillmark.operators.sites import join_banners, site_matches, site_stores, with_banners
 from tillmark.plans.profiles import Rules
 from tillmark.plans.slices import MAX_REPORT_MONTHS, check_length
 from tillmark.sources.readers import Sources
-from tillmark.sources.schemas import RECEIPT_KEY, SITE_KEY
+from tillmark.sources.schemas import RECEIPT_KEY
 
 SHOPPER_KEY = ["country_key", "banner", "shopper"]
 TALLIES = {
@@ -51,15 +51,15 @@ def with_shopper(headers: DataFrame, rules: Rules) -> DataFrame:
 def at_banners(rows: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
     """The visits among rows ``with_shopper``, once for each reported ``banner`` that they count under."""
     banners = site_matches(with_banners(site_stores(sources).where(rules.keeps_store)), "online", "banner")
-    return lookup(rows.where("is_visit"), banners, [*SITE_KEY, "online"])
+    return join_banners(rows.where("is_visit"), banners, sources)
 
 
 def reported_visits(sources: Sources, rules: Rules, dates: Column | None = None) -> DataFrame:
-    """Reported receipts that have lines, with their ``banner`` and ``shopper``."""
+    """Reported receipts that have lines, with their ``banner`` and ``shopper``, once per header."""
     headers = with_shopper(with_complete_key(rules.scope(sources.headers, dates)).where(rules.keeps_header), rules)
     labelled = at_banners(headers, sources, rules).selectExpr(*RECEIPT_KEY, "banner", "shopper")
     sold = with_complete_key(rules.scope(sources.lines, dates)).selectExpr(*RECEIPT_KEY)
-    return sold.distinct().join(labelled.distinct(), RECEIPT_KEY)
+    return join_headers(sold.distinct(), labelled, sources)
 
 
 def with_household(shoppers: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
@@ -145,6 +145,7 @@ def settle_tallies(tallies: DataFrame) -> DataFrame:
 
 def retention_history(sources: Sources, rules: Rules, period: Period) -> DataFrame:
     """Retention of known households for every banner that has one in either window."""
+    sources.check(*rules.tables)
     presence = household_presence(sources, rules, period).where("household IS NOT NULL")
     return (
         retention_counts(presence, period)
@@ -163,6 +164,7 @@ def retention_history(sources: Sources, rules: Rules, period: Period) -> DataFra
 
 def retention_status(sources: Sources, rules: Rules, as_of: date) -> DataFrame:
     """Each household's class at each named banner, and in its country as a whole."""
+    sources.check(*rules.tables)
     boundary = date_literal(Period.before(as_of).first)
 
     def status(first: str, last: str) -> str:

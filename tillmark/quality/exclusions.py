@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillmark.functions.columns import named
 from tillmark.functions.numbers import weighted_sum
 from tillmark.functions.periods import month_of
-from tillmark.operators.joins import lookup
+from tillmark.operators.headers import join_versions
 from tillmark.operators.receipts import receipt_totals, with_complete_key
-from tillmark.operators.sites import site_matches, site_stores
+from tillmark.operators.sites import join_sites, site_matches, site_stores
 from tillmark.plans.profiles import SPAIN, SPAIN_BY_CHANNEL, CountryProfile, Rules
 from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import RECEIPT_KEY, SITE_KEY, STORE_KEY
@@ -45,21 +45,17 @@ def compare_online_rules(sources: Sources, **variants: CountryProfile) -> DataFr
     by_first, by_second = first.keeps_order(), second.keeps_order()
     kept_by = F.when(by_first & by_second, "both").when(by_first, first_name).when(by_second, second_name)
     headers = with_complete_key(sources.headers).where(rules.covers & first.keeps_brand())
-    versions = (
-        lookup(headers, site_matches(site_stores(sources).where(rules.keeps_store)), SITE_KEY)
-        .groupBy(*RECEIPT_KEY, "cust_id", kept_by.otherwise("neither").alias("kept_by"))
-        .agg(*named(copies="sum(matches)"))
-    )
-    version = f"row_number() OVER (PARTITION BY {', '.join(RECEIPT_KEY)}, kept_by ORDER BY cust_id)"
+    sites = site_matches(site_stores(sources).where(rules.keeps_store))
+    judged = join_sites(headers, sites, sources).withColumn("kept_by", kept_by.otherwise("neither"))
+    receipts = receipt_totals(with_complete_key(sources.lines).where(rules.covers))
     return (
-        receipt_totals(with_complete_key(sources.lines).where(rules.covers))
-        .join(versions, RECEIPT_KEY)
-        .select("*", *named(sale_month=month_of(), version=version))
+        join_versions(receipts, judged, sources, ["cust_id"], {"copies": "matches"}, within=["kept_by"])
+        .withColumn("sale_month", month_of())
         .groupBy("sale_month", "kept_by")
         .agg(
             *named(
                 revenue=weighted_sum("revenue", "copies").cast("double"),
-                transactions="count_if(version = 1)",
+                transactions="count_if(is_first)",
                 households="count(DISTINCT cust_id)",
             )
         )

@@ -67,7 +67,7 @@ def join_inflation(sources: Sources) -> DataFrame:
     A line's weight, the rows that it would become, is worked out from counts. No row is multiplied.
     """
     header_rows = (
-        with_card_copies(with_complete_key(sources.headers), sources.cards, uses_cards(sources))
+        with_card_copies(with_complete_key(sources.headers), sources, uses_cards(sources))
         .groupBy(*RECEIPT_KEY)
         .agg(*named(header_rows="sum(copies)"))
     )

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.periods import Period, timestamp_literal
 from tillmark.sources.schemas import SCHEMAS, SourceError, check_schema
+from tillmark.sources.statistics import ROWS_PER_TASK, Statistics
 
 CATALOG = "table"
 RECEIPT_TABLES = ("receipt_lines", "receipt_headers")
@@ -25,14 +27,17 @@ class Sources:
     A location is a DataFrame, a path to files in ``source_format`` (Parquet, ORC or another
     format that stores its schema), or a catalog name when ``source_format`` is ``"table"``.
     ``customer_id_countries`` tells the analyses where a header's customer id is the household;
-    the report takes that from its country profiles instead.
+    the report takes that from its country profiles instead. A key with more than ``rows_per_task`` rows is
+    spread over several tasks when it is joined.
     """
 
     spark: SparkSession
     locations: Mapping[str, str | DataFrame]
     source_format: str = "parquet"
     customer_id_countries: Sequence[str] = ("ESP",)
+    rows_per_task: int = ROWS_PER_TASK
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _statistics: dict[str, Statistics] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, source_format: str = "parquet") -> Sources:
@@ -40,9 +45,10 @@ class Sources:
         return cls(spark, {table: f"{folder}/{table}.{source_format}" for table in SCHEMAS}, source_format)
 
     def replacing(self, **locations: str | DataFrame) -> Sources:
-        """The same sources with some tables taken from elsewhere."""
+        """The same sources with some tables taken from elsewhere. Both share the statistics of the others."""
         changed = replace(self, locations={**self.locations, **locations})
         changed._opened.update({table: rows for table, rows in self._opened.items() if table not in locations})
+        changed._statistics.update({table: self.statistics(table) for table in self.locations.keys() - locations})
         return changed
 
     def loaded_before(self, moment: date) -> Sources:
@@ -65,10 +71,14 @@ class Sources:
         """One table under its declared schema. Raises ``SourceError`` unless it exists with these columns."""
         return self._open(table).selectExpr(*SCHEMAS[table].names)
 
+    def statistics(self, table: str) -> Statistics:
+        """The size and the hot keys of a table, measured once however many joins and batches use it."""
+        return self._statistics.setdefault(table, Statistics(partial(self.read, table), self.rows_per_task))
+
     def check(self, *tables: str) -> None:
-        """Raise now what ``read`` would raise, for jobs that write one table before they read another."""
-        for table in tables:
-            self._open(table)
+        """Raise now what ``read`` would raise. Opening a table lists its files, so all are opened side by side."""
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(self._open, [table for table in tables if table not in self._opened]))
 
     @cached_property
     def lines(self) -> DataFrame:
