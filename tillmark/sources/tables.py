@@ -1,26 +1,41 @@
 """Catalog tables that jobs create, fill, restate, merge into and delete from.
 
 Changes rewrite only the partitions that they touch, and every operation except ``append`` can be
-repeated with the same result. New partitions are swapped in after all tasks have succeeded, so a lost
-executor does no harm. With plain files the swap itself is not atomic: if the application dies during it,
-the partitions of that write must be rebuilt from their source.
+repeated with the same result. Stored rows are replaced through ``swaps``: if the writer dies at any step,
+``read`` finds the change either wholly made or not at all, and the next write completes it. Partitions
+that hold nothing yet are written directly. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
+from functools import cached_property
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillmark.functions.columns import any_of
 from tillmark.operators.joins import split_by_keys
 from tillmark.session import session_setting
+from tillmark.sources.records import Records
+from tillmark.sources.swaps import Swap, SwapLog
 from tillmark.workspace import cached, path_exists
 
+Transform = Callable[[DataFrame], DataFrame]
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SCHEMA = "schema"
+
+logger = logging.getLogger(__name__)
+
 
 class WriteMode(Enum):
     """What ``Table.save`` does when the table exists."""
@@ -70,26 +85,74 @@ class Table:
             arguments["location"] = self.location
         columns = schema.toNullable().toDDL()
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) {' '.join(clauses)}", arguments)
-        if self.partition_by and self.location and path_exists(self.spark, self.location):
-            self.spark.catalog.recoverPartitions(self.name)
+        if self.partition_by and self.location:
+            if _SCHEMA not in self._layout:
+                self._layout.add(_SCHEMA, schema.jsonValue())
+            if path_exists(self.spark, self.location):
+                self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
-        """The current rows, including those that another session has written."""
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        """The current rows, including those that another session has written or a dead writer has committed.
+
+        A partitioned table that was created at a location is found there even if the catalog has forgotten it.
+        """
+        rows = None
+        for swap in self._swaps.pending():
+            if swap.is_whole:
+                rows = swap.rows.select(*swap.rows.drop(*self.partition_by).columns, *self.partition_by)
+            else:
+                rows = self._read_files() if rows is None else rows
+                is_replaced = in_partitions([*swap.filled, *swap.emptied], self.partition_by).eqNullSafe(True)
+                rows = rows.where(~is_replaced).union(swap.rows.select(*rows.columns))
+        return self._read_files() if rows is None else rows
+
+    def partitions(self) -> list[Row]:
+        """The partitions that the catalog lists. No file is opened."""
+        schema = self.spark.table(self.name).select(*self.partition_by).schema
+        partition, kinds = Row(*self.partition_by), [to_arrow_type(field.dataType) for field in schema]
+
+        def value(folder: str, kind: pa.DataType) -> object:
+            text = unquote(folder.partition("=")[2])
+            return None if text == _NULL_PARTITION else pa.scalar(text).cast(kind).as_py()
+
+        listed = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": self.name}).collect()
+        return [partition(*map(value, path.split("/"), kinds)) for (path,) in listed]
+
+    def beside(self, purpose: str) -> str:
+        """A folder next to the table's own, which every process that finds the table's files finds too."""
+        return f"{self._folder}.{purpose}"
+
+    def recover(self) -> None:
+        """Complete what a dead writer committed. Every write starts with this, and it needs no source."""
+        for swap in self._swaps.pending():
+            self._apply(swap)
+            logger.warning("Completed an interrupted write to %s; nothing needs %s now", self.name, swap.folder)
+
+    def leftovers(self) -> list[str]:
+        """The folders that dead writers left. They are never read, and are for whoever runs the storage to remove."""
+        return self._swaps.leftovers()
 
     def save(self, rows: DataFrame, mode: WriteMode = WriteMode.REPLACE) -> None:
-        """Store a result as the table, creating it from the result if absent."""
+        """Store a result as the table, creating it from the result if absent.
+
+        A replacement may derive from the table itself, and one that fails keeps the old table.
+        """
         if self.location and mode is WriteMode.REPLACE:
-            raise ValueError(f"Replacing {self.name} would empty {self.location}, whatever else that folder holds")
+            self._refuse_to_empty_location()
+            self.create(rows.schema)
+        self.recover()
+        if mode is WriteMode.REPLACE and self.exists():
+            self._swap(self._arranged(rows), self.partitions() if self.partition_by else [], is_whole=True)
+            return
         self._create_database()
-        writer = self._arranged(rows).write.format(self.file_format).mode(mode.value)
+        writer = self._sorted(self._arranged(rows)).write.format(self.file_format).mode(mode.value)
         if self.location:
             writer = writer.option("path", self.location)
         writer.saveAsTable(self.name, partitionBy=list(self.partition_by) or None)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to the existing table, matching columns by name."""
+        """Add rows to the existing table, matching columns by name. See ``LedgerTable`` for doing so exactly once."""
+        self.recover()
         self._insert(self._arranged(rows), overwrite=False)
 
     def append_new(self, rows: DataFrame) -> None:
@@ -104,39 +167,60 @@ class Table:
                 both = rows.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
                 self.append(both.groupBy(*rows.columns).agg(F.bool_or("_stored").alias("_stored")).where("NOT _stored"))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``. All others stay, so no rows change nothing."""
-        self._overwrite(self._arranged(rows))
+    def replace_partitions(self, rows: DataFrame, within: Column | None = None) -> None:
+        """Replace the partitions that occur in ``rows``. All others stay, so no rows change nothing.
 
-    def rewrite(self, affected: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> None:
+        ``within`` is a condition on the partition columns that narrows the rows down. If the table holds nothing
+        that meets it, they need no copy beside the table.
+        """
+        within = F.lit(True) if within is None else within
+        self.recover()
+        if self.read().where(within).isEmpty():
+            self.overwrite_partitions(self._arranged(rows.where(within)))
+        else:
+            self._swap(self._arranged(rows.where(within)))
+
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Spark's own overwrite of the partitions in ``rows``, which a death can tear. Files follow the tasks."""
+        self._require_partitions()
+        with session_setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            self._insert(rows, overwrite=True)
+
+    def rewrite(self, affected: DataFrame, transform: Transform, prepare: Transform | None = None) -> None:
         """Replace the partitions that occur in ``affected`` by what ``transform`` makes of their rows.
 
-        It must leave each row in its partition. Files follow its tasks, as the rows are not shuffled again.
+        It must not move a row to another partition that has rows. Files follow its tasks, as the rows are not
+        shuffled again. ``prepare`` gets the new rows once they are stored, and may lay them out in another way,
+        or raise to keep the old ones.
         """
         touched = self._partitions_of(affected)
+        self.recover()
         if touched:
-            self._overwrite(transform(self._read_partitions(touched)))
+            self._swap(transform(self._read_partitions(touched)), touched, prepare=prepare)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], keys: Sequence[str] = ()
-    ) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, keys: Sequence[str] = ()) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(their stored rows, changes)``.
 
-        If a change only concerns the rows that share its ``keys``, the others bypass ``combine`` and are
-        copied without a shuffle. The first merge creates the table, with the columns of ``changes``.
+        ``combine`` must leave each of them a row. If a change only concerns the rows that share its ``keys``,
+        the others bypass it and are copied without a shuffle. The first merge creates the table, with the
+        columns of ``changes``.
         """
         if not self.exists():
             self.create(changes.schema)
-            if self.read().isEmpty():
-                self.replace_partitions(combine(changes.limit(0), changes))
-                return
         with cached(changes):
-            touched = self._partitions_of(changes)
-            if touched and keys:
-                concerned, others = split_by_keys(self._read_partitions(touched), changes, keys)
-                self._overwrite(others.unionByName(self._arranged(combine(concerned, changes))))
-            elif touched:
-                self.replace_partitions(combine(self._read_partitions(touched), changes))
+            self.merge_into(self._partitions_of(changes), changes, combine, keys)
+
+    def merge_into(self, touched: Sequence[Row], changes: DataFrame, combine: Combine, keys: Sequence[str]) -> None:
+        """``merge`` for a caller that has cached the changes and knows exactly which partitions they touch."""
+        self.recover()
+        if not touched:
+            return
+        stored = self._read_partitions(touched)
+        if stored.isEmpty():
+            self.overwrite_partitions(self._arranged(combine(changes.limit(0), changes)))
+        else:
+            concerned, others = split_by_keys(stored, changes, keys) if keys else (stored, stored.limit(0))
+            self._swap(others.unionByName(self._arranged(combine(concerned, changes))), filled=touched)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows``, replacing stored rows with the same keys. The keys must fix the partition."""
@@ -152,23 +236,73 @@ class Table:
 
         Rows for which it is unknown stay. Partitions left without rows are dropped.
         """
-        touched = self._partitions_of(self.read().where(condition))
-        if not touched:
-            return 0
-        stays = ~condition.eqNullSafe(True)
-        counts = (
-            self._read_partitions(touched)
-            .groupBy(*self.partition_by)
-            .agg(F.count_if(stays).alias("kept"), F.count_if(condition).alias("deleted"))
-            .collect()
-        )
-        thinned = [partition for partition in counts if partition.kept]
-        if thinned:
-            self.replace_partitions(self._read_partitions(thinned).where(stays))
-        for partition in counts:
-            if not partition.kept:
+        self._require_partitions()
+        self.recover()
+        touched = self.read().where(condition).groupBy(*self.partition_by).count().collect()
+        if touched:
+            self._swap(self._arranged(self._read_partitions(touched).where(~condition.eqNullSafe(True))), touched)
+        return sum(partition[-1] for partition in touched)
+
+    def _swap(
+        self,
+        rows: DataFrame,
+        replaced: Sequence[Row] = (),
+        filled: Sequence[Row] = (),
+        is_whole: bool = False,
+        prepare: Transform | None = None,
+    ) -> None:
+        """Put ``rows`` in the place of the ``replaced`` partitions and of their own, the ``filled`` ones if known."""
+        folder, partition = self._swaps.new_folder(), Row(*self.partition_by)
+        with folder.removed_on_error():
+            stored = folder.store(rows)
+            prepared = prepare(stored) if prepare else stored
+            if not filled and (self.partition_by or not is_whole):
+                filled = self._partitions_of(stored)
+        old, new = ({partition(*row[: len(partition)]) for row in listed} for listed in (replaced, filled))
+        swap = Swap(folder.path, stored, list(new), list(old - new), is_whole)
+        self._swaps.commit(swap)
+        self._apply(replace(swap, rows=prepared))
+        folder.remove()
+
+    def _apply(self, swap: Swap) -> None:
+        if swap.is_whole and not self.location:
+            # Spark would write the files before it lists the table, and then refuse a folder left half-written.
+            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self.name})
+            self.create(swap.rows.schema)
+            self._insert(swap.rows, overwrite=False)
+        else:
+            self._refuse_to_empty_location()
+            self.overwrite_partitions(swap.rows)
+            for partition in swap.emptied and set(swap.emptied) & set(self.partitions()):
                 self._drop_partition(partition)
-        return sum(partition.deleted for partition in counts)
+        self._swaps.mark_applied(swap)
+
+    def _refuse_to_empty_location(self) -> None:
+        if not self.partition_by:
+            raise ValueError(f"Replacing {self.name} would empty {self.location}, whatever else that folder holds")
+
+    def _read_files(self) -> DataFrame:
+        if self.location and not self.exists() and _SCHEMA in self._layout:
+            self.create(StructType.fromJson(self._layout.read(_SCHEMA)))
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
+    @property
+    def _layout(self) -> Records:
+        return Records(self.spark, self.beside("layout"))
+
+    @property
+    def _swaps(self) -> SwapLog:
+        return SwapLog(self.spark, self.beside("swaps"))
+
+    @cached_property
+    def _folder(self) -> str:
+        if self.location:
+            return self.location.rstrip("/")
+        self._create_database()
+        database, _, table = self.name.rpartition(".")
+        parent = self.spark.catalog.getDatabase(database or self.spark.catalog.currentDatabase()).locationUri
+        return f"{parent}/{table.lower()}"
 
     def _create_database(self) -> None:
         database = self.name.rpartition(".")[0]
@@ -177,11 +311,12 @@ class Table:
 
     def _check_layout(self, schema: StructType) -> None:
         """Replacing partitions of a table partitioned in another way would destroy other rows."""
-        columns = self.spark.catalog.listColumns(self.name)
-        partitions = [column.name.lower() for column in columns if column.isPartition]
+        described = self.spark.sql("DESCRIBE TABLE IDENTIFIER(:name)", {"name": self.name}).collect()
+        columns = [name.lower() for name in self.spark.table(self.name).columns]
+        partitions = [row[0].lower() for row in described[len(columns) :] if row[0].lower() in columns]
         if partitions != [name.lower() for name in self.partition_by]:
             raise ValueError(f"{self.name} is partitioned by {partitions}, not by {list(self.partition_by)}")
-        differing = {column.name.lower() for column in columns} ^ {name.lower() for name in schema.names}
+        differing = set(columns) ^ {name.lower() for name in schema.names}
         if differing:
             raise ValueError(f"{self.name} differs from its declared schema in {sorted(differing)}")
 
@@ -194,23 +329,19 @@ class Table:
         return rows.select(*self.partition_by).distinct().collect()
 
     def _read_partitions(self, partitions: Sequence[Row]) -> DataFrame:
-        return self.read().where(_in_partitions(partitions, self.partition_by))
+        return self.read().where(in_partitions(partitions, self.partition_by))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         if self.partition_by and self.small_partitions:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-        elif self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        self._require_partitions()
-        with session_setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            self._insert(rows, overwrite=True)
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         in_table_order = rows.selectExpr(*(f"`{name}`" for name in self.spark.table(self.name).columns))
-        in_table_order.write.insertInto(self.name, overwrite)
+        self._sorted(in_table_order).write.insertInto(self.name, overwrite)
 
     def _drop_partition(self, partition: Row) -> None:
         spec = ", ".join(f"{column} = :value_{index}" for index, column in enumerate(self.partition_by))
@@ -223,14 +354,14 @@ class Table:
         self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS PARTITION ({spec})", arguments)
 
 
-def _in_partitions(partitions: Sequence[Row], columns: Sequence[str]) -> Column:
-    """A filter for exactly these partitions, null values included."""
-    name, *inner = columns
+def in_partitions(partitions: Sequence[Row], columns: Sequence[str]) -> Column:
+    """A filter for exactly these partitions, null values included. The column with the most values is listed."""
+    name, *inner = sorted(columns, key=lambda name: len({partition[name] for partition in partitions}))
     column = F.col(name)
     values = {partition[name] for partition in partitions}
     if inner:
         return any_of(
-            column.eqNullSafe(value) & _in_partitions([row for row in partitions if row[name] == value], inner)
+            column.eqNullSafe(value) & in_partitions([row for row in partitions if row[name] == value], inner)
             for value in values
         )
     listed = column.isin(sorted(values - {None}))

@@ -44,8 +44,9 @@ def compact(table: Table, limits: FileLimits = FileLimits()) -> None:
     """Rewrite the partitions that are out of order into full files, and leave all others untouched.
 
     A row's place in its old file decides its new one, so a partition of any size is divided evenly among
-    tasks. The new files are counted before they replace anything.
+    tasks. The new files are counted before they replace anything, and a death at any step loses no row.
     """
+    table.recover()
     whole = "OVER (PARTITION BY partition)"
     too_many = f"count(*) {whole} > ceil(sum(rows) {whole} / {limits.target_rows:d})"
     judged = data_files(table).selectExpr(
@@ -61,14 +62,16 @@ def compact(table: Table, limits: FileLimits = FileLimits()) -> None:
             located = rows.selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index AS position")
             placed = lookup(located, due.select("file", "rows_before"), ["file"], "left")
             new_file = f"(rows_before + position) DIV {limits.target_rows:d} AS new_file"
-            copy = scratch.store(placed.selectExpr(*rows.columns, new_file))
+            return placed.selectExpr(*rows.columns, new_file)
+
+        def counted(copy: DataFrame) -> DataFrame:
             balance = copy.select(_partition(table), F.lit(-1).alias("rows")).union(due.select("partition", "rows"))
             missing = balance.groupBy("partition").agg(*named(missing="sum(rows)"))
             if unbalanced := missing.where("missing <> 0").first():
                 raise CompactionError(f"{unbalanced.partition} of {table.name} is off by {unbalanced.missing} rows")
             return copy.repartition(*table.partition_by, "new_file")
 
-        table.rewrite(due, refiled)
+        table.rewrite(due, refiled, counted)
 
 
 def line_table_compaction(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,19 @@ from tillmark.workspace import Intermediates, scratch_database
 # The first day that the scheduled report reads, so that erasing up to it cannot change the report.
 DEFAULT_CUTOFF = Period.before(AS_OF, Settings.last_n_months).with_history().first
 
+logger = logging.getLogger(__name__)
 
-def erase_inactive(headers: Table, cards: Table, cutoff: date) -> None:
+
+def erase_inactive(headers: Table, cards: Table, cutoff: date) -> list[str]:
     """Null the ids in a ``header_table`` that nobody has used from ``cutoff`` on, and delete their cards.
 
     A card also stays if it shares an account with one in use. Only the months that hold an id to erase are
-    rewritten, and no erased id is ever copied to scratch space. Erasing again changes nothing.
+    rewritten, and no erased id is ever copied to scratch space. Erasing again changes nothing, and completes an
+    erasure that was cut short. Returns, and warns of, the folders that dead writers left beside the two tables,
+    since those may hold erased ids until they are removed.
     """
+    headers.recover()
+    cards.recover()
     recent = headers.read().where((F.col("sale_month") >= month_start(cutoff)) & (F.col("date_key") >= cutoff))
     with Intermediates() as scratch:
         customers = scratch.store(recent.selectExpr("cust_id", "cust_id AS kept_customer").dropna().distinct())
@@ -48,6 +55,9 @@ def erase_inactive(headers: Table, cards: Table, cutoff: date) -> None:
         remaining = scratch.store(lookup(cards.read(), protected, ["card_key"]).select(*cards.read().columns))
         if remaining.count() < cards.read().count():
             cards.save(remaining)
+    if leftovers := headers.leftovers() + cards.leftovers():
+        logger.warning("Erased ids may remain in %s", ", ".join(leftovers))
+    return leftovers
 
 
 def inactive_household_erasure(

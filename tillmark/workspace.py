@@ -9,11 +9,13 @@ from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillmark.session import is_single_machine, session_setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROWS = "rows"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,18 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class ScratchFolder:
-    """A new, uniquely named folder in the shared folder, gone when the application ends.
+class OwnFolder:
+    """A new, uniquely named folder below ``parent``. It is the only kind of folder that the library ever removes."""
 
-    It is the only kind of path that the library ever removes.
-    """
-
-    def __init__(self, spark: SparkSession) -> None:
-        self.name = f"tillmark_{uuid.uuid4().hex}"
-        self.path = f"{shared_folder(spark).rstrip('/')}/{self.name}"
-        self._file_system, self._folder = _resolve(spark, self.path)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._file_system, self._folder = resolve_path(spark, self.path)
         self._file_system.mkdirs(self._folder)
-        self._file_system.deleteOnExit(self._folder)
 
     @property
     def uri(self) -> str:
@@ -49,9 +47,35 @@ class ScratchFolder:
     def __truediv__(self, child: str) -> str:
         return f"{self.path}/{child}"
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` here and read them back."""
+        # Shuffle files would otherwise fill the executors' disks until the next garbage collection.
+        with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+            rows.write.parquet(self / _ROWS, compression="zstd")
+        return read_stored(rows.sparkSession, self.path, rows.schema)
+
     def remove(self) -> None:
-        """Remove the folder now rather than at the end of the application."""
         self._file_system.delete(self._folder, True)
+
+    @contextmanager
+    def removed_on_error(self) -> Iterator[None]:
+        try:
+            yield
+        except Exception:
+            self.remove()
+            raise
+
+
+class ScratchFolder(OwnFolder):
+    """A new folder in the shared folder, gone when the application ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, shared_folder(spark), "tillmark_")
+        self._file_system.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        """Remove the folder now rather than at the end of the application."""
+        super().remove()
         self._file_system.cancelDeleteOnExit(self._folder)
 
 
@@ -60,7 +84,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives lost executors and gives the planner a true size.
     """
-    return _store(rows, ScratchFolder(rows.sparkSession))
+    return ScratchFolder(rows.sparkSession).store(rows)
 
 
 class Intermediates:
@@ -78,11 +102,8 @@ class Intermediates:
     def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Materialize ``rows``, then release the table that they supersede."""
         folder = ScratchFolder(rows.sparkSession)
-        try:
-            stored = _store(rows, folder)
-        except Exception:
-            folder.remove()
-            raise
+        with folder.removed_on_error():
+            stored = folder.store(rows)
         self._folders[stored] = folder
         self.release(replacing)
         return stored
@@ -110,20 +131,25 @@ def scratch_database(spark: SparkSession) -> str:
     return folder.name
 
 
+def read_stored(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows that this or another application stored in an ``OwnFolder``."""
+    return spark.read.schema(schema).parquet(f"{folder}/{_ROWS}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = resolve_path(spark, path)
     return file_system.exists(resolved)
 
 
-def _store(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
-    spark = rows.sparkSession
-    # Shuffle files would otherwise fill the executors' disks until the next garbage collection.
-    with session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
-        rows.write.parquet(folder / "rows", compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder / "rows")
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, in ascending order; none if it does not exist."""
+    file_system, resolved = resolve_path(spark, folder)
+    if not file_system.exists(resolved):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(resolved))
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """A path and the Hadoop file system that serves it, be that HDFS, an object store or a local disk."""
     resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
