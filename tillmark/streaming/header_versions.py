@@ -7,18 +7,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillmark.functions.periods import month_of
 from tillmark.operators.receipts import with_complete_key
+from tillmark.sources.clustered import ClusteredTable
 from tillmark.sources.readers import Sources
 from tillmark.sources.tables import Table
 from tillmark.streaming.feeds import kept_in, replay
-from tillmark.warehouse.headers import header_table
+from tillmark.warehouse.headers import clustered_header_table
 from tillmark.workspace import scratch_database
 
 
-def append_new_versions(headers: DataFrame, table: Table) -> DataStreamWriter:
-    """Append to a ``header_table`` the headers that differ from all earlier ones in more than ``loaded_at``.
+def append_new_versions(headers: DataFrame, table: Table | ClusteredTable) -> DataStreamWriter:
+    """Append to a table by month the headers that differ from all earlier ones in more than ``loaded_at``.
 
     A copy may follow years later, so no watermark could bound a state store. The output is the memory
-    instead: each batch is checked against the months that it touches, which also makes a repeated or
+    instead: each batch is checked against the key ranges that it touches, which also makes a repeated or
     half-written batch add only what is missing.
     """
     versions = with_complete_key(headers).drop("loaded_at").withColumn("sale_month", month_of())
@@ -30,7 +31,8 @@ def stream_header_dedup(
     spark: SparkSession, data_dir: str, database: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Stream all headers, dropping copies and resends but keeping corrections."""
-    table = header_table(spark, f"{database or scratch_database(spark)}.header_versions", kept_in(folder, "versions"))
+    name = f"{database or scratch_database(spark)}.header_versions"
+    table = clustered_header_table(spark, name, kept_in(folder, "versions"))
     sources = Sources.in_folder(spark, data_dir)
     replay(sources, ["receipt_headers"], lambda headers: append_new_versions(headers, table), folder)
     return table.read().drop("sale_month")

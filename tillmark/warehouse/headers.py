@@ -9,6 +9,7 @@ from tillmark.functions.columns import not_null
 from tillmark.functions.periods import month_of
 from tillmark.operators.ranking import top_k
 from tillmark.operators.receipts import with_complete_key
+from tillmark.sources.clustered import ClusteredTable
 from tillmark.sources.readers import read_table
 from tillmark.sources.schemas import HEADER_DETAILS, RECEIPT_KEY
 from tillmark.sources.tables import Table
@@ -23,13 +24,18 @@ def header_table(spark: SparkSession, name: str, location: str | None = None) ->
     return Table(spark, name, ("sale_month",), description="Receipt headers by month of sale", location=location)
 
 
+def clustered_header_table(spark: SparkSession, name: str, location: str | None = None) -> ClusteredTable:
+    """For headers that change often: corrections to one day, or one site's day, overlap few ranges of its month."""
+    return ClusteredTable(spark, name, "sale_month", RECEIPT_KEY, "Receipt headers by month and key range", location)
+
+
 def current_headers(headers: DataFrame) -> DataFrame:
     """The last loaded header of each receipt. Its contents break ties, so arrival order never matters."""
     newest_first = [F.desc_nulls_last(name) for name in ("loaded_at", *HEADER_DETAILS)]
     return top_k(headers, RECEIPT_KEY, newest_first, 1).drop("rank")
 
 
-def upsert_headers(table: Table, batch: DataFrame) -> None:
+def upsert_headers(table: Table | ClusteredTable, batch: DataFrame) -> None:
     """Insert a batch's new receipts and update the known ones. Repeating a batch changes nothing.
 
     Headers with an incomplete key are skipped; the caller decides where to keep them.
@@ -47,7 +53,7 @@ def header_upsert(spark: SparkSession, data_dir: str, database: str | None = Non
     database = database or scratch_database(spark)
     headers = read_table(spark, data_dir, "receipt_headers")
     Table(spark, f"{database}.current_headers_quarantine").save(headers.where(~not_null(*RECEIPT_KEY)))
-    table = header_table(spark, f"{database}.current_headers")
+    table = clustered_header_table(spark, f"{database}.current_headers")
     history, monthly = arrival_batches(headers)
     for batch in (history, *monthly, *monthly[:1]):
         upsert_headers(table, batch)

@@ -10,21 +10,22 @@ from tillmark.functions.columns import named
 from tillmark.functions.periods import AS_OF, Period, date_literal, months_apart
 from tillmark.operators.households import HOUSEHOLD_KEY, visits
 from tillmark.plans.retention import retention_counts
+from tillmark.sources.clustered import ClusteredTable
 from tillmark.sources.readers import Sources
-from tillmark.sources.tables import Table
 from tillmark.warehouse.batches import arrival_batches
 from tillmark.workspace import scratch_database
 
 
-def presence_table(spark: SparkSession, name: str) -> Table:
-    return Table(spark, name, partition_by=("sale_month",), description="Days visited per household and month")
+def presence_table(spark: SparkSession, name: str, location: str | None = None) -> ClusteredTable:
+    return ClusteredTable(spark, name, "sale_month", HOUSEHOLD_KEY, "Days visited per household and month", location)
 
 
-def merge_visits(table: Table, new_visits: DataFrame) -> None:
+def merge_visits(table: ClusteredTable, new_visits: DataFrame) -> None:
     """Add ``visits`` to their own months, however old, and leave the other months untouched.
 
     Each row keeps its days as the bit set ``day_bits``. Distinct days therefore stay exact without
-    rereading earlier headers, and a repeated visit or batch adds nothing.
+    rereading earlier headers, and a repeated visit or batch adds nothing. Of the stored rows, only those of
+    the visiting households are shuffled.
     """
     changes = new_visits.selectExpr(
         *HOUSEHOLD_KEY,
@@ -34,7 +35,8 @@ def merge_visits(table: Table, new_visits: DataFrame) -> None:
         "date_key AS first_date",
         "date_key AS last_date",
     )
-    table.merge(changes, lambda stored, arrived: _by_month(stored.unionByName(arrived)))
+    keys = [*HOUSEHOLD_KEY, "sale_month"]
+    table.merge(_by_month(changes), lambda stored, arrived: _by_month(stored.unionByName(arrived)), keys)
 
 
 def retention_from_months(household_months: DataFrame, period: Period) -> DataFrame:
