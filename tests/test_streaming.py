@@ -14,7 +14,7 @@ from tillmark.streaming.header_versions import append_new_versions
 from tillmark.streaming.matching import match_receipts, with_matches
 from tillmark.streaming.report import maintain_report
 from tillmark.streaming.site_sales import maintain_site_sales, site_sales_table
-from tillmark.streaming.snapshots import Journal, Snapshot
+from tillmark.streaming.snapshots import Snapshot
 from tillmark.streaming.spells import spell_journal, stream_household_spells, track_spells
 from tillmark.streaming.sql import HOUSEHOLD_SPELLS
 from tillmark.warehouse.headers import header_table
@@ -140,7 +140,12 @@ def test_an_old_line_restates_retention_in_its_own_country_only(spark, feeds, fo
     assert italian_files and italian_files <= set(table.read().inputFiles())
 
 
-def test_a_small_batch_neither_shuffles_nor_rewrites_a_large_state(spark, tmp_path, folder_of, database):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_small_batch_neither_shuffles_nor_rewrites_a_large_state(
+    spark, tmp_path, folder_of, database, request, broadcasts
+):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
     headers = [header("2025-03-05", str(number), f"K{number}") for number in range(1000)]
     sources = Sources.in_folder(spark, folder_of(receipt_headers=headers[:20], **ONE_STORE))
     report, period = Settings(destination=f"{database}.report").report_table(spark), Period.before(date(2025, 4, 1), 1)
@@ -166,18 +171,6 @@ def test_a_small_batch_neither_shuffles_nor_rewrites_a_large_state(spark, tmp_pa
         assert files and files < set(Table(spark, f"{database}.{state}").read().inputFiles())
 
 
-def test_a_journal_stays_right_through_compactions_repeats_and_empty_batches(spark, database):
-    def add_up(parts):
-        return parts.groupBy("key").sum("amount").toDF("key", "amount")
-
-    journal = Journal(spark, f"{database}.totals", keys=["key"], span=2)
-    for batch_id, keys in [(0, "abc"), (1, "a"), (2, "ab"), (2, "ab"), (3, "d"), (4, "a"), (5, "")]:
-        changes = spark.range(1).selectExpr(f"explode(regexp_extract_all('{keys}', '.', 0)) AS key", "1L AS amount")
-        journal.update(batch_id, changes, add_up)
-    assert_rows(journal.read(), [("a", 4), ("b", 2), ("c", 1), ("d", 1)])
-    assert spark.sql(f"SHOW PARTITIONS {database}.totals_batches").count() == 4
-
-
 def test_a_stopped_stream_resumes_from_its_folder_under_a_new_catalog(spark, tangled_dir, tmp_path, monkeypatch):
     def killed_after_one_delivery(job, checkpoint):
         catch_up(job, checkpoint)

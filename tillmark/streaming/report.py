@@ -24,10 +24,11 @@ from tillmark.plans.profiles import Rules
 from tillmark.plans.report import REPORT_SCHEMA, assemble_report
 from tillmark.plans.retention import TALLIES, presence_of, reported_visits, retention_tallies, settle_tallies
 from tillmark.sources.readers import Sources
-from tillmark.sources.schemas import RECEIPT_KEY
+from tillmark.sources.schemas import RECEIPT_KEY, SITE_KEY
 from tillmark.sources.tables import Table
 from tillmark.streaming.feeds import kept_in, replay
-from tillmark.streaming.snapshots import Journal, Snapshot
+from tillmark.streaming.journal import Journal
+from tillmark.streaming.snapshots import Snapshot
 from tillmark.workspace import Intermediates
 
 
@@ -42,7 +43,7 @@ class _ReportState:
         def place(part: str) -> tuple[SparkSession, str, str | None]:
             return table.spark, f"{table.name}_{part}", kept_in(folder, part)
 
-        self._receipts = Journal(*place("receipts"), keys=RECEIPT_KEY)
+        self._receipts = Journal(*place("receipts"), keys=RECEIPT_KEY, bucket_by=["date_key", *SITE_KEY])
         self._presence = Journal(*place("presence"), keys=HOUSEHOLD_KEY)
         self._groups = Snapshot(*place("groups"))
         self._tallies = Snapshot(*place("tallies"))

@@ -1,14 +1,14 @@
-"""State for ``foreachBatch`` that survives a failed or repeated batch."""
+"""Small state for ``foreachBatch`` that survives a failed or repeated batch. Large state is a ``Journal``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.operators.joins import split_by_keys
 from tillmark.sources.tables import Table
 
 
@@ -28,12 +28,13 @@ class Snapshot:
 
     def previous(self, batch_id: int, like: DataFrame) -> DataFrame:
         """The state before a batch, under the columns of ``like``; the first batch has no rows before it."""
-        return self._versions(batch_id - 1, like).select(*like.columns)
+        stored = self._open(self._tagged(batch_id, like)).read()
+        return stored.where(self._in_force(batch_id - 1)).select(*like.columns)
 
     def store(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Write the rows of a batch, and return the state after it. No batch may skip this."""
         tagged = self._tagged(batch_id, rows)
-        self._open(tagged).replace_partitions(tagged)
+        self._open(tagged).overwrite_partitions(tagged.hint("rebalance", "slot"))
         self._publish(batch_id)
         return self.read()
 
@@ -48,7 +49,7 @@ class Snapshot:
         self.spark.catalog.refreshTable(self._table.name)
         return self.spark.table(self.name)
 
-    @property
+    @cached_property
     def _table(self) -> Table:
         return Table(self.spark, f"{self.name}_batches", partition_by=("slot",), location=self.location)
 
@@ -58,67 +59,12 @@ class Snapshot:
         return self._table
 
     def _tagged(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{batch_id:d}L AS batch_id", f"{self._slot(batch_id):d} AS slot")
-
-    def _versions(self, batch_id: int, like: DataFrame) -> DataFrame:
-        return self._open(self._tagged(batch_id, like)).read().where(self._in_force(batch_id))
+        return rows.selectExpr("*", f"{batch_id:d}L AS batch_id", f"{batch_id % 2:d} AS slot")
 
     def _in_force(self, batch_id: int) -> str:
-        """A batch without rows leaves older ones in its slot, so the batch numbers are tested as well."""
-        batches = self._batches(batch_id)
-        slots = ", ".join(str(self._slot(batch)) for batch in batches)
-        return f"slot IN ({slots}) AND batch_id BETWEEN {batches[0]:d} AND {batch_id:d}"
+        """A batch without rows leaves an older one in its slot, so the batch number is tested as well."""
+        return f"slot = {batch_id % 2:d} AND batch_id = {batch_id:d}"
 
     def _publish(self, batch_id: int) -> None:
-        current = self._current(f"{self._table.name} WHERE {self._in_force(batch_id)}")
+        current = f"SELECT * EXCEPT (batch_id, slot) FROM {self._table.name} WHERE {self._in_force(batch_id)}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current}")
-
-    def _current(self, versions: str) -> str:
-        return f"SELECT * EXCEPT (batch_id, slot) FROM {versions}"
-
-    def _batches(self, batch_id: int) -> range:
-        return range(batch_id, batch_id + 1)
-
-    def _slot(self, batch_id: int) -> int:
-        return batch_id % 2
-
-
-@dataclass(frozen=True, eq=False, kw_only=True)
-class Journal(Snapshot):
-    """Large state, of which a batch writes only the rows of the ``keys`` that it changes.
-
-    A key's rows are those of the last batch that wrote any. Every ``span`` batches the whole state is
-    written once, which bounds both the storage and what a reader has to go through.
-    """
-
-    keys: Sequence[str]
-    span: int = 32
-
-    def update(self, batch_id: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the rows of the changed keys by ``combine(these rows and the changes)``; return the old rows.
-
-        The rows of other keys are neither shuffled nor rewritten.
-        """
-        versions = self._versions(batch_id - 1, changes)
-        concerned, others = split_by_keys(versions, changes, self.keys)
-        before = self._latest(concerned)
-        after = combine(before.unionByName(changes))
-        self.store(batch_id, after if batch_id % self.span else after.unionByName(self._latest(others)))
-        return before
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return versions.selectExpr("*", self._is_latest).where("is_latest").drop("batch_id", "slot", "is_latest")
-
-    def _current(self, versions: str) -> str:
-        marked = f"SELECT *, {self._is_latest} FROM {versions}"
-        return f"SELECT * EXCEPT (batch_id, slot, is_latest) FROM ({marked}) WHERE is_latest"
-
-    @property
-    def _is_latest(self) -> str:
-        return f"batch_id = max(batch_id) OVER (PARTITION BY {', '.join(self.keys)}) AS is_latest"
-
-    def _batches(self, batch_id: int) -> range:
-        return range(batch_id - batch_id % self.span, batch_id + 1)
-
-    def _slot(self, batch_id: int) -> int:
-        return batch_id % (2 * self.span)

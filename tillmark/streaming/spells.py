@@ -9,7 +9,7 @@ from tillmark.functions.columns import named
 from tillmark.operators.households import HOUSEHOLD_KEY, visits
 from tillmark.sources.readers import Sources
 from tillmark.streaming.feeds import kept_in, replay
-from tillmark.streaming.snapshots import Journal
+from tillmark.streaming.journal import Journal
 from tillmark.workspace import cached, scratch_database
 
 LAPSE_DAYS = 90
