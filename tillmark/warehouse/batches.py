@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.periods import AS_OF, month_of, month_start, timestamp_literal
@@ -15,15 +15,27 @@ MERGE_FROM = date(AS_OF.year, 1, 1)
 
 def arrival_batches(rows: DataFrame, merge_from: date = MERGE_FROM) -> tuple[DataFrame, list[DataFrame]]:
     """The rows loaded before ``merge_from``, and the others by calendar month of ``loaded_at``."""
-    is_recent = F.expr(f"loaded_at >= {timestamp_literal(merge_from)}")
+    is_recent = _loaded_from(merge_from)
     return rows.where(~is_recent), batches_by(rows.where(is_recent), months=1)
 
 
+def deliveries(rows: DataFrame, merge_from: date = MERGE_FROM) -> list[tuple[str, DataFrame]]:
+    """The ``arrival_batches`` that have rows, under the ids 'initial' and yyyy-MM."""
+    history, monthly = rows.where(~_loaded_from(merge_from)), _by_start(rows.where(_loaded_from(merge_from)), months=1)
+    initial = [] if history.isEmpty() else [("initial", history)]
+    return initial + [(f"{start:%Y-%m}", batch) for start, batch in monthly.items()]
+
+
 def batches_by(rows: DataFrame, months: int) -> list[DataFrame]:
     """The rows by calendar periods of ``loaded_at`` that are ``months`` long, such as 3 for quarters, in order."""
+    return list(_by_start(rows, months).values())
+
+
+def _by_start(rows: DataFrame, months: int) -> dict[date, DataFrame]:
     loaded = [row[0] for row in rows.select(month_of("loaded_at")).distinct().collect()]
     starts = sorted({month_start(month, -((month.month - 1) % months)) for month in loaded})
-    return [
-        rows.where(f"loaded_at >= {timestamp_literal(start)} AND loaded_at < {timestamp_literal(end)}")
-        for start, end in ((start, month_start(start, months)) for start in starts)
-    ]
+    return {start: rows.where(_loaded_from(start) & ~_loaded_from(month_start(start, months))) for start in starts}
+
+
+def _loaded_from(moment: date) -> Column:
+    return F.expr(f"loaded_at >= {timestamp_literal(moment)}")
