@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tests.support import assert_matches_sql
 from tillmark.households import channels, lifecycle, offers, value
 from tillmark.households import sql as households_sql
-from tillmark.jobs import reports
+from tillmark.jobs import incremental, reports
 from tillmark.jobs import sql as jobs_sql
 from tillmark.monitoring import inventory, metrics, restatements, statements
 from tillmark.monitoring import sql as monitoring_sql
@@ -36,6 +36,7 @@ STATEMENTS = {
     reports.report_backfill: jobs_sql.REPORT_BACKFILL,
     reports.report_restate_late_rows: jobs_sql.REPORT_RESTATE_LATE_ROWS,
     reports.report_added_country: jobs_sql.REPORT_ADDED_COUNTRY,
+    incremental.report_incremental_refresh: jobs_sql.REPORT_WITH_MARKS,
     slices.run_slice_plan: plans_sql.RUN_SLICE_PLAN,
     enrichment.enriched_sales_lines: plans_sql.ENRICHED_SALES_LINES,
     kpis.group_kpi_rollup: plans_sql.GROUP_KPI_ROLLUP,

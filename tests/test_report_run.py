@@ -2,12 +2,12 @@
 
 import json
 import os
+import shutil
 import signal
 import threading
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
@@ -17,10 +17,11 @@ from tillmark.jobs import staging
 from tillmark.jobs.cli import main
 from tillmark.jobs.report_run import read_report
 from tillmark.jobs.reports import IncompleteReportError, publish_report, scheduled_report_refresh
-from tillmark.jobs.staging import Cleanup
+from tillmark.jobs.staging import Cleanup, Staging, StagingArea
 from tillmark.jobs.summary import Status
 from tillmark.plans.report import REPORT_SCHEMA
 from tillmark.plans.slices import Slice
+from tillmark.sources.tables import WriteMode
 from tillmark.workspace import shared_folder
 
 FEBRUARY, MARCH = date(2025, 2, 1), date(2025, 3, 1)
@@ -57,6 +58,7 @@ def test_a_second_run_changes_nothing_and_no_staged_data_remains(spark, settings
     assert_rows(publish_report(spark, settings), first)
     assert tables_in(spark, database) == ["report"]
     assert set(Path(shared_folder(spark)).iterdir()) == folders
+    assert settings.staging_area(spark).tables() == settings.report_table(spark).leftovers() == []
 
     columns = spark.catalog.listColumns(settings.destination)
     assert [column.name for column in columns if column.isPartition] == ["Mois", "Country"]
@@ -210,36 +212,49 @@ def test_a_lasting_fault_costs_a_few_passes_over_history_per_country(spark, sett
     assert len(summary.failed_months) == 37
 
 
-def test_all_stale_staging_tables_leave_the_catalog_and_their_files_are_reported(spark, settings, database, tmp_path):
-    stale = [f"temp_data_ita_202001_job_dead{number:02}_20200201060000000000" for number in range(25)]
-    in_use = "temp_data_ita_202001_job_live_29990201060000000000"
-    not_ours = "temp_data_ita_202001_job_else_20200201060000000000"
-    for name in (*stale, in_use):
-        (tmp_path / name).mkdir()
-        Table(spark, f"{database}.{name}", location=str(tmp_path / name)).create(spark.range(1).schema)
-    Table(spark, f"{database}.{not_ours}").save(spark.range(1))
+def test_all_stale_staging_tables_leave_the_catalog_and_their_files_are_reported_until_they_are_gone(
+    spark, settings, database, tmp_path, monkeypatch
+):
+    settings = replace(settings, countries=[], staging_path=str(tmp_path / "staging"), now=datetime(2025, 4, 2, 12))
+
+    def staged_at(hour):
+        clock, lifetime = lambda: datetime(2025, 4, 2, hour), timedelta(days=1)
+        return Staging(settings.staging_area(spark), "dead", clock, lifetime).stage(spark.range(0), "ita", "Filler")
+
+    def cleanup():
+        return json.loads(ReportRun(spark, settings).run().to_json())["cleanup"]
+
+    with monkeypatch.context() as another_application:
+        another_application.setattr(staging, "_own_folders", {})
+        stale, in_use = [staged_at(10) for _ in range(25)], staged_at(11)
+    not_ours = tmp_path / "staging" / "temp_data_ita_202001_job_else_0"
+    Table(spark, f"{database}.{not_ours.name}", location=str(not_ours)).save(spark.range(1), WriteMode.REFUSE)
+    folders = sorted(str(Path(table.location).parent) for table in stale)
 
-    cleanup = json.loads(ReportRun(spark, replace(settings, countries=[])).run().to_json())["cleanup"]
-    assert (cleanup["status"], len(cleanup["dropped_tables"])) == ("done", 25)
-    assert [Path(urlparse(uri).path) for uri in cleanup["left_over_folders"]] == [tmp_path / name for name in stale]
-    assert tables_in(spark, database) == ["report", not_ours, in_use]
-    assert all((tmp_path / name).exists() for name in stale)
+    dropped = sorted(table.name for table in stale)
+    assert cleanup() == {"status": "partial", "dropped_tables": dropped, "left_over_folders": folders}
+    assert tables_in(spark, database) == ["report", not_ours.name, in_use.name.partition(".")[2]]
+    assert cleanup() == {"status": "partial", "dropped_tables": [], "left_over_folders": folders}
+    for folder in folders:
+        shutil.rmtree(folder)
+    assert cleanup() == {"status": "done", "dropped_tables": [], "left_over_folders": []}
 
 
-def test_staged_slices_expire_with_their_files_without_a_report_run(spark, settings, database, capsys):
+def test_staged_slices_expire_with_their_files_without_a_report_run(spark, settings, database, tmp_path, capsys):
+    settings = replace(settings, staging_path=str(tmp_path))
     run = ReportRun(spark, replace(settings, last_n_months=1, now=datetime(2025, 4, 2), run_id="r1"))
     italy, spain = run.stage_only({Slice(MARCH, "ESP"): datetime(2025, 5, 1)}).values()
     assert spark.catalog.getTable(spain.name).description == "ESP 2025-03, staged by run r1"
 
     for now, dropped in (("2025-04-03", []), ("2025-04-03 00:00:01", [italy.name]), ("2025-04-03 00:00:01", [])):
-        assert main([*arguments_for(settings), "--expire", "--now", now], spark) == 0
+        assert main([*arguments_for(settings), "--staging-path", str(tmp_path), "--expire", "--now", now], spark) == 0
         outcome = json.loads(capsys.readouterr().out)
         assert outcome == {"status": "done", "dropped_tables": dropped, "left_over_folders": []}
     assert (Path(italy.location).exists(), spain.read().count(), len(tables_in(spark, database))) == (False, 2, 1)
 
 
 def test_a_failure_to_set_the_expiry_only_warns(spark, settings, monkeypatch, caplog):
-    monkeypatch.setattr(staging, "set_expiry", lambda *_: 1 / 0)
+    monkeypatch.setattr(StagingArea, "set_expiry", lambda *_: 1 / 0)
     assert publish_report(spark, replace(settings, countries=["ESP"], last_n_months=1)).count() == 2
     assert "has no expiry" in caplog.text
 

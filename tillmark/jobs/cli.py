@@ -1,8 +1,8 @@
 """The command line of the report job.
 
 It prints a JSON run summary. The exit status is 0 on success, 1 if a month failed, 2 if the run was
-rejected before it began, and 130 if it was stopped by a signal or its timeout. With --expire it
-runs no report but drops the staging tables that have expired, and exits with 1 if any could not go.
+rejected before it began, and 130 if it was stopped by a signal or its timeout. With --publish-staged
+it is 1 if a slice was held or had expired, and with --expire if a table or its files could not go.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from dataclasses import asdict, fields, replace
 
 from pyspark.sql import SparkSession
 
+from tillmark.jobs.audit import Decision, publish_staged
+from tillmark.jobs.incremental import IncrementalRun
 from tillmark.jobs.report_run import ReportRun
 from tillmark.jobs.settings import Settings, load_settings
 from tillmark.jobs.staging import Cleanup, CleanupStatus
@@ -24,6 +26,13 @@ from tillmark.session import build_session, is_single_machine
 
 REJECTED = 2
 
+_MODES = {
+    "incremental": "compute only the slices whose receipts got new rows since they were published",
+    "stage-only": "stage the slices for review and publish nothing",
+    "publish-staged": "audit the staged slices and publish the sound ones, without reading a source",
+    "expire": "only drop the expired staging tables",
+}
+
 logger = logging.getLogger(__name__)
 
 
@@ -32,16 +41,23 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillmark").setLevel(options.pop("log_level"))
-    only_expire = options.pop("expire")
+    mode = options.pop("mode")
     try:
         settings = load_settings(options.pop("settings"), **options)
         spark = spark or build_session(settings=settings.spark_settings)
-        if only_expire:
-            return _expire(spark, settings)
-        run = ReportRun(spark, _with_lasting_destination(settings, spark))
+        settings = _with_lasting_destination(settings, spark)
+        if mode not in ("expire", "publish-staged"):
+            run = (IncrementalRun if mode == "incremental" else ReportRun)(spark, settings)
     except (OSError, ValueError) as error:
         logger.error("Nothing was published: %s", error)
         return REJECTED
+    if mode == "expire":
+        return _expire(spark, settings)
+    if mode == "publish-staged":
+        return _publish_staged(spark, settings)
+    if mode == "stage-only":
+        print(json.dumps({str(key): table.location for key, table in run.stage_only().items()}))
+        return 0
     with _stoppable(run):
         summary = run.run()
     print(summary.to_json())
@@ -49,11 +65,17 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _expire(spark: SparkSession, settings: Settings) -> int:
-    result = Cleanup(spark, settings.database).drop_expired(settings.clock())
+    result = Cleanup(settings.staging_area(spark)).drop_expired(settings.clock())
     print(json.dumps(asdict(result)))
     return int(result.status is not CleanupStatus.DONE)
 
 
+def _publish_staged(spark: SparkSession, settings: Settings) -> int:
+    audits = publish_staged(spark, settings)
+    print(json.dumps([asdict(audit) for audit in audits], default=str))
+    return int(any(audit.decision != Decision.PUBLISHED for audit in audits))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tillmark",
@@ -63,7 +85,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--settings", metavar="FILE", help="TOML, JSON or YAML file")
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
-    parser.add_argument("--expire", action="store_true", help="only drop the expired staging tables")
+    modes = parser.add_mutually_exclusive_group()
+    for mode, meaning in _MODES.items():
+        modes.add_argument(f"--{mode}", dest="mode", action="store_const", const=mode, help=meaning)
     for setting in fields(Settings):
         parser.add_argument(f"--{setting.name.replace('_', '-')}", metavar="VALUE", default=argparse.SUPPRESS)
     return parser

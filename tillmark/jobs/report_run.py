@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.columns import any_of
 from tillmark.functions.periods import Period, date_literal
 from tillmark.jobs.settings import Settings
-from tillmark.jobs.staging import Cleanup, Staging
+from tillmark.jobs.staging import Cleanup, Review, Staging
 from tillmark.jobs.summary import RunSummary, Status
 from tillmark.plans.profiles import Rules
 from tillmark.plans.report import REPORT_SCHEMA, loyalty_report
@@ -55,7 +55,8 @@ class ReportRun:
         self.sources = sources or settings.sources(spark)
         self.sources.check(*self.rules.tables)
         self.table = settings.report_table(spark)
-        self.cleanup = Cleanup(spark, settings.database)
+        self.staging_area = settings.staging_area(spark)
+        self.cleanup = Cleanup(self.staging_area)
         self._scratch = Intermediates()
         self._stop = threading.Event()
 
@@ -68,11 +69,11 @@ class ReportRun:
         with self._timed("total"), self._within_timeout():
             self.table.create(REPORT_SCHEMA)
             if not self.settings.skip_cleanup:
-                stale_before = self.settings.clock() - timedelta(hours=self.settings.stale_staging_hours)
-                self.summary.cleanup = self.cleanup.drop_stale(stale_before, self.settings.cleanup_wait_seconds)
+                age, wait = timedelta(hours=self.settings.stale_staging_hours), self.settings.cleanup_wait_seconds
+                self.summary.cleanup = self.cleanup.drop_stale(self.settings.clock(), age, wait)
             with self._staging() as staging:
-                slices = list(self.summary.slices)
-                self._isolate_failures(slices, lambda part: self._restate(part, staging), _by_country)
+                for slices in self.plan():
+                    self._isolate_failures(slices, lambda part: self._restate(part, staging), _by_country)
             with self._timed("recount"):
                 self._recount()
         logger.info("Run summary: %s", self.summary.to_json())
@@ -81,18 +82,26 @@ class ReportRun:
         return self.summary
 
     def stage_only(self, expiries: Mapping[Slice, datetime] | None = None) -> dict[Slice, Table]:
-        """Stage each slice in a table of its own, for review, and publish nothing.
+        """Stage each slice in a table of its own, for ``audit.publish_staged``, and publish nothing.
 
-        The tables stay until they expire, after the staging lifetime unless ``expiries`` has a time for
-        them, or until the application ends.
+        The tables outlive this application. They expire after the staging lifetime, unless ``expiries`` has a
+        time for them.
         """
-        slices, staging = list(self.summary.slices), self._staging()
+        slices, staging, tables = list(self.summary.slices), self._staging(), {}
+        labels = {profile.code: profile.report_label for profile in self.rules}
+        if not slices:
+            return tables
         with self._scratch:
             report = self._scratch.store(self.compute(slices))
-            return {
-                key: staging.stage(report.where(self._rows_of([key])), _label(key), str(key), (expiries or {}).get(key))
-                for key in slices
-            }
+            for key, rows in self.count(report, slices).items():
+                expires_at = (expiries or {}).get(key)
+                tables[key] = staging.stage(report.where(self._rows_of([key])), _label(key), str(key), expires_at)
+                self.staging_area.offer_for_review(tables[key].name, Review(key, labels[key.country], rows))
+        return tables
+
+    def plan(self) -> list[list[Slice]]:
+        """The slices to compute, in groups that share a pass over history."""
+        return [list(self.summary.slices)]
 
     def compute(self, slices: Sequence[Slice]) -> DataFrame:
         """The report rows of ``slices``. They share one plan, so history is read once for all of them."""
@@ -103,14 +112,20 @@ class ReportRun:
 
     def publish(self, slices: Sequence[Slice], staged: DataFrame) -> None:
         """Replace ``slices`` with their staged rows. A slice without rows keeps what it had."""
-        self.table.replace_partitions(staged.where(self._rows_of(slices)))
+        self.table.replace_partitions(staged, within=self._rows_of(slices))
         for key in slices:
             self.summary.slices[key].status = Status.SUCCESS
 
+    def count(self, report: DataFrame, slices: Sequence[Slice]) -> dict[Slice, int]:
+        """The number of report rows of each slice."""
+        codes = {profile.report_label: profile.code for profile in self.rules}
+        counted = report.where(self._rows_of(slices)).groupBy("Mois", "Country").count().collect()
+        return dict.fromkeys(slices, 0) | {Slice(month, codes[label]): rows for month, label, rows in counted}
+
     def _restate(self, slices: Sequence[Slice], staging: Staging) -> None:
         with self._timed("stage"), cancelled_by(self._stop, self.spark), self._scratch:
             staged = staging.stage(self.compute(slices), _label(slices[0]), f"{slices[0]} to {slices[-1]}").read()
-            for key, rows in self._count(staged, slices).items():
+            for key, rows in self.count(staged, slices).items():
                 self.summary.slices[key].staged_rows = rows
                 if not rows:
                     logger.warning("%s is empty, so its published rows stay", key)
@@ -151,7 +166,7 @@ class ReportRun:
 
     def _staging(self) -> Staging:
         lifetime = timedelta(hours=self.settings.staging_lifetime_hours)
-        return Staging(self.spark, self.settings.database, self.summary.run_id, self.settings.clock, lifetime)
+        return Staging(self.staging_area, self.summary.run_id, self.settings.clock, lifetime)
 
     @contextmanager
     def _within_timeout(self) -> Iterator[None]:
@@ -163,7 +178,7 @@ class ReportRun:
             timer.cancel()
 
     def _recount(self) -> None:
-        for key, rows in self._count(self.table.read(), list(self.summary.slices)).items():
+        for key, rows in self.count(self.table.read(), list(self.summary.slices)).items():
             result = self.summary.slices[key]
             result.published_rows = rows
             if result.status is Status.SUCCESS and result.staged_rows not in (0, rows):
@@ -174,11 +189,6 @@ class ReportRun:
         result = self.summary.slices[key]
         result.status, result.error = Status.FAILED, reason
 
-    def _count(self, report: DataFrame, slices: Sequence[Slice]) -> dict[Slice, int]:
-        codes = {profile.report_label: profile.code for profile in self.rules}
-        counted = report.where(self._rows_of(slices)).groupBy("Mois", "Country").count().collect()
-        return dict.fromkeys(slices, 0) | {Slice(month, codes[label]): rows for month, label, rows in counted}
-
     def _rows_of(self, slices: Sequence[Slice]) -> Column:
         tests = []
         for profile in self.rules:

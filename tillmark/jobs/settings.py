@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tillmark.functions.periods import Period
+from tillmark.jobs.staging import StagingArea
 from tillmark.plans.profiles import BUILT_IN_PROFILES, CountryProfile, Rules, select_profiles
 from tillmark.plans.slices import resolve_period
 from tillmark.sources.readers import Sources
@@ -33,6 +34,7 @@ class Settings:
         source_format: A file format, or 'table' when the locations are catalog names.
         destination: The report table, as ``database.table``.
         destination_path: Where its files live, if not in Spark's warehouse folder.
+        staging_path: Where staged slices and their records live, if not beside the report table.
         countries: Source codes of the countries to report.
         country_rules: ``CountryProfile`` fields by country code. They amend a built-in profile or
             register a new country.
@@ -57,6 +59,7 @@ class Settings:
     destination: str = "loyalty.monthly_report"
     destination_path: str | None = None
     destination_format: str = "parquet"
+    staging_path: str | None = None
     countries: Sequence[str] = ("ITA", "ESP")
     country_rules: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     start_month: str | None = None
@@ -121,6 +124,9 @@ class Settings:
             small_partitions=True,
         )
 
+    def staging_area(self, spark: SparkSession) -> StagingArea:
+        return StagingArea(spark, self.database, self.staging_path or self.report_table(spark).beside("staging"))
+
 
 # How to read the settings that are not text when they are given as text.
 _FROM_TEXT: Mapping[str, Callable[[str], Any]] = {

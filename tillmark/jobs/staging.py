@@ -1,68 +1,152 @@
 """Tables that hold computed slices until they are published, and the removal of those left behind.
 
-Staging tables are listed in the report's database as ``temp_data_<label>_job_<run id>_<creation time>``,
-each with a description and an expiry. Their files lie in scratch folders. An application only ever
-removes the folders that it made itself; those of another are reported as left over when their table goes.
+Each staging table is a folder ``temp_data_<label>_job_<run id>_<suffix>`` in the staging area, and is listed under
+that name in the report's database. Beside its rows, the folder holds records of what they are and when they expire.
+It outlives its application and its catalog, and its records last exactly as long as its files.
+
+An application only ever removes the folders that it made itself. A table of another is marked as dropped, so that
+nothing publishes it any more, and every cleanup reports its folder until someone has removed it.
 """
 
 from __future__ import annotations
 
 import logging
-import re
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from enum import StrEnum
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.plans.slices import Slice
+from tillmark.sources.records import Records
 from tillmark.sources.tables import Table
-from tillmark.workspace import ScratchFolder
+from tillmark.workspace import OwnFolder, list_folder
 
 logger = logging.getLogger(__name__)
 
-_NAME = re.compile(r"temp_data_\w+_job_\w+_([0-9]{20})")
-_STAMP = "%Y%m%d%H%M%S%f"
-_EXPIRY_PROPERTY = "tillmark.expires_at"
+_STAGED, _EXPIRY, _REVIEW, _DROPPED = "staged", "expiry", "review", "dropped"
 
 # The folders that this application has staged to and not yet removed, by the name of their table.
-_own_folders: dict[str, ScratchFolder] = {}
+_own_folders: dict[str, OwnFolder] = {}
+
+
+@dataclass(frozen=True)
+class Review:
+    """Says that a table holds all ``rows`` of one slice, whose country the report calls ``label``."""
+
+    key: Slice
+    label: str
+    rows: int
+
+
+@dataclass(frozen=True)
+class StagedTable:
+    """What the records say of one staging table. Only one with a ``review`` is meant to outlive its run."""
+
+    name: str
+    location: str
+    description: str
+    created_at: datetime
+    expires_at: datetime | None
+    review: Review | None
+    is_dropped: bool
+
+    def has_expired(self, now: datetime) -> bool:
+        return self.expires_at is not None and self.expires_at < now
+
+
+@dataclass(frozen=True, eq=False)
+class StagingArea:
+    """The staging tables in ``folder``, whichever application made them."""
+
+    spark: SparkSession
+    database: str
+    folder: str
+
+    def tables(self) -> list[StagedTable]:
+        """Every table that still has a folder, from its records alone."""
+        return [table for name in list_folder(self.spark, self.folder) if (table := self.find(name))]
+
+    def find(self, name: str) -> StagedTable | None:
+        """One table; none if it is gone, or if its folder is not one that staging wrote."""
+        records = self._records(name)
+        known = {record: records.read(record) for record in records.names()}
+        if _STAGED not in known:
+            return None
+        staged, expiry, review = known[_STAGED], known.get(_EXPIRY), known.get(_REVIEW)
+        key = review and Slice(date.fromisoformat(review["month"]), review["country"])
+        return StagedTable(
+            name,
+            staged["location"],
+            staged["description"],
+            datetime.fromisoformat(staged["created_at"]),
+            expiry and datetime.fromisoformat(expiry["expires_at"]),
+            review and Review(key, review["label"], review["rows"]),
+            _DROPPED in known,
+        )
+
+    def create(self, prefix: str, description: str, now: datetime) -> Table:
+        """Record a new table before it has any rows, so that not even a half-written one goes unnoticed."""
+        folder = OwnFolder(self.spark, self.folder, prefix.lower())
+        _own_folders[folder.name] = folder
+        table = Table(self.spark, f"{self.database}.{folder.name}", description=description, location=folder / "rows")
+        self._records(folder.name).add(
+            _STAGED, {"location": table.location, "description": description, "created_at": now}
+        )
+        return table
+
+    def set_expiry(self, name: str, moment: datetime) -> None:
+        self._records(name).add(_EXPIRY, {"expires_at": moment})
+
+    def offer_for_review(self, name: str, review: Review) -> None:
+        self._records(name).add(_REVIEW, {**review.key._asdict(), "label": review.label, "rows": review.rows})
+
+    def drop(self, name: str) -> str | None:
+        """Withdraw a table and take it out of the catalog. Returns its folder if that had to stay."""
+        name, records = name.rpartition(".")[2], self._records(name)
+        if name not in _own_folders and _STAGED not in records:
+            raise FileNotFoundError(f"{records.folder} is gone")
+        if name not in _own_folders and _DROPPED not in records:
+            records.add(_DROPPED, {"application": self.spark.sparkContext.applicationId})
+        try:
+            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": f"{self.database}.{name}"})
+        finally:
+            if folder := _own_folders.pop(name, None):
+                records.discard(_REVIEW)
+                folder.remove()
+        return None if folder else records.folder
+
+    def _records(self, name: str) -> Records:
+        return Records(self.spark, f"{self.folder}/{name.rpartition('.')[2]}")
 
 
 class Staging:
     """One run's staging tables. Used in a ``with`` block, it drops them and their files when that ends."""
 
-    def __init__(
-        self, spark: SparkSession, database: str, run_id: str, clock: Callable[[], datetime], lifetime: timedelta
-    ) -> None:
-        self._spark, self._database, self._run_id = spark, database, run_id
-        self._clock, self._lifetime = clock, lifetime
+    def __init__(self, area: StagingArea, run_id: str, clock: Callable[[], datetime], lifetime: timedelta) -> None:
+        self._area, self._run_id, self._clock, self._lifetime = area, run_id, clock, lifetime
         self._tables: list[str] = []
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        for name in self._tables:
-            _drop(self._spark, name)
+        for name in _own_folders.keys() & set(self._tables):
+            self._area.drop(name)
 
     def stage(self, rows: DataFrame, label: str, contents: str, expires_at: datetime | None = None) -> Table:
         """Compute ``rows`` into a new staging table, which expires after the lifetime unless a time is given."""
-        now = self._clock()
-        # Keeps the names apart if the clock stands still.
-        stamp = now + timedelta(microseconds=len(self._tables))
-        name = f"{self._database}.temp_data_{label}_job_{self._run_id}_{stamp:{_STAMP}}".lower()
-        folder = _own_folders[name] = ScratchFolder(self._spark)
-        self._tables.append(name)
-        description = f"{contents}, staged by run {self._run_id}"
-        table = Table(self._spark, name, description=description, location=folder / "rows")
-        table.create(rows.schema)
+        now, description = self._clock(), f"{contents}, staged by run {self._run_id}"
+        table = self._area.create(f"temp_data_{label}_job_{self._run_id}_", description, now)
+        self._tables.append(table.name.rpartition(".")[2])
         try:
-            set_expiry(self._spark, name, expires_at or now + self._lifetime)
+            self._area.set_expiry(table.name, expires_at or now + self._lifetime)
         except Exception as error:
-            logger.warning("%s has no expiry: %s", name, error)
+            logger.warning("%s has no expiry: %s", table.name, error)
+        table.create(rows.schema)
         table.append(rows)
         return table
 
@@ -76,7 +160,7 @@ class CleanupStatus(StrEnum):
 
 @dataclass
 class CleanupResult:
-    """``left_over_folders`` held the dropped tables of other applications, and are for their owner to remove."""
+    """``left_over_folders`` hold dropped tables of other applications. While there are any, a cleanup is partial."""
 
     status: CleanupStatus = CleanupStatus.SKIPPED
     dropped_tables: list[str] = field(default_factory=list)
@@ -84,80 +168,57 @@ class CleanupResult:
 
 
 class Cleanup:
-    """Removes staging tables from a database, however many there are. Whatever goes wrong only warns."""
+    """Removes tables from a staging area, however many there are. Whatever goes wrong only warns."""
 
-    def __init__(self, spark: SparkSession, database: str) -> None:
-        self.spark, self.database = spark, database
+    def __init__(self, area: StagingArea) -> None:
+        self.area = area
 
-    def drop_stale(self, created_before: datetime, wait_seconds: float | None = None) -> CleanupResult:
-        """Drop the tables that are older than a live run's can be. After ``wait_seconds`` this goes on unwatched."""
-        cutoff = f"{created_before:{_STAMP}}"
+    def drop_stale(self, now: datetime, age: timedelta, wait_seconds: float | None = None) -> CleanupResult:
+        """Drop the expired tables, and those that a live run cannot have had for so long unless they await review.
+
+        After ``wait_seconds`` this goes on unwatched.
+        """
         progress = CleanupResult(CleanupStatus.PARTIAL)
 
-        def is_stale(name: str) -> bool:
-            return name[-len(cutoff) :] < cutoff
+        def is_stale(table: StagedTable) -> bool:
+            return table.has_expired(now) or (not (table.review and table.expires_at) and table.created_at < now - age)
 
         worker = threading.Thread(target=self._sweep, args=(is_stale, progress), daemon=True)
         worker.start()
         worker.join(wait_seconds)
         if worker.is_alive():
-            logger.warning("The cleanup of %s is still running after %s seconds", self.database, wait_seconds)
+            logger.warning("The cleanup of %s is still running after %s seconds", self.area.folder, wait_seconds)
         return CleanupResult(progress.status, list(progress.dropped_tables), list(progress.left_over_folders))
 
     def drop_expired(self, now: datetime) -> CleanupResult:
-        """Drop the tables whose stored expiry has passed. This needs nothing but the catalog."""
+        """Drop the tables whose stored expiry has passed. This needs nothing but their records."""
         result = CleanupResult()
-        self._sweep(lambda name: (expiry_of(self.spark, name) or now) < now, result)
+        self._sweep(lambda table: table.has_expired(now), result)
         return result
 
     def list_tables(self) -> list[str]:
-        """The full names of the database's tables that are named like staging tables."""
-        listed = self.spark.sql("SHOW TABLES IN IDENTIFIER(:name) LIKE 'temp_data_*'", {"name": self.database})
-        names = sorted(row.tableName for row in listed.collect() if _NAME.fullmatch(row.tableName))
-        return [f"{self.database}.{name}".lower() for name in names]
-
-    def remove(self, name: str, result: CleanupResult) -> None:
-        """Drop one table, unless the catalog manages its files, which shows that staging did not make it."""
-        described = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
-        details = {row.col_name: row.data_type for row in described}
-        if details["Type"] == "EXTERNAL":
-            if not _drop(self.spark, name):
-                logger.warning("Dropped %s; its files remain at %s", name, details["Location"])
-                result.left_over_folders.append(details["Location"])
-            result.dropped_tables.append(name)
-
-    def _sweep(self, is_due: Callable[[str], bool], result: CleanupResult) -> None:
+        """The names of the folders in the area."""
+        return list_folder(self.area.spark, self.area.folder)
+
+    def remove(self, table: StagedTable, result: CleanupResult) -> None:
+        if folder := self.area.drop(table.name):
+            logger.warning("%s is dropped, but another application wrote its files, which remain", folder)
+            result.left_over_folders.append(folder)
+        if not table.is_dropped:
+            result.dropped_tables.append(f"{self.area.database}.{table.name}")
+
+    def _sweep(self, is_due: Callable[[StagedTable], bool], result: CleanupResult) -> None:
         status, names = CleanupStatus.DONE, []
         try:
             names = self.list_tables()
         except Exception as error:
-            logger.warning("The staging tables of %s cannot be listed: %s", self.database, error)
+            logger.warning("The staging tables in %s cannot be listed: %s", self.area.folder, error)
             status = CleanupStatus.FAILED
         for name in names:
             try:
-                if is_due(name):
-                    self.remove(name, result)
+                if (table := self.area.find(name)) and (table.is_dropped or is_due(table)):
+                    self.remove(table, result)
             except Exception as error:
                 logger.warning("%s cannot be removed: %s", name, error)
                 status = CleanupStatus.PARTIAL
-        result.status = status
-
-
-def set_expiry(spark: SparkSession, name: str, moment: datetime) -> None:
-    properties = f"'{_EXPIRY_PROPERTY}' = '{moment.isoformat()}'"
-    spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({properties})", {"name": name})
-
-
-def expiry_of(spark: SparkSession, name: str) -> datetime | None:
-    stored = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": name}).collect()).get(_EXPIRY_PROPERTY)
-    return datetime.fromisoformat(stored) if stored else None
-
-
-def _drop(spark: SparkSession, name: str) -> bool:
-    """Take a table out of the catalog. Returns whether its files were this application's, and so went with it."""
-    try:
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-    finally:
-        if folder := _own_folders.pop(name, None):
-            folder.remove()
-    return folder is not None
+        result.status = CleanupStatus.PARTIAL if result.left_over_folders else status

@@ -20,6 +20,7 @@ class Status(StrEnum):
     PARTIAL_SUCCESS = "partial_success"
     FAILED = "failed"
     UNFINISHED = "unfinished"
+    CURRENT = "current"
 
 
 EXIT_CODES = {Status.SUCCESS: 0, Status.PARTIAL_SUCCESS: 1, Status.UNFINISHED: 130}
@@ -41,7 +42,7 @@ _RUN_LOG_SCHEMA = pa.schema(
 
 @dataclass
 class SliceResult:
-    """A slice stays unfinished until it is published or given up on.
+    """A slice stays unfinished until it is published, given up on, or found to be current.
 
     ``published_rows`` is what the table holds for it after the run, which for an empty or failed
     slice are the rows of an earlier run.
