@@ -84,7 +84,7 @@ def test_contexts_are_as_long_as_the_source_remembers(spark):
         return words
 
     model = train_suffix_model(texts_frame(spark, [" ".join(made_up_text()) for _ in range(60)]))
-    assert [int(level.is_state.sum()) for level in model.levels] == [4, 16, 0]
+    assert model.states == [4, 16, 0]
     words = made_up_text()
     unseen = texts_frame(spark, [" ".join(words), " ".join(chance.sample(words, len(words)))])
     natural, shuffled = score_documents(unseen, model).sort("doc_id").collect()
@@ -92,14 +92,18 @@ def test_contexts_are_as_long_as_the_source_remembers(spark):
     assert natural.base_score < natural.score
 
 
-def test_runs_too_rare_to_be_held_by_the_tasks_still_count(spark):
+def test_rare_runs_count_however_the_texts_are_dealt_into_blocks_and_waves(spark):
     chance = random.Random(0)
     texts = [" ".join(chance.choices("abcd", k=100)) for _ in range(20)]
     texts += [f"{chance.choice('abcd')} p{n} q{n} r{n} a" for n in range(30) for _ in range(2 + n % 8)] + [""] * 4
     docs, tree = texts_frame(spark, texts), PlainTree(texts)
-    model = train_suffix_model(docs, min_share=0.05)
-    scores = score_documents(docs, model)
+    model = train_suffix_model(docs)
+    scores = score_documents(docs, model, block_bytes=300, waves=2)
 
     figures = scores.selectExpr("doc_id", "n_tokens", "n_known", f"{model.tokens}", "base_score", "score")
     assert_rows(figures, [(doc_id, *tree.figures(text)) for doc_id, text in enumerate(texts)])
-    assert max(len(level.keys) for level in model.levels) <= 20 < model.rare_gains.count()
+    long_text = " ".join(texts) * 500
+    assert_rows(
+        score_documents(texts_frame(spark, [long_text]), model).selectExpr(*figures.columns[1:]),
+        [tree.figures(long_text)],
+    )

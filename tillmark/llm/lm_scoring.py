@@ -1,120 +1,105 @@
 """Scoring documents with a probabilistic suffix tree learnt from a corpus.
 
-The root is the add-one distribution of all training words. It grows with the corpus and stays a table.
-Below it, a run of words is listed if it occurs thrice, whatever the size of the corpus. Runs are counted
-depth by depth, and the tree is pruned and kept as a table too. The most frequent words and parts of the
-tree go to every task, which leaves only the rare ones to be joined.
+The root is the add-one distribution of all training words. Below it, a run of words is listed if it occurs
+thrice, whatever the size of the corpus. Runs are counted depth by depth, and the tree is pruned in tables.
+
+The gains along a chain of states add up to the prediction of the longest, so a text's score is a sum of one weight
+for each of its runs of words. No task holds the model: a block of texts asks once for each of its distinct runs,
+the shards of the model answer, and the block adds the answers up by document.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
 from tillmark.llm.arrays import Columns, hashes_of, map_batches, split_words, starts_of, text_slices, word_hashes
 from tillmark.llm.corpus import document_texts
 from tillmark.llm.key_sets import KeyFilter, pair_keys, recurring_keys
-from tillmark.llm.suffix_tree import Level, context_gains, fit_gains
+from tillmark.llm.key_tables import QUESTIONS, KeyTable, answered_values, questions
+from tillmark.llm.suffix_tree import fit_gains
 from tillmark.workspace import Intermediates, materialize
 
-# No word is empty, and the empty string sorts first, which makes it symbol number _END.
+# No word is empty, so the empty string can stand for the end of a text.
 _END_WORD = ""
-_END = 0
-_RARE = -1
 _MIN_COUNT = 3
 _SLICES_COUNTED_TOGETHER = 8
 _SLICES_PACKED_TOGETHER = 2
+_SUMS = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "log_counts": "double", "gain": "double"}
 
 
 @dataclass(frozen=True)
 class SuffixModel:
-    """``vocabulary`` has the ``count`` of each of the ``distinct`` values of ``word`` among ``tokens`` in all.
+    """A tree learnt from ``tokens`` tokens, ``distinct`` of them different, with so many ``states`` at each depth.
 
-    Every task holds the frequent words, ``symbols``, and the frequent gains of the tree, ``levels``. All
-    other gains are in ``rare_gains``, and ``in_tree`` lets the keys of both kinds pass.
+    Under the key of a run of words, ``weights`` has what the run gains as a prediction and as a state together.
+    Under the complement of a word's key it has log10 of the word's count plus one. ``in_tree`` only spares
+    questions: a run that fails it has no weight.
     """
 
-    vocabulary: DataFrame
     tokens: int
     distinct: int
-    symbols: pa.Array
-    symbol_counts: np.ndarray
-    levels: list[Level]
-    rare_gains: DataFrame
+    states: list[int]
+    weights: KeyTable
     in_tree: KeyFilter
 
 
-def train_suffix_model(docs: DataFrame, max_depth: int = 3, min_share: float = 1e-6) -> SuffixModel:
+def train_suffix_model(docs: DataFrame, max_depth: int = 3) -> SuffixModel:
     """Learn from all of ``docs``, with contexts of up to ``max_depth`` words.
 
-    Tokens are words, with A-Z in lower case, and one end per document, so an empty text is one token. A run
-    is listed if it occurs thrice. ``min_share`` has no effect on scores: it bounds what each task holds, to
-    the words with that share of the tokens and ``1 / min_share`` gains per depth.
+    Tokens are words, with A-Z in lower case, and one end per document, so an empty text is one token.
     """
     texts = document_texts(docs).select("text")
-    vocabulary = materialize(_total(map_batches(texts, _count_words, "word string, count long"), "word"))
-    tokens, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    is_frequent = F.col("count") >= max(_MIN_COUNT, math.ceil(min_share * tokens))
-    frequent = vocabulary.where(is_frequent | (F.col("word") == _END_WORD)).toArrow().sort_by("word")
-    symbols, symbol_counts = pa.array([_END_WORD]), np.zeros(1, np.int64)
-    if tokens:
-        symbols, symbol_counts = frequent["word"].combine_chunks(), frequent["count"].to_numpy()
     with Intermediates() as scratch:
-        recurring = vocabulary.where(F.col("count") >= _MIN_COUNT)
-        words = scratch.store(map_batches(recurring, _keyed, "key long, count long"))
-        tables = [words]
+        counted = _total(map_batches(texts, _count_words, "word string, count long"), "word")
+        vocabulary = scratch.store(map_batches(counted, _keyed, "key long, count long"))
+        tokens, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+        tables = [vocabulary.where(F.col("count") >= _MIN_COUNT)]
         while len(tables) <= max_depth and not tables[-1].isEmpty():
             candidates = partial(_candidate_runs, len(tables), KeyFilter.of(tables[-1]))
             tables.append(scratch.store(recurring_keys(texts, candidates, ["context", "suffix"], _MIN_COUNT, tokens)))
-        root = words.withColumn("chance", (F.col("count") + 1) / (tokens + distinct + 1))
-        gains = materialize(fit_gains(root, tables[1:], tokens, scratch))
-    is_held = _is_held(gains, min_share)
-    levels = [_level(gains.where(is_held & (F.col("depth") == depth))) for depth in range(1, len(tables))]
-    return SuffixModel(
-        vocabulary, tokens, distinct, symbols, symbol_counts, levels, gains.where(~is_held), KeyFilter.of(gains)
-    )
+        root = tables[0].withColumn("chance", (F.col("count") + 1) / (tokens + distinct + 1))
+        gains = scratch.store(fit_gains(root, tables[1:], tokens, scratch))
+        states = dict(gains.where("is_state").groupBy("depth").agg(F.count("*")).collect())
+        by_run = gains.selectExpr("IF(is_state, ~key, key) AS key", "gain AS value")
+        weights = KeyTable.of(by_run.union(vocabulary.selectExpr("~key", "log10(count + 1)")))
+        depths = range(1, len(tables))
+        return SuffixModel(tokens, distinct, [states.get(depth, 0) for depth in depths], weights, KeyFilter.of(by_run))
 
 
-def score_documents(docs: DataFrame, model: SuffixModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: SuffixModel, block_bytes: int = 4 << 20, waves: int = 3) -> DataFrame:
     """Each document's ``n_tokens``, the ``n_known`` of them seen in training, and two log10 probabilities.
 
     ``score`` predicts each token from the longest state that precedes it, and ``base_score`` from the root
     alone. All unseen words count as one symbol, so both are finite even for a model trained on nothing.
+
+    Ids deal the texts into blocks of about ``block_bytes``, so a task that is run again asks the same questions.
+    Blocks are scored in ``waves``, each of which frees its shuffle files before the next. Neither affects a score.
     """
-    score = partial(_score_partition, model.symbols, model.symbol_counts, model.levels, model.in_tree)
-    schema = "doc_id long, n_tokens long, known long, log_counts double, gain double, rare array<string>, keys array<long>"
-    with Intermediates() as scratch:
-        scored = scratch.store(map_batches(document_texts(docs), score, schema))
-        rare = (
-            scored.selectExpr("doc_id", "explode(rare) AS word")
-            .join(model.vocabulary, "word")
-            .groupBy("doc_id")
-            .agg(*named(rare_known="count(*)", rare_log_counts="sum(log10(count + 1))"))
+    texts, buckets = document_texts(docs), model.weights.buckets
+    blocks = texts.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()[0] // block_bytes + 1
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    runs, sums = partial(_runs, len(model.states), model.in_tree), []
+    for wave in range(min(waves, blocks)):
+        in_blocks = dealt.where(F.col("block") % waves == wave).groupBy("block")
+        asked = in_blocks.applyInArrow(lambda block: _ask(block, runs(block), buckets), QUESTIONS)
+        summed = in_blocks.cogroup(model.weights.answer(asked).groupBy("block")).applyInArrow(
+            lambda block, answered: _add_up(block, runs(block), answered),
+            ", ".join(f"{name} {kind}" for name, kind in _SUMS.items()),
         )
-        joined_gains = (
-            scored.selectExpr("doc_id", "explode(keys) AS key")
-            .join(model.rare_gains, "key")
-            .groupBy("doc_id")
-            .agg(*named(rare_gain="sum(gain)"))
-        )
-        log_total = math.log10(model.tokens + model.distinct + 1)
-        base_score = F.expr("log_counts + coalesce(rare_log_counts, 0)") - F.col("n_tokens") * log_total
-        n_known = "known + coalesce(rare_known, 0)"
-        gain = F.expr("gain + coalesce(rare_gain, 0)")
-        scores = named(n_known=n_known, base_score=base_score, score=base_score + gain)
-        whole = scored.join(rare, "doc_id", "left").join(joined_gains, "doc_id", "left")
-        return materialize(whole.select("doc_id", "n_tokens", *scores))
+        sums.append(materialize(summed))
+    base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(model.tokens + model.distinct + 1)
+    scores = named(base_score=base_score, score=base_score + F.col("gain"))
+    return reduce(DataFrame.union, sums).select("doc_id", "n_tokens", "n_known", *scores)
 
 
 def _total(counts: DataFrame, key: str) -> DataFrame:
@@ -147,45 +132,38 @@ def _candidate_runs(depth: int, shorter: KeyFilter, batches: Iterator[pa.RecordB
     return map(np.concatenate, batched(map(candidates, text_slices(batches)), _SLICES_PACKED_TOGETHER))
 
 
-def _is_held(gains: DataFrame, min_share: float) -> Column:
-    """Whether a gain is among the most frequent of its depth, of which there are at most ``1 / min_share``."""
-    held, highest_left_out = Counter(), {}
-    for depth, count, size in sorted(gains.groupBy("depth", "count").agg(F.count("*")).collect(), reverse=True):
-        held[depth] += size
-        if held[depth] * min_share > 1:
-            highest_left_out.setdefault(depth, count)
-    bounds = [highest_left_out.get(depth, 0) for depth in range(max(held, default=0) + 1)]
-    return F.col("count") > F.get(F.lit(bounds), "depth")
-
-
-def _level(gains: DataFrame) -> Level:
-    return Level(*(column.to_numpy() for column in gains.select("key", "gain", "is_state").toArrow().sort_by("key")))
-
-
-def _score_partition(
-    symbols: pa.Array,
-    symbol_counts: np.ndarray,
-    levels: Sequence[Level],
-    in_tree: KeyFilter,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[Columns]:
-    # The extra entry is the one that _RARE selects.
-    counts = np.r_[symbol_counts, 0]
-    is_known, log_counts = np.sign(counts), np.log10(counts + 1)
-    for texts in text_slices(batches):
-        words, lengths = split_words(texts["text"])
-        numbers = _numbered(words, symbols)
-        sequence, starts = _with_ends(numbers, lengths, _END), starts_of(lengths + 1) + 1
-        gains, positions, keys = context_gains(*_sequence(hashes_of(words), lengths), levels, in_tree)
-        sums = [np.add.reduceat(values, starts) for values in (is_known[sequence], log_counts[sequence], gains)]
-        rare = np.flatnonzero(numbers == _RARE)
-        rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, np.r_[0, np.cumsum(lengths)]), words.take(rare))
-        rare_keys = pa.ListArray.from_arrays(np.r_[np.searchsorted(positions, starts), len(keys)], keys)
-        yield texts["doc_id"], lengths + 1, *sums, rare_words, rare_keys
-
-
-def _numbered(words: pa.Array, symbols: pa.Array) -> np.ndarray:
-    return pc.index_in(words, value_set=symbols).fill_null(_RARE).to_numpy().astype(np.int64)
+@dataclass(frozen=True)
+class _Runs:
+    """The ``keys`` whose weights count for a block's texts, and their ``owners``. Those of the tokens come first."""
+
+    keys: np.ndarray
+    owners: np.ndarray
+    tokens: np.ndarray
+
+
+def _runs(depth: int, in_tree: KeyFilter, block: pa.Table) -> _Runs:
+    hashes, lengths = word_hashes(block["text"].combine_chunks())
+    ending, history = _sequence(hashes, lengths)
+    owner = np.r_[0, np.repeat(np.arange(len(lengths)), lengths + 1)].astype(np.int32)
+    keys, owners = [~ending[1:]], [owner[1:]]
+    for reach in range(depth + 1):
+        possible = (history >= max(reach, 1)) & in_tree.may_hold(ending)
+        keys.append(ending[possible])
+        owners.append(owner[possible])
+        ending = pair_keys(np.roll(ending, 1), ending)
+    return _Runs(np.concatenate(keys), np.concatenate(owners), lengths + 1)
+
+
+def _ask(block: pa.Table, runs: _Runs, buckets: int) -> pa.Table:
+    return questions(block["block"][0].as_py(), runs.keys, buckets)
+
+
+def _add_up(block: pa.Table, runs: _Runs, answers: pa.Table) -> pa.Table:
+    log_counts, gains = np.split(answered_values(runs.keys, answers), [runs.tokens.sum()])
+    starts = starts_of(runs.tokens)
+    known, gain = np.add.reduceat(log_counts > 0, starts), np.zeros(len(block))
+    gain += np.bincount(runs.owners[len(log_counts) :], gains, len(block))
+    return pa.table([block["doc_id"], runs.tokens, known, np.add.reduceat(log_counts, starts), gain], names=[*_SUMS])
 
 
 def _sequence(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -13,36 +13,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from tillmark.functions.columns import named
-from tillmark.llm.key_sets import KeyFilter, pair_keys
 from tillmark.workspace import Intermediates
 
 _DISCOUNT = 0.75
 
 
-@dataclass(frozen=True)
-class Level:
-    """The ``gains`` of one depth that every task holds, by sorted ``keys``. ``is_state`` marks those of states."""
-
-    keys: np.ndarray
-    gains: np.ndarray
-    is_state: np.ndarray
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of those ``keys`` that are held, and their gains."""
-        order = keys.argsort()
-        places = np.searchsorted(self.keys, keys[order])
-        order, places = order[places < len(self.keys)], places[places < len(self.keys)]
-        held = self.keys[places] == keys[order]
-        return order[held], self.gains[places[held]]
-
-
 def fit_gains(root: DataFrame, tables: Sequence[DataFrame], tokens: int, scratch: Intermediates) -> DataFrame:
     """Smooth the distribution after each context, and keep the contexts that differ enough from their parents.
 
@@ -51,7 +31,7 @@ def fit_gains(root: DataFrame, tables: Sequence[DataFrame], tokens: int, scratch
     its listed symbols cost by the Bayesian information criterion. All suffixes of a state are states too.
 
     ``root`` has the ``key``, ``count`` and ``chance`` of words, and ``tables`` the listed runs of each depth.
-    The result has each ``gain`` with its ``depth``, ``key``, ``is_state`` and the ``count`` of its state or run.
+    The result has each ``gain`` with its ``depth`` and ``key``, and whether it ``is_state``.
     """
     fitted, shorter = [], root.selectExpr("*", "0L AS suffix")
     for runs in tables:
@@ -65,7 +45,7 @@ def fit_gains(root: DataFrame, tables: Sequence[DataFrame], tokens: int, scratch
     escape = "ln((1 - sum(chance)) / (1 - sum(inherited)))"
     divergence = f"sum(chance * ln(chance / inherited)) + (1 - sum(chance)) * {escape}"
     measures = named(escape=escape, divergence=divergence, listed="count(*)")
-    gains = [root.selectExpr("0 AS depth", "key", "0D AS gain", "false AS is_state", "count").limit(0)]
+    gains = [root.selectExpr("0 AS depth", "key", "0D AS gain", "false AS is_state").limit(0)]
     parents = root.selectExpr("key AS context", "true AS is_parent").limit(0)
     for depth, runs in reversed(list(enumerate(fitted, 1))):
         states = scratch.store(
@@ -73,42 +53,11 @@ def fit_gains(root: DataFrame, tables: Sequence[DataFrame], tokens: int, scratch
             .agg(*measures)
             .join(parents, "context", "left")
             .where(f"is_parent OR total * divergence > listed * {math.log(tokens) / 2!r}D")
-            .select("context", "total", "parent", "escape")
+            .select("context", "parent", "escape")
         )
         listed = runs.join(states.select("context", "escape"), "context")
-        gains.append(states.selectExpr(f"{depth}", "~context", "escape / ln(10)", "true", "total"))
+        gains.append(states.selectExpr(f"{depth}", "~context", "escape / ln(10)", "true"))
         beyond_escape = "(ln(chance / inherited) - escape) / ln(10)"
-        gains.append(listed.selectExpr(f"{depth}", "key", beyond_escape, "false", "count"))
+        gains.append(listed.selectExpr(f"{depth}", "key", beyond_escape, "false"))
         parents = states.selectExpr("parent AS context", "true AS is_parent").distinct()
     return reduce(DataFrame.union, gains)
-
-
-def context_gains(
-    symbols: np.ndarray, history: np.ndarray, levels: Sequence[Level], in_tree: KeyFilter
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sum of the held gains at each position, and the positions and keys at which the tree may have others.
-
-    ``history`` is the number of symbols before each position that a context may reach back over.
-    """
-    gains, ending = np.zeros(len(symbols)), symbols
-    open_positions, open_keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-
-    def add(level: Level, positions: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        possible = in_tree.may_hold(keys)
-        positions, keys = positions[possible], keys[possible]
-        held, values = level.find(keys)
-        gains[positions[held]] += values
-        open_positions.append(np.delete(positions, held))
-        open_keys.append(np.delete(keys, held))
-        return positions
-
-    in_state = np.arange(len(symbols))
-    for depth, level in enumerate(levels, 1):
-        contexts = np.roll(ending, 1)
-        ending = pair_keys(contexts, ending)
-        in_state = in_state[history[in_state] >= depth]
-        in_state = add(level, in_state, ~contexts[in_state])
-        add(level, in_state, ending[in_state])
-    positions = np.concatenate(open_positions)
-    order = positions.argsort(kind="stable")
-    return gains, positions[order], np.concatenate(open_keys)[order]
