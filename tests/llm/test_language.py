@@ -1,13 +1,17 @@
 """Language identification by its accuracy and calibration on texts that it has not seen."""
 
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import prose, records_in
 from tests.support import assert_rows
+from tillmark.llm.corpus import read_documents
 from tillmark.llm.jobs import document_languages
 from tillmark.llm.language import Training, keep_identified, train_language_model
 
@@ -51,3 +55,55 @@ def test_weights_are_sparse_and_scores_follow_the_noise_in_the_labels(spark):
     assert 0 < model.weights.any(axis=1).sum() < 0.9 * (model.idf < model.idf.max()).sum()
     unseen = spark.createDataFrame([(prose(chance, 25),), ("Совсем другой язык",), ("42",), (None,)], "text string")
     assert_rows(keep_identified(unseen, model, min_score=0.6), unseen.take(1))
+
+
+def test_copies_of_one_text_change_nothing(spark, odd_corpus):
+    docs = read_documents(spark, odd_corpus).select("text", "lang")
+    once, flooded = (
+        train_language_model(docs.union(spark.range(copies).selectExpr("'eau que ment'", "'fr'")))
+        for copies in (1, 1_000_000)
+    )
+    assert np.array_equal(once.idf, flooded.idf) and np.array_equal(once.weights, flooded.weights)
+    assert once.temperature == flooded.temperature
+    assert flooded.classify(prose(random.Random(1), 1000, "fr") * 500)[0] == "fr"
+
+
+def test_logits_equal_those_of_plain_tf_idf_and_ftrl(spark):
+    examples = [("the THE other", 0), ("thing", 0), ("eau que", 1), ("que ment the", 1), ("über", 2)]
+    frame = spark.createDataFrame(examples, "text string, label int").coalesce(1)
+    training = Training(epochs=1, feature_bits=20)
+    model = train_language_model(frame.selectExpr("text", "string(label) AS lang"), training)
+
+    def grams(text):
+        padded = f" {text.lower()} "
+        return Counter(padded[start : start + n] for n in range(1, 5) for start in range(len(padded) - n + 1))
+
+    frequencies, z, squares = Counter(gram for text, _ in examples for gram in grams(text)), Counter(), Counter()
+
+    def vector(text):
+        idf = {gram: 1 + math.log((1 + len(examples)) / (1 + frequencies[gram])) for gram in grams(text)}
+        values = {gram: (1 + math.log(count)) * idf[gram] for gram, count in grams(text).items()}
+        return {gram: value / math.hypot(*values.values()) for gram, value in values.items()}
+
+    def weight(key):
+        shrunk = math.copysign(max(abs(z[key]) - training.l1, 0), z[key])
+        return -shrunk / ((training.beta + math.sqrt(squares[key])) / training.alpha + training.l2)
+
+    def logits(text):
+        return [sum(value * weight((gram, label)) for gram, value in vector(text).items()) for label in range(3)]
+
+    for text, true_label in frame.sort(F.xxhash64("text", "label", F.lit(0))).collect():
+        odds = list(map(math.exp, logits(text)))
+        for gram, value in vector(text).items():
+            for label in range(3):
+                key, gradient = (gram, label), value * (odds[label] / sum(odds) - (label == true_label))
+                step = (math.sqrt(squares[key] + gradient**2) - math.sqrt(squares[key])) / training.alpha
+                z[key] += gradient - step * weight(key)
+                squares[key] += gradient**2
+    for text in ("other thing", "quel über"):
+        assert model.logits(text) == pytest.approx(logits(text), abs=1e-4)
+
+
+def test_of_languages_that_tie_the_first_is_predicted(spark):
+    docs = spark.createDataFrame([("eau", "fr"), ("the", "en")], "text string, lang string").coalesce(1)
+    assert train_language_model(docs, Training(epochs=0)).classify("eau") == ("en", 0.5)

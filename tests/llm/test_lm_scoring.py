@@ -6,12 +6,16 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import texts_frame, texts_in, words_of
 from tests.support import assert_rows
 from tillmark.llm.jobs import document_likelihoods
+from tillmark.llm.key_sets import sort_hashes
 from tillmark.llm.lm_scoring import score_documents, train_suffix_model
+from tillmark.llm.word_keys import word_keys
 
 
 class PlainTree:
@@ -107,3 +111,18 @@ def test_rare_runs_count_however_the_texts_are_dealt_into_blocks_and_waves(spark
         score_documents(texts_frame(spark, [long_text]), model).selectExpr(*figures.columns[1:]),
         [tree.figures(long_text)],
     )
+
+
+def test_words_have_the_same_key_exactly_if_they_are_equal():
+    chance, pieces = random.Random(0), ["a", "A", "É", "\0", "\x08", "\x0e", "abcdefg", "x" * 15, *" \t\n\x0b\x0c\r"]
+    texts = ["".join(chance.choices(pieces, [3] * 8 + [1] * 6, k=chance.randrange(12))) for _ in range(20_000)]
+    keys, lengths = word_keys(pa.array(["skipped", *texts]).slice(1))
+    words = [word for text in texts for word in words_of(text)]
+    assert lengths.tolist() == [len(words_of(text)) for text in texts]
+    assert len(set(zip(words, keys, strict=True))) == len(set(words)) == len(set(keys))
+
+
+def test_hashes_that_differ_in_their_lowest_bits_only_are_sorted_too():
+    hashes = np.array([5, -(2**63), 3, 2**63 - 1, 4, -1, 3, -2])
+    order, in_order = sort_hashes(hashes)
+    assert hashes[order].tolist() == in_order.tolist() == sorted(hashes)

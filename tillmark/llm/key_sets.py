@@ -46,6 +46,20 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return scramble(first).view(np.int64) + second
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``argsort`` and ``sort`` of hashes, several times faster.
+
+    Positions take the place of the lowest bits through a plain sort, which leaves hardly any hash out of order.
+    """
+    bits = len(hashes).bit_length()
+    order = np.sort(hashes >> bits << bits | np.arange(len(hashes))) & ((1 << bits) - 1)
+    in_order = hashes[order]
+    if (in_order[1:] < in_order[:-1]).any():
+        mended = in_order.argsort(kind="stable")
+        return order[mended], in_order[mended]
+    return order, in_order
+
+
 def recurring_keys(
     rows: DataFrame,
     extract: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
@@ -80,11 +94,9 @@ def recurring_keys(
 
 def _combined(tuples: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and for each its tuple followed by the sum of its counts."""
-    keys = reduce(pair_keys, tuples.T)
-    order = keys.argsort()
-    starts = _starts(keys[order])
-    firsts = order[starts]
-    return keys[firsts], np.column_stack([tuples.take(firsts, axis=0), np.add.reduceat(counts[order], starts)])
+    order, keys = sort_hashes(reduce(pair_keys, tuples.T))
+    starts = _starts(keys)
+    return keys[starts], np.column_stack([tuples.take(order[starts], axis=0), np.add.reduceat(counts[order], starts)])
 
 
 def _starts(values: np.ndarray) -> np.ndarray:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.arrays import Columns, map_batches
+from tillmark.llm.key_sets import sort_hashes
 from tillmark.workspace import materialize
 
 QUESTIONS = "bucket int, block long, keys binary"
@@ -41,9 +42,11 @@ class KeyTable:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             if shard := list(batches):
                 keys, values = (column.to_numpy() for column in pa.Table.from_batches(shard))
-                distinct, places = np.unique(keys, return_inverse=True)
+                order, in_order = sort_hashes(keys)
+                starts = np.flatnonzero(_is_new(in_order))
+                distinct, sums = in_order[starts], np.add.reduceat(values[order], starts)
                 cuts = range(0, len(distinct) + _KEYS_PER_ROW, _KEYS_PER_ROW)
-                packed = [_packed(column, cuts) for column in (distinct, np.bincount(places, values))]
+                packed = [_packed(column, cuts) for column in (distinct, sums)]
                 yield _buckets_of(distinct[cuts[:-1]], buckets), np.arange(1 - len(cuts), 0), *packed
 
         bucket = F.expr(f"int(shiftright((shiftright(key, 32) + {1 << 31}) * {buckets:d}, 32))")
@@ -52,8 +55,8 @@ class KeyTable:
 
     def answer(self, asked: DataFrame) -> DataFrame:
         """One row for each of the ``questions``, for ``answered_values``. A task holds one shard and streams these."""
-        both = self.shards.unionByName(asked, allowMissingColumns=True)
-        return map_batches(both.repartitionById(self.buckets, "bucket").sortWithinPartitions("block"), _answer, _ANSWERS)
+        both = self.shards.unionByName(asked, allowMissingColumns=True).repartitionById(self.buckets, "bucket")
+        return map_batches(both.sortWithinPartitions("block"), _answer, _ANSWERS)
 
 
 def questions(block: int, keys: np.ndarray, buckets: int) -> pa.Table:
@@ -68,11 +71,11 @@ def questions(block: int, keys: np.ndarray, buckets: int) -> pa.Table:
 
 def answered_values(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
     """The value of each of the keys that a block asked for, from all its ``answers``; 0 for a missing key."""
-    answers, order = answers.sort_by("bucket"), keys.argsort()
+    answers, (order, in_order) = answers.sort_by("bucket"), sort_hashes(keys)
     found = np.frombuffer(b"".join(answers["found"].to_pylist()), bool)
     distinct, values = np.zeros(len(found)), np.empty(len(keys))
     distinct[found] = np.frombuffer(b"".join(answers["values"].to_pylist()))
-    values[order] = distinct[np.cumsum(_is_new(keys[order])) - 1]
+    values[order] = distinct[np.cumsum(_is_new(in_order)) - 1]
     return values
 
 

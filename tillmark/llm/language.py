@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.arrays import Columns, map_batches, text_slices
+from tillmark.operators.joins import screen_by_keys
 from tillmark.workspace import Intermediates
 
 UNDETERMINED = "und"
@@ -31,7 +32,7 @@ class Training:
     """How a model is fitted.
 
     N-grams of up to ``longest_gram`` characters are hashed to ``2 ** feature_bits`` features, which with
-    ``max_languages`` bounds the model. Document frequencies cover all labelled texts. The classifier sees
+    ``max_languages`` bounds the model. Document frequencies cover all distinct texts. The classifier sees
     a sample of about ``sample_per_language`` of them, one in ``calibration_share`` for the temperature only.
     ``alpha`` and ``beta`` set FTRL's learning rates, and ``l1`` and ``l2`` are the penalties.
     """
@@ -90,14 +91,21 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Fit a model to the rows that have a ``lang`` and a ``text`` with a letter. Repeated rows count each time."""
+    """Fit a model to the rows that have a ``lang`` and a ``text`` with a letter.
+
+    A text counts once under each of its labels, so no number of copies changes the model.
+    """
     labelled = docs.selectExpr("string(lang) AS lang", "string(text) AS text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    sizes = dict(sorted(labelled.groupBy("lang").count().take(training.max_languages + 1)))
-    if len(sizes) > training.max_languages:
-        raise ValueError(f"The labels name more than {training.max_languages} languages")
-    idf = _inverse_frequencies(labelled, sum(sizes.values()), training)
+    with Intermediates() as scratch:
+        hashed, identity = labelled.withColumn("text_hash", F.xxhash64("text")), ["lang", "text_hash"]
+        copies = scratch.store(hashed.groupBy(*identity).agg(F.count("*").alias("copies")))
+        sizes = dict(sorted(copies.groupBy("lang").count().take(training.max_languages + 1)))
+        if len(sizes) > training.max_languages:
+            raise ValueError(f"The labels name more than {training.max_languages} languages")
+        repeated, unique = screen_by_keys(hashed, copies.where("copies > 1"), identity)
+        idf = _inverse_frequencies(unique.union(repeated.distinct()), sum(sizes.values()), training)
     model = LanguageModel(list(sizes), training.longest_gram, idf, np.zeros((len(idf), len(sizes)), np.float32))
     if len(sizes) < 2:
         return model

@@ -22,17 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
-from tillmark.llm.arrays import Columns, hashes_of, map_batches, split_words, starts_of, text_slices, word_hashes
+from tillmark.llm.arrays import Columns, map_batches, starts_of, text_slices
 from tillmark.llm.corpus import document_texts
 from tillmark.llm.key_sets import KeyFilter, pair_keys, recurring_keys
 from tillmark.llm.key_tables import QUESTIONS, KeyTable, answered_values, questions
 from tillmark.llm.suffix_tree import fit_gains
+from tillmark.llm.word_keys import word_keys
 from tillmark.workspace import Intermediates, materialize
 
-# No word is empty, so the empty string can stand for the end of a text.
-_END_WORD = ""
+# The key of the end of a text. Any number would do that looks like a hash.
+_END_KEY = 0x2D06800538D394C2
 _MIN_COUNT = 3
-_SLICES_COUNTED_TOGETHER = 8
+_BYTES_PER_DISTINCT_WORD = 32
+_SLICES_COUNTED_TOGETHER = 4
 _SLICES_PACKED_TOGETHER = 2
 _SUMS = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "log_counts": "double", "gain": "double"}
 
@@ -56,12 +58,13 @@ class SuffixModel:
 def train_suffix_model(docs: DataFrame, max_depth: int = 3) -> SuffixModel:
     """Learn from all of ``docs``, with contexts of up to ``max_depth`` words.
 
-    Tokens are words, with A-Z in lower case, and one end per document, so an empty text is one token.
+    Tokens are words, with A-Z in lower case, and one end per document, so an empty text is one token. Words,
+    like their runs, are known by 64-bit hashes.
     """
     texts = document_texts(docs).select("text")
     with Intermediates() as scratch:
-        counted = _total(map_batches(texts, _count_words, "word string, count long"), "word")
-        vocabulary = scratch.store(map_batches(counted, _keyed, "key long, count long"))
+        expected = _text_bytes(texts) // _BYTES_PER_DISTINCT_WORD
+        vocabulary = scratch.store(recurring_keys(texts, _tokens, ["word"], 1, expected).drop("word"))
         tokens, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
         tables = [vocabulary.where(F.col("count") >= _MIN_COUNT)]
         while len(tables) <= max_depth and not tables[-1].isEmpty():
@@ -86,7 +89,7 @@ def score_documents(docs: DataFrame, model: SuffixModel, block_bytes: int = 4 <<
     Blocks are scored in ``waves``, each of which frees its shuffle files before the next. Neither affects a score.
     """
     texts, buckets = document_texts(docs), model.weights.buckets
-    blocks = texts.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()[0] // block_bytes + 1
+    blocks = _text_bytes(texts) // block_bytes + 1
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
     runs, sums = partial(_runs, len(model.states), model.in_tree), []
     for wave in range(min(waves, blocks)):
@@ -102,27 +105,21 @@ def score_documents(docs: DataFrame, model: SuffixModel, block_bytes: int = 4 <<
     return reduce(DataFrame.union, sums).select("doc_id", "n_tokens", "n_known", *scores)
 
 
-def _total(counts: DataFrame, key: str) -> DataFrame:
-    """Sum counts that tasks have already combined, for which a second combining before the shuffle would be wasted."""
-    return counts.repartition(key).groupBy(key).agg(F.sum("count").alias("count"))
+def _text_bytes(texts: DataFrame) -> int:
+    """The size of the texts, in which even an empty one counts."""
+    return texts.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()[0]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for slices in batched(text_slices(batches), _SLICES_COUNTED_TOGETHER):
-        yield pa.chunked_array([split_words(texts["text"])[0] for texts in slices]).value_counts().flatten()
-        yield [_END_WORD], [sum(map(len, slices))]
-
-
-def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        yield hashes_of(batch["word"]).view(np.int64), batch["count"]
+        yield np.concatenate([_sequence(*word_keys(texts["text"]))[0][1:, None] for texts in slices])
 
 
 def _candidate_runs(depth: int, shorter: KeyFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The context and suffix of runs at ``depth``. Only if both are listed, in ``shorter``, can a run be so itself."""
 
     def candidates(texts: pa.RecordBatch) -> np.ndarray:
-        ending, history = _sequence(*word_hashes(texts["text"]))
+        ending, history = _sequence(*word_keys(texts["text"]))
         for _ in range(1, depth):
             ending = pair_keys(np.roll(ending, 1), ending)
         listed = shorter.may_hold(ending)
@@ -142,15 +139,21 @@ class _Runs:
 
 
 def _runs(depth: int, in_tree: KeyFilter, block: pa.Table) -> _Runs:
-    hashes, lengths = word_hashes(block["text"].combine_chunks())
-    ending, history = _sequence(hashes, lengths)
+    words, lengths = word_keys(block["text"].combine_chunks())
+    ending, history = _sequence(words, lengths)
     owner = np.r_[0, np.repeat(np.arange(len(lengths)), lengths + 1)].astype(np.int32)
     keys, owners = [~ending[1:]], [owner[1:]]
+    places = np.arange(1, len(ending))
     for reach in range(depth + 1):
-        possible = (history >= max(reach, 1)) & in_tree.may_hold(ending)
+        if reach:
+            ending = pair_keys(np.roll(ending, 1), ending)
+        possible = places[in_tree.may_hold(ending[places])]
         keys.append(ending[possible])
         owners.append(owner[possible])
-        ending = pair_keys(np.roll(ending, 1), ending)
+        # A longer run has a weight only if its context or its suffix has one, or if it opens the block.
+        is_open = np.zeros(len(ending) + 1, bool)
+        is_open[1] = is_open[possible] = is_open[possible + 1] = True
+        places = np.flatnonzero(is_open[:-1] & (history > reach))
     return _Runs(np.concatenate(keys), np.concatenate(owners), lengths + 1)
 
 
@@ -166,11 +169,7 @@ def _add_up(block: pa.Table, runs: _Runs, answers: pa.Table) -> pa.Table:
     return pa.table([block["doc_id"], runs.tokens, known, np.add.reduceat(log_counts, starts), gain], names=[*_SUMS])
 
 
-def _sequence(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sequence(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The keys of consecutive texts' words and ends, and how far each is from the end before it."""
-    keys = _with_ends(hashes, lengths, hashes_of(pa.array([_END_WORD]))[0]).view(np.int64)
+    keys = np.insert(words, np.r_[0, np.cumsum(lengths)], _END_KEY)
     return keys, np.arange(len(keys)) - np.r_[0, np.repeat(starts_of(lengths + 1), lengths + 1)]
-
-
-def _with_ends(values: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
-    return np.insert(values, np.r_[0, np.cumsum(lengths)], end)
