@@ -64,6 +64,20 @@ class Period:
         return F.expr(f"{column} >= {date_literal(self.first)} AND {column} < {date_literal(self.end)}")
 
 
+@dataclass(frozen=True)
+class Until:
+    """All days before ``end``."""
+
+    end: date
+
+    def contains(self, column: str = "date_key") -> Column:
+        return before(self.end, column)
+
+
+# Either kind contains the first day of every month of which it contains any day, so it can select partitions too.
+Dates = Period | Until
+
+
 def month_of(column: str = "date_key") -> Column:
     """First day of the month of a date column."""
     return F.expr(f"trunc({column}, 'month')")

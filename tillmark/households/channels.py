@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
 from tillmark.functions.numbers import exact_sum, ratio
-from tillmark.functions.periods import AS_OF, WINDOW_MONTHS, Period, before, date_literal, month_of
+from tillmark.functions.periods import AS_OF, WINDOW_MONTHS, Period, Until, date_literal, month_of
 from tillmark.operators.households import HOUSEHOLD_KEY, banner_visits, purchases, store_visits
 from tillmark.operators.overlaps import shared_members
 from tillmark.sources.readers import Sources
@@ -26,7 +26,7 @@ def main_banner_flows(sources: Sources, as_of: date) -> DataFrame:
         return f"min_by(banner, struct(-{days}, banner)) FILTER (WHERE {days} > 0)"
 
     return (
-        banner_visits(sources, Period.before(as_of, 2 * WINDOW_MONTHS).contains())
+        banner_visits(sources, Period.before(as_of, 2 * WINDOW_MONTHS))
         .select(*HOUSEHOLD_KEY, "banner", "date_key")
         .distinct()
         .groupBy(*HOUSEHOLD_KEY, "banner")
@@ -68,7 +68,7 @@ def home_stores(sources: Sources, as_of: date) -> DataFrame:
     Ties go to the store visited last, and then to the smallest key.
     """
     return (
-        store_visits(sources, Period.before(as_of).contains())
+        store_visits(sources, Period.before(as_of))
         .groupBy(*HOUSEHOLD_KEY, "store_key")
         .agg(*named(days="count(DISTINCT date_key)", last_day="max(unix_date(date_key))"))
         .groupBy(*HOUSEHOLD_KEY)
@@ -91,7 +91,7 @@ def spend_around_adoption(sources: Sources, as_of: date, days: int = 180) -> Dat
     end = Period.before(as_of).end
     adoption = "min(IF(online, date_key, NULL)) OVER (PARTITION BY country_key, household)"
     adopters = (
-        purchases(sources, before(end))
+        purchases(sources, Until(end))
         .groupBy(*HOUSEHOLD_KEY, "date_key")
         .agg(
             *named(

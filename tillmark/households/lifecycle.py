@@ -13,7 +13,7 @@ from tillmark.functions.periods import (
     AS_OF,
     WINDOW_MONTHS,
     Period,
-    before,
+    Until,
     date_literal,
     month_index,
     month_of,
@@ -83,7 +83,7 @@ def survival_curve(sources: Sources, as_of: date) -> DataFrame:
     has_left = f"last_month < {date_literal(last_year.first)}"
     shortest_first = Window.partitionBy("country_key").orderBy("tenure_months")
     return (
-        visits(sources, before(last_year.end))
+        visits(sources, Until(last_year.end))
         .groupBy(*HOUSEHOLD_KEY)
         .agg(*named(first_month="min(sale_month)", last_month="max(sale_month)"))
         .groupBy("country_key", months_apart("first_month", "last_month").alias("tenure_months"))

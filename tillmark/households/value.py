@@ -25,7 +25,7 @@ def rfm_scores(sources: Sources, as_of: date, levels: int = 5) -> DataFrame:
     """
     year = Period.before(as_of)
     households = materialize(
-        purchases(sources, year.contains())
+        purchases(sources, year)
         .groupBy(*HOUSEHOLD_KEY)
         .agg(
             *named(
@@ -159,7 +159,7 @@ def _spend_by_window(sources: Sources, as_of: date) -> DataFrame:
     """Each household's ``previous`` and ``current`` 12-month spend; null for a window without purchases."""
     earlier = f"date_key < {date_literal(Period.before(as_of).first)}"
     return (
-        purchases(sources, Period.before(as_of, 2 * WINDOW_MONTHS).contains())
+        purchases(sources, Period.before(as_of, 2 * WINDOW_MONTHS))
         .groupBy(*HOUSEHOLD_KEY)
         .agg(
             *named(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
-from tillmark.functions.periods import AS_OF, WINDOW_MONTHS, Period, before, date_literal, month_start
+from tillmark.functions.periods import AS_OF, WINDOW_MONTHS, Period, Until, date_literal, month_start
 from tillmark.operators.households import HOUSEHOLD_KEY, purchases
 from tillmark.sources.readers import Sources
 from tillmark.workspace import materialize
@@ -41,7 +41,7 @@ def yearly_snapshots(sources: Sources, cutoff: date) -> tuple[DataFrame, DataFra
     """
     last = date_literal(month_start(cutoff))
     days = (
-        purchases(sources, before(month_start(cutoff)))
+        purchases(sources, Until(month_start(cutoff)))
         .groupBy(*HOUSEHOLD_KEY, "date_key")
         .agg(*named(**{name: f"sum({name})" for name in ("revenue", "line_count", "promo_lines", "online_lines")}))
         .selectExpr("*", "explode(array(-2, -1, 0)) AS year")

@@ -21,7 +21,7 @@ from tillmark.workspace import cached, materialize
 def shopping_habits(sources: Sources, as_of: date) -> DataFrame:
     """Each household's visit days, spend per day and shares of lines over the last 12 complete months."""
     return (
-        purchases(sources, Period.before(as_of).contains())
+        purchases(sources, Period.before(as_of))
         .groupBy(*HOUSEHOLD_KEY)
         .agg(
             *named(

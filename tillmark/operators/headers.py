@@ -63,8 +63,9 @@ def join_versions(
     totals = named(_first="min(_version)", **{f"all_{name}": f"sum({name})" for name in sums})
     summary = receipts.where(is_crowded).join(spread.groupBy(*group).agg(*totals), RECEIPT_KEY, how)
     matched = F.broadcast(summary).join(spread, group).withColumn("is_first", F.expr("_version <=> _first"))
-    crowded = matched.unionByName(summary.where("_first IS NULL"), allowMissingColumns=True) if how == "left" else matched
-    return ordinary.unionByName(crowded.drop("_version", "_first"))
+    if how == "left":
+        matched = matched.unionByName(summary.where("_first IS NULL"), allowMissingColumns=True)
+    return ordinary.unionByName(matched.drop("_version", "_first"))
 
 
 def _is_crowded(sources: Sources) -> Column | None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named, not_null
 from tillmark.functions.numbers import weighted
-from tillmark.functions.periods import month_of
+from tillmark.functions.periods import Dates, month_of
 from tillmark.functions.retail import NO_CARD, is_online
 from tillmark.operators.headers import join_versions
 from tillmark.operators.joins import lookup
@@ -74,39 +74,42 @@ def header_households(headers: DataFrame, sources: Sources) -> DataFrame:
     )
 
 
-def visits(sources: Sources, dates: Column | None = None) -> DataFrame:
+def visits(sources: Sources, dates: Dates | None = None) -> DataFrame:
     """``header_households`` that have a household, a country and a date within ``dates``.
 
-    Adds ``sale_month`` and ``online``.
+    Adds ``sale_month`` and ``online``. Partitions of other months are not opened.
     """
+    sources = _with_headers_of(sources, dates)
     headers = sources.headers.where(not_null("country_key", "date_key"))
     if dates is not None:
-        headers = headers.where(dates)
+        headers = headers.where(dates.contains())
     identified = header_households(headers, sources).where("household IS NOT NULL")
     return identified.withColumns({"sale_month": month_of(), "online": is_online()})
 
 
-def store_visits(sources: Sources, dates: Column | None = None) -> DataFrame:
+def store_visits(sources: Sources, dates: Dates | None = None) -> DataFrame:
     """``visits`` once for each ``store_key`` that their site belongs to."""
+    sources = _with_headers_of(sources, dates)
     return join_sites(visits(sources, dates), site_matches(site_stores(sources), "store_key"), sources)
 
 
-def banner_visits(sources: Sources, dates: Column | None = None) -> DataFrame:
+def banner_visits(sources: Sources, dates: Dates | None = None) -> DataFrame:
     """``visits`` once for each non-null ``banner`` that they count under."""
     banners = site_matches(with_banners(site_stores(sources)), "online", "banner").where("banner IS NOT NULL")
-    return join_banners(visits(sources, dates), banners, sources)
+    return join_banners(visits(sources, dates), banners, _with_headers_of(sources, dates))
 
 
-def purchases(sources: Sources, dates: Column | None = None) -> DataFrame:
+def purchases(sources: Sources, dates: Dates | None = None) -> DataFrame:
     """One row per receipt and household, for receipts within ``dates`` that have lines.
 
     Line counts and revenues equal those of joining every line to every matching header and card
     row, but both sides are reduced first, so a receipt sent many times costs one joined row.
     ``first_of_receipt`` marks one row of each receipt, to count receipts without a distinct.
     """
-    lines = with_complete_key(sources.lines)
+    lines = with_complete_key(sources.pruned(dates=dates, tables=["receipt_lines"]).lines)
+    sources = _with_headers_of(sources, dates)
     if dates is not None:
-        lines = lines.where(dates)
+        lines = lines.where(dates.contains())
     buyers, copies = with_complete_key(visits(sources, dates)), {"copies": "copies", "online": "IF(online, copies, 0)"}
     return join_versions(receipt_totals(lines), buyers, sources, ["household"], copies).select(
         *HOUSEHOLD_KEY,
@@ -122,3 +125,7 @@ def purchases(sources: Sources, dates: Column | None = None) -> DataFrame:
             first_of_receipt="is_first",
         ),
     )
+
+
+def _with_headers_of(sources: Sources, dates: Dates | None) -> Sources:
+    return sources.pruned(dates=dates, tables=["receipt_headers"])

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.periods import Period, timestamp_literal
+from tillmark.functions.periods import Dates, timestamp_literal
 from tillmark.sources.schemas import SCHEMAS, SourceError, check_schema
 from tillmark.sources.statistics import ROWS_PER_TASK, Statistics
 
@@ -38,6 +38,7 @@ class Sources:
     rows_per_task: int = ROWS_PER_TASK
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
     _statistics: dict[str, Statistics] = field(default_factory=dict, init=False, repr=False)
+    _pruned: dict[tuple, Sources] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, source_format: str = "parquet") -> Sources:
@@ -56,16 +57,25 @@ class Sources:
         arrived = f"loaded_at < {timestamp_literal(moment)}"
         return self.replacing(**{table: self._open(table).where(arrived) for table in RECEIPT_TABLES})
 
-    def pruned(self, countries: Sequence[str], period: Period | None = None) -> Sources:
-        """The sources without the partitions of other countries and months, if the receipts are stored in any."""
-        filters = {"sale_country": F.col("sale_country").isin(list(countries))}
-        if period:
-            filters["sale_month"] = period.contains("sale_month")
-        narrowed = {}
-        for table in RECEIPT_TABLES:
-            for column in sorted(filters.keys() & set(self._open(table).columns)):
-                narrowed[table] = narrowed.get(table, self._open(table)).where(filters[column])
-        return self.replacing(**narrowed) if narrowed else self
+    def pruned(
+        self, countries: Sequence[str] | None = None, dates: Dates | None = None, tables: Sequence[str] = RECEIPT_TABLES
+    ) -> Sources:
+        """The sources without the partitions of other countries and months, if the ``tables`` are stored in any.
+
+        Asking again, here or of the result, gives the same sources, so their statistics are measured only once.
+        """
+        key = (None if countries is None else tuple(countries), dates, *tables)
+        if key not in self._pruned:
+            filters = {} if countries is None else {"sale_country": F.col("sale_country").isin(list(countries))}
+            if dates:
+                filters["sale_month"] = dates.contains("sale_month")
+            narrowed = {}
+            for table in tables:
+                for column in sorted(filters.keys() & set(self._open(table).columns)):
+                    narrowed[table] = narrowed.get(table, self._open(table)).where(filters[column])
+            result = self.replacing(**narrowed) if narrowed else self
+            self._pruned[key] = result._pruned[key] = result
+        return self._pruned[key]
 
     def read(self, table: str) -> DataFrame:
         """One table under its declared schema. Raises ``SourceError`` unless it exists with these columns."""
