@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import ONE_STORE, assert_rows, header, line
-from tillmark import Settings, loyalty_report
+from tillmark import ITALY, Period, Rules, Settings, Sources, loyalty_report
 from tillmark.jobs.cli import main
-from tillmark.jobs.incremental import IncrementalRun, MarkLog
+from tillmark.jobs.incremental import IncrementalRun, MarkLog, slice_inputs
 from tillmark.jobs.report_run import read_report
 from tillmark.plans.slices import Slice
 
@@ -85,3 +85,49 @@ def test_a_slice_that_failed_lost_its_rows_or_has_new_rules_is_computed_again(sp
     arguments = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
     assert main([*arguments, "--countries=ESP", "--incremental"], spark) == 0
     assert [entry["status"] for entry in json.loads(capsys.readouterr().out)["slices"]] == ["current"] * 3
+
+
+def test_changes_without_a_later_arrival_concern_exactly_the_slices_that_they_can_alter(spark, folder_of):
+    def italian(make, day, **values):
+        return make(day, country_key="ITA", **values)
+
+    def store(key, banner):
+        return {"country_key": "ITA", "store_key": key, "chain_type_key": "HYP", "chain_type_desc": banner}
+
+    def card(key, account):
+        return {"card_key": key, "account_key": account}
+
+    tables = {
+        "receipt_lines": [*(italian(line, day) for day in DAYS), italian(line, DAYS[2], site_key="S2")],
+        "receipt_headers": [italian(header, DAYS[0], card_key="old"), italian(header, DAYS[1], card_key="new")],
+        "sites": [{"country_key": "ITA", "site_key": key, "main_site_key": key} for key in ("S1", "S2", "S3")],
+        "stores": [store("S1", "Hyper"), store("S2", "Market")],
+        "cards": [card("old", "A"), card("new", "B")],
+    }
+
+    def inputs(**changes):
+        sources = Sources.in_folder(spark, folder_of(**tables | changes))
+        return slice_inputs(sources, Rules([ITALY]), Period(JANUARY, MARCH))
+
+    def due(**changes):
+        now = inputs(**changes)
+        assert all(now[key].loaded_through == before[key].loaded_through for key in before)
+        return [key.month for key in before if now[key] != before[key]]
+
+    before, (lines, _, _, stores, cards) = inputs(), tables.values()
+    assert due(stores=[*stores, store("S3", "Express")], cards=[card("unused", "C"), *cards[::-1]]) == []
+    assert due(stores=[stores[0], store("S2", "Express")]) == [MARCH]
+    assert due(stores=[*stores, stores[1], stores[1]]) == [MARCH]
+    assert due(cards=[cards[0], card("new", "A")]) == [FEBRUARY, MARCH]
+    assert due(receipt_lines=lines[1:]) == [JANUARY, FEBRUARY, MARCH]
+    assert due(receipt_lines=[*lines, italian(line, "2025-02-01")]) == [FEBRUARY, MARCH]
+
+
+def test_a_renamed_banner_reaches_the_report_without_a_backfill(spark, settings_with):
+    settings = settings_with()
+    IncrementalRun(spark, settings).run()
+    sources = settings.sources(spark)
+    renamed = sources.replacing(stores=sources.stores.withColumn("chain_type_desc", F.lit("Renamed")))
+    run = IncrementalRun(spark, settings, renamed)
+    run.run()
+    assert_rows(read_report(run.table), loyalty_report(renamed, run.rules, settings.period()).collect())

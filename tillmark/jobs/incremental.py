@@ -1,33 +1,39 @@
-"""Keeping a long range of the report current by recomputing only the slices that new receipts can change.
+"""Keeping a long range of the report current by recomputing only the slices whose inputs have changed.
 
 A slice depends on its country's receipts of its own month and the 23 before. Its mark is the latest ``loaded_at``
-among these, and is stored once the slice is published. Cards, sites and stores do not say when they changed, so a
-change to them calls for a backfill.
+among these, and is stored once the slice is published. Some changes bring no later arrival: rows are deleted or
+delivered out of order, a store changes its banner, a card moves to another account. So the mark also has a digest
+of the number of those rows and of the stores and accounts behind the sites and cards that they name. A new store or
+card thus leaves the months before its first use alone. Only a row edited in place under its old ``loaded_at`` can
+go unnoticed, and calls for a backfill.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, replace
+from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date, datetime
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, product
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillmark.functions.columns import named
 from tillmark.functions.periods import AS_OF, Period, month_of
 from tillmark.jobs.report_run import ReportRun, read_report
 from tillmark.jobs.reports import IncompleteReportError, folder_settings
 from tillmark.jobs.summary import RunSummary, Status
+from tillmark.operators.sites import site_stores
 from tillmark.plans.profiles import Rules
 from tillmark.plans.slices import MAX_REPORT_MONTHS, Slice
 from tillmark.sources.readers import Sources
 from tillmark.sources.records import Records
+from tillmark.sources.schemas import SITE_KEY
 from tillmark.sources.tables import Table
 
 # The past run that is replayed by default: the one just after the last complete month.
@@ -38,11 +44,18 @@ _MARK_COLUMNS = pa.schema(
 )
 
 
+class Inputs(NamedTuple):
+    """The latest arrival among a slice's receipts, if it has any, and a digest of all else that it depends on."""
+
+    loaded_through: datetime | None
+    digest: str
+
+
 class Mark(NamedTuple):
-    """What a slice was computed from, under which ``rules`` and in which run, and the ``rows`` that it then had."""
+    """The ``Inputs`` that a slice was computed from, the ``rows`` that it then had, and the run that computed it."""
 
     loaded_through: datetime | None
-    rules: str
+    digest: str
     rows: int
     computed_in: int
 
@@ -64,21 +77,42 @@ class MarkLog:
         self._records.add(str(run), {"marks": [[*key, *mark] for key, mark in marks.items()]})
 
 
-def loaded_through(sources: Sources, rules: Rules, period: Period) -> dict[Slice, datetime | None]:
-    """The latest arrival of the lines and headers that each slice depends on, excluded ones too; none without any.
+def monthly_inputs(sources: Sources, rules: Rules, months: Period) -> DataFrame:
+    """Per ``sale_month`` and country: the ``latest`` arrival, the ``rows`` and a ``digest`` of their master data.
 
-    Three columns are read, and tasks reduce them to a row per country and month.
+    Lines and headers count alike, excluded ones too. Tasks reduce them to a row per month and site or card before
+    any join, so no site or card is hot.
     """
-    history = period.with_history()
-    narrowed, columns = sources.pruned(rules.codes, history), ["date_key", "country_key", "loaded_at"]
-    receipts = rules.scope(narrowed.lines.select(*columns).union(narrowed.headers.select(*columns)), history.contains())
-    latest = {row[:2]: row[2] for row in receipts.groupBy(month_of(), "country_key").agg(F.max("loaded_at")).collect()}
-
-    def arrivals(month: date, country: str) -> Iterator[datetime]:
-        return filter(None, (latest.get((earlier, country)) for earlier in Period(month, month).with_history().months))
-
-    slices = (Slice(month, country) for country in rules.codes for month in period.months)
-    return {key: max(arrivals(*key), default=None) for key in slices}
+    narrowed, columns = sources.pruned(rules.codes, months), ["sale_month", *SITE_KEY, "loaded_at"]
+    lines, headers = (
+        rules.scope(rows, months.contains()).withColumn("sale_month", month_of())
+        for rows in (narrowed.lines, narrowed.headers)
+    )
+    parts = (
+        lines.select(*columns)
+        .union(headers.select(*columns))
+        .groupBy("sale_month", *SITE_KEY)
+        .agg(*named(latest="max(loaded_at)", rows="count(*)"))
+        .join(_digests(site_stores(sources), SITE_KEY, ["chain_type_key", "chain_type_desc"]), SITE_KEY, "left")
+    )
+    if rules.reads_cards:
+        shown = headers.where(rules.by_card).select("sale_month", "country_key", "card_key").distinct()
+        accounts = shown.join(_digests(sources.cards, ["card_key"], ["account_key"]), "card_key")
+        parts = parts.unionByName(accounts, allowMissingColumns=True)
+    totals = named(latest="max(latest)", rows="sum(rows)", digest="bit_xor(digest)")
+    return parts.groupBy("sale_month", "country_key").agg(*totals)
+
+
+def slice_inputs(sources: Sources, rules: Rules, period: Period) -> dict[Slice, Inputs]:
+    """What each slice of a period would be computed from now, its country's rules included."""
+    months = {row[:2]: row for row in monthly_inputs(sources, rules, period.with_history()).collect()}
+    inputs = {}
+    for profile, month in product(rules, period.months):
+        window = [months.get((earlier, profile.code)) for earlier in Period(month, month).with_history().months]
+        facts = json.dumps([asdict(profile), [row and (row.rows, row.digest) for row in window]], sort_keys=True)
+        latest = max((row.latest for row in window if row), default=None)
+        inputs[Slice(month, profile.code)] = Inputs(latest, hashlib.sha256(facts.encode()).hexdigest())
+    return inputs
 
 
 class IncrementalRun(ReportRun):
@@ -125,10 +159,8 @@ class IncrementalRun(ReportRun):
         return report.join(marks, ["Mois", "Country"], "left").select(*report.columns, "loaded_through", "computed_in")
 
     @cached_property
-    def _inputs(self) -> dict[Slice, tuple[datetime | None, str]]:
-        rules = {profile.code: json.dumps(asdict(profile), sort_keys=True) for profile in self.rules}
-        arrivals = loaded_through(self.sources, self.rules, self.summary.period)
-        return {key: (moment, rules[key.country]) for key, moment in arrivals.items()}
+    def _inputs(self) -> dict[Slice, Inputs]:
+        return slice_inputs(self.sources, self.rules, self.summary.period)
 
 
 def report_incremental_refresh(
@@ -145,3 +177,9 @@ def report_incremental_refresh(
         if run.run().exit_code:
             raise IncompleteReportError(run.summary.to_json())
     return run.read_with_marks()
+
+
+def _digests(dimension: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """A ``digest`` per key of the ``values`` listed under it and of how often each is, in whatever order."""
+    listed = dimension.groupBy(*keys, *values).agg(*named(copies="count(*)"))
+    return listed.groupBy(*keys).agg(*named(digest=f"bit_xor(xxhash64(to_json(struct({', '.join(listed.columns)}))))"))
