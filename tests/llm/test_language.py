@@ -107,3 +107,18 @@ def test_logits_equal_those_of_plain_tf_idf_and_ftrl(spark):
 def test_of_languages_that_tie_the_first_is_predicted(spark):
     docs = spark.createDataFrame([("eau", "fr"), ("the", "en")], "text string, lang string").coalesce(1)
     assert train_language_model(docs, Training(epochs=0)).classify("eau") == ("en", 0.5)
+
+
+def test_a_hundred_languages_are_learnt_into_a_model_of_only_the_features_that_matter(spark):
+    chance = random.Random(0)
+
+    def sentence(language):
+        """Made-up words in an alphabet of five letters that no other language has."""
+        letters = [chr(0x4E00 + 5 * language + letter) for letter in range(5)]
+        return " ".join("".join(chance.choices(letters, k=2)) for _ in range(12))
+
+    rows = [(sentence(language), f"l{language}") for language in range(100) for _ in range(8)]
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(2)
+    model = train_language_model(docs, Training(texts_per_shard=300))
+    assert all(model.classify(sentence(language))[0] == f"l{language}" for language in range(100))
+    assert model.weights[1:].any(axis=1).all() and len(model.weights) < len(model.idf) / 4

@@ -2,14 +2,16 @@
 
 Weights are learnt with FTRL-Proximal (McMahan et al., 2013), whose elastic-net penalty leaves most of
 them at exactly zero. Tasks train on shards in parallel, and their states are averaged after each epoch.
+The state stays in a table of the features that texts have touched, and the model gets only those with a weight.
 A temperature fitted on texts kept out of training then turns the scores into calibrated probabilities.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,9 @@ UNDETERMINED = "und"
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _TEMPERATURES = np.geomspace(0.01, 10, 181)
+# For each touched feature of a block, FTRL's ``z`` for every language and then its ``n``.
+_STATE = "block int, features binary, sums binary"
+_FEATURES_PER_BLOCK = 512
 
 
 @dataclass(frozen=True)
@@ -52,11 +57,15 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row per feature and a column per language; ``idf`` has a value per feature."""
+    """``idf`` and ``rows`` have a value per feature. ``rows`` point into ``weights``, which has a column per language.
+
+    All features without any weight share its first row, of zeros.
+    """
 
     languages: list[str]
     longest_gram: int
     idf: np.ndarray
+    rows: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
 
@@ -68,7 +77,7 @@ class LanguageModel:
 
     def logits(self, text: str) -> np.ndarray:
         features, values = self.vector(text)
-        return values @ self.weights.take(features, axis=0)
+        return values @ self.weights.take(self.rows[features], axis=0)
 
     def classify(self, text: str | None) -> tuple[str, float]:
         """The likeliest language, the first of those that tie, and its probability.
@@ -106,13 +115,15 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
             raise ValueError(f"The labels name more than {training.max_languages} languages")
         repeated, unique = screen_by_keys(hashed, copies.where("copies > 1"), identity)
         idf = _inverse_frequencies(unique.union(repeated.distinct()), sum(sizes.values()), training)
-    model = LanguageModel(list(sizes), training.longest_gram, idf, np.zeros((len(idf), len(sizes)), np.float32))
+    no_weights = np.zeros(len(idf), np.int32), np.zeros((1, len(sizes)), np.float32)
+    model = LanguageModel(list(sizes), training.longest_gram, idf, *no_weights)
     if len(sizes) < 2:
         return model
     with Intermediates() as scratch:
         sample = scratch.store(_sample(labelled, sizes, training))
         shards = sum(min(size, training.sample_per_language) for size in sizes.values()) // training.texts_per_shard + 1
-        model = replace(model, weights=_fit_weights(sample.where("NOT calibrates"), shards, model, training))
+        state = _fit_state(sample.where("NOT calibrates"), shards, model, training, scratch)
+        model = _with_weights(model, state, training)
         return replace(model, temperature=_fit_temperature(sample.where("calibrates"), model))
 
 
@@ -149,8 +160,12 @@ def _inverse_frequencies(labelled: DataFrame, total: int, training: Training) ->
                 seen[_gram_counts(text, training.longest_gram, dimension)[0]] += 1
         yield np.flatnonzero(seen), seen[seen > 0]
 
-    counts = map_batches(labelled.select("text"), count_partition, "position long, texts long")
-    (frequencies,) = _sum_by_position(counts, dimension)
+    counts = map_batches(labelled.select("text"), count_partition, "feature long, texts long")
+    # Every task shuffles a vector of its own. Storing the sums frees those files before training writes more.
+    with Intermediates() as scratch:
+        sums = scratch.store(counts.groupBy("feature").agg(F.sum("texts").alias("texts"))).toArrow()
+    frequencies = np.zeros(dimension)
+    frequencies[sums["feature"].to_numpy()] = sums["texts"].to_numpy()
     return (1 + np.log((1 + total) / (1 + frequencies))).astype(np.float32)
 
 
@@ -168,17 +183,53 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], training: Training) -> D
     return labelled.where(is_drawn).select("text", label.alias("label"), calibrates.alias("calibrates")).distinct()
 
 
-def _fit_weights(sample: DataFrame, shards: int, model: LanguageModel, training: Training) -> np.ndarray:
-    z = n = np.zeros_like(model.weights)
+def _fit_state(
+    sample: DataFrame, shards: int, model: LanguageModel, training: Training, scratch: Intermediates
+) -> DataFrame:
+    """FTRL's state after the last epoch. Each shard gets the blocks of the state so far, ahead of its texts."""
+    state = sample.sparkSession.createDataFrame([], _STATE).limit(0)
     for epoch in range(training.epochs):
-        shuffled = sample.withColumn("order", F.xxhash64("text", "label", F.lit(epoch)))
-        in_shards = shuffled.repartition(shards, "order").sortWithinPartitions("order")
-        train = partial(_train_shard, model, training, z, n)
-        changes = map_batches(in_shards, train, "position long, z float, n float, shards long")
-        z_change, n_change, changed_by = _sum_by_position(changes, z.size).reshape(3, *z.shape)
-        z = (z + z_change / np.maximum(changed_by, 1)).astype(np.float32)
-        n = (n + n_change / np.maximum(changed_by, 1)).astype(np.float32)
-    return _proximal_weights(z, n, training)
+        order = F.xxhash64("text", "label", F.lit(epoch))
+        texts = sample.withColumns({"order": order, "shard": F.pmod(F.hash(order), F.lit(shards))})
+        handed_out = state.selectExpr("*", f"explode(sequence(0, {shards - 1:d})) AS shard")
+        dealt = texts.unionByName(handed_out, allowMissingColumns=True).repartitionById(shards, "shard")
+        trained = map_batches(dealt.sortWithinPartitions("order"), partial(_train_shard, model, training), _STATE)
+        both = trained.withColumn("is_new", F.lit(True)).union(state.withColumn("is_new", F.lit(False)))
+        state = scratch.store(both.groupBy("block").applyInArrow(_average, _STATE), replacing=state)
+    return state
+
+
+def _average(block: pa.Table) -> pa.Table:
+    """Each feature's mean state over the shards that touched it, or else the state that it had."""
+    parts = [(row["is_new"], *_unpacked(row)) for row in block.to_pylist()]
+    features = np.unique(np.concatenate([touched for _, touched, _ in parts]))
+    (old, new), shards = np.zeros((2, len(features), parts[0][2].shape[1])), np.zeros((len(features), 1))
+    for is_new, touched, sums in parts:
+        places = np.searchsorted(features, touched)
+        (new if is_new else old)[places] += sums
+        shards[places] += is_new
+    mean = np.where(shards > 0, new / np.maximum(shards, 1), old).astype(np.float32)
+    return pa.table({"block": block["block"][:1], "features": [features.tobytes()], "sums": [mean.tobytes()]})
+
+
+def _unpacked(block: Mapping[str, Any]) -> tuple[np.ndarray, np.ndarray]:
+    features = np.frombuffer(block["features"], np.int64)
+    return features, np.frombuffer(block["sums"], np.float32).reshape(len(features), -1)
+
+
+def _with_weights(model: LanguageModel, state: DataFrame, training: Training) -> LanguageModel:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            features, sums = _unpacked(block)
+            weights = _proximal_weights(*np.hsplit(sums, 2), training)
+            matter = weights.any(axis=1)
+            yield [block["block"]], [features[matter].tobytes()], [weights[matter].tobytes()]
+
+    blocks = sorted(map_batches(state, weigh, "block int, features binary, weights binary").collect())
+    features, rows = np.frombuffer(b"".join(block.features for block in blocks), np.int64), model.rows.copy()
+    rows[features] = np.arange(1, len(features) + 1)
+    weights = np.frombuffer(b"".join([model.weights.tobytes(), *(block.weights for block in blocks)]), np.float32)
+    return replace(model, rows=rows, weights=weights.reshape(len(features) + 1, -1))
 
 
 def _proximal_weights(z: np.ndarray, n: np.ndarray, training: Training) -> np.ndarray:
@@ -187,26 +238,26 @@ def _proximal_weights(z: np.ndarray, n: np.ndarray, training: Training) -> np.nd
     return -beyond_l1 / ((training.beta + np.sqrt(n)) / training.alpha + training.l2)
 
 
-def _train_shard(
-    model: LanguageModel,
-    training: Training,
-    z_start: np.ndarray,
-    n_start: np.ndarray,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[Columns]:
-    z, n = z_start.copy(), n_start.copy()
-    for batch in text_slices(batches):
-        for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
-            features, values = model.vector(text)
-            z_before, n_before = z.take(features, axis=0), n.take(features, axis=0)
-            weights = _proximal_weights(z_before, n_before, training)
-            errors = _softmax(values @ weights)
-            errors[label] -= 1
-            gradient = np.outer(values, errors)
-            n[features] = n_after = n_before + gradient**2
-            z[features] = z_before + gradient - (np.sqrt(n_after) - np.sqrt(n_before)) / training.alpha * weights
-    changed = np.flatnonzero(z != z_start)
-    yield changed, (z - z_start).ravel()[changed], (n - n_start).ravel()[changed], np.ones_like(changed)
+def _train_shard(model: LanguageModel, training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    z, n = np.zeros((2, len(model.idf), len(model.languages)), np.float32)
+    touched = np.zeros(len(model.idf), bool)
+    for row in (row for batch in text_slices(batches) for row in batch.to_pylist()):
+        if row["text"] is None:
+            features, sums = _unpacked(row)
+            z[features], n[features] = np.hsplit(sums, 2)
+            continue
+        features, values = model.vector(row["text"])
+        z_before, n_before = z.take(features, axis=0), n.take(features, axis=0)
+        weights = _proximal_weights(z_before, n_before, training)
+        errors = _softmax(values @ weights)
+        errors[row["label"]] -= 1
+        gradient = np.outer(values, errors)
+        n[features] = n_after = n_before + gradient**2
+        z[features] = z_before + gradient - (np.sqrt(n_after) - np.sqrt(n_before)) / training.alpha * weights
+        touched[features] = True
+    for first in range(0, len(touched), _FEATURES_PER_BLOCK):
+        if len(features := first + np.flatnonzero(touched[first : first + _FEATURES_PER_BLOCK])):
+            yield [first], [features.tobytes()], [np.hstack([z[features], n[features]]).tobytes()]
 
 
 def _fit_temperature(sample: DataFrame, model: LanguageModel) -> float:
@@ -230,19 +281,6 @@ def _fit_temperature(sample: DataFrame, model: LanguageModel) -> float:
     return float(min(_TEMPERATURES, key=cross_entropy))
 
 
-def _sum_by_position(entries: DataFrame, length: int) -> np.ndarray:
-    """Sum sparse vectors on the cluster; returns one dense vector for each column besides ``position``.
-
-    Every task shuffles a vector of its own. Storing the sums frees those files before the next pass writes more.
-    """
-    names = [name for name in entries.columns if name != "position"]
-    with Intermediates() as scratch:
-        sums = scratch.store(entries.groupBy("position").agg(*(F.sum(name).alias(name) for name in names))).toArrow()
-    dense = np.zeros((len(names), length))
-    dense[:, sums["position"].to_numpy()] = [sums[name].to_numpy() for name in names]
-    return dense
-
-
 def _softmax(logits: np.ndarray) -> np.ndarray:
     raised = np.exp(logits - logits.max())
     return raised / raised.sum()
