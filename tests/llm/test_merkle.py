@@ -9,9 +9,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.llm.support import records_in
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffles_at_most
 from tillmark.llm.corpus import read_documents
 from tillmark.llm.merkle import LEAF_FIELDS, Manifest, TreeShape, write_manifest
+from tillmark.workspace import materialize
 
 
 def digest(*texts):
@@ -79,7 +80,7 @@ def test_proofs_equal_those_of_a_plain_tree(spark, corpus_dir, tmp_path):
         (TreeShape(3, 1), [1, 3, 4, 9, 10], [0, 1, 2, 3]),
     ],
 )
-def test_trees_around_every_boundary_from_every_few_levels(spark, corpus_of, tmp_path, many_tasks, shape, sizes, stored):
+def test_trees_around_every_boundary_from_few_levels(spark, corpus_of, tmp_path, many_tasks, shape, sizes, stored):
     sources = [f"s{size}" for size in sizes for _ in range(size)]
     records = [{"doc_id": -number, "source": source, "text": "same"} for number, source in enumerate(sources)]
     write_manifest(read_documents(spark, corpus_of(records)), str(tmp_path), shape)
@@ -115,3 +116,13 @@ def test_a_single_document_is_the_root_and_an_empty_table_has_none(spark, corpus
         manifest = write_manifest(docs, str(tmp_path / name))
         assert manifest.root == (plain_leaf(records[0]) if records else None)
         assert_rows(manifest.verify(docs).selectExpr("size(proof)", "verified"), [(0, True)] * len(records))
+
+
+def test_proofs_of_a_few_documents_come_from_the_subtrees_on_their_paths_alone(spark, corpus_of, tmp_path):
+    records = [{"doc_id": number, "source": "ab"[number < 40]} for number in range(5000)]
+    manifest = write_manifest(read_documents(spark, corpus_of(records)), str(tmp_path), TreeShape(3, 2))
+    wanted = spark.createDataFrame([(0,), (2500,), (2500,), (4999,), (-1,), (None,)], "doc_id long")
+    with shuffles_at_most(spark, 100):
+        found = {row.doc_id: list(map(tuple, row.proof)) for row in manifest.proofs(materialize(wanted)).collect()}
+    proofs = {record["doc_id"]: proof for record, *_, proof in plain_manifest(records, 3)[1]}
+    assert found == {doc_id: proofs[doc_id] for doc_id in (0, 2500, 4999)}

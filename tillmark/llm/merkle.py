@@ -68,12 +68,19 @@ class Manifest:
         )
         return cls(summary.root, shape, summary.fields, *tiers)
 
-    def proofs(self) -> DataFrame:
+    def proofs(self, wanted: DataFrame | None = None) -> DataFrame:
         """Each leaf's ``doc_id``, ``leaf`` digest, its source's ``subroot``, and its ``proof``.
 
         A proof lists, from the leaf to the root, the siblings ``before`` and ``after`` each node, end to end.
+        If only the leaves with a ``wanted`` value of ``doc_id`` are asked for, no subtree off their paths is
+        regenerated. An id that is null or not in the manifest gives no row.
         """
-        return self._proofs_of(self.document_tiers[0])
+        tiers = self.document_tiers[:-1]
+        if wanted is None:
+            return self._proofs_of(tiers)
+        leaves = materialize(tiers[0].join(wanted.select("doc_id"), "doc_id", "semi"))
+        on_paths = [_above(leaves, nodes, tier, self.shape) for tier, nodes in enumerate(tiers)]
+        return self._proofs_of(on_paths).join(leaves.select("doc_id"), "doc_id", "semi")
 
     def verify(self, docs: DataFrame) -> DataFrame:
         """``proofs`` with the ``folded_root`` that each leaf's row in ``docs`` gives, and whether it is ``verified``.
@@ -90,7 +97,8 @@ class Manifest:
             .join(by_id, "doc_id", "left")
             .selectExpr(*_PLACE, "doc_id", "digest", "IF(is_intact, digest, other_digest) AS presented")
         )
-        folded = self._proofs_of(claims).withColumn("folded_root", fold_proof("presented", "proof")).drop("presented")
+        proofs = self._proofs_of([claims, *self.document_tiers[1:-1]])
+        folded = proofs.withColumn("folded_root", fold_proof("presented", "proof")).drop("presented")
         return folded.withColumn("verified", F.col("folded_root").eqNullSafe(self.root))
 
     def unlisted(self, docs: DataFrame) -> DataFrame:
@@ -98,12 +106,11 @@ class Manifest:
         listed = group_totals(self.document_tiers[0], ["digest"], copies="count(*)")
         return _leaves(docs, self.fields).join(listed, "digest", "anti").select("doc_id", "digest")
 
-    def _proofs_of(self, leaves: DataFrame) -> DataFrame:
+    def _proofs_of(self, tiers: Sequence[DataFrame]) -> DataFrame:
         top = self.source_tiers[-1].selectExpr(*_PLACE, f"{_NO_PATH} AS proof")
         subroots = _descend(top, self.source_tiers[:-1], self.shape)
         tops = subroots.selectExpr("source AS tree", "0L AS position", "digest AS subroot", "proof")
-        proofs = _descend(tops, [leaves, *self.document_tiers[1:-1]], self.shape)
-        return proofs.drop(*_PLACE).withColumnRenamed("digest", "leaf")
+        return _descend(tops, tiers, self.shape).drop(*_PLACE).withColumnRenamed("digest", "leaf")
 
 
 def write_manifest(
@@ -156,16 +163,25 @@ def _ascend(nodes: DataFrame, folder: str, shape: TreeShape) -> list[DataFrame]:
 
     A tree that gets there sooner than the others has that node in all further tiers.
     """
-    tiers: list[DataFrame] = []
-    last_position = nodes.agg(F.max("position")).first()[0] or 1
-    while True:
-        nodes.write.parquet(path := _tier_folder(folder, len(tiers), shape), compression="zstd")
-        tiers.append(nodes.sparkSession.read.schema(nodes.schema).parquet(path))
-        if not last_position:
-            return tiers
-        last_position //= shape.span
+
+    def stored(level: DataFrame, tier: int) -> DataFrame:
+        level.write.parquet(path := _tier_folder(folder, tier, shape), compression="zstd")
+        return level.sparkSession.read.schema(level.schema).parquet(path)
+
+    tiers = [stored(nodes, 0)]
+    last_position = tiers[0].agg(F.max("position")).first()[0] or 1
+    while last_position:
         subtrees = _subtrees(tiers[-1].select(*_PLACE, "digest"), shape)
-        nodes = subtrees.selectExpr(*_PLACE, f"level_{shape.stride}[0] AS digest")
+        tiers.append(stored(subtrees.selectExpr(*_PLACE, f"level_{shape.stride}[0] AS digest"), len(tiers)))
+        last_position //= shape.span
+    return tiers
+
+
+def _above(leaves: DataFrame, nodes: DataFrame, tier: int, shape: TreeShape) -> DataFrame:
+    """Those ``nodes`` of a tier that share an aligned subtree with one of the leaves or of their ancestors."""
+    needed = leaves.selectExpr("tree", f"position DIV {shape.span ** (tier + 1):d} AS subtree").distinct()
+    placed = nodes.withColumn("subtree", F.expr(f"position DIV {shape.span:d}"))
+    return placed.join(needed, ["tree", "subtree"], "semi").drop("subtree")
 
 
 def _descend(tops: DataFrame, tiers: Sequence[DataFrame], shape: TreeShape) -> DataFrame:
