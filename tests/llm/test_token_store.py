@@ -8,6 +8,7 @@ import pytest
 from tests.llm.support import texts_frame, texts_in
 from tests.support import assert_rows
 from tillmark.llm.corpus import read_documents
+from tillmark.llm.files import arrow_uri
 from tillmark.llm.jobs import stored_token_ids
 from tillmark.llm.perfect_hash import PerfectHash
 from tillmark.llm.token_store import TokenStore, write_token_store
@@ -62,3 +63,14 @@ def test_the_manifest_lists_the_shards_that_were_really_written(spark, tmp_path,
     store = write_token_store(docs, Vocabulary.load(2), str(tmp_path))
     assert store.shard_tokens == [2, 3, 4]
     assert_rows(store.fetch(docs).select("doc_id", "start"), [(0, 0), (1, 2), (2, 5)])
+
+
+def test_the_repeats_of_a_mix_are_stored_once_with_their_number(spark, tmp_path):
+    docs = texts_frame(spark, ["a", "b c"])
+    store = write_token_store(docs.union(docs.where("doc_id = 1")), Vocabulary.load(2), str(tmp_path))
+    assert store.shard_tokens == [5]
+    assert_rows(store.fetch(docs).select("doc_id", "copies"), [(0, 1), (1, 2)])
+
+
+def test_hadoop_names_of_object_stores_are_translated_for_arrow():
+    assert [arrow_uri(f"{scheme}://bucket/a") for scheme in ("s3a", "hdfs")] == ["s3://bucket/a", "hdfs://bucket/a"]

@@ -15,7 +15,6 @@ A fingerprint is a one-to-one scramble of the key, so an absent key is never mis
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -33,14 +32,17 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.arrays import Columns, bytes_of, map_batches, scramble, starts_of, text_slices
 from tillmark.llm.corpus import document_texts
+from tillmark.llm.files import resolve
 from tillmark.llm.perfect_hash import PerfectHash
 from tillmark.llm.tokens import ID_TYPE, Encoder, Vocabulary
 from tillmark.workspace import Intermediates
 
-SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4")])
+SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4"), ("copies", "<u8")])
 
 _MANIFEST = "manifest.json"
 _PLACE_SCHEMA = "doc_id long, shard int, offset long, n_tokens long"
+_SLOT_SCHEMA = f"{_PLACE_SCHEMA}, copies long"
+_FETCHED_SCHEMA = "doc_id long, start long, n_tokens long, ids binary, copies long"
 _TOKENS_PER_BATCH = 2_000_000
 
 
@@ -74,12 +76,13 @@ class TokenStore:
     def fetch(self, keys: DataFrame) -> DataFrame:
         """For each ``doc_id`` in ``keys`` that is stored: its ``start`` in the whole store, ``n_tokens`` and ``ids``.
 
+        ``copies`` is the number of rows that had the id, and so how often a training run should take the document.
         Keys go to the task that has their index part, and then to the one that reads their shard.
         """
         wanted = _with_part(keys.selectExpr("bigint(doc_id) AS doc_id").dropna(), self.index_parts)
-        places = map_batches(_grouped(wanted, self.index_parts, "part"), self._locate, _PLACE_SCHEMA)
+        places = map_batches(_grouped(wanted, self.index_parts, "part"), self._locate, _SLOT_SCHEMA)
         in_file_order = _grouped(places, len(self.shard_tokens), "shard", "offset")
-        return map_batches(in_file_order, self._read, "doc_id long, start long, n_tokens long, ids binary")
+        return map_batches(in_file_order, self._read, _FETCHED_SCHEMA)
 
     def _load_part(self, part: int) -> tuple[PerfectHash, np.ndarray]:
         with _reading(self.location, _index_name(part)) as file:
@@ -93,7 +96,7 @@ class TokenStore:
             index = index or self._load_part(batch["part"][0].as_py())
             doc_ids = batch["doc_id"].to_numpy()
             found, slots = _probe(*index, scramble(doc_ids))
-            yield doc_ids[found], *(slots[name].astype(np.int64) for name in ("shard", "offset", "n_tokens"))
+            yield doc_ids[found], *(slots[name].astype(np.int64) for name in ("shard", "offset", "n_tokens", "copies"))
 
     def _read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -104,7 +107,7 @@ class TokenStore:
                 for _, some in places.groupby(places["n_tokens"].cumsum() // _TOKENS_PER_BATCH):
                     spans = zip(some["offset"], some["n_tokens"], strict=True)
                     ids = [self._read_ids(file, *span).tobytes() for span in spans]
-                    yield some["doc_id"], shard_start + some["offset"], some["n_tokens"], ids
+                    yield some["doc_id"], shard_start + some["offset"], some["n_tokens"], ids, some["copies"]
 
     def _read_ids(self, shard: pa.NativeFile, offset: int, n_tokens: int) -> np.ndarray:
         width = np.dtype(self.id_type).itemsize
@@ -119,8 +122,10 @@ def write_token_store(
     A shard holds the ids of about ``shard_bytes`` of text. A null or empty text is stored as the end id
     alone, and an empty table gives a store in which no key is found. Each file appears under its name
     only when it is whole, so a task that is lost or run twice does no harm.
+
+    Rows that share an id, as the repeats of a mix do, are stored once, and the index has their number.
     """
-    file_system, folder = _resolve(location)
+    file_system, folder = resolve(location)
     if file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
         raise FileExistsError(f"{location} is not empty")
     file_system.create_dir(folder)
@@ -133,11 +138,13 @@ def write_token_store(
         write_shard = partial(_write_shard, vocabulary, location, id_type)
         places = scratch.store(map_batches(in_order, write_shard, _PLACE_SCHEMA))
         sizes = dict(places.groupBy("shard").sum("n_tokens").collect())
-        indexed = _with_part(places, parts).groupBy("part").applyInPandas(
+        copies = docs.groupBy(F.expr("bigint(doc_id) AS doc_id")).agg(F.count("*").alias("copies"))
+        entries = _with_part(places.join(copies.where("copies > 1"), "doc_id", "left").fillna({"copies": 1}), parts)
+        indexed = entries.groupBy("part").applyInPandas(
             lambda group: _write_index_part(location, group["part"][0], group), "part int"
         )
         for part in set(range(parts)) - {row.part for row in indexed.collect()}:
-            _write_index_part(location, part, pd.DataFrame(columns=places.columns, dtype="int64"))
+            _write_index_part(location, part, pd.DataFrame(columns=entries.columns, dtype="int64"))
     # Spark need not make exactly as many ranges as were asked for.
     shard_tokens = [sizes.get(shard, 0) for shard in range(max(sizes, default=0) + 1)]
     manifest = {"id_type": id_type, "index_parts": parts, "shard_tokens": shard_tokens}
@@ -199,18 +206,14 @@ def _index_name(part: int) -> str:
     return f"index-{part:07d}.mph"
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(location if ":/" in location else os.path.abspath(location))
-
-
 def _reading(location: str, name: str) -> pa.NativeFile:
-    file_system, folder = _resolve(location)
+    file_system, folder = resolve(location)
     return file_system.open_input_file(f"{folder}/{name}")
 
 
 @contextmanager
 def _writing(location: str, name: str) -> Iterator[pa.NativeFile]:
-    file_system, folder = _resolve(location)
+    file_system, folder = resolve(location)
     unfinished = f"{folder}/_{name}.{uuid.uuid4().hex}"
     with file_system.open_output_stream(unfinished) as file:
         yield file
