@@ -110,3 +110,13 @@ def test_accuracies_and_a_classifier_are_learnt_from_votes_alone():
     assert accuracies == pytest.approx(true_accuracies, abs=0.02)
     features = np.column_stack([ones, truth + chance.normal(scale=0.3, size=20_000)])
     assert np.mean(np.sign(features @ fit_classifier(features, soft_labels(votes, accuracies), ones)) == truth) > 0.99
+
+
+def test_redacting_a_text_of_megabytes_with_many_spans_nested_and_overlapping_ones(spark):
+    line = "é🛒 some words\n" * 5 + "SECRET"
+    ends = spark.range(len(line), 30_001 * len(line), len(line))
+    many = ends.selectExpr("0L AS doc_id", "id - 6 AS start", "id AS end")
+    tangled = spark.createDataFrame([(1, 1, 5), (1, 1, 5), (1, 2, 3), (1, 4, 7)], many.schema)
+    spans = many.union(tangled).selectExpr("*", "'key' AS kind")
+    redacted = dict(redact(texts_frame(spark, [line * 30_000 + ".", "0123456789", None]), spans).collect())
+    assert redacted == {0: line.replace("SECRET", "[KEY]") * 30_000 + ".", 1: "0[KEY][KEY]789", 2: ""}

@@ -66,18 +66,31 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     )
 
 
-def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text``, with each span replaced by its kind in brackets, such as ``[EMAIL]``."""
-    listed = spans.groupBy("doc_id").agg(*named(spans="sort_array(collect_list(struct(start, end, kind)))"))
-    rewritten = """aggregate(
-        spans, named_struct('done', '', 'reached', 0L),
-        (state, span) -> if(span.end <= state.reached, state, named_struct(
-            'done', state.done || substring(text, int(state.reached + 1), int(span.start - state.reached))
-                || '[' || upper(span.kind) || ']',
-            'reached', span.end)),
-        state -> state.done || substring(text, int(state.reached + 1)))"""
-    with_spans = document_texts(docs).join(listed, "doc_id", "left")
-    return with_spans.selectExpr("doc_id", f"coalesce({rewritten}, text) AS text")
+def redact(docs: DataFrame, spans: DataFrame, block: int = 256) -> DataFrame:
+    """``doc_id`` and ``text``, with each span replaced by its kind in brackets, such as ``[EMAIL]``.
+
+    Spark finds a code point by counting from the start of a string. The stretches between spans are therefore cut
+    from blocks of ``block`` code points and joined once, so the cost is the text's length plus its spans.
+    """
+
+    def stretch(start: str, end: str) -> str:
+        needed = f"transform(sequence({start} DIV {block:d}, {end} DIV {block:d}), n -> get(blocks, int(n)))"
+        return f"substring(array_join({needed}, ''), int({start} % {block:d} + 1), int({end} - {start}))"
+
+    earlier = "PARTITION BY doc_id ORDER BY start, end, kind ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    listed = (
+        spans.selectExpr("doc_id", "start", "end", "kind", f"coalesce(max(end) OVER ({earlier}), 0) AS reached")
+        .where("end > reached")
+        .groupBy("doc_id")
+        .agg(*named(spans="sort_array(collect_list(struct(end, start, reached, kind)))", tail="max(end)"))
+    )
+    blocks = f"IF(spans IS NULL, NULL, regexp_extract_all(text, '(?s).{{1,{block:d}}}', 0)) AS blocks"
+    parts = f"transform(spans, span -> {stretch('span.reached', 'span.start')} || '[' || upper(span.kind) || ']')"
+    rewritten = f"array_join({parts}, '') || substring(text, int(tail + 1))"
+    with_spans = document_texts(docs).join(listed, "doc_id", "left").selectExpr("*", blocks)
+    # As an argument of a lambda, the blocks are cut once per text, wherever the optimiser moves the expression.
+    once = f"transform(array(blocks), blocks -> {rewritten})[0]"
+    return with_spans.selectExpr("doc_id", f"coalesce({once}, text) AS text")
 
 
 def candidate_spans(docs: DataFrame) -> DataFrame:
