@@ -88,7 +88,7 @@ def paragraph_clusters(texts: DataFrame, min_words: int, similarity: Similarity
         members = scratch.store(_collisions(distinct, similarity, scratch))
         shingles = scratch.store(_shingle_sets(texts, distinct.join(members, "node", "left_semi"), similarity))
         to_leaders = scratch.store(_links_to_leaders(members, shingles, similarity.threshold))
-        labels = connected_components(to_leaders.union(_remaining_links(members, to_leaders, shingles, similarity)))
+        labels = connected_components(to_leaders.union(_remaining_links(members, to_leaders, shingles, similarity, scratch)))
         repeated = distinct.join(labels, "node", "left").where("copies > 1 OR label IS NOT NULL")
         clusters = repeated.selectExpr("digest", "coalesce(label, node) AS cluster")
         return materialize(signed.join(clusters, "digest").select("doc_id", "first", "words", "cluster"))
@@ -182,7 +182,7 @@ def _links_to_leaders(members: DataFrame, shingles: DataFrame, threshold: float)
 
 
 def _remaining_links(
-    members: DataFrame, to_leaders: DataFrame, shingles: DataFrame, similarity: Similarity
+    members: DataFrame, to_leaders: DataFrame, shingles: DataFrame, similarity: Similarity, scratch: Intermediates
 ) -> DataFrame:
     """Links between members that do not already hang from the same leader."""
     families = to_leaders.groupBy("node").agg(*named(family="min(other)"))
@@ -192,7 +192,9 @@ def _remaining_links(
         .selectExpr("bucket", "node", "coalesce(family, node) AS family")
     )
     marked = followers.join(group_totals(followers, ["bucket"], settled="min(family)"), "bucket")
-    tiled = into_tiles(marked.selectExpr("bucket", "node", "family <> settled AS active"), similarity.block_size)
+    # Spark does not split a crowded bucket in a join whose partitioning the next join would reuse.
+    marked = scratch.store(marked.selectExpr("bucket", "node", "family <> settled AS active"))
+    tiled = into_tiles(marked, similarity.block_size)
     return compare_tiles(tiled.join(shingles, "node"), partial(_link_tile, similarity.threshold))
 
 

@@ -38,8 +38,9 @@ def remove_repeated_passages(
 
     A paragraph is matched if its cluster has a member in a document with a smaller id, and adjacent matched
     paragraphs go if together they have at least ``min_words`` words. So does any run of that many words that
-    such a document has verbatim, but for spacing and the case of A-Z. Shorter repeats, repeats within one
-    document and the white space around a removal all stay. A null text comes back empty.
+    such a document has verbatim, but for spacing and the case of A-Z, unless its only earlier copies lay in
+    paragraphs that were removed. Shorter repeats, repeats within one document and the white space around a
+    removal all stay. A null text comes back empty.
     """
     texts = document_texts(docs)
     with Intermediates() as scratch:
