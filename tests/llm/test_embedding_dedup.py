@@ -66,3 +66,11 @@ def test_recall_holds_for_unsampled_vectors_when_the_table_dwarfs_the_sample(spa
     true = np.concatenate([(part @ exact.T >= 0.95).sum(axis=1) - 1 for part in np.array_split(exact, 16)])
     assert (found <= true).all() and true.sum() == len(vectors)
     assert int(found.sum()) / len(vectors) >= 0.997
+
+
+def test_waves_change_no_link_and_a_cosine_right_at_the_threshold_links(spark):
+    scattered = np.random.default_rng(0).normal(size=(300, 16)).tolist()
+    frame = spark.createDataFrame(table_of([[1, 0, 0, 0], [1, 1, 1, 1], *scattered]))
+    at_once = sorted(embedding_duplicates(frame, 0.5).collect())
+    assert at_once[:2] == [(0, 1, 0, True), (1, 1, 0, False)]
+    assert_rows(embedding_duplicates(frame, 0.5, Indexing(wave_visits=1)), at_once)

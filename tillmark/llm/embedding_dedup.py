@@ -15,14 +15,15 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
 from tillmark.llm.arrays import Columns, binary_array, bytes_of, map_batches
 from tillmark.llm.corpus import one_row_per_id
-from tillmark.llm.quantizer import Quantizer
+from tillmark.llm.quantizer import Quantizer, k_means, nearest
 from tillmark.llm.tiles import compare_tiles, into_tiles, smallest_reachable, spanning_links
+from tillmark.operators.ranking import top_k
 from tillmark.workspace import Intermediates, materialize
 
 _IS_USABLE = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false)) AND exists(embedding, x -> x <> 0)"
@@ -32,22 +33,28 @@ _SLACK = 1e-3
 _PRODUCTS_AT_A_TIME = 1_000_000
 _TRAINING_PER_LIST = 40
 _HELD_OUT = 4_000
+_PROBES_PER_WAVE = 2
 
 
 @dataclass(frozen=True)
 class Indexing:
     """The quantiser is fitted on a sample; all vectors are then indexed and searched.
 
-    There are about as many lists as the square root of the vectors, and the sample grows beyond
-    ``sample_size`` as far as needed to give each list 40. ``recall`` is the share of links right at the
-    threshold that the probes must find among vectors outside the sample. A task compares about
-    ``block_size`` vectors with as many at a time.
+    The sample is ``sample_size`` vectors and 4,000 more, however large the table. There are about as many
+    lists as the square root of the vectors, up to about ``max_lists``. Those that the sample is too small for
+    are learnt by tasks, which return only centroids. ``recall`` is the share of links right at the threshold
+    that the probes must find among vectors that had no part in the fit.
+
+    A task compares about ``block_size`` vectors with as many at a time. Lists are searched in waves that free
+    their shuffle files, each with two visits per vector or ``wave_visits`` if that is more. Neither changes a link.
     """
 
     sample_size: int = 20_000
     subspace_width: int = 8
     recall: float = 0.999
     block_size: int = 1024
+    max_lists: int = 32_768
+    wave_visits: int = 2_000_000
 
 
 def embedding_duplicates(embeddings: DataFrame, min_cosine: float = 0.95, indexing: Indexing = Indexing()) -> DataFrame:
@@ -82,20 +89,51 @@ def embedding_duplicates(embeddings: DataFrame, min_cosine: float = 0.95, indexi
 
 def _search(vectors: DataFrame, count: int, min_cosine: float, indexing: Indexing, scratch: Intermediates) -> DataFrame:
     """Per tile and linked ``node``, the vectors it ``links`` with there and an ``other`` node of its component."""
-    training, held_out = _samples(vectors, count, max(indexing.sample_size, _TRAINING_PER_LIST * math.isqrt(count)))
-    lists = max(1, min(math.isqrt(count), len(training) // _TRAINING_PER_LIST))
-    quantizer = Quantizer.fit(training, lists, indexing.subspace_width)
-    encode = partial(_encode_partition, quantizer, quantizer.sufficient_probes(held_out, min_cosine, indexing.recall))
+    training, held_out = _samples(vectors, count, indexing.sample_size)
+    lists = min(math.isqrt(count), indexing.max_lists)
+    centroids = k_means(training, max(1, min(lists, len(training) // _TRAINING_PER_LIST)))
+    first, further = indexing.sample_size + _HELD_OUT, lists * _TRAINING_PER_LIST
+    if len(centroids) < lists and first + further <= count:
+        centroids = _divided(centroids, vectors.where(_lot(count).between(first, first + further - 1)), lists)
+    quantizer = Quantizer.fit(training, centroids, indexing.subspace_width)
+    probes = quantizer.sufficient_probes(held_out, min_cosine, indexing.recall)
+    encode = partial(_encode_partition, quantizer, probes)
     schema = f"{vectors.schema.toDDL()}, lists array<int>, codes binary, error float"
     index = scratch.store(map_batches(vectors, encode, schema))
     visits = index.selectExpr("*", "explode(lists) AS bucket").withColumn("active", F.expr("bucket = lists[0]"))
     link = partial(_link_tile, quantizer, min_cosine)
-    return compare_tiles(into_tiles(visits, indexing.block_size), link, _FOUND_SCHEMA)
+    waves = math.ceil(count * probes / max(indexing.wave_visits, count * _PROBES_PER_WAVE))
+    tiled = (into_tiles(visits.where(F.col("bucket") % waves == wave), indexing.block_size) for wave in range(waves))
+    return reduce(DataFrame.union, (scratch.store(compare_tiles(tiles, link, _FOUND_SCHEMA)) for tiles in tiled))
+
+
+def _lot(count: int) -> Column:
+    """A fixed random number below ``count`` for each vector, by whose ranges disjoint samples are drawn."""
+    return F.pmod(F.xxhash64("node"), F.lit(count))
+
+
+def _divided(centroids: np.ndarray, drawn: DataFrame, lists: int) -> np.ndarray:
+    """About ``lists`` centroids. A task divides the cell of each given one, by a bounded sample of that cell."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield *batch.columns, nearest(_unit_vectors(batch["embedding"]), centroids, 1)[:, 0]
+
+    def divide(cell: pa.Table) -> pa.Table:
+        points = _unit_vectors(cell.sort_by("rank")["embedding"].combine_chunks()).astype(np.float32)
+        centres = k_means(points, max(1, round(len(points) / _TRAINING_PER_LIST)))
+        return pa.table({"cell": cell["cell"][:1], "centres": [centres.tobytes()]})
+
+    in_cells = map_batches(drawn, assign, f"{drawn.schema.toDDL()}, cell long")
+    most = 4 * _TRAINING_PER_LIST * math.ceil(lists / len(centroids))
+    cells = top_k(in_cells, ["cell"], [F.xxhash64("node")], most).groupBy("cell")
+    divided = sorted(cells.applyInArrow(divide, "cell long, centres binary").collect())
+    return np.frombuffer(b"".join(row.centres for row in divided), np.float32).reshape(-1, centroids.shape[1])
 
 
 def _samples(vectors: DataFrame, count: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """About ``size`` unit vectors to fit the quantiser on, if there are that many, and others to calibrate it on."""
-    drawn = vectors.where(F.pmod(F.xxhash64("node"), F.lit(count)) < size + _HELD_OUT)
+    drawn = vectors.where(_lot(count) < size + _HELD_OUT)
     in_fixed_order = drawn.orderBy(F.xxhash64("node")).limit(size + _HELD_OUT)
     chunks = filter(len, in_fixed_order.toArrow()["embedding"].chunks)
     sample = np.concatenate([_unit_vectors(chunk).astype(np.float32) for chunk in chunks])

@@ -25,20 +25,19 @@ class Quantizer:
     codebooks: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int, subspace_width: int) -> Quantizer:
-        sample = sample.astype(np.float32)
-        centroids = _k_means(sample, lists)
-        parts = _subspaces(sample - centroids[_nearest(sample, centroids, 1)[:, 0]], subspace_width)
-        return cls(centroids, np.stack([_k_means(part, _CODEWORDS) for part in parts]))
+    def fit(cls, sample: np.ndarray, centroids: np.ndarray, subspace_width: int) -> Quantizer:
+        """Learn the codebooks from what the ``centroids`` leave of a sample."""
+        parts = _subspaces(sample - centroids[nearest(sample, centroids, 1)[:, 0]], subspace_width)
+        return cls(centroids, np.stack([k_means(part, _CODEWORDS) for part in parts]))
 
     def nearest_lists(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` nearest lists of each vector, its own first."""
-        return _nearest(vectors.astype(np.float32), self.centroids, count)
+        return nearest(vectors.astype(np.float32), self.centroids, count)
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A byte per vector and subspace, and how far each vector is from what these codes stand for."""
         parts = _subspaces(vectors - self.centroids[lists], self.codebooks.shape[2])
-        codes = np.stack([_nearest(part, book, 1)[:, 0] for part, book in zip(parts, self.codebooks, strict=True)])
+        codes = np.stack([nearest(part, book, 1)[:, 0] for part, book in zip(parts, self.codebooks, strict=True)])
         missed = parts - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return np.ascontiguousarray(codes.T, np.uint8), np.sqrt((missed**2).sum(axis=(0, 2)))
 
@@ -79,7 +78,8 @@ def _subspaces(vectors: np.ndarray, width: int) -> np.ndarray:
     return np.ascontiguousarray(padded.reshape(len(vectors), -1, width).swapaxes(0, 1))
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+def nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of each point's ``count`` nearest centres, nearest first."""
     half_norms, step, found = (centres**2).sum(axis=1) / 2, max(1, _DISTANCES_AT_A_TIME // len(centres)), []
     for start in range(0, len(points), step):
         remoteness = half_norms - points[start : start + step] @ centres.T
@@ -87,10 +87,11 @@ def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _k_means(points: np.ndarray, count: int) -> np.ndarray:
+def k_means(points: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` centres by Lloyd's steps. The same points in the same order give the same centres."""
     centres = points[np.random.default_rng(0).permutation(len(points))[:count]]
     for _ in range(_LLOYD_STEPS):
-        owners = _nearest(points, centres, 1)[:, 0]
+        owners = nearest(points, centres, 1)[:, 0]
         sizes = np.bincount(owners, minlength=len(centres))
         sums = np.stack([np.bincount(owners, column, len(centres)) for column in points.T], axis=1)
         centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
