@@ -25,29 +25,46 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Learn the languages from the labelled documents, and drop those that are in none of them.
 
     A text without a letter always goes. A missing label is no reason to drop a document, but a corpus
-    without any label has no languages and keeps nothing.
+    without any label has no languages and keeps nothing. Null and empty texts have no letter; all others are
+    judged whole. Repeated rows count once for learning and stay or go together. Extra columns pass through.
     """
     return keep_identified(docs, train_language_model(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of those whose texts differ in white space at most."""
+    """Keep the document with the smallest id of those whose texts differ in white space at most.
+
+    A null text is empty, and long ones are compared whole. Rows without an id go, and of rows that share one a
+    single row stays. Extra columns pass through, and an empty table stays empty.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of linked SimHash fingerprints."""
+    """Keep the document with the smallest id of each group of linked SimHash fingerprints.
+
+    Every word of a text counts, and null texts and those without words form one group. Rows without an id go,
+    and of rows that share one a single row stays. Extra columns pass through, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source has its target share. A repeat keeps its ``doc_id``."""
+    """Leave out or repeat documents so that each source has its target share. A repeat keeps its ``doc_id``.
+
+    Null is a source like any other. A document is taken whole, and once if it has no words. Rows without an id
+    go, and rows that share one are one document. Extra columns pass through, and an empty table stays empty.
+    """
     docs = one_row_per_id(docs)
     return repeat_documents(docs, standard_mix(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, in pieces, with their checksum and their place in a training sequence."""
+    """The token ids of every row, in pieces, with their checksum and their place in a training sequence.
+
+    A null or empty text is the end id alone, and a long one is cut into pieces. Repeated rows and rows without an
+    id are all packed. Other columns are not read, and an empty table gives no pieces.
+    """
     return pack_documents(docs, Vocabulary.load(PACKING_END_ID)).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -61,3 +61,11 @@ def test_repeated_rows_are_all_packed_even_if_no_two_fit_together(spark):
     rows = pack_documents(docs, Vocabulary.load(0), Packing(capacity=10, bins_per_task=4)).collect()
     assert Counter(row.doc_id for row in rows) == {1: 20, None: 1}
     assert sequence_fills(rows, 10) == [6] * 21
+
+
+def test_a_task_packs_texts_of_megabytes_in_several_passes(spark):
+    words = [1_100_000, 700, 1_100_500, 300]
+    docs = texts_frame(spark, [" a" * count for count in words], partitions=1)
+    rows = pack_documents(docs, Vocabulary.load(0), Packing(tokens_per_round=1000)).drop("ids").collect()
+    assert [sum(row.length for row in rows if row.doc_id == key) for key in range(4)] == [n + 1 for n in words]
+    assert len(sequence_fills(rows, 2048)) <= (sum(words) + 4) // 2048 + 2

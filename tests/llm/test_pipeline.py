@@ -1,5 +1,6 @@
 """The pipeline stage by stage, and what all jobs make of empty tables and repeated rows."""
 
+import random
 import re
 from collections import Counter
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import odd_documents, words_of
+from tests.llm.support import odd_documents, prose, words_of
 from tests.llm.test_packing import sequence_fills
 from tests.llm.test_simhash import components_by_all_pairs, plain_fingerprint
 from tillmark.llm import jobs
@@ -62,3 +63,20 @@ def test_empty_tables_repeated_ids_and_rows_of_nulls(spark, corpus_of, job):
     assert job(spark, corpus_of([])).collect() == []
     repeated = [{"doc_id": 3, "text": text, "lang": "en"} for text in ("same words", "same words", "other words")]
     assert len(job(spark, corpus_of([*repeated, {}])).collect()) == ROWS_OF_REPEATED_INPUT[job]
+
+
+def test_a_text_of_megabytes_is_taken_whole_by_the_pipeline_and_the_jobs_beside_it(spark, corpus_of, plain_ids):
+    chance = random.Random(0)
+    lines = [prose(chance, 100) for _ in range(4000)]
+    text = "\n".join(lines)
+    texts = [text, text.replace("\n", " \n"), f"{text} th", lines[-1]]
+    folder = corpus_of([{"doc_id": key, "text": text, "lang": "en"} for key, text in enumerate(texts)])
+    ids = plain_ids(text)
+
+    pieces = {row[:2]: row.ids for row in corpus_pipeline.run(spark, folder).collect()}
+    assert len(text) > 2 << 20 and {doc_id for doc_id, _ in pieces} == {0, 3}
+    assert b"".join(pieces[key] for key in sorted(pieces) if key[0] == 0) == np.array([*ids, 0], "<u4").tobytes()
+    assert min(jobs.stored_token_ids(spark, folder).collect()).n_tokens == len(ids) + 1
+    assert min(jobs.document_likelihoods(spark, folder).collect()).n_tokens == 400_001
+    removed = dict(jobs.deduplicated_passages(spark, folder).select("doc_id", "removed_words").collect())
+    assert removed == {0: 0, 1: 400_000, 2: 400_001, 3: 100}

@@ -27,15 +27,17 @@ def read_conversations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows that have an id, each id once. Of rows that share one, the last in the order of their JSON stays.
+    """The rows that have an id, each id once. Of rows that share one, the last by ``text`` and then by JSON stays.
 
+    So all operators keep the same text of a document, whichever other columns they read.
     The ids are checked on their own first, so a table that is in order is never shuffled.
     """
     identified = rows.where(F.col(key).isNotNull())
     if identified.select(key).groupBy(key).count().where("count > 1").isEmpty():
         return identified
     whole = identified.select(key, F.struct("*").alias("row"))
-    return whole.groupBy(key).agg(F.max_by("row", F.to_json("row")).alias("row")).select("row.*")
+    text = F.expr("coalesce(string(row.text), '')" if "text" in rows.columns else "''")
+    return whole.groupBy(key).agg(F.max_by("row", F.struct(text, F.to_json("row"))).alias("row")).select("row.*")
 
 
 def document_texts(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
-from tillmark.llm.arrays import Columns, map_batches, starts_of, text_slices
+from tillmark.llm.arrays import starts_of, text_slices
 from tillmark.llm.corpus import document_texts
 from tillmark.llm.key_sets import KeyFilter, pair_keys, recurring_keys
 from tillmark.llm.key_tables import QUESTIONS, KeyTable, answered_values, questions
