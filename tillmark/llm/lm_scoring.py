@@ -36,6 +36,7 @@ _MIN_COUNT = 3
 _BYTES_PER_DISTINCT_WORD = 32
 _SLICES_COUNTED_TOGETHER = 4
 _SLICES_PACKED_TOGETHER = 2
+_MIN_BLOCKS_PER_WAVE = 16
 _SUMS = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "log_counts": "double", "gain": "double"}
 
 
@@ -71,12 +72,12 @@ def train_suffix_model(docs: DataFrame, max_depth: int = 3) -> SuffixModel:
             candidates = partial(_candidate_runs, len(tables), KeyFilter.of(tables[-1]))
             tables.append(scratch.store(recurring_keys(texts, candidates, ["context", "suffix"], _MIN_COUNT, tokens)))
         root = tables[0].withColumn("chance", (F.col("count") + 1) / (tokens + distinct + 1))
-        gains = scratch.store(fit_gains(root, tables[1:], tokens, scratch))
-        states = dict(gains.where("is_state").groupBy("depth").agg(F.count("*")).collect())
+        gains = fit_gains(root, tables[1:], tokens, scratch)
+        per_depth = (f"count_if(is_state AND depth = {depth})" for depth in range(len(tables)))
+        _, *states = gains.selectExpr(*per_depth).first()
         by_run = gains.selectExpr("IF(is_state, ~key, key) AS key", "gain AS value")
         weights = KeyTable.of(by_run.union(vocabulary.selectExpr("~key", "log10(count + 1)")))
-        depths = range(1, len(tables))
-        return SuffixModel(tokens, distinct, [states.get(depth, 0) for depth in depths], weights, KeyFilter.of(by_run))
+        return SuffixModel(tokens, distinct, states, weights, KeyFilter.of(by_run))
 
 
 def score_documents(docs: DataFrame, model: SuffixModel, block_bytes: int = 4 << 20, waves: int = 3) -> DataFrame:
@@ -86,13 +87,15 @@ def score_documents(docs: DataFrame, model: SuffixModel, block_bytes: int = 4 <<
     alone. All unseen words count as one symbol, so both are finite even for a model trained on nothing.
 
     Ids deal the texts into blocks of about ``block_bytes``, so a task that is run again asks the same questions.
-    Blocks are scored in ``waves``, each of which frees its shuffle files before the next. Neither affects a score.
+    Blocks are scored in up to ``waves`` waves, each of which frees its shuffle files before the next. A wave
+    reads the whole model, so a few blocks get none of their own. Neither blocks nor waves affect a score.
     """
     texts, buckets = document_texts(docs), model.weights.buckets
     blocks = _text_bytes(texts) // block_bytes + 1
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
     runs, sums = partial(_runs, len(model.states), model.in_tree), []
-    for wave in range(min(waves, blocks)):
+    waves = min(waves, math.ceil(blocks / _MIN_BLOCKS_PER_WAVE))
+    for wave in range(waves):
         in_blocks = dealt.where(F.col("block") % waves == wave).groupBy("block")
         asked = in_blocks.applyInArrow(lambda block: _ask(block, runs(block), buckets), QUESTIONS)
         summed = in_blocks.cogroup(model.weights.answer(asked).groupBy("block")).applyInArrow(

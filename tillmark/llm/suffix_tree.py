@@ -21,6 +21,7 @@ from tillmark.functions.columns import named
 from tillmark.workspace import Intermediates
 
 _DISCOUNT = 0.75
+_ANCESTORS = ("parent", "grandparent")
 
 
 def fit_gains(root: DataFrame, tables: Sequence[DataFrame], tokens: int, scratch: Intermediates) -> DataFrame:
@@ -31,33 +32,42 @@ def fit_gains(root: DataFrame, tables: Sequence[DataFrame], tokens: int, scratch
     its listed symbols cost by the Bayesian information criterion. All suffixes of a state are states too.
 
     ``root`` has the ``key``, ``count`` and ``chance`` of words, and ``tables`` the listed runs of each depth.
+    Keys differ between depths, so all depths are fitted by the same few joins, and ``tables`` are released.
     The result has each ``gain`` with its ``depth`` and ``key``, and whether it ``is_state``.
     """
-    fitted, shorter = [], root.selectExpr("*", "0L AS suffix")
-    for runs in tables:
-        shorter = scratch.store(
-            runs.join(shorter.selectExpr("key AS suffix", "chance AS inherited"), "suffix")
-            .join(shorter.selectExpr("key AS context", "count AS total", "suffix AS parent"), "context")
-            .selectExpr("*", f"(count - {_DISCOUNT}D) / total AS chance"),
-            replacing=runs,
-        )
-        fitted.append(shorter)
+    runs = _with_chances(root, tables, scratch)
     escape = "ln((1 - sum(chance)) / (1 - sum(inherited)))"
     divergence = f"sum(chance * ln(chance / inherited)) + (1 - sum(chance)) * {escape}"
-    measures = named(escape=escape, divergence=divergence, listed="count(*)")
-    gains = [root.selectExpr("0 AS depth", "key", "0D AS gain", "false AS is_state").limit(0)]
-    parents = root.selectExpr("key AS context", "true AS is_parent").limit(0)
-    for depth, runs in reversed(list(enumerate(fitted, 1))):
-        states = scratch.store(
-            runs.groupBy("context", "total", "parent")
-            .agg(*measures)
-            .join(parents, "context", "left")
-            .where(f"is_parent OR total * divergence > listed * {math.log(tokens) / 2!r}D")
-            .select("context", "parent", "escape")
-        )
-        listed = runs.join(states.select("context", "escape"), "context")
-        gains.append(states.selectExpr(f"{depth}", "~context", "escape / ln(10)", "true"))
-        beyond_escape = "(ln(chance / inherited) - escape) / ln(10)"
-        gains.append(listed.selectExpr(f"{depth}", "key", beyond_escape, "false"))
-        parents = states.selectExpr("parent AS context", "true AS is_parent").distinct()
-    return reduce(DataFrame.union, gains)
+    passes = f"total * ({divergence}) > count(*) * {math.log(max(tokens, 1)) / 2!r}D"
+    contexts = runs.groupBy("depth", "context", "total", *_ANCESTORS).agg(*named(escape=escape, is_state=passes))
+    for _ in range(1, len(tables), len(_ANCESTORS)):
+        contexts = _with_ancestors_of_states(contexts)
+    states = scratch.store(contexts.where("is_state").select("depth", "context", "escape"))
+    listed = runs.join(states.drop("depth"), "context").selectExpr(
+        "depth", "key", "(ln(chance / inherited) - escape) / ln(10) AS gain", "false AS is_state"
+    )
+    gains = scratch.store(listed.union(states.selectExpr("depth", "~context", "escape / ln(10)", "true")))
+    scratch.release(runs, states)
+    return gains
+
+
+def _with_chances(root: DataFrame, tables: Sequence[DataFrame], scratch: Intermediates) -> DataFrame:
+    """Each run's ``chance``, the one ``inherited`` from its suffix, and the ``total`` and ancestors of its context."""
+    words = root.selectExpr("*", "bigint(NULL) AS context", "bigint(NULL) AS suffix")
+    levels, is_inner = enumerate([words.drop("chance"), *tables]), f"depth < {len(tables)}"
+    runs = reduce(DataFrame.unionByName, (table.selectExpr("*", f"{depth} AS depth") for depth, table in levels))
+    contexts = runs.where(is_inner).selectExpr("key AS context", "count AS total", "suffix AS parent")
+    chance = f"(count - {_DISCOUNT}D) / total AS chance"
+    estimated = scratch.store(runs.where("depth > 0").join(contexts, "context").selectExpr("* EXCEPT (count)", chance))
+    scratch.release(*tables)
+    shorter = estimated.where(is_inner).selectExpr("key AS suffix", "chance AS inherited", "parent AS grandparent")
+    suffixes = shorter.union(words.select("key", "chance", "suffix"))
+    return scratch.store(estimated.join(suffixes, "suffix").drop("suffix"), replacing=estimated)
+
+
+def _with_ancestors_of_states(contexts: DataFrame) -> DataFrame:
+    """Make states of the parent and the grandparent of every state. Tasks combine the marks for a common one."""
+    marked = f"explode(IF(is_state, array(context, {', '.join(_ANCESTORS)}), array(context))) AS marked"
+    own = {name: f"max(IF(marked = context, {name}, NULL))" for name in ("depth", *_ANCESTORS, "escape")}
+    marks = contexts.selectExpr("*", marked).where("marked IS NOT NULL").groupBy("marked")
+    return marks.agg(*named(**own, is_state="bool_or(is_state)")).withColumnRenamed("marked", "context")
