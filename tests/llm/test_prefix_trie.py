@@ -50,7 +50,8 @@ def tangled_turns():
         for turn in range(chance.randint(1, 9)):
             text = chance.choices(["hi", "é", "", None], [12, 2, 1, 1])[0]
             role = chance.choices(["user", "use", None], [20, 1, 1])[0]
-            turns += [(conv_id, chance.choices([turn, 3, None], [20, 1, 1])[0], role, text)] * chance.choice([1] * 9 + [2])
+            (number,) = chance.choices([turn, 3, None], [20, 1, 1])
+            turns += [(conv_id, number, role, text)] * chance.choice([1] * 9 + [2])
     return turns + [(20_001, 0, "a", "bc"), (20_002, 0, "ab", "c")]
 
 
@@ -75,7 +76,8 @@ def test_neither_a_common_opening_nor_a_long_conversation_makes_a_large_shard(sp
         return sweep(nodes, *arguments)
 
     monkeypatch.setattr(module, "subtree_totals", measured)
-    short = spark.range(6000).selectExpr("id DIV 2 AS conv_id", "id AS turn", "IF(id % 2 = 0, 'hi', string(id)) AS text")
+    greeting_first = "IF(id % 2 = 0, 'hi', string(id)) AS text"
+    short = spark.range(6000).selectExpr("id DIV 2 AS conv_id", "id AS turn", greeting_first)
     turns = short.union(spark.range(3000).selectExpr("-1", "id", "'hi'")).withColumn("role", F.lit("user"))
     nodes = prefix_trie(turns, sharding=Sharding(branches=64, levels=100)).nodes
     assert max(sizes) <= 100

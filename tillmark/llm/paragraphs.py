@@ -88,7 +88,8 @@ def paragraph_clusters(texts: DataFrame, min_words: int, similarity: Similarity
         members = scratch.store(_collisions(distinct, similarity, scratch))
         shingles = scratch.store(_shingle_sets(texts, distinct.join(members, "node", "left_semi"), similarity))
         to_leaders = scratch.store(_links_to_leaders(members, shingles, similarity.threshold))
-        labels = connected_components(to_leaders.union(_remaining_links(members, to_leaders, shingles, similarity, scratch)))
+        remaining = _remaining_links(members, to_leaders, shingles, similarity, scratch)
+        labels = connected_components(to_leaders.union(remaining))
         repeated = distinct.join(labels, "node", "left").where("copies > 1 OR label IS NOT NULL")
         clusters = repeated.selectExpr("digest", "coalesce(label, node) AS cluster")
         return materialize(signed.join(clusters, "digest").select("doc_id", "first", "words", "cluster"))

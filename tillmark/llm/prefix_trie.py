@@ -88,8 +88,9 @@ def prefix_trie(
     end at the root. Without any conversation there is no root either.
     """
     digest = F.unhex(F.sha2(F.concat_ws(":", F.octet_length("role"), "role", "text"), 256))
+    size = F.octet_length("text") if size is None else size
     with Intermediates() as scratch:
-        numbered = numbered_turns(turns, digest=digest, size=F.octet_length("text") if size is None else size)
+        numbered = numbered_turns(turns, sharding.levels, digest=digest, size=size)
         ids = turns.select("conv_id")
         if conversations is not None:
             ids = ids.union(conversations.select("conv_id"))
@@ -121,27 +122,30 @@ def prefix_trie(
         )
 
 
-def numbered_turns(turns: DataFrame, **values: Column) -> DataFrame:
+def numbered_turns(turns: DataFrame, turns_per_task: int = Sharding.levels, **values: Column) -> DataFrame:
     """Each turn's ``conv_id``, its ``depth`` from 1, and the ``values`` made of its ``role`` and ``text``.
 
     A null role or text is empty. Turns ascend by ``turn``, null first, and ties by role and text. A repeated row is
-    a turn each time. Rows without a ``conv_id`` are left out, and no other column is read. Only tied turns take
-    their text into the sort, which spreads a conversation of any length over tasks.
+    a turn each time. Rows without a ``conv_id`` are left out, and no other column is read.
+
+    Texts enter the sort only for conversations that may have ties, which is so unless each turn's number sets a
+    bit of its own in one word. A conversation of more than ``turns_per_task`` turns is spread over tasks.
     """
     cleaned = turns.where("conv_id IS NOT NULL").selectExpr(
-        "bigint(conv_id) AS conv_id",
-        "turn",
-        "coalesce(string(role), '') AS role",
-        "coalesce(string(text), '') AS text",
-        "xxhash64(conv_id, turn) AS place",
+        "bigint(conv_id) AS conv_id", "turn", "coalesce(string(role), '') AS role", "coalesce(string(text), '') AS text"
     )
-    with Intermediates() as scratch:
-        ties = scratch.store(cleaned.groupBy("place").agg(*named(is_tied="count(*) > 1")).where("is_tied"))
-        order = {"turn": "turn", "tie": "IF(is_tied, struct(role, text), NULL)", "copy": "spark_partition_id()"}
-        marked = lookup(cleaned, ties, ["place"], "left")
-        reduced = scratch.store(marked.select("conv_id", *named(one="1L", **order, **values)))
-        counted = with_running_total(reduced, ["conv_id"], list(order), "one")
-    return counted.selectExpr("conv_id", "before + 1 AS depth", *values)
+    bits = "coalesce(bit_count(bit_or(shiftleft(1L, try_cast(string(turn) AS INT)))), 0)"
+    sizes, is_long = cleaned.groupBy("conv_id").agg(*named(turns="count(*)", bits=bits)), f"turns > {turns_per_task:d}"
+    irregular = materialize(sizes.where(f"turns > bits OR {is_long}").drop("bits"))
+    order = {"turn": "turn", "tie": "IF(turns IS NULL, NULL, struct(role, text))"}
+    reduced = lookup(cleaned, irregular, ["conv_id"], "left").select("conv_id", "turns", *named(**order, **values))
+    depth = "bigint(row_number() OVER (PARTITION BY conv_id ORDER BY turn, tie)) AS depth"
+    numbered = reduced.where(f"({is_long}) IS NOT TRUE").selectExpr("conv_id", depth, *values)
+    if irregular.where(is_long).isEmpty():
+        return numbered
+    long_ones = materialize(reduced.where(is_long).selectExpr("*", "1L AS one", "spark_partition_id() AS copy"))
+    counted = with_running_total(long_ones, ["conv_id"], [*order, "copy"], "one")
+    return numbered.union(counted.selectExpr("conv_id", "before + 1", *values))
 
 
 def _steps(numbered: DataFrame, ids: DataFrame, levels: int) -> DataFrame:
@@ -160,7 +164,9 @@ def _paths(steps: DataFrame) -> DataFrame:
     Nodes below the same node of the first band's last level have the same ``trunk``.
     """
     earlier_bands = "OVER (PARTITION BY member ORDER BY band)"
-    bands = steps.groupBy("member", "band").agg(*named(**{half: f"bit_xor(step_{half})" for half in _HALVES}))
+    in_several_bands = steps.limit(0) if steps.where("band > 0").isEmpty() else steps
+    changes = named(**{half: f"bit_xor(step_{half})" for half in _HALVES})
+    bands = in_several_bands.groupBy("member", "band").agg(*changes)
     anchors = bands.selectExpr(
         "member",
         "band",
