@@ -56,11 +56,12 @@ def test_only_the_newest_whole_version_of_a_slice_is_ever_published(spark, selli
     assert_rows(newer.report_table(spark).read().select("Nb_transactions_Tous_Clients"), [(1,), (1,)])
 
 
-def test_slices_staged_by_a_process_that_has_ended_are_published_and_its_files_reported(spark, selling, tmp_path, capsys):
+def test_slices_staged_by_an_ended_process_are_published_and_its_files_reported(spark, selling, tmp_path, capsys):
     settings = selling(0, 0, 2)
-    storage = [f"--destination={settings.destination}", f"--destination-path={settings.destination_path}", f"--now={NOW}"]
+    storage = [f"--destination={settings.destination}", f"--destination-path={settings.destination_path}"]
+    storage.append(f"--now={NOW}")
     session = {"spark.master": "local[2]", "spark.sql.shuffle.partitions": "2"}
-    session |= {"spark.sql.warehouse.dir": str(tmp_path / "warehouse"), "spark.checkpoint.dir": str(tmp_path / "shared")}
+    session |= {"spark.sql.warehouse.dir": str(tmp_path / "tables"), "spark.checkpoint.dir": str(tmp_path / "shared")}
     stage = [f"--source-dir={settings.source_dir}", "--countries=ESP", "--last-n-months=1", "--stage-only"]
     command = [sys.executable, "-m", "tillmark", *storage, *stage, f"--spark-settings={json.dumps(session)}"]
     staged = json.loads(subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=300))

@@ -55,7 +55,8 @@ def test_a_one_day_upsert_rewrites_only_the_files_that_overlap_it(spark, opened,
 def test_any_keys_stay_unique_while_their_ranges_divide(spark, opened):
     # Made up for the test: keys that a folder name cannot hold or tell apart.
     chance, stored = random.Random(0), {}
-    tickets = [None, "", "A", "a", "a/b", "a b", "%2F", "é", "🛒", "x" * 300 + "1", "x" * 300 + "2", *map(str, range(40))]
+    tickets = [None, "", "A", "a", "a/b", "a b", "%2F", "é", "🛒", "x" * 300 + "1", "x" * 300 + "2"]
+    tickets += map(str, range(40))
     days = [None, date(2025, 1, 1), date(2025, 1, 2), date(2025, 2, 1)]
     for version in range(4):
         keys = [(chance.choice(days), chance.choice(tickets)) for _ in range(70)]

@@ -54,7 +54,8 @@ def test_buckets_divide_as_the_state_grows_and_each_is_compacted_on_its_own(spar
         totals.update(keys)
         changes.unpersist()
     assert_rows(journal.read(), totals.items())
-    slots = Counter(path.partition("/")[0] for (path,) in spark.sql(f"SHOW PARTITIONS {journal.name}_batches").collect())
+    partitions = spark.sql(f"SHOW PARTITIONS {journal.name}_batches").collect()
+    slots = Counter(path.partition("/")[0] for (path,) in partitions)
     assert len(slots) > 2 and max(slots.values()) <= 3
 
 
