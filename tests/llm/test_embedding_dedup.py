@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.llm.support import assert_matches_corpus_sql
-from tests.support import assert_rows
+from tests.support import assert_rows, stages_run
 from tillmark.llm.embedding_dedup import Indexing, embedding_duplicates
 from tillmark.llm.jobs import embedding_components
 from tillmark.llm.sql import EMBEDDING_COMPONENTS
@@ -74,3 +74,16 @@ def test_waves_change_no_link_and_a_cosine_right_at_the_threshold_links(spark):
     at_once = sorted(embedding_duplicates(frame, 0.5).collect())
     assert at_once[:2] == [(0, 1, 0, True), (1, 1, 0, False)]
     assert_rows(embedding_duplicates(frame, 0.5, Indexing(wave_visits=1)), at_once)
+
+
+def test_blocks_that_stay_empty_count_no_link_twice(spark):
+    crowd = np.ones(8) + np.random.default_rng(0).normal(scale=0.01, size=(12, 8))
+    result = embedding_duplicates(spark.createDataFrame(table_of(crowd.tolist())), 0.95, Indexing(block_size=1))
+    assert_rows(result, [(vec_id, 11, 0, vec_id == 0) for vec_id in range(12)])
+
+
+def test_vectors_are_shuffled_only_once_to_the_lists_that_they_probe(spark, no_broadcasts):
+    frame = spark.createDataFrame(table_of(np.random.default_rng(0).normal(size=(2000, 64)).tolist()))
+    with stages_run(spark) as stages:
+        assert embedding_duplicates(frame).where("n_links > 0").isEmpty()
+    assert len({stage.stageId() for stage in stages if stage.shuffleWriteRecords() > 2 * 2000}) == 1

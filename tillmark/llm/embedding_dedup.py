@@ -100,13 +100,19 @@ def _search(vectors: DataFrame, count: int, min_cosine: float, indexing: Indexin
     encode = partial(_encode_partition, quantizer, probes)
     schema = f"{vectors.schema.toDDL()}, lists array<int>, codes binary, error float"
     index = scratch.store(map_batches(vectors, encode, schema))
-    visits = index.selectExpr("*", "explode(lists) AS bucket").withColumn("active", F.expr("bucket = lists[0]"))
     link = partial(_link_tile, quantizer, min_cosine)
     waves = math.ceil(count * probes / max(indexing.wave_visits, count * _PROBES_PER_WAVE))
-    tiled = (into_tiles(visits.where(F.col("bucket") % waves == wave), indexing.block_size) for wave in range(waves))
+    in_waves = (_visits(index).where(F.col("bucket") % waves == wave) for wave in range(waves))
+    tiled = (into_tiles(visits, indexing.block_size, few_buckets=True) for visits in in_waves)
     return reduce(DataFrame.union, (scratch.store(compare_tiles(tiles, link, _FOUND_SCHEMA)) for tiles in tiled))
 
 
+def _visits(index: DataFrame) -> DataFrame:
+    """Each vector in every list that it probes. Only to its own, where it is ``active``, does it bring all of them."""
+    probing = index.selectExpr("*", "explode(lists) AS bucket").withColumn("active", F.expr("bucket = lists[0]"))
+    return probing.withColumn("lists", F.expr("IF(active, lists, slice(lists, 1, 1))"))
+
+
 def _lot(count: int) -> Column:
     """A fixed random number below ``count`` for each vector, by whose ranges disjoint samples are drawn."""
     return F.pmod(F.xxhash64("node"), F.lit(count))
@@ -171,12 +177,12 @@ def _link_tile(
 
 def _counted_here(tile: pa.RecordBatch, members: slice, queries: slice) -> np.ndarray:
     """Which pairs this tile answers for. A pair that meets twice is counted where its member has the smaller id."""
-    nodes, lists = tile["node"].to_numpy(), _matrix(tile["lists"])
+    nodes, lists = tile["node"].to_numpy(), tile["lists"]
     in_order = nodes[members, None] < nodes[None, queries]
     if tile["active"][queries.start].as_py():
         return in_order | (members != queries)
-    homes, home_of_query = np.unique(lists[queries, 0], return_inverse=True)
-    probes_back = (lists[members, :, None] == homes).any(axis=1)
+    homes, home_of_query = np.unique(_matrix(lists[queries])[:, 0], return_inverse=True)
+    probes_back = (_matrix(lists[members])[:, :, None] == homes).any(axis=1)
     return in_order | ~probes_back[:, home_of_query]
 
 

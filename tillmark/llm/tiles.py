@@ -14,6 +14,7 @@ from itertools import batched, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmark.llm.arrays import Columns, map_batches
 from tillmark.operators.graphs import connected_components
@@ -28,11 +29,12 @@ _TILE = ["bucket", "first_block", "second_block"]
 _TILES_PER_BATCH = 200
 
 
-def into_tiles(members: DataFrame, block_size: int) -> DataFrame:
+def into_tiles(members: DataFrame, block_size: int, few_buckets: bool = False) -> DataFrame:
     """Copy each member, a ``node`` in a ``bucket``, to the tiles in which it is needed.
 
     Members that are not ``active`` need no comparing with each other. They form blocks of their own, which
-    are only ever the second of a tile. Buckets with nothing to compare disappear.
+    are only ever the second of a tile. Buckets with nothing to compare disappear. If the caller has a fixed bound
+    on the buckets, ``few_buckets`` sends their sizes to the members, which are then not shuffled here.
     """
     sizes = group_totals(members, ["bucket"], actives="count_if(active)", passives="count_if(NOT active)")
     layouts = sizes.where("actives > 0 AND actives + passives > 1").selectExpr(
@@ -42,7 +44,8 @@ def into_tiles(members: DataFrame, block_size: int) -> DataFrame:
     )
     block = "if(active, pmod(xxhash64(node), active_blocks), active_blocks + pmod(xxhash64(node), passive_blocks))"
     partners = "explode(sequence(0L, active_blocks + if(active, passive_blocks, 0) - 1))"
-    copies = members.join(layouts, "bucket").selectExpr("*", f"{block} AS block", f"{partners} AS partner")
+    laid_out = members.join(F.broadcast(layouts) if few_buckets else layouts, "bucket")
+    copies = laid_out.selectExpr("*", f"{block} AS block", f"{partners} AS partner")
     return copies.selectExpr(
         *members.columns,
         "least(block, partner) AS first_block",
@@ -80,10 +83,15 @@ def _compare_partition(compare: Comparison, batches: Iterator[pa.RecordBatch]) -
         first = slice(0, tile["in_second"].false_count)
         return compare(tile, first, first if first.stop == len(tile) else slice(first.stop, len(tile)))
 
-    for results in batched(map(compared, _tiles(batches)), _TILES_PER_BATCH):
+    for results in batched(map(compared, filter(_has_both_blocks, _tiles(batches))), _TILES_PER_BATCH):
         yield [np.concatenate(column) for column in zip(*results, strict=True)]
 
 
+def _has_both_blocks(tile: pa.RecordBatch) -> bool:
+    """Dealing by hash may leave a block empty, and its partner must not then meet itself a second time."""
+    return tile["first_block"][0] == tile["second_block"][0] or 0 < tile["in_second"].true_count < len(tile)
+
+
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
