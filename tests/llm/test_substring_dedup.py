@@ -8,6 +8,7 @@ from itertools import combinations, groupby
 import pytest
 
 from tests.llm.support import edited, prose, smallest_linked, texts_frame, texts_in, words_of
+from tests.support import stages_run
 from tillmark.llm.jobs import deduplicated_passages
 from tillmark.llm.paragraphs import Similarity
 from tillmark.llm.substring_dedup import remove_repeated_passages
@@ -89,6 +90,17 @@ def test_edited_passages_of_short_lines_go_and_shorter_runs_stay(spark):
     assert [row.text for row in sorted(result.collect())] == [*texts[:3], f"{own}\n", "", "", "a b"]
 
 
+def test_texts_without_a_candidate_are_not_shuffled(spark, no_broadcasts):
+    chance = random.Random(0)
+    passage, bulky = prose(chance, 60), [chance.randbytes(10_000).hex() for _ in range(100)]
+    docs = texts_frame(spark, [passage, f"{passage} again", *bulky])
+    with stages_run(spark) as stages:
+        rows = sorted(remove_repeated_passages(docs).collect())
+    assert [row.text for row in rows] == [passage, "", *bulky]
+    assert all(row.removed_words == 0 and row.removed == [] for row in rows[2:])
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, bulky)) / 4
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95, 1.0])
 def test_bands_reach_the_recall_within_the_budget(threshold):
     bands, rows = Similarity(threshold=threshold).banding()

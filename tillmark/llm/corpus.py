@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.operators.joins import screen_by_keys
+
 WORD = r"[^\x20\x09-\x0D]+"
 # White space other than a single blank, which is by far the most common and needs no replacing.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -45,6 +47,11 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text"))
 
 
+def with_texts(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add its ``text`` to each row of a stored table by ``doc_id``. Of the other texts hardly any is shuffled."""
+    return screen_by_keys(texts, chosen, ["doc_id"])[0].join(chosen, "doc_id")
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``doc_id`` is null or not in ``unwanted``.
 

@@ -31,6 +31,7 @@ from tillmark.llm.arrays import (
     text_slices,
     word_hashes,
 )
+from tillmark.llm.corpus import with_texts
 from tillmark.llm.key_sets import KeyFilter, recurring_keys
 from tillmark.llm.tiles import LINK_SCHEMA, compare_tiles, into_tiles, spanning_links
 from tillmark.operators.graphs import connected_components
@@ -86,7 +87,7 @@ def paragraph_clusters(texts: DataFrame, min_words: int, similarity: Similarity
             .selectExpr("digest", "copies", "earliest.*", _NODE)
         )
         members = scratch.store(_collisions(distinct, similarity, scratch))
-        shingles = scratch.store(_shingle_sets(texts, distinct.join(members, "node", "left_semi"), similarity))
+        shingles = _shingle_sets(texts, distinct.join(members, "node", "left_semi"), similarity, scratch)
         to_leaders = scratch.store(_links_to_leaders(members, shingles, similarity.threshold))
         remaining = _remaining_links(members, to_leaders, shingles, similarity, scratch)
         labels = connected_components(to_leaders.union(remaining))
@@ -153,7 +154,7 @@ def _collisions(distinct: DataFrame, similarity: Similarity, scratch: Intermedia
     return entries.join(buckets.where("size > 1"), "band").drop("band").distinct()
 
 
-def _shingle_sets(texts: DataFrame, paragraphs: DataFrame, similarity: Similarity) -> DataFrame:
+def _shingle_sets(texts: DataFrame, paragraphs: DataFrame, similarity: Similarity, scratch: Intermediates) -> DataFrame:
     """The sorted, distinct 64-bit ``shingles`` of each ``node`` among the paragraphs."""
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -165,8 +166,8 @@ def _shingle_sets(texts: DataFrame, paragraphs: DataFrame, similarity: Similarit
             ends = starts + words.to_numpy() - similarity.shingle_words + 1
             yield nodes, [np.unique(shingles[start:end]).tobytes() for start, end in zip(starts, ends, strict=True)]
 
-    wanted = paragraphs.groupBy("doc_id").agg(*named(wanted="collect_list(struct(node, first, words))"))
-    return map_batches(texts.join(wanted, "doc_id"), cut_out, "node long, shingles binary")
+    wanted = scratch.store(paragraphs.groupBy("doc_id").agg(*named(wanted="collect_list(struct(node, first, words))")))
+    return scratch.store(map_batches(with_texts(wanted, texts), cut_out, "node long, shingles binary"), wanted)
 
 
 def _links_to_leaders(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:

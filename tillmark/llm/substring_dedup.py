@@ -4,7 +4,7 @@ Paragraphs that are equal or alike are clustered by MinHash banding, and each cl
 earliest document. That cannot see a passage pasted into the middle of unrelated paragraphs, since these
 are not alike as wholes. For such passages every window of words is treated as a paragraph with a single
 MinHash. It changes only every so many words, so that few keys are shuffled, and only windows whose MinHash
-occurs in several documents are compared.
+occurs in several documents are compared. A text without any candidate stays where it is read.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
 from tillmark.llm.arrays import Columns, map_batches, positions_in, run_hashes, starts_of, text_slices, word_hashes
-from tillmark.llm.corpus import WORD, document_texts
+from tillmark.llm.corpus import WORD, document_texts, with_texts
 from tillmark.llm.paragraphs import Similarity, paragraph_clusters
-from tillmark.operators.joins import group_totals
+from tillmark.operators.joins import group_totals, screen_by_keys
 from tillmark.workspace import Intermediates, materialize
 
 MIN_WORDS = 50
@@ -49,7 +49,9 @@ def remove_repeated_passages(
         windows = scratch.store(_colliding_windows(texts, paragraphs, min_words, scratch))
         pasted = _later_copies(windows, "minhash", "content").withColumn("words", F.lit(min_words).cast("long"))
         cuts = materialize(paragraphs.unionByName(pasted).groupBy("doc_id").agg(*named(cuts=_CUTS)))
-    return map_batches(texts.join(cuts, "doc_id", "left"), _cut_partition, _RESULT_SCHEMA)
+    suspects, clean = screen_by_keys(texts, cuts, ["doc_id"])
+    shortened = map_batches(suspects.join(cuts, "doc_id", "left"), _cut_partition, _RESULT_SCHEMA)
+    return shortened.union(clean.selectExpr("doc_id", "text", "0L", "array()"))
 
 
 def _later_copies(stretches: DataFrame, *identity: str) -> DataFrame:
@@ -94,13 +96,14 @@ def _colliding_windows(texts: DataFrame, paragraphs: DataFrame, width: int, scra
 
     signed = scratch.store(map_batches(texts, sign, "doc_id long, minhash long"))
     spread = group_totals(signed, ["minhash"], is_shared="min(doc_id) < max(doc_id)").where("is_shared")
-    suspects = (
+    suspects = scratch.store(
         signed.join(spread, "minhash")
         .groupBy("doc_id")
         .agg(*named(shared="collect_list(minhash)"))
-        .join(paragraphs.groupBy("doc_id").agg(*named(cuts=_CUTS)), "doc_id", "left")
+        .join(paragraphs.groupBy("doc_id").agg(*named(cuts=_CUTS)), "doc_id", "left"),
+        replacing=signed,
     )
-    return map_batches(texts.join(suspects, "doc_id"), spell_out, "doc_id long, first long, minhash long, content long")
+    return map_batches(with_texts(suspects, texts), spell_out, "doc_id long, first long, minhash long, content long")
 
 
 def _windows(hashes: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
