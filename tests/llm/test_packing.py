@@ -22,6 +22,18 @@ def sequence_fills(pieces, capacity):
     return list(fills.values())
 
 
+def plain_best_fit(sizes, capacity):
+    """The number of bins that one machine needs if it tries every bin for every item, largest first."""
+    rooms = []
+    for size in sorted(sizes, reverse=True):
+        tightest = min((room for room in rooms if room >= size), default=None)
+        if tightest is None:
+            rooms.append(capacity - size)
+        else:
+            rooms[rooms.index(tightest)] -= size
+    return len(rooms)
+
+
 def test_every_id_is_packed_once_into_few_sequences(spark, corpus_dir, plain_ids):
     expected = []
     for doc_id, text in texts_in(corpus_dir).items():
@@ -32,8 +44,7 @@ def test_every_id_is_packed_once_into_few_sequences(spark, corpus_dir, plain_ids
     result = packed_pieces(spark, corpus_dir)
 
     assert_rows(result.drop("sequence_id", "offset"), expected)
-    in_one_go, _, _ = best_fit(np.array([piece[3] for piece in expected]), 2048)
-    assert len(sequence_fills(result.collect(), 2048)) <= len(set(in_one_go))
+    assert len(sequence_fills(result.collect(), 2048)) <= plain_best_fit([piece[3] for piece in expected], 2048)
 
 
 def test_best_fit_takes_the_tightest_bin():
