@@ -108,6 +108,27 @@ def test_a_replacement_that_fails_or_is_torn_loses_no_table(spark, database, par
     assert_rows(spark.table(table.name), [*NEW, (4, MARCH)])
 
 
+@pytest.mark.parametrize("mode", WriteMode)
+def test_a_first_save_that_fails_or_dies_can_be_run_again(spark, database, mode, monkeypatch):
+    table, rows = Table(spark, f"{database}.amounts", ["month"]), spark.createDataFrame(OLD, COLUMNS).coalesce(1)
+    with pytest.raises(PySparkException, match="bad block"):
+        table.save(rows.where("IF(amount = 9, raise_error('bad block'), true)"), mode)
+    assert not table.exists()
+
+    def insert_half(self, rows, overwrite, insert=Table._insert):
+        insert(self, rows.where("amount < 9"), overwrite)
+        raise Killed
+
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(Table, "_insert", insert_half)
+        table.save(rows, mode)
+    if mode is WriteMode.REPLACE:
+        table.save(rows, mode)
+    assert_rows(table.read(), OLD)
+    table.recover()
+    assert_rows(spark.table(table.name), OLD)
+
+
 def test_a_report_torn_while_it_is_published_is_whole_without_its_sources(spark, folder_of, database):
     def sold_for(amount):
         folder = folder_of(receipt_lines=[line("2025-03-10", amount=amount, country_key="ITA")], **ONE_STORE)

@@ -135,13 +135,17 @@ class Table:
     def save(self, rows: DataFrame, mode: WriteMode = WriteMode.REPLACE) -> None:
         """Store a result as the table, creating it from the result if absent.
 
-        A replacement may derive from the table itself, and one that fails keeps the old table.
+        A replacement may derive from the table itself, and one that fails keeps the old table. If the first save of
+        a table in its database's folder fails or dies, it can simply be run again.
         """
         if self.location and mode is WriteMode.REPLACE:
             self._refuse_to_empty_location()
             self.create(rows.schema)
         self.recover()
-        if mode is WriteMode.REPLACE and self.exists():
+        if not self.location and not self.exists():
+            self._save_first(self._arranged(rows), mode)
+            return
+        if mode is WriteMode.REPLACE:
             self._swap(self._arranged(rows), self.partitions() if self.partition_by else [], is_whole=True)
             return
         self._create_database()
@@ -243,6 +247,18 @@ class Table:
             self._swap(self._arranged(self._read_partitions(touched).where(~condition.eqNullSafe(True))), touched)
         return sum(partition[-1] for partition in touched)
 
+    def _save_first(self, rows: DataFrame, mode: WriteMode) -> None:
+        """Only a rerun that replaces can do away with half a table, so only its rows need no copy beside the table."""
+        if mode is not WriteMode.REPLACE:
+            self._swap(rows, is_whole=True)
+            return
+        self.create(rows.schema)
+        try:
+            self._insert(rows, overwrite=False)
+        except Exception:
+            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": self.name})
+            raise
+
     def _swap(
         self,
         rows: DataFrame,
