@@ -52,6 +52,17 @@ def test_a_one_day_upsert_rewrites_only_the_files_that_overlap_it(spark, opened,
     assert_rows(table.read().groupBy("version").count(), [(1, 3000), (2, 100)])
 
 
+def test_a_delete_leaves_other_ranges_alone_and_its_keys_can_come_back(spark, opened):
+    table = opened(40)
+    table.merge(january(spark, range(1, 5), version=1), newest, KEY)
+    ranges, files = len(table.files.partitions()), set(table.read().inputFiles())
+    assert table.delete(F.col("day") == date(2025, 1, 2)) == 100
+    assert len(table.files.partitions()) < ranges and len(files - set(table.read().inputFiles())) <= 4
+
+    table.merge(january(spark, [2, 3], version=2), newest, KEY)
+    assert_rows(table.read().groupBy("version").count(), [(1, 200), (2, 200)])
+
+
 def test_any_keys_stay_unique_while_their_ranges_divide(spark, opened):
     # Made up for the test: keys that a folder name cannot hold or tell apart.
     chance, stored = random.Random(0), {}

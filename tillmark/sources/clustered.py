@@ -80,6 +80,10 @@ class ClusteredTable:
         with self._placing(rows) as (place, _):
             self.files.append_new(place(rows))
 
+    def delete(self, condition: Column) -> int:
+        """``Table.delete`` that rewrites only the ranges with such rows. An emptied range joins the one before it."""
+        return self.files.delete(condition)
+
     @contextmanager
     def _placing(self, rows: DataFrame) -> Iterator[tuple[Transform, list[Row]]]:
         """Make room for ``rows``. Gives the function that adds to any row its range, and the ranges of these."""
