@@ -3,11 +3,12 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import Killed, assert_rows, die, line
+from tests.support import Killed, assert_rows, die, line, write_table
 from tillmark.sources.ledger import LedgerTable
 from tillmark.sources.readers import read_table
 from tillmark.sources.schemas import SourceError
-from tillmark.warehouse.lines import append_deliveries, line_ledger, with_sale_month
+from tillmark.streaming.feeds import catch_up, read_feed
+from tillmark.warehouse.lines import append_deliveries, append_feed, line_ledger, with_sale_month
 
 
 @pytest.fixture
@@ -62,3 +63,21 @@ def test_of_two_runs_that_write_one_batch_only_the_first_to_commit_counts(table,
 
     assert not Overtaken(**vars(table)).append("first", with_sale_month(lines), table.begin_run())
     assert (table.read().count(), table.leftovers()) == (3, [])
+
+
+def test_a_micro_batch_that_is_replayed_after_its_commit_adds_nothing(spark, table, tmp_path):
+    class FailsOnceCommitted(LedgerTable):
+        def commit(self, *entry):
+            super().commit(*entry)
+            raise OSError("connection lost")
+
+    def run(into, day):
+        write_table(tmp_path / "inbox" / f"{day}.parquet", "receipt_lines", [line(day)] * 2)
+        feed = read_feed(spark, str(tmp_path / "inbox"), "receipt_lines")
+        catch_up(append_feed(feed, into, "tills"), str(tmp_path / "checkpoint"))
+
+    with pytest.raises(PySparkException, match="connection lost"):
+        run(FailsOnceCommitted(**vars(table)), "2025-01-05")
+    run(table, "2025-02-05")
+    assert_rows(table.ledger().drop("attempt"), [("tills/0", 1, 2), ("tills/1", 2, 2)])
+    assert_rows(table.read().selectExpr("month(sale_month)"), [(1,), (1,), (2,), (2,)])

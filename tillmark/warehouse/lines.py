@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tillmark.functions.columns import named
@@ -37,6 +38,21 @@ def append_deliveries(table: LedgerTable, deliveries: Iterable[tuple[str, DataFr
     return added
 
 
+def append_feed(lines: DataFrame, table: LedgerTable, feed: str) -> DataStreamWriter:
+    """One run of a stream that adds each micro-batch once, also one that Spark replays after a death.
+
+    Batches are committed as ``<feed>/<number>``. Spark numbers them per checkpoint, so a stream that starts from
+    a new checkpoint needs a ``feed`` name of its own.
+    """
+    check_schema("receipt_lines", lines.schema)
+    run = table.begin_run()
+
+    def append(batch: DataFrame, number: int) -> None:
+        table.append(f"{feed}/{number}", batch, run)
+
+    return with_sale_month(lines).writeStream.foreachBatch(append)
+
+
 def line_table(spark: SparkSession, name: str, location: str | None = None) -> Table:
     """The table of lines, entered into the catalog if need be, with whatever its ``location`` holds already."""
     table = Table(spark, name, ("sale_month",), description="Receipt lines by month of sale", location=location)
