@@ -114,13 +114,15 @@ def test_changes_without_a_later_arrival_concern_exactly_the_slices_that_they_ca
         assert all(now[key].loaded_through == before[key].loaded_through for key in before)
         return [key.month for key in before if now[key] != before[key]]
 
-    before, (lines, _, _, stores, cards) = inputs(), tables.values()
+    before, (lines, headers, _, stores, cards) = inputs(), tables.values()
     assert due(stores=[*stores, store("S3", "Express")], cards=[card("unused", "C"), *cards[::-1]]) == []
     assert due(stores=[stores[0], store("S2", "Express")]) == [MARCH]
     assert due(stores=[*stores, stores[1], stores[1]]) == [MARCH]
     assert due(cards=[cards[0], card("new", "A")]) == [FEBRUARY, MARCH]
     assert due(receipt_lines=lines[1:]) == [JANUARY, FEBRUARY, MARCH]
     assert due(receipt_lines=[*lines, italian(line, "2025-02-01")]) == [FEBRUARY, MARCH]
+    for edit in ({"activity_type": "ECM"}, {"cust_id": None}, {"business_brand": None, "delivery_channel": "main"}):
+        assert due(receipt_headers=[headers[0], headers[1] | edit]) == [FEBRUARY, MARCH]
 
 
 def test_a_renamed_banner_reaches_the_report_without_a_backfill(spark, settings_with):

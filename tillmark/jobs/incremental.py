@@ -2,10 +2,11 @@
 
 A slice depends on its country's receipts of its own month and the 23 before. Its mark is the latest ``loaded_at``
 among these, and is stored once the slice is published. Some changes bring no later arrival: rows are deleted or
-delivered out of order, a store changes its banner, a card moves to another account. So the mark also has a digest
-of the number of those rows and of the stores and accounts behind the sites and cards that they name. A new store or
-card thus leaves the months before its first use alone. Only a row edited in place under its old ``loaded_at`` can
-go unnoticed, and calls for a backfill.
+delivered out of order, a header is corrected or erased in place, a store changes its banner, a card moves to
+another account. So the mark also has a digest of the number of those rows, of the headers' contents, and of the
+stores and accounts behind the sites and cards that they name. A new store or card thus leaves the months before its
+first use alone. The amounts of the far larger line table are not read for this, so a line that is edited in place
+under its old ``loaded_at`` goes unnoticed, and calls for a backfill.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from tillmark.plans.profiles import Rules
 from tillmark.plans.slices import MAX_REPORT_MONTHS, Slice
 from tillmark.sources.readers import Sources
 from tillmark.sources.records import Records
-from tillmark.sources.schemas import SITE_KEY
+from tillmark.sources.schemas import HEADER_DETAILS, RECEIPT_KEY, SITE_KEY
 from tillmark.sources.tables import Table
 
 # The past run that is replayed by default: the one just after the last complete month.
@@ -78,7 +79,7 @@ class MarkLog:
 
 
 def monthly_inputs(sources: Sources, rules: Rules, months: Period) -> DataFrame:
-    """Per ``sale_month`` and country: the ``latest`` arrival, the ``rows`` and a ``digest`` of their master data.
+    """Per ``sale_month`` and country: the ``latest`` arrival, the ``rows`` and a ``digest`` of what they say.
 
     Lines and headers count alike, excluded ones too. Tasks reduce them to a row per month and site or card before
     any join, so no site or card is hot.
@@ -88,12 +89,15 @@ def monthly_inputs(sources: Sources, rules: Rules, months: Period) -> DataFrame:
         rules.scope(rows, months.contains()).withColumn("sale_month", month_of())
         for rows in (narrowed.lines, narrowed.headers)
     )
+    # A hash skips nulls, and equal headers would cancel in an exclusive or. Half-length hashes can be summed instead.
+    fields = ", ".join(f"{name}, {name} IS NULL" for name in (*RECEIPT_KEY, *HEADER_DETAILS))
     parts = (
-        lines.select(*columns)
-        .union(headers.select(*columns))
+        lines.selectExpr(*columns, "0L AS content")
+        .union(headers.selectExpr(*columns, f"shiftright(xxhash64({fields}), 32)"))
         .groupBy("sale_month", *SITE_KEY)
-        .agg(*named(latest="max(loaded_at)", rows="count(*)"))
+        .agg(*named(latest="max(loaded_at)", rows="count(*)", content="sum(content)"))
         .join(_digests(site_stores(sources), SITE_KEY, ["chain_type_key", "chain_type_desc"]), SITE_KEY, "left")
+        .selectExpr("* EXCEPT (digest, content)", "xxhash64(site_key, rows, content, digest) AS digest")
     )
     if rules.reads_cards:
         shown = headers.where(rules.by_card).select("sale_month", "country_key", "card_key").distinct()
