@@ -73,3 +73,16 @@ def test_a_batch_that_dies_changes_nothing_and_a_new_catalog_carries_on(spark, t
     assert_rows(opened().read(), [(key, 2 if key in (3, 4) else 1) for key in range(40)])
     with pytest.raises(ValueError, match="is at batch 1"):
         opened().update(0, ones(spark, 5), add_up)
+
+
+def test_a_deleted_key_never_comes_back_and_leaves_the_files_when_its_bucket_is_merged_whole(spark, database):
+    journal = Journal(spark, f"{database}.totals", keys=["key"], span=2, live="amount > 0")
+    journal.update(0, ones(spark, 20), add_up)
+    journal.update(1, ones(spark, 2).selectExpr("key", "-amount AS amount"), add_up)
+    assert journal.update(2, ones(spark, 1, 2), add_up).isEmpty()
+    for state in (journal.read(), spark.table(journal.name)):
+        assert_rows(state, ones(spark, 1, 20).collect())
+
+    journal.update(3, ones(spark, 20, 60), add_up)
+    assert_rows(journal.read(), ones(spark, 1, 60).collect())
+    assert spark.table(f"{journal.name}_batches").where("batch_id = 3").count() == 59

@@ -48,6 +48,8 @@ class Journal:
         bucket_rows: Buckets divide as the state grows, towards this size.
         span: The most segments that a bucket has. At that number a batch also takes over the newest ones, and
             the older and larger ones only once the newer outweigh them, so a row is seldom copied.
+        live: An SQL condition, which over time may only get stricter. Rows that fail it have expired or are
+            deleted: nothing reads them, and they leave the files when their bucket is next merged whole.
     """
 
     spark: SparkSession
@@ -58,6 +60,7 @@ class Journal:
     bucket_by: Sequence[str] = ()
     bucket_rows: int = 250_000
     span: int = 8
+    live: str = "true"
 
     def __post_init__(self) -> None:
         if not set(self.bucket_by) <= set(self.keys) or min(self.bucket_rows, self.span) < 1:
@@ -66,7 +69,8 @@ class Journal:
     def update(self, batch_id: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the rows of the changed keys by ``combine(these rows and the changes)``; return the old rows.
 
-        ``combine`` must leave each key a row. The last batch may be repeated, which writes nothing.
+        ``combine`` must leave each key a row, if only one that is not ``live``. The last batch may be repeated,
+        which writes nothing.
         """
         recorded = sorted(map(int, self._versions.names()))
         if recorded and recorded[-1] > batch_id:
@@ -109,7 +113,10 @@ class Journal:
             for part in range(bucket, ends[bucket], math.ceil((ends[bucket] - bucket) / parts)):
                 version[part], slots[part] = segments[:staying], free_slot
         if any(taken_over.values()):
-            rows = rows.unionByName(self._latest(split_by_keys(self._rows(taken_over), changes, self.keys)[1]))
+            # Above a segment that stays, a dead row must stay too, or its key's older rows would come back.
+            covering = _in_segments({bucket: taken_over[bucket] for bucket in taken_over if version[bucket]})
+            _, unchanged = split_by_keys(self._rows(taken_over), changes, self.keys)
+            rows = rows.unionByName(self._latest(unchanged, also_dead=covering))
         place = {
             "batch_id": F.lit(batch_id),
             "bucket": self._per_bucket({bucket: bucket for bucket in version}),
@@ -139,14 +146,14 @@ class Journal:
     def _rows(self, version: Version) -> DataFrame:
         return self._table.read().where(_in_segments(version))
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        marked = rows.selectExpr("*", self._is_latest).where("is_latest")
+    def _latest(self, rows: DataFrame, also_dead: str = "false") -> DataFrame:
+        marked = rows.selectExpr("*", self._is_latest).where(f"is_latest AND (({self.live}) OR {also_dead})")
         return marked.drop("batch_id", "bucket", "slot", "is_latest")
 
     def _publish(self, version: Version) -> None:
         marked = f"SELECT *, {self._is_latest} FROM {self._table.name} WHERE {_in_segments(version)}"
         current = f"SELECT * EXCEPT (batch_id, bucket, slot, is_latest) FROM ({marked}) WHERE is_latest"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current} AND ({self.live})")
 
     def _version(self, batch_id: int) -> Version:
         buckets = self._versions.read(str(batch_id))["buckets"]
