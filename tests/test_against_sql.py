@@ -90,6 +90,7 @@ STATEMENTS = {
     closures.store_closure_transfer: stores_sql.STORE_CLOSURE_TRANSFER,
     network.site_chain_rollup: stores_sql.SITE_CHAIN_ROLLUP,
     report.stream_report_refresh: streaming_sql.CURRENT_REPORT,
+    report.stream_report_rollover: streaming_sql.ROLLED_OVER_REPORT,
     site_sales.stream_daily_site_sales: streaming_sql.DAILY_SITE_SALES,
     header_versions.stream_header_dedup: streaming_sql.HEADER_VERSIONS,
     matching.stream_receipt_matching: streaming_sql.RECEIPT_MATCHING,

@@ -6,7 +6,8 @@ from itertools import count
 import pytest
 
 from tests.support import ONE_STORE, assert_matches_sql, assert_rows, header, line, shuffles_at_most, write_table
-from tillmark import Period, Rules, Settings, Sources, Table
+from tillmark import ITALY, Period, Rules, Settings, Sources, Table, loyalty_report
+from tillmark.jobs.report_run import read_report
 from tillmark.streaming import feeds as feeds_module
 from tillmark.streaming.alerts import alert_table, raise_alerts
 from tillmark.streaming.feeds import catch_up, read_feed
@@ -140,6 +141,35 @@ def test_an_old_line_restates_retention_in_its_own_country_only(spark, feeds, fo
     assert italian_files and italian_files <= set(table.read().inputFiles())
 
 
+def test_a_stream_moves_on_to_new_months_without_getting_their_lines_again(spark, feeds, folder_of, database):
+    bought = {
+        "retained": ["2023-06-01", "2024-12-05", "2025-01-05"],
+        "lost": ["2023-02-01", "2024-01-31"],
+        "forgotten": ["2023-01-31"],
+        "gained": ["2025-01-31", "2031-01-01", "9999-12-31"],
+    }
+    lines = [line(day, name) for name, days in bought.items() for day in days] + [line("2025-01-09", country_key="ITA")]
+    headers = [header(day, name, name) for name, days in bought.items() for day in days]
+    late = [line("2025-01-05", "retained"), line("2024-12-05", "retained")]
+    sources = Sources.in_folder(spark, folder_of(receipt_lines=lines + late, receipt_headers=headers, **ONE_STORE))
+    december, january = (Period.before(date(2025, month, 1), 1) for month in (1, 2))
+    table, periods = Settings(destination=f"{database}.report").report_table(spark), [december]
+    job = maintain_report(stream := feeds.stream("receipt_lines"), sources, Rules(), lambda: periods[-1], table)
+    feeds.deliver(job, receipt_lines=lines)
+    closed = read_report(table).collect()
+    assert {(row.Mois, row.nb_foyers_constants, row.nb_foyers_perdus) for row in closed} == {(december.last, 2, 1)}
+
+    periods.append(january)
+    feeds.deliver(job, receipt_lines=late)
+    feeds.repeat_last_batch(job)
+    assert_rows(read_report(table), closed + loyalty_report(sources, Rules(), january).collect())
+    assert spark.table(f"{table.name}_receipts").where(december.contains()).isEmpty()
+    with pytest.raises(ValueError, match="has forgotten the months before 2025-01"):
+        maintain_report(stream, sources, Rules(), december, table)
+    with pytest.raises(ValueError, match="built under the rules"):
+        maintain_report(stream, sources, Rules([ITALY]), january, table)
+
+
 @pytest.mark.parametrize("broadcasts", [True, False])
 def test_a_small_batch_neither_shuffles_nor_rewrites_a_large_state(
     spark, tmp_path, folder_of, database, request, broadcasts

@@ -59,6 +59,10 @@ class Period:
         """This period and the earlier months that its retention windows reach back to."""
         return Period(month_start(self.first, 1 - 2 * WINDOW_MONTHS), self.last)
 
+    def onwards(self) -> Period:
+        """This period and all later months whose ``end`` is still a date."""
+        return Period(self.first, month_start(date.max, -1))
+
     def contains(self, column: str = "date_key") -> Column:
         """A range test on the bare column, which lets scans skip files and row groups."""
         return F.expr(f"{column} >= {date_literal(self.first)} AND {column} < {date_literal(self.end)}")

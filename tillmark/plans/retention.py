@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
 from tillmark.functions.numbers import ratio
-from tillmark.functions.periods import AS_OF, WINDOW_MONTHS, Period, date_literal, months_apart
+from tillmark.functions.periods import AS_OF, WINDOW_MONTHS, Period, date_literal, month_index, months_apart
 from tillmark.functions.retail import NO_CARD, TOTAL_BANNER, is_online
 from tillmark.operators.banner_sales import LEVEL_KEY, with_country_total
 from tillmark.operators.headers import join_headers
@@ -34,6 +34,7 @@ TALLIES = {
     "unknown_current": "NOT known AND in_current",
     "unknown_previous": "NOT known AND in_previous",
 }
+CALENDAR_MONTHS = 60
 _WINDOW_BITS = (1 << WINDOW_MONTHS) - 1
 
 
@@ -100,6 +101,29 @@ def presence_of(visits: DataFrame, sources: Sources, rules: Rules, period: Perio
     return with_household(shoppers, sources, rules).selectExpr(*HOUSEHOLD_KEY, "banner", "month_bits")
 
 
+def calendar_presence(visits: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
+    """``presence_of`` for whichever period is asked for later, so that it can be stored while the months go by.
+
+    The calendar is cut into fixed stretches of ``CALENDAR_MONTHS``, whose bits count back from their ``last_month``.
+    """
+    shoppers = (
+        visits.withColumn("age", CALENDAR_MONTHS - 1 - F.pmod(month_index("date_key"), F.lit(CALENDAR_MONTHS)))
+        .groupBy(*SHOPPER_KEY, *named(last_month="add_months(trunc(date_key, 'month'), age)"))
+        .agg(*named(month_bits="bit_or(shiftleft(1L, age))"))
+    )
+    return with_household(shoppers, sources, rules).selectExpr(*HOUSEHOLD_KEY, "banner", "last_month", "month_bits")
+
+
+def presence_in(calendar: DataFrame, period: Period) -> DataFrame:
+    """The ``household_presence`` of a period, from ``calendar_presence``. Later months are shifted out."""
+    aligned = "IF(ahead >= 0, shiftright(month_bits, ahead), shiftleft(month_bits, -ahead)) AS month_bits"
+    return (
+        calendar.withColumn("ahead", months_apart(date_literal(period.last), "last_month"))
+        .where(f"ahead < {CALENDAR_MONTHS} AND -ahead < {len(period.with_history())}")
+        .selectExpr(*HOUSEHOLD_KEY, "banner", aligned)
+    )
+
+
 def retention_counts(presence: DataFrame, period: Period) -> DataFrame:
     """Per ``report_month``, banner and country total: ``households`` buying that month, and those
     ``retained``, ``gained`` and ``lost`` between its two windows.

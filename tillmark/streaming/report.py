@@ -1,11 +1,12 @@
-"""The loyalty report, kept current as lines arrive."""
+"""The loyalty report, kept current as lines arrive and as the months go by."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+import json
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, replace
 from datetime import date
-from functools import partial
+from functools import lru_cache, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillmark.functions.columns import any_of, named
-from tillmark.functions.periods import Period, date_literal, month_start
+from tillmark.functions.periods import EARLIER_RUN, Period, date_literal, month_start
 from tillmark.jobs.report_run import read_report
 from tillmark.jobs.reports import folder_settings
 from tillmark.operators.banner_sales import LEVEL_KEY, combine_groups, receipt_groups, receipt_measures
@@ -22,8 +23,17 @@ from tillmark.operators.receipts import with_complete_key
 from tillmark.plans.kpis import reported_headers, sales_kpis
 from tillmark.plans.profiles import Rules
 from tillmark.plans.report import REPORT_SCHEMA, assemble_report
-from tillmark.plans.retention import TALLIES, presence_of, reported_visits, retention_tallies, settle_tallies
+from tillmark.plans.retention import (
+    TALLIES,
+    calendar_presence,
+    presence_in,
+    reported_visits,
+    retention_tallies,
+    settle_tallies,
+)
+from tillmark.plans.slices import check_length
 from tillmark.sources.readers import Sources
+from tillmark.sources.records import Records
 from tillmark.sources.schemas import RECEIPT_KEY, SITE_KEY
 from tillmark.sources.tables import Table
 from tillmark.streaming.feeds import kept_in, replay
@@ -31,25 +41,33 @@ from tillmark.streaming.journal import Journal
 from tillmark.streaming.snapshots import Snapshot
 from tillmark.workspace import Intermediates
 
+_SITE_DAY = ["date_key", *SITE_KEY]
+
 
 class _ReportState:
-    """What the report needs to remember of earlier lines.
+    """What the report needs to remember of earlier lines, for ``period`` and all months after it.
 
     The large parts, which receipts have been counted and each household's months, are journals. The
     report itself is read from two sums that the sites and banners bound, to which a batch adds its effect.
+    Whatever only earlier months needed expires.
     """
 
-    def __init__(self, table: Table, folder: str | None) -> None:
+    def __init__(self, table: Table, folder: str | None, rules: Rules, period: Period) -> None:
         def place(part: str) -> tuple[SparkSession, str, str | None]:
             return table.spark, f"{table.name}_{part}", kept_in(folder, part)
 
-        self._receipts = Journal(*place("receipts"), keys=RECEIPT_KEY, bucket_by=["date_key", *SITE_KEY])
-        self._presence = Journal(*place("presence"), keys=HOUSEHOLD_KEY)
+        check_length(period)
+        _record_terms(Records(table.spark, kept_in(folder, "terms") or table.beside("terms")), rules, period)
+        in_period = f"date_key >= {date_literal(period.first)}"
+        in_history = f"last_month >= {date_literal(period.with_history().first)}"
+        self._rules, self._period = rules, period
+        self._receipts = Journal(*place("receipts"), keys=RECEIPT_KEY, bucket_by=_SITE_DAY, live=in_period)
+        self._presence = Journal(*place("presence"), keys=HOUSEHOLD_KEY, live=in_history)
         self._groups = Snapshot(*place("groups"))
         self._tallies = Snapshot(*place("tallies"))
 
-    def add_sales(self, batch_id: int, receipts: DataFrame, headers: DataFrame, rules: Rules) -> DataFrame:
-        """Take in a batch's ``receipt_measures``, and return the ``receipt_groups`` of all lines so far."""
+    def add_sales(self, batch_id: int, receipts: DataFrame, headers: DataFrame) -> DataFrame:
+        """Take in a batch's ``receipt_measures``, and return the period's ``receipt_groups`` of all lines so far."""
         seen = with_complete_key(receipts).selectExpr(*RECEIPT_KEY, "is_newly_flagged AS flagged")
         known = self._receipts.update(
             batch_id, seen, lambda parts: parts.groupBy(*RECEIPT_KEY).agg(*named(flagged="bool_or(flagged)"))
@@ -60,52 +78,75 @@ class _ReportState:
                 "is_newly_flagged": F.expr("is_newly_flagged AND flagged IS NOT TRUE"),
             }
         )
-        return self._groups.fold(batch_id, receipt_groups(counted_once, headers, rules.needs_header), combine_groups)
-
-    def add_presence(self, batch_id: int, seen: DataFrame, period: Period) -> DataFrame:
-        """Take in a batch's ``household_presence``, and return the ``retention_tallies`` of all lines so far."""
-        before = self._presence.update(
-            batch_id,
-            seen,
-            lambda parts: parts.groupBy(*HOUSEHOLD_KEY, "banner").agg(*named(month_bits="bit_or(month_bits)")),
-        )
-        withdrawn = retention_tallies(before, period).withColumns({name: -F.col(name) for name in TALLIES})
-        changes = retention_tallies(before.unionByName(seen), period).unionByName(withdrawn)
-        sums = named(**{name: f"sum({name})" for name in TALLIES})
-        return self._tallies.fold(batch_id, changes, lambda parts: parts.groupBy("report_month", *LEVEL_KEY).agg(*sums))
+        changes = receipt_groups(counted_once, headers, self._rules.needs_header)
+        is_live = self._period.onwards().contains("sale_month")
+        groups = self._groups.fold(batch_id, changes, lambda parts: combine_groups(parts.where(is_live)))
+        return groups.where(self._period.contains("sale_month"))
+
+    def add_presence(self, batch_id: int, seen: DataFrame) -> tuple[DataFrame, bool]:
+        """Take in a batch's ``calendar_presence``, and return the ``retention_tallies`` of all lines so far.
+
+        Also returns whether the period ends in a new month. Only then are all households tallied.
+        """
+        key, merged = [*HOUSEHOLD_KEY, "banner", "last_month"], named(month_bits="bit_or(month_bits)")
+        before = self._presence.update(batch_id, seen, lambda parts: parts.groupBy(*key).agg(*merged))
+        withdrawn = self._tally(before).withColumns({name: -F.col(name) for name in TALLIES})
+        previous = self._tallies.previous(batch_id, withdrawn).where(self._period.contains("report_month"))
+        if is_new_month := previous.where(F.col("report_month") == self._period.last).isEmpty():
+            tallies = self._tally(self._presence.read())
+        else:
+            parts = previous.unionByName(withdrawn).unionByName(self._tally(before.unionByName(seen)))
+            sums = named(**{name: f"sum({name})" for name in TALLIES})
+            tallies = parts.groupBy("report_month", *LEVEL_KEY).agg(*sums)
+        return self._tallies.store(batch_id, tallies), is_new_month
+
+    def _tally(self, calendar: DataFrame) -> DataFrame:
+        return retention_tallies(presence_in(calendar, self._period), self._period)
 
 
 def maintain_report(
-    lines: DataFrame, sources: Sources, rules: Rules, period: Period, table: Table, folder: str | None = None
+    lines: DataFrame,
+    sources: Sources,
+    rules: Rules,
+    period: Period | Callable[[], Period],
+    table: Table,
+    folder: str | None = None,
 ) -> DataStreamWriter:
     """After each batch of lines, replace the slices of ``period`` that it affects.
 
     Earlier lines are never read again, and headers only for the days of the batch. A line affects its own
     month and, through retention, the later months of its country. The other tables are read from
     ``sources``. The job's state is kept in ``folder``, or else beside the table.
+
+    The period may move on, at a restart or, if it is a function such as ``Settings.period``, at any batch. Lines of
+    later months are remembered, so the first batch after the move publishes the new months whole. Months that
+    have left the period keep their rows. Raises ``ValueError`` if the period moves back or the rules change.
     """
+    current_period = period if callable(period) else lambda: period
+    state_for = lru_cache(maxsize=1)(partial(_ReportState, table, folder, rules))
+    state_for(at_start := current_period())
     table.create(REPORT_SCHEMA)
-    state = _ReportState(table, folder)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        state = state_for(months := current_period())
         days = dict(batch.groupBy("country_key").agg(F.collect_set("date_key")).collect())
         arrived, on_these_days = sources.replacing(receipt_lines=batch), _on_days(days)
         if days:
             arrived = arrived.pruned(list(days), Period(min(map(min, days.values())), max(map(max, days.values()))))
         with Intermediates() as scratch:
-            seen = scratch.store(presence_of(reported_visits(arrived, rules, on_these_days), arrived, rules, period))
-            tallies = state.add_presence(batch_id, seen, period)
-            receipts = scratch.store(receipt_measures(batch.where(period.contains())))
-            headers = reported_headers(arrived, rules, on_these_days & period.contains())
-            groups = state.add_sales(batch_id, receipts, headers, rules)
+            seen = scratch.store(calendar_presence(reported_visits(arrived, rules, on_these_days), arrived, rules))
+            tallies, is_new_month = state.add_presence(batch_id, seen)
+            receipts = scratch.store(receipt_measures(batch.where(months.onwards().contains())))
+            headers = reported_headers(arrived, rules, on_these_days & months.onwards().contains())
+            groups = state.add_sales(batch_id, receipts, headers)
         affected = any_of(
             (F.col("country_key") == code) & (F.col("sale_month") >= month_start(min(dates)))
             for code, dates in days.items()
         )
-        kpis = sales_kpis(groups.where(affected), sources, rules)
+        kpis = sales_kpis(groups if is_new_month else groups.where(affected), sources, rules)
         table.replace_partitions(assemble_report(kpis, settle_tallies(tallies), rules))
 
-    return rules.scope(lines, period.with_history().contains()).writeStream.foreachBatch(process)
+    return rules.scope(lines, at_start.with_history().onwards().contains()).writeStream.foreachBatch(process)
 
 
 def stream_report_refresh(spark: SparkSession, data_dir: str, folder: str | None = None, **settings: Any) -> DataFrame:
@@ -119,6 +160,38 @@ def stream_report_refresh(spark: SparkSession, data_dir: str, folder: str | None
     return read_report(table)
 
 
+def stream_report_rollover(
+    spark: SparkSession, data_dir: str, earlier_runs: Sequence[date] = (EARLIER_RUN,), **settings: Any
+) -> DataFrame:
+    """The report as a stream leaves it that caught up on the days of ``earlier_runs``, and again today.
+
+    Each time it gets only the lines that have arrived since, and reports the months that are then the latest.
+    Keyword arguments are ``Settings``.
+    """
+    today, days = folder_settings(spark, data_dir, **settings), sorted(earlier_runs)
+    sources, rules, table = today.sources(spark), today.rules(), today.report_table(spark)
+    sources.check(*rules.tables)
+    earlier_periods = (replace(today, run_date=day).period() for day in days)
+
+    def job(lines: DataFrame) -> DataStreamWriter:
+        return maintain_report(lines, sources, rules, next(earlier_periods, today.period()), table)
+
+    replay(sources, ["receipt_lines"], job, cuts=days)
+    return read_report(table)
+
+
+def _record_terms(terms: Records, rules: Rules, period: Period) -> None:
+    """Note under which rules and from which month on the state is kept, unless it cannot serve them."""
+    first, profiles = period.first.isoformat(), json.dumps({each.code: asdict(each) for each in rules}, sort_keys=True)
+    kept_from = max(terms.names(), default="")
+    if kept_from > first:
+        raise ValueError(f"The stream has forgotten the months before {kept_from}; backfill those from {first}")
+    if kept_from and terms.read(kept_from)["rules"] != profiles:
+        raise ValueError(f"The stream's state was built under the rules in {terms.folder}; others need a new stream")
+    if kept_from < first:
+        terms.add(first, {"rules": profiles})
+
+
 def _on_days(days: Mapping[str, Sequence[date]]) -> Column:
     """Whether a receipt is of one of the days given for its country."""
     return any_of(

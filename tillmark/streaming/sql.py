@@ -6,6 +6,13 @@ from tillmark.plans.sql import report_sql
 
 CURRENT_REPORT = report_sql("2025-01-01", "2025-03-01")
 
+ROLLED_OVER_REPORT = f"""
+(
+    WITH receipt_lines AS (FROM receipt_lines WHERE loaded_at < TIMESTAMP '2025-02-02')
+    FROM ({report_sql("2024-11-01", "2024-12-01")})
+) UNION ALL ({CURRENT_REPORT})
+"""
+
 DAILY_SITE_SALES = f"""
 SELECT date_key, country_key, site_key, count(*) AS line_count, sum(eur)::DOUBLE AS revenue,
     sum(if(card_flag = '1', eur, 0))::DOUBLE AS card_revenue,
