@@ -1,11 +1,14 @@
 """Deliveries that come twice, fail, or lose their writer."""
 
+import shutil
+
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import Killed, assert_rows, die, line, write_table
 from tillmark.sources.ledger import LedgerTable
 from tillmark.sources.readers import read_table
+from tillmark.sources.records import Records
 from tillmark.sources.schemas import SourceError
 from tillmark.streaming.feeds import catch_up, read_feed
 from tillmark.warehouse.lines import append_deliveries, append_feed, line_ledger, with_sale_month
@@ -81,3 +84,37 @@ def test_a_micro_batch_that_is_replayed_after_its_commit_adds_nothing(spark, tab
     run(table, "2025-02-05")
     assert_rows(table.ledger().drop("attempt"), [("tills/0", 1, 2), ("tills/1", 2, 2)])
     assert_rows(table.read().selectExpr("month(sale_month)"), [(1,), (1,), (2,), (2,)])
+
+
+def test_merged_batches_keep_their_rows_and_ids_in_fewer_files(table, lines, monkeypatch):
+    append_deliveries(table, [("a", lines), ("b", lines), ("none", lines.limit(0)), ("large", lines.union(lines))])
+    before = table.read().collect()
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(Records, "add", die)
+        table.merge_small_batches()
+    assert_rows(table.read(), before)
+
+    assert [table.merge_small_batches(rows) for rows in (6, 6, 7)] == [2, 0, 2]
+    assert len(table.leftovers()) == 5
+    for folder in table.leftovers():
+        shutil.rmtree(folder)
+    assert append_deliveries(table, [("a", lines)]) == []
+    assert_rows(table.read(), before)
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_a_merge_that_is_overtaken_or_misses_rows_changes_nothing(table, lines, tmp_path):
+    class Overtaken(LedgerTable):
+        def _attempt(self, rows):
+            table.merge_small_batches()
+            append_deliveries(table, [("c", lines)])
+            return super()._attempt(rows)
+
+    append_deliveries(table, [("a", lines), ("b", lines)])
+    assert Overtaken(**vars(table)).merge_small_batches() == 0
+    assert_rows(table.read().groupBy("batch_id").count(), [("a", 3), ("b", 3), ("c", 3)])
+
+    shutil.rmtree(tmp_path / "rows" / table.ledger().where("batch_id = 'c'").first().attempt / "sale_month=2025-01-01")
+    with pytest.raises(OSError, match="but 7 were found"):
+        table.merge_small_batches()
+    assert len(table.leftovers()) == 2

@@ -1,7 +1,8 @@
 """Appending each batch exactly once, however often it is delivered and wherever its writer dies.
 
 Rows cannot be deduplicated by content, since equal rows may be real. So batches are known by their ids. Every
-attempt writes to a new folder, and becomes part of the table only through the ledger entry that names it.
+attempt writes to a new folder, and becomes part of the table only through the ledger entry that names it. Small
+batches are later merged in the same way: into a new folder, which one record puts in the place of theirs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillmark.sources.records import Records
 from tillmark.workspace import OwnFolder, list_folder, path_exists
 
+SMALL_FOLDER_ROWS = 10_000_000
+
 _ENTRY = "batch_id string, run int, rows long, attempt string"
+_MERGE = "attempt string, rows long, replaces array<string>"
 
 logger = logging.getLogger(__name__)
 
@@ -47,11 +51,7 @@ class LedgerTable:
         if _entry_name(batch_id) in self._entries:
             logger.info("Batch %s is in %s already", batch_id, self.location)
             return False
-        attempt = OwnFolder(self.spark, self._rows_folder, prefix="attempt=")
-        with attempt.removed_on_error():
-            labelled = rows.withColumn("batch_id", F.lit(batch_id)).to(self._stored_schema)
-            labelled.hint("rebalance", *self.partition_by).write.parquet(attempt.path, "append", self.partition_by)
-            written = self._read([attempt.name]).count()
+        attempt, written = self._attempt(rows.withColumn("batch_id", F.lit(batch_id)).to(self._stored_schema))
         try:
             self.commit(batch_id, run, written, attempt.name)
         except FileExistsError:
@@ -64,21 +64,59 @@ class LedgerTable:
         """Make the rows of a finished attempt part of the table, in one step."""
         self._entries.add(_entry_name(batch_id), {"batch_id": batch_id, "run": run, "rows": rows, "attempt": attempt})
 
+    def merge_small_batches(self, small_rows: int = SMALL_FOLDER_ROWS) -> int:
+        """Put the folders of fewer than ``small_rows`` rows together, so that a stream's readers open few files.
+
+        Returns the number of folders replaced. Rows keep their ``batch_id`` and the ledger stays as it is, so
+        appends and reads may go on meanwhile. The replaced folders become ``leftovers``.
+        """
+        number = max(map(int, self._merges.names()), default=0) + 1
+        small = {attempt: rows for attempt, rows in self._current().items() if 0 < rows < small_rows}
+        if len(small) < 2:
+            return 0
+        attempt, written = self._attempt(self._read(list(small)))
+        if written != sum(small.values()):
+            attempt.remove()
+            raise OSError(f"{sum(small.values())} rows of {self.location} were to be merged, but {written} were found")
+        try:
+            self._merges.add(str(number), {"attempt": attempt.name, "rows": written, "replaces": list(small)})
+        except FileExistsError:
+            logger.warning("Another run merged batches of %s meanwhile", self.location)
+            attempt.remove()
+            return 0
+        return len(small)
+
     def ledger(self) -> DataFrame:
         """Each committed ``batch_id``, with the ``run`` that committed it, its ``rows`` and its ``attempt``."""
-        if not path_exists(self.spark, self._entries.folder):
-            return self.spark.createDataFrame([], _ENTRY).limit(0)
-        return self.spark.read.json(self._entries.folder, _ENTRY, mode="FAILFAST")
+        return self._as_table(self._entries, _ENTRY)
 
     def read(self) -> DataFrame:
         """The rows of the batches that are committed by now, with their ``batch_id``."""
-        return self._read([entry.attempt for entry in self.ledger().where("rows > 0").collect()])
+        return self._read([attempt for attempt, rows in self._current().items() if rows])
 
     def leftovers(self) -> list[str]:
-        """The folders of attempts that are not committed. While no run is writing, nothing needs them."""
-        committed = {entry.attempt for entry in self.ledger().collect()}
-        attempts = list_folder(self.spark, self._rows_folder)
-        return [f"{self._rows_folder}/{attempt}" for attempt in attempts if attempt not in committed]
+        """The folders that are not committed or have been merged. No run or read that starts later needs them."""
+        current, attempts = self._current(), list_folder(self.spark, self._rows_folder)
+        return [f"{self._rows_folder}/{attempt}" for attempt in attempts if attempt not in current]
+
+    def _current(self) -> dict[str, int]:
+        """The folders that make up the table, each with its number of rows."""
+        merges = self._as_table(self._merges, _MERGE).collect()
+        replaced = {attempt for merge in merges for attempt in merge.replaces}
+        committed = [*self.ledger().collect(), *merges]
+        return {entry.attempt: entry.rows for entry in committed if entry.attempt not in replaced}
+
+    def _attempt(self, rows: DataFrame) -> tuple[OwnFolder, int]:
+        """Write rows to a new folder, and count what it then holds."""
+        attempt = OwnFolder(self.spark, self._rows_folder, prefix="attempt=")
+        with attempt.removed_on_error():
+            rows.hint("rebalance", *self.partition_by).write.parquet(attempt.path, "append", self.partition_by)
+            return attempt, self._read([attempt.name]).count()
+
+    def _as_table(self, records: Records, schema: str) -> DataFrame:
+        if not path_exists(self.spark, records.folder):
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.json(records.folder, schema, mode="FAILFAST")
 
     def _read(self, attempts: Sequence[str]) -> DataFrame:
         if not attempts:
@@ -91,6 +129,10 @@ class LedgerTable:
     def _entries(self) -> Records:
         return Records(self.spark, f"{self.location}/ledger")
 
+    @property
+    def _merges(self) -> Records:
+        return Records(self.spark, f"{self.location}/merges")
+
     @property
     def _rows_folder(self) -> str:
         return f"{self.location}/rows"
