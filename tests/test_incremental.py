@@ -133,3 +133,13 @@ def test_a_renamed_banner_reaches_the_report_without_a_backfill(spark, settings_
     run = IncrementalRun(spark, settings, renamed)
     run.run()
     assert_rows(read_report(run.table), loyalty_report(renamed, run.rules, settings.period()).collect())
+
+
+def test_a_rate_corrected_in_place_is_noticed_if_lines_are_watched(spark, settings_with):
+    settings = replace(settings_with(), countries=["ESP"], watch_line_edits=True)
+    IncrementalRun(spark, settings).run()
+    sources, rate = settings.sources(spark), F.expr("CAST(IF(date_key = '2025-02-10', 2, euro_rate) AS DECIMAL(9, 6))")
+    corrected = sources.replacing(receipt_lines=sources.lines.withColumn("euro_rate", rate))
+    run = Watched(spark, settings, corrected)
+    assert computed_by(run) == [["ESP 2025-02", "ESP 2025-03"]]
+    assert_rows(read_report(run.table), loyalty_report(corrected, run.rules, settings.period()).collect())

@@ -5,8 +5,8 @@ among these, and is stored once the slice is published. Some changes bring no la
 delivered out of order, a header is corrected or erased in place, a store changes its banner, a card moves to
 another account. So the mark also has a digest of the number of those rows, of the headers' contents, and of the
 stores and accounts behind the sites and cards that they name. A new store or card thus leaves the months before its
-first use alone. The amounts of the far larger line table are not read for this, so a line that is edited in place
-under its old ``loaded_at`` goes unnoticed, and calls for a backfill.
+first use alone. The amounts of the far larger line table are read for this only with ``watch_line_edits``. Without
+that setting, a line that is edited in place under its old ``loaded_at`` goes unnoticed.
 """
 
 from __future__ import annotations
@@ -78,22 +78,20 @@ class MarkLog:
         self._records.add(str(run), {"marks": [[*key, *mark] for key, mark in marks.items()]})
 
 
-def monthly_inputs(sources: Sources, rules: Rules, months: Period) -> DataFrame:
+def monthly_inputs(sources: Sources, rules: Rules, months: Period, line_edits: bool = False) -> DataFrame:
     """Per ``sale_month`` and country: the ``latest`` arrival, the ``rows`` and a ``digest`` of what they say.
 
     Lines and headers count alike, excluded ones too. Tasks reduce them to a row per month and site or card before
-    any join, so no site or card is hot.
+    any join, so no site or card is hot. Lines are only counted, unless the digest is to show ``line_edits``.
     """
     narrowed, columns = sources.pruned(rules.codes, months), ["sale_month", *SITE_KEY, "loaded_at"]
     lines, headers = (
         rules.scope(rows, months.contains()).withColumn("sale_month", month_of())
         for rows in (narrowed.lines, narrowed.headers)
     )
-    # A hash skips nulls, and equal headers would cancel in an exclusive or. Half-length hashes can be summed instead.
-    fields = ", ".join(f"{name}, {name} IS NULL" for name in (*RECEIPT_KEY, *HEADER_DETAILS))
     parts = (
-        lines.selectExpr(*columns, "0L AS content")
-        .union(headers.selectExpr(*columns, f"shiftright(xxhash64({fields}), 32)"))
+        lines.selectExpr(*columns, f"{_content(narrowed.lines.columns) if line_edits else '0L'} AS content")
+        .union(headers.selectExpr(*columns, _content([*RECEIPT_KEY, *HEADER_DETAILS])))
         .groupBy("sale_month", *SITE_KEY)
         .agg(*named(latest="max(loaded_at)", rows="count(*)", content="sum(content)"))
         .join(_digests(site_stores(sources), SITE_KEY, ["chain_type_key", "chain_type_desc"]), SITE_KEY, "left")
@@ -107,9 +105,9 @@ def monthly_inputs(sources: Sources, rules: Rules, months: Period) -> DataFrame:
     return parts.groupBy("sale_month", "country_key").agg(*totals)
 
 
-def slice_inputs(sources: Sources, rules: Rules, period: Period) -> dict[Slice, Inputs]:
+def slice_inputs(sources: Sources, rules: Rules, period: Period, line_edits: bool = False) -> dict[Slice, Inputs]:
     """What each slice of a period would be computed from now, its country's rules included."""
-    months = {row[:2]: row for row in monthly_inputs(sources, rules, period.with_history()).collect()}
+    months = {row[:2]: row for row in monthly_inputs(sources, rules, period.with_history(), line_edits).collect()}
     inputs = {}
     for profile, month in product(rules, period.months):
         window = [months.get((earlier, profile.code)) for earlier in Period(month, month).with_history().months]
@@ -164,7 +162,7 @@ class IncrementalRun(ReportRun):
 
     @cached_property
     def _inputs(self) -> dict[Slice, Inputs]:
-        return slice_inputs(self.sources, self.rules, self.summary.period)
+        return slice_inputs(self.sources, self.rules, self.summary.period, self.settings.watch_line_edits)
 
 
 def report_incremental_refresh(
@@ -183,6 +181,11 @@ def report_incremental_refresh(
     return run.read_with_marks()
 
 
+def _content(columns: Sequence[str]) -> str:
+    """A hash of a row that tells where its nulls are. It is short enough to be summed, so equal rows do not cancel."""
+    return f"shiftright(xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)}), 32)"
+
+
 def _digests(dimension: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """A ``digest`` per key of the ``values`` listed under it and of how often each is, in whatever order."""
     listed = dimension.groupBy(*keys, *values).agg(*named(copies="count(*)"))

@@ -43,6 +43,8 @@ class Settings:
         run_date: The day of ``now`` unless given.
         now: The time (UTC) by which staging tables are dated and judged; that of the clock unless given.
         run_log: A table to which each run appends the outcome and row counts of its slices.
+        watch_line_edits: Let incremental runs read the lines' amounts too, to notice those corrected in place.
+            The first run after this is switched computes every slice.
         months_per_commit: Months published by one write. A stop request is honoured between writes.
         max_attempts, retry_seconds: How often a failing slice is tried, and the first pause, which doubles.
         timeout_seconds: The run stops itself after this long.
@@ -69,6 +71,7 @@ class Settings:
     now: datetime | None = None
     run_id: str | None = None
     run_log: str | None = None
+    watch_line_edits: bool = False
     months_per_commit: int = 12
     max_attempts: int = 5
     retry_seconds: float = 1.0
@@ -128,6 +131,10 @@ class Settings:
         return StagingArea(spark, self.database, self.staging_path or self.report_table(spark).beside("staging"))
 
 
+def _flag(text: str) -> bool:
+    return bool(json.loads(text.lower()))
+
+
 # How to read the settings that are not text when they are given as text.
 _FROM_TEXT: Mapping[str, Callable[[str], Any]] = {
     "source_tables": json.loads,
@@ -136,12 +143,13 @@ _FROM_TEXT: Mapping[str, Callable[[str], Any]] = {
     "last_n_months": int,
     "run_date": date.fromisoformat,
     "now": datetime.fromisoformat,
+    "watch_line_edits": _flag,
     "months_per_commit": int,
     "max_attempts": int,
     "retry_seconds": float,
     "timeout_seconds": float,
     "stale_staging_hours": float,
-    "skip_cleanup": lambda text: bool(json.loads(text.lower())),
+    "skip_cleanup": _flag,
     "cleanup_wait_seconds": float,
     "staging_lifetime_hours": float,
     "spark_settings": json.loads,
