@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import defaultdict
+from dataclasses import replace
 from itertools import batched
 
 import pytest
@@ -116,6 +117,7 @@ def test_a_single_document_is_the_root_and_an_empty_table_has_none(spark, corpus
         manifest = write_manifest(docs, str(tmp_path / name))
         assert manifest.root == (plain_leaf(records[0]) if records else None)
         assert_rows(manifest.verify(docs).selectExpr("size(proof)", "verified"), [(0, True)] * len(records))
+        assert manifest.damage().isEmpty() and manifest.changes_since(manifest).isEmpty()
 
 
 def test_proofs_of_a_few_documents_come_from_the_subtrees_on_their_paths_alone(spark, corpus_of, tmp_path):
@@ -126,3 +128,28 @@ def test_proofs_of_a_few_documents_come_from_the_subtrees_on_their_paths_alone(s
         found = {row.doc_id: list(map(tuple, row.proof)) for row in manifest.proofs(materialize(wanted)).collect()}
     proofs = {record["doc_id"]: proof for record, *_, proof in plain_manifest(records, 3)[1]}
     assert found == {doc_id: proofs[doc_id] for doc_id in (0, 2500, 4999)}
+
+
+def test_two_manifests_alone_tell_what_changed_and_skip_equal_subtrees(spark, corpus_of, tmp_path):
+    def manifest(name, records):
+        return write_manifest(read_documents(spark, corpus_of(records)), str(tmp_path / name), TreeShape(8, 2))
+
+    old = [{"doc_id": number, "source": "web"} for number in range(4000)]
+    edits = [old[7] | {"text": ""}, old[3998] | {"source": None}, old[3999], {"doc_id": None, "source": None}]
+    earlier = manifest("old", old)
+    later = manifest("new", [record for record in old if record["doc_id"] not in (7, 3990, 3998)] + edits)
+    with shuffles_at_most(spark, 300):
+        expected = [(7, "changed"), (3990, "removed"), (3998, "changed"), (3999, "added"), (None, "added")]
+        assert_rows(later.changes_since(earlier), expected)
+    assert later.changes_since(later).isEmpty()
+    with pytest.raises(ValueError, match="same shape and fields"):
+        later.changes_since(replace(earlier, fields=["doc_id"]))
+
+
+def test_damage_to_a_stored_manifest_is_located(spark, corpus_of, tmp_path):
+    records = [{"doc_id": number, "source": "ab"[number < 1]} for number in range(10)]
+    manifest = write_manifest(read_documents(spark, corpus_of(records)), str(tmp_path), TreeShape(2, 2))
+    assert manifest.damage().isEmpty()
+    leaves, middle, top = manifest.document_tiers
+    broken = replace(manifest, root="0" * 64, document_tiers=[leaves.where("doc_id NOT IN (6, 9)"), middle, top])
+    assert_rows(broken.damage(), [("documents/level-02", "+a", 1), ("documents/level-02", "+a", 2), ("summary", "", 0)])

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +108,38 @@ class Manifest:
         listed = group_totals(self.document_tiers[0], ["digest"], copies="count(*)")
         return _leaves(docs, self.fields).join(listed, "digest", "anti").select("doc_id", "digest")
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each ``doc_id`` whose rows differ from an earlier manifest's, with the ``change``: added, removed or changed.
+
+        No document is read, and aligned subtrees whose stored tops agree are skipped. One copy more of a row counts
+        as added, and all null ids as one. Raises ``ValueError`` unless shape and fields are the same.
+        """
+        if (self.shape, list(self.fields)) != (earlier.shape, list(earlier.fields)):
+            raise ValueError("Only manifests of the same shape and fields can be compared")
+        tops = _surplus(self.document_tiers[1], earlier.document_tiers[1], [*_PLACE, "digest"])
+        firsts = materialize(tops.selectExpr("tree", f"position * {self.shape.span:d} AS position"))
+        now, then = (_above(firsts, manifest.document_tiers[0], 0, self.shape) for manifest in (self, earlier))
+        change = "CASE WHEN min(surplus) > 0 THEN 'added' WHEN max(surplus) < 0 THEN 'removed' ELSE 'changed' END"
+        return _surplus(now, then, ["doc_id", "digest"]).groupBy("doc_id").agg(*named(change=change))
+
+    def damage(self) -> DataFrame:
+        """The stored nodes that are missing, repeated, or not what the stored nodes right below them give.
+
+        Each has the ``part`` of the manifest that holds it, and its ``tree`` and ``position`` there. No rows means
+        that every stored digest agrees with the root.
+        """
+        subroots = _numbered(_as_leaves(self.document_tiers[-1]), "source")
+        root = subroots.sparkSession.range(1).select(*named(tree="''", position="id", digest=F.lit(self.root)))
+        claims = {
+            _tier_folder(_SOURCES, 0, self.shape): (self.source_tiers[0], subroots),
+            _SUMMARY: (root.dropna(), self.source_tiers[-1]),
+        }
+        for forest, tiers in ((_DOCUMENTS, self.document_tiers), (_SOURCES, self.source_tiers)):
+            for tier, (below, stored) in enumerate(pairwise(tiers), 1):
+                claims[_tier_folder(forest, tier, self.shape)] = stored, _tops(below, self.shape)
+        faults = [_surplus(*claims[part], [*_PLACE, "digest"]).withColumn("part", F.lit(part)) for part in claims]
+        return reduce(DataFrame.union, faults).select("part", *_PLACE).distinct()
+
     def _proofs_of(self, tiers: Sequence[DataFrame]) -> DataFrame:
         top = self.source_tiers[-1].selectExpr(*_PLACE, f"{_NO_PATH} AS proof")
         subroots = _descend(top, self.source_tiers[:-1], self.shape)
@@ -128,8 +162,7 @@ def write_manifest(
         leaves = scratch.store(_leaves(docs, fields, *named(tree=_TREE, copy="spark_partition_id()")))
         in_order = _numbered(leaves, "doc_id", "digest", "copy").drop("copy")
         document_tiers = _ascend(in_order, f"{location}/{_DOCUMENTS}", shape)
-    subroots = document_tiers[-1].selectExpr("'' AS tree", "tree AS source", "digest")
-    source_tiers = _ascend(_numbered(subroots, "source"), f"{location}/{_SOURCES}", shape)
+    source_tiers = _ascend(_numbered(_as_leaves(document_tiers[-1]), "source"), f"{location}/{_SOURCES}", shape)
     facts = {_DOCUMENTS: len(document_tiers), _SOURCES: len(source_tiers), "fields": list(fields), **vars(shape)}
     summary = source_tiers[-1].select(*named(root="max(digest)", **{name: F.lit(facts[name]) for name in facts}))
     summary.write.parquet(f"{location}/{_SUMMARY}")
@@ -171,12 +204,26 @@ def _ascend(nodes: DataFrame, folder: str, shape: TreeShape) -> list[DataFrame]:
     tiers = [stored(nodes, 0)]
     last_position = tiers[0].agg(F.max("position")).first()[0] or 1
     while last_position:
-        subtrees = _subtrees(tiers[-1].select(*_PLACE, "digest"), shape)
-        tiers.append(stored(subtrees.selectExpr(*_PLACE, f"level_{shape.stride}[0] AS digest"), len(tiers)))
+        tiers.append(stored(_tops(tiers[-1], shape), len(tiers)))
         last_position //= shape.span
     return tiers
 
 
+def _tops(nodes: DataFrame, shape: TreeShape) -> DataFrame:
+    """The tier above ``nodes``."""
+    return _subtrees(nodes.select(*_PLACE, "digest"), shape).selectExpr(*_PLACE, f"level_{shape.stride}[0] AS digest")
+
+
+def _as_leaves(subroots: DataFrame) -> DataFrame:
+    return subroots.selectExpr("'' AS tree", "tree AS source", "digest")
+
+
+def _surplus(these: DataFrame, those: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values of ``columns`` that two tables do not have equally often, with the first table's ``surplus``."""
+    signed = these.selectExpr(*columns, "1 AS sign").union(those.selectExpr(*columns, "-1"))
+    return signed.groupBy(*columns).agg(*named(surplus="sum(sign)")).where("surplus <> 0")
+
+
 def _above(leaves: DataFrame, nodes: DataFrame, tier: int, shape: TreeShape) -> DataFrame:
     """Those ``nodes`` of a tier that share an aligned subtree with one of the leaves or of their ancestors."""
     needed = leaves.selectExpr("tree", f"position DIV {shape.span ** (tier + 1):d} AS subtree").distinct()
