@@ -108,6 +108,18 @@ def test_a_replacement_that_fails_or_is_torn_loses_no_table(spark, database, par
     assert_rows(spark.table(table.name), [*NEW, (4, MARCH)])
 
 
+@pytest.mark.parametrize("misfit", ["amount AS misspelt", "array(amount) AS amount", "amount * 3000000000 AS amount"])
+def test_rows_that_do_not_fit_the_table_are_never_committed(spark, database, misfit):
+    table = Table(spark, f"{database}.amounts", ["month"])
+    table.save(spark.createDataFrame(OLD, COLUMNS).coalesce(1))
+    with pytest.raises(PySparkException):
+        table.replace_partitions(table.read().selectExpr(misfit, "month"))
+    assert_rows(table.read(), OLD)
+    CHANGES["delete"](table)
+    assert_rows(table.read(), NEW)
+    assert table.leftovers() == []
+
+
 @pytest.mark.parametrize("mode", WriteMode)
 def test_a_first_save_that_fails_or_dies_can_be_run_again(spark, database, mode, monkeypatch):
     table, rows = Table(spark, f"{database}.amounts", ["month"]), spark.createDataFrame(OLD, COLUMNS).coalesce(1)

@@ -268,6 +268,8 @@ class Table:
         prepare: Transform | None = None,
     ) -> None:
         """Put ``rows`` in the place of the ``replaced`` partitions and of their own, the ``filled`` ones if known."""
+        if self.location or not is_whole:
+            rows = self._conformed(rows)
         folder, partition = self._swaps.new_folder(), Row(*self.partition_by)
         with folder.removed_on_error():
             stored = folder.store(rows)
@@ -280,6 +282,13 @@ class Table:
         self._apply(replace(swap, rows=prepared))
         folder.remove()
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The rows in the table's types. What does not fit must fail now, since a commit cannot be taken back."""
+        declared = self.spark.table(self.name).schema
+        names = {name.lower() for name in declared.names}
+        schema = StructType([*declared, *(field for field in rows.schema if field.name.lower() not in names)])
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names)).to(schema)
+
     def _apply(self, swap: Swap) -> None:
         if swap.is_whole and not self.location:
             # Spark would write the files before it lists the table, and then refuse a folder left half-written.
