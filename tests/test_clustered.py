@@ -63,6 +63,18 @@ def test_a_delete_leaves_other_ranges_alone_and_its_keys_can_come_back(spark, op
     assert_rows(table.read().groupBy("version").count(), [(1, 200), (2, 200)])
 
 
+def test_thinned_ranges_are_joined_and_their_keys_are_still_found(spark, opened):
+    table = opened(50)
+    table.merge(january(spark, range(1, 5), version=1), newest, KEY)
+    table.delete(F.expr("day(day) IN (2, 3) AND int(ticket) % 10 > 0"))
+    full = {path for (path,) in table.files.read().where("day(day) IN (1, 4)").select("_metadata.file_name").collect()}
+    assert [table.join_small_ranges(), table.join_small_ranges(), len(table.files.partitions())] == [3, 0, 5]
+    assert full < {path.rpartition("/")[2] for path in table.read().inputFiles()}
+
+    table.merge(january(spark, [3], version=2), newest, KEY)
+    assert_rows(table.read().groupBy("version").count(), [(1, 210), (2, 100)])
+
+
 def test_any_keys_stay_unique_while_their_ranges_divide(spark, opened):
     # Made up for the test: keys that a folder name cannot hold or tell apart.
     chance, stored = random.Random(0), {}

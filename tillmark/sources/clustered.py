@@ -12,6 +12,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -84,6 +85,24 @@ class ClusteredTable:
         """``Table.delete`` that rewrites only the ranges with such rows. An emptied range joins the one before it."""
         return self.files.delete(condition)
 
+    def join_small_ranges(self) -> int:
+        """Join neighbouring ranges that deletes have left with ``range_rows`` or fewer between them.
+
+        Returns how many ranges went. All others keep their files, and a death at any step loses no row.
+        """
+        self.files.recover()
+        place, stored, runs = self.files.partition_by, self.files.read(), defaultdict(list)
+        for size in sorted(self._sizes(stored), key=lambda size: size[RANGE]):
+            earlier = runs[size[0]]
+            if earlier and sum(each["count"] for each in (*earlier[-1], size)) <= self.range_rows:
+                earlier[-1].append(size)
+            else:
+                earlier.append([size])
+        bounds = {partition: {_LOWEST_KEY, *(run[0][RANGE] for run in runs[partition])} for partition in runs}
+        joined = [run for run in chain.from_iterable(runs.values()) if len(run) > 1]
+        self._place_anew(stored.where(in_partitions(list(chain.from_iterable(joined)), place)), bounds)
+        return sum(len(run) - 1 for run in joined)
+
     @contextmanager
     def _placing(self, rows: DataFrame) -> Iterator[tuple[Transform, list[Row]]]:
         """Make room for ``rows``. Gives the function that adds to any row its range, and the ranges of these."""
@@ -124,10 +143,12 @@ class ClusteredTable:
         new_cuts = [cut for cut in cuts if cut["_key"] not in bounds[cut[0]]]
         for cut in new_cuts:
             bounds[cut[0]].add(cut["_key"])
-        divided = stored.where(in_partitions(new_cuts, place))
-        self.files.rewrite(divided, lambda rows: self._placed(bounds, rows).hint("rebalance", *place))
+        self._place_anew(stored.where(in_partitions(new_cuts, place)), bounds)
         return bool(new_cuts)
 
+    def _place_anew(self, stored: DataFrame, bounds: Bounds) -> None:
+        self.files.rewrite(stored, lambda rows: self._placed(bounds, rows).hint("rebalance", *self.files.partition_by))
+
     def _placed(self, bounds: Bounds, rows: DataFrame) -> DataFrame:
         key, partition = F.col("_key"), F.col(self.partition)
         later_ranges = [
