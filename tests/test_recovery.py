@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import ONE_STORE, Killed, assert_rows, die, header, line
+from tests.support import ONE_STORE, Killed, assert_rows, die, header, line, shuffles_at_most, stages_run
 from tillmark import ReportRun, Settings, Sources, Table
 from tillmark.functions.periods import month_of
 from tillmark.sources.records import Records
@@ -20,6 +20,7 @@ from tillmark.sources.tables import WriteMode
 from tillmark.warehouse.compaction import compact
 from tillmark.warehouse.erasure import erase_inactive
 from tillmark.warehouse.headers import header_table
+from tillmark.warehouse.lines import drop_unrated_lines, line_table, purge_lines, with_sale_month
 from tillmark.workspace import OwnFolder, scratch_database
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
@@ -195,3 +196,22 @@ def test_a_record_is_written_once_and_removed_only_by_its_writer(spark, tmp_path
     for name in records.names():
         records.discard(name)
     assert [path.name for path in tmp_path.iterdir()] == ["theirs.json"]
+
+
+def test_cleaning_up_stored_lines_does_not_shuffle_them(spark, folder_of, database):
+    lines = [line(f"2025-0{n % 3 + 1}-05", str(n), n % 10, euro_rate=n % 4 or None) for n in range(1000)]
+    table = line_table(spark, f"{database}.lines")
+    table.append(with_sale_month(Sources.in_folder(spark, folder_of(receipt_lines=lines)).lines))
+    with shuffles_at_most(spark, 100):
+        assert purge_lines(table, JANUARY) == 100
+        drop_unrated_lines(table)
+    assert_rows(table.read().select("trx_key"), [(str(n),) for n in range(1000) if n % 10 and n % 4])
+
+
+def test_a_few_partitions_are_written_without_a_sort(spark, database):
+    rows, table = spark.range(1000).selectExpr("id", "id % 3 AS part"), Table(spark, f"{database}.parts", ["part"])
+    table.create(rows.schema)
+    with stages_run(spark) as stages:
+        table.overwrite_partitions(rows)
+    assert max(stage.peakExecutionMemory() for stage in stages) == 0
+    assert_rows(table.read(), rows.collect())

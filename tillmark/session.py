@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +24,7 @@ RECOMMENDED_SETTINGS = {
     # Recording the Python call site of each column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_OPEN_FILES_PER_TASK = 16
 
 
 def build_session(app_name: str = "tillmark", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -51,6 +52,14 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.set(key, previous)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the tasks of a block write several partitions side by side, instead of sorting and spilling their rows.
+
+    Open files take memory, so a task that meets too many partitions still sorts the rest of its rows.
+    """
+    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES_PER_TASK))
+
+
 @contextmanager
 def cancelled_by(stop: threading.Event, spark: SparkSession) -> Iterator[None]:
     """Cancel the Spark jobs that a block starts once ``stop`` is set, which makes the block raise."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from enum import Enum
 from functools import cached_property
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from tillmark.functions.columns import any_of
 from tillmark.operators.joins import split_by_keys
-from tillmark.session import session_setting
+from tillmark.session import session_setting, unsorted_writes
 from tillmark.sources.records import Records
 from tillmark.sources.swaps import Swap, SwapLog
 from tillmark.workspace import cached, path_exists
@@ -132,24 +133,26 @@ class Table:
         """The folders that dead writers left. They are never read, and are for whoever runs the storage to remove."""
         return self._swaps.leftovers()
 
-    def save(self, rows: DataFrame, mode: WriteMode = WriteMode.REPLACE) -> None:
+    def save(self, rows: DataFrame, mode: WriteMode = WriteMode.REPLACE, is_arranged: bool = False) -> None:
         """Store a result as the table, creating it from the result if absent.
 
         A replacement may derive from the table itself, and one that fails keeps the old table. If the first save of
-        a table in its database's folder fails or dies, it can simply be run again.
+        a table in its database's folder fails or dies, it can simply be run again. A result that ``is_arranged`` by
+        partition already, as the table's own rows are, is not shuffled, and its files follow its tasks.
         """
+        rows = rows if is_arranged and not self.small_partitions else self._arranged(rows)
         if self.location and mode is WriteMode.REPLACE:
             self._refuse_to_empty_location()
             self.create(rows.schema)
         self.recover()
         if not self.location and not self.exists():
-            self._save_first(self._arranged(rows), mode)
+            self._save_first(rows, mode)
             return
         if mode is WriteMode.REPLACE:
-            self._swap(self._arranged(rows), self.partitions() if self.partition_by else [], is_whole=True)
+            self._swap(rows, self.partitions() if self.partition_by else [], is_whole=True)
             return
         self._create_database()
-        writer = self._sorted(self._arranged(rows)).write.format(self.file_format).mode(mode.value)
+        writer = self._sorted(rows).write.format(self.file_format).mode(mode.value)
         if self.location:
             writer = writer.option("path", self.location)
         writer.saveAsTable(self.name, partitionBy=list(self.partition_by) or None)
@@ -238,13 +241,15 @@ class Table:
     def delete(self, condition: Column) -> int:
         """Delete the rows for which ``condition`` is true, and return their number.
 
-        Rows for which it is unknown stay. Partitions left without rows are dropped.
+        Rows for which it is unknown stay. Partitions left without rows are dropped. Stored rows lie by partition
+        already, so those that stay are copied without a shuffle, unless each partition must be one file.
         """
         self._require_partitions()
         self.recover()
         touched = self.read().where(condition).groupBy(*self.partition_by).count().collect()
         if touched:
-            self._swap(self._arranged(self._read_partitions(touched).where(~condition.eqNullSafe(True))), touched)
+            kept = self._read_partitions(touched).where(~condition.eqNullSafe(True))
+            self._swap(self._arranged(kept) if self.small_partitions else kept, touched)
         return sum(partition[-1] for partition in touched)
 
     def _save_first(self, rows: DataFrame, mode: WriteMode) -> None:
@@ -366,7 +371,8 @@ class Table:
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         in_table_order = rows.selectExpr(*(f"`{name}`" for name in self.spark.table(self.name).columns))
-        self._sorted(in_table_order).write.insertInto(self.name, overwrite)
+        with nullcontext() if self.sort_by else unsorted_writes(rows.sparkSession):
+            self._sorted(in_table_order).write.insertInto(self.name, overwrite)
 
     def _drop_partition(self, partition: Row) -> None:
         spec = ", ".join(f"{column} = :value_{index}" for index, column in enumerate(self.partition_by))

@@ -77,7 +77,7 @@ def drop_repeated_lines(table: Table, first_month: date) -> None:
 
 def drop_unrated_lines(table: Table) -> None:
     """Replace the whole table, in one step, by its lines that have a euro rate."""
-    table.save(table.read().where("euro_rate IS NOT NULL"))
+    table.save(table.read().where("euro_rate IS NOT NULL"), is_arranged=True)
 
 
 def line_totals(lines: DataFrame, *by: str) -> DataFrame:
