@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support import assert_rows, sql_rows
+from tests.support import assert_rows, header, line, shuffles_at_most, sql_rows
 from tillmark import Sources
 from tillmark.households.panel import household_panel_sample, panel_purchases
 from tillmark.households.sql import HOUSEHOLD_TOTALS
@@ -91,3 +91,13 @@ def test_panel_membership_does_not_depend_on_other_rows(spark, sample_dir):
     only_spain = sources.replacing(receipt_headers=sources.headers.where("country_key = 'ESP'").repartition(7))
     expected = panel_purchases(sources).where("country_key = 'ESP'").select("household").distinct().collect()
     assert_rows(panel_purchases(only_spain).select("household").distinct(), expected)
+
+
+def test_lines_outside_the_panel_are_not_shuffled(spark, folder_of, no_broadcasts):
+    headers = [header("2025-03-05", str(number), f"K{number}") for number in range(1000)]
+    lines = [line("2025-03-05", str(number % 1000)) for number in range(3000)]
+    sources = Sources.in_folder(spark, folder_of(receipt_lines=lines, receipt_headers=headers))
+    panel = panel_purchases(sources)
+    with shuffles_at_most(spark, 600):
+        bought = Counter(row.household for row in panel.collect())
+    assert 50 < len(bought) < 150 and set(bought.values()) == {3}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
 from tillmark.operators.households import HOUSEHOLD_KEY, header_households
+from tillmark.operators.joins import screen_by_keys
 from tillmark.operators.receipts import priced, with_complete_key
 from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import RECEIPT_KEY
@@ -24,14 +25,19 @@ def in_panel(share: float, panel: str) -> Column:
 
 
 def panel_purchases(sources: Sources, share: float = 0.1, panel: str = "loyalty") -> DataFrame:
-    """Every line that the panel's households bought, once per matching header and card row."""
+    """Every line that the panel's households bought, once per matching header and card row.
+
+    Lines are screened where they are read, so hardly any but the panel's own are shuffled for the exact join.
+    """
     members = (
         header_households(with_complete_key(sources.headers), sources)
         .where(F.col("household").isNotNull() & in_panel(share, panel))
         .selectExpr(*RECEIPT_KEY, "household", "activity_type", "explode(sequence(1, copies)) AS copy")
     )
     # Once stored, the members have a known size, which spares the lines a shuffle when the panel is small.
-    return priced(sources.lines.join(materialize(members.drop("copy")), RECEIPT_KEY))
+    stored = materialize(members.drop("copy"))
+    candidates, _ = screen_by_keys(sources.lines, stored, RECEIPT_KEY)
+    return priced(candidates.join(stored, RECEIPT_KEY))
 
 
 def household_panel_sample(
