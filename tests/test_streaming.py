@@ -12,7 +12,7 @@ from tillmark.streaming import feeds as feeds_module
 from tillmark.streaming.alerts import alert_table, raise_alerts
 from tillmark.streaming.feeds import catch_up, read_feed
 from tillmark.streaming.header_versions import append_new_versions
-from tillmark.streaming.matching import match_receipts, with_matches
+from tillmark.streaming.matching import match_arrivals, match_receipts, with_matches
 from tillmark.streaming.report import maintain_report
 from tillmark.streaming.site_sales import maintain_site_sales, site_sales_table
 from tillmark.streaming.snapshots import Snapshot
@@ -225,3 +225,26 @@ def test_the_lines_of_a_hot_receipt_are_matched_in_several_tasks(spark, skew_in_
     matched = with_matches(materialize(arrivals), 168).selectExpr("*", "spark_partition_id() AS task").collect()
     assert sum(row.matched for row in matched) == 2 * (168 + 1 + 168 - 7)
     assert len({row.task for row in matched if row.trx_key == "hot"}) > 1
+
+
+def test_a_batch_shuffles_no_more_rows_than_arrive(spark, feeds, database, no_broadcasts):
+    days, tickets = Snapshot(spark, f"{database}.days"), [str(number) for number in range(500)]
+    streams = []
+    for table, record in (("receipt_lines", line), ("receipt_headers", header)):
+        write_table(feeds.folder / table / "all.parquet", table, [record("2025-03-05", each) for each in tickets])
+        streams.append(read_feed(spark, str(feeds.folder / table), table))
+    with shuffles_at_most(spark, 1000):
+        catch_up(match_receipts(*streams, days), str(feeds.folder / "checkpoint"))
+    assert_rows(days.read().select("matched_lines", "unmatched_lines"), [(500, 0)])
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 100_000])
+def test_ordinary_and_hot_receipts_match_alike_across_a_clock_change(spark, rows_per_task):
+    key = "DATE '2025-03-01' AS date_key, 'ITA' AS country_key, 'S1' AS site_key, 'S' AS trx_type, 'POS' AS rec_src"
+    arrivals = spark.range(0, 1500, numPartitions=2).selectExpr(
+        *key.split(", "),
+        "CASE id % 10 WHEN 7 THEN string(id % 70) WHEN 3 THEN NULL ELSE 'hot' END AS trx_key",
+        "TIMESTAMP_NTZ '2025-03-01' + id * INTERVAL 1 HOUR AS loaded_at",
+        "id IN (600, 603, 607, 717, 1200) AS has_header",
+    )
+    assert_rows(match_arrivals(arrivals, 168, rows_per_task), with_matches(arrivals, 168).collect())

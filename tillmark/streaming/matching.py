@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillmark.functions.columns import named, not_null
@@ -19,6 +20,7 @@ from tillmark.operators.joins import group_totals
 from tillmark.operators.receipts import priced, with_complete_key
 from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import RECEIPT_KEY
+from tillmark.sources.statistics import ROWS_PER_TASK, Statistics
 from tillmark.streaming.feeds import kept_in, replay
 from tillmark.streaming.snapshots import Snapshot
 from tillmark.workspace import Intermediates, scratch_database
@@ -46,9 +48,10 @@ def match_receipts(
     def process(batch: DataFrame, batch_id: int) -> None:
         with Intermediates() as scratch:
             reduced = scratch.store(_reduced(open_rows.previous(batch_id, batch), batch))
-            matched = scratch.store(with_matches(reduced, hours), replacing=reduced)
-            days.fold(batch_id, _daily_changes(matched), _daily_totals)
-            open_rows.store(batch_id, _still_open(matched, hours))
+            matched = match_arrivals(reduced, hours).withColumn("is_open", _is_open(reduced, hours))
+            outcomes = scratch.store(_outcomes(matched), replacing=reduced)
+            days.fold(batch_id, _daily_changes(outcomes), _daily_totals)
+            open_rows.store(batch_id, _still_open(outcomes))
 
     return arrivals.writeStream.foreachBatch(process)
 
@@ -64,6 +67,22 @@ def stream_receipt_matching(
     return days.read().select(*_DAY, "matched_lines", "unmatched_lines", *revenues)
 
 
+def match_arrivals(arrivals: DataFrame, hours: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``with_matches`` in one shuffle and one pass over each receipt's arrivals, in order of time.
+
+    Only the receipts with more arrivals than suit a task go through the join, which can spread them.
+    """
+    receipt, tolerance = ", ".join(RECEIPT_KEY), f"INTERVAL {hours:d} HOURS"
+    reach = f"PARTITION BY {receipt} ORDER BY loaded_at RANGE BETWEEN UNBOUNDED PRECEDING AND {tolerance} FOLLOWING"
+    last_header = f"max(IF(has_header, loaded_at, NULL)) OVER ({reach})"
+    matched = not_null(*RECEIPT_KEY) & F.expr(f"({last_header} >= loaded_at - {tolerance}) IS TRUE")
+    hashes = Statistics(lambda: arrivals, rows_per_task).hot_keys(RECEIPT_KEY)
+    if not hashes:
+        return arrivals.withColumn("matched", matched)
+    is_hot = F.expr(f"xxhash64({receipt}) IN ({', '.join(f'{key}L' for key in hashes)})")
+    return arrivals.where(~is_hot).withColumn("matched", matched).union(with_matches(arrivals.where(is_hot), hours))
+
+
 def with_matches(arrivals: DataFrame, hours: int) -> DataFrame:
     """Add whether each arrival is ``matched`` by one of its receipt that ``has_header``.
 
@@ -121,16 +140,29 @@ def _daily_totals(parts: DataFrame) -> DataFrame:
     )
 
 
-def _still_open(matched: DataFrame, hours: int) -> DataFrame:
-    """The headers and unmatched lines that the other feed has not yet passed by more than the tolerance."""
+def _is_open(arrivals: DataFrame, hours: int) -> Column:
+    """True for the headers and unmatched lines that the other feed has not yet passed by more than the tolerance."""
 
     def within_reach(other_feed_at: datetime | None) -> str:
         return f"loaded_at >= {timestamp_literal(other_feed_at - timedelta(hours=hours))}" if other_feed_at else "true"
 
     progress = ("max(loaded_at) FILTER (WHERE lines > 0)", "max(loaded_at) FILTER (WHERE has_header)")
-    lines_at, headers_at = matched.selectExpr(*progress).first()
+    lines_at, headers_at = arrivals.selectExpr(*progress).first()
+    may_match = f"IF(has_header, {within_reach(lines_at)}, NOT matched AND {within_reach(headers_at)})"
+    return not_null(*RECEIPT_KEY) & F.expr(may_match)
+
+
+def _outcomes(matched: DataFrame) -> DataFrame:
+    """The open arrivals one by one, and the settled ones added up per day."""
+    details = named(**{name: f"IF(is_open, {name}, NULL)" for name in _ARRIVAL if name not in _DAY})
     return (
-        with_complete_key(matched)
-        .where(f"IF(has_header, {within_reach(lines_at)}, NOT matched AND {within_reach(headers_at)})")
-        .selectExpr(*_ARRIVAL, "has_header", "IF(matched, 0, lines) AS lines", "IF(matched, 0, revenue) AS revenue")
+        matched.where("is_open OR lines > 0")
+        .groupBy(*_DAY, *details, "is_open", "has_header", "carried", "matched")
+        .agg(*named(lines="sum(lines)", revenue=exact_sum("revenue")))
+    )
+
+
+def _still_open(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where("is_open").selectExpr(
+        *_ARRIVAL, "has_header", "IF(matched, 0, lines) AS lines", "IF(matched, 0, revenue) AS revenue"
     )
