@@ -7,13 +7,21 @@ by receipt key, so the join needs no second shuffle of the largest table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named, not_null
 from tillmark.functions.periods import month_of
 from tillmark.functions.retail import euros
+from tillmark.session import session_setting
+from tillmark.sources.readers import RECEIPT_TABLES, Sources
 from tillmark.sources.schemas import RECEIPT_KEY
+from tillmark.workspace import materialize
+
+# Rows are reduced before they are held in memory, so a task takes this many times the rows that it could join.
+_REDUCTION = 8
 
 
 def with_complete_key(rows: DataFrame) -> DataFrame:
@@ -42,3 +50,21 @@ def receipt_totals(lines: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def materialize_in_parts(rows: DataFrame, sources: Sources) -> DataFrame:
+    """``materialize`` an aggregate over the receipts of ``sources``, in tasks whose number grows with them.
+
+    Spark sizes tasks by compressed bytes. A receipt takes a few of those, but hundreds in the hash tables and sorts
+    that join its lines to its headers. Scans and shuffles are therefore divided by the number of rows.
+    """
+    spark, count = rows.sparkSession, sum(sources.statistics(table).row_count for table in RECEIPT_TABLES)
+    tasks = math.ceil(count / (_REDUCTION * sources.rows_per_task))
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return materialize(rows)
+    with (
+        session_setting(spark, "spark.sql.files.minPartitionNum", str(tasks)),
+        session_setting(spark, "spark.sql.shuffle.partitions", str(tasks)),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        return materialize(rows)

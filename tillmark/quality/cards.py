@@ -10,7 +10,7 @@ from tillmark.functions.numbers import ratio
 from tillmark.functions.periods import month_of
 from tillmark.functions.retail import NO_CARD
 from tillmark.operators.households import header_households
-from tillmark.operators.receipts import receipt_totals, with_complete_key
+from tillmark.operators.receipts import materialize_in_parts, receipt_totals, with_complete_key
 from tillmark.sources.readers import Sources, read_table
 from tillmark.sources.schemas import RECEIPT_KEY, SITE_KEY
 
@@ -22,7 +22,7 @@ def flag_mismatches(sources: Sources) -> DataFrame:
         .groupBy(*RECEIPT_KEY)
         .agg(*named(identified="bool_or(household IS NOT NULL)"))
     )
-    return (
+    sites = (
         receipt_totals(with_complete_key(sources.lines))
         .join(headers, RECEIPT_KEY)
         .groupBy(*SITE_KEY)
@@ -35,6 +35,7 @@ def flag_mismatches(sources: Sources) -> DataFrame:
         )
         .withColumn("mismatch_rate", ratio("flagged_only + identified_only", "receipts"))
     )
+    return materialize_in_parts(sites, sources)
 
 
 def heavily_used_cards(headers: DataFrame, min_sites: int = 5, min_daily_receipts: int = 5) -> DataFrame:

@@ -12,7 +12,7 @@ from tillmark.functions.columns import named, not_null
 from tillmark.functions.numbers import weighted_sum
 from tillmark.functions.periods import month_of
 from tillmark.operators.households import uses_cards, with_card_copies
-from tillmark.operators.receipts import receipt_totals, with_complete_key
+from tillmark.operators.receipts import materialize_in_parts, receipt_totals, with_complete_key
 from tillmark.operators.sites import site_matches, site_stores
 from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import RECEIPT_KEY, SITE_KEY, STORE_KEY
@@ -47,7 +47,7 @@ def unpaired_receipts(sources: Sources) -> DataFrame:
         WHEN line_count IS NULL THEN 'no_lines'
         WHEN header_count > 1 THEN 'repeated_header'
     END"""
-    return (
+    return materialize_in_parts(
         receipt_totals(with_complete_key(sources.lines))
         .join(headers, RECEIPT_KEY, "full")
         .selectExpr(
@@ -57,7 +57,8 @@ def unpaired_receipts(sources: Sources) -> DataFrame:
             "coalesce(header_count, 0) AS header_count",
             "coalesce(double(revenue), 0) AS revenue",
         )
-        .where("problem IS NOT NULL")
+        .where("problem IS NOT NULL"),
+        sources,
     )
 
 
@@ -71,7 +72,7 @@ def join_inflation(sources: Sources) -> DataFrame:
         .groupBy(*RECEIPT_KEY)
         .agg(*named(header_rows="sum(copies)"))
     )
-    return (
+    return materialize_in_parts(
         receipt_totals(sources.lines.where(not_null("date_key")))
         .join(header_rows, RECEIPT_KEY, "left")
         .groupBy(*SITE_KEY, month_of().alias("sale_month"), "header_rows")
@@ -88,7 +89,8 @@ def join_inflation(sources: Sources) -> DataFrame:
                 excess_revenue=weighted_sum("amount", "weight - 1").cast("double"),
             )
         )
-        .fillna(0, ["excess_revenue"])
+        .fillna(0, ["excess_revenue"]),
+        sources,
     )
 
 

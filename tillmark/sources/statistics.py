@@ -31,6 +31,10 @@ class Statistics:
     def rows(self) -> DataFrame:
         return self._read()
 
+    @cached_property
+    def row_count(self) -> int:
+        return self.rows.count()
+
     def fits_broadcast(self) -> bool:
         """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``.
 
