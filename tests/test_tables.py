@@ -301,3 +301,12 @@ def test_a_compaction_that_loses_rows_leaves_the_old_files(spark, database, rows
     with pytest.raises(CompactionError, match="off by 1"):
         compact(table)
     assert len(files) == 2 and files_of(table, JANUARY) == files
+
+
+@pytest.mark.parametrize("file_format", TEXT_FORMATS)
+def test_an_export_is_much_smaller_than_its_text(spark, tmp_path, file_format):
+    rows = spark.range(0, 2000, numPartitions=1).selectExpr("id", "repeat('Home Delivery ', 5) AS service")
+    export_text(rows, str(tmp_path / "export"), file_format)
+    assert sum(file.stat().st_size for file in (tmp_path / "export").iterdir()) < 2000 * 70 / 4
+    loaded = load_text(spark, str(tmp_path / "export"), file_format, rows.schema, str(tmp_path / "quarantine"))
+    assert_rows(loaded, rows.collect())

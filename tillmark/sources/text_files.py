@@ -31,11 +31,16 @@ _DIALECTS = {
     "json": _DATES,
 }
 TEXT_FORMATS = tuple(_DIALECTS)
+# A compressed file is read by one task, so its size is bounded.
+_FILE_OPTIONS = {"maxRecordsPerFile": "500000", "zlib.compress.level": "BEST_SPEED"}
 
 
-def export_text(rows: DataFrame, path: str, file_format: str) -> None:
-    """Write ``rows`` to the new folder ``path`` as 'csv' or 'json'."""
-    rows.write.options(**_DIALECTS[file_format]).save(path, file_format)
+def export_text(rows: DataFrame, path: str, file_format: str, compression: str = "gzip") -> None:
+    """Write ``rows`` to the new folder ``path`` as 'csv' or 'json'.
+
+    Plain text is many times the size of a stored table, so the files are compressed unless ``compression`` is 'none'.
+    """
+    rows.write.options(**_DIALECTS[file_format], **_FILE_OPTIONS, compression=compression).save(path, file_format)
 
 
 def load_text(spark: SparkSession, path: str, file_format: str, schema: StructType, quarantine: str) -> DataFrame:
