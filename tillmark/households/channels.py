@@ -12,6 +12,7 @@ from tillmark.functions.numbers import exact_sum, ratio
 from tillmark.functions.periods import AS_OF, WINDOW_MONTHS, Period, Until, date_literal, month_of
 from tillmark.operators.households import HOUSEHOLD_KEY, banner_visits, purchases, store_visits
 from tillmark.operators.overlaps import shared_members
+from tillmark.operators.receipts import materialize_in_parts
 from tillmark.sources.readers import Sources
 
 
@@ -90,7 +91,7 @@ def spend_around_adoption(sources: Sources, as_of: date, days: int = 180) -> Dat
     """
     end = Period.before(as_of).end
     adoption = "min(IF(online, date_key, NULL)) OVER (PARTITION BY country_key, household)"
-    adopters = (
+    adopters = materialize_in_parts(
         purchases(sources, Until(end))
         .groupBy(*HOUSEHOLD_KEY, "date_key")
         .agg(
@@ -113,7 +114,8 @@ def spend_around_adoption(sources: Sources, as_of: date, days: int = 180) -> Dat
                 back_in_store="bool_or(in_store AND day >= 0)",
             )
         )
-        .where("store_before IS NOT NULL")
+        .where("store_before IS NOT NULL"),
+        sources,
     )
     return adopters.groupBy("country_key", month_of("adopted_on").alias("adoption_month")).agg(
         *named(

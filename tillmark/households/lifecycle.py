@@ -21,6 +21,7 @@ from tillmark.functions.periods import (
 )
 from tillmark.operators.households import HOUSEHOLD_KEY, purchases, visits
 from tillmark.operators.ranking import percentile, with_positions
+from tillmark.operators.receipts import materialize_in_parts
 from tillmark.sources.readers import Sources
 
 _HOUSEHOLD = "PARTITION BY country_key, household"
@@ -29,7 +30,7 @@ _HOUSEHOLD = "PARTITION BY country_key, household"
 def follow_cohorts(sources: Sources) -> DataFrame:
     """Households and revenue per month of first purchase and number of months since."""
     cohort_so_far = "OVER (PARTITION BY country_key, cohort_month ORDER BY months_since)"
-    return (
+    return materialize_in_parts(
         purchases(sources)
         .groupBy(*HOUSEHOLD_KEY, "sale_month")
         .agg(*named(revenue="sum(revenue)"))
@@ -49,7 +50,8 @@ def follow_cohorts(sources: Sources) -> DataFrame:
                 revenue="double(revenue)",
                 cumulative_value=ratio("so_far", "cohort_size"),
             ),
-        )
+        ),
+        sources,
     )
 
 
@@ -133,7 +135,7 @@ def rolling_year(sources: Sources) -> DataFrame:
     after a purchase that no other follows in time. The count is the running sum of those changes.
     """
     in_order = f"OVER ({_HOUSEHOLD} ORDER BY sale_month)"
-    changes = (
+    changes = materialize_in_parts(
         purchases(sources)
         .groupBy(*HOUSEHOLD_KEY, "sale_month")
         .agg(*named(receipts="count_if(first_of_receipt)", revenue="sum(revenue)"))
@@ -152,7 +154,8 @@ def rolling_year(sources: Sources) -> DataFrame:
                 sold="sum(revenue)",
             )
         )
-        .withColumn("month", month_index("sale_month"))
+        .withColumn("month", month_index("sale_month")),
+        sources,
     )
 
     def total(column: str, frame: str) -> str:

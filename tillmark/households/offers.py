@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.columns import named
 from tillmark.functions.periods import AS_OF, WINDOW_MONTHS, Period
 from tillmark.operators.households import HOUSEHOLD_KEY, purchases
+from tillmark.operators.receipts import materialize_in_parts
 from tillmark.sources.readers import Sources
 
 _CAMPAIGN = ["campaign_date", "country_key"]
@@ -27,7 +28,7 @@ def campaign_outcomes(sources: Sources, as_of: date) -> DataFrame:
     days = purchases(sources).groupBy(*HOUSEHOLD_KEY, "date_key").agg(*named(eur="sum(revenue)"))
     after = f"date_key >= campaign_date AND date_key < add_months(campaign_date, {WINDOW_MONTHS})"
     prior = f"date_key < campaign_date AND date_key >= add_months(campaign_date, -{WINDOW_MONTHS})"
-    return (
+    return materialize_in_parts(
         enrolled.join(days, HOUSEHOLD_KEY, "left")
         .groupBy(*enrolled.columns)
         .agg(
@@ -36,7 +37,8 @@ def campaign_outcomes(sources: Sources, as_of: date) -> DataFrame:
                 revenue=f"double(sum(IF({after}, eur, 0)))",
                 prior_revenue=f"double(sum(IF({prior}, eur, 0)))",
             )
-        )
+        ),
+        sources,
     )
 
 

@@ -13,8 +13,8 @@ from tillmark.functions.periods import AS_OF, WINDOW_MONTHS, Period, date_litera
 from tillmark.operators.households import HOUSEHOLD_KEY, purchases
 from tillmark.operators.joins import lookup
 from tillmark.operators.ranking import with_positions, with_positions_spread
+from tillmark.operators.receipts import materialize_in_parts
 from tillmark.sources.readers import Sources
-from tillmark.workspace import materialize
 
 
 def rfm_scores(sources: Sources, as_of: date, levels: int = 5) -> DataFrame:
@@ -24,7 +24,7 @@ def rfm_scores(sources: Sources, as_of: date, levels: int = 5) -> DataFrame:
     values get equal scores.
     """
     year = Period.before(as_of)
-    households = materialize(
+    households = materialize_in_parts(
         purchases(sources, year)
         .groupBy(*HOUSEHOLD_KEY)
         .agg(
@@ -33,7 +33,8 @@ def rfm_scores(sources: Sources, as_of: date, levels: int = 5) -> DataFrame:
                 receipts="count(*)",
                 revenue=exact_sum("revenue"),
             )
-        )
+        ),
+        sources,
     )
     scored = households
     for score, value, position in (
@@ -62,12 +63,13 @@ def spend_deciles(sources: Sources) -> DataFrame:
     that it spans.
     """
     country_year = ["country_key", "sale_year"]
-    histogram = (
+    histogram = materialize_in_parts(
         purchases(sources)
         .groupBy(*HOUSEHOLD_KEY, F.year("date_key").alias("sale_year"))
         .agg(exact_sum("revenue").alias("spend"))
         .groupBy(*country_year, "spend")
-        .count()
+        .count(),
+        sources,
     )
 
     def households_up_to(decile: str) -> str:
@@ -158,7 +160,7 @@ def promo_reliance_retention(spark: SparkSession, data_dir: str, as_of: date = A
 def _spend_by_window(sources: Sources, as_of: date) -> DataFrame:
     """Each household's ``previous`` and ``current`` 12-month spend; null for a window without purchases."""
     earlier = f"date_key < {date_literal(Period.before(as_of).first)}"
-    return (
+    spend = (
         purchases(sources, Period.before(as_of, 2 * WINDOW_MONTHS))
         .groupBy(*HOUSEHOLD_KEY)
         .agg(
@@ -169,3 +171,4 @@ def _spend_by_window(sources: Sources, as_of: date) -> DataFrame:
             )
         )
     )
+    return materialize_in_parts(spend, sources)

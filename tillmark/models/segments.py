@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from tillmark.functions.columns import named
 from tillmark.functions.periods import AS_OF, Period
 from tillmark.operators.households import HOUSEHOLD_KEY, purchases
+from tillmark.operators.receipts import materialize_in_parts
 from tillmark.sources.readers import Sources
 from tillmark.workspace import cached, materialize
 
 
 def shopping_habits(sources: Sources, as_of: date) -> DataFrame:
     """Each household's visit days, spend per day and shares of lines over the last 12 complete months."""
-    return (
+    return materialize_in_parts(
         purchases(sources, Period.before(as_of))
         .groupBy(*HOUSEHOLD_KEY)
         .agg(
@@ -30,7 +31,8 @@ def shopping_habits(sources: Sources, as_of: date) -> DataFrame:
                 promo_share="sum(promo_lines) / sum(line_count)",
                 online_share="sum(online_lines) / sum(line_count)",
             )
-        )
+        ),
+        sources,
     )
 
 
