@@ -8,7 +8,9 @@ import pytest
 from tests.support import ONE_STORE, assert_rows, header, line, most_rows_in_a_task, stages_run
 from tillmark import Sources
 from tillmark.households.value import retention_by_promo_share
+from tillmark.plans.profiles import Rules
 from tillmark.quality.cards import flag_mismatches
+from tillmark.quality.exclusions import revenue_by_exclusion
 
 RECEIPTS = 4000
 DAY = date(2024, 3, 5)
@@ -16,6 +18,7 @@ DAY = date(2024, 3, 5)
 JOBS = {
     "card flags": flag_mismatches,
     "promotions": lambda sources: retention_by_promo_share(sources, date(2025, 4, 15)),
+    "exclusions": lambda sources: revenue_by_exclusion(sources, Rules()),
 }
 
 

@@ -9,7 +9,7 @@ from tillmark.functions.columns import named
 from tillmark.functions.numbers import weighted_sum
 from tillmark.functions.periods import month_of
 from tillmark.operators.headers import join_versions
-from tillmark.operators.receipts import receipt_totals, with_complete_key
+from tillmark.operators.receipts import materialize_in_parts, receipt_totals, with_complete_key
 from tillmark.operators.sites import join_sites, site_matches, site_stores
 from tillmark.plans.profiles import SPAIN, SPAIN_BY_CHANNEL, CountryProfile, Rules
 from tillmark.sources.readers import Sources
@@ -21,7 +21,7 @@ def revenue_by_exclusion(sources: Sources, rules: Rules) -> DataFrame:
 
     Store reasons come before header reasons. A line counts once per matching header, site and store.
     """
-    return (
+    reasons = (
         _by_header_reason(sources, rules)
         .join(_store_reasons(sources, rules), SITE_KEY, "left")
         .selectExpr(
@@ -32,6 +32,7 @@ def revenue_by_exclusion(sources: Sources, rules: Rules) -> DataFrame:
         .groupBy("country_key", "sale_month", "reason")
         .agg(*named(line_count="sum(line_count * copies)", revenue=weighted_sum("revenue", "copies").cast("double")))
     )
+    return materialize_in_parts(reasons, sources)
 
 
 def compare_online_rules(sources: Sources, **variants: CountryProfile) -> DataFrame:
@@ -48,7 +49,7 @@ def compare_online_rules(sources: Sources, **variants: CountryProfile) -> DataFr
     sites = site_matches(site_stores(sources).where(rules.keeps_store))
     judged = join_sites(headers, sites, sources).withColumn("kept_by", kept_by.otherwise("neither"))
     receipts = receipt_totals(with_complete_key(sources.lines).where(rules.covers))
-    return (
+    return materialize_in_parts(
         join_versions(receipts, judged, sources, ["cust_id"], {"copies": "matches"}, within=["kept_by"])
         .withColumn("sale_month", month_of())
         .groupBy("sale_month", "kept_by")
@@ -58,7 +59,8 @@ def compare_online_rules(sources: Sources, **variants: CountryProfile) -> DataFr
                 transactions="count_if(is_first)",
                 households="count(DISTINCT cust_id)",
             )
-        )
+        ),
+        sources,
     )
 
 
