@@ -8,6 +8,7 @@ import pytest
 from tests.support import ONE_STORE, assert_rows, header, line, most_rows_in_a_task, stages_run
 from tillmark import Sources
 from tillmark.households.value import retention_by_promo_share
+from tillmark.models.features import yearly_snapshots
 from tillmark.plans.profiles import Rules
 from tillmark.quality.cards import flag_mismatches
 from tillmark.quality.exclusions import revenue_by_exclusion
@@ -19,6 +20,7 @@ JOBS = {
     "card flags": flag_mismatches,
     "promotions": lambda sources: retention_by_promo_share(sources, date(2025, 4, 15)),
     "exclusions": lambda sources: revenue_by_exclusion(sources, Rules()),
+    "snapshots": lambda sources: yearly_snapshots(sources, date(2024, 4, 1))[1],
 }
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillmark.functions.columns import named
 from tillmark.functions.periods import AS_OF, WINDOW_MONTHS, Period, Until, date_literal, month_start
 from tillmark.operators.households import HOUSEHOLD_KEY, purchases
+from tillmark.operators.receipts import materialize_in_parts
 from tillmark.sources.readers import Sources
-from tillmark.workspace import materialize
 
 # By default, models predict the last complete year from the time before, so that they can be checked.
 BACKTEST_CUTOFF = Period.before(AS_OF).first
@@ -51,7 +51,7 @@ def yearly_snapshots(sources: Sources, cutoff: date) -> tuple[DataFrame, DataFra
     )
     earlier, past, following = (f"FILTER (WHERE year = {year})" for year in (-2, -1, 0))
     recent = "FILTER (WHERE age BETWEEN 1 AND 91)"
-    snapshots = materialize(
+    snapshots = materialize_in_parts(
         days.groupBy(*HOUSEHOLD_KEY, "years_back")
         .agg(
             *named(
@@ -70,7 +70,8 @@ def yearly_snapshots(sources: Sources, cutoff: date) -> tuple[DataFrame, DataFra
                 next_revenue=f"coalesce(double(sum(revenue) {following}), 0)",
             )
         )
-        .where("visit_days > 0")
+        .where("visit_days > 0"),
+        sources,
     )
     on_record = [row.years_back for row in snapshots.select("years_back").distinct().collect()]
     years_back = F.col("years_back")
