@@ -56,8 +56,8 @@ def write_tables(folder: Path, **tables: Iterable[Record | Sequence[Any]]) -> st
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over a data folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 

@@ -68,7 +68,7 @@ class TokenStore:
         if part not in self._open_parts:
             self._open_parts[part] = self._load_part(part)
         _, slots = _probe(*self._open_parts[part], fingerprint)
-        for _, offset, shard, n_tokens in slots.tolist():
+        for offset, shard, n_tokens in slots[["offset", "shard", "n_tokens"]].tolist():
             with _reading(self.location, _shard_name(shard)) as file:
                 return self._read_ids(file, offset, n_tokens)
         return None
