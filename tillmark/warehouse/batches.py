@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.periods import AS_OF, month_of, month_start, timestamp_literal
+from tillmark.session import unsorted_writes
+from tillmark.workspace import ScratchFolder, list_folder
 
 # By default, earlier years are loaded at once and the current one month by month.
 MERGE_FROM = date(AS_OF.year, 1, 1)
@@ -31,6 +35,23 @@ def batches_by(rows: DataFrame, months: int) -> list[DataFrame]:
     return list(_by_start(rows, months).values())
 
 
+@contextmanager
+def stored_batches_by(rows: DataFrame, months: int) -> Iterator[list[DataFrame]]:
+    """``batches_by`` for many batches, each of which would otherwise scan all rows.
+
+    One pass deals the rows out into scratch folders, which last as long as the block.
+    """
+    spark, folder = rows.sparkSession, ScratchFolder(rows.sparkSession)
+    start = F.add_months(month_of("loaded_at"), -((F.month("loaded_at") - 1) % months))
+    try:
+        with unsorted_writes(spark):
+            rows.withColumn("batch_start", start).write.parquet(folder / "batches", partitionBy="batch_start")
+        names = [name for name in list_folder(spark, folder / "batches") if name.startswith("batch_start=")]
+        yield [spark.read.schema(rows.schema).parquet(folder / f"batches/{name}") for name in names]
+    finally:
+        folder.remove()
+
+
 def _by_start(rows: DataFrame, months: int) -> dict[date, DataFrame]:
     loaded = [row[0] for row in rows.select(month_of("loaded_at")).distinct().collect()]
     starts = sorted({month_start(month, -((month.month - 1) % months)) for month in loaded})

@@ -14,7 +14,7 @@ from tillmark.operators.receipts import priced
 from tillmark.session import session_setting
 from tillmark.sources.readers import read_table
 from tillmark.sources.tables import Table
-from tillmark.warehouse.batches import batches_by
+from tillmark.warehouse.batches import stored_batches_by
 from tillmark.workspace import Intermediates, materialize, scratch_database
 
 
@@ -36,8 +36,8 @@ class CompactionError(RuntimeError):
 
 def data_files(table: Table) -> DataFrame:
     """Each ``file`` of the table that has ``rows``, with its ``partition`` as text and as the table's columns."""
-    files = table.read().groupBy(*table.partition_by, _partition(table), *named(file="_metadata.file_path"))
-    return files.agg(*named(rows="count(*)"))
+    files = table.read().groupBy(*table.partition_by, *named(file="_metadata.file_path"))
+    return files.agg(*named(rows="count(*)")).select(*table.partition_by, _partition(table), "file", "rows")
 
 
 def compact(table: Table, limits: FileLimits = FileLimits()) -> None:
@@ -65,7 +65,8 @@ def compact(table: Table, limits: FileLimits = FileLimits()) -> None:
             return placed.selectExpr(*rows.columns, new_file)
 
         def counted(copy: DataFrame) -> DataFrame:
-            balance = copy.select(_partition(table), F.lit(-1).alias("rows")).union(due.select("partition", "rows"))
+            copied = copy.groupBy(*table.partition_by).agg(*named(rows="-count(*)"))
+            balance = copied.select(_partition(table), "rows").union(due.select("partition", "rows"))
             missing = balance.groupBy("partition").agg(*named(missing="sum(rows)"))
             if unbalanced := missing.where("missing <> 0").first():
                 raise CompactionError(f"{unbalanced.partition} of {table.name} is off by {unbalanced.missing} rows")
@@ -87,8 +88,9 @@ def line_table_compaction(
         {"sale_month": month_of(), "country_part": F.expr("'in-' || country_key")}
     )
     table.create(lines.schema)
-    for batch in batches_by(lines, months=3):
-        table.append(batch)
+    with stored_batches_by(lines, months=3) as batches:
+        for batch in batches:
+            table.append(batch)
     before = materialize(data_files(table).groupBy("partition").agg(*named(files_before="count(*)")))
     compact(table, limits)
     figures = {
@@ -98,11 +100,11 @@ def line_table_compaction(
         "files_after": "count_if(opens_file)",
     }
     stored = priced(table.read().selectExpr("*", "_metadata.row_index = 0 AS opens_file"))
-    after = stored.groupBy(*key, _partition(table)).agg(*named(**figures))
+    after = stored.groupBy(*key, "country_part").agg(*named(**figures)).select("*", _partition(table))
     described = after.join(before, "partition")
     return described.select(*key, "batches", "line_count", "revenue", "files_before", "files_after")
 
 
 def _partition(table: Table) -> Column:
-    """A row's partition as one value that is never null, to join on."""
+    """A row's partition as one value that is never null, to join on. It is slow, so aggregate first."""
     return F.to_json(F.struct(*table.partition_by)).alias("partition")
