@@ -8,6 +8,7 @@ import numpy as np
 
 from tests.llm.support import texts_frame, texts_in
 from tests.support import assert_rows
+from tillmark.llm import packing as packing_module
 from tillmark.llm.jobs import packed_pieces
 from tillmark.llm.packing import Packing, assemble_sequences, best_fit, pack_documents
 from tillmark.llm.tokens import Vocabulary
@@ -80,3 +81,19 @@ def test_a_task_packs_texts_of_megabytes_in_several_passes(spark):
     rows = pack_documents(docs, Vocabulary.load(0), Packing(tokens_per_round=1000)).drop("ids").collect()
     assert [sum(row.length for row in rows if row.doc_id == key) for key in range(4)] == [n + 1 for n in words]
     assert len(sequence_fills(rows, 2048)) <= (sum(words) + 4) // 2048 + 2
+
+
+def test_a_task_receives_its_texts_a_few_megabytes_at_a_time(spark, monkeypatch):
+    map_batches = packing_module.map_batches
+
+    def checked(batch):
+        if batch.nbytes > 4 << 20:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    def map_checked_batches(rows, transform, schema):
+        return map_batches(rows, lambda batches: transform(map(checked, batches)), schema)
+
+    monkeypatch.setattr(packing_module, "map_batches", map_checked_batches)
+    docs = spark.range(0, 800, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    assert pack_documents(docs, Vocabulary.load(0)).where("piece = 0").count() == 800

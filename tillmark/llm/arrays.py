@@ -2,21 +2,40 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillmark.session import session_setting
+
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 # Working arrays are many times the size of their text, so batches are worked through in slices.
 _SLICE_BYTES = 2 << 20
+_TEXTS_PER_READ = 256
+
+
+@contextmanager
+def small_text_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs of a block read texts and send them to Python a slice at a time.
+
+    Spark's own batches hold thousands of rows, of which the JVM and the worker each keep several copies.
+    """
+    with (
+        session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_SLICE_BYTES)),
+        session_setting(spark, "spark.sql.parquet.columnarReaderBatchSize", str(_TEXTS_PER_READ)),
+    ):
+        yield
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,5 +120,13 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in transform(filter(len, batches)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, fields)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and each would keep its largest need."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.columns import named
-from tillmark.llm.arrays import Columns, binary_array, bytes_of, map_batches, positions_in, text_slices
+from tillmark.llm.arrays import (
+    Columns,
+    binary_array,
+    bytes_of,
+    map_batches,
+    positions_in,
+    small_text_batches,
+    text_slices,
+)
 from tillmark.llm.tokens import ID_TYPE, Encoder, Vocabulary
 from tillmark.workspace import Intermediates, materialize
 
@@ -55,7 +63,8 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
     and a null ``doc_id`` is passed on. Pieces of equal length are placed in the order read.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
-    pieces = materialize(map_batches(texts, partial(_pack_partition, vocabulary, packing), _LOCAL_SCHEMA))
+    with small_text_batches(docs.sparkSession):
+        pieces = materialize(map_batches(texts, partial(_pack_partition, vocabulary, packing), _LOCAL_SCHEMA))
     is_open = F.col("fill") < int(packing.nearly_full * packing.capacity)
     moves = _merge_open_bins(pieces.where(is_open & (F.col("offset") == 0)).select("sequence_id", "fill"), packing)
     merged = _apply_moves(pieces.where(is_open), moves)
@@ -95,6 +104,7 @@ def _pack_partition(vocabulary: Vocabulary, packing: Packing, batches: Iterator[
         placed = pa.table([*pieces.columns, next_id + first, offset, fill], [*PIECE_COLUMNS, "fill"])
         yield from (batch.columns for batch in placed.to_batches(_PIECES_PER_BATCH))
         next_id += len(pieces)
+        del pieces, placed
 
 
 def _rounds(vocabulary: Vocabulary, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
