@@ -10,7 +10,7 @@ from tillmark import ITALY, Period, Rules, Settings, Sources, Table, loyalty_rep
 from tillmark.jobs.report_run import read_report
 from tillmark.streaming import feeds as feeds_module
 from tillmark.streaming.alerts import alert_table, raise_alerts
-from tillmark.streaming.feeds import catch_up, read_feed
+from tillmark.streaming.feeds import catch_up, read_feed, replay
 from tillmark.streaming.header_versions import append_new_versions
 from tillmark.streaming.matching import match_arrivals, match_receipts, with_matches
 from tillmark.streaming.report import maintain_report
@@ -214,6 +214,40 @@ def test_a_stopped_stream_resumes_from_its_folder_under_a_new_catalog(spark, tan
         assert_matches_sql(spells, tangled_dir, HOUSEHOLD_SPELLS)
 
 
+@pytest.mark.parametrize("layout", ["file", "partitioned folder"])
+def test_a_replay_streams_its_backlog_without_copying_it(spark, folder_of, tmp_path, layout):
+    days = ["2023-06-01", "2025-01-31", "2025-01-31", "2025-02-01", "2025-03-01", "2025-04-10"]
+    sources = Sources.in_folder(spark, folder_of(receipt_lines=map(line, days)))
+    rows = sources.lines.orderBy("loaded_at").collect()
+    if layout == "partitioned folder":
+        sources.lines.write.parquet(str(tmp_path / "lines"), partitionBy="country_key")
+        sources = sources.replacing(receipt_lines=str(tmp_path / "lines"))
+    batches, files = [], []
+
+    def keep(batch, _):
+        batches.append(batch.drop("file").orderBy("loaded_at").collect())
+        files.append([row.file for row in batch.collect()])
+
+    def job(lines):
+        return lines.selectExpr("*", "input_file_name() AS file").writeStream.foreachBatch(keep)
+
+    replay(sources, ["receipt_lines"], job, cuts=[date(2025, 2, 1), date(2025, 3, 1)])
+    assert batches == [rows[:3], rows[3:4], rows[4:]]
+    assert all(sources.locations["receipt_lines"] in path for path in files[0])
+
+
+def test_the_report_reads_a_batch_once_for_its_sales_and_once_for_its_visits(spark, feeds, folder_of, database):
+    days = ["2023-06-01", "2025-03-05"]
+    sources = Sources.in_folder(spark, folder_of(receipt_headers=map(header, days), **ONE_STORE))
+    table = Settings(destination=f"{database}.report").report_table(spark)
+    job = maintain_report(feeds.stream("receipt_lines"), sources, Rules(), Period.before(date(2025, 4, 1), 1), table)
+    write_table(feeds.folder / "receipt_lines" / "all.parquet", "receipt_lines", map(line, days))
+    query = job.option("checkpointLocation", str(feeds.folder / "checkpoint")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 2 * len(days)
+    assert_rows(table.read().select("CA_Tous_Clients", "nb_foyers_constants"), [(10, 1)] * 2)
+
+
 def test_the_lines_of_a_hot_receipt_are_matched_in_several_tasks(spark, skew_in_small):
     key = "DATE '2025-01-01' AS date_key, 'ITA' AS country_key, 'S1' AS site_key, 'S' AS trx_type, 'POS' AS rec_src"
     arrivals = spark.range(0, 3000, numPartitions=4).selectExpr(

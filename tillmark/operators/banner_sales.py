@@ -51,7 +51,8 @@ def receipt_measures(lines: DataFrame) -> DataFrame:
     A caller that has counted a receipt with earlier lines clears ``is_new``, and likewise ``is_newly_flagged``.
     """
     measured = lines.withColumn("eur", euros()).select(*RECEIPT_KEY, *named(**_LINE_MEASURES))
-    totals = measured.groupBy(*RECEIPT_KEY).agg(*named(**{name: f"sum({name})" for name in _LINE_MEASURES}))
+    sums = {name: f"sum({name})" for name in _LINE_MEASURES}
+    totals = measured.groupBy(*RECEIPT_KEY).agg(*named(**sums, line_count="count(*)"))
     return totals.selectExpr("*", "true AS is_new", "flagged_lines > 0 AS is_newly_flagged")
 
 

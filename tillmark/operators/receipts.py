@@ -8,6 +8,8 @@ by receipt key, so the join needs no second shuffle of the largest table.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,19 +54,34 @@ def receipt_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def tasks_for(count: int, sources: Sources) -> int:
+    """The tasks that suit ``count`` lines and headers, in whole waves so that the last leaves no core idle."""
+    cores = sources.spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(count / (cores * _REDUCTION * sources.rows_per_task)), 1)
+
+
 def materialize_in_parts(rows: DataFrame, sources: Sources) -> DataFrame:
-    """``materialize`` an aggregate over the receipts of ``sources``, in tasks whose number grows with them.
+    """``materialize`` an aggregate over the receipts of ``sources``, in tasks whose number grows with them."""
+    with in_parts(rows.sparkSession, sources):
+        return materialize(rows)
+
+
+@contextmanager
+def in_parts(spark: SparkSession, sources: Sources, count: int | None = None) -> Iterator[None]:
+    """Run a block in tasks whose number grows with the lines and headers of ``sources``, or a ``count`` of them.
 
     Spark sizes tasks by compressed bytes. A receipt takes a few of those, but hundreds in the hash tables and sorts
     that join its lines to its headers. Scans and shuffles are therefore divided by the number of rows.
     """
-    spark, count = rows.sparkSession, sum(sources.statistics(table).row_count for table in RECEIPT_TABLES)
-    tasks = math.ceil(count / (_REDUCTION * sources.rows_per_task))
+    if count is None:
+        count = sum(sources.statistics(table).row_count for table in RECEIPT_TABLES)
+    tasks = tasks_for(count, sources)
     if tasks <= spark.sparkContext.defaultParallelism:
-        return materialize(rows)
+        yield
+        return
     with (
         session_setting(spark, "spark.sql.files.minPartitionNum", str(tasks)),
         session_setting(spark, "spark.sql.shuffle.partitions", str(tasks)),
         session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
     ):
-        return materialize(rows)
+        yield

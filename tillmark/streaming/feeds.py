@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillmark.functions.periods import timestamp_literal
+from tillmark.operators.receipts import tasks_for
 from tillmark.session import session_setting
 from tillmark.sources.readers import Sources
 from tillmark.sources.schemas import SCHEMAS
-from tillmark.workspace import ScratchFolder, path_exists
+from tillmark.workspace import ScratchFolder, path_exists, resolve_path
 
 DELIVERIES = 3
 
@@ -70,17 +71,41 @@ def replay(
     History is divided into deliveries at the ascending ``cuts``, or else into equal spans of time. The job
     is stopped after each delivery and resumed from its checkpoint for the next, as a scheduled one is.
     Deliveries and checkpoint lie in ``folder``, by default scratch space; none is made twice.
+
+    The first delivery may be years of backlog, so it is streamed from the table's own files where that is possible.
+    With a ``folder`` it is copied like the others, as the table may be rewritten before a later call resumes the job.
     """
     spark, stored = sources.spark, {table: sources.read(table) for table in tables}
+    in_place = {table: None if folder else _read_in_place(sources, table) for table in tables}
     folder = folder or ScratchFolder(spark).path
     moments = [timestamp_literal(cut) for cut in cuts or _even_cuts(stored.values(), time_column)]
     starts = ["true", *(f"{time_column} >= {moment}" for moment in moments)]
     ends = [*(f"{time_column} < {moment}" for moment in moments), "true"]
-    for delivery, (start, end) in enumerate(zip(starts, ends, strict=True)):
-        for table, rows in stored.items():
-            if not path_exists(spark, f"{folder}/{table}/{delivery}/_SUCCESS"):
-                rows.where(f"{start} AND {end}").write.parquet(f"{folder}/{table}/{delivery}", mode="append")
-        catch_up(job(*(read_feed(spark, f"{folder}/{table}/*", table) for table in tables)), f"{folder}/checkpoint")
+
+    def feed(table: str) -> DataFrame:
+        delivered = read_feed(spark, f"{folder}/{table}/*", table)
+        return delivered if in_place[table] is None else in_place[table].where(ends[0]).unionByName(delivered)
+
+    scan_tasks = tasks_for(max(sources.statistics(table).row_count for table in tables), sources)
+    with session_setting(spark, "spark.sql.files.minPartitionNum", str(scan_tasks)):
+        for delivery, (start, end) in enumerate(zip(starts, ends, strict=True)):
+            for table, rows in stored.items():
+                is_copied = delivery > 0 or in_place[table] is None
+                if is_copied and not path_exists(spark, f"{folder}/{table}/{delivery}/_SUCCESS"):
+                    rows.where(f"{start} AND {end}").write.parquet(f"{folder}/{table}/{delivery}", mode="append")
+            catch_up(job(*map(feed, tables)), f"{folder}/checkpoint")
+
+
+def _read_in_place(sources: Sources, table: str) -> DataFrame | None:
+    """A stored table as a stream, if it is a Parquet file or a folder of them."""
+    spark, location = sources.spark, sources.locations[table]
+    if sources.source_format != "parquet" or not isinstance(location, str) or not path_exists(spark, location):
+        return None
+    file_system, path = resolve_path(spark, location)
+    if file_system.getFileStatus(path).isFile():
+        # A stream takes a single file only by a pattern.
+        location = f"{location[:-1]}[{location[-1]}]"
+    return read_feed(spark, location, table).select(*SCHEMAS[table].names)
 
 
 def _even_cuts(tables: Iterable[DataFrame], column: str) -> list[datetime]:

@@ -19,7 +19,7 @@ from tillmark.jobs.report_run import read_report
 from tillmark.jobs.reports import folder_settings
 from tillmark.operators.banner_sales import LEVEL_KEY, combine_groups, receipt_groups, receipt_measures
 from tillmark.operators.households import HOUSEHOLD_KEY
-from tillmark.operators.receipts import with_complete_key
+from tillmark.operators.receipts import in_parts, with_complete_key
 from tillmark.plans.kpis import reported_headers, sales_kpis
 from tillmark.plans.profiles import Rules
 from tillmark.plans.report import REPORT_SCHEMA, assemble_report
@@ -34,7 +34,7 @@ from tillmark.plans.retention import (
 from tillmark.plans.slices import check_length
 from tillmark.sources.readers import Sources
 from tillmark.sources.records import Records
-from tillmark.sources.schemas import RECEIPT_KEY, SITE_KEY
+from tillmark.sources.schemas import RECEIPT_KEY, SCHEMAS, SITE_KEY
 from tillmark.sources.tables import Table
 from tillmark.streaming.feeds import kept_in, replay
 from tillmark.streaming.journal import Journal
@@ -129,16 +129,20 @@ def maintain_report(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         state = state_for(months := current_period())
-        days = dict(batch.groupBy("country_key").agg(F.collect_set("date_key")).collect())
-        arrived, on_these_days = sources.replacing(receipt_lines=batch), _on_days(days)
-        if days:
-            arrived = arrived.pruned(list(days), Period(min(map(min, days.values())), max(map(max, days.values()))))
+        is_reported = months.onwards().contains()
         with Intermediates() as scratch:
-            seen = scratch.store(calendar_presence(reported_visits(arrived, rules, on_these_days), arrived, rules))
+            receipts = scratch.store(receipt_measures(_only_days_unless(is_reported, batch)))
+            countries = receipts.groupBy("country_key").agg(F.collect_set("date_key"), F.sum("line_count")).collect()
+            days = {code: dates for code, dates, _ in countries}
+            arrived, on_these_days = sources.replacing(receipt_lines=batch), _on_days(days)
+            if days:
+                arrived = arrived.pruned(list(days), Period(min(map(min, days.values())), max(map(max, days.values()))))
+            presence = calendar_presence(reported_visits(arrived, rules, on_these_days), arrived, rules)
+            with in_parts(presence.sparkSession, arrived, sum(line_count for *_, line_count in countries)):
+                seen = scratch.store(presence)
             tallies, is_new_month = state.add_presence(batch_id, seen)
-            receipts = scratch.store(receipt_measures(batch.where(months.onwards().contains())))
-            headers = reported_headers(arrived, rules, on_these_days & months.onwards().contains())
-            groups = state.add_sales(batch_id, receipts, headers)
+            headers = reported_headers(arrived, rules, on_these_days & is_reported)
+            groups = state.add_sales(batch_id, receipts.where(is_reported), headers)
         affected = any_of(
             (F.col("country_key") == code) & (F.col("sale_month") >= month_start(min(dates)))
             for code, dates in days.items()
@@ -192,6 +196,12 @@ def _record_terms(terms: Records, rules: Rules, period: Period) -> None:
         terms.add(first, {"rules": profiles})
 
 
+def _only_days_unless(is_reported: Column, lines: DataFrame) -> DataFrame:
+    """Blank the other lines down to their day and country, so that the pass that sums sales also finds all days."""
+    details = [name for name in SCHEMAS["receipt_lines"].names if name not in ("date_key", "country_key", "loaded_at")]
+    return lines.withColumns({name: F.when(is_reported, F.col(name)) for name in details})
+
+
 def _on_days(days: Mapping[str, Sequence[date]]) -> Column:
     """Whether a receipt is of one of the days given for its country."""
     return any_of(
