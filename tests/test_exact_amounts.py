@@ -1,7 +1,11 @@
 """Comparisons of money that doubles, or decimals with too few places, would get wrong."""
 
+from pyspark.sql import functions as F
+
 from tests.support import assert_rows, header, line
+from tillmark import Sources
 from tillmark.households.value import promo_reliance_retention, retention_revenue_bridge
+from tillmark.operators.banner_sales import receipt_groups, receipt_measures
 from tillmark.quality.feeds import daily_revenue_anomalies, euro_rate_outliers
 
 PREVIOUS, CURRENT = "2024-03-31", "2024-04-01"
@@ -24,6 +28,28 @@ def test_spend_is_compared_to_the_last_decimal_place(spark, folder_of):
     assert_rows(bridge.select("movement", "households"), [("flat", 1), ("grew", 1), ("shrank", 1)])
 
 
+def test_receipts_are_summed_as_longs_to_exactly_the_decimal_totals(spark, folder_of):
+    amounts = [None, "0", "0.07", "-0.29", "10000000.01", "999999999999.99", "-90071992547409.93", LARGEST]
+    rates = [None, "0.000001", "0.232558", "1", "-999.999999"]
+    quantities = [None, "0.825", "-1000000.001", "99999999999.999", "999999999999999.999"]
+    lines = [
+        line(CURRENT, str(copy % 2), amount, euro_rate=rate, sal_unit_qty=quantity, site_key=site)
+        for amount in amounts
+        for rate, quantity in zip(rates, quantities, strict=True)
+        for site in (f"{amount} at {rate}", "all")
+        for copy in range(30)
+    ]
+    sources = Sources.in_folder(spark, folder_of(receipt_lines=lines))
+    receipts = receipt_measures(sources.lines)
+    assert not any(kind.startswith("decimal") for _, kind in receipts.dtypes)
+    groups = receipt_groups(receipts, sources.headers.withColumn("copies", F.lit(1)), F.lit(False))
+    found = groups.select("site_key", "revenue", "quantity")
+    totals = F.expr("sum(sal_amt_wtax * euro_rate) AS revenue"), F.expr("sum(sal_unit_qty) AS quantity")
+    expected = sources.lines.groupBy("site_key").agg(*totals)
+    assert found.dtypes == expected.dtypes
+    assert_rows(found, expected.collect())
+
+
 def test_a_promo_share_on_a_boundary_belongs_to_the_upper_band(spark, folder_of):
     baskets = {"tenth": ("0.07", "0.63"), "two fifths": ("0.14", "0.21")}
     lines = [line(PREVIOUS, name, promo, promo_flag="1") for name, (promo, _) in baskets.items()]

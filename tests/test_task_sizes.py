@@ -6,21 +6,35 @@ from datetime import date
 import pytest
 
 from tests.support import ONE_STORE, assert_rows, header, line, most_rows_in_a_task, stages_run
-from tillmark import Sources
+from tillmark import Settings, Sources
 from tillmark.households.value import retention_by_promo_share
+from tillmark.jobs.incremental import IncrementalRun
 from tillmark.models.features import yearly_snapshots
+from tillmark.plans.kpis import monthly_kpis
 from tillmark.plans.profiles import Rules
 from tillmark.quality.cards import flag_mismatches
 from tillmark.quality.exclusions import revenue_by_exclusion
+from tillmark.workspace import scratch_database
 
 RECEIPTS = 4000
 DAY = date(2024, 3, 5)
 
+
+def refreshed_report(sources):
+    destination = f"{scratch_database(sources.spark)}.report"
+    settings = Settings(destination=destination, run_date=date(2024, 4, 9), last_n_months=12)
+    run = IncrementalRun(sources.spark, settings, sources)
+    assert run.run().exit_code == 0
+    return run.read_with_marks()
+
+
 JOBS = {
     "card flags": flag_mismatches,
     "promotions": lambda sources: retention_by_promo_share(sources, date(2025, 4, 15)),
     "exclusions": lambda sources: revenue_by_exclusion(sources, Rules()),
     "snapshots": lambda sources: yearly_snapshots(sources, date(2024, 4, 1))[1],
+    "monthly kpis": lambda sources: monthly_kpis(sources, Rules()),
+    "report": refreshed_report,
 }
 
 

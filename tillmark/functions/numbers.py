@@ -1,11 +1,13 @@
 """Money and ratios.
 
-Amounts stay decimal through every sum and comparison, so results do not depend on how rows are
+Amounts stay exact through every sum and comparison, so results do not depend on how rows are
 partitioned. They become doubles once, in a job's last projection. Arguments are SQL text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,10 @@ from pyspark.sql import functions as F
 # This one leaves the headroom to keep all eight through a subtraction or a percentage.
 AMOUNT = "DECIMAL(33, 8)"
 
+# Spark adds up wide decimals several times more slowly than longs. Sums over very many groups therefore take an
+# amount as a few longs of nine digits, least significant first, which leaves room for four billion rows a group.
+_LIMB = 10**9
+
 
 def exact_sum(amount: str) -> Column:
     """Sum that can be subtracted, scaled and compared without rounding."""
@@ -29,6 +35,29 @@ def weighted_sum(amount: str, copies: str) -> Column:
     return exact_sum(f"CASE WHEN {copies} > 0 THEN {_product(amount, copies)} END")
 
 
+def unscaled(amount: str, scale: int) -> str:
+    """A decimal of up to 18 digits as a long, in units of its last place. A double holds 14 digits exactly."""
+    units = f"double({amount}) * {10**scale}"
+    return f"IF(abs({units}) < 1e14, bigint(rint({units})), bigint({amount} * {10**scale}))"
+
+
+def limbs(units: str) -> list[str]:
+    """A long as parts that can be summed separately. ``from_limbs`` puts the sums together."""
+    return [f"({units} % {_LIMB})", f"({units} DIV {_LIMB})"]
+
+
+def product_limbs(units: str, factor: str) -> list[str]:
+    """The ``limbs`` of the exact product of two longs, of up to 18 and 9 digits."""
+    (low, carry), (middle, high) = (limbs(f"({limb} * {factor})") for limb in limbs(units))
+    return [low, f"({carry} + {middle})", high]
+
+
+def from_limbs(parts: Sequence[str], scale: int) -> str:
+    """The decimal whose ``unscaled`` value has these ``limbs``."""
+    units = " + ".join(f"CAST({part} AS DECIMAL(19, 0)) * {_LIMB**place}BD" for place, part in enumerate(parts))
+    return f"CAST({units} AS DECIMAL({37 - scale}, 0)) * {10**-scale:.{scale}f}BD"
+
+
 def ratio(numerator: str, denominator: str) -> Column:
     """Quotient as a double; null when the divisor is zero or null."""
     return F.expr(f"try_divide(double({numerator}), double({denominator}))")

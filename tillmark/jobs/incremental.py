@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.columns import named
-from tillmark.functions.periods import AS_OF, Period, month_of
+from tillmark.functions.periods import AS_OF, Period, date_literal, month_of, months_apart
 from tillmark.jobs.report_run import ReportRun, read_report
 from tillmark.jobs.reports import IncompleteReportError, folder_settings
 from tillmark.jobs.summary import RunSummary, Status
@@ -98,8 +98,7 @@ def monthly_inputs(sources: Sources, rules: Rules, months: Period, line_edits: b
         .selectExpr("* EXCEPT (digest, content)", "xxhash64(site_key, rows, content, digest) AS digest")
     )
     if rules.reads_cards:
-        shown = headers.where(rules.by_card).select("sale_month", "country_key", "card_key").distinct()
-        accounts = shown.join(_digests(sources.cards, ["card_key"], ["account_key"]), "card_key")
+        accounts = _account_digests(headers.where(rules.by_card), sources.cards, months)
         parts = parts.unionByName(accounts, allowMissingColumns=True)
     totals = named(latest="max(latest)", rows="sum(rows)", digest="bit_xor(digest)")
     return parts.groupBy("sale_month", "country_key").agg(*totals)
@@ -181,6 +180,25 @@ def report_incremental_refresh(
     return run.read_with_marks()
 
 
+def _account_digests(headers: DataFrame, cards: DataFrame, months: Period) -> DataFrame:
+    """Per ``sale_month`` and country, a ``digest`` of the accounts behind the cards that were shown.
+
+    A card's months travel as the bits of one number, so it is shuffled and joined once, not once a month.
+    """
+    first = date_literal(months.first)
+    return (
+        headers.withColumn("month", months_apart(first, "date_key"))
+        .groupBy("country_key", "card_key", *named(first_month="month - month % 64"))
+        .agg(*named(month_bits="bit_or(shiftleft(1L, month % 64))"))
+        .join(_digests(cards, ["card_key"], ["account_key"]), "card_key")
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(month_bits, bit) = 1")
+        .groupBy("country_key", *named(month="first_month + bit"))
+        .agg(*named(digest="bit_xor(digest)"))
+        .selectExpr(f"add_months({first}, month) AS sale_month", "country_key", "digest")
+    )
+
+
 def _content(columns: Sequence[str]) -> str:
     """A hash of a row that tells where its nulls are. It is short enough to be summed, so equal rows do not cancel."""
     return f"shiftright(xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)}), 32)"

@@ -24,6 +24,7 @@ from tillmark.functions.periods import Period, date_literal
 from tillmark.jobs.settings import Settings
 from tillmark.jobs.staging import Cleanup, Review, Staging
 from tillmark.jobs.summary import RunSummary, Status
+from tillmark.operators.receipts import in_parts
 from tillmark.plans.profiles import Rules
 from tillmark.plans.report import REPORT_SCHEMA, loyalty_report
 from tillmark.plans.slices import Slice
@@ -105,10 +106,7 @@ class ReportRun:
 
     def compute(self, slices: Sequence[Slice]) -> DataFrame:
         """The report rows of ``slices``. They share one plan, so history is read once for all of them."""
-        months = [key.month for key in slices]
-        countries = {key.country for key in slices}
-        rules = Rules(profile for profile in self.rules if profile.code in countries)
-        return loyalty_report(self.sources, rules, Period(min(months), max(months)), self._scratch.store)
+        return loyalty_report(self.sources, *self._scope(slices), self._scratch.store)
 
     def publish(self, slices: Sequence[Slice], staged: DataFrame) -> None:
         """Replace ``slices`` with their staged rows. A slice without rows keeps what it had."""
@@ -122,9 +120,16 @@ class ReportRun:
         counted = report.where(self._rows_of(slices)).groupBy("Mois", "Country").count().collect()
         return dict.fromkeys(slices, 0) | {Slice(month, codes[label]): rows for month, label, rows in counted}
 
+    def _scope(self, slices: Sequence[Slice]) -> tuple[Rules, Period]:
+        months = [key.month for key in slices]
+        countries = {key.country for key in slices}
+        return Rules(profile for profile in self.rules if profile.code in countries), Period(min(months), max(months))
+
     def _restate(self, slices: Sequence[Slice], staging: Staging) -> None:
+        rules, period = self._scope(slices)
         with self._timed("stage"), cancelled_by(self._stop, self.spark), self._scratch:
-            staged = staging.stage(self.compute(slices), _label(slices[0]), f"{slices[0]} to {slices[-1]}").read()
+            with in_parts(self.spark, self.sources.pruned(rules.codes, period.with_history())):
+                staged = staging.stage(self.compute(slices), _label(slices[0]), f"{slices[0]} to {slices[-1]}").read()
             for key, rows in self.count(staged, slices).items():
                 self.summary.slices[key].staged_rows = rows
                 if not rows:

@@ -16,11 +16,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillmark.functions.columns import named
-from tillmark.functions.numbers import weighted_sum
+from tillmark.functions.numbers import from_limbs, limbs, product_limbs, unscaled, weighted_sum
 from tillmark.functions.periods import month_of
-from tillmark.functions.retail import euros, is_online
+from tillmark.functions.retail import is_online
 from tillmark.operators.headers import join_versions
 from tillmark.operators.receipts import with_complete_key
 from tillmark.operators.sites import with_banners
@@ -29,14 +30,18 @@ from tillmark.sources.schemas import RECEIPT_KEY, SITE_KEY
 
 LEVEL_KEY = ["country_key", "is_total", "banner"]
 
+_LIMBS = {"eur": product_limbs("cents", "rate"), "units": limbs("thousandths")}
+_SUM_TYPES = {"eur": DecimalType(38, 8), "units": DecimalType(28, 3)}
+
+# What each measure adds up, and over which lines.
 _LINE_MEASURES = {
-    "revenue": "eur",
-    "flagged_revenue": "IF(card_flag = '1', eur, NULL)",
-    "promo_revenue": "IF(promo_flag = '1', eur, NULL)",
-    "quantity": "sal_unit_qty",
-    "flagged_quantity": "IF(card_flag = '1', sal_unit_qty, NULL)",
-    "flagged_lines": "IF(card_flag = '1', 1, 0)",
+    "revenue": ("eur", "true"),
+    "flagged_revenue": ("eur", "is_flagged"),
+    "promo_revenue": ("eur", "is_promo"),
+    "quantity": ("units", "true"),
+    "flagged_quantity": ("units", "is_flagged"),
 }
+_COUNTS = ["flagged_lines", "receipts", "flagged_receipts"]
 _HEADER_COUNTS = {
     "store_headers": "IF(online, 0, copies)",
     "online_headers": "IF(online, copies, 0)",
@@ -46,16 +51,36 @@ _HEADER_COUNTS = {
 
 
 def receipt_measures(lines: DataFrame) -> DataFrame:
-    """Revenue and quantities per receipt. A sum with nothing to add is null.
+    """Revenue and quantities per receipt, as ``limbs`` for ``measure_total``. A sum with nothing to add is null.
 
     A caller that has counted a receipt with earlier lines clears ``is_new``, and likewise ``is_newly_flagged``.
     """
-    measured = lines.withColumn("eur", euros()).select(*RECEIPT_KEY, *named(**_LINE_MEASURES))
-    sums = {name: f"sum({name})" for name in _LINE_MEASURES}
-    totals = measured.groupBy(*RECEIPT_KEY).agg(*named(**sums, line_count="count(*)"))
+    values = named(
+        cents=unscaled("sal_amt_wtax", 2),
+        rate=unscaled("euro_rate", 6),
+        thousandths=unscaled("sal_unit_qty", 3),
+        is_flagged="card_flag <=> '1'",
+        is_promo="promo_flag <=> '1'",
+    )
+    parts = {f"{value}_{place}": limb for value in _LIMBS for place, limb in enumerate(_LIMBS[value])}
+    sums = {
+        f"{name}_{place}": f"sum(IF({condition}, {value}_{place}, NULL))"
+        for name, (value, condition) in _LINE_MEASURES.items()
+        for place in range(len(_LIMBS[value]))
+    }
+    measured = lines.select(*RECEIPT_KEY, *values).select("*", *named(**parts))
+    counts = named(flagged_lines="count_if(is_flagged)", line_count="count(*)")
+    totals = measured.groupBy(*RECEIPT_KEY).agg(*named(**sums), *counts)
     return totals.selectExpr("*", "true AS is_new", "flagged_lines > 0 AS is_newly_flagged")
 
 
+def measure_total(name: str) -> str:
+    """The decimal sum of one of the ``receipt_measures`` over a group of receipts."""
+    value, _ = _LINE_MEASURES[name]
+    total = from_limbs([f"sum({name}_{place})" for place in range(len(_LIMBS[value]))], _SUM_TYPES[value].scale)
+    return f"CAST({total} AS {_SUM_TYPES[value].simpleString()})"
+
+
 def with_country_total(rows: DataFrame, keys: list[str], measures: list[Column]) -> DataFrame:
     """Aggregate per ``keys`` and banner, and again over all banners with ``is_total`` set.
 
@@ -76,13 +101,13 @@ def receipt_groups(receipts: DataFrame, headers: DataFrame, needs_header: Column
     """
     keyed = with_complete_key(headers).withColumn("online", is_online())
     counts = keyed.groupBy(*RECEIPT_KEY).agg(*named(**{name: f"sum({each})" for name, each in _HEADER_COUNTS.items()}))
-    return combine_groups(_as_groups(receipts.join(counts, RECEIPT_KEY, "left"), needs_header))
+    return group_receipts(_as_groups(receipts.join(counts, RECEIPT_KEY, "left"), needs_header))
 
 
 def receipt_versions(
     receipts: DataFrame, headers: DataFrame, sources: Sources, needs_header: Column, by: Sequence[str]
 ) -> DataFrame:
-    """Each receipt as one of the ``receipt_groups``, once for every value that its headers have ``by`` some columns.
+    """Each receipt, ready for ``group_receipts``, once for every value that its headers have ``by`` some columns.
 
     These may include ``online``. Only the row that ``is_first`` of its receipt counts towards the sales.
     """
@@ -92,9 +117,15 @@ def receipt_versions(
     return _as_groups(counted, needs_header, *by, "is_first IS NOT FALSE AS is_first")
 
 
+def group_receipts(receipts: DataFrame) -> DataFrame:
+    """The ``receipt_groups`` of single receipts that have their header counts."""
+    sums = {name: measure_total(name) for name in _LINE_MEASURES} | {name: f"sum({name})" for name in _COUNTS}
+    return receipts.groupBy("sale_month", *SITE_KEY, *_HEADER_COUNTS).agg(*named(**sums))
+
+
 def combine_groups(parts: DataFrame) -> DataFrame:
-    """Add up ``receipt_groups`` that were divided further, or computed over separate batches of lines."""
-    sums = {name: f"sum({name})" for name in (*_LINE_MEASURES, "receipts", "flagged_receipts")}
+    """Add up ``receipt_groups`` that were computed over separate batches of lines."""
+    sums = {name: f"sum({name})" for name in (*_LINE_MEASURES, *_COUNTS)}
     return parts.groupBy("sale_month", *SITE_KEY, *_HEADER_COUNTS).agg(*named(**sums))
 
 
@@ -141,7 +172,8 @@ def _as_groups(matched: DataFrame, needs_header: Column, *more: str) -> DataFram
             "sale_month",
             *SITE_KEY,
             *_HEADER_COUNTS,
-            *_LINE_MEASURES,
+            *(f"{name}_{place}" for name, (value, _) in _LINE_MEASURES.items() for place in range(len(_LIMBS[value]))),
+            "flagged_lines",
             "bigint(store_headers IS NOT NULL AND is_new) AS receipts",
             "bigint(store_headers IS NOT NULL AND is_newly_flagged) AS flagged_receipts",
             *more,

@@ -10,18 +10,18 @@ from tillmark.functions.numbers import doubles, ratio, whole_units
 from tillmark.operators.banner_sales import (
     LEVEL_KEY,
     banner_sales,
-    combine_groups,
+    group_receipts,
     receipt_groups,
     receipt_measures,
     receipt_versions,
     with_country_total,
 )
 from tillmark.operators.households import with_card_copies
+from tillmark.operators.receipts import materialize_in_parts
 from tillmark.operators.sites import site_stores
 from tillmark.plans.profiles import Rules
 from tillmark.plans.retention import SHOPPER_KEY, at_banners, with_household, with_shopper
 from tillmark.sources.readers import Sources
-from tillmark.workspace import materialize
 
 
 def reported_headers(sources: Sources, rules: Rules, dates: Column | None) -> DataFrame:
@@ -67,8 +67,9 @@ def with_household_counts(kpis: DataFrame, counts: DataFrame) -> DataFrame:
 def monthly_kpis(sources: Sources, rules: Rules, dates: Column | None = None) -> DataFrame:
     """``sales_kpis`` with the number of distinct ``households``, for any number of months."""
     sources.check(*rules.tables)
-    receipts = materialize(shopper_receipts(sources.pruned(rules.codes), rules, dates))
-    kpis = sales_kpis(combine_groups(receipts.where("is_first")), sources, rules)
+    reported = sources.pruned(rules.codes)
+    receipts = materialize_in_parts(shopper_receipts(reported, rules, dates), reported)
+    kpis = sales_kpis(group_receipts(receipts.where("is_first")), sources, rules)
     shoppers = at_banners(receipts, sources, rules).selectExpr("sale_month AS report_month", *SHOPPER_KEY).distinct()
     counts = with_country_total(
         with_household(shoppers, sources, rules),

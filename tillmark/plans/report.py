@@ -11,7 +11,7 @@ from tillmark.functions.columns import named
 from tillmark.functions.numbers import ratio, whole_units
 from tillmark.functions.periods import WINDOW_MONTHS, Period
 from tillmark.functions.retail import TOTAL_BANNER
-from tillmark.operators.banner_sales import combine_groups
+from tillmark.operators.banner_sales import group_receipts
 from tillmark.plans.kpis import sales_kpis, shopper_receipts, site_months, with_household_counts
 from tillmark.plans.profiles import Rules
 from tillmark.plans.retention import at_banners, household_presence, presence_of, retention_counts
@@ -62,7 +62,7 @@ def loyalty_report(
         presence = household_presence(sources, rules, period)
     else:
         shared = store(shopper_receipts(sources.pruned(rules.codes, history), rules, history.contains()))
-        groups = combine_groups(shared.where("is_first").where(period.contains("sale_month")))
+        groups = group_receipts(shared.where("is_first").where(period.contains("sale_month")))
         visits = at_banners(shared, sources, rules).withColumnRenamed("sale_month", "date_key")
         presence = presence_of(visits, sources, rules, period)
     return assemble_report(sales_kpis(groups, sources, rules), retention_counts(presence, period), rules)
