@@ -215,3 +215,29 @@ def test_a_few_partitions_are_written_without_a_sort(spark, database):
         table.overwrite_partitions(rows)
     assert max(stage.peakExecutionMemory() for stage in stages) == 0
     assert_rows(table.read(), rows.collect())
+
+
+@pytest.mark.parametrize("step", ["before the commit", "amid the overwrite"])
+def test_a_rerun_drops_unrated_lines_without_copying_a_finished_replacement(spark, folder_of, tmp_path, step):
+    rated = [line("2025-01-10"), line("2025-01-10"), line("2025-02-10", None, amount=None), line(None)]
+    unrated = [line(day, euro_rate=None) for day in ("2025-01-10", "2025-03-10", None)]
+    lines = with_sale_month(Sources.in_folder(spark, folder_of(receipt_lines=[*rated, *unrated])).lines)
+
+    def opened():
+        return line_table(spark, f"{scratch_database(spark)}.lines", str(tmp_path / "lines"))
+
+    drop_unrated_lines(opened())
+    assert opened().read().isEmpty()
+    opened().append(lines)
+    with dying(step):
+        drop_unrated_lines(opened())
+    with stages_run(spark) as stages:
+        drop_unrated_lines(opened())
+    table = opened()
+    assert_rows(spark.table(table.name), lines.where("euro_rate IS NOT NULL").collect())
+    assert {month for (month,) in table.partitions()} == {JANUARY, FEBRUARY, None}
+    assert sum(stage.outputRecords() for stage in stages) == len(rated) * (2 if step == "before the commit" else 1)
+
+    with stages_run(spark) as stages:
+        drop_unrated_lines(table)
+    assert sum(stage.inputRecords() + stage.outputRecords() for stage in stages) == 0

Don't copy the line table again when no unrated line is left

Symptom: interrupted_write_recovery read and wrote the whole line table twice more than needed when dropping unrated lines was rerun after a writer's death.
Evidence: On 14.0M lines, the rerun completed the committed replacement and then made a second, identical one: three more scans and two more writes of 12.2M rows.
Fix: drop_unrated_lines completes any pending write first and replaces the table only if a line without a euro rate remains, which Parquet's null counts tell without reading rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3522 -> 3164 s, shuffle 3.30 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 5.25 GB, longest task 39 -> 47 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 19209 -> 14598 s, shuffle 19.73 -> 19.74 GB, spill 0.60 -> 0.51 GB, read 36.82 -> 31.89 GB, longest task 114 -> 110 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 3628 -> 3179 s, shuffle 3.40 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 5.40 GB, longest task 36 -> 39 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -76,8 +76,15 @@ def drop_repeated_lines(table: Table, first_month: date) -> None:
 
 
 def drop_unrated_lines(table: Table) -> None:
-    """Replace the whole table, in one step, by its lines that have a euro rate."""
-    table.save(table.read().where("euro_rate IS NOT NULL"), is_arranged=True)
+    """Replace the whole table, in one step, by its lines that have a euro rate.
+
+    If all have one, as after completing a dead writer's replacement, the table is not copied onto itself. The null
+    counts in its files tell that without reading the lines.
+    """
+    table.recover()
+    lines = table.read()
+    if not lines.where("euro_rate IS NULL").isEmpty():
+        table.save(lines.where("euro_rate IS NOT NULL"), is_arranged=True)
 
 
 def line_totals(lines: DataFrame, *by: str) -> DataFrame:
