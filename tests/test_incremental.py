@@ -13,6 +13,7 @@ from tillmark.jobs.cli import main
 from tillmark.jobs.incremental import IncrementalRun, MarkLog, slice_inputs
 from tillmark.jobs.report_run import read_report
 from tillmark.plans.slices import Slice
+from tillmark.sources.statistics import Statistics
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
 DAYS = ["2025-01-10", "2025-02-10", "2025-03-10"]
@@ -143,3 +144,34 @@ def test_a_rate_corrected_in_place_is_noticed_if_lines_are_watched(spark, settin
     run = Watched(spark, settings, corrected)
     assert computed_by(run) == [["ESP 2025-02", "ESP 2025-03"]]
     assert_rows(read_report(run.table), loyalty_report(corrected, run.rules, settings.period()).collect())
+
+
+@pytest.mark.parametrize("has_headers", [True, False])
+def test_lines_are_not_counted_again_unless_no_header_tells_their_share(
+    spark, folder_of, database, monkeypatch, has_headers
+):
+    receipts = [
+        {"day": DAYS[2], "country_key": "ITA"},
+        {"day": DAYS[2], "country_key": "ITA"},
+        {"day": DAYS[2], "country_key": "ITA", "ticket": None, "site_key": None},
+        {"day": DAYS[2], "country_key": "POL"},
+        {"day": DAYS[2], "country_key": None},
+        {"day": "2019-01-10", "country_key": "ITA"},
+        {"day": None, "country_key": "ITA"},
+    ]
+    lines, headers = [line(**each) for each in receipts] * 3, [header(**each) for each in receipts if has_headers]
+    folder = folder_of(receipt_lines=lines, receipt_headers=headers, **ONE_STORE)
+    settings = Settings(
+        folder, destination=f"{database}.report", countries=["ITA"], last_n_months=1, run_date=date(2025, 4, 9)
+    )
+    counted, count = [], Statistics.row_count.func
+    monkeypatch.setattr(Statistics.row_count, "func", lambda of: counted.append(of) or count(of))
+
+    run = IncrementalRun(spark, settings)
+    assert run.run().exit_code == 0
+    statistics = run.sources.statistics("receipt_lines")
+    assert (statistics in counted) is not has_headers
+    assert statistics.row_count == len(lines)
+    expected = loyalty_report(run.sources, run.rules, settings.period()).collect()
+    assert expected
+    assert_rows(read_report(run.table), expected)

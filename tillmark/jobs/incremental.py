@@ -22,12 +22,13 @@ from itertools import groupby, product
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillmark.functions.columns import named
 from tillmark.functions.periods import AS_OF, Period, date_literal, month_of, months_apart
 from tillmark.jobs.report_run import ReportRun, read_report
 from tillmark.jobs.reports import IncompleteReportError, folder_settings
+from tillmark.jobs.staging import Staging
 from tillmark.jobs.summary import RunSummary, Status
 from tillmark.operators.sites import site_stores
 from tillmark.plans.profiles import Rules
@@ -81,32 +82,41 @@ class MarkLog:
 def monthly_inputs(sources: Sources, rules: Rules, months: Period, line_edits: bool = False) -> DataFrame:
     """Per ``sale_month`` and country: the ``latest`` arrival, the ``rows`` and a ``digest`` of what they say.
 
-    Lines and headers count alike, excluded ones too. Tasks reduce them to a row per month and site or card before
-    any join, so no site or card is hot. Lines are only counted, unless the digest is to show ``line_edits``.
+    Lines and headers count alike, excluded ones too, and ``headers`` tells how many of the rows are headers. Tasks
+    reduce them to a row per month and site or card before any join, so no site or card is hot. Lines are only
+    counted, unless the digest is to show ``line_edits``.
     """
     narrowed, columns = sources.pruned(rules.codes, months), ["sale_month", *SITE_KEY, "loaded_at"]
     lines, headers = (
         rules.scope(rows, months.contains()).withColumn("sale_month", month_of())
         for rows in (narrowed.lines, narrowed.headers)
     )
+    line_content = _content(narrowed.lines.columns) if line_edits else "0L"
     parts = (
-        lines.selectExpr(*columns, f"{_content(narrowed.lines.columns) if line_edits else '0L'} AS content")
-        .union(headers.selectExpr(*columns, _content([*RECEIPT_KEY, *HEADER_DETAILS])))
+        lines.selectExpr(*columns, "false AS is_header", f"{line_content} AS content")
+        .union(headers.selectExpr(*columns, "true", _content([*RECEIPT_KEY, *HEADER_DETAILS])))
         .groupBy("sale_month", *SITE_KEY)
-        .agg(*named(latest="max(loaded_at)", rows="count(*)", content="sum(content)"))
+        .agg(*named(latest="max(loaded_at)", rows="count(*)", headers="count_if(is_header)", content="sum(content)"))
         .join(_digests(site_stores(sources), SITE_KEY, ["chain_type_key", "chain_type_desc"]), SITE_KEY, "left")
         .selectExpr("* EXCEPT (digest, content)", "xxhash64(site_key, rows, content, digest) AS digest")
     )
     if rules.reads_cards:
         accounts = _account_digests(headers.where(rules.by_card), sources.cards, months)
         parts = parts.unionByName(accounts, allowMissingColumns=True)
-    totals = named(latest="max(latest)", rows="sum(rows)", digest="bit_xor(digest)")
+    totals = named(latest="max(latest)", rows="sum(rows)", headers="sum(headers)", digest="bit_xor(digest)")
     return parts.groupBy("sale_month", "country_key").agg(*totals)
 
 
-def slice_inputs(sources: Sources, rules: Rules, period: Period, line_edits: bool = False) -> dict[Slice, Inputs]:
-    """What each slice of a period would be computed from now, its country's rules included."""
-    months = {row[:2]: row for row in monthly_inputs(sources, rules, period.with_history(), line_edits).collect()}
+def slice_inputs(
+    sources: Sources, rules: Rules, period: Period, line_edits: bool = False, monthly: Sequence[Row] | None = None
+) -> dict[Slice, Inputs]:
+    """What each slice of a period would be computed from now, its country's rules included.
+
+    A caller that has collected the ``monthly_inputs`` of the period and its history passes them as ``monthly``.
+    """
+    if monthly is None:
+        monthly = monthly_inputs(sources, rules, period.with_history(), line_edits).collect()
+    months = {row[:2]: row for row in monthly}
     inputs = {}
     for profile, month in product(rules, period.months):
         window = [months.get((earlier, profile.code)) for earlier in Period(month, month).with_history().months]
@@ -159,9 +169,33 @@ class IncrementalRun(ReportRun):
         report = read_report(self.table)
         return report.join(marks, ["Mois", "Country"], "left").select(*report.columns, "loaded_through", "computed_in")
 
+    def _restate(self, slices: Sequence[Slice], staging: Staging) -> None:
+        self._reuse_line_count(*self._scope(slices))
+        super()._restate(slices, staging)
+
+    def _reuse_line_count(self, rules: Rules, period: Period) -> None:
+        """Size the tasks from the lines that were counted for the marks, so that they are not counted again.
+
+        Scans are also divided over the months and countries that the marks leave out. Those are taken to have as
+        many lines per header, so only the far smaller header table is counted.
+        """
+        history = period.with_history()
+        rows, headers = (sum(month[name] for month in self._monthly) for name in ("rows", "headers"))
+        if headers:
+            scanned = self.sources.pruned(rules.codes, history)
+            in_proportion = scanned.statistics("receipt_headers").row_count * (rows - headers) // headers
+            needed = set(product(history.months, rules.codes))
+            at_least = sum(month.rows - month.headers for month in self._monthly if month[:2] in needed)
+            scanned.statistics("receipt_lines").assume_row_count(max(in_proportion, at_least))
+
+    @cached_property
+    def _monthly(self) -> list[Row]:
+        history = self.summary.period.with_history()
+        return monthly_inputs(self.sources, self.rules, history, self.settings.watch_line_edits).collect()
+
     @cached_property
     def _inputs(self) -> dict[Slice, Inputs]:
-        return slice_inputs(self.sources, self.rules, self.summary.period, self.settings.watch_line_edits)
+        return slice_inputs(self.sources, self.rules, self.summary.period, monthly=self._monthly)
 
 
 def report_incremental_refresh(

@@ -35,6 +35,10 @@ class Statistics:
     def row_count(self) -> int:
         return self.rows.count()
 
+    def assume_row_count(self, count: int) -> None:
+        """Plan with a figure that the caller has from a scan of its own, instead of counting the rows."""
+        self.row_count = count
+
     def fits_broadcast(self) -> bool:
         """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``.
 
