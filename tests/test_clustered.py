@@ -4,6 +4,7 @@ import random
 from datetime import date
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +106,31 @@ def test_a_death_while_a_range_is_divided_loses_and_repeats_no_row(spark, opened
 def test_keys_that_do_not_fix_the_range_are_refused(spark, opened):
     with pytest.raises(ValueError, match="different ranges"):
         opened(100).merge(january(spark, [1], version=1), newest, ["ticket"])
+
+
+def test_only_the_rows_of_months_that_are_stored_are_looked_up(spark, opened, no_broadcasts, tmp_path):
+    def shuffles_of_a_whole_batch(batch):
+        with stages_run(spark) as stages:
+            opened(10_000).append_new(batch)
+        return sum(stage.shuffleWriteRecords() >= 1000 for stage in stages)
+
+    first = january(spark, range(1, 11), version=1).sort(F.xxhash64(*KEY)).coalesce(1)
+    first = spark.createDataFrame(first.collect(), first.schema)
+    february = first.withColumns({name: F.add_months(name, 1) for name in ("day", "month")})
+    # One shuffle drops the copies and one arranges the files.
+    assert shuffles_of_a_whole_batch(first) == 2
+    assert shuffles_of_a_whole_batch(february.union(january(spark, [1], version=1))) == 2
+    assert_rows(opened(10_000).read(), first.union(february).collect())
+    for file in (tmp_path / "tickets").rglob("*.parquet"):
+        keys = [tuple(row.values()) for row in pq.ParquetFile(file).read(KEY).to_pylist()]
+        assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("range_rows", [2, 100])
+def test_odd_rows_are_appended_once_however_their_copies_arrive(spark, opened, range_rows):
+    days = [None, date(2025, 1, 1), date(2025, 2, 1)]
+    rows = [(day, ticket, version, day) for day in days for ticket in (None, "", "a", "A") for version in (None, 1)]
+    for batch in ([], rows[:12:2] * 2, [], rows * 2, rows):
+        arriving = spark.createDataFrame(batch, "day date, ticket string, version int, month date").coalesce(2)
+        opened(range_rows).append_new(arriving)
+    assert_rows(opened(range_rows).read(), rows)

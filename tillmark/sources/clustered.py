@@ -78,8 +78,12 @@ class ClusteredTable:
 
     def append_new(self, rows: DataFrame) -> None:
         """``Table.append_new`` that reads only the ranges into which the keys of ``rows`` fall."""
-        with self._placing(rows) as (place, _):
-            self.files.append_new(place(rows))
+        with self._placing(rows) as (place, touched):
+            if touched:
+                listed = set(self.files.partitions())
+                held = [size for size in touched if size[:2] in listed]
+                # The range follows from the other columns, so looking rows up need not work it out again.
+                self.files.append_new(place(rows), held, keys=rows.columns)
 
     def delete(self, condition: Column) -> int:
         """``Table.delete`` that rewrites only the ranges with such rows. An emptied range joins the one before it."""

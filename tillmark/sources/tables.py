@@ -162,17 +162,24 @@ class Table:
         self.recover()
         self._insert(self._arranged(rows), overwrite=False)
 
-    def append_new(self, rows: DataFrame) -> None:
+    def append_new(self, rows: DataFrame, held: Sequence[Row] | None = None, keys: Sequence[str] = ()) -> None:
         """Add, once each, the rows that the existing table lacks.
 
-        Only their partitions are read, and only the stored rows that may equal one of them are shuffled.
+        Only their partitions are read, and only the stored rows that may equal one of them are shuffled. A caller
+        that has cached the rows may list those of their partitions that are ``held`` already; no other is searched.
+        Stored rows are looked up by the ``keys``, by default all columns, and then compared in full.
         """
-        with cached(rows):
-            touched = self._partitions_of(rows)
-            if touched:
-                stored, _ = split_by_keys(self._read_partitions(touched), rows, rows.columns)
-                both = rows.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
-                self.append(both.groupBy(*rows.columns).agg(F.bool_or("_stored").alias("_stored")).where("NOT _stored"))
+        if held is None:
+            with cached(rows):
+                if touched := self._partitions_of(rows):
+                    self.append_new(rows, touched, keys)
+            return
+        both = rows.withColumn("_stored", F.lit(False))
+        if held:
+            overlapping = rows.where(in_partitions(held, self.partition_by[:1]))
+            stored, _ = split_by_keys(self._read_partitions(held), overlapping, keys or rows.columns)
+            both = both.unionByName(stored.withColumn("_stored", F.lit(True)))
+        self.append(both.groupBy(*rows.columns).agg(F.bool_or("_stored").alias("_stored")).where("NOT _stored"))
 
     def replace_partitions(self, rows: DataFrame, within: Column | None = None) -> None:
         """Replace the partitions that occur in ``rows``. All others stay, so no rows change nothing.
